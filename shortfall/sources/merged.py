@@ -1,0 +1,60 @@
+"""A stored table that takes numbered deliveries exactly once."""
+
+import json
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shortfall.sources import storage
+from shortfall.sources.partitioned import PartitionedTable
+
+
+class MergedTable:
+    """A plain partitioned Parquet table in `<folder>/table`, updated by one writer at a time.
+
+    Parquet has no transactions, so a merge takes three steps: write the merged partitions to `<folder>/staged`, copy
+    them into the table, and record the delivery in `<folder>/applied`. After a stop in the first step the table is
+    unchanged and the merge starts again. After a later stop only the copy is repeated, which is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
+        self.spark = spark
+        self.schema = schema
+        self.table = PartitionedTable(spark, f"{folder}/table", partition_by)
+        self._staged = f"{folder}/staged"
+        self._staged_note = f"{folder}/staged/_delivery.json"
+        self._applied = f"{folder}/applied"
+
+    def partitions(self) -> list[str]:
+        """The stored partitions, once an interrupted merge has been completed."""
+        self._install_staged()
+        return self.table.partitions()
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        return self.table.read(self.schema, partitions)
+
+    def applied_deliveries(self) -> list[int]:
+        return sorted(int(name) for name in storage.names_in(self.spark, self._applied) if name.isdigit())
+
+    def is_applied(self, delivery: int) -> bool:
+        return storage.exists(self.spark, f"{self._applied}/{delivery}")
+
+    def merge(self, delivery: int, partitions: Iterable, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace `partitions` by `update(their stored rows)`, unless this delivery has been applied before."""
+        self._install_staged()
+        if self.is_applied(delivery):
+            return
+        partitions = [str(value) for value in partitions]
+        stored = self.read(partitions)
+        merged = update(stored).selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in stored.dtypes])
+        merged.write.mode("overwrite").parquet(self._staged)
+        storage.write_note(self.spark, self._staged_note, json.dumps({"delivery": delivery, "partitions": partitions}))
+        self._install_staged()
+
+    def _install_staged(self) -> None:
+        if not storage.exists(self.spark, self._staged_note):
+            return
+        staged = json.loads(storage.read_note(self.spark, self._staged_note))
+        if not self.is_applied(staged["delivery"]):
+            self.table.replace(self.spark.read.schema(self.schema).parquet(self._staged), staged["partitions"])
+            storage.write_note(self.spark, f"{self._applied}/{staged['delivery']}")
