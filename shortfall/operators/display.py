@@ -18,6 +18,11 @@ def with_branch_text(rows: DataFrame, branch_labels: DataFrame) -> DataFrame:
     return labelled.withColumn("branch_text", F.coalesce("branch_label", "branch_id")).drop("branch_label")
 
 
+def is_above() -> Column:
+    """The flag of an indicator line that is highlighted for being above the target."""
+    return F.expr("status = 'above' AS is_above")
+
+
 def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFrame:
     """The printed lines of indicators with texts, in order. A block has a line for each branch and one for TOTAL."""
     lines = with_branch_text(indicators, branch_labels).withColumn("line_no", _line_number("is_total", "branch_id"))
@@ -31,7 +36,7 @@ def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFr
         "rate_text",
         "deviation_text",
         currency_text("revenue").alias("revenue_text"),
-        F.expr("status = 'above' AS is_above"),
+        is_above(),
         "is_total",
     )
 

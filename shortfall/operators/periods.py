@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.functions.columns import present
+from shortfall.functions.dates import day_of
 from shortfall.periods import Period, day_period, month_period
 from shortfall.sources.schemas import DAY_PARTITION
 
@@ -41,6 +43,12 @@ def period_join(rows: DataFrame, periods: DataFrame) -> DataFrame:
     return nearby.where("report_day BETWEEN first_day AND last_day").drop("_block")
 
 
+def whole_days(periods: DataFrame) -> DataFrame:
+    """Requested periods widened to a `first_day` and a `last_day`. Inverted and open ones are left out."""
+    bounds = [day_of("start_ts").alias("first_day"), day_of("end_ts").alias("last_day")]
+    return periods.where("start_ts <= end_ts").select("period_id", *bounds)
+
+
 def each_day(period: Period) -> Column:
     """An array of the period's dates."""
     if period.day_count == 0:
@@ -53,6 +61,11 @@ def run_dates_between(spark: SparkSession, first: date, last: date) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.explode(each_day(Period(first, last))).alias("run_date"))
 
 
+def run_dates_after(facts: DataFrame) -> DataFrame:
+    """One `run_date` row for every date that follows a day with facts."""
+    return facts.where(present("ts")).select(F.date_add(day_of(), 1).alias("run_date")).distinct()
+
+
 def run_periods(spark: SparkSession, run_dates: Sequence[date], kinds: Sequence[str] = ("day", "month")) -> DataFrame:
     """The periods that each run reports. At two rows a date, the table is always small enough to broadcast."""
     if not run_dates:

@@ -9,7 +9,7 @@ from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, month_of
 from shortfall.functions.money import line_value, round_money
 from shortfall.operators.indicator import with_month_key
-from shortfall.operators.periods import period_join
+from shortfall.operators.periods import period_join, whole_days
 
 
 def daily_order_sketches(cuts: DataFrame, precision: int = 14) -> DataFrame:
@@ -23,11 +23,8 @@ def daily_order_sketches(cuts: DataFrame, precision: int = 14) -> DataFrame:
 
 def estimate_orders(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     """The distinct orders of each branch in the whole days of each period, from daily sketches alone."""
-    days = periods.where("start_ts <= end_ts").select(
-        "period_id", day_of("start_ts").alias("first_day"), day_of("end_ts").alias("last_day")
-    )
     return (
-        period_join(sketches, days)
+        period_join(sketches, whole_days(periods))
         .groupBy("period_id", "branch_id")
         .agg(F.sum("cut_rows").alias("cut_rows"), F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_estimate"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shortfall import defaults
 from shortfall.functions.columns import or_default, present
-from shortfall.functions.dates import day_of, wall_clock
+from shortfall.functions.dates import wall_clock
 from shortfall.operators import display, run_calendar
-from shortfall.operators.periods import period_filter, run_dates_between
+from shortfall.operators.periods import period_filter, run_dates_after, run_dates_between
 from shortfall.periods import ONE_DAY, Period, month_period
 from shortfall.plans.publishing import Datasets, Report, ReportSettings, control_totals, report_tables
 from shortfall.session import side_by_side
@@ -162,8 +162,7 @@ def pending_runs(
 
 def run_titles(spark: SparkSession, source: str, prefix: str = defaults.TITLE_PREFIX) -> DataFrame:
     """Period labels, dataset titles, run title and export name for every run date that follows a day with cuts."""
-    cuts = read_table(spark, source, "cuts").where(present("ts"))
-    return display.run_titles(cuts.select(F.date_add(day_of(), 1).alias("run_date")).distinct(), prefix)
+    return display.run_titles(run_dates_after(read_table(spark, source, "cuts")), prefix)
 
 
 def _days_before(invoice_lines: DataFrame, first_run: date, last_run: date) -> DataFrame:
