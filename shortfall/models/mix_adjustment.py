@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.money import line_value
 from shortfall.operators.indicator import exact_totals
+from shortfall.operators.skew import broadcast_if_small
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.sources.storage import checkpoint
 
-# Branch factors are broadcast up to this many branches, and joined by a shuffle beyond it.
-_BROADCAST_BRANCHES = 100_000
-
 
 def mix_adjusted_rates(cuts: DataFrame, invoice_lines: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each branch's raw cut rate, and the rate it would have with the whole company's product mix.
@@ -23,13 +21,13 @@ def mix_adjusted_rates(cuts: DataFrame, invoice_lines: DataFrame, sweeps: int =
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     pairs = checkpoint(_trading_pairs(cuts, invoice_lines))
-    few_branches = pairs.select("branch_id").distinct().count() <= _BROADCAST_BRANCHES
+    branch_count = pairs.select("branch_id").distinct().count()
     by_product = pairs.repartition("product_id")
 
     branches = _fit_branches(by_product.withColumn("branch_factor", F.lit(1.0)))
     for _ in range(sweeps - 1):
-        factors = branches.select("branch_id", "branch_factor")
-        branches = _fit_branches(by_product.join(F.broadcast(factors) if few_branches else factors, "branch_id"))
+        factors = broadcast_if_small(branches.select("branch_id", "branch_factor"), branch_count)
+        branches = _fit_branches(by_product.join(factors, "branch_id"))
 
     branches = checkpoint(branches)
     company_mix = branches.selectExpr("sum(expected) / sum(revenue)").scalar()

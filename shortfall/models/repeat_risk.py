@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of
 from shortfall.models.classifier import learn_probability
-from shortfall.operators.stock import STOCK_KEY
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY
 from shortfall.sources.storage import checkpoint
 
 _FEATURES = (
@@ -28,7 +28,7 @@ def repeat_risk(cuts: DataFrame, week_start: date, training_weeks: int = 3) -> D
     """
     snapshots = checkpoint(_snapshots(cuts, week_start, training_weeks))
     risk = learn_probability(snapshots.where("weeks_back > 0"), _FEATURES, "cut_again")
-    return snapshots.where("weeks_back = 0").select(*STOCK_KEY, "cut_again", risk.alias("risk"))
+    return snapshots.where("weeks_back = 0").select(*BRANCH_PRODUCT, "cut_again", risk.alias("risk"))
 
 
 def _snapshots(cuts: DataFrame, week_start: date, training_weeks: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Functions from DataFrames to DataFrames. They read no tables and publish nothing; the jobs in `plans` do that.
 
-Two habits keep them even under skew. Facts are aggregated before they are joined or windowed wherever the result
-allows it. Where single rows must be joined, consecutive joins use different keys, which is the shape in which Spark's
-adaptive execution can split a hot key over several tasks.
+Any key may hold a third of all rows. Facts are therefore aggregated before they are joined or windowed wherever the
+result allows it. Where single rows are needed, joins go through `skew` and windows through `slices`.
 """

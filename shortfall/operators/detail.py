@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shortfall.functions.dates import day_of
 from shortfall.functions.money import line_value, round_money
 from shortfall.functions.text import code_name_label, date_text
+from shortfall.operators.skew import skew_join
 from shortfall.operators.slices import with_shared_rank
-from shortfall.operators.stock import STOCK_KEY, stocked_products
+from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import order_linked
 
 ORDER_KEY = ["order_id", "branch_id"]
@@ -26,13 +27,17 @@ LINE_COLUMNS = [
 ]
 
 
-def with_order_header(rows: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Add the status, supervisor and rep of the row's order at the row's branch; nulls without such a header."""
-    return rows.join(order_headers, ORDER_KEY, "left")
+def with_order_header(facts: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Add the status, supervisor and rep of the fact's order at the fact's branch; nulls without such a header."""
+    return skew_join(facts, order_headers, ORDER_KEY, "left")
 
 
 def with_team_labels(rows: DataFrame, supervisors: DataFrame, reps: DataFrame) -> DataFrame:
-    """Add `supervisor`, in upper case, and `rep`, both like '70 - Ana'."""
+    """Add `supervisor`, in upper case, and `rep`, both like '70 - Ana'.
+
+    Spark broadcasts these tables while they are small. By the time they are not, a busy rep's rows are far beyond the
+    size from which adaptive execution splits them.
+    """
     capitalised = supervisors.withColumn("supervisor_name", F.upper("supervisor_name"))
     labels = {
         "supervisor": code_name_label("supervisor_id", "supervisor_name"),
@@ -42,11 +47,12 @@ def with_team_labels(rows: DataFrame, supervisors: DataFrame, reps: DataFrame) -
     return named.withColumns(labels).drop("supervisor_name", "rep_name")
 
 
-def stocked_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each order-linked cut of a known product, once for every stock row of its branch, with description and value."""
-    described = stocked_products(products, stock.select(*STOCK_KEY))
+def stocked_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Each cut of a known product, once for every stock row of its branch, with description and value."""
+    like = cuts if like is None else like
+    stocked = skew_join(cuts, stock.select(*STOCK_KEY), STOCK_KEY, like=like)
     values = {"exact_value": line_value(), "cut_value": round_money(line_value())}
-    return order_linked(cuts).join(described, STOCK_KEY).withColumns(values)
+    return skew_join(stocked, products, ["product_id"], like=like).withColumns(values)
 
 
 def detail_lines(
@@ -59,9 +65,11 @@ def detail_lines(
 ) -> DataFrame:
     """The unordered lines of the detail; `cuts` may be a stream.
 
-    Descriptions, the widest column, are joined last so that they are not carried through the other shuffles.
+    The two large tables are joined first, so that no text is carried through their shuffles.
     """
-    lines = stocked_cuts(with_team_labels(with_order_header(cuts, order_headers), supervisors, reps), products, stock)
+    linked = order_linked(cuts).select(*STOCK_KEY, "order_id", "ts", "qty", "unit_price")
+    described = stocked_cuts(with_order_header(linked, order_headers), products, stock, like=linked)
+    lines = with_team_labels(described, supervisors, reps)
     return lines.withColumns({"report_day": day_of(), "date_text": date_text(day_of()), "cut_qty": F.col("qty")})
 
 
@@ -72,7 +80,7 @@ def detail_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ranked_detail(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """Detail lines in report order, each with its `sort_rank`."""
-    lines = stocked_cuts(cuts, products, stock).select(
+    lines = stocked_cuts(order_linked(cuts), products, stock).select(
         "ts", "branch_id", "order_id", "product_id", "description", "exact_value"
     )
     ranked = with_shared_rank(lines, ["ts", "branch_id", "exact_value", "description"], _report_order(), "sort_rank")

@@ -25,8 +25,7 @@ def is_above() -> Column:
 
 def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFrame:
     """The printed lines of indicators with texts, in order. A block has a line for each branch and one for TOTAL."""
-    lines = with_branch_text(indicators, branch_labels).withColumn("line_no", _line_number("is_total", "branch_id"))
-    return lines.orderBy(*BLOCK, "line_no").select(
+    return _numbered(with_branch_text(indicators, branch_labels), "is_total", "branch_id").select(
         "run_date",
         _by_kind("Ontem", period_label("run_date")).alias("block_title"),
         "line_no",
@@ -43,9 +42,8 @@ def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFr
 
 def top_products_display(rankings: DataFrame, branch_labels: DataFrame, n: int = TOP_N) -> DataFrame:
     """The printed lines of product rankings, in order. A block has at most `n` lines for each branch."""
-    lines = with_branch_text(rankings, branch_labels).withColumn("line_no", _line_number("branch_id", "top_rank"))
     period = _by_kind("Ontem", month_label(reported_day("run_date")))
-    return lines.orderBy(*BLOCK, "line_no").select(
+    return _numbered(with_branch_text(rankings, branch_labels), "branch_id", "top_rank").select(
         "run_date",
         F.concat(F.lit(f"Top {n} por Filial - "), period).alias("block_title"),
         "line_no",
@@ -78,8 +76,10 @@ def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = f"
     )
 
 
-def _line_number(*order: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*BLOCK).orderBy(*order))
+def _numbered(lines: DataFrame, *order: str) -> DataFrame:
+    """Number the lines of each block, and leave the few lines of a run together and in order."""
+    line_no = F.row_number().over(Window.partitionBy(*BLOCK).orderBy(*order))
+    return lines.repartition("run_date").withColumn("line_no", line_no).sortWithinPartitions(*BLOCK, "line_no")
 
 
 def _by_kind(day_text: str, month_text: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
 from shortfall.operators.components import connected_components
+from shortfall.operators.skew import broadcast_if_small, shuffle_partitions
 from shortfall.sources.storage import checkpoint
 
 BLOCK_SIZE = 256
@@ -28,10 +29,11 @@ def products_cut_together(cuts: DataFrame, min_orders: int = 3, block_size: int
     lines = checkpoint(cuts.where(present(*_LINE)).select(*_LINE).distinct())
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("order_size"))
     large_orders = checkpoint(sizes.where(F.col("order_size") > block_size))
-    if large_orders.isEmpty():
-        shared = _count(_pairs_within(_baskets(lines, "order_id")))
+    if large_count := large_orders.count():
+        sized = lines.join(broadcast_if_small(large_orders, large_count), "order_id", "left")
+        shared = _count_with_large_orders(sized, min_orders, block_size)
     else:
-        shared = _count_with_large_orders(lines.join(large_orders, "order_id", "left"), min_orders, block_size)
+        shared = _count(_pairs_within(_baskets(lines, "order_id")))
 
     # Through the checkpoint both sides of the joins are shuffled afresh, which lets Spark split a popular product.
     orders = checkpoint(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
@@ -90,7 +92,7 @@ def _pairs_by_block(lines: DataFrame, block_size: int) -> DataFrame:
         "order_id", "explode(sequence(0, block - 1)) AS low", "block AS high", "products AS those"
     )
     # Tiles are small but grow a hundredfold. A fixed number of partitions keeps Spark from merging them by size.
-    tile, partitions = ["order_id", "low", "high"], int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, partitions = ["order_id", "low", "high"], shuffle_partitions(lines)
     tiles = lower.repartition(partitions, *tile).join(upper.repartition(partitions, *tile), tile)
     across = (
         tiles.selectExpr("explode(these) AS this", "those")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
 from shortfall.functions.money import round_money
-from shortfall.operators.slices import SortedGroups
+from shortfall.operators.skew import skew_join
+from shortfall.operators.slices import look_back, with_running_totals
 
 _CUT = ["branch_id", "product_id", "order_id", "ts", "qty"]
 
@@ -15,12 +16,12 @@ def value_unpriced(cuts: DataFrame) -> DataFrame:
     dated = cuts.where(present("product_id", "ts"))
     prices = dated.where("unit_price > 0").select("product_id", "ts", "unit_price")
     unpriced = dated.where("unit_price IS NULL OR unit_price = 0").select(*_CUT)
+    events = unpriced.unionByName(prices, allowMissingColumns=True)
     # At equal times the lowest price comes last of the prices, and the unpriced cuts after it.
-    timeline = SortedGroups(
-        unpriced.unionByName(prices, allowMissingColumns=True), ["product_id"], ["ts", F.desc_nulls_last("unit_price")]
-    )
-    timeline.look_back("latest", F.when(present("unit_price"), F.struct("ts", "unit_price")))
-    return timeline.rows.where("unit_price IS NULL").select(
+    order = ["ts", F.desc_nulls_last("unit_price")]
+    priced = F.when(present("unit_price"), F.struct("ts", "unit_price"))
+    timeline = look_back(events, ["product_id"], order, {"latest": priced})
+    return timeline.where("unit_price IS NULL").select(
         *_CUT,
         F.col("latest.ts").alias("price_ts"),
         F.col("latest.unit_price").alias("last_price"),
@@ -32,8 +33,7 @@ def median_prices(cuts: DataFrame, min_cuts: int = 5) -> DataFrame:
     """The exact lower median of each product's positive prices, found in a histogram of its distinct prices."""
     histogram = _priced(cuts).groupBy("product_id", "unit_price").agg(F.count("*").alias("cut_rows"))
     return (
-        SortedGroups(histogram, ["product_id"], ["unit_price"])
-        .running_totals("cut_rows")
+        with_running_totals(histogram, ["product_id"], ["unit_price"], "cut_rows")
         .where(F.col("group_total") >= min_cuts)
         .where("2 * running_total >= group_total AND 2 * (running_total - cut_rows) < group_total")
         .selectExpr("product_id", "unit_price AS median_price")
@@ -44,7 +44,7 @@ def price_outliers(cuts: DataFrame, factor: int = 5, min_cuts: int = 5) -> DataF
     """Cuts priced more than `factor` times above or below their product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = _priced(cuts).join(median_prices(cuts, min_cuts), "product_id")
+    compared = skew_join(_priced(cuts), median_prices(cuts, min_cuts), ["product_id"])
     return compared.select(*_CUT, price, median, direction.alias("direction")).where(present("direction"))
 
 

@@ -12,7 +12,7 @@ from shortfall.functions.money import MONEY, line_value, money_sum, quantity_sum
 from shortfall.functions.rates import target_literal
 from shortfall.operators.indicator import branch_months, movements, rounded_totals, with_month_key, with_rate
 from shortfall.operators.periods import period_filter
-from shortfall.operators.slices import SortedGroups
+from shortfall.operators.slices import with_running_totals
 from shortfall.periods import Period
 
 
@@ -93,4 +93,4 @@ def _product_months(cuts: DataFrame, *by: str) -> DataFrame:
 
 def _by_value(products: DataFrame, *group: str) -> DataFrame:
     """Running totals from the greatest value down. A group is as long as the catalogue, hence not a plain window."""
-    return SortedGroups(products, group, [F.desc("cut_value"), "product_id"]).running_totals("cut_value")
+    return with_running_totals(products, group, [F.desc("cut_value"), "product_id"], "cut_value")

@@ -11,7 +11,8 @@ from shortfall.functions.dates import month_of
 from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.indicator import with_month_key
-from shortfall.operators.stock import STOCK_KEY, available_quantities, stock_row_counts, stocked_products
+from shortfall.operators.skew import skew_join
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities, known_stock, stock_row_counts
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,11 +90,9 @@ def landing_outcome() -> Column:
 
 def excluded_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """Every cut that summary and detail leave out, with the first `reason` that applies."""
-    stocked = stocked_products(products, stock).selectExpr("branch_id AS stock_branch", "product_id AS stock_product")
-    # A cut without a time or an order is given no key, so that it finds no stock row. Few cuts outlive this join.
-    listed = F.expr(
-        "branch_id = stock_branch AND IF(ts IS NULL OR order_id IS NULL, NULL, product_id) = stock_product"
-    )
+    # A cut without a time or an order is given no product, so that it finds no stock row. Few cuts outlive this join.
+    keyed = cuts.withColumn("listed_as", F.when(present("ts", "order_id"), F.col("product_id")))
+    stocked = known_stock(products, stock).withColumnRenamed("product_id", "listed_as")
     reason = F.expr("""
         CASE WHEN ts IS NULL THEN 'no_ts'
              WHEN branch_id IS NULL THEN 'no_branch'
@@ -102,10 +101,10 @@ def excluded_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> Dat
              ELSE 'no_stock' END AS reason
     """)
     return (
-        cuts.join(stocked, listed, "left_anti")
+        skew_join(keyed, stocked, ["listed_as", "branch_id"], "left_anti")
         .join(products.selectExpr("product_id", "true AS is_known"), "product_id", "left")
         .select(
-            *STOCK_KEY,
+            *BRANCH_PRODUCT,
             "order_id",
             "ts",
             round_money(line_value()).alias("cut_value"),
@@ -129,7 +128,7 @@ def tie_out(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame
         )
     )
     totals = (
-        by_product.join(stocked_products(products, stock_row_counts(stock)), STOCK_KEY, "left")
+        by_product.join(stock_row_counts(known_stock(products, stock)), STOCK_KEY, "left")
         .groupBy("month_start", "branch_id")
         .agg(
             money_sum("all_cuts").alias("indicator_value"),

@@ -9,7 +9,7 @@ from shortfall.defaults import TOP_N
 from shortfall.functions.columns import present
 from shortfall.functions.dates import month_of
 from shortfall.operators.indicator import with_month_key
-from shortfall.operators.stock import STOCK_KEY, stock_row_counts
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, stock_row_counts
 from shortfall.operators.summary import CUT_FIGURES, product_cut_totals
 
 
@@ -48,7 +48,7 @@ def top_products_turnover(cuts: DataFrame, products: DataFrame, stock: DataFrame
         "stack(2, month_start, top_rank, NULL, add_months(month_start, 1), NULL, top_rank)"
         " AS (month_start, top_rank, previous_rank)",
     )
-    places = entries.groupBy("month_start", *STOCK_KEY).agg(
+    places = entries.groupBy("month_start", *BRANCH_PRODUCT).agg(
         F.max("top_rank").alias("top_rank"), F.max("previous_rank").alias("previous_rank")
     )
     list_length = F.count("top_rank").over(Window.partitionBy("month_start", "branch_id"))

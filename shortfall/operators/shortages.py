@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, seconds_between
 from shortfall.functions.money import line_value, money_sum, quantity_sum
-from shortfall.operators.slices import SortedGroups
-from shortfall.operators.stock import STOCK_KEY
+from shortfall.operators.skew import skew_join
+from shortfall.operators.slices import look_back
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY
 
 BURST_GAP_HOURS = 6
 # An invoice line belongs to a cut of its order line if it is at most this much earlier, or later.
@@ -32,8 +33,8 @@ def episodes(cuts: DataFrame, max_gap_days: int = 3) -> DataFrame:
         .withColumn("day_number", F.row_number().over(history))
     )
     return (
-        dated.join(episode_of_day, day)
-        .groupBy(*STOCK_KEY, "first_day")
+        skew_join(dated, episode_of_day, day)
+        .groupBy(*BRANCH_PRODUCT, "first_day")
         .agg(
             F.max("report_day").alias("last_day"),
             F.expr("max(day_number) - min(day_number) + 1 AS cut_days"),
@@ -50,17 +51,20 @@ def time_to_next_invoice(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame
     Cuts and invoices are walked backwards in time, remembering the next invoice and the first one after it that
     belongs to a different order. One of these two is the answer, so no cut is ever paired with all later invoices.
     """
-    event = [*STOCK_KEY, "order_id", "ts"]
+    event = [*BRANCH_PRODUCT, "order_id", "ts"]
     events = cuts.selectExpr(*event, "false AS is_invoice").union(
         invoice_lines.where("amount > 0").selectExpr(*event, "true AS is_invoice")
     )
     # At equal times a cut is passed before the invoices, so that it sees only strictly later ones.
-    timeline = SortedGroups(events.where(present("ts", *STOCK_KEY)), STOCK_KEY, [F.desc("ts"), "is_invoice"])
-    timeline.look_back("upcoming", F.expr("IF(is_invoice, struct(ts, order_id), NULL)"))
+    order = [F.desc("ts"), "is_invoice", "order_id"]
     same_order = "upcoming.order_id = order_id"
-    timeline.look_back("other_order_ts", F.expr(f"IF(NOT is_invoice OR {same_order}, NULL, upcoming.ts)"))
+    remembered = {
+        "upcoming": F.expr("IF(is_invoice, struct(ts, order_id), NULL)"),
+        "other_order_ts": F.expr(f"IF(NOT is_invoice OR {same_order}, NULL, upcoming.ts)"),
+    }
     return (
-        timeline.rows.where("NOT is_invoice")
+        look_back(events.where(present("ts", *STOCK_KEY)), STOCK_KEY, order, remembered)
+        .where("NOT is_invoice")
         .selectExpr(*event, f"IF({same_order}, other_order_ts, upcoming.ts) AS next_invoice_ts")
         .withColumn("wait_seconds", seconds_between("ts", "next_invoice_ts"))
     )

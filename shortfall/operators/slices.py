@@ -3,27 +3,32 @@
 A window function sends a whole group to one task, which fails when one product holds a third of all rows or when the
 group is the whole table. Here the rows are range-sorted into slices of even size, cutting through large groups.
 Windows then run inside a slice, and a small table passes on what the earlier slices of a group contributed. Only
-the groups at the two ends of a slice can continue elsewhere, so that table has at most two rows per slice: a bound
-that does not depend on the data, which is why it is broadcast.
+the groups at the two ends of a slice can continue elsewhere, so that table has a few rows per slice: a bound that
+does not depend on the data, which is why it is broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import ColumnOrName, or_default
+from shortfall.operators.skew import find_hot_keys, shuffle_partitions
 from shortfall.sources.storage import checkpoint
 
 SLICE = "_slice"
 POSITION = "_position"
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's slice number and its position from 0 in the slice; together they follow `order`.
 
     Equal rows are told apart by the partition they came from, so that even a mass of copies is cut up. Unlike a random
-    salt, that is the same when a lost task is run again. The checkpoint fixes the sampled slice bounds for all readers.
+    salt, that is the same when a lost task runs again. The checkpoint fixes the sampled slice bounds for all readers.
     """
     ordered = (
         rows.withColumn("_origin", F.spark_partition_id())
@@ -35,58 +40,8 @@ def sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
     return checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: position}))
 
 
-class SortedGroups:
-    """Rows grouped by non-null `keys` and sorted by `order` within each group."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
-        self.rows = sort_into_slices(rows, [*keys, *order])
-        self._keys = list(keys)
-        self._piece = [SLICE, *keys]
-        self._cut_groups = self.rows.where(f"{POSITION} = 0 AND {SLICE} > 0").select(*keys)
-        self._in_piece = Window.partitionBy(*self._piece).orderBy(POSITION)
-        self._over_pieces = Window.partitionBy(*keys).orderBy(SLICE)
-
-    def running_totals(self, value: str) -> DataFrame:
-        """Add each row's `place` from 1, the `running_total` of `value` through it, and the `group_total`."""
-        whole, earlier = (Window.unboundedPreceding, Window.unboundedFollowing), (Window.unboundedPreceding, -1)
-        pieces = self._pieces(self.rows).agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
-        carried = pieces.select(
-            *self._piece,
-            F.sum("_rows").over(self._over_pieces.rowsBetween(*earlier)).alias("_rows"),
-            F.sum("_sum").over(self._over_pieces.rowsBetween(*earlier)).alias("_before"),
-            F.sum("_sum").over(self._over_pieces.rowsBetween(*whole)).alias("_total"),
-        )
-        so_far = self._in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {
-            "place": F.row_number().over(self._in_piece) + or_default("_rows"),
-            "running_total": F.sum(value).over(so_far) + or_default("_before"),
-            "group_total": F.coalesce("_total", F.sum(value).over(self._in_piece.rowsBetween(*whole))),
-        }
-        joined = self.rows.join(F.broadcast(carried), self._piece, "left")
-        return joined.withColumns(totals).drop("_rows", "_before", "_total", SLICE, POSITION)
-
-    def look_back(self, name: str, value: Column) -> None:
-        """Add column `name` to `self.rows`: the nearest non-null `value` among the group's earlier rows."""
-        earlier = (Window.unboundedPreceding, -1)
-        rows = self.rows.withColumn(name, value)
-        pieces = self._pieces(rows).agg(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {POSITION})) AS _last"))
-        carried = pieces.select(
-            *self._piece, F.last("_last", ignorenulls=True).over(self._over_pieces.rowsBetween(*earlier)).alias("_carried")
-        )
-        self.rows = (
-            rows.withColumn(name, F.last(name, ignorenulls=True).over(self._in_piece.rowsBetween(*earlier)))
-            .join(F.broadcast(carried), self._piece, "left")
-            .withColumn(name, F.coalesce(name, "_carried"))
-            .drop("_carried")
-        )
-
-    def _pieces(self, rows: DataFrame):
-        """The rows of the groups that a slice bound cuts through, grouped by slice."""
-        return rows.join(F.broadcast(self._cut_groups), self._keys, "left_semi").groupBy(*self._piece)
-
-
 def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """All rows in `order`, a sort on the columns `keys`, led by their rank: 1 plus the number of rows strictly before."""
+    """All rows in `order`, a sort on the columns `keys`, led by their rank: 1 plus the rows strictly before."""
     sliced = sort_into_slices(rows, order)
     key = F.struct(*keys)
 
@@ -97,17 +52,86 @@ def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
         .groupBy(SLICE, "_run")
         .agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_starts"))
     )
-    earlier_slices = Window.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
     offsets = (
-        pieces.withColumn("_offset", or_default(F.sum("_rows").over(earlier_slices)))
+        pieces.withColumn("_offset", or_default(F.sum("_rows").over(Window.orderBy(SLICE).rangeBetween(*_EARLIER))))
         .withColumn("_first_rank", F.expr("min(_offset + _starts) OVER (PARTITION BY _run) + 1"))
         .where("_starts = 0")
         .select(SLICE, "_offset", "_first_rank")
     )
     return (
-        sliced.repartitionByRange(SLICE)
+        _one_task_per_slice(sliced)
         .withColumn("_rank", F.rank().over(Window.partitionBy(SLICE).orderBy(*order)))
         .join(F.broadcast(offsets), SLICE)
         .sortWithinPartitions(SLICE, *order)
         .select(F.expr("IF(_rank = 1, _first_rank, _offset + _rank)").alias(name), *rows.columns)
     )
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """Within groups of non-null `keys`, add each row's `place`, the `running_total` of `value`, and `group_total`."""
+    sliced, piece = sort_into_slices(rows, [*keys, *order]), [SLICE, *keys]
+    in_piece, over_pieces = Window.partitionBy(*keys, SLICE).orderBy(POSITION), Window.partitionBy(*keys).orderBy(SLICE)
+    pieces = _cut_pieces(sliced, sliced, keys).agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+    carried = pieces.select(
+        *piece,
+        F.sum("_rows").over(over_pieces.rowsBetween(*_EARLIER)).alias("_rows"),
+        F.sum("_sum").over(over_pieces.rowsBetween(*_EARLIER)).alias("_before"),
+        F.sum("_sum").over(over_pieces.rowsBetween(*_WHOLE)).alias("_total"),
+    )
+    joined = _one_task_per_slice(sliced).join(F.broadcast(carried), piece, "left")
+    return joined.select(
+        *rows.columns,
+        (F.row_number().over(in_piece) + or_default("_rows")).alias("place"),
+        (F.sum(value).over(in_piece.rowsBetween(*_SO_FAR)) + or_default("_before")).alias("running_total"),
+        F.coalesce("_total", F.sum(value).over(in_piece.rowsBetween(*_WHOLE))).alias("group_total"),
+    )
+
+
+def look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
+) -> DataFrame:
+    """Within groups of non-null `keys`, add for each of `values` its nearest non-null value among the earlier rows.
+
+    A value may use the columns added before it. Only hot groups are sliced; all others take a plain window, and none of
+    those is larger than an average partition.
+    """
+    is_hot = find_hot_keys(rows, keys, at_most=shuffle_partitions(rows))
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_EARLIER)
+    for name, value in values.items():
+        ordinary = ordinary.withColumn(name, F.last(value, ignorenulls=True).over(earlier_rows))
+    if is_hot is None:
+        return ordinary
+    return ordinary.unionByName(_look_back_in_slices(rows.where(is_hot), keys, order, values))
+
+
+def _look_back_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
+) -> DataFrame:
+    sliced, piece = sort_into_slices(rows, [*keys, *order]), [SLICE, *keys]
+    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(POSITION).rowsBetween(*_EARLIER)
+    earlier_pieces = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*_EARLIER)
+    rows = _one_task_per_slice(sliced)
+    for name, value in values.items():
+        rows = rows.withColumn(name, value)
+        last_value = F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {POSITION})) AS _carried")
+        pieces = _cut_pieces(rows, sliced, keys).agg(last_value)
+        carried = pieces.withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier_pieces))
+        rows = (
+            rows.withColumn(name, F.last(name, ignorenulls=True).over(earlier_rows))
+            .join(F.broadcast(carried), piece, "left")
+            .withColumn(name, F.coalesce(name, "_carried"))
+            .drop("_carried")
+        )
+    return rows
+
+
+def _cut_pieces(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The rows of the groups that a slice bound may cut through, grouped by group and slice."""
+    opening_groups = sliced.where(f"{POSITION} = 0 AND {SLICE} > 0").select(*keys)
+    return rows.join(F.broadcast(opening_groups), list(keys), "left_semi").groupBy(*keys, SLICE)
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Tell Spark that slices are partitions. Hashing them instead would pile some into one task and lose their order."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)

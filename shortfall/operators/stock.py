@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from shortfall.defaults import STOCK_MODE
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.money import QUANTITY, quantity_sum
+from shortfall.operators.skew import skew_join
 
-STOCK_KEY = ["branch_id", "product_id"]
+# As a join or grouping key the product comes first: sorts compare the first column fastest, and branches are few.
+STOCK_KEY = ["product_id", "branch_id"]
+# The same two columns in the order in which results show them.
+BRANCH_PRODUCT = ["branch_id", "product_id"]
 UNBLOCKED_STOCK = "coalesce(on_hand_qty, 0) - coalesce(blocked_qty, 0)"
 
 
@@ -24,9 +28,14 @@ def stock_row_counts(stock: DataFrame) -> DataFrame:
     return stock.groupBy(*STOCK_KEY).agg(F.count("*").alias("stock_rows"))
 
 
+def known_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The keys of the stock rows of known products."""
+    return stock.select(*STOCK_KEY).join(products, "product_id", "left_semi")
+
+
 def only_stocked(rows: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """The rows whose product is known and stocked at their branch, each once however often the stock key repeats."""
-    return rows.join(stocked_products(products, stock), STOCK_KEY, "left_semi").select(*rows.columns)
+    return skew_join(rows, known_stock(products, stock), STOCK_KEY, "left_semi")
 
 
 def available_quantities(availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:
@@ -43,9 +52,9 @@ def compare_stock_rule(
     stock: DataFrame, availability: DataFrame, rule: Column | str = UNBLOCKED_STOCK, stock_mode: str = STOCK_MODE
 ) -> DataFrame:
     """Each stock row's available quantity by `rule`, a column or SQL expression, and its gap to the source system's."""
-    ruled = stock.select(*STOCK_KEY, (F.expr(rule) if isinstance(rule, str) else rule).cast(QUANTITY).alias("rule_qty"))
-    gap = F.expr("rule_qty - available_qty").cast(QUANTITY)
-    return with_available_stock(ruled, availability, stock_mode).withColumn("gap_qty", gap)
+    ruled = stock.withColumn("rule_qty", (F.expr(rule) if isinstance(rule, str) else rule).cast(QUANTITY))
+    gap = F.expr("rule_qty - available_qty").cast(QUANTITY).alias("gap_qty")
+    return with_available_stock(ruled, availability, stock_mode).select(*BRANCH_PRODUCT, "rule_qty", "available_qty", gap)
 
 
 def stock_cover(cuts: DataFrame, stock: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:
@@ -59,7 +68,8 @@ def stock_cover(cuts: DataFrame, stock: DataFrame, availability: DataFrame, stoc
              ELSE 'short' END AS cover
     """)
     short = with_available_stock(_cut_quantities(cuts), availability, stock_mode).join(blocked, STOCK_KEY, "left")
-    return short.select(*STOCK_KEY, "cut_qty", "available_qty", or_default("blocked_qty").alias("blocked_qty"), cover)
+    quantities = ["cut_qty", "available_qty", or_default("blocked_qty").alias("blocked_qty")]
+    return short.select(*BRANCH_PRODUCT, *quantities, cover)
 
 
 def transfer_plan(cuts: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:

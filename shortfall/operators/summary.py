@@ -10,11 +10,11 @@ from shortfall.functions.columns import ColumnOrName, or_default, present
 from shortfall.functions.dates import day_of, month_of
 from shortfall.functions.money import QUANTITY, line_value, money_sum, quantity_sum, round_money
 from shortfall.operators.slices import with_shared_rank
-from shortfall.operators.stock import STOCK_KEY, stocked_products, with_available_stock
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, stocked_products, with_available_stock
 
 CUT_FIGURES = ["cut_qty", "cut_value", "order_count"]
 STOCK_FIGURES = ["available_qty", "on_hand_qty", "blocked_qty", "indemnity_qty"]
-SUMMARY_COLUMNS = [*STOCK_KEY, "description", *CUT_FIGURES, *STOCK_FIGURES]
+SUMMARY_COLUMNS = [*BRANCH_PRODUCT, "description", *CUT_FIGURES, *STOCK_FIGURES]
 
 
 def order_linked(cuts: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def product_summary(
 
 def summary_report(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's columns of a summary, greatest value first across all branches."""
-    return summary.select(*by, *SUMMARY_COLUMNS).orderBy(*by, *_report_order(), *STOCK_KEY)
+    return summary.select(*by, *SUMMARY_COLUMNS).orderBy(*by, *_report_order(), *BRANCH_PRODUCT)
 
 
 def ranked_summary(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """Summary rows in report order, each with its `sort_rank`."""
-    rows = product_cut_totals(cuts).join(stocked_products(products, stock), STOCK_KEY)
-    rows = rows.select(*STOCK_KEY, "description", "cut_value")
+    rows = product_cut_totals(cuts).join(stock, STOCK_KEY).join(products, "product_id")
+    rows = rows.select(*BRANCH_PRODUCT, "description", "cut_value")
     return with_shared_rank(rows, ["cut_value", "description"], _report_order(), "sort_rank")
 
 
@@ -77,7 +77,7 @@ def daily_product_totals(cuts: DataFrame) -> DataFrame:
         .groupBy(month_of().alias("month_start"), day_of().alias("report_day"), *STOCK_KEY, "order_id")
         .agg(F.sum("qty").alias("qty"), F.sum(line_value()).alias("exact_value"))
     )
-    same_order = Window.partitionBy("month_start", *STOCK_KEY, "order_id")
+    same_order = Window.partitionBy("order_id", *STOCK_KEY, "month_start")
     days = (
         order_days.withColumn("first_cut_day", F.min("report_day").over(same_order))
         .groupBy("month_start", "report_day", *STOCK_KEY)
@@ -88,10 +88,10 @@ def daily_product_totals(cuts: DataFrame) -> DataFrame:
             F.expr("count_if(report_day = first_cut_day)").alias("new_orders"),
         )
     )
-    month_so_far = Window.partitionBy("month_start", *STOCK_KEY).orderBy("report_day")
+    month_so_far = Window.partitionBy(*STOCK_KEY, "month_start").orderBy("report_day")
     return days.select(
         "report_day",
-        *STOCK_KEY,
+        *BRANCH_PRODUCT,
         "cut_qty",
         "order_count",
         round_money("exact_value").alias("cut_value"),

@@ -21,7 +21,7 @@ def team_indicator(cuts: DataFrame, invoice_lines: DataFrame, order_headers: Dat
     """Each month's rate by rep, by supervisor and in total. Higher levels add the rounded figures of their reps."""
     team = ["month_start", "supervisor_id", "rep_id"]
     orders = exact_totals(movements(cuts, invoice_lines, "order_id"), month_of().alias("month_start"), *ORDER_KEY)
-    reps = rounded_totals(with_order_header(orders, order_headers), *team)
+    reps = rounded_totals(orders.join(order_headers, ORDER_KEY, "left"), *team)
     levels = reps.groupingSets([team, team[:2], team[:1]], *team).agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'rep' WHEN 1 THEN 'supervisor' ELSE 'total' END AS team_level"),
         money_sum("cut_value").alias("cut_value"),
@@ -68,7 +68,7 @@ def order_shortfall(cuts: DataFrame, invoice_lines: DataFrame, order_headers: Da
         F.expr("count(product_id) FILTER (WHERE was_cut AND was_delivered IS NOT TRUE) AS products_lost"),
     )
     figures = ["cut_value", "revenue", "products_cut", "products_lost", rate_pct().alias("rate_pct")]
-    return with_order_header(orders.where("was_cut"), order_headers).select(*ORDER_KEY, "order_status", *figures)
+    return orders.where("was_cut").join(order_headers, ORDER_KEY, "left").select(*ORDER_KEY, "order_status", *figures)
 
 
 def drilldown_totals(cuts: DataFrame, order_headers: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def drilldown_totals(cuts: DataFrame, order_headers: DataFrame) -> DataFrame:
     cuts = cuts.where(present("ts", *ORDER_KEY))
     # The window holds at most one row for each month and branch.
     in_one_cell = F.count("*").over(Window.partitionBy("order_id")) == 1
-    orders = with_order_header(_order_months(cuts).withColumn("in_one_cell", in_one_cell), order_headers).selectExpr(
+    order_months = _order_months(cuts).withColumn("in_one_cell", in_one_cell)
+    orders = order_months.join(order_headers, ORDER_KEY, "left").selectExpr(
         *_DIMENSIONS,
         "true AS is_order",
         "IF(in_one_cell, NULL, order_id) AS member",

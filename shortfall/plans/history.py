@@ -9,7 +9,7 @@ from shortfall.defaults import FIRST_RUN_DATE, LAST_RUN_DATE, TARGET_PCT, TOP_N
 from shortfall.functions.dates import day_of, month_key
 from shortfall.operators import detail, indicator, ranking, summary, trends
 from shortfall.operators.periods import period_filter, run_dates_between
-from shortfall.operators.stock import only_stocked
+from shortfall.operators.stock import STOCK_KEY, known_stock
 from shortfall.periods import Period, month_period
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
@@ -40,7 +40,8 @@ def product_summary_backfill(
 ) -> DataFrame:
     """Store each day's and each month-to-date's product totals, with exact distinct orders."""
     days = summary.daily_product_totals(_facts(spark, source, "cuts", months))
-    rows = only_stocked(days, *read_tables(spark, source, "products", "stock"))
+    listed = known_stock(*read_tables(spark, source, "products", "stock"))
+    rows = days.join(listed, STOCK_KEY, "left_semi").select(*days.columns)
     return _store_by_month(rows, f"{output_folder(spark, output)}/product_summary_history", months)
 
 

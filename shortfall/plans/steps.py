@@ -17,7 +17,7 @@ from shortfall.functions.columns import or_default, present
 from shortfall.operators import detail, display, extracts, indicator, ranking, run_calendar, stock, summary
 from shortfall.operators import periods as period_operators
 from shortfall.operators.detail import ORDER_KEY
-from shortfall.operators.stock import STOCK_KEY
+from shortfall.operators.stock import BRANCH_PRODUCT
 from shortfall.sources import tables
 from shortfall.sources.schemas import DAY_PARTITION, FACTS
 from shortfall.sources.tables import read_table, read_tables
@@ -110,7 +110,7 @@ def cut_rate(spark: SparkSession, source: str) -> DataFrame:
 def safe_divide(spark: SparkSession, source: str) -> DataFrame:
     """The average price at which each branch's product was cut; null where the quantities cancel out."""
     average = F.try_divide(F.col("cut_value").cast("double"), "cut_qty")
-    return product_cut_totals(spark, source).select(*STOCK_KEY, average.alias("average_price"))
+    return product_cut_totals(spark, source).select(*BRANCH_PRODUCT, average.alias("average_price"))
 
 
 def append_total(spark: SparkSession, source: str) -> DataFrame:
@@ -150,12 +150,12 @@ def period_join(spark: SparkSession, source: str) -> DataFrame:
 
 def product_cut_totals(spark: SparkSession, source: str) -> DataFrame:
     """The quantity and value cut from orders, by branch and product."""
-    return summary.product_cut_totals(_cuts(spark, source)).drop("order_count")
+    return summary.product_cut_totals(_cuts(spark, source)).select(*BRANCH_PRODUCT, "cut_qty", "cut_value")
 
 
 def distinct_orders(spark: SparkSession, source: str) -> DataFrame:
     """The number of different orders that each branch's product was cut from."""
-    return summary.product_cut_totals(_cuts(spark, source)).select(*STOCK_KEY, "order_count")
+    return summary.product_cut_totals(_cuts(spark, source)).select(*BRANCH_PRODUCT, "order_count")
 
 
 def product_stock_join(spark: SparkSession, source: str) -> DataFrame:
@@ -165,19 +165,20 @@ def product_stock_join(spark: SparkSession, source: str) -> DataFrame:
 
 def available_stock(spark: SparkSession, source: str, stock_mode: str = STOCK_MODE) -> DataFrame:
     """Every stock row with the source system's available quantity."""
-    return stock.with_available_stock(*read_tables(spark, source, "stock", "availability"), stock_mode)
+    stocked, availability = read_tables(spark, source, "stock", "availability")
+    return stock.with_available_stock(stocked, availability, stock_mode).select(*stocked.columns, "available_qty")
 
 
 def stock_cut_left_join(spark: SparkSession, source: str) -> DataFrame:
     """Every stock row's cut figures; null for a product that its branch never cut."""
-    stocked = read_table(spark, source, "stock").select(*STOCK_KEY)
-    return stocked.join(summary.product_cut_totals(_cuts(spark, source)), STOCK_KEY, "left")
+    stocked = read_table(spark, source, "stock").select(*BRANCH_PRODUCT)
+    return stocked.join(summary.product_cut_totals(_cuts(spark, source)), BRANCH_PRODUCT, "left")
 
 
 def has_orders_filter(spark: SparkSession, source: str) -> DataFrame:
     """The stock rows that make it into the summary: those of known products cut from at least one order."""
     cuts, *masters = read_tables(spark, source, "cuts", "products", "stock", "availability")
-    return summary.product_summary(summary.product_cut_totals(cuts), *masters).select(*STOCK_KEY, "order_count")
+    return summary.product_summary(summary.product_cut_totals(cuts), *masters).select(*BRANCH_PRODUCT, "order_count")
 
 
 def distinct_branches(spark: SparkSession, source: str) -> DataFrame:
@@ -189,7 +190,7 @@ def regroup_products(spark: SparkSession, source: str) -> DataFrame:
     """The candidates of the ranking: summary rows added up by branch and described product."""
     cuts, *masters = read_tables(spark, source, "cuts", "products", "stock")
     candidates = ranking.regroup_products(summary.product_cut_totals(cuts), *masters)
-    return candidates.select(*STOCK_KEY, "description", *summary.CUT_FIGURES)
+    return candidates.select(*BRANCH_PRODUCT, "description", *summary.CUT_FIGURES)
 
 
 def top_n_per_group(spark: SparkSession, source: str, n: int = TOP_N) -> DataFrame:
@@ -208,7 +209,8 @@ def ranking_order(spark: SparkSession, source: str, n: int = TOP_N) -> DataFrame
 
 def stocked_cuts_join(spark: SparkSession, source: str) -> DataFrame:
     """The cuts that the detail lists, once for each stock row."""
-    return detail.stocked_cuts(*read_tables(spark, source, "cuts", "products", "stock")).select(*_CUT, "description")
+    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock")
+    return detail.stocked_cuts(summary.order_linked(cuts), *masters).select(*_CUT, "description")
 
 
 def order_header_join(spark: SparkSession, source: str) -> DataFrame:
@@ -250,7 +252,7 @@ def currency_text(spark: SparkSession, source: str) -> DataFrame:
 
 def round_units(spark: SparkSession, source: str) -> DataFrame:
     """Each product's cut quantity beside the whole units that a ranking shows."""
-    return product_cut_totals(spark, source).select(*STOCK_KEY, "cut_qty", money.round_units("cut_qty").alias("units"))
+    return product_cut_totals(spark, source).select(*BRANCH_PRODUCT, "cut_qty", money.round_units("cut_qty").alias("units"))
 
 
 def date_text(spark: SparkSession, source: str) -> DataFrame:
