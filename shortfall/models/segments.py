@@ -27,7 +27,8 @@ def product_segments(cuts: DataFrame, segments: int = 5, seed: int = 1) -> DataF
         return profiles.withColumn("segment", F.lit(1))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.ln, _PROFILE[1:]))))
-    assigned = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02).fit(points).transform(points)
+    # The default block solver fails when there are fewer distinct points than segments.
+    assigned = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, solver="row").fit(points).transform(points)
     clusters = assigned.groupBy("prediction").agg(F.avg(F.ln("cut_rows")).alias("level")).collect()
     ascending = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: cluster.level)]
     return assigned.select(*_PROFILE, F.array_position(F.lit(ascending), F.col("prediction")).cast("int").alias("segment"))

@@ -123,7 +123,7 @@ def _look_back_in_slices(
             .withColumn(name, F.coalesce(name, "_carried"))
             .drop("_carried")
         )
-    return rows
+    return rows.drop(SLICE, POSITION)
 
 
 def _cut_pieces(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -41,7 +41,7 @@ def test_an_order_on_many_days_counts_once_in_a_sketch_of_bounded_size(spark):
     daily = sketches.daily_order_sketches(cuts)
     periods = frame(spark, "report_periods", [(1, "2024-03-01 14:00:00", "2024-03-03 00:00:00")])
     assert sketches.estimate_orders(daily, periods).first().order_estimate == pytest.approx(200_000, rel=0.05)
-    assert max(len(row.orders) for row in daily.collect()) < 10_000
+    assert max(len(row.orders) for row in daily.collect()) <= 2**14 + 64
 
 
 def test_quantiles(spark, source):

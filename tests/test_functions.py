@@ -2,7 +2,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def test_trimming_takes_any_white_space_from_the_ends_only(spark):
     assert_maps(spark, parsing.trimmed, "string", {"\t a  b\r\n": "a  b", "\u00a0x\u3000": "x", " \n": "", None: None})
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.tuples(CENTS, CENTS), min_size=60, max_size=60))
 def test_status_and_rate_text_agree_with_exact_fractions(spark, pairs):
     huge = Decimal("1e15")

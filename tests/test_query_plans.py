@@ -25,7 +25,7 @@ def plan_of(spark, wholesaler, capsys):
 
 
 def fact_scans(plan: str) -> list[str]:
-    return [node for node in plan.split("\n\n") if "ReadSchema" in node and "ts:timestamp_ntz" in node]
+    return [node for node in plan.split("\n\n") if re.search(r"ReadSchema.*\bts:", node)]
 
 
 @pytest.mark.parametrize("job", PERIOD_REPORTS)

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from shortfall.plans import ingest, reports
@@ -74,7 +74,7 @@ def test_a_statement_tells_what_is_missing(spark, small, tmp_path):
         ingest.bound_query(spark, tmp_path)
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.text(" \t\r\n\"\\,;#'\x00\ufeffNaé📦", max_size=6), min_size=150, max_size=150))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     records = [(text, number, text, "2024-03") for number, text in enumerate([None, "", "null", "x" * 20_000, *texts])]
