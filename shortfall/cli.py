@@ -15,10 +15,11 @@ from shortfall import defaults
 from shortfall.jobs import Job, all_jobs
 from shortfall.periods import Period
 from shortfall.plans import runs
-from shortfall.plans.ingest import land_database_cuts
-from shortfall.plans.publishing import ReportSettings
+from shortfall.plans.extraction import refresh_source
+from shortfall.plans.publishing import REPORT_TABLES, ReportSettings
 from shortfall.session import get_session
 from shortfall.sources.database import Database
+from shortfall.sources.schemas import SCHEMAS
 
 
 def parse_period(text: str) -> Period:
@@ -48,9 +49,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        options.run(spark or get_session(), options).show(options.show, truncate=False)
+        result = options.run(spark or get_session(), options)
     except ValueError as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
+    if result is not None:
+        result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,9 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     monitored.add_argument("--first-date", type=date.fromisoformat, help="catch up from this date (default: today)")
     monitored.add_argument("--last-date", type=date.fromisoformat, help="stop at this date (default: today)")
 
-    extract = add_mode("extract", _extract, "copy a period's cuts out of the database in SHORTFALL_DB_*", False)
+    extract = add_mode("extract", _extract, "refresh <output>/source from the database in SHORTFALL_DB_*", False)
     extract.add_argument("--period", type=parse_period, required=True, help="like 2024-03-01..2024-03-31")
     extract.add_argument("--readers", type=int, default=8, help="parallel connections")
+    extract.add_argument("--table", action="append", metavar="NAME[=RELATION]", help="default: all that a report reads")
 
     job = add_mode("job", _job, "run any job by name")
     job.add_argument("name", choices=all_jobs(), metavar="name")
@@ -112,12 +116,18 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _monitored(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     first, last = options.first_date or options.at.date(), options.last_date or options.at.date()
-    handled = runs.monitored_report_run(spark, options.source, options.output, first, last, options.at, _settings(options))
+    settings = _settings(options)
+    handled = runs.monitored_report_run(spark, options.source, options.output, first, last, options.at, settings)
     return handled.orderBy("run_date")
 
 
-def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return land_database_cuts(spark, Database.from_environment(), options.period, options.output, options.readers)
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    named = (table.partition("=") for table in options.table or REPORT_TABLES)
+    relations = {name: relation or name for name, _, relation in named}
+    if unknown := relations.keys() - SCHEMAS.keys():
+        raise ValueError(f"there is no source table {min(unknown)}")
+    database = Database.from_environment()
+    print(refresh_source(spark, database, relations, options.period, datetime.now(), options.output, options.readers))
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -41,7 +41,7 @@ class ProductMonthTotals:
             arrived = self.orders.read(months, lambda number: number == delivery)
             new_orders = arrived.join(counted, [*_KEY, "order_id"], "left_anti").selectExpr(*_KEY, "1L AS order_count")
             figures = arrived.drop("order_id").withColumn("last_delivery", F.lit(delivery))
-            parts = stored.unionByName(figures, allowMissingColumns=True).unionByName(new_orders, allowMissingColumns=True)
+            parts = stored.unionByName(figures.unionByName(new_orders, allowMissingColumns=True))
             return parts.groupBy(*_KEY).agg(
                 *(F.sum(name).alias(name) for name in ("cut_qty", "cut_value", "order_count")),
                 F.max("last_delivery").alias("last_delivery"),

@@ -8,7 +8,7 @@ from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import month_of
 from shortfall.functions.money import line_value, round_money
 from shortfall.operators.indicator import with_month_key
-from shortfall.operators.ranking import top_products
+from shortfall.operators.ranking import ranking_candidates, top_products
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import order_linked
 from shortfall.sources.merged import MergedTable
@@ -27,7 +27,7 @@ class MonthlyRankings:
         self.products, self.stock, self.n = products, stock, n
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        """Add a delivery and rank its months again. A replay only repeats the ranking, which may have been cut short."""
+        """Add a delivery and rank its months again. A replay repeats only the ranking, which may be incomplete."""
         arrived = with_month_key(
             order_linked(cuts)
             .where(present(*STOCK_KEY))
@@ -42,7 +42,7 @@ class MonthlyRankings:
         months = distinct_values(arrived, "report_month")
         self.totals.merge(delivery, months, add_to)
         totals = self.totals.read(months).withColumn("cut_value", round_money("cut_value"))
-        ranked = top_products(totals, self.products, self.stock, ["report_month"], self.n)
+        ranked = top_products(ranking_candidates(totals, self.products, self.stock), ["report_month"], self.n)
         self.lists.replace(ranked.select("report_month", "branch_id", "top_rank", "product_id", "cut_value"), months)
 
     def read(self) -> DataFrame:

@@ -31,4 +31,5 @@ def product_segments(cuts: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     assigned = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, solver="row").fit(points).transform(points)
     clusters = assigned.groupBy("prediction").agg(F.avg(F.ln("cut_rows")).alias("level")).collect()
     ascending = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: cluster.level)]
-    return assigned.select(*_PROFILE, F.array_position(F.lit(ascending), F.col("prediction")).cast("int").alias("segment"))
+    segment = F.array_position(F.lit(ascending), F.col("prediction")).cast("int")
+    return assigned.select(*_PROFILE, segment.alias("segment"))

@@ -44,11 +44,6 @@ def run_detail(cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequenc
     return detail_report(period_join(lines, F.broadcast(months)), ["run_date"])
 
 
-def of_kind(rows: DataFrame, period_kind: str) -> DataFrame:
-    """The 'day' or the 'month' part of a result."""
-    return rows.where(F.col("period_kind") == period_kind)
-
-
 def _reported(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The facts that any of the runs needs. The latest run of a month covers the earlier ones and every yesterday."""
     latest = {period.first_day: period for period in map(month_period, sorted(run_dates))}

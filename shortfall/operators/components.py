@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointers = checkpoint(_collapse_in_tasks(links.toDF("node", "parent").hint("rebalance")))
     while not _is_settled(pointers):
         least_parents = checkpoint(pointers.groupBy("node").agg(F.min("parent"))).toDF("parent", "grandparent")
-        lifted = pointers.join(least_parents, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        lifted = pointers.join(least_parents, "parent", "left").select("node", F.coalesce("grandparent", "parent"))
         # After the first collapse a node has one parent per task at most, so bringing them together is bounded.
         pointers = checkpoint(_collapse_in_tasks(_collapse_in_tasks(lifted).repartition("node")))
     roots = pointers.select("parent").distinct().select("parent", "parent")

@@ -74,8 +74,12 @@ def detail_lines(
 
 
 def detail_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's columns of detail lines, latest first. Order and product split runs of otherwise equal lines."""
-    return lines.orderBy(*by, *_report_order(), "order_id", "product_id").select(*by, "date_text", *LINE_COLUMNS)
+    """The report's columns of detail lines, latest first.
+
+    Sorting on by order, product and the line's present partition lets the sort cut through a mass of equal lines.
+    """
+    ordered = lines.orderBy(*by, *_report_order(), "order_id", "product_id", F.spark_partition_id())
+    return ordered.select(*by, "date_text", *LINE_COLUMNS)
 
 
 def ranked_detail(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from shortfall.functions.text import currency_text, date_text, month_label, peri
 
 # The columns that tell the blocks of a report apart.
 BLOCK = ["run_date", "period_kind"]
+# The time in the title of a scheduled run.
+DUE_CLOCK = f"{DUE_HOUR:02}:00"
 
 
 def with_branch_text(rows: DataFrame, branch_labels: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def top_products_display(rankings: DataFrame, branch_labels: DataFrame, n: int =
     )
 
 
-def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = f"{DUE_HOUR:02}:00") -> DataFrame:
+def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DUE_CLOCK) -> DataFrame:
     """The labels, titles and export name of each `run_date`. `clock` is the time that a daily title shows."""
     yesterday, closing, start = reported_day("run_date"), is_closing("run_date"), F.lit(prefix)
     period = period_label("run_date")

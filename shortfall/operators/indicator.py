@@ -13,6 +13,7 @@ from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.functions.rates import decimal_rate, rate_pct, status_of_gap, target_literal, target_status
 from shortfall.functions.text import deviation_text, percent_text
 from shortfall.operators.periods import period_filter, period_join
+from shortfall.operators.skew import broadcast_if_small
 from shortfall.periods import Period
 
 TOTAL = "TOTAL"
@@ -131,7 +132,7 @@ def indicator_for_periods(cuts: DataFrame, invoice_lines: DataFrame, periods: Da
     segment_start = F.expr(
         "coalesce(array_max(filter(splits, split -> split <= ts)), CAST(report_day AS timestamp_ntz)) AS segment_start"
     )
-    facts = movements(cuts, invoice_lines).join(splits, "report_day", "left")
+    facts = movements(cuts, invoice_lines).join(broadcast_if_small(splits, 2 * periods.count()), "report_day", "left")
     segments = exact_totals(facts, "report_day", segment_start, "branch_id")
     covered = period_join(segments, spans).where("segment_start >= opens AND segment_start < closes")
     branches = rounded_totals(covered, "period_id", "branch_id")

@@ -68,7 +68,8 @@ def _count_with_large_orders(lines: DataFrame, min_orders: int, block_size: int)
     set_aside = checkpoint(placed.where(F.col("place") < min_orders).select(*_LINE))
 
     ordinary_pairs = _pairs_within(_baskets(lines.where("order_size IS NULL"), "order_id"))
-    met = checkpoint(_count(ordinary_pairs.union(_pairs_by_block(large.join(set_aside, _LINE, "left_anti"), block_size))))
+    remaining_pairs = _pairs_by_block(large.join(set_aside, _LINE, "left_anti"), block_size)
+    met = checkpoint(_count(ordinary_pairs.union(remaining_pairs)))
 
     def as_line_of(rows: DataFrame, product: str) -> DataFrame:
         return rows.select(*_LINE).toDF("order_id", product)
@@ -84,7 +85,8 @@ def _count_with_large_orders(lines: DataFrame, min_orders: int, block_size: int)
 def _pairs_by_block(lines: DataFrame, block_size: int) -> DataFrame:
     """The pairs of large orders, produced a pair of blocks at a time."""
     numbered = lines.withColumn("blocks", F.ceil(F.col("order_size") / block_size))
-    blocks = _baskets(numbered.withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks")), "order_id", "blocks", "block")
+    dealt = numbered.withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+    blocks = _baskets(dealt, "order_id", "blocks", "block")
     lower = blocks.where("block < blocks - 1").selectExpr(
         "order_id", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "products AS these"
     )

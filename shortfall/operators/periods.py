@@ -71,5 +71,5 @@ def run_periods(spark: SparkSession, run_dates: Sequence[date], kinds: Sequence[
     if not run_dates:
         raise ValueError("at least one run date is needed")
     periods = [(run_date, kind, PERIOD_KINDS[kind](run_date)) for run_date in sorted(set(run_dates)) for kind in kinds]
-    values = ", ".join(f"(DATE '{day}', '{kind}', DATE '{p.first_day}', DATE '{p.last_day}')" for day, kind, p in periods)
+    values = ", ".join(f"(DATE '{d}', '{kind}', DATE '{p.first_day}', DATE '{p.last_day}')" for d, kind, p in periods)
     return spark.sql(f"VALUES {values} AS periods(run_date, period_kind, first_day, last_day)")

@@ -30,13 +30,14 @@ def pareto_classes(cuts: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFra
     """Each month's products by cut value: class A until `a_pct` percent of it is reached, B until `b_pct`, then C."""
     share_before = F.expr("100 * (running_total - cut_value)")
     total = F.col("group_total")
+    abc_class = F.when(share_before < total * a_pct, "A").when(share_before < total * b_pct, "B").otherwise("C")
     classes = _by_value(_product_months(cuts), "month_start").select(
         "month_start",
         "product_id",
         "cut_value",
         F.col("place").alias("value_rank"),
         (F.col("running_total").cast("double") / total).alias("running_share"),
-        F.when(share_before < total * a_pct, "A").when(share_before < total * b_pct, "B").otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )
     return with_month_key(classes)
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.columns import or_default, present
+from shortfall.functions.columns import present
 from shortfall.functions.dates import month_of
 from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.operators.detail import ORDER_KEY
@@ -68,7 +68,8 @@ def integrity_audit(
         "coalesce(sum(copies) FILTER (WHERE has_key AND fails), 0) AS failed_rows",
         "count_if(has_key AND fails) AS failed_keys",
     ]
-    return reduce(DataFrame.union, [keys.selectExpr(f"'{name}' AS check_name", *counts) for name, keys in checks.items()])
+    results = [keys.selectExpr(f"'{name}' AS check_name", *counts) for name, keys in checks.items()]
+    return reduce(DataFrame.union, results)
 
 
 def repeated_cuts(cuts: DataFrame) -> DataFrame:

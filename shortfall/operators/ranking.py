@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.defaults import TOP_N
 from shortfall.functions.columns import present
 from shortfall.functions.dates import month_of
+from shortfall.functions.money import money_sum, quantity_sum
 from shortfall.operators.indicator import with_month_key
 from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, stock_row_counts
 from shortfall.operators.summary import CUT_FIGURES, product_cut_totals
@@ -22,28 +23,37 @@ def top_n_per_group(rows: DataFrame, group: Sequence[str], tie_break: str, n: in
     return rows.withColumn("top_rank", F.row_number().over(ranking)).where(f"top_rank <= {int(n)}")
 
 
-def regroup_products(totals: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    """What adding up the summary's rows by branch and product gives, for products with a description.
+def regroup_products(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The candidates of a ranking: summary rows added up by branch and product, for products with a description."""
+    described = summary.where(present("description")).groupBy(*by, *BRANCH_PRODUCT, "description")
+    return described.agg(
+        quantity_sum("cut_qty").alias("cut_qty"),
+        money_sum("cut_value").alias("cut_value"),
+        F.sum("order_count").alias("order_count"),
+    )
+
+
+def ranking_candidates(totals: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The same candidates straight from product totals, for jobs that have no use for the summary itself.
 
     The summary repeats a product for each of its stock rows, so its figures are multiplied by their number.
     """
     listed = totals.join(stock_row_counts(stock), STOCK_KEY).join(products.where(present("description")), "product_id")
-    figures = {name: F.expr(f"CAST({name} * stock_rows AS {kind})") for name, kind in totals.dtypes if name in CUT_FIGURES}
+    types = {name: kind for name, kind in totals.dtypes if name in CUT_FIGURES}
+    figures = {name: F.expr(f"CAST({name} * stock_rows AS {kind})") for name, kind in types.items()}
     return listed.withColumns(figures).drop("stock_rows")
 
 
-def top_products(
-    totals: DataFrame, products: DataFrame, stock: DataFrame, by: Sequence[str] = (), n: int = TOP_N
-) -> DataFrame:
-    """From product totals, the `n` greatest values for each `by` and branch; ties go to the lower product."""
-    return top_n_per_group(regroup_products(totals, products, stock), [*by, "branch_id"], "product_id", n)
+def top_products(candidates: DataFrame, by: Sequence[str] = (), n: int = TOP_N) -> DataFrame:
+    """The `n` greatest values for each `by` and branch; ties go to the lower product."""
+    return top_n_per_group(candidates, [*by, "branch_id"], "product_id", n)
 
 
 def top_products_turnover(cuts: DataFrame, products: DataFrame, stock: DataFrame, n: int = TOP_N) -> DataFrame:
     """Which products entered, stayed in or left each branch's list since the calendar month before."""
     totals = product_cut_totals(cuts, month_of().alias("month_start"))
     # Every list entry speaks twice: for its own month, and as the previous rank of the next month.
-    entries = top_products(totals, products, stock, ["month_start"], n).selectExpr(
+    entries = top_products(ranking_candidates(totals, products, stock), ["month_start"], n).selectExpr(
         *STOCK_KEY,
         "stack(2, month_start, top_rank, NULL, add_months(month_start, 1), NULL, top_rank)"
         " AS (month_start, top_rank, previous_rank)",
@@ -52,6 +62,6 @@ def top_products_turnover(cuts: DataFrame, products: DataFrame, stock: DataFrame
         F.max("top_rank").alias("top_rank"), F.max("previous_rank").alias("previous_rank")
     )
     list_length = F.count("top_rank").over(Window.partitionBy("month_start", "branch_id"))
-    movement = F.expr("CASE WHEN top_rank IS NULL THEN 'left' WHEN previous_rank IS NULL THEN 'entered' ELSE 'stayed' END")
+    movement = F.when(F.isnull("top_rank"), "left").when(F.isnull("previous_rank"), "entered").otherwise("stayed")
     listed = places.withColumn("list_length", list_length).where("list_length > 0").drop("list_length")
     return with_month_key(listed.withColumn("movement", movement))

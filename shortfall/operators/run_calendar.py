@@ -28,7 +28,7 @@ def revenue_gate(invoice_lines: DataFrame) -> DataFrame:
 
 
 def report_calendar(run_dates: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """The plan for each `run_date`: 'closing' on every first, else 'daily' if the day before had revenue, else 'skip'."""
+    """The plan for each `run_date`: 'closing' on a first, else 'daily' if the day before had revenue, else 'skip'."""
     had_revenue = or_default("had_revenue", False)
     action = F.when(is_closing("run_date"), "closing").when(had_revenue, "daily").otherwise("skip")
     dated = run_dates.withColumn("report_day", reported_day("run_date"))
@@ -52,3 +52,10 @@ def pending_runs(run_dates: DataFrame, ledger: DataFrame) -> DataFrame:
     return unhandled.join(closed, "closing_key", "left").select(
         "run_date", "closing_key", or_default("already_closed", False).alias("already_closed")
     )
+
+
+def decide(pending: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    """The `run_action` for each pending date: the calendar's, unless its month is closed already."""
+    planned = report_calendar(pending.select("run_date"), invoice_lines).select("run_date", "run_action")
+    action = "IF(already_closed, 'already_closed', run_action) AS run_action"
+    return pending.join(planned, "run_date").selectExpr("run_date", action, "closing_key")

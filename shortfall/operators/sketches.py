@@ -13,7 +13,7 @@ from shortfall.operators.periods import period_join, whole_days
 
 
 def daily_order_sketches(cuts: DataFrame, precision: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of each day's and branch's cut orders: by default 16 KB at most, with a 0.8% standard error."""
+    """A HyperLogLog sketch of each day's and branch's cut orders: by default up to 16 KB, with 0.8% standard error."""
     return (
         cuts.where(present("ts", "branch_id", "order_id"))
         .groupBy(day_of().alias("report_day"), "branch_id")
@@ -26,7 +26,10 @@ def estimate_orders(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     return (
         period_join(sketches, whole_days(periods))
         .groupBy("period_id", "branch_id")
-        .agg(F.sum("cut_rows").alias("cut_rows"), F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_estimate"))
+        .agg(
+            F.sum("cut_rows").alias("cut_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("order_estimate"),
+        )
     )
 
 

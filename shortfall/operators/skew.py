@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # A key is hot from about this many rows.
 HOT_KEY_ROWS = 50_000
-# Input that Spark estimates below this size cannot overload a task, and is not searched for hot keys.
-SMALL_INPUT_BYTES = 1 << 20
+# Files of this size cannot overload a task, however well they are compressed.
+SMALL_INPUT_BYTES = 2 << 20
 # The most narrow rows that are broadcast on the strength of an exact count.
 BROADCAST_ROWS = 200_000
 
@@ -24,6 +24,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def even_partitions(rows: DataFrame) -> int:
+    """A number of partitions to insist on: the session's, or fewer for little input.
+
+    Left to itself, Spark merges partitions by their compressed size, which puts a mass of copies back into one task.
+    """
+    return min(shuffle_partitions(rows), _input_bytes(rows) // SMALL_INPUT_BYTES + 1)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a table whose rows have been counted; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
@@ -35,10 +43,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column
     Key sizes are estimated from a thin sample. It only chooses how rows are routed: every row is still processed, and
     the result is the same whichever keys it picks.
     """
-    if _estimated_bytes(rows) < SMALL_INPUT_BYTES:
+    if _input_bytes(rows) < SMALL_INPUT_BYTES:
         return None
     fingerprint = f"xxhash64({', '.join(keys)})"
-    sightings = rows.select(*keys).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=1).groupBy(F.expr(fingerprint)).count()
+    seen = rows.select(*keys).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=1)
+    sightings = seen.groupBy(F.expr(fingerprint)).count()
     hot = sightings.where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS)).orderBy(F.desc("count")).take(at_most)
     return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})") if hot else None
 
@@ -66,8 +75,13 @@ def skew_join(
 
 def _spark_broadcasts(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= threshold
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= threshold
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_estimated_bytes(tables.apply(index)) for index in range(tables.size()))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

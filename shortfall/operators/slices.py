@@ -5,6 +5,8 @@ group is the whole table. Here the rows are range-sorted into slices of even siz
 Windows then run inside a slice, and a small table passes on what the earlier slices of a group contributed. Only
 the groups at the two ends of a slice can continue elsewhere, so that table has a few rows per slice: a bound that
 does not depend on the data, which is why it is broadcast.
+
+Slices go to their windows by `repartitionById`. Hashing them would pile some into one task and lose their order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import ColumnOrName, or_default
-from shortfall.operators.skew import find_hot_keys, shuffle_partitions
+from shortfall.operators.skew import even_partitions, find_hot_keys, shuffle_partitions
 from shortfall.sources.storage import checkpoint
 
 SLICE = "_slice"
@@ -24,15 +26,15 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's slice number and its position from 0 in the slice; together they follow `order`.
+def sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Add each row's slice number, below `count`, and its position from 0 in the slice; together they follow `order`.
 
     Equal rows are told apart by the partition they came from, so that even a mass of copies is cut up. Unlike a random
     salt, that is the same when a lost task runs again. The checkpoint fixes the sampled slice bounds for all readers.
     """
     ordered = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(count, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
@@ -42,7 +44,8 @@ def sort_into_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFram
 
 def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """All rows in `order`, a sort on the columns `keys`, led by their rank: 1 plus the rows strictly before."""
-    sliced = sort_into_slices(rows, order)
+    count = even_partitions(rows)
+    sliced = sort_into_slices(rows, order, count)
     key = F.struct(*keys)
 
     # A run of equal rows may have begun in an earlier slice. Any such run is the first one of some slice.
@@ -59,7 +62,7 @@ def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
         .select(SLICE, "_offset", "_first_rank")
     )
     return (
-        _one_task_per_slice(sliced)
+        sliced.repartitionById(count, SLICE)
         .withColumn("_rank", F.rank().over(Window.partitionBy(SLICE).orderBy(*order)))
         .join(F.broadcast(offsets), SLICE)
         .sortWithinPartitions(SLICE, *order)
@@ -69,7 +72,8 @@ def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Within groups of non-null `keys`, add each row's `place`, the `running_total` of `value`, and `group_total`."""
-    sliced, piece = sort_into_slices(rows, [*keys, *order]), [SLICE, *keys]
+    count = even_partitions(rows)
+    sliced, piece = sort_into_slices(rows, [*keys, *order], count), [SLICE, *keys]
     in_piece, over_pieces = Window.partitionBy(*keys, SLICE).orderBy(POSITION), Window.partitionBy(*keys).orderBy(SLICE)
     pieces = _cut_pieces(sliced, sliced, keys).agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
     carried = pieces.select(
@@ -78,7 +82,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
         F.sum("_sum").over(over_pieces.rowsBetween(*_EARLIER)).alias("_before"),
         F.sum("_sum").over(over_pieces.rowsBetween(*_WHOLE)).alias("_total"),
     )
-    joined = _one_task_per_slice(sliced).join(F.broadcast(carried), piece, "left")
+    joined = sliced.repartitionById(count, SLICE).join(F.broadcast(carried), piece, "left")
     return joined.select(
         *rows.columns,
         (F.row_number().over(in_piece) + or_default("_rows")).alias("place"),
@@ -108,15 +112,18 @@ def look_back(
 def _look_back_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Mapping[str, Column]
 ) -> DataFrame:
-    sliced, piece = sort_into_slices(rows, [*keys, *order]), [SLICE, *keys]
+    count = even_partitions(rows)
+    sliced, piece = sort_into_slices(rows, [*keys, *order], count), [SLICE, *keys]
     earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(POSITION).rowsBetween(*_EARLIER)
     earlier_pieces = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*_EARLIER)
-    rows = _one_task_per_slice(sliced)
-    for name, value in values.items():
+    rows = sliced
+    for number, (name, value) in enumerate(values.items()):
         rows = rows.withColumn(name, value)
         last_value = F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {POSITION})) AS _carried")
         pieces = _cut_pieces(rows, sliced, keys).agg(last_value)
         carried = pieces.withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier_pieces))
+        if number == 0:
+            rows = rows.repartitionById(count, SLICE)
         rows = (
             rows.withColumn(name, F.last(name, ignorenulls=True).over(earlier_rows))
             .join(F.broadcast(carried), piece, "left")
@@ -130,8 +137,3 @@ def _cut_pieces(rows: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> Grou
     """The rows of the groups that a slice bound may cut through, grouped by group and slice."""
     opening_groups = sliced.where(f"{POSITION} = 0 AND {SLICE} > 0").select(*keys)
     return rows.join(F.broadcast(opening_groups), list(keys), "left_semi").groupBy(*keys, SLICE)
-
-
-def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Tell Spark that slices are partitions. Hashing them instead would pile some into one task and lose their order."""
-    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)

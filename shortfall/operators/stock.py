@@ -54,7 +54,8 @@ def compare_stock_rule(
     """Each stock row's available quantity by `rule`, a column or SQL expression, and its gap to the source system's."""
     ruled = stock.withColumn("rule_qty", (F.expr(rule) if isinstance(rule, str) else rule).cast(QUANTITY))
     gap = F.expr("rule_qty - available_qty").cast(QUANTITY).alias("gap_qty")
-    return with_available_stock(ruled, availability, stock_mode).select(*BRANCH_PRODUCT, "rule_qty", "available_qty", gap)
+    compared = with_available_stock(ruled, availability, stock_mode)
+    return compared.select(*BRANCH_PRODUCT, "rule_qty", "available_qty", gap)
 
 
 def stock_cover(cuts: DataFrame, stock: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:

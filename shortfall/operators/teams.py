@@ -98,7 +98,8 @@ def drilldown_totals(cuts: DataFrame, order_headers: DataFrame) -> DataFrame:
     )
 
     word = ["is_order", "word"]
-    rolled_up = [F.bit_or("bits").alias("bits"), *(F.sum(n).alias(n) for n in ("plain_orders", "cut_rows", "cut_value"))]
+    sums = [F.sum(name).alias(name) for name in ("plain_orders", "cut_rows", "cut_value")]
+    rolled_up = [F.bit_or("bits").alias("bits"), *sums]
     subsets = [[*kept, *word] for size in range(5) for kept in combinations(_DIMENSIONS, size)]
     cells = members.groupBy(*_DIMENSIONS, *word).agg(*rolled_up)
     levels = cells.groupingSets(subsets, *word, *_DIMENSIONS).agg(

@@ -23,7 +23,8 @@ def month_figures_by_run(exact_days: DataFrame, run_dates: DataFrame, target: De
     """Each branch's month figures as the run of every `run_date` reports them."""
     months = run_dates.withColumns({"first_day": month_first_day("run_date"), "last_day": month_last_day("run_date")})
     covered = period_join(exact_days, months)
-    return with_rate(rounded_totals(covered, "run_date", "branch_id", is_closing("run_date").alias("is_closing")), target)
+    totals = rounded_totals(covered, "run_date", "branch_id", is_closing("run_date").alias("is_closing"))
+    return with_rate(totals, target)
 
 
 def month_so_far(exact_days: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ class Period:
         length = monthrange(self.last_day.year, self.last_day.month)[1]
         return Period(self.first_day.replace(day=1), self.last_day.replace(day=length))
 
+    def days(self) -> list[date]:
+        return [self.first_day + ONE_DAY * step for step in range(self.day_count)]
+
     def month_keys(self) -> list[str]:
         """The months that the period touches, like '2024-03'."""
-        return sorted({(self.first_day + ONE_DAY * n).isoformat()[:7] for n in range(self.day_count)})
+        return sorted({day.isoformat()[:7] for day in self.days()})
 
 
 def day_period(run_date: date) -> Period:

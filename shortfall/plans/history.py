@@ -18,7 +18,11 @@ from shortfall.sources.tables import read_table, read_tables
 
 
 def daily_indicator_backfill(
-    spark: SparkSession, source: str, output: str | None = None, months: Period | None = None, target: Decimal = TARGET_PCT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Period | None = None,
+    target: Decimal = TARGET_PCT,
 ) -> DataFrame:
     """Store the branch indicator with its TOTAL for every day."""
     days = indicator.branch_days(*(_facts(spark, source, name, months) for name in FACTS))
@@ -27,7 +31,11 @@ def daily_indicator_backfill(
 
 
 def closing_indicator_backfill(
-    spark: SparkSession, source: str, output: str | None = None, months: Period | None = None, target: Decimal = TARGET_PCT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Period | None = None,
+    target: Decimal = TARGET_PCT,
 ) -> DataFrame:
     """Store the branch indicator with its TOTAL for every month."""
     totals = indicator.with_month_key(indicator.branch_months(*(_facts(spark, source, name, months) for name in FACTS)))
@@ -77,7 +85,7 @@ def top_products_backfill(spark: SparkSession, source: str, n: int = TOP_N) -> D
     """Each branch's `n` most heavily cut products of every day."""
     cuts, products, stock = read_tables(spark, source, "cuts", "products", "stock")
     totals = summary.product_cut_totals(cuts, day_of().alias("report_day"))
-    ranked = ranking.top_products(totals, products, stock, ["report_day"], n)
+    ranked = ranking.top_products(ranking.ranking_candidates(totals, products, stock), ["report_day"], n)
     return ranked.select("report_day", "branch_id", "top_rank", "product_id", "description", "cut_value")
 
 

@@ -12,10 +12,8 @@ from shortfall.functions.money import line_value, money_sum
 from shortfall.incremental.daily_totals import DailyTotals
 from shortfall.incremental.product_totals import ProductMonthTotals
 from shortfall.operators import extracts, quality
-from shortfall.periods import Period
 from shortfall.session import side_by_side
 from shortfall.sources import storage
-from shortfall.sources.database import Database, read_database_table
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.schemas import DAY_PARTITION, DETAIL_MASTERS, FACTS
 from shortfall.sources.statements import run_statement
@@ -50,16 +48,6 @@ def bound_query(
     return run_statement(spark, source, statement, values)
 
 
-def land_database_cuts(
-    spark: SparkSession, database: Database, period: Period, output: str | None = None, readers: int = 8
-) -> DataFrame:
-    """Copy one period's cuts out of a relational database, and return them as landed. A rerun replaces that period."""
-    path = f"{storage.output_folder(spark, output)}/database_cuts/period={period.first_day}_{period.last_day}"
-    cuts = read_database_table(spark, database, "cuts", period, readers)
-    cuts.write.mode("overwrite").parquet(path)
-    return spark.read.schema(cuts.schema).parquet(path)
-
-
 def extract_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn schemaless revenue records into typed rows, and quarantine unusable ones with their raw fields.
 

@@ -8,21 +8,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shortfall.defaults import STOCK_MODE, TARGET_PCT, TITLE_PREFIX, TOP_N
 from shortfall.functions.money import money_sum
-from shortfall.operators.bundle import of_kind, run_detail, run_indicators, run_product_totals
+from shortfall.operators.bundle import run_detail, run_indicators, run_product_totals
 from shortfall.operators.display import BLOCK, indicator_display, run_titles, top_products_display
 from shortfall.operators.indicator import indicator_report
 from shortfall.operators.periods import PERIOD_KINDS, run_periods
-from shortfall.operators.ranking import top_products
+from shortfall.operators.ranking import regroup_products, top_products
 from shortfall.operators.summary import product_summary, summary_report
 from shortfall.periods import day_period, month_period
 from shortfall.session import side_by_side
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
 from shortfall.sources.storage import checkpoint
-from shortfall.sources.tables import read_table
+from shortfall.sources.tables import read_tables
 
 Datasets = dict[str, DataFrame]
 
@@ -45,81 +46,93 @@ class ReportSettings:
     title_prefix: str = TITLE_PREFIX
 
 
+@dataclass(frozen=True)
 class Report:
-    """The datasets of the reports of some run dates, in three groups that each share one pass over the facts."""
+    """The datasets of the reports of some run dates, in groups that each share one pass over the facts."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], run_dates: Sequence[date], settings: ReportSettings):
-        self.tables = tables
-        self.run_dates = run_dates
-        self.settings = settings
-        self.spark = tables["cuts"].sparkSession
+    tables: Mapping[str, DataFrame]
+    run_dates: Sequence[date]
+    settings: ReportSettings
+    with_display: bool = True
 
-    def indicators(self, with_display: bool = True) -> Datasets:
+    def indicators(self) -> Datasets:
         both = checkpoint(run_indicators(*self._pick(*FACTS), self.run_dates, self.settings.target))
-        datasets = {f"cut_indicator_{kind}": indicator_report(of_kind(both, kind), ["run_date"]) for kind in PERIOD_KINDS}
-        if with_display:
+        datasets = _by_period_kind("cut_indicator", both, indicator_report)
+        if self.with_display:
             datasets["indicator_display"] = indicator_display(both, self.tables["branch_labels"])
         return datasets
 
-    def summaries(self, with_display: bool = True) -> Datasets:
-        totals = checkpoint(run_product_totals(self.tables["cuts"], self.run_dates))
-        both = product_summary(totals, *self._pick("products", "stock", "availability"), self.settings.stock_mode)
-        datasets = {f"product_summary_{kind}": summary_report(of_kind(both, kind), ["run_date"]) for kind in PERIOD_KINDS}
-        if with_display:
-            n = self.settings.top_n
-            rankings = top_products(totals, *self._pick("products", "stock"), BLOCK, n)
+    def summaries(self) -> Datasets:
+        totals, n = run_product_totals(self.tables["cuts"], self.run_dates), self.settings.top_n
+        masters = self._pick("products", "stock", "availability")
+        both = checkpoint(product_summary(totals, *masters, self.settings.stock_mode))
+        datasets = _by_period_kind("product_summary", both, summary_report)
+        if self.with_display:
+            rankings = top_products(regroup_products(both, BLOCK), BLOCK, n)
             datasets["top_products_display"] = top_products_display(rankings, self.tables["branch_labels"], n)
         return datasets
 
     def detail(self) -> Datasets:
         return {"order_detail": run_detail(self.tables["cuts"], self._pick(*DETAIL_MASTERS), self.run_dates)}
 
-    def titles(self, clock: str) -> Datasets:
-        run_dates = run_periods(self.spark, self.run_dates, ["day"])
-        return {"run_titles": run_titles(run_dates, self.settings.title_prefix, clock)}
+    def titles(self, clock: str) -> DataFrame:
+        run_dates = run_periods(self.tables["cuts"].sparkSession, self.run_dates, ["day"])
+        return run_titles(run_dates, self.settings.title_prefix, clock)
 
-    def publish(self, folder: str, clock: str) -> Datasets:
-        """Write everything. The titles go last, so their partition tells readers that a new run is complete."""
-        datasets = self.write(folder, [self.indicators, self.summaries, self.detail])
-        self.write(folder, [lambda: self.titles(clock)])
-        return datasets
+    def _pick(self, *names: str) -> list[DataFrame]:
+        return [self.tables[name] for name in names]
 
-    def write(self, folder: str, groups: Sequence[Callable[[], Datasets]], file_format: str = "parquet") -> Datasets:
-        """Compute the groups side by side, and replace these run dates in the table of each dataset."""
 
-        def write_group(group: Callable[[], Datasets]) -> Datasets:
-            datasets = group()
-            tables = {name: PartitionedTable(self.spark, f"{folder}/{name}", "run_date", file_format) for name in datasets}
-            side_by_side(self.spark, lambda name: tables[name].replace(datasets[name], self.run_dates), datasets)
-            return datasets
+class Publication:
+    """The partitions of some run dates in an output folder. Other run dates are never touched."""
 
-        return {name: rows for done in side_by_side(self.spark, write_group, groups) for name, rows in done.items()}
+    def __init__(self, spark: SparkSession, folder: str, run_dates: Sequence[date], file_format: str = "parquet"):
+        self.spark = spark
+        self.folder = folder
+        self.run_dates = run_dates
+        self.file_format = file_format
+        self._schemas: dict[str, StructType] = {}
 
-    def read_back(self, folder: str, datasets: Datasets, file_format: str = "parquet") -> Datasets:
-        """Those of the five main datasets that are among `datasets`, as they were written."""
-        return {
-            name: PartitionedTable(self.spark, f"{folder}/{name}", "run_date", file_format).read(rows.schema, self.run_dates)
-            for name, rows in datasets.items()
-            if name in DATASET_PERIODS
-        }
+    def write(self, datasets: Datasets) -> None:
+        self._schemas.update({name: rows.schema for name, rows in datasets.items()})
+        side_by_side(self.spark, lambda name: self._table(name).replace(datasets[name], self.run_dates), datasets)
 
-    def _pick(self, *names: str) -> list[DataFrame]:
-        return [self.tables[name] for name in names]
+    def write_groups(self, *groups: Callable[[], Datasets]) -> None:
+        side_by_side(self.spark, lambda compute: self.write(compute()), groups)
+
+    def read(self, name: str) -> DataFrame:
+        """A dataset as it was written."""
+        return self._table(name).read(self._schemas[name], self.run_dates)
+
+    def _table(self, name: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", "run_date", self.file_format)
 
 
 def report_tables(spark: SparkSession, source: str, names: Sequence[str] = REPORT_TABLES) -> Datasets:
     """Open and check all inputs up front, so that a bad schema stops a run before it writes anything."""
-    return {name: read_table(spark, source, name) for name in names}
+    return dict(zip(names, read_tables(spark, source, *names)))
+
 
+def publish(spark: SparkSession, report: Report, folder: str, clock: str) -> Publication:
+    """Write the whole report. The titles go last, so their partition tells readers that a new run is complete."""
+    publication = Publication(spark, folder, report.run_dates)
+    publication.write_groups(report.summaries, report.indicators, report.detail)
+    publication.write({"run_titles": report.titles(clock)})
+    return publication
 
-def control_totals(datasets: Datasets, run_date: date) -> DataFrame:
-    """The period, number of rows and cut value of each dataset of one run. TOTAL rows are counted but not added."""
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
-        period = DATASET_PERIODS[name](run_date)
+def control_totals(dataset: Callable[[str], DataFrame], run_date: date) -> DataFrame:
+    """The period, rows and cut value of each of one run's five datasets. TOTAL rows are counted but not added."""
+
+    def totals(name: str) -> DataFrame:
+        rows, period = dataset(name), DATASET_PERIODS[name](run_date)
         value = F.expr("IF(row_order = 0, cut_value, NULL)") if "row_order" in rows.columns else "cut_value"
-        return rows.agg(F.count("*").alias("row_count"), money_sum(value).alias("cut_value")).selectExpr(
-            f"'{name}' AS dataset", f"DATE '{period.first_day}' AS first_day", f"DATE '{period.last_day}' AS last_day", "*"
-        )
+        days = [f"DATE '{period.first_day}' AS first_day", f"DATE '{period.last_day}' AS last_day"]
+        figures = rows.agg(F.count("*").alias("row_count"), money_sum(value).alias("cut_value"))
+        return figures.selectExpr(f"'{name}' AS dataset", *days, "*")
+
+    return reduce(DataFrame.union, map(totals, DATASET_PERIODS))
+
 
-    return reduce(DataFrame.union, [totals(name, rows) for name, rows in datasets.items()])
+def _by_period_kind(prefix: str, rows: DataFrame, layout: Callable[[DataFrame, list[str]], DataFrame]) -> Datasets:
+    return {f"{prefix}_{kind}": layout(rows.where(f"period_kind = '{kind}'"), ["run_date"]) for kind in PERIOD_KINDS}

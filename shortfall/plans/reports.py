@@ -97,7 +97,7 @@ def stock_positions(
 def available_stock_rule(
     spark: SparkSession, source: str, rule: Column | str = stock.UNBLOCKED_STOCK, stock_mode: str = STOCK_MODE
 ) -> DataFrame:
-    """Available stock by the caller's own `rule` over a stock row, and how far it is from the source system's figure."""
+    """Available stock by the caller's own `rule` over a stock row, and its gap to the source system's figure."""
     return stock.compare_stock_rule(*read_tables(spark, source, "stock", "availability"), rule, stock_mode)
 
 
@@ -109,4 +109,5 @@ def _product_summary(spark: SparkSession, source: str, period: Period, stock_mod
 
 def _rankings(spark: SparkSession, source: str, run_date: date, n: int) -> DataFrame:
     cuts, *masters = read_tables(spark, source, "cuts", "products", "stock")
-    return ranking.top_products(bundle.run_product_totals(cuts, [run_date]), *masters, display.BLOCK, n)
+    candidates = ranking.ranking_candidates(bundle.run_product_totals(cuts, [run_date]), *masters)
+    return ranking.top_products(candidates, display.BLOCK, n)

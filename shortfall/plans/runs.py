@@ -1,8 +1,8 @@
 """Whole report runs: on demand, at month end, and under the daily monitor."""
 
 import logging
-from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,16 @@ from shortfall.functions.dates import wall_clock
 from shortfall.operators import display, run_calendar
 from shortfall.operators.periods import period_filter, run_dates_after, run_dates_between
 from shortfall.periods import ONE_DAY, Period, month_period
-from shortfall.plans.publishing import Datasets, Report, ReportSettings, control_totals, report_tables
+from shortfall.plans.publishing import Publication, Report, ReportSettings, control_totals, publish, report_tables
 from shortfall.session import side_by_side
 from shortfall.sources.ledger import open_run_ledger
-from shortfall.sources.partitioned import empty_table
+from shortfall.sources.partitioned import distinct_values, empty_table
 from shortfall.sources.schemas import DETAIL_MASTERS
 from shortfall.sources.storage import checkpoint, output_folder
-from shortfall.sources.tables import read_table
+from shortfall.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
-_DUE_CLOCK = f"{defaults.DUE_HOUR:02}:00"
 _CONTROL_TOTALS = "dataset string, first_day date, last_day date, row_count bigint, cut_value decimal(18,2)"
 # The exported datasets, and the column of the run's titles that names each.
 _EXPORT_TITLES = {
@@ -45,8 +44,8 @@ def manual_report_run(
     Returns the control totals of what was written. A rerun replaces that run date only.
     """
     report = Report(report_tables(spark, source), [run_at.date()], settings)
-    folder = output_folder(spark, output)
-    return control_totals(report.read_back(folder, report.publish(folder, f"{run_at:%H:%M}")), run_at.date())
+    published = publish(spark, report, output_folder(spark, output), f"{run_at:%H:%M}")
+    return control_totals(published.read, run_at.date())
 
 
 def month_closing_run(
@@ -66,13 +65,15 @@ def month_closing_run(
     report = Report(report_tables(spark, source), [run_date], settings)
     folder = output_folder(spark, output)
     ledger = open_run_ledger(spark, folder, source)
-    entry = run_calendar.pending_runs(run_dates_between(spark, run_date, run_date), ledger.read()).where("NOT already_closed")
-    if entry.isEmpty():
+    pending = run_calendar.pending_runs(run_dates_between(spark, run_date, run_date), ledger.read())
+    decision = pending.where("NOT already_closed").withColumn("run_action", F.lit("closing"))
+    if decision.isEmpty():
+        log.info("the closing of %s is already in the ledger", run_date)
         totals = empty_table(spark, _CONTROL_TOTALS)
     else:
-        written = report.read_back(folder, report.publish(folder, f"{run_at:%H:%M}"))
-        ledger.append(_ledger_entries(entry.withColumn("run_action", F.lit("closing")), written, run_at))
-        totals = control_totals(written, run_date)
+        published = publish(spark, report, folder, f"{run_at:%H:%M}")
+        ledger.append(_ledger_entries(decision, published, run_at))
+        totals = control_totals(published.read, run_date)
     return totals.select(F.lit(f"{month_period(run_date).first_day:%Y-%m}").alias("closing_key"), "*")
 
 
@@ -88,29 +89,26 @@ def monitored_report_run(
     """Close, report or skip every date in the range that is due at `now` and not yet in the ledger.
 
     Without `now`, the whole range is due. Dates enter the ledger only after their output is complete, and publishing
-    replaces, so the job may be stopped and started at any point. Returns the monitor's decisions in the range, from
-    this start and earlier ones.
+    replaces, so the job may be stopped and started at any point. Returns the decisions recorded for the range, by this
+    start and by earlier ones.
     """
     tables = report_tables(spark, source)
     folder = output_folder(spark, output)
     ledger = open_run_ledger(spark, folder, source)
-    now = now or datetime(last_date.year, last_date.month, last_date.day, defaults.DUE_HOUR)
+    now = now or datetime.combine(last_date, time(defaults.DUE_HOUR))
     last_due = min(last_date, (now - timedelta(hours=defaults.DUE_HOUR)).date())
 
     pending = run_calendar.pending_runs(run_dates_between(spark, first_date, last_due), ledger.read())
-    pending_dates = [row.run_date for row in pending.collect()]
-    if pending_dates:
+    if pending_dates := distinct_values(pending, "run_date"):
+        invoice_lines = _days_before(tables["invoice_lines"], pending_dates[0], pending_dates[-1])
         # The checkpoint makes sure that the ledger records the very decisions that were acted on.
-        decisions = checkpoint(_decide(pending, _days_before(tables["invoice_lines"], min(pending_dates), max(pending_dates))))
-        reported = [row.run_date for row in decisions.where("run_action IN ('closing', 'daily')").collect()]
+        decisions = checkpoint(run_calendar.decide(pending, invoice_lines))
+        reported = distinct_values(decisions.where("run_action IN ('closing', 'daily')"), "run_date")
         log.info("%d dates are pending, %d of them to be reported", len(pending_dates), len(reported))
-        written = {}
-        if reported:
-            report = Report(tables, reported, settings)
-            datasets = report.publish(folder, _DUE_CLOCK)
-            written = report.read_back(folder, {name: datasets[name] for name in datasets if "indicator" in name})
-        ledger.append(_ledger_entries(decisions, written, now))
-    return ledger.read().where(present("run_action")).where(F.col("run_date").between(first_date, last_date)).drop("handled_at")
+        published = publish(spark, Report(tables, reported, settings), folder, display.DUE_CLOCK) if reported else None
+        ledger.append(_ledger_entries(decisions, published, now))
+    recorded = ledger.read().where(present("run_action")).drop("handled_at")
+    return recorded.where(F.col("run_date").between(first_date, last_date))
 
 
 def bundle_export(
@@ -121,15 +119,17 @@ def bundle_export(
     settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Export a run's two summaries and its detail as CSV, beside their titles. Returns the rows as read back."""
-    report = Report(report_tables(spark, source, ("cuts", *DETAIL_MASTERS, "availability")), [run_date], settings)
-    folder = f"{output_folder(spark, output)}/export"
-    groups = [partial(report.summaries, with_display=False), report.detail, partial(report.titles, _DUE_CLOCK)]
-    datasets = report.write(folder, groups, "csv")
-    titles = datasets["run_titles"].first()
+    tables = report_tables(spark, source, ("cuts", *DETAIL_MASTERS, "availability"))
+    report = Report(tables, [run_date], settings, with_display=False)
+    titles = report.titles(display.DUE_CLOCK)
+    export = Publication(spark, f"{output_folder(spark, output)}/export", [run_date], "csv")
+    export.write_groups(report.summaries, report.detail, lambda: {"run_titles": titles})
+
+    title_of = titles.first()
     columns = ["branch_id", "product_id", "description", "cut_qty", "cut_value"]
     titled = [
-        rows.select(F.lit(titles[_EXPORT_TITLES[name]]).alias("dataset_title"), *columns)
-        for name, rows in report.read_back(folder, datasets, "csv").items()
+        export.read(name).select(F.lit(title_of[title]).alias("dataset_title"), *columns)
+        for name, title in _EXPORT_TITLES.items()
     ]
     return reduce(DataFrame.union, titled)
 
@@ -138,9 +138,10 @@ def report_bundle(
     spark: SparkSession, source: str, run_date: date = defaults.RUN_DATE, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
     """A dry run: the control totals that a report of `run_date` would have, without publishing it."""
-    report = Report(report_tables(spark, source), [run_date], settings)
-    indicators, summaries = side_by_side(spark, lambda group: group(with_display=False), [report.indicators, report.summaries])
-    return control_totals(indicators | summaries | report.detail(), run_date)
+    report = Report(report_tables(spark, source), [run_date], settings, with_display=False)
+    groups = side_by_side(spark, lambda compute: compute(), [report.summaries, report.indicators, report.detail])
+    datasets = {name: rows for group in groups for name, rows in group.items()}
+    return control_totals(datasets.get, run_date)
 
 
 def report_calendar(
@@ -152,12 +153,15 @@ def report_calendar(
 
 
 def pending_runs(
-    spark: SparkSession, source: str, first_date: date = defaults.FIRST_RUN_DATE, last_date: date = defaults.LAST_RUN_DATE
+    spark: SparkSession,
+    source: str,
+    first_date: date = defaults.FIRST_RUN_DATE,
+    last_date: date = defaults.LAST_RUN_DATE,
 ) -> DataFrame:
     """A dry run of the monitor: what it would do on each date in the range that the source's ledger lacks."""
-    run_dates = run_dates_between(spark, first_date, last_date)
-    pending = run_calendar.pending_runs(run_dates, read_table(spark, source, "run_ledger"))
-    return _decide(pending, _days_before(read_table(spark, source, "invoice_lines"), first_date, last_date))
+    invoice_lines, ledger = read_tables(spark, source, "invoice_lines", "run_ledger")
+    pending = run_calendar.pending_runs(run_dates_between(spark, first_date, last_date), ledger)
+    return run_calendar.decide(pending, _days_before(invoice_lines, first_date, last_date))
 
 
 def run_titles(spark: SparkSession, source: str, prefix: str = defaults.TITLE_PREFIX) -> DataFrame:
@@ -169,18 +173,13 @@ def _days_before(invoice_lines: DataFrame, first_run: date, last_run: date) -> D
     return period_filter(invoice_lines, Period(first_run - ONE_DAY, last_run - ONE_DAY))
 
 
-def _decide(pending: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    planned = run_calendar.report_calendar(pending.select("run_date"), invoice_lines).select("run_date", "run_action")
-    return pending.join(planned, "run_date").selectExpr(
-        "run_date", "IF(already_closed, 'already_closed', run_action) AS run_action", "closing_key"
-    )
-
-
-def _ledger_entries(decisions: DataFrame, written: Datasets, handled_at: datetime) -> DataFrame:
-    """The decisions with the TOTAL figures of the indicators that were written for them, if any."""
+def _ledger_entries(decisions: DataFrame, published: Publication | None, handled_at: datetime) -> DataFrame:
+    """The decisions with the TOTAL figures of the indicators that were published for them, if any."""
     entries = decisions.select("run_date", "run_action", "closing_key", wall_clock(handled_at).alias("handled_at"))
-    for kind in ("day", "month") if written else ():
+    if published is None:
+        return entries
+    for kind in ("day", "month"):
         figures = [or_default(name).alias(f"{kind}_{name}") for name in ("cut_value", "revenue")]
-        totals = written[f"cut_indicator_{kind}"].where("row_order = 1").select("run_date", *figures)
+        totals = published.read(f"cut_indicator_{kind}").where("row_order = 1").select("run_date", *figures)
         entries = entries.join(totals, "run_date", "left")
     return entries

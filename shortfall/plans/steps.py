@@ -7,7 +7,7 @@ these jobs show the rows that went into each filter, join, sum and text. They ca
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall import periods
@@ -177,20 +177,17 @@ def stock_cut_left_join(spark: SparkSession, source: str) -> DataFrame:
 
 def has_orders_filter(spark: SparkSession, source: str) -> DataFrame:
     """The stock rows that make it into the summary: those of known products cut from at least one order."""
-    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock", "availability")
-    return summary.product_summary(summary.product_cut_totals(cuts), *masters).select(*BRANCH_PRODUCT, "order_count")
+    return _summary(spark, source).select(*BRANCH_PRODUCT, "order_count")
 
 
 def distinct_branches(spark: SparkSession, source: str) -> DataFrame:
     """The branches that have a row in the summary."""
-    return has_orders_filter(spark, source).select("branch_id").distinct()
+    return _summary(spark, source).select("branch_id").distinct()
 
 
 def regroup_products(spark: SparkSession, source: str) -> DataFrame:
     """The candidates of the ranking: summary rows added up by branch and described product."""
-    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock")
-    candidates = ranking.regroup_products(summary.product_cut_totals(cuts), *masters)
-    return candidates.select(*BRANCH_PRODUCT, "description", *summary.CUT_FIGURES)
+    return ranking.regroup_products(_summary(spark, source))
 
 
 def top_n_per_group(spark: SparkSession, source: str, n: int = TOP_N) -> DataFrame:
@@ -221,7 +218,8 @@ def order_header_join(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_team_join(spark: SparkSession, source: str) -> DataFrame:
     """Every cut with the supervisor and rep that it is charged to."""
-    lines = detail.with_team_labels(order_header_join(spark, source), *read_tables(spark, source, "supervisors", "reps"))
+    people = read_tables(spark, source, "supervisors", "reps")
+    lines = detail.with_team_labels(order_header_join(spark, source), *people)
     return lines.select(*_CUT, "supervisor", "rep")
 
 
@@ -252,7 +250,7 @@ def currency_text(spark: SparkSession, source: str) -> DataFrame:
 
 def round_units(spark: SparkSession, source: str) -> DataFrame:
     """Each product's cut quantity beside the whole units that a ranking shows."""
-    return product_cut_totals(spark, source).select(*BRANCH_PRODUCT, "cut_qty", money.round_units("cut_qty").alias("units"))
+    return product_cut_totals(spark, source).drop("cut_value").withColumn("units", money.round_units("cut_qty"))
 
 
 def date_text(spark: SparkSession, source: str) -> DataFrame:
@@ -303,11 +301,16 @@ def _cuts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "cuts")
 
 
+def _summary(spark: SparkSession, source: str) -> DataFrame:
+    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock", "availability")
+    return summary.product_summary(summary.product_cut_totals(cuts), *masters)
+
+
 def _run_dates(spark: SparkSession, source: str) -> DataFrame:
     return period_operators.run_dates_after(_cuts(spark, source))
 
 
-def _by_day(facts: DataFrame):
+def _by_day(facts: DataFrame) -> GroupedData:
     return facts.where(present("ts", "branch_id")).groupBy(dates.day_of().alias("report_day"), "branch_id")
 
 

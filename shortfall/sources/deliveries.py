@@ -33,4 +33,5 @@ class DeliveryArchive:
         nothing = empty_table(self.spark, self.schema)
         if not folders:
             return nothing
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(nothing.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(nothing.columns)

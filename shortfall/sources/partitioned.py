@@ -60,7 +60,8 @@ class PartitionedTable:
         emptied = {str(value) for value in covering} - set(filled)
 
         def write_empty(value: str) -> None:
-            empty_table(self.spark, rows.schema).drop(self.column).write.save(self._folder(value), mode="overwrite", **options)
+            nothing = empty_table(self.spark, rows.schema).drop(self.column)
+            nothing.write.save(self._folder(value), mode="overwrite", **options)
 
         side_by_side(self.spark, write_empty, emptied)
         return sorted([*filled, *emptied])
@@ -80,7 +81,7 @@ class PartitionedTable:
 
 
 def overwrite_partitions(rows: DataFrame, path: str, columns: list[str], **options: str) -> list[str]:
-    """Overwrite only the partitions that occur in `rows`. Returns the values of the first column, seen while writing."""
+    """Overwrite only the partitions that occur in `rows`, and return the values written for the first column."""
     written = Observation()
     observed = rows.observe(written, F.collect_set(columns[0]).alias("values"))
     writer = observed.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -44,7 +44,7 @@ def stream_top_products(
 def stream_cut_bursts(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), min_cuts: int = 5
 ) -> DataFrame:
-    """Runs of at least `min_cuts` cuts of one product, at most six hours apart: an early sign of a supplier shortage."""
+    """Runs of `min_cuts` or more cuts of one product, at most six hours apart: an early sign of a supplier shortage."""
     folder = f"{output_folder(spark, output)}/cut_bursts"
     bursts = CutBursts(spark, folder)
     run_merges(_cuts(spark, source, pace).drop("order_id"), bursts.merge, folder, pace)

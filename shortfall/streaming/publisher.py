@@ -25,7 +25,8 @@ class DayPublisher:
     def publish(self, finished: DataFrame) -> None:
         """Handle those of the `finished` branch days that the ledger lacks: output first, then the ledger."""
         days = finished.groupBy("report_day").agg(
-            F.sum("counted_rows").alias("counted_rows"), F.expr("IF(sum(revenue) > 0, 'published', 'skipped') AS outcome")
+            F.sum("counted_rows").alias("counted_rows"),
+            F.expr("IF(sum(revenue) > 0, 'published', 'skipped') AS outcome"),
         )
         entries = days.join(self.ledger.read(), ["report_day", "counted_rows"], "left_anti")
         outcomes = {str(entry.report_day): entry.outcome for entry in entries.collect()}

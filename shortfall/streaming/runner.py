@@ -30,7 +30,7 @@ def fact_streams(spark: SparkSession, source: str, pace: Pace) -> list[DataFrame
 
 
 def small_state_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose streams keep their state in few partitions. The caller's settings stay as they are."""
+    """A copy of the session whose streams keep their state in few partitions. The caller's session is not changed."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(key, value)

@@ -8,7 +8,7 @@ from shortfall.session import get_session
 from tests.sample_data import awkward_tables, small_business
 from tests.support import write_source
 
-# Clocks in this zone skip 02:00 to 03:00 on 2024-03-10, which exposes any wall-clock time that is treated as an instant.
+# Clocks in this zone skip 02:00 to 03:00 on 2024-03-10, which exposes a wall-clock time that is treated as an instant.
 ZONE = "America/New_York"
 # Many short queries finish sooner with the quick compiler alone.
 JVM_OPTIONS = f"-Duser.timezone={ZONE} -XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -38,9 +38,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_spark(spark, monkeypatch):
-    """A session that treats small tables like huge ones: nothing is broadcast or merged, and a few rows make a hot key."""
+    """A session that treats small tables like huge ones: no broadcasts, no merged partitions, hot keys of few rows."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

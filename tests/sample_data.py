@@ -1,7 +1,7 @@
 """Source rows for tests. All names, descriptions and damaged values here are made up."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.support import cut, invoice
 
@@ -45,11 +45,11 @@ DAYS = """
     2024-03-21 2024-03-25 2024-03-31 2024-04-01 2024-04-04 2024-04-05 2024-07-15
 """.split()
 TIMES = ["00:00:00", "01:30:00", "02:30:00", "07:59:59.999999", "08:00:00", "14:00:00", "23:59:59", "23:59:59.500"]
-DESCRIPTIONS = ["b", "B", "b", None, "", " a ", 'x,"y";\\z', "one\r\ntwo\nthree\r", "ação", "ac\u0327a\u0303o", "📦", "\uffee"]
+DESCRIPTIONS = ["b", "B", "b", None, "", " a ", 'x,"y";\\z', "1\r\n2\n3\r", "ação", "ação", "📦", "￮"]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Tables drawn from few and awkward values, so that nulls, ties, copies and boundaries meet in every combination."""
+    """Tables drawn from few and awkward values, so that nulls, ties, copies and boundaries meet in all combinations."""
     chance = random.Random(seed)
     pick = chance.choice
     orders = [None, None, -5, 64, *[100] * 15, *range(101, 150)]
@@ -87,7 +87,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for product in [*products, None]
             for _ in range(pick([0, 1, 1, 1, 1, 2, 3]))
         ],
-        "availability": [(b, p, mode, pick(levels)) for b in branches for p in products for mode in pick(["VT", "VT", "T"])],
+        "availability": [
+            (branch, product, mode, pick(levels))
+            for branch in branches
+            for product in products
+            for mode in pick(["VT", "VT", "T"])
+        ],
         "order_headers": [
             (order, branch, pick(["F", "f", " F", None]), pick([7, 7, 8, 9, None]), pick([*range(70, 79), None]))
             for order in sorted(set(orders) - {None})
@@ -99,7 +104,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "branch_labels": [("1", "Centro"), ("2", None), ("TOTAL", "A real branch"), ("77", "Idle")],
         "revenue_extract": [(0, None), (1, []), (2, [None]), *((n, _raw_fields(chance)) for n in range(3, 400))],
         "run_ledger": [
-            *((f"{datetime(2023, 11, 2) + timedelta(days=n):%Y-%m-%d}", None, None) for n in range(137) if n not in (60, 91)),
+            *((date(2023, 11, 2) + timedelta(days=n), None, None) for n in range(137) if n not in (60, 91)),
             ("2024-01-02", "2023-12", "2024-01-02 08:05:00"),
             (None, None, None),
         ],
@@ -115,9 +120,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 def _raw_fields(chance: random.Random) -> list[tuple]:
     values = {
         "branch_id": ["1", " 1\t", "cd", "CD", " ", None],
-        "ts": ["2024-03-10 02:30:00", " 2024-03-19 14:05:00\n", "2024-03-20 00:00:00", "2024-02-30 10:00:00", "19/03/2024", None],
+        "ts": [
+            *("2024-03-10 02:30:00", " 2024-03-19 14:05:00\n", "2024-03-20 00:00:00"),
+            *("2024-02-30 10:00:00", "19/03/2024", None),
+        ],
         "amount": ["1234.56", " -7.0000005 ", "+.5", "5.", "1.2E+03", "12,50", "NaN", "1e12", "", None],
     }
-    names = chance.choices([*values, "note"], k=chance.randint(0, 2)) + chance.sample(list(values), chance.randint(2, 3))
+    extra = chance.choices([*values, "note"], k=chance.randint(0, 2))
+    names = extra + chance.sample(list(values), chance.randint(2, 3))
     spellings = [str.upper, str.lower, " {}\t".format, str.title, lambda name: None]
     return [(chance.choice(spellings)(name), chance.choice(values.get(name, ["x"]))) for name in names]

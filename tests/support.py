@@ -40,7 +40,8 @@ def arrow_table(name: str, records: Sequence[tuple]) -> pa.Table:
         return value
 
     schema = to_arrow_schema(SCHEMAS[name])
-    return pa.table([[typed(record[i], field.type) for record in records] for i, field in enumerate(schema)], schema=schema)
+    columns = [[typed(record[index], field.type) for record in records] for index, field in enumerate(schema)]
+    return pa.table(columns, schema=schema)
 
 
 def frame(spark: SparkSession, name: str, records: Sequence[tuple]) -> DataFrame:
@@ -77,7 +78,7 @@ def sql_result(source: str, statement: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, by a billionth."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, left, right)), f"{left} != {right}"
@@ -87,6 +88,11 @@ def assert_matches_sql(result: DataFrame, job: Job, source: str) -> None:
     assert_same_table(result.toArrow(), sql_result(source, equivalent_sql(job)))
 
 
+def exhaustive(*values) -> list:
+    """Parameters that only an exhaustive run takes."""
+    return [pytest.param(value, marks=pytest.mark.exhaustive) for value in values]
+
+
 def data_files(folder: Path) -> set[str]:
     """The files below a folder. Spark never reuses a name, so an unchanged set means that nothing was rewritten."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}

@@ -1,15 +1,15 @@
 import pytest
 
 from shortfall.cli import main
-from tests.support import read_in_order, rows
+from tests.support import rows
 
 
 def test_manual_mode_passes_its_settings_on(spark, small, tmp_path, capsys):
     settings = ["--at", "2024-03-15T09:30", "--target", "0.5", "--title-prefix", "Cortes"]
     main(["manual", "--source", small, "--output", str(tmp_path), *settings], spark)
     assert "order_detail" in capsys.readouterr().out
-    assert set(read_in_order(tmp_path / "cut_indicator_day" / "run_date=2024-03-15")["target_text"].to_pylist()) == {"0,50%"}
-    assert read_in_order(tmp_path / "run_titles" / "run_date=2024-03-15")["run_title"].to_pylist() == ["Cortes - 15/03/2024 09:30"]
+    assert set(rows(spark.read.parquet(str(tmp_path / "cut_indicator_day")), "target_text")) == {("0,50%",)}
+    assert rows(spark.read.parquet(str(tmp_path / "run_titles")), "run_title") == [("Cortes - 15/03/2024 09:30",)]
 
 
 def test_monitored_mode_handles_today_by_default(spark, small, tmp_path):
@@ -19,7 +19,8 @@ def test_monitored_mode_handles_today_by_default(spark, small, tmp_path):
 
 
 def test_any_job_runs_by_name(spark, small, tmp_path):
-    main(["job", "cut_indicator", "--source", small, "--output", str(tmp_path), "--set", "period=2024-02-01..2024-02-29"], spark)
+    february = "period=2024-02-01..2024-02-29"
+    main(["job", "cut_indicator", "--source", small, "--output", str(tmp_path), "--set", february], spark)
     assert set(rows(spark.read.parquet(str(tmp_path / "cut_indicator")), "cut_value")) == {("2000.00",)}
 
 

@@ -74,5 +74,6 @@ def test_frequent_products(spark, source):
 
 def test_frequent_products_stand_out_of_far_more_products_than_counters(spark):
     product = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS product_id"
-    [(_, found, _, estimate)] = rows(sketches.frequent_products(spark.range(400_000).selectExpr("'1' AS branch_id", product)))
+    cuts = spark.range(400_000).selectExpr("'1' AS branch_id", product)
+    [(_, found, _, estimate)] = rows(sketches.frequent_products(cuts))
     assert found == -1 and abs(estimate - 4000) <= 1000

@@ -21,7 +21,8 @@ def assert_maps(spark, function, kind: str, expected: dict) -> None:
 
 
 def test_money_rounds_half_away_from_zero(spark):
-    assert_maps(spark, money.round_money, "decimal(18,6)", {"1.005": "1.01", "-1.005": "-1.01", "0.124999": "0.12", None: None})
+    expected = {"1.005": "1.01", "-1.005": "-1.01", "0.124999": "0.12", None: None}
+    assert_maps(spark, money.round_money, "decimal(18,6)", expected)
 
 
 def test_units_round_half_to_even(spark):
@@ -46,7 +47,7 @@ def test_period_label_names_the_closed_month_on_a_first(spark):
 def test_parse_amount(spark):
     valid = {"+.5": "0.500000", "5.": "5.000000", "-1.2E+3": "-1200.000000", "0.0000005": "0.000001"}
     extreme = {"999999999999.999999": "999999999999.999999", "0e999": "0.000000", "1e-99999999999": "0.000000"}
-    junk = dict.fromkeys(["1e12", "1e99999999999", "12,50", "NaN", "Infinity", "1d", "0x10", "١٢", "1\n", ".", "", None])
+    junk = dict.fromkeys([*"1e12 1e99999999999 12,50 NaN Infinity 1d 0x10 ١٢ .".split(), "1\n", "", None])
     assert_maps(spark, parsing.parse_amount, "string", valid | extreme | junk)
 
 
@@ -74,7 +75,8 @@ def test_status_and_rate_text_agree_with_exact_fractions(spark, pairs):
             continue
         gap = 100 * Fraction(cut_value) / Fraction(revenue) - Fraction(3, 100)
         assert status == ("above" if gap > 0 else "below" if gap < 0 else "on_target")
-        assert Decimal(rate_text[:-1].replace(",", ".")) == (100 * cut_value / revenue).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        rounded = (100 * cut_value / revenue).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert Decimal(rate_text[:-1].replace(",", ".")) == rounded
 
 
 def test_periods_of_a_run():

@@ -9,7 +9,17 @@ from shortfall.plans import history, ingest, reports
 from shortfall.sources import storage
 from shortfall.sources.partitioned import PartitionedTable
 from tests.sample_data import small_business
-from tests.support import add_file, assert_matches_sql, cut, data_files, invoice, rows, stopping_at, write_source
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    cut,
+    data_files,
+    exhaustive,
+    invoice,
+    rows,
+    stopping_at,
+    write_source,
+)
 
 UPSERTS = [ingest.daily_totals_upsert, ingest.product_month_upsert]
 STOPS = {
@@ -40,7 +50,7 @@ def test_merges_leave_other_partitions_alone_and_ignore_replays(spark, deliverie
     assert data_files(tmp_path) == merged
 
 
-@pytest.mark.parametrize("stop", STOPS)
+@pytest.mark.parametrize("stop", ["before the record", *exhaustive("after staging", "before the copy")])
 @pytest.mark.parametrize("job", UPSERTS)
 def test_a_stopped_delivery_is_neither_lost_nor_doubled(spark, deliveries, tmp_path, job, stop):
     job(spark, deliveries, tmp_path, [1])
@@ -52,7 +62,8 @@ def test_a_stopped_delivery_is_neither_lost_nor_doubled(spark, deliveries, tmp_p
 def test_landed_facts_serve_reports_from_their_days_only(spark, small, tmp_path, capsys):
     ingest.fact_landing(spark, small, tmp_path)
     assert_matches_sql(ingest.fact_landing(spark, small, tmp_path), ingest.fact_landing, small)
-    assert rows(spark.read.parquet(str(tmp_path / "quarantine" / "cuts")), "order_id", "outcome") == [(104, "no_branch")]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "cuts"))
+    assert rows(quarantine, "order_id", "outcome") == [(104, "no_branch")]
 
     report = reports.cut_indicator_day(spark, tmp_path, date(2024, 3, 15))
     report.explain("formatted")
@@ -74,8 +85,7 @@ def test_ingest_quarantines_raw_fields_and_adds_only_new_records(spark, tmp_path
     "job",
     [
         history.daily_indicator_backfill,
-        history.closing_indicator_backfill,
-        history.product_summary_backfill,
+        *exhaustive(history.closing_indicator_backfill, history.product_summary_backfill),
         history.order_detail_backfill,
     ],
 )

@@ -5,14 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shortfall.jobs import all_jobs, equivalent_sql
+from shortfall.plans import steps
 from tests.support import assert_same_table, sql_result
 
 JOBS = all_jobs()
-SOURCES = ["wholesaler", "awkward", "empty"]
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 
 
+def cases():
+    """Single steps are also covered by the reports that they make up, so the awkward rows suffice for a usual run."""
+    for name in WITH_SQL:
+        is_step = JOBS[name].__module__ == steps.__name__
+        yield pytest.param(name, "awkward")
+        yield pytest.param(name, "wholesaler", marks=[pytest.mark.exhaustive] if is_step else [])
+        yield pytest.param(name, "empty", marks=pytest.mark.exhaustive)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected jobs run several at a time, since on small tables most of their time goes into planning."""
@@ -29,8 +38,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("source", SOURCES)
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name, source", list(cases()))
 def test_job_matches_its_sql(request, results, name, source):
     expected = sql_result(request.getfixturevalue(source), equivalent_sql(JOBS[name]))
     assert expected.num_rows > 0 or source == "empty"

@@ -1,7 +1,6 @@
 """Models against plain re-computations, held-out outcomes and planted events."""
 
 import random
-from collections import defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -25,7 +24,8 @@ MOVEMENTS = """(
 
 def history_before(source: str, moment: datetime, folder) -> str:
     for name in FACTS:
-        pq.write_table(pq.read_table(f"{source}/{name}.parquet", filters=pc.field("ts") < moment), folder / f"{name}.parquet")
+        known = pq.read_table(f"{source}/{name}.parquet", filters=pc.field("ts") < moment)
+        pq.write_table(known, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -55,7 +55,8 @@ def test_mix_adjustment_equals_plain_iteration(request, spark, monkeypatch, sour
     for _ in range(10):
         product_factor = refit("product_id", branch_factor)
         branch_factor = refit("branch_id", product_factor)
-    totals = pairs.assign(adjusted=100 * branch_factor * np.average(product_factor, weights=pairs.r)).groupby("branch_id")
+    company_mix = np.average(product_factor, weights=pairs.r)
+    totals = pairs.assign(adjusted=100 * branch_factor * company_mix).groupby("branch_id")
 
     result = by_key(branches.mix_adjusted_branch_rates(spark, source), "branch_id")
     assert result.raw_rate_pct.to_dict() == pytest.approx((100 * totals.c.sum() / totals.r.sum()).to_dict(), rel=1e-9)
@@ -83,14 +84,16 @@ def test_control_limits_equal_plain_iteration(spark):
         assert list(found.is_outlier) == list(~np.isin(rates, kept))
         assert np.allclose(found.rate_pct, rates) and np.allclose(found.usual_rate_pct, kept.mean())
         assert np.allclose(found.upper_limit_pct, kept.mean() + 3 * kept.std())
-    assert result.is_outlier.groupby("branch_id").sum()[["many passes", "on the limit", "low day"]].tolist() == [7, 0, 1]
+    outliers = result.is_outlier.groupby("branch_id").sum()
+    assert outliers[["many passes", "on the limit", "low day"]].tolist() == [7, 0, 1]
 
 
 def test_forecast_beats_the_mean_and_ignores_the_future(spark, wholesaler, tmp_path):
     result = by_key(predictions.branch_cut_forecast(spark, wholesaler), "branch_id", "report_day")
     days = sql_result(
         wholesaler,
-        """SELECT branch_id, ts::DATE AS report_day, round(sum(qty * unit_price), 2)::DOUBLE AS value, month(ts) = 3 AS held_out
+        """SELECT branch_id, ts::DATE AS report_day, round(sum(qty * unit_price), 2)::DOUBLE AS value,
+                  month(ts) = 3 AS held_out
            FROM cuts WHERE branch_id IS NOT NULL AND ts >= '2023-11-01' AND ts < '2024-04-01' GROUP BY ALL""",
     ).to_pandas()
     means = days[~days.held_out].groupby("branch_id").value.sum() / 121
@@ -139,13 +142,15 @@ def test_segments_are_tight_and_numbered_by_frequency(spark, wholesaler):
     counts = sql_result(
         wholesaler,
         """SELECT count(*), count(DISTINCT ts::DATE), count(DISTINCT branch_id) FROM cuts
-           WHERE ts IS NOT NULL AND branch_id IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id ORDER BY product_id""",
+           WHERE ts IS NOT NULL AND branch_id IS NOT NULL AND product_id IS NOT NULL
+           GROUP BY product_id ORDER BY product_id""",
     ).to_pandas()
     assert np.array_equal(result.drop(columns="segment"), counts)
     points = np.log(result.drop(columns="segment"))
     segments = points.groupby(result.segment)
     assert list(segments.groups) == [1, 2, 3, 4, 5] and segments.cut_rows.mean().is_monotonic_increasing
-    assert ((points - segments.transform("mean")) ** 2).to_numpy().sum() <= 0.12 * ((points - points.mean()) ** 2).to_numpy().sum()
+    within, overall = (np.sum((points - mean).to_numpy() ** 2) for mean in (segments.transform("mean"), points.mean()))
+    assert within <= 0.12 * overall
 
 
 def test_models_cope_with_almost_no_data(spark, tmp_path):
@@ -164,6 +169,7 @@ def test_a_planted_spike_is_traced_to_its_branch_product_and_rep(spark, tmp_path
             cuts.append(cut(str(subject), subject, subject, day(n), volume * chance.randint(8, 12)))
             invoices.append(invoice(str(subject), day(n), volume * 1000, subject, subject))
     headers = [(1, "1", "F", 7, 71), (2, "2", "F", 7, 72)]
-    source = write_source(tmp_path, cuts=[*cuts, cut("1", 1, 1, day(20), 90)], invoice_lines=invoices, order_headers=headers)
+    spike = cut("1", 1, 1, day(20), 90)
+    source = write_source(tmp_path, cuts=[*cuts, spike], invoice_lines=invoices, order_headers=headers)
     flagged = rows(predictions.unusual_cut_detection(spark, source), "subject_kind", "subject_id", "report_day")
-    assert sorted(flagged) == [("branch", "1", "2024-01-21"), ("product", "1", "2024-01-21"), ("rep", "71", "2024-01-21")]
+    assert sorted(flagged) == [(*who, "2024-01-21") for who in [("branch", "1"), ("product", "1"), ("rep", "71")]]

@@ -36,7 +36,9 @@ def test_period_reaches_the_scan_and_all_work_stays_in_the_jvm(plan_of, job):
         assert "GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan and "loaded_at" not in scan
 
 
-@pytest.mark.parametrize("job", [reports.indicator_display, history.indicator_for_periods, history.month_to_date_backfill])
+@pytest.mark.parametrize(
+    "job", [reports.indicator_display, history.indicator_for_periods, history.month_to_date_backfill]
+)
 def test_many_periods_take_one_scan_of_each_fact(plan_of, job):
     plan = plan_of(job)
     assert len(fact_scans(plan)) == 2 and "order_id" not in plan and "NestedLoop" not in plan

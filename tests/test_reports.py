@@ -66,7 +66,7 @@ def test_detail_rounds_each_line(spark, small):
 def test_unvalued_lines_come_first_and_undescribed_ones_last(spark, tmp_path):
     source = write_source(
         tmp_path,
-        cuts=[cut(product=1), cut(product=2), cut(product=3), cut(product=4, price="1.001"), cut(product=5, price=None)],
+        cuts=[cut(product=product, price=price) for product, price in enumerate([1, 1, 1, "1.001", None], start=1)],
         products=[(1, None), (2, "a"), (3, "Z"), (4, "z"), (5, "z")],
         stock=[("1", product, 1, 1, 1) for product in range(1, 6)],
     )
@@ -82,13 +82,15 @@ def test_ranking_breaks_ties_by_product_and_counts_every_stock_row(spark, tmp_pa
         stock=[("1", product, 1, 1, 1) for product in [*range(1, 8), 7]],
     )
     ranking = [(1, 7, 2, "12.00"), (2, 1, 1, "6.00"), (3, 2, 1, "6.00")]
-    result = rows(reports.top_products(spark, source, n=3), "period_kind", "top_rank", "product_id", "order_count", "cut_value")
+    top_three = reports.top_products(spark, source, n=3)
+    result = rows(top_three, "period_kind", "top_rank", "product_id", "order_count", "cut_value")
     assert result == [(kind, *entry) for kind in ("day", "month") for entry in ranking]
 
 
 def test_indicator_display(spark, small):
     result = rows(reports.indicator_display(spark, small, RUN))
-    assert result[0] == ("Ontem", 1, "1", "Centro", "R$ 300,40", "0,03%", "+0,00% ACIMA", "R$ 1.000.000,00", True, False)
+    texts = ("R$ 300,40", "0,03%", "+0,00% ACIMA", "R$ 1.000.000,00")
+    assert result[0] == ("Ontem", 1, "1", "Centro", *texts, True, False)
     assert [line[3] for line in result] == ["Centro", "10", "2", "3", "TOTAL"] * 2
     assert result[-1][:2] == ("Mês Atual - Março/2024", 5)
 

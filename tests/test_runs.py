@@ -6,13 +6,24 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from shortfall.operators.summary import STOCK_FIGURES
 from shortfall.plans import reports, runs
 from shortfall.plans.publishing import DATASET_PERIODS
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.tables import SourceError
 from tests.sample_data import small_business
-from tests.support import add_file, arrow_table, data_files, invoice, read_in_order, rows, stopping_at, write_source
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_table,
+    data_files,
+    invoice,
+    read_in_order,
+    rows,
+    stopping_at,
+    write_source,
+)
 
 DATASETS = [*DATASET_PERIODS, "indicator_display", "top_products_display"]
 MID_MARCH = {"first_date": date(2024, 3, 14), "last_date": date(2024, 3, 16)}
@@ -37,7 +48,7 @@ def test_manual_run_writes_every_dataset_in_report_order(spread_spark, spark, aw
     for name in DATASETS:
         written = read_in_order(tmp_path / name / "run_date=2024-03-20")
         # Stock rows of one branch and product have no order among themselves.
-        columns = [column for column in written.column_names if column not in ("on_hand_qty", "blocked_qty", "indemnity_qty")]
+        columns = [column for column in written.column_names if column not in STOCK_FIGURES]
         expected = getattr(reports, name)(spark, awkward).toArrow()
         assert written.column_names == expected.column_names
         assert written.select(columns).to_pylist() == expected.select(columns).to_pylist(), name
@@ -48,7 +59,8 @@ def test_manual_run_writes_every_dataset_in_report_order(spread_spark, spark, aw
 def test_an_empty_rerun_clears_its_own_date_only(spark, small, empty, tmp_path):
     runs.monitored_report_run(spark, small, tmp_path, date(2024, 3, 1), date(2024, 3, 15))
     detail = tmp_path / "order_detail"
-    other_date, columns = data_files(detail / "run_date=2024-03-01"), read_in_order(detail / "run_date=2024-03-15").column_names
+    other_date = data_files(detail / "run_date=2024-03-01")
+    columns = read_in_order(detail / "run_date=2024-03-15").column_names
 
     totals = runs.manual_report_run(spark, empty, tmp_path, datetime(2024, 3, 15, 9))
     assert dict(rows(totals, "dataset", "row_count")) == {name: int("indicator" in name) for name in DATASET_PERIODS}
@@ -56,7 +68,9 @@ def test_an_empty_rerun_clears_its_own_date_only(spark, small, empty, tmp_path):
     assert data_files(detail / "run_date=2024-03-01") == other_date
 
 
-@pytest.mark.parametrize("run", [runs.manual_report_run, runs.month_closing_run, runs.monitored_report_run, runs.bundle_export])
+@pytest.mark.parametrize(
+    "run", [runs.manual_report_run, runs.month_closing_run, runs.monitored_report_run, runs.bundle_export]
+)
 def test_a_bad_source_stops_a_run_before_it_writes(spark, tmp_path, run):
     source = write_source(tmp_path / "source")
     pq.write_table(arrow_table("reps", []).drop(["rep_name"]), f"{source}/reps.parquet/part-000.parquet")
@@ -109,8 +123,8 @@ def test_monitor_publishes_once_across_stops(spark, small, tmp_path):
 def test_catching_up_gives_the_same_reports_as_single_runs(spark, awkward, tmp_path):
     runs.monitored_report_run(spark, awkward, tmp_path)
     for name in DATASETS:
-        written = read_in_order(tmp_path / name / "run_date=2024-03-20").to_pylist()
-        assert sorted(map(repr, written)) == sorted(map(repr, getattr(reports, name)(spark, awkward).toArrow().to_pylist()))
+        written = read_in_order(tmp_path / name / "run_date=2024-03-20")
+        assert_same_table(written, getattr(reports, name)(spark, awkward).toArrow())
 
 
 def test_a_date_is_due_from_eight_and_a_skip_is_final(spark, tmp_path):
@@ -134,7 +148,8 @@ def test_a_lost_ledger_counts_as_empty(spark, tmp_path, fault):
             path.parent.mkdir(parents=True, exist_ok=True)
             # A damaged file, made up for the test.
             path.write_bytes(b"not a Parquet file")
-    handled = runs.monitored_report_run(spark, tmp_path / "source", tmp_path / "output", date(2024, 3, 14), date(2024, 3, 14))
+    day = date(2024, 3, 14)
+    handled = runs.monitored_report_run(spark, tmp_path / "source", tmp_path / "output", day, day)
     assert rows(handled) == DECISIONS[:1]
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from shortfall.jobs import all_jobs
 from shortfall.operators import pairs, skew, slices
 from shortfall.operators.components import connected_components
-from tests.support import assert_matches_sql, cut, frame, rows
+from tests.support import assert_matches_sql, cut, exhaustive, frame, rows
 
-SPREAD_JOBS = """
-    order_detail summary_order detail_order excluded_cuts cut_pareto target_gap_products cut_price_outliers
-    unpriced_cut_valuation time_to_next_invoice shortage_episodes shortage_clusters cut_drilldown_totals
-    indicator_for_periods stream_product_summary stream_cut_invoice_match
-""".split()
+SPREAD_JOBS = [
+    *("detail_order", "excluded_cuts", "cut_price_outliers", "time_to_next_invoice", "unpriced_cut_valuation"),
+    *exhaustive("order_detail", "summary_order", "cut_pareto", "target_gap_products", "shortage_episodes"),
+    *exhaustive("shortage_clusters", "cut_drilldown_totals", "indicator_for_periods"),
+    *exhaustive("stream_product_summary", "stream_cut_invoice_match"),
+]
 
 
 @pytest.fixture
@@ -42,7 +43,8 @@ def test_spread_job_matches_its_sql(spread_spark, awkward, name):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spread_spark, lopsided, how):
     table = spread_spark.range(800).selectExpr("id % 500 AS key", "id AS payload")
-    assert Counter(rows(skew.skew_join(lopsided, table, ["key"], how))) == Counter(rows(lopsided.join(table, "key", how)))
+    salted = skew.skew_join(lopsided, table, ["key"], how)
+    assert Counter(rows(salted)) == Counter(rows(lopsided.join(table, "key", how)))
 
 
 def test_salting_spreads_a_hot_key(spread_spark, lopsided):
@@ -51,8 +53,10 @@ def test_salting_spreads_a_hot_key(spread_spark, lopsided):
     assert largest_share(skew.skew_join(lopsided, table, ["key"]), F.spark_partition_id()) < 0.33
 
 
-def test_slices_cut_through_equal_rows(lopsided):
-    assert largest_share(slices.sort_into_slices(lopsided, ["key", "value"]), F.col(slices.SLICE)) < 0.2
+def test_slices_cut_through_equal_rows_and_are_not_merged_again(spread_spark, lopsided):
+    spread_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sliced = slices.sort_into_slices(lopsided, ["key", "value"], skew.even_partitions(lopsided))
+    assert largest_share(sliced, F.col(slices.SLICE)) < 0.2
 
 
 def test_shared_rank_equals_a_global_window_and_is_in_order(lopsided):
@@ -79,10 +83,13 @@ def test_look_back_carries_a_value_through_slices_that_have_none(lopsided):
 @pytest.mark.parametrize("min_orders", [1, 3])
 def test_pairs_of_large_orders_equal_brute_force(spark, min_orders):
     chance = random.Random(min_orders)
-    orders = [chance.sample(range(40), size) for size in [40, 30, 30, 12, 9, 9, 7, 5, *chance.choices(range(1, 5), k=60)]]
-    cuts = frame(spark, "cuts", [cut(product=p, order=number) for number, order in enumerate(orders) for p in order] * 2)
+    sizes = [40, 30, 30, 12, 9, 9, 7, 5, *chance.choices(range(1, 5), k=60)]
+    orders = [chance.sample(range(40), size) for size in sizes]
+    lines = [cut(product=product, order=number) for number, order in enumerate(orders) for product in order]
+    cuts = frame(spark, "cuts", lines * 2)
     expected = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
-    result = rows(pairs.products_cut_together(cuts, min_orders, block_size=4), "product_a", "product_b", "shared_orders")
+    found = pairs.products_cut_together(cuts, min_orders, block_size=4)
+    result = rows(found, "product_a", "product_b", "shared_orders")
     assert sorted(result) == sorted((*pair, shared) for pair, shared in expected.items() if shared >= min_orders)
 
 

@@ -46,12 +46,14 @@ def test_a_day_is_finished_when_business_time_reaches_its_cut_off(spark, tmp_pat
     source = write_source(tmp_path / "source", invoice_lines=[invoice(), late, invoice(ts="2024-03-20 07:59:59")])
     assert indicators.stream_daily_indicator(spark, source, tmp_path).isEmpty()
     add_file(source, "cuts", [cut(ts="2024-03-20 08:00:00")])
-    assert rows(indicators.stream_daily_indicator(spark, source, tmp_path)) == [("2024-03-19", "1", "0.00", "1000.00", 0.0)]
+    finished = indicators.stream_daily_indicator(spark, source, tmp_path)
+    assert rows(finished) == [("2024-03-19", "1", "0.00", "1000.00", 0.0)]
 
 
 def test_a_stop_between_output_and_ledger_publishes_nothing_twice(spark, tmp_path):
     cuts = [cut(ts="2024-03-18 12:00:00"), cut(ts="2024-03-20 09:00:00")]
-    source, folder = write_source(tmp_path / "source", cuts=cuts, invoice_lines=[invoice()]), tmp_path / "published_days"
+    source = write_source(tmp_path / "source", cuts=cuts, invoice_lines=[invoice()])
+    folder = tmp_path / "published_days"
     with stopping_at(Ledger, "append"):
         indicators.stream_publish_once(spark, source, tmp_path)
     published = data_files(folder / "table")
@@ -72,7 +74,8 @@ def test_late_revenue_withdraws_an_alert(spark, tmp_path):
 
 
 def test_a_late_cut_joins_bursts_across_a_month_end(spark, tmp_path):
-    source = write_source(tmp_path / "source", cuts=[cut(ts="2024-02-29 20:00:00"), cut("2", ts="2024-03-01 08:00:00")] * 2)
+    apart = [cut(ts="2024-02-29 20:00:00"), cut("2", ts="2024-03-01 08:00:00")]
+    source = write_source(tmp_path / "source", cuts=apart * 2)
     assert products.stream_cut_bursts(spark, source, tmp_path).isEmpty()
     add_file(source, "cuts", [cut(None, ts="2024-03-01 02:00:00")])
     burst = (1, "2024-02-29 20:00:00", "2024-03-01 08:00:00", 5, 2, "5.00")
@@ -92,4 +95,5 @@ def test_matches_reach_into_neighbouring_months_with_both_ends_included(spark, t
     source = write_source(tmp_path / "source", invoice_lines=[invoice(ts=ts) for ts in times])
     assert lines.stream_cut_invoice_match(spark, source, tmp_path).isEmpty()
     add_file(source, "cuts", [cut(ts="2024-03-01 00:30:00"), cut(ts="2024-03-31 12:00:00")])
-    assert sorted(rows(lines.stream_cut_invoice_match(spark, source, tmp_path), "invoice_ts")) == [(times[1],), (times[2],)]
+    matches = lines.stream_cut_invoice_match(spark, source, tmp_path)
+    assert sorted(rows(matches, "invoice_ts")) == [(times[1],), (times[2],)]
