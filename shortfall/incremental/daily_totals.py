@@ -7,7 +7,7 @@ from shortfall.functions.columns import or_default
 from shortfall.functions.money import round_money
 from shortfall.operators.indicator import exact_totals, movements
 from shortfall.sources.merged import MergedTable
-from shortfall.sources.partitioned import distinct_values
+from shortfall.sources.partitioned import deal_out, distinct_values
 from shortfall.sources.storage import checkpoint
 
 _SCHEMA = "report_day date, branch_id string, cut_value decimal(38,9), revenue decimal(38,6), last_delivery int"
@@ -27,9 +27,7 @@ class DailyTotals:
 
         def add_to(stored: DataFrame) -> DataFrame:
             both = stored.unionByName(arrived.withColumn("last_delivery", F.lit(delivery)))
-            # A day is a few rows but a file of its own, so the days are dealt out to all cores.
-            dealt = both.repartition(both.sparkSession.sparkContext.defaultParallelism, "report_day")
-            return dealt.groupBy("report_day", "branch_id").agg(
+            return deal_out(both, "report_day").groupBy("report_day", "branch_id").agg(
                 F.sum("cut_value").alias("cut_value"),
                 F.sum("revenue").alias("revenue"),
                 F.max("last_delivery").alias("last_delivery"),

@@ -9,7 +9,8 @@ from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of
 from shortfall.sources.storage import checkpoint
 
-_PROFILE = ["product_id", "cut_rows", "cut_days", "branch_count"]
+_COUNTS = ["cut_rows", "cut_days", "branch_count"]
+_POINT_PARTITIONS = 8
 
 
 def product_segments(cuts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -26,10 +27,18 @@ def product_segments(cuts: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(1))
 
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(F.ln, _PROFILE[1:]))))
+    # Very many products share their counts, so the model sees each distinct point once, with a weight. Its random start
+    # depends on how the points are laid out; a fixed layout makes the segments the same on any cluster.
+    features = array_to_vector(F.array(*map(F.ln, _COUNTS)))
+    distinct = profiles.groupBy(*_COUNTS).agg(F.count("*").alias("products"))
+    laid_out = distinct.repartition(_POINT_PARTITIONS, *_COUNTS).sortWithinPartitions(*_COUNTS)
+    points = checkpoint(laid_out).withColumn("features", features)
     # The default block solver fails when there are fewer distinct points than segments.
-    assigned = KMeans(k=segments, seed=seed, maxIter=20, tol=0.02, solver="row").fit(points).transform(points)
-    clusters = assigned.groupBy("prediction").agg(F.avg(F.ln("cut_rows")).alias("level")).collect()
+    model = KMeans(k=segments, weightCol="products", seed=seed, maxIter=30, tol=0.02, solver="row").fit(points)
+
+    level = F.expr("sum(products * ln(cut_rows)) / sum(products) AS level")
+    clusters = model.transform(points).groupBy("prediction").agg(level).collect()
     ascending = [cluster.prediction for cluster in sorted(clusters, key=lambda cluster: cluster.level)]
     segment = F.array_position(F.lit(ascending), F.col("prediction")).cast("int")
-    return assigned.select(*_PROFILE, segment.alias("segment"))
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select("product_id", *_COUNTS, segment.alias("segment"))

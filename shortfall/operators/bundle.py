@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
 from shortfall.functions.dates import day_of
-from shortfall.operators.detail import detail_lines, detail_report
+from shortfall.operators.detail import LINE_COLUMNS, detail_lines, line_order
 from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import append_total, exact_totals, movements, rounded_totals, with_texts
 from shortfall.operators.periods import period_filter, period_join, run_periods
-from shortfall.operators.summary import product_cut_totals
+from shortfall.operators.stock import STOCK_KEY
+from shortfall.operators.summary import daily_product_totals, product_cut_totals
 from shortfall.periods import month_period
 
 
@@ -32,16 +33,30 @@ def run_indicators(
 
 
 def run_product_totals(cuts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The day's and the month's product totals of each run: the input of both summaries and both rankings."""
-    dated = _reported(cuts, run_dates).withColumn("report_day", day_of())
-    return product_cut_totals(period_join(dated, F.broadcast(run_periods(cuts.sparkSession, run_dates))), *BLOCK)
+    """The day's and the month's product totals of each run: the input of both summaries and both rankings.
+
+    For one run the cuts are simply added up by period. Doing so for many would count each cut once per run, so the
+    month's running totals are computed once and every run takes the latest that falls in its period.
+    """
+    cuts, periods = _reported(cuts, run_dates), F.broadcast(run_periods(cuts.sparkSession, run_dates))
+    if len(run_dates) == 1:
+        return product_cut_totals(period_join(cuts.withColumn("report_day", day_of()), periods), *BLOCK)
+
+    latest = period_join(daily_product_totals(cuts), periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
+    of_month = {"cut_qty": "month_qty", "cut_value": "month_value", "order_count": "month_orders"}
+    figures = [f"IF(period_kind = 'day', {name}, {running}) AS {name}" for name, running in of_month.items()]
+    return latest.selectExpr(*BLOCK, *STOCK_KEY, *figures)
 
 
 def run_detail(cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date]) -> DataFrame:
-    """The month's order detail of each run, in report order. A line is looked up once, however many runs list it."""
-    months = run_periods(cuts.sparkSession, run_dates, ["month"])
-    lines = detail_lines(_reported(cuts, run_dates), *masters)
-    return detail_report(period_join(lines, F.broadcast(months)), ["run_date"])
+    """The month's order detail of each run. Partitions, and a run's lines within them, are in report order.
+
+    A line is looked up and shuffled once. Only then is it repeated for the runs that list it.
+    """
+    months = F.broadcast(run_periods(cuts.sparkSession, run_dates, ["month"]))
+    lines = detail_lines(_reported(cuts, run_dates), *masters).repartitionByRange(*line_order())
+    ordered = period_join(lines, months).sortWithinPartitions("run_date", *line_order())
+    return ordered.select("run_date", "date_text", *LINE_COLUMNS)
 
 
 def _reported(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -1,7 +1,5 @@
 """The order detail: cuts line by line, with their order and sales team."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +71,14 @@ def detail_lines(
     return lines.withColumns({"report_day": day_of(), "date_text": date_text(day_of()), "cut_qty": F.col("qty")})
 
 
-def detail_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's columns of detail lines, latest first.
+def line_order() -> list[Column]:
+    """Report order, latest first. The last three keys let a sort cut through a mass of otherwise equal lines."""
+    return [*_report_order(), F.col("order_id"), F.col("product_id"), F.spark_partition_id()]
 
-    Sorting on by order, product and the line's present partition lets the sort cut through a mass of equal lines.
-    """
-    ordered = lines.orderBy(*by, *_report_order(), "order_id", "product_id", F.spark_partition_id())
-    return ordered.select(*by, "date_text", *LINE_COLUMNS)
+
+def detail_report(lines: DataFrame) -> DataFrame:
+    """The report's columns of detail lines, in order."""
+    return lines.orderBy(*line_order()).select("date_text", *LINE_COLUMNS)
 
 
 def ranked_detail(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:

@@ -29,16 +29,10 @@ def revenue_gate(invoice_lines: DataFrame) -> DataFrame:
 
 def report_calendar(run_dates: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """The plan for each `run_date`: 'closing' on a first, else 'daily' if the day before had revenue, else 'skip'."""
-    had_revenue = or_default("had_revenue", False)
-    action = F.when(is_closing("run_date"), "closing").when(had_revenue, "daily").otherwise("skip")
-    dated = run_dates.withColumn("report_day", reported_day("run_date"))
-    return dated.join(revenue_gate(invoice_lines), "report_day", "left").select(
+    return _with_action(run_dates, invoice_lines).select(
         "run_date",
         due_at("run_date").alias("due_at"),
-        "report_day",
-        or_default("day_revenue").alias("day_revenue"),
-        had_revenue.alias("had_revenue"),
-        action.alias("run_action"),
+        *("report_day", "day_revenue", "had_revenue", "run_action"),
         month_first_day("run_date").alias("month_first_day"),
         month_last_day("run_date").alias("month_last_day"),
         closing_key("run_date").alias("closing_key"),
@@ -56,6 +50,14 @@ def pending_runs(run_dates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def decide(pending: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """The `run_action` for each pending date: the calendar's, unless its month is closed already."""
-    planned = report_calendar(pending.select("run_date"), invoice_lines).select("run_date", "run_action")
     action = "IF(already_closed, 'already_closed', run_action) AS run_action"
-    return pending.join(planned, "run_date").selectExpr("run_date", action, "closing_key")
+    return _with_action(pending, invoice_lines).selectExpr("run_date", action, "closing_key")
+
+
+def _with_action(run_dates: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    had_revenue = or_default("had_revenue", False)
+    action = F.when(is_closing("run_date"), "closing").when(had_revenue, "daily").otherwise("skip")
+    dated = run_dates.withColumn("report_day", reported_day("run_date"))
+    return dated.join(revenue_gate(invoice_lines), "report_day", "left").withColumns(
+        {"day_revenue": or_default("day_revenue"), "had_revenue": had_revenue, "run_action": action}
+    )

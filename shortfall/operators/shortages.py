@@ -115,7 +115,7 @@ def partial_deliveries(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     invoiced = invoice_lines.where("amount > 0").select(
         *line, F.col("ts").alias("invoice_ts"), "amount", _time_slot("ts", width).alias("slot")
     )
-    pairs = cut_side.join(invoiced, [*line, "slot"]).where(f"invoice_ts BETWEEN {earliest} AND {latest}")
+    pairs = skew_join(invoiced, cut_side, [*line, "slot"]).where(f"invoice_ts BETWEEN {earliest} AND {latest}")
     return pairs.select(*line, "cut_ts", "invoice_ts", "cut_qty", "amount")
 
 

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows.
-HOT_KEY_ROWS = 50_000
-# Files of this size cannot overload a task, however well they are compressed.
-SMALL_INPUT_BYTES = 2 << 20
+# A key is hot from about this many rows; fewer keep a task busy for less time than spreading them would take.
+HOT_KEY_ROWS = 250_000
+# Less input than this is not searched for hot keys.
+SMALL_INPUT_BYTES = 8 << 20
+# The least input that is worth a task of its own.
+MIN_PARTITION_BYTES = 1 << 20
 # The most narrow rows that are broadcast on the strength of an exact count.
 BROADCAST_ROWS = 200_000
 
@@ -29,7 +31,7 @@ def even_partitions(rows: DataFrame) -> int:
 
     Left to itself, Spark merges partitions by their compressed size, which puts a mass of copies back into one task.
     """
-    return min(shuffle_partitions(rows), _input_bytes(rows) // SMALL_INPUT_BYTES + 1)
+    return min(shuffle_partitions(rows), _input_bytes(rows) // MIN_PARTITION_BYTES + 1)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:

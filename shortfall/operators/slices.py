@@ -55,6 +55,7 @@ def with_shared_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
         .groupBy(SLICE, "_run")
         .agg(F.count("*").alias("_rows"), F.min(POSITION).alias("_starts"))
     )
+    # There are at most three pieces for each slice, so this window over all of them is small.
     offsets = (
         pieces.withColumn("_offset", or_default(F.sum("_rows").over(Window.orderBy(SLICE).rangeBetween(*_EARLIER))))
         .withColumn("_first_rank", F.expr("min(_offset + _starts) OVER (PARTITION BY _run) + 1"))

@@ -67,7 +67,7 @@ def stock_positions(
 
 
 def daily_product_totals(cuts: DataFrame) -> DataFrame:
-    """Each day's figures by branch and product, and those of its month so far.
+    """Each day's figures by branch and product, those of its month so far, and its month's `next_cut_day`.
 
     Distinct orders cannot be added over days, so an order is credited to the month on the first day it was cut.
     Neither window ever holds more than the days of one month.
@@ -98,6 +98,7 @@ def daily_product_totals(cuts: DataFrame) -> DataFrame:
         F.sum("cut_qty").over(month_so_far).cast(QUANTITY).alias("month_qty"),
         F.sum("new_orders").over(month_so_far).alias("month_orders"),
         round_money(F.sum("exact_value").over(month_so_far)).alias("month_value"),
+        F.lead("report_day").over(month_so_far).alias("next_cut_day"),
     )
 
 

@@ -47,7 +47,7 @@ def product_summary_backfill(
     spark: SparkSession, source: str, output: str | None = None, months: Period | None = None
 ) -> DataFrame:
     """Store each day's and each month-to-date's product totals, with exact distinct orders."""
-    days = summary.daily_product_totals(_facts(spark, source, "cuts", months))
+    days = summary.daily_product_totals(_facts(spark, source, "cuts", months)).drop("next_cut_day")
     listed = known_stock(*read_tables(spark, source, "products", "stock"))
     rows = days.join(listed, STOCK_KEY, "left_semi").select(*days.columns)
     return _store_by_month(rows, f"{output_folder(spark, output)}/product_summary_history", months)

@@ -89,6 +89,11 @@ def overwrite_partitions(rows: DataFrame, path: str, columns: list[str], **optio
     return sorted(str(value) for value in written.get["values"])
 
 
+def deal_out(rows: DataFrame, column: str) -> DataFrame:
+    """Spread partitions of a few rows each over all cores: writing them costs by the file, not by the row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The days or months that occur in a column, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

@@ -14,7 +14,7 @@ from shortfall.operators.trends import target_alerts
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.storage import output_folder
 from shortfall.streaming.publisher import DayPublisher
-from shortfall.streaming.runner import Pace, fact_streams, run_snapshots, small_state_session
+from shortfall.streaming.runner import Pace, fact_streams, run_snapshots
 
 _FIGURES = "cut_value decimal(18,2), revenue decimal(18,2)"
 
@@ -30,7 +30,7 @@ def stream_daily_indicator(
         final = finished_days(days).select("report_day", "branch_id", "cut_value", "revenue")
         table.synchronize(final.withColumns({"rate_pct": rate_pct(), "report_month": month_key("report_day")}))
 
-    run_snapshots(on_time_days(*fact_streams(small_state_session(spark), source, pace)), publish, folder, pace)
+    run_snapshots(on_time_days(*fact_streams(spark, source, pace)), publish, folder, pace)
     return table.read(f"report_day date, branch_id string, {_FIGURES}, rate_pct double")
 
 
@@ -38,7 +38,7 @@ def stream_publish_once(spark: SparkSession, source: str, output: str | None = N
     """Publish a dataset, with its TOTAL row, for each finished day that had revenue. Returns all published rows."""
     folder = f"{output_folder(spark, output)}/published_days"
     publisher = DayPublisher(spark, folder)
-    days = on_time_days(*fact_streams(small_state_session(spark), source, pace))
+    days = on_time_days(*fact_streams(spark, source, pace))
     run_snapshots(days, lambda snapshot: publisher.publish(finished_days(snapshot)), folder, pace)
     return publisher.read()
 
@@ -49,7 +49,7 @@ def stream_month_to_date(
     """Each branch's running month totals, rate and status. Rows count however late they are."""
     folder = f"{output_folder(spark, output)}/month_to_date"
     table = PartitionedTable(spark, f"{folder}/table", "report_month")
-    months = with_rate(with_month_key(branch_months(*fact_streams(small_state_session(spark), source, pace))), target)
+    months = with_rate(with_month_key(branch_months(*fact_streams(spark, source, pace))), target)
     run_snapshots(months, table.synchronize, folder, pace)
     return table.read(months.schema)
 
@@ -64,7 +64,7 @@ def stream_target_alerts(
     def publish(days: DataFrame) -> None:
         table.synchronize(target_alerts(days, target).withColumn("report_month", month_key("report_day")))
 
-    facts = movements(*fact_streams(small_state_session(spark), source, pace))
+    facts = movements(*fact_streams(spark, source, pace))
     run_snapshots(exact_totals(facts, "report_day", "branch_id"), publish, folder, pace)
     return table.read(f"branch_id string, report_day date, alert string, {_FIGURES}")
 

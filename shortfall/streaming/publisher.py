@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.indicator import append_total
 from shortfall.sources.ledger import Ledger
-from shortfall.sources.partitioned import PartitionedTable
+from shortfall.sources.partitioned import PartitionedTable, deal_out
 
 _DATASET = "report_day date, branch_id string, is_total boolean, cut_value decimal(18,2), revenue decimal(18,2)"
 _LEDGER = "report_day date, counted_rows bigint, outcome string"
@@ -33,8 +33,9 @@ class DayPublisher:
         if not outcomes:
             return
         with_revenue = finished.join(entries.where("outcome = 'published'"), "report_day", "left_semi")
+        datasets = deal_out(append_total(with_revenue, ["report_day"]), "report_day")
         # After a stop between output and ledger the datasets are already right, and this rewrites none of them.
-        self.datasets.synchronize(append_total(with_revenue, ["report_day"]), within=outcomes)
+        self.datasets.synchronize(datasets, within=outcomes)
         self.ledger.append(entries)
 
     def read(self) -> DataFrame:

@@ -1,16 +1,19 @@
 """Running a stream from its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shortfall.sources.schemas import FACTS
 from shortfall.sources.tables import read_stream
 
 # State by day and branch is a few thousand rows at any data volume, and every state partition costs a file per batch.
 _SMALL_STATE_PARTITIONS = "2"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -29,23 +32,9 @@ def fact_streams(spark: SparkSession, source: str, pace: Pace) -> list[DataFrame
     return [read_stream(spark, source, name, pace.files_per_batch) for name in FACTS]
 
 
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose streams keep their state in few partitions. The caller's session is not changed."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
-    return session
-
-
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream with its checkpoint below `folder`. If a batch fails, the next run repeats it."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _finish(_start(writer, folder, pace))
 
 
 def run_merges(rows: DataFrame, merge: Callable[[int, DataFrame], None], folder: str, pace: Pace) -> None:
@@ -65,4 +54,31 @@ def run_snapshots(totals: DataFrame, publish: Callable[[DataFrame], object], fol
         finally:
             snapshot.unpersist()
 
-    run(totals.writeStream.outputMode("complete").foreachBatch(on_batch), folder, pace)
+    with _few_partitions(totals.sparkSession):
+        query = _start(totals.writeStream.outputMode("complete").foreachBatch(on_batch), folder, pace)
+    _finish(query)
+
+
+def _start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream takes its number of state partitions from the session at the moment it starts; it has no own option."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, _SMALL_STATE_PARTITIONS)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

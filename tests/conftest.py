@@ -40,7 +40,8 @@ def spark(tmp_path_factory):
 def spread_spark(spark, monkeypatch):
     """A session that treats small tables like huge ones: no broadcasts, no merged partitions, hot keys of few rows."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_PARTITION_BYTES", 1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
