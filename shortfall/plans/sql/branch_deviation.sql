@@ -28,7 +28,7 @@ hundredths AS (
            sign(10000 * c - 3 * r) * ((2 * abs(10000 * c - 3 * r) + r) // (2 * r)) AS gap
     FROM cents
 ),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN is_total THEN sign(rate - 3) ELSE sign(10000 * c - 3 * r) END AS side FROM hundredths
 ),
 texts AS (
@@ -37,6 +37,6 @@ texts AS (
            CASE side WHEN 1 THEN '+' || replace((abs(gap)::BIGINT * 0.01)::VARCHAR, '.', ',') || '% ACIMA'
                      WHEN -1 THEN '-' || replace((abs(gap)::BIGINT * 0.01)::VARCHAR, '.', ',') || '% ABAIXO'
                      ELSE '0% (NA META)' END AS deviation_text
-    FROM judged
+    FROM classified
 )
 SELECT report_day, branch_id, deviation_text FROM texts WHERE NOT is_total

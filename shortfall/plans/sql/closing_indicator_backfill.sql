@@ -28,11 +28,11 @@ hundredths AS (
            sign(10000 * c - 3 * r) * ((2 * abs(10000 * c - 3 * r) + r) // (2 * r)) AS gap
     FROM cents
 ),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN is_total THEN sign(rate - 3) ELSE sign(10000 * c - 3 * r) END AS side FROM hundredths
 )
 SELECT report_month, branch_id, is_total, cut_value, revenue,
        100 * cut_value::DOUBLE / nullif(revenue, 0)::DOUBLE AS rate_pct,
        (gap::BIGINT * 0.01)::DECIMAL(18,2) AS deviation_pp,
        coalesce(['below', 'on_target', 'above'][2 + side], 'undefined') AS status
-FROM judged
+FROM classified

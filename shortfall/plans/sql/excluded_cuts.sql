@@ -1,5 +1,5 @@
 -- The cuts that summary and detail leave out.
-WITH judged AS (
+WITH classified AS (
     SELECT branch_id, product_id, order_id, ts, round(qty * unit_price, 2)::DECIMAL(18,2) AS cut_value,
            CASE WHEN ts IS NULL THEN 'no_ts'
                 WHEN branch_id IS NULL THEN 'no_branch'
@@ -10,4 +10,4 @@ WITH judged AS (
            ts IS NOT NULL AND branch_id IS NOT NULL AS in_indicator
     FROM cuts c
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM classified WHERE reason IS NOT NULL

@@ -17,9 +17,9 @@ branches AS (
     WHERE day BETWEEN date_trunc('month', report_day) AND report_day
     GROUP BY ALL
 ),
-judged AS (
+classified AS (
     SELECT *, revenue > 0 AND cut_value > 0.0003 * revenue AS above FROM branches
 )
 SELECT branch_id, report_day, if(above, 'raised', 'cleared') AS alert, cut_value, revenue
-FROM judged
+FROM classified
 QUALIFY above != lag(above, 1, false) OVER (PARTITION BY branch_id, date_trunc('month', report_day) ORDER BY report_day)

@@ -14,7 +14,7 @@ from shortfall.operators import skew
 from shortfall.operators.indicator import branch_days
 from shortfall.plans import branches, predictions
 from shortfall.sources.schemas import FACTS
-from tests.support import cut, frame, invoice, rows, sql_result, write_source
+from tests.support import cut, exhaustive, frame, invoice, rows, sql_result, write_source
 
 MOVEMENTS = """(
     SELECT branch_id, product_id, ts, qty * unit_price AS cut, 0 AS amount FROM cuts
@@ -153,6 +153,57 @@ def test_segments_are_tight_and_numbered_by_frequency(spark, wholesaler):
     assert within <= 0.12 * overall
 
 
+@pytest.fixture(scope="module")
+def habits(tmp_path_factory) -> str:
+    """Branch 'heavy' cuts product 1 on every weekday, far above target; 'light' cuts a new product now and then."""
+    days = [day(n) for n in range(-61, 91)]
+    regular = [cut("heavy", 1, ts=ts, price=20) for ts in days if ts.weekday() < 5]
+    one_offs = [cut("light", 100 + n, ts=ts, price="0.1") for n, ts in enumerate(days) if n % 5 == 0]
+    also_regular = [cut("heavy", product, ts=ts, price=0) for ts in days[::2] for product in (2, 3)]
+    odd = [cut(None), cut("heavy", None, price=None), cut("light", ts=None), cut("heavy", ts=day(9), price=90_000)]
+    invoices = [invoice(branch, ts, 10_000) for ts in days for branch in ("heavy", "light", None)]
+    cuts = regular + one_offs + also_regular + odd
+    return write_source(tmp_path_factory.mktemp("habits"), cuts=cuts, invoice_lines=invoices)
+
+
+def test_forecast_learns_the_week_and_shrugs_off_a_mistyped_price(spark, habits):
+    result = by_key(predictions.branch_cut_forecast(spark, habits), "branch_id", "report_day")
+    assert np.allclose(result.forecast_value["heavy"], result.actual_value["heavy"].astype(float), atol=0.01)
+    assert (result.forecast_value["light"] == 0).all()
+
+
+def test_breach_risk_tells_the_branches_apart_from_the_first_day(spark, habits):
+    result = by_key(predictions.month_end_breach_risk(spark, habits), "branch_id", "report_day")
+    assert len(result) == 62 and result.risk["heavy"].min() > 0.8 and result.risk["light"].max() < 0.2
+
+
+def test_repeat_risk_puts_chronic_shortages_above_one_offs(spark, habits):
+    result = by_key(predictions.repeat_cut_risk(spark, habits), "branch_id", "product_id")
+    assert list(result.index[result.cut_again]) == [("heavy", 1), ("heavy", 2), ("heavy", 3)]
+    assert result.risk["heavy"].min() > 0.5 > result.risk["light"].max()
+
+
+def test_segments_run_from_one_off_to_chronic(spark, habits):
+    segment = dict(rows(predictions.product_cut_segments(spark, habits), "product_id", "segment"))
+    assert [segment.pop(product) for product in (1, 2, 3)] == [3, 2, 2] and set(segment.values()) == {1}
+
+
+@pytest.mark.parametrize(
+    "job",
+    exhaustive(
+        predictions.branch_cut_forecast,
+        predictions.month_end_breach_risk,
+        predictions.repeat_cut_risk,
+        predictions.product_cut_segments,
+        predictions.unusual_cut_detection,
+        branches.cut_rate_control_limits,
+    ),
+)
+def test_awkward_rows_give_complete_and_finite_results(spark, awkward, job):
+    result = job(spark, awkward).toArrow().to_pandas()
+    assert result.notna().all(axis=None) and np.isfinite(result.select_dtypes("float")).all(axis=None)
+
+
 def test_models_cope_with_almost_no_data(spark, tmp_path):
     source = write_source(tmp_path, cuts=[cut(product=1), cut(product=2)], invoice_lines=[invoice()])
     assert rows(predictions.product_cut_segments(spark, source), "segment") == [(1,), (1,)]

@@ -53,6 +53,19 @@ def test_salting_spreads_a_hot_key(spread_spark, lopsided):
     assert largest_share(skew.skew_join(lopsided, table, ["key"]), F.spark_partition_id()) < 0.33
 
 
+def test_salts_hold_when_shuffle_output_is_lost_halfway(spread_spark, lopsided):
+    table = spread_spark.range(997).toDF("key")
+    map_outputs = spread_spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    host = spread_spark.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
+    seen = []
+    # Partitions are fetched one at a time, so the later ones come from tasks that had to run again.
+    for row in skew.skew_join(lopsided, table, ["key"]).toLocalIterator():
+        seen.append(row.id)
+        if len(seen) % 2000 == 0:
+            map_outputs.removeOutputsOnHost(host)
+    assert sorted(seen) == list(range(6000))
+
+
 def test_slices_cut_through_equal_rows_and_are_not_merged_again(spread_spark, lopsided):
     spread_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     sliced = slices.sort_into_slices(lopsided, ["key", "value"], skew.even_partitions(lopsided))
