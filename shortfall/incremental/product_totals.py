@@ -37,7 +37,8 @@ class ProductMonthTotals:
         months = self.orders.put(delivery, with_month_key(by_order))
 
         def add_to(stored: DataFrame) -> DataFrame:
-            counted = self.orders.read(months, self.store.is_applied)
+            applied = set(self.store.applied_deliveries())
+            counted = self.orders.read(months, lambda number: number in applied)
             arrived = self.orders.read(months, lambda number: number == delivery)
             new_orders = arrived.join(counted, [*_KEY, "order_id"], "left_anti").selectExpr(*_KEY, "1L AS order_count")
             figures = arrived.drop("order_id").withColumn("last_delivery", F.lit(delivery))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
 from shortfall.functions.dates import day_of
-from shortfall.operators.detail import LINE_COLUMNS, detail_lines, line_order
+from shortfall.operators.detail import detail_lines, detail_report
 from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import append_total, exact_totals, movements, rounded_totals, with_texts
 from shortfall.operators.periods import period_filter, period_join, run_periods
@@ -49,14 +49,13 @@ def run_product_totals(cuts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def run_detail(cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date]) -> DataFrame:
-    """The month's order detail of each run. Partitions, and a run's lines within them, are in report order.
+    """The month's order detail of each run, in report order.
 
-    A line is looked up and shuffled once. Only then is it repeated for the runs that list it.
+    A line is looked up once, however many runs list it. It is repeated for them before the sort rather than after,
+    because the early days of a month are in far more runs than the late ones and would overload their tasks.
     """
     months = F.broadcast(run_periods(cuts.sparkSession, run_dates, ["month"]))
-    lines = detail_lines(_reported(cuts, run_dates), *masters).repartitionByRange(*line_order())
-    ordered = period_join(lines, months).sortWithinPartitions("run_date", *line_order())
-    return ordered.select("run_date", "date_text", *LINE_COLUMNS)
+    return detail_report(period_join(detail_lines(_reported(cuts, run_dates), *masters), months), ["run_date"])
 
 
 def _reported(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:

@@ -103,17 +103,17 @@ def with_texts(indicator: DataFrame, target: Decimal = TARGET_PCT) -> DataFrame:
     )
 
 
-def indicator_report(indicator: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's columns of an indicator with texts: branches in text order, then TOTAL."""
+def indicator_report(indicator: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The report's columns of an indicator with texts, and any `extra` ones: branches in text order, then TOTAL."""
     figures = ["branch_id", "cut_value", "rate_text", "target_text", "deviation_text", "revenue"]
-    report = indicator.selectExpr(*by, *figures, "CAST(is_total AS int) AS row_order")
+    report = indicator.selectExpr(*by, *figures, "CAST(is_total AS int) AS row_order", *extra)
     return report.orderBy(*by, "row_order", "branch_id")
 
 
 def cut_indicator(cuts: DataFrame, invoice_lines: DataFrame, period: Period, target: Decimal = TARGET_PCT) -> DataFrame:
-    """The indicator report of one period: a row for every branch with a cut or an invoice line, and TOTAL."""
+    """The indicator of one period, with texts: a row for every branch with a cut or an invoice line, and TOTAL."""
     branches = rounded_totals(movements(period_filter(cuts, period), period_filter(invoice_lines, period)), "branch_id")
-    return indicator_report(with_texts(append_total(branches), target))
+    return with_texts(append_total(branches), target)
 
 
 def indicator_for_periods(cuts: DataFrame, invoice_lines: DataFrame, periods: DataFrame) -> DataFrame:

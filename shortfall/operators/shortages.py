@@ -95,7 +95,7 @@ def merge_bursts(fragments: DataFrame, gap_hours: int = BURST_GAP_HOURS) -> Data
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("cut_rows").alias("cut_rows"),
-        F.array_distinct(F.flatten(F.collect_set("branches"))).alias("branches"),
+        F.array_distinct(F.flatten(F.collect_list("branches"))).alias("branches"),
         F.sum("cut_value").alias("cut_value"),
     )
     return bursts.drop("burst")

@@ -1,7 +1,5 @@
 """Cuts by order and by sales team."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,8 @@ from shortfall.operators.detail import ORDER_KEY, with_order_header, with_team_l
 from shortfall.operators.indicator import exact_totals, movements, rounded_totals, with_month_key
 from shortfall.operators.ranking import top_n_per_group
 
-_DIMENSIONS = ["month_start", "branch_id", "supervisor_id", "order_status"]
+# The dimensions of the drill-down, and what each adds to `level_code` when it is left out.
+_DIMENSIONS = {"month_start": 8, "branch_id": 4, "supervisor_id": 2, "order_status": 1}
 
 
 def team_indicator(cuts: DataFrame, invoice_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
@@ -97,13 +96,17 @@ def drilldown_totals(cuts: DataFrame, order_headers: DataFrame) -> DataFrame:
         {"word": F.shiftright("member", 6), "bits": F.expr("shiftleft(1L, CAST(member & 63 AS int))")}
     )
 
-    word = ["is_order", "word"]
+    word = ["word", "is_order"]
     sums = [F.sum(name).alias(name) for name in ("plain_orders", "cut_rows", "cut_value")]
     rolled_up = [F.bit_or("bits").alias("bits"), *sums]
-    subsets = [[*kept, *word] for size in range(5) for kept in combinations(_DIMENSIONS, size)]
-    cells = members.groupBy(*_DIMENSIONS, *word).agg(*rolled_up)
-    levels = cells.groupingSets(subsets, *word, *_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level_code"), *rolled_up
+    cells = members.groupBy(*word, *_DIMENSIONS).agg(*rolled_up)
+    # A word has at most one row per cell. With those rows together, all levels roll up without a further shuffle.
+    levels = (
+        cells.repartition(*word)
+        .withColumn("level_code", F.explode(F.sequence(F.lit(0), F.lit(15))))
+        .withColumns({name: F.expr(f"IF(level_code & {bit} = 0, {name}, NULL)") for name, bit in _DIMENSIONS.items()})
+        .groupBy(*word, "level_code", *_DIMENSIONS)
+        .agg(*rolled_up)
     )
     totals = levels.groupBy("level_code", *_DIMENSIONS).agg(
         F.sum("cut_rows").alias("cut_rows"),

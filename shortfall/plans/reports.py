@@ -17,21 +17,22 @@ def cut_indicator_day(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, target: Decimal = TARGET_PCT
 ) -> DataFrame:
     """Yesterday's cut value, revenue, rate and deviation from the target by branch, with a weighted TOTAL."""
-    return indicator.cut_indicator(*read_tables(spark, source, *FACTS), day_period(run_date), target)
+    return indicator.indicator_report(_indicator(spark, source, day_period(run_date), target))
 
 
 def cut_indicator_month(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, target: Decimal = TARGET_PCT
 ) -> DataFrame:
     """The branch indicator for the month to date or, on a first, for the month just closed."""
-    return indicator.cut_indicator(*read_tables(spark, source, *FACTS), month_period(run_date), target)
+    return indicator.indicator_report(_indicator(spark, source, month_period(run_date), target))
 
 
 def cut_indicator(
     spark: SparkSession, source: str, period: Period = month_period(CLOSING_DATE), target: Decimal = TARGET_PCT
 ) -> DataFrame:
-    """The branch indicator for any span of days."""
-    return indicator.cut_indicator(*read_tables(spark, source, *FACTS), period, target)
+    """The branch indicator for any span of days, with rate, deviation and status also as plain values."""
+    plain = ["rate_pct", "deviation_pp", "status"]
+    return indicator.indicator_report(_indicator(spark, source, period, target), extra=plain)
 
 
 def product_summary_day(
@@ -101,6 +102,10 @@ def available_stock_rule(
     return stock.compare_stock_rule(*read_tables(spark, source, "stock", "availability"), rule, stock_mode)
 
 
+def _indicator(spark: SparkSession, source: str, period: Period, target: Decimal) -> DataFrame:
+    return indicator.cut_indicator(*read_tables(spark, source, *FACTS), period, target)
+
+
 def _product_summary(spark: SparkSession, source: str, period: Period, stock_mode: str) -> DataFrame:
     cuts, *masters = read_tables(spark, source, "cuts", "products", "stock", "availability")
     totals = summary.product_cut_totals(period_filter(cuts, period))

@@ -18,7 +18,8 @@ cents AS (
 ),
 ranked AS (
     SELECT *, 100 * cut_value::DOUBLE / nullif(revenue, 0)::DOUBLE AS rate_pct,
-           rank() OVER (PARTITION BY month_start ORDER BY sign(c) * ((20000000000 * abs(c) + r) // (2 * r)))::INT AS place
+           rank() OVER (PARTITION BY month_start
+                        ORDER BY sign(c) * ((20000000000 * abs(c) + r) // (2 * r)))::INT AS place
     FROM cents WHERE revenue > 0
 )
 SELECT strftime(m.month_start, '%Y-%m') AS report_month, m.branch_id, m.cut_value, m.revenue, m.rate_pct,

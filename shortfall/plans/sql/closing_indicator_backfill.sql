@@ -1,4 +1,5 @@
--- The branch indicator of every month. Rates are rounded in integers, since DuckDB divides in floating point.
+-- The branch indicator of every month.
+-- Rates are rounded in integers, since DuckDB divides in floating point.
 WITH movements AS (
     SELECT * FROM (
         SELECT branch_id, ts, qty * unit_price AS cut, NULL AS amount FROM cuts

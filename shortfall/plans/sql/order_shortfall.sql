@@ -11,7 +11,8 @@ cut_orders AS (
     GROUP BY ALL
 ),
 invoiced AS (
-    SELECT order_id, branch_id, round(coalesce(sum(amount), 0), 2)::DECIMAL(18,2) AS revenue FROM invoice_lines GROUP BY ALL
+    SELECT order_id, branch_id, round(coalesce(sum(amount), 0), 2)::DECIMAL(18,2) AS revenue
+    FROM invoice_lines GROUP BY ALL
 )
 SELECT order_id, branch_id, order_status, cut_value, coalesce(revenue, 0) AS revenue, products_cut, products_lost,
        100 * cut_value::DOUBLE / nullif(revenue, 0)::DOUBLE AS rate_pct

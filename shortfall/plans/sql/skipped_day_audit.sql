@@ -15,7 +15,8 @@ days AS (
 SELECT *,
        CASE WHEN NOT EXISTS (
                 SELECT 1 FROM run_ledger l
-                WHERE l.run_date = d.run_date OR day(d.run_date) = 1 AND l.closing_key = strftime(d.run_date - 1, '%Y-%m')
+                WHERE l.run_date = d.run_date
+                   OR day(d.run_date) = 1 AND l.closing_key = strftime(d.run_date - 1, '%Y-%m')
             ) THEN 'missed'
             WHEN day(run_date) = 1 OR (known_revenue > 0) = (final_revenue > 0) THEN 'ok'
             WHEN final_revenue > 0 THEN 'wrongly_skipped'

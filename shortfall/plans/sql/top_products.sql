@@ -20,7 +20,8 @@ regrouped AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY period_kind, branch_id ORDER BY cut_value DESC, product_id)::INT AS top_rank
+    SELECT *,
+           row_number() OVER (PARTITION BY period_kind, branch_id ORDER BY cut_value DESC, product_id)::INT AS top_rank
     FROM regrouped
     QUALIFY top_rank <= 5
 )

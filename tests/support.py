@@ -88,9 +88,10 @@ def assert_matches_sql(result: DataFrame, job: Job, source: str) -> None:
     assert_same_table(result.toArrow(), sql_result(source, equivalent_sql(job)))
 
 
-def exhaustive(*values) -> list:
-    """Parameters that only an exhaustive run takes."""
-    return [pytest.param(value, marks=pytest.mark.exhaustive) for value in values]
+def exhaustive(*cases) -> list:
+    """Parameters, or tuples of parameters, that only an exhaustive run takes."""
+    tuples = [case if isinstance(case, tuple) else (case,) for case in cases]
+    return [pytest.param(*values, marks=pytest.mark.exhaustive) for values in tuples]
 
 
 def data_files(folder: Path) -> set[str]:

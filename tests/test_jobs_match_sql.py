@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shortfall.jobs import all_jobs, equivalent_sql
-from shortfall.plans import steps
+from shortfall.plans import reports
 from tests.support import assert_same_table, sql_result
 
 JOBS = all_jobs()
@@ -14,12 +14,12 @@ WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 
 
 def cases():
-    """Single steps are also covered by the reports that they make up, so the awkward rows suffice for a usual run."""
+    """The awkward rows are the hardest input, so a usual run takes the others only for the report itself."""
     for name in WITH_SQL:
-        is_step = JOBS[name].__module__ == steps.__name__
+        marks = [] if JOBS[name].__module__ == reports.__name__ else [pytest.mark.exhaustive]
         yield pytest.param(name, "awkward")
-        yield pytest.param(name, "wholesaler", marks=[pytest.mark.exhaustive] if is_step else [])
-        yield pytest.param(name, "empty", marks=pytest.mark.exhaustive)
+        yield pytest.param(name, "wholesaler", marks=marks)
+        yield pytest.param(name, "empty", marks=marks)
 
 
 @pytest.fixture(scope="module")

@@ -37,7 +37,9 @@ def day(number: int) -> datetime:
     return datetime(2024, 1, 1, 12) + timedelta(days=number)
 
 
-@pytest.mark.parametrize("source, broadcast_rows", [("wholesaler", 1000), ("awkward", 0)])
+@pytest.mark.parametrize(
+    "source, broadcast_rows", [("awkward", 1000), *exhaustive(("wholesaler", 1000), ("awkward", 0))]
+)
 def test_mix_adjustment_equals_plain_iteration(request, spark, monkeypatch, source, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     source = request.getfixturevalue(source)

@@ -1,11 +1,17 @@
 """Reports that were worked out by hand, compared in the order in which they are delivered."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from shortfall.operators.bundle import run_product_totals
+from shortfall.operators.display import BLOCK
+from shortfall.operators.stock import BRANCH_PRODUCT
+from shortfall.operators.summary import CUT_FIGURES
 from shortfall.plans import reports, steps
+from shortfall.sources.tables import read_table
 from tests.support import cut, rows, write_source
 
 RUN = date(2024, 3, 15)
@@ -104,6 +110,13 @@ def test_top_products_display(spark, small):
     ]
 
 
+def test_product_totals_of_many_runs_equal_those_of_single_runs(spark, awkward):
+    cuts, run_dates = read_table(spark, awkward, "cuts"), [date(2024, 3, day) for day in (1, 2, 15, 20)]
+    columns = [*BLOCK, *BRANCH_PRODUCT, *CUT_FIGURES]
+    singly = [row for run_date in run_dates for row in rows(run_product_totals(cuts, [run_date]), *columns)]
+    assert Counter(rows(run_product_totals(cuts, run_dates), *columns)) == Counter(singly)
+
+
 def test_any_stock_rule_and_mode(spark, small):
     result = reports.available_stock_rule(spark, small, F.col("on_hand_qty") - F.col("indemnity_qty") / 2, "T")
     assert rows(result.where("gap_qty IS NOT NULL")) == [("1", 1, "9.500", "9.000", "0.500")]

@@ -120,6 +120,7 @@ def test_monitor_publishes_once_across_stops(spark, small, tmp_path):
     assert data_files(tmp_path) == published
 
 
+@pytest.mark.exhaustive
 def test_catching_up_gives_the_same_reports_as_single_runs(spark, awkward, tmp_path):
     runs.monitored_report_run(spark, awkward, tmp_path)
     for name in DATASETS:
