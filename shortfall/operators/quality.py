@@ -12,7 +12,7 @@ from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.indicator import with_month_key
 from shortfall.operators.skew import skew_join
-from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities, known_stock, stock_row_counts
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities, known_stock
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -129,7 +129,7 @@ def tie_out(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame
         )
     )
     totals = (
-        by_product.join(stock_row_counts(known_stock(products, stock)), STOCK_KEY, "left")
+        by_product.join(known_stock(products, stock), STOCK_KEY, "left")
         .groupBy("month_start", "branch_id")
         .agg(
             money_sum("all_cuts").alias("indicator_value"),

@@ -20,7 +20,7 @@ UNBLOCKED_STOCK = "coalesce(on_hand_qty, 0) - coalesce(blocked_qty, 0)"
 
 def stocked_products(products: DataFrame, stock: DataFrame) -> DataFrame:
     """Every stock row of a known product, with its description."""
-    return stock.join(products, "product_id")
+    return skew_join(stock, products, ["product_id"])
 
 
 def stock_row_counts(stock: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def stock_row_counts(stock: DataFrame) -> DataFrame:
 
 
 def known_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
-    """The keys of the stock rows of known products."""
-    return stock.select(*STOCK_KEY).join(products, "product_id", "left_semi")
+    """One row for each branch and known product that is stocked, with its number of `stock_rows`."""
+    return stock_row_counts(stock).join(products, "product_id", "left_semi")
 
 
 def only_stocked(rows: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def available_quantities(availability: DataFrame, stock_mode: str = STOCK_MODE)
     return availability.where(F.col("stock_mode") == stock_mode).drop("stock_mode")
 
 
-def with_available_stock(rows: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:
-    """Add `available_qty`, null where the source system gives none."""
-    return rows.join(available_quantities(availability, stock_mode), STOCK_KEY, "left")
+def with_available_stock(stock: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE) -> DataFrame:
+    """Add `available_qty` to stock rows, null where the source system gives none."""
+    return skew_join(stock, available_quantities(availability, stock_mode), STOCK_KEY, "left")
 
 
 def compare_stock_rule(
@@ -68,7 +68,8 @@ def stock_cover(cuts: DataFrame, stock: DataFrame, availability: DataFrame, stoc
              WHEN available_qty + blocked_qty >= cut_qty THEN 'blocked'
              ELSE 'short' END AS cover
     """)
-    short = with_available_stock(_cut_quantities(cuts), availability, stock_mode).join(blocked, STOCK_KEY, "left")
+    available = available_quantities(availability, stock_mode)
+    short = _cut_quantities(cuts).join(available, STOCK_KEY, "left").join(blocked, STOCK_KEY, "left")
     quantities = ["cut_qty", "available_qty", or_default("blocked_qty").alias("blocked_qty")]
     return short.select(*BRANCH_PRODUCT, *quantities, cover)
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shortfall.jobs import all_jobs
 from shortfall.operators import pairs, skew, slices
 from shortfall.operators.components import connected_components
-from tests.support import assert_matches_sql, cut, exhaustive, frame, rows
+from tests.sample_data import small_business
+from tests.support import assert_matches_sql, cut, exhaustive, frame, rows, write_source
 
 SPREAD_JOBS = [
     *("detail_order", "excluded_cuts", "cut_price_outliers", "time_to_next_invoice", "unpriced_cut_valuation"),
@@ -40,6 +41,16 @@ def test_spread_job_matches_its_sql(spread_spark, awkward, name):
     assert_matches_sql(job(spread_spark, awkward), job, awkward)
 
 
+@pytest.mark.parametrize(
+    "name", ["product_summary_month", *exhaustive("stock_positions", "available_stock_rule", "summary_order")]
+)
+def test_a_much_repeated_stock_key_keeps_all_its_rows(spread_spark, tmp_path, name):
+    tables, job = small_business(), all_jobs()[name]
+    tables["stock"] += [("1", 1, level, 0, 0) for level in range(100)]
+    source = write_source(tmp_path, files=4, **tables)
+    assert_matches_sql(job(spread_spark, source), job, source)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spread_spark, lopsided, how):
     table = spread_spark.range(800).selectExpr("id % 500 AS key", "id AS payload")
