@@ -7,7 +7,7 @@ import types
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +28,18 @@ def parse_period(text: str) -> Period:
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 
 
+def parse_decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise ValueError(f"{text} is not a number") from None
+
+
 _FROM_TEXT = {
     str: str,
     int: int,
     float: float,
-    Decimal: Decimal,
+    Decimal: parse_decimal,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Period: parse_period,
@@ -72,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_report_mode(name: str, run, purpose: str) -> argparse.ArgumentParser:
         mode = add_mode(name, run, purpose)
         mode.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the time (default: now)")
-        mode.add_argument("--target", type=Decimal, default=defaults.TARGET_PCT, help="in percent of revenue")
+        mode.add_argument("--target", type=parse_decimal, default=defaults.TARGET_PCT, help="in percent of revenue")
         mode.add_argument("--top", type=int, default=defaults.TOP_N, help="the length of the rankings")
         mode.add_argument("--stock-mode", default=defaults.STOCK_MODE)
         mode.add_argument("--title-prefix", default=defaults.TITLE_PREFIX)

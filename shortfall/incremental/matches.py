@@ -1,11 +1,11 @@
 """Order lines that were cut but still partly delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, month_key
-from shortfall.operators.shortages import partial_deliveries
+from shortfall.operators.shortages import MATCH_HOURS_AFTER, MATCH_HOURS_BEFORE, partial_deliveries
 from shortfall.sources.deliveries import DeliveryArchive
 from shortfall.sources.partitioned import PartitionedTable
 
@@ -29,7 +29,7 @@ class DeliveryMatches:
     """An incremental join of cuts with invoice lines that accepts any lateness.
 
     A stream-to-stream join would have to keep every row in its state for that. Here earlier rows wait in a table by
-    month, and a delivery reads only the months next to its own. A pair is found when its later row arrives, so
+    month, and a delivery reads only the days around its own. A pair is found when its later row arrives, so
     deliveries must come in ascending order.
     """
 
@@ -41,7 +41,7 @@ class DeliveryMatches:
         """Append the matches that `events`, rows of `order_line_events`, complete. A replay writes the same again."""
         months = self.events.put(delivery, events.withColumn("report_month", month_key(day_of())))
         new = self.events.read(months, lambda number: number == delivery)
-        old = self.events.read(_with_neighbours(months), lambda number: number < delivery)
+        old = self.events.read(_with_neighbours(months), lambda number: number < delivery).where(_near(new))
         is_cut = "amount IS NULL"
         found = partial_deliveries(new.where(is_cut), new.union(old)).union(partial_deliveries(old.where(is_cut), new))
         self.matches.replace(found.withColumn("delivery", F.lit(delivery)))
@@ -50,6 +50,14 @@ class DeliveryMatches:
         return self.matches.read(_MATCHES)
 
 
+def _near(events: DataFrame) -> Column:
+    """True for the times at which a partner of `events` can lie. The bounds let the scan skip files of other days."""
+    reach = f"INTERVAL {max(MATCH_HOURS_BEFORE, MATCH_HOURS_AFTER)} HOURS"
+    earliest = events.selectExpr(f"min(ts) - {reach}").scalar()
+    latest = events.selectExpr(f"max(ts) + {reach}").scalar()
+    return F.col("ts").between(earliest, latest)
+
+
 def _with_neighbours(months: list[str]) -> set[str]:
     """The month keys, with the one before and the one after each."""
     numbers = {int(month[:-3]) * 12 + int(month[-2:]) - 1 + step for month in months for step in (-1, 0, 1)}

@@ -11,6 +11,7 @@ from shortfall.sources.deliveries import DeliveryArchive
 from shortfall.sources.merged import MergedTable
 
 _KEY = ["report_month", "branch_id", "product_id"]
+_ORDER_KEY = ["order_id", *_KEY]
 _FIGURES = "report_month string, branch_id string, product_id bigint, cut_qty decimal(24,3), cut_value decimal(38,9)"
 
 
@@ -38,9 +39,11 @@ class ProductMonthTotals:
 
         def add_to(stored: DataFrame) -> DataFrame:
             applied = set(self.store.applied_deliveries())
-            counted = self.orders.read(months, lambda number: number in applied)
+            earlier = self.orders.read(months, lambda number: number in applied)
             arrived = self.orders.read(months, lambda number: number == delivery)
-            new_orders = arrived.join(counted, [*_KEY, "order_id"], "left_anti").selectExpr(*_KEY, "1L AS order_count")
+            # Asked this way round, Spark can broadcast a small delivery and need not shuffle the month's archive.
+            counted = earlier.join(arrived, _ORDER_KEY, "left_semi")
+            new_orders = arrived.join(counted, _ORDER_KEY, "left_anti").selectExpr(*_KEY, "1L AS order_count")
             figures = arrived.drop("order_id").withColumn("last_delivery", F.lit(delivery))
             parts = stored.unionByName(figures.unionByName(new_orders, allowMissingColumns=True))
             return parts.groupBy(*_KEY).agg(

@@ -51,7 +51,10 @@ def frame(spark: SparkSession, name: str, records: Sequence[tuple]) -> DataFrame
 def add_file(folder: Path | str, name: str, records: Sequence[tuple]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), table / f"part-{len(list(table.iterdir())):03}.parquet")
+    final = table / f"part-{len(list(table.iterdir())):03}.parquet"
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(name, records), table / ".arriving")
+    (table / ".arriving").rename(final)
 
 
 def write_source(folder: Path, files: int = 1, **tables: Sequence[tuple]) -> str:

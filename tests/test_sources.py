@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,10 +8,12 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from shortfall.plans import ingest, reports
+from shortfall.sources import storage
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.schemas import FACTS, SCHEMAS
 from shortfall.sources.tables import SourceError, read_table
-from tests.support import arrow_table, data_files, rows
+from shortfall.streaming.indicators import stream_month_to_date
+from tests.support import arrow_table, assert_matches_sql, data_files, rows
 
 PRODUCTS = arrow_table("products", [(1, "alpha")])
 MONTHLY = "month string, value int"
@@ -52,10 +55,23 @@ def test_reports_run_on_catalog_tables(spark, small):
     run = date(2024, 3, 15)
     from_files = rows(reports.cut_indicator_day(spark, small, run))
     assert rows(reports.cut_indicator_day(spark, "catalog:trade", run)) == from_files
+    assert_matches_sql(stream_month_to_date(spark, "catalog:trade"), stream_month_to_date, small)
     with pytest.raises(SourceError, match="table stock is not in"):
         read_table(spark, "catalog:trade", "stock")
 
 
+def test_unnamed_output_goes_to_the_shared_folder(spark):
+    assert spark.conf.get("spark.checkpoint.dir") in storage.output_folder(spark, None)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_folder(master):
+    cluster = Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)
+
+
 # Injection attempts, made up for the test.
 @pytest.mark.parametrize("value", ["1' OR '1'='1", "1\\' OR true --", ":branch", "${spark.app.name}"])
 def test_a_bound_value_is_only_data(spark, small, value):

@@ -1,10 +1,13 @@
 """Batching, arrival order and restarts must not change what a stream finally holds."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shortfall.jobs import all_jobs
+from shortfall.plans import ingest
 from shortfall.session import side_by_side
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.schemas import FACTS
@@ -97,3 +100,29 @@ def test_matches_reach_into_neighbouring_months_with_both_ends_included(spark, t
     add_file(source, "cuts", [cut(ts="2024-03-01 00:30:00"), cut(ts="2024-03-31 12:00:00")])
     matches = lines.stream_cut_invoice_match(spark, source, tmp_path)
     assert sorted(rows(matches, "invoice_ts")) == [(times[1],), (times[2],)]
+
+
+def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
+    source = write_source(tmp_path / "source", cuts=[cut()])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(indicators.stream_month_to_date, spark, source, tmp_path, Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "invoice_lines", [invoice()])
+            query.processAllAvailable()
+            # A trigger that was under way when the file came may have reported that there was nothing new.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result(), "cut_value", "revenue") == [("1.00", "1000.00")]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_landed_tables_can_be_streamed(spark, small, tmp_path):
+    ingest.fact_landing(spark, small, tmp_path / "landed")
+    job = indicators.stream_month_to_date
+    assert_matches_sql(job(spark, tmp_path / "landed", tmp_path), job, small)
