@@ -31,6 +31,11 @@ def currency_text(amount: ColumnOrName) -> Column:
     return F.concat(F.lit("R$ "), F.translate(F.format_number(round_money(or_default(amount)), 2), ",.", ".,"))
 
 
+def upper_case(text: ColumnOrName) -> Column:
+    """Unicode upper case. Spark's `upper` alone turns i into İ on a machine with a Turkish locale."""
+    return F.upper(F.replace(text, F.lit("i"), F.lit("I")))
+
+
 def code_name_label(code: ColumnOrName, name: ColumnOrName) -> Column:
     """Like '70 - Ana'. A missing piece is left empty and the dash stays."""
     return F.concat_ws("", as_column(code).cast("string"), F.lit(" - "), name)

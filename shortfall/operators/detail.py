@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.dates import day_of
 from shortfall.functions.money import line_value, round_money
-from shortfall.functions.text import code_name_label, date_text
+from shortfall.functions.text import code_name_label, date_text, upper_case
 from shortfall.operators.skew import skew_join
 from shortfall.operators.slices import with_shared_rank
 from shortfall.operators.stock import STOCK_KEY
@@ -38,7 +38,7 @@ def with_team_labels(rows: DataFrame, supervisors: DataFrame, reps: DataFrame) -
     Spark broadcasts these tables while they are small. By the time they are not, a busy rep's rows are far beyond the
     size from which adaptive execution splits them.
     """
-    capitalised = supervisors.withColumn("supervisor_name", F.upper("supervisor_name"))
+    capitalised = supervisors.withColumn("supervisor_name", upper_case("supervisor_name"))
     labels = {
         "supervisor": code_name_label("supervisor_id", "supervisor_name"),
         "rep": code_name_label("rep_id", "rep_name"),

@@ -7,6 +7,7 @@ from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import day_of
 from shortfall.functions.money import money_sum
 from shortfall.functions.parsing import parse_amount, parse_timestamp, trimmed
+from shortfall.functions.text import upper_case
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         first = F.array_position("names", name).cast("int") - 1
         return trimmed(F.get("raw_fields.field_value", first)).alias(name.lower())
 
-    named = records.withColumn("names", F.transform("raw_fields.field_name", lambda name: F.upper(trimmed(name))))
+    named = records.withColumn("names", F.transform("raw_fields.field_name", lambda name: upper_case(trimmed(name))))
     texts = named.select("record_id", value_of("BRANCH_ID"), value_of("TS"), value_of("AMOUNT"), "raw_fields")
     typed = texts.withColumns(
         {"branch_id": F.expr("nullif(branch_id, '')"), "ts": parse_timestamp("ts"), "amount": parse_amount("amount")}

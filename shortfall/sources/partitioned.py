@@ -84,7 +84,8 @@ def overwrite_partitions(rows: DataFrame, path: str, columns: list[str], **optio
     """Overwrite only the partitions that occur in `rows`, and return the values written for the first column."""
     written = Observation()
     observed = rows.observe(written, F.collect_set(columns[0]).alias("values"))
-    writer = observed.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # In lower case, Spark does not recognise this mode on a machine with a Turkish locale.
+    writer = observed.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
     writer.partitionBy(*columns).save(path, **options)
     return sorted(str(value) for value in written.get["values"])
 

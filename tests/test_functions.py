@@ -39,6 +39,16 @@ def test_currency_text(spark):
     assert_maps(spark, text.currency_text, "decimal(24,6)", {**expected, "-0.004": "R$ 0,00", None: "R$ 0,00"})
 
 
+def test_upper_case_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert_maps(spark, text.upper_case, "string", {"joão lima": "JOÃO LIMA", "weiß": "WEISS", None: None})
+    finally:
+        locales.setDefault(usual)
+
+
 def test_period_label_names_the_closed_month_on_a_first(spark):
     expected = {"2024-03-20": "Mês Atual - Março/2024", "2024-01-01": "Fechamento - Dezembro/2023"}
     assert_maps(spark, text.period_label, "date", expected)
