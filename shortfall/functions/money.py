@@ -20,12 +20,12 @@ def round_money(value: ColumnOrName) -> Column:
 
 
 def money_sum(value: ColumnOrName) -> Column:
-    """Aggregate: add exactly and round once. Nothing adds up to 0."""
+    """Aggregate: add exactly and round once; 0 if there is nothing to add."""
     return round_money(or_default(F.sum(value)))
 
 
 def quantity_sum(value: ColumnOrName) -> Column:
-    """Aggregate: add quantities. Nothing adds up to 0."""
+    """Aggregate: add quantities; 0 if there is nothing to add."""
     return or_default(F.sum(value)).cast(QUANTITY)
 
 

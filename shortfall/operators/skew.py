@@ -18,7 +18,9 @@ MIN_PARTITION_BYTES = 1 << 20
 # The most narrow rows that are broadcast on the strength of an exact count.
 BROADCAST_ROWS = 200_000
 
+# The sample is sized to meet the smallest hot key this often.
 _SIGHTINGS = 50
+# Any key beyond this many heavier ones holds less than 0.4% of the rows.
 _SALTED_KEYS = 256
 
 

@@ -13,6 +13,7 @@ from shortfall.sources.tables import read_stream
 
 # State by day and branch is a few thousand rows at any data volume, and every state partition costs a file per batch.
 _SMALL_STATE_PARTITIONS = "2"
+# Streams start one at a time, so that none inherits a setting that was meant for another.
 _STARTING = Lock()
 
 
@@ -34,7 +35,9 @@ def fact_streams(spark: SparkSession, source: str, pace: Pace) -> list[DataFrame
 
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a stream with its checkpoint below `folder`. If a batch fails, the next run repeats it."""
-    _finish(_start(writer, folder, pace))
+    with _STARTING:
+        query = _start(writer, folder, pace)
+    _finish(query)
 
 
 def run_merges(rows: DataFrame, merge: Callable[[int, DataFrame], None], folder: str, pace: Pace) -> None:
