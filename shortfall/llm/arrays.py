@@ -55,8 +55,10 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True where a row differs from the one before it."""
-    starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
     return starts
 
 
