@@ -8,7 +8,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm import decontamination, exact_dedup, language_id, packing, secret_scan, sharding, toxicity
+from shortfall.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    secret_scan,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 from shortfall.llm.corpus import doc_key
 from shortfall.operators.skew import MIN_PARTITION_BYTES
 from shortfall.sources.storage import file_version, output_folder
@@ -45,6 +56,11 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True)).alias("held_out")
 
 
+def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a Jaccard similarity of 0.8."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, source)).drop("doc_key")
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, by a model of the documents that are not held out."""
     docs = read_documents(spark, source)
@@ -52,6 +68,12 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return found.select("doc_id", held_out(), *found.columns[1:])
 
 
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's lines that repeat an earlier line within two edits, and a digest of the text without them."""
+    cleaned = line_dedup.remove_repeated_lines(read_documents(spark, source))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of copies, white space aside, and the member that stays."""
     return exact_dedup.exact_duplicates(read_documents(spark, source))
@@ -102,6 +124,12 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words repeat an earlier twenty-word passage, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_passages(read(spark, source, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, source: str) -> toxicity.ToxicityModel:
     """A model of the documents that the source has labels for and that are not held out."""
     return toxicity.train_toxicity_model(docs.where(~held_out()), read(spark, source, "labels").where(~held_out()))
