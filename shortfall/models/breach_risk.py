@@ -23,6 +23,11 @@ _FEATURES = (
     "past_gap * (1 - progress)",
     "without_revenue",
 )
+# What is assumed before any month has been seen: a month that runs well above the target closes above it.
+_PRIOR = """
+    SELECT month_gap, progress, 0 AS past_gap, 0 AS without_revenue, month_gap > 0 AS closed_above
+    FROM VALUES (2.3, 0.1), (2.3, 0.5), (0.7, 0.9), (-2.3, 0.1), (-2.3, 0.5), (-0.7, 0.9) AS days(month_gap, progress)
+"""
 
 
 def breach_risk(cuts: DataFrame, invoice_lines: DataFrame, month: Period, target: Decimal = TARGET_PCT) -> DataFrame:
@@ -33,7 +38,7 @@ def breach_risk(cuts: DataFrame, invoice_lines: DataFrame, month: Period, target
     facts = movements(cuts, invoice_lines).where(f"ts < TIMESTAMP_NTZ '{month.end}'")
     days = checkpoint(_describe_days(exact_totals(facts, "branch_id", "report_day"), target))
     in_month = F.col("report_day") >= month.first_day
-    risk = learn_probability(days.where(~in_month), _FEATURES, "closed_above")
+    risk = learn_probability(days.where(~in_month), _FEATURES, "closed_above", _PRIOR)
     return days.where(in_month).select("branch_id", "report_day", "closed_above", risk.alias("risk"))
 
 

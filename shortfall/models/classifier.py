@@ -7,19 +7,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The weight of the ridge penalty, counted in examples. Being fixed, it matters less the more examples there are.
+_PENALTY = 1.0
 
-def learn_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+
+def learn_probability(examples: DataFrame, features: Sequence[str], label: str, prior: str) -> Column:
     """Fit boolean column `label` on `features`, SQL expressions, and return the prediction as a plain column.
 
-    With too few examples of either outcome to learn from, the prediction is the smoothed share of true ones.
+    `prior` is a SQL query for a few imagined examples of both outcomes, which are always added. They are drowned out by
+    a real history, but give the model its direction while that history has only one outcome or none.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
-    if min(positive, total - positive) < len(features):
-        return F.lit((positive + 1) / (total + 2))
-
     values = F.expr(f"CAST(array({', '.join(features)}) AS array<double>)")
-    training = examples.select(array_to_vector(values).alias("features"), F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-5).fit(training)
+    columns = [array_to_vector(values).alias("features"), F.col(label).cast("double").alias("label")]
+    training = examples.select(*columns).union(examples.sparkSession.sql(prior).coalesce(1).select(*columns))
+    model = LogisticRegression(regParam=_PENALTY / training.count(), maxIter=25, tol=1e-5).fit(training)
     terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients.toArray(), features)]
     log_odds = F.expr(" + ".join(terms)) + model.intercept
     # The last digits depend on the order in which tasks add up gradients; rounding makes reruns agree.

@@ -19,6 +19,12 @@ _FEATURES = (
     "log1p(product_days_in_week)",
     "ln(product_days_ever)",
 )
+# What is assumed before any week has been seen: a product cut on most days is cut again, one cut once long ago is not.
+_PRIOR = """
+    VALUES (1, 5, 20, 30, 5, 30, true), (30, 0, 0, 1, 0, 1, false) AS pairs(
+        days_since_cut, days_in_week, days_in_four_weeks, days_ever, product_days_in_week, product_days_ever, cut_again
+    )
+"""
 
 
 def repeat_risk(cuts: DataFrame, week_start: date, training_weeks: int = 3) -> DataFrame:
@@ -27,7 +33,7 @@ def repeat_risk(cuts: DataFrame, week_start: date, training_weeks: int = 3) -> D
     The model learns from the same question asked at the start of each of the `training_weeks` weeks before.
     """
     snapshots = checkpoint(_snapshots(cuts, week_start, training_weeks))
-    risk = learn_probability(snapshots.where("weeks_back > 0"), _FEATURES, "cut_again")
+    risk = learn_probability(snapshots.where("weeks_back > 0"), _FEATURES, "cut_again", _PRIOR)
     return snapshots.where("weeks_back = 0").select(*BRANCH_PRODUCT, "cut_again", risk.alias("risk"))
 
 

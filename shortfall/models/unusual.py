@@ -7,35 +7,46 @@ from shortfall.functions.columns import present
 from shortfall.functions.money import round_money
 from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.indicator import exact_totals, movements, rounded_totals
+from shortfall.sources.storage import checkpoint
 
 # Makes the median absolute deviation comparable with a standard deviation.
 _MAD_TO_DEVIATION = 1.4826
 # The least spread on the logarithmic scale, so that a very regular subject is not flagged for a small change.
 _MIN_SPREAD = 0.25
+# The spread that is usual for a kind of subject counts as this many days of a subject's own history.
+_KIND_DAYS = 4
 
 
 def unusual_days(
-    cuts: DataFrame, invoice_lines: DataFrame, order_headers: DataFrame, threshold: float = 3.5, min_days: int = 10
+    cuts: DataFrame, invoice_lines: DataFrame, order_headers: DataFrame, threshold: float = 3.5
 ) -> DataFrame:
-    """The days whose `score`, in robust deviations above the subject's own norm, reaches `threshold`.
+    """The days whose `score`, in robust deviations above the subject's norm, reaches `threshold`.
 
     A day's cut value is first divided by how busy the subject was, so that a big sales day is not suspicious in itself.
-    Norm and spread are medians over the logarithms of its days with cuts, of which it needs `min_days`. The days that
-    are being looked for therefore cannot hide by inflating them. A subject has at most one row per calendar day.
+    Norm and spread are medians over the logarithms of its days with cuts, so the days that are being looked for cannot
+    hide by inflating them. Every subject is judged: the shorter its history, the more both are drawn towards what is
+    usual for its kind. A subject has at most one row per calendar day.
     """
     subject = Window.partitionBy("subject_kind", "subject_id")
     sales = F.expr("double(greatest(revenue, 0))")
     activity = (F.coalesce(F.try_divide(sales, F.avg(sales).over(subject)), F.lit(1.0)) + 1) / 2
-    spread = F.greatest(F.median(F.expr("abs(level - norm)")).over(subject) * _MAD_TO_DEVIATION, F.lit(_MIN_SPREAD))
-    scored = (
+    days = checkpoint(
         _subject_days(cuts, invoice_lines, order_headers)
         .withColumn("activity", activity)
         .where("cut_value > 0")
         .withColumn("level", F.expr("ln(cut_value / activity)"))
-        .withColumns({"norm": F.median("level").over(subject), "history_days": F.count("*").over(subject)})
-        .withColumn("score", F.expr("level - norm") / spread)
+        .withColumns({"own_norm": F.median("level").over(subject), "history_days": F.count("*").over(subject)})
+        .withColumn("own_spread", F.median(F.expr("abs(level - own_norm)")).over(subject) * _MAD_TO_DEVIATION)
+    )
+    pooled = f"((history_days - 1) * own_spread + {_KIND_DAYS} * kind_spread) / (history_days - 1 + {_KIND_DAYS})"
+    scored = (
+        days.join(F.broadcast(_usual_for_kinds(days)), "subject_kind")
+        .withColumn("variance", F.expr(f"pow(greatest({pooled}, {_MIN_SPREAD}), 2)"))
+        .withColumn("trust", F.expr("between_subjects / (between_subjects + variance / history_days)"))
+        .withColumn("norm", F.expr("kind_norm + trust * (own_norm - kind_norm)"))
+        .withColumn("score", F.expr("round((level - norm) / sqrt(variance * (1 + trust / history_days)), 6)"))
     )
-    return scored.where((F.col("score") >= threshold) & (F.col("history_days") >= min_days)).select(
+    return scored.where(F.col("score") >= threshold).select(
         *("subject_kind", "subject_id", "report_day", "cut_value", "revenue"),
         round_money(F.expr("exp(norm) * activity")).alias("expected_value"),
         "score",
@@ -43,14 +54,26 @@ def unusual_days(
     )
 
 
-def _subject_days(cuts: DataFrame, invoice_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
-    facts = movements(cuts, invoice_lines, "product_id", "order_id")
-    with_rep = exact_totals(facts, "report_day", *ORDER_KEY).join(order_headers, ORDER_KEY)
+def _usual_for_kinds(days: DataFrame) -> DataFrame:
+    """Three rows: the mean and variance of the subjects' norms, and their usual spread from day to day."""
 
-    def days_of(kind: str, rows: DataFrame) -> DataFrame:
-        totals = rounded_totals(rows.where(present(f"{kind}_id")), f"{kind}_id", "report_day")
-        return totals.selectExpr(
-            f"'{kind}' AS subject_kind", f"string({kind}_id) AS subject_id", "report_day", "cut_value", "revenue"
-        )
+    def over_subjects(value: str) -> str:
+        return f"sum({value} / history_days) / sum(1D / history_days)"
 
-    return days_of("branch", facts).union(days_of("product", facts)).union(days_of("rep", with_rep))
+    variance = f"{over_subjects('own_norm * own_norm')} - pow({over_subjects('own_norm')}, 2)"
+    return days.groupBy("subject_kind").agg(
+        F.expr(over_subjects("own_norm")).alias("kind_norm"),
+        F.expr(f"greatest({variance}, {_MIN_SPREAD**2})").alias("between_subjects"),
+        F.expr("coalesce(avg(own_spread) FILTER (WHERE history_days > 1), 0)").alias("kind_spread"),
+    )
+
+
+def _subject_days(cuts: DataFrame, invoice_lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+    facts = movements(cuts, invoice_lines, "product_id", "order_id")
+    figures = ["report_day", "cut_value", "revenue"]
+    by_product = exact_totals(facts, "report_day", "branch_id", "product_id").selectExpr(
+        "stack(2, 'branch', branch_id, 'product', string(product_id)) AS (subject_kind, subject_id)", *figures
+    )
+    by_order = exact_totals(facts, "report_day", *ORDER_KEY).join(order_headers, ORDER_KEY)
+    subjects = by_product.union(by_order.selectExpr("'rep'", "string(rep_id)", *figures))
+    return rounded_totals(subjects.where(present("subject_id")), "subject_kind", "subject_id", "report_day")

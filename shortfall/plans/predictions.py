@@ -33,9 +33,14 @@ def month_end_breach_risk(
     return breach_risk(*read_tables(spark, source, *FACTS), month.whole_months(), target)
 
 
-def repeat_cut_risk(spark: SparkSession, source: str, week_start: date = RISK_WEEK_START) -> DataFrame:
-    """The chance that each product will be cut again at a branch in the week from `week_start`."""
-    return repeat_risk(read_table(spark, source, "cuts"), week_start)
+def repeat_cut_risk(
+    spark: SparkSession, source: str, week_start: date = RISK_WEEK_START, training_weeks: int = 3
+) -> DataFrame:
+    """The chance that each product will be cut again at a branch in the week from `week_start`.
+
+    The model's labelled examples are the `training_weeks` weeks before; its features cover the whole history.
+    """
+    return repeat_risk(read_table(spark, source, "cuts"), week_start, training_weeks)
 
 
 def product_cut_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:

@@ -209,8 +209,28 @@ def test_awkward_rows_give_complete_and_finite_results(spark, awkward, job):
 def test_models_cope_with_almost_no_data(spark, tmp_path):
     source = write_source(tmp_path, cuts=[cut(product=1), cut(product=2)], invoice_lines=[invoice()])
     assert rows(predictions.product_cut_segments(spark, source), "segment") == [(1,), (1,)]
-    assert rows(predictions.month_end_breach_risk(spark, source), "closed_above", "risk") == [(True, 0.5)]
-    assert rows(predictions.repeat_cut_risk(spark, source), "cut_again", "risk") == [(False, 0.5)] * 2
+    [(closed_above, risk)] = rows(predictions.month_end_breach_risk(spark, source), "closed_above", "risk")
+    assert closed_above and 0.6 < risk < 1
+    [(cut_again, risk)] = set(rows(predictions.repeat_cut_risk(spark, source), "cut_again", "risk"))
+    assert not cut_again and 0 < risk < 0.5
+
+
+def test_a_first_breach_stands_out_after_only_clean_months(spark, tmp_path):
+    days, chance = [day(n) for n in range(-61, 91)], random.Random(1)
+    cuts = [cut(str(branch), ts=ts, price=chance.randint(0, 2)) for ts in days for branch in range(20)]
+    cuts += [cut("0", ts=ts, price=5000) for ts in days if ts.month == 3]
+    invoices = [invoice(str(branch), ts, 10_000) for ts in days for branch in range(20)]
+    source = write_source(tmp_path, cuts=cuts, invoice_lines=invoices)
+    risk = by_key(predictions.month_end_breach_risk(spark, source), "branch_id", "report_day").risk
+    assert risk["0"].min() > 0.5 and risk.drop("0").max() < 0.05
+
+
+def test_a_spike_in_a_history_of_three_days_is_flagged(spark, tmp_path):
+    chance = random.Random(2)
+    cuts = [cut(product=p, ts=day(n), qty=p * chance.randint(5, 15)) for p in range(2, 30) for n in range(p)]
+    cuts += [cut(product=1, ts=day(n), qty=qty) for n, qty in enumerate([10, 12, 1000])]
+    flagged = predictions.unusual_cut_detection(spark, write_source(tmp_path, cuts=cuts))
+    assert rows(flagged.where("subject_kind = 'product'"), "subject_id", "report_day") == [("1", "2024-01-03")]
 
 
 def test_a_planted_spike_is_traced_to_its_branch_product_and_rep(spark, tmp_path):
