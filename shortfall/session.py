@@ -30,6 +30,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with its settings, views and functions. Changing those in the copy affects nobody else."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to a handful of items at once, so that small Spark jobs do not leave the cluster idle.
 

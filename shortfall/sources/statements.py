@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.functions.dates import wall_clock
+from shortfall.session import private_session
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import SourceError, read_table
 
@@ -16,9 +17,9 @@ def run_statement(spark: SparkSession, source: str, statement: str, values: Mapp
     """Run `statement` with each `:name` marker bound to `values[name]`.
 
     Values are bound as data and cannot change the statement. A datetime without a zone is bound as wall-clock time.
-    The source tables that the statement names become temporary views of the session.
+    The source tables that the statement names are bound for it alone; the caller's own views stay as they are.
     """
-    unreadable = {}
+    spark, unreadable = private_session(spark), {}
     for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
         try:
             read_table(spark, source, name).createOrReplaceTempView(name)

@@ -85,6 +85,15 @@ def test_a_bound_time_is_wall_clock_time(spark, small):
     assert result.first()[0] == skipped_by_the_clocks
 
 
+def test_a_statement_sees_the_callers_views_and_leaves_them_alone(spark, small):
+    session = spark.newSession()
+    session.range(3).createTempView("stock")
+    session.range(2).createTempView("own")
+    statement = "SELECT count(*) AS stock, (SELECT count(*) FROM own) FROM cuts"
+    assert rows(ingest.bound_query(session, small, statement)) == [(10, 2)]
+    assert session.table("stock").count() == 3 and not session.catalog.tableExists("cuts")
+
+
 def test_a_statement_tells_what_is_missing(spark, small, tmp_path):
     with pytest.raises(ValueError, match="needs a value for :end_ts"):
         ingest.bound_query(spark, small, values={"start_ts": datetime(2024, 1, 1)})
