@@ -3,9 +3,9 @@
 Pairing the products of an order is quadratic in its size. That is harmless for ordinary orders, but one blanket order
 may hold the whole catalogue. Large orders are handled exactly, without pairing all their products:
 
-* A pair must share `min_orders` orders, so it still meets in one of them after each product sets its
-  `min_orders - 1` largest orders aside (the prefix filter of set-similarity joins). Orders set aside are afterwards
-  looked up only for the pairs that did meet.
+* If a product's pairs must share n orders, they still meet in one after the product sets its n - 1 largest orders
+  aside (the prefix filter of set-similarity joins). Where pairs must share a part of their orders, n grows with the
+  product's own orders. Orders set aside are afterwards looked up only for the pairs that did meet.
 * What remains of a large order is cut into blocks, and each pair of blocks is a separate piece of work.
 """
 
@@ -24,33 +24,36 @@ _LINE = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
 
 
-def products_cut_together(cuts: DataFrame, min_orders: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Pairs of products cut in at least `min_orders` common orders, with the overlap of their orders."""
+def products_cut_together(
+    cuts: DataFrame, min_orders: int = 3, block_size: int = BLOCK_SIZE, min_overlap: Fraction = Fraction(0)
+) -> DataFrame:
+    """Pairs of products cut in at least `min_orders` common orders, which are `min_overlap` of those of either."""
     lines = checkpoint(cuts.where(present(*_LINE)).select(*_LINE).distinct())
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("order_size"))
     large_orders = checkpoint(sizes.where(F.col("order_size") > block_size))
+    # Through the checkpoint both sides of the joins are shuffled afresh, which lets Spark split a popular product.
+    orders = checkpoint(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
+    above, below = min_overlap.as_integer_ratio()
     if large_count := large_orders.count():
         sized = lines.join(broadcast_if_small(large_orders, large_count), "order_id", "left")
-        shared = _count_with_large_orders(sized, min_orders, block_size)
+        needed = f"greatest({int(min_orders)}, (count * {above} + {below - 1}) DIV {below}) AS needed"
+        shared = _count_with_large_orders(sized, orders.selectExpr("product_id", needed), block_size)
     else:
         shared = _count(_pairs_within(_baskets(lines, "order_id")))
 
-    # Through the checkpoint both sides of the joins are shuffled afresh, which lets Spark split a popular product.
-    orders = checkpoint(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
     return (
         shared.where(F.col("shared_orders") >= min_orders)
         .join(orders.toDF("product_a", "orders_a"), "product_a")
         .join(orders.toDF("product_b", "orders_b"), "product_b")
         .select(*_PAIR, "shared_orders", "orders_a", "orders_b")
+        .where(f"shared_orders * {below} >= (orders_a + orders_b - shared_orders) * {above}")
         .withColumn("overlap", F.expr("shared_orders / (orders_a + orders_b - shared_orders)"))
     )
 
 
 def shortage_clusters(cuts: DataFrame, min_orders: int = 3, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
     """Groups of products linked by overlapping orders, directly or through others, named by their least product."""
-    either = F.expr("orders_a + orders_b - shared_orders")
-    is_link = F.col("shared_orders") * min_overlap.denominator >= either * min_overlap.numerator
-    links = checkpoint(products_cut_together(cuts, min_orders).where(is_link).select(*_PAIR))
+    links = checkpoint(products_cut_together(cuts, min_orders, min_overlap=min_overlap).select(*_PAIR))
     members = connected_components(links).toDF("product_id", "cluster_id")
     sizes = checkpoint(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
     ends = links.select(F.explode(F.array(*_PAIR)).alias("product_id"))
@@ -59,16 +62,16 @@ def shortage_clusters(cuts: DataFrame, min_orders: int = 3, min_overlap: Fractio
     return clustered.select("product_id", "cluster_id", "cluster_size", "link_count")
 
 
-def _count_with_large_orders(lines: DataFrame, min_orders: int, block_size: int) -> DataFrame:
-    """Shared orders of every pair that can reach `min_orders`. Lines of large orders have an `order_size`."""
+def _count_with_large_orders(lines: DataFrame, needs: DataFrame, block_size: int) -> DataFrame:
+    """Shared orders of every pair that can reach what both products need. Lines of large orders have `order_size`."""
     lines = checkpoint(lines)
     large = lines.where(present("order_size"))
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("order_size"), "order_id")
-    placed = large.withColumn("place", F.row_number().over(largest_first))
-    set_aside = checkpoint(placed.where(F.col("place") < min_orders).select(*_LINE))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("order_size"), "order_id"))
+    placed = checkpoint(large.join(needs, "product_id").withColumn("is_aside", place < F.col("needed")))
+    set_aside = placed.where("is_aside")
 
     ordinary_pairs = _pairs_within(_baskets(lines.where("order_size IS NULL"), "order_id"))
-    remaining_pairs = _pairs_by_block(large.join(set_aside, _LINE, "left_anti"), block_size)
+    remaining_pairs = _pairs_by_block(placed.where("NOT is_aside"), block_size)
     met = checkpoint(_count(ordinary_pairs.union(remaining_pairs)))
 
     def as_line_of(rows: DataFrame, product: str) -> DataFrame:
