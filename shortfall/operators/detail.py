@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.dates import day_of
 from shortfall.functions.money import line_value, round_money
 from shortfall.functions.text import code_name_label, date_text, upper_case
-from shortfall.operators.skew import skew_join
+from shortfall.operators.skew import JoinedSample, KeySample, skew_join
 from shortfall.operators.slices import with_shared_rank
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import order_linked
@@ -27,29 +27,31 @@ LINE_COLUMNS = [
 ]
 
 
-def with_order_header(facts: DataFrame, order_headers: DataFrame) -> DataFrame:
+def with_order_header(facts: DataFrame, order_headers: DataFrame, like: KeySample | None = None) -> DataFrame:
     """Add the status, supervisor and rep of the fact's order at the fact's branch; nulls without such a header."""
-    return skew_join(facts, order_headers, ORDER_KEY, "left")
+    return skew_join(facts, order_headers, ORDER_KEY, "left", like)
 
 
-def with_team_labels(rows: DataFrame, supervisors: DataFrame, reps: DataFrame) -> DataFrame:
+def with_team_labels(
+    rows: DataFrame, supervisors: DataFrame, reps: DataFrame, like: KeySample | None = None
+) -> DataFrame:
     """Add `supervisor`, in upper case, and `rep`, both like '70 - Ana'.
 
-    Spark broadcasts these tables while they are small. By the time they are not, a busy rep's rows are far beyond the
-    size from which adaptive execution splits them.
+    The rows of a busy person, and those without any, are spread over tasks.
     """
+    like = like or KeySample(rows, ["supervisor_id", "rep_id"])
     capitalised = supervisors.withColumn("supervisor_name", upper_case("supervisor_name"))
     labels = {
         "supervisor": code_name_label("supervisor_id", "supervisor_name"),
         "rep": code_name_label("rep_id", "rep_name"),
     }
-    named = rows.join(reps, "rep_id", "left").join(capitalised, "supervisor_id", "left")
+    named = skew_join(skew_join(rows, reps, ["rep_id"], "left", like), capitalised, ["supervisor_id"], "left", like)
     return named.withColumns(labels).drop("supervisor_name", "rep_name")
 
 
-def stocked_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def stocked_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame, like: KeySample | None = None) -> DataFrame:
     """Each cut of a known product, once for every stock row of its branch, with description and value."""
-    like = cuts if like is None else like
+    like = like or KeySample(cuts, STOCK_KEY)
     stocked = skew_join(cuts, stock.select(*STOCK_KEY), STOCK_KEY, like=like)
     values = {"exact_value": line_value(), "cut_value": round_money(line_value())}
     return skew_join(stocked, products, ["product_id"], like=like).withColumns(values)
@@ -62,14 +64,16 @@ def detail_lines(
     order_headers: DataFrame,
     supervisors: DataFrame,
     reps: DataFrame,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """The unordered lines of the detail; `cuts` may be a stream.
+    """The unordered lines of the detail, with any `extra` columns of the cuts; `cuts` may be a stream.
 
     The two large tables are joined first, so that no text is carried through their shuffles.
     """
-    linked = order_linked(cuts).select(*STOCK_KEY, "order_id", "ts", "qty", "unit_price")
-    described = stocked_cuts(with_order_header(linked, order_headers), products, stock, like=linked)
-    lines = with_team_labels(described, supervisors, reps)
+    linked = order_linked(cuts).select(*STOCK_KEY, "order_id", "ts", "qty", "unit_price", *extra)
+    sample = KeySample(linked, [*STOCK_KEY, "order_id"])
+    described = stocked_cuts(with_order_header(linked, order_headers, sample), products, stock, sample)
+    lines = with_team_labels(described, supervisors, reps, JoinedSample(sample, order_headers, ORDER_KEY))
     return lines.withColumns({"report_day": day_of(), "date_text": date_text(day_of()), "cut_qty": F.col("qty")})
 
 

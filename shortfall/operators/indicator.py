@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
@@ -12,7 +12,7 @@ from shortfall.functions.dates import day_of, month_key, month_of
 from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.functions.rates import decimal_rate, rate_pct, status_of_gap, target_literal, target_status
 from shortfall.functions.text import deviation_text, percent_text
-from shortfall.operators.periods import period_filter, period_join
+from shortfall.operators.periods import period_filter, period_join, within_span
 from shortfall.operators.skew import broadcast_if_small
 from shortfall.periods import Period
 
@@ -126,13 +126,14 @@ def indicator_for_periods(cuts: DataFrame, invoice_lines: DataFrame, periods: Da
     splits = (
         spans.selectExpr("explode(array(opens, closes)) AS split")
         .where("split != CAST(to_date(split) AS timestamp_ntz)")
-        .groupBy(day_of("split").alias("report_day"))
-        .agg(F.collect_set("split").alias("splits"))
+        .select(day_of("split").alias("split_day"), "split")
+        .distinct()
+        .withColumn("next_split", F.lead("split").over(Window.partitionBy("split_day").orderBy("split")))
     )
-    segment_start = F.expr(
-        "coalesce(array_max(filter(splits, split -> split <= ts)), CAST(report_day AS timestamp_ntz)) AS segment_start"
-    )
-    facts = movements(cuts, invoice_lines).join(broadcast_if_small(splits, 2 * periods.count()), "report_day", "left")
+    in_segment = F.expr("report_day = split_day AND ts >= split AND (next_split IS NULL OR ts < next_split)")
+    segment_start = F.expr("coalesce(split, CAST(report_day AS timestamp_ntz)) AS segment_start")
+    facts = movements(*within_span(spans, cuts, invoice_lines))
+    facts = facts.join(broadcast_if_small(splits, 2 * periods.count()), in_segment, "left")
     segments = exact_totals(facts, "report_day", segment_start, "branch_id")
     covered = period_join(segments, spans).where("segment_start >= opens AND segment_start < closes")
     branches = rounded_totals(covered, "period_id", "branch_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
-from shortfall.functions.dates import day_of
+from shortfall.functions.dates import day_of, month_first_day, month_last_day, reported_day
 from shortfall.periods import Period, day_period, month_period
 from shortfall.sources.schemas import DAY_PARTITION
 
@@ -26,6 +26,14 @@ def period_filter(facts: DataFrame, *periods: Period) -> DataFrame:
     return facts.where(within("ts", "TIMESTAMP_NTZ"))
 
 
+def within_span(periods: DataFrame, *facts: DataFrame) -> list[DataFrame]:
+    """Each fact table cut down to the days from the earliest `first_day` to the latest `last_day` of the periods."""
+    first, last = periods.agg(F.min("first_day"), F.max("last_day")).first()
+    if last == date.max:
+        return [rows.where(f"ts >= TIMESTAMP_NTZ '{first}'") for rows in facts]
+    return [period_filter(rows, *([Period(first, last)] if first else [])) for rows in facts]
+
+
 def period_join(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each row with every period whose `first_day` to `last_day` includes its `report_day`.
 
@@ -66,6 +74,13 @@ def run_dates_after(facts: DataFrame) -> DataFrame:
     return facts.where(present("ts")).select(F.date_add(day_of(), 1).alias("run_date")).distinct()
 
 
+def periods_of_runs(run_dates: DataFrame) -> DataFrame:
+    """The `period_kind`, `first_day` and `last_day` of the two periods that each `run_date` reports."""
+    day = [F.lit("day"), reported_day("run_date"), reported_day("run_date")]
+    month = [F.lit("month"), month_first_day("run_date"), month_last_day("run_date")]
+    return run_dates.select("run_date", F.stack(F.lit(2), *day, *month).alias("period_kind", "first_day", "last_day"))
+
+
 def run_periods(spark: SparkSession, run_dates: Sequence[date], kinds: Sequence[str] = ("day", "month")) -> DataFrame:
     """The periods that each run reports. At two rows a date, the table is always small enough to broadcast."""
     if not run_dates:

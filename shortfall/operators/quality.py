@@ -11,7 +11,7 @@ from shortfall.functions.dates import month_of
 from shortfall.functions.money import MONEY, line_value, money_sum, round_money
 from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.indicator import with_month_key
-from shortfall.operators.skew import skew_join
+from shortfall.operators.skew import KeySample, skew_join
 from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities, known_stock
 
 
@@ -101,17 +101,16 @@ def excluded_cuts(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> Dat
              WHEN is_known IS NULL THEN 'unknown_product'
              ELSE 'no_stock' END AS reason
     """)
-    return (
-        skew_join(keyed, stocked, ["listed_as", "branch_id"], "left_anti")
-        .join(products.selectExpr("product_id", "true AS is_known"), "product_id", "left")
-        .select(
-            *BRANCH_PRODUCT,
-            "order_id",
-            "ts",
-            round_money(line_value()).alias("cut_value"),
-            reason,
-            present("ts", "branch_id").alias("in_indicator"),
-        )
+    sample = KeySample(keyed, ["listed_as", *STOCK_KEY])
+    unlisted = skew_join(keyed, stocked, ["listed_as", "branch_id"], "left_anti", sample)
+    known = products.selectExpr("product_id", "true AS is_known")
+    return skew_join(unlisted, known, ["product_id"], "left", sample).select(
+        *BRANCH_PRODUCT,
+        "order_id",
+        "ts",
+        round_money(line_value()).alias("cut_value"),
+        reason,
+        present("ts", "branch_id").alias("in_indicator"),
     )
 
 

@@ -5,10 +5,13 @@ of a shuffle. Salting the heaviest keys works in every plan; adaptive execution
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.sources.storage import checkpoint
+
 # A key is hot from about this many rows; fewer keep a task busy for less time than spreading them would take.
 HOT_KEY_ROWS = 250_000
 # Less input than this is not searched for hot keys.
@@ -41,34 +44,61 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int) -> Column | None:
-    """A condition that holds for the `at_most` heaviest hot keys, or None if there are none.
+class KeySample:
+    """A thin sample of a relation's `columns`, which tells the hot keys of any number of joins on them.
 
-    Key sizes are estimated from a thin sample. It only chooses how rows are routed: every row is still processed, and
-    the result is the same whichever keys it picks.
+    It is drawn in one pass, and only once a join asks. It merely chooses how rows are routed: every row is still
+    processed, and the result is the same whichever keys it picks.
     """
-    if _input_bytes(rows) < SMALL_INPUT_BYTES:
-        return None
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    seen = rows.select(*keys).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=1)
-    sightings = seen.groupBy(F.expr(fingerprint)).count()
-    hot = sightings.where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS)).orderBy(F.desc("count")).take(at_most)
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})") if hot else None
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._source, self._columns = rows, columns
+
+    @cached_property
+    def rows(self) -> DataFrame | None:
+        if self._source.isStreaming or _input_bytes(self._source) < SMALL_INPUT_BYTES:
+            return None
+        drawn = self._source.select(*self._columns).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=1)
+        return checkpoint(drawn.hint("rebalance"))
+
+    def hot_keys(self, keys: Sequence[str], at_most: int) -> Column | None:
+        """A condition that holds for the `at_most` heaviest hot keys, null among them, or None if there are none."""
+        if self.rows is None:
+            return None
+        fingerprint = f"xxhash64({', '.join(keys)})"
+        sightings = self.rows.groupBy(F.expr(fingerprint)).count()
+        hot = sightings.where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS)).orderBy(F.desc("count")).take(at_most)
+        return F.expr(f"{fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)})") if hot else None
+
+
+class JoinedSample(KeySample):
+    """A sample as it is after a left join, for the keys that the join adds. The table is scanned but not shuffled."""
+
+    def __init__(self, sample: KeySample, table: DataFrame, keys: Sequence[str]):
+        self._sample, self._table, self._keys = sample, table, list(keys)
+
+    @cached_property
+    def rows(self) -> DataFrame | None:
+        drawn = self._sample.rows
+        if drawn is None:
+            return None
+        met = self._table.join(broadcast_if_small(drawn.select(*self._keys), drawn.count()), self._keys, "left_semi")
+        return checkpoint(drawn.join(met, self._keys, "left"))
 
 
 def skew_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: KeySample | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the facts of hot keys over many tasks.
 
     A hot fact is salted by the partition that it comes from, which also splits exact copies and is the same when a lost
     task runs again. The table's rows for hot keys are repeated for every salt. Keys must have the same types on both
-    sides. If `facts` is costly to compute, pass a cheaper relation with similar keys as `like`.
+    sides. Joins that follow each other should share one sample of the facts as `like`.
     """
     keys = list(keys)
     types = [[dict(side.dtypes)[key] for key in keys] for side in (facts, table)]
-    needs_care = types[0] == types[1] and not facts.isStreaming and not _spark_broadcasts(table)
-    is_hot = find_hot_keys(facts if like is None else like, keys, _SALTED_KEYS) if needs_care else None
+    needs_care = types[0] == types[1] and not _spark_broadcasts(table)
+    is_hot = (like or KeySample(facts, keys)).hot_keys(keys, _SALTED_KEYS) if needs_care else None
     if is_hot is None:
         return facts.join(table, keys, how)
     salts = F.when(is_hot, shuffle_partitions(facts)).otherwise(1)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import ColumnOrName, or_default
-from shortfall.operators.skew import even_partitions, find_hot_keys, shuffle_partitions
+from shortfall.operators.skew import KeySample, even_partitions, shuffle_partitions
 from shortfall.sources.storage import checkpoint
 
 SLICE = "_slice"
@@ -100,7 +100,7 @@ def look_back(
     A value may use the columns added before it. Only hot groups are sliced; all others take a plain window, and none of
     those is larger than an average partition.
     """
-    is_hot = find_hot_keys(rows, keys, at_most=shuffle_partitions(rows))
+    is_hot = KeySample(rows, keys).hot_keys(keys, at_most=shuffle_partitions(rows))
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_EARLIER)
     for name, value in values.items():

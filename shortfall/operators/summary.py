@@ -9,9 +9,9 @@ from shortfall.defaults import STOCK_MODE
 from shortfall.functions.columns import ColumnOrName, or_default, present
 from shortfall.functions.dates import day_of, month_of
 from shortfall.functions.money import QUANTITY, line_value, money_sum, quantity_sum, round_money
-from shortfall.operators.skew import skew_join
+from shortfall.operators.skew import KeySample, skew_join
 from shortfall.operators.slices import with_shared_rank
-from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities, with_available_stock
+from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities
 
 CUT_FIGURES = ["cut_qty", "cut_value", "order_count"]
 STOCK_FIGURES = ["available_qty", "on_hand_qty", "blocked_qty", "indemnity_qty"]
@@ -44,7 +44,7 @@ def product_summary(
 ) -> DataFrame:
     """Product totals beside their stock figures: one row for each stock row of a known product that was cut."""
     available = totals.join(available_quantities(availability, stock_mode), STOCK_KEY, "left")
-    return _for_each_stock_row(available, products, stock)
+    return for_each_stock_row(available, products, stock)
 
 
 def summary_report(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +54,7 @@ def summary_report(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ranked_summary(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """Summary rows in report order, each with its `sort_rank`."""
-    rows = _for_each_stock_row(product_cut_totals(cuts), products, stock)
+    rows = for_each_stock_row(product_cut_totals(cuts), products, stock)
     rows = rows.select(*BRANCH_PRODUCT, "description", "cut_value")
     return with_shared_rank(rows, ["cut_value", "description"], _report_order(), "sort_rank")
 
@@ -63,9 +63,10 @@ def stock_positions(
     cuts: DataFrame, products: DataFrame, stock: DataFrame, availability: DataFrame, stock_mode: str = STOCK_MODE
 ) -> DataFrame:
     """The summary's columns for every stock row of a known product, with zeros where nothing was cut."""
-    available = with_available_stock(stock, availability, stock_mode)
-    with_cuts = skew_join(available, product_cut_totals(cuts), STOCK_KEY, "left", like=stock)
-    positions = skew_join(with_cuts, products, ["product_id"], like=stock)
+    sample = KeySample(stock, STOCK_KEY)
+    available = skew_join(stock, available_quantities(availability, stock_mode), STOCK_KEY, "left", sample)
+    with_cuts = skew_join(available, product_cut_totals(cuts), STOCK_KEY, "left", sample)
+    positions = skew_join(with_cuts, products, ["product_id"], like=sample)
     return positions.withColumns({name: or_default(name) for name in CUT_FIGURES}).select(*SUMMARY_COLUMNS)
 
 
@@ -105,9 +106,10 @@ def daily_product_totals(cuts: DataFrame) -> DataFrame:
     )
 
 
-def _for_each_stock_row(totals: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
+def for_each_stock_row(totals: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
     """Totals have no hot keys any more, but the stock table may repeat a key any number of times."""
-    return skew_join(skew_join(stock, totals, STOCK_KEY), products, ["product_id"], like=stock)
+    sample = KeySample(stock, STOCK_KEY)
+    return skew_join(skew_join(stock, totals, STOCK_KEY, like=sample), products, ["product_id"], like=sample)
 
 
 def _report_order() -> list[Column]:

@@ -1,11 +1,5 @@
--- The average price of each branch's cuts of a product.
-WITH totals AS (
-    SELECT branch_id, product_id,
-           coalesce(sum(qty), 0)::DECIMAL(24,3) AS cut_qty,
-           round(coalesce(sum(qty * unit_price), 0), 2)::DECIMAL(18,2) AS cut_value,
-           count(DISTINCT order_id) AS order_count
-    FROM cuts
-    WHERE order_id IS NOT NULL AND ts IS NOT NULL
-    GROUP BY ALL
-)
-SELECT branch_id, product_id, cut_value::DOUBLE / nullif(cut_qty, 0) AS average_price FROM totals
+-- The average price of each branch's priced cuts of a product.
+SELECT branch_id, product_id,
+       sum(qty * unit_price)::DOUBLE / nullif(sum(qty) FILTER (unit_price IS NOT NULL), 0) AS average_price
+FROM cuts
+GROUP BY ALL

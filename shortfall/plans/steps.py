@@ -1,7 +1,9 @@
 """Every step of the report as a table of its own, over the whole history.
 
 A report shows only end results. When one of its figures is disputed, or has to be reconciled with another system,
-these jobs show the rows that went into each filter, join, sum and text. They call the very code that the reports use.
+these jobs show the rows that went into each filter, join, sum and text. Most call the operators that the reports call.
+Where a report does several steps in one, such as its union of both facts or its inner join of stock and cuts, the job
+spells the single step out with the same column functions.
 """
 
 from datetime import date
@@ -17,6 +19,7 @@ from shortfall.functions.columns import or_default, present
 from shortfall.operators import detail, display, extracts, indicator, ranking, run_calendar, stock, summary
 from shortfall.operators import periods as period_operators
 from shortfall.operators.detail import ORDER_KEY
+from shortfall.operators.skew import JoinedSample, KeySample, skew_join
 from shortfall.operators.stock import BRANCH_PRODUCT
 from shortfall.sources import tables
 from shortfall.sources.schemas import DAY_PARTITION, FACTS
@@ -108,9 +111,10 @@ def cut_rate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def safe_divide(spark: SparkSession, source: str) -> DataFrame:
-    """The average price at which each branch's product was cut; null where the quantities cancel out."""
-    average = F.try_divide(F.col("cut_value").cast("double"), "cut_qty")
-    return product_cut_totals(spark, source).select(*BRANCH_PRODUCT, average.alias("average_price"))
+    """The average price of each branch's priced cuts of a product; null without any, or if their quantities cancel."""
+    priced_qty = F.sum(F.when(present("unit_price"), F.col("qty")))
+    average = F.try_divide(F.sum(money.line_value()).cast("double"), priced_qty)
+    return _cuts(spark, source).groupBy(*BRANCH_PRODUCT).agg(average.alias("average_price"))
 
 
 def append_total(spark: SparkSession, source: str) -> DataFrame:
@@ -141,7 +145,8 @@ def indicator_order(spark: SparkSession, source: str, target: Decimal = TARGET_P
 def period_join(spark: SparkSession, source: str) -> DataFrame:
     """The daily branch figures of the days that each requested period touches."""
     days = period_operators.whole_days(read_table(spark, source, "report_periods"))
-    touched = period_operators.period_join(_branch_days(spark, source), days)
+    facts = period_operators.within_span(days, *read_tables(spark, source, *FACTS))
+    touched = period_operators.period_join(indicator.branch_days(*facts), days)
     return touched.select("period_id", *_BRANCH_DAY, "cut_value", "revenue")
 
 
@@ -172,7 +177,7 @@ def available_stock(spark: SparkSession, source: str, stock_mode: str = STOCK_MO
 def stock_cut_left_join(spark: SparkSession, source: str) -> DataFrame:
     """Every stock row's cut figures; null for a product that its branch never cut."""
     stocked = read_table(spark, source, "stock").select(*BRANCH_PRODUCT)
-    return stocked.join(summary.product_cut_totals(_cuts(spark, source)), BRANCH_PRODUCT, "left")
+    return skew_join(stocked, summary.product_cut_totals(_cuts(spark, source)), BRANCH_PRODUCT, "left")
 
 
 def has_orders_filter(spark: SparkSession, source: str) -> DataFrame:
@@ -218,8 +223,10 @@ def order_header_join(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_team_join(spark: SparkSession, source: str) -> DataFrame:
     """Every cut with the supervisor and rep that it is charged to."""
-    people = read_tables(spark, source, "supervisors", "reps")
-    lines = detail.with_team_labels(order_header_join(spark, source), *people)
+    cuts, headers, *people = read_tables(spark, source, "cuts", "order_headers", "supervisors", "reps")
+    sample = KeySample(cuts, ORDER_KEY)
+    ordered = detail.with_order_header(cuts, headers, sample)
+    lines = detail.with_team_labels(ordered, *people, JoinedSample(sample, headers, ORDER_KEY))
     return lines.select(*_CUT, "supervisor", "rep")
 
 
@@ -302,8 +309,8 @@ def _cuts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, source: str) -> DataFrame:
-    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock", "availability")
-    return summary.product_summary(summary.product_cut_totals(cuts), *masters)
+    cuts, *masters = read_tables(spark, source, "cuts", "products", "stock")
+    return summary.for_each_stock_row(summary.product_cut_totals(cuts), *masters)
 
 
 def _run_dates(spark: SparkSession, source: str) -> DataFrame:

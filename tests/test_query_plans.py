@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from shortfall.plans import history, reports
+from shortfall.plans import history, reports, steps
+from tests.support import write_source
 
 PERIOD_REPORTS = [
     reports.cut_indicator_day,
@@ -46,3 +47,20 @@ def test_many_periods_take_one_scan_of_each_fact(plan_of, job):
 
 def test_rankings_are_cut_short_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of(history.top_products_backfill)
+
+
+@pytest.mark.parametrize("job", [history.indicator_for_periods, steps.period_join])
+def test_the_span_of_requested_periods_reaches_the_scan(spark, tmp_path, capsys, job):
+    shift = (1, "2024-03-19 06:00:00", "2024-03-19 14:00:00")
+    job(spark, write_source(tmp_path, report_periods=[shift])).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(fact_scans(plan)) == 2 and "lambda" not in plan
+    for scan in fact_scans(plan):
+        assert "GreaterThanOrEqual(ts,2024-03-19" in scan and "LessThan(ts,2024-03-20" in scan
+
+
+@pytest.mark.parametrize(
+    "job", [steps.has_orders_filter, steps.distinct_branches, steps.regroup_products, steps.ranking_order]
+)
+def test_steps_of_the_ranking_do_not_read_availability(plan_of, job):
+    assert "stock_mode" not in plan_of(job)

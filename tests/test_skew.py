@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -9,16 +10,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shortfall.jobs import all_jobs
-from shortfall.operators import pairs, skew, slices
+from shortfall.operators import detail, pairs, skew, slices
 from shortfall.operators.components import connected_components
+from shortfall.sources.schemas import DETAIL_MASTERS
+from shortfall.sources.tables import read_tables
 from tests.sample_data import small_business
-from tests.support import assert_matches_sql, cut, exhaustive, frame, rows, write_source
+from tests.support import assert_matches_sql, cut, frame, rows, write_source
 
 SPREAD_JOBS = [
     *("detail_order", "excluded_cuts", "cut_price_outliers", "time_to_next_invoice", "unpriced_cut_valuation"),
-    *exhaustive("order_detail", "summary_order", "cut_pareto", "target_gap_products", "shortage_episodes"),
-    *exhaustive("shortage_clusters", "cut_drilldown_totals", "indicator_for_periods"),
-    *exhaustive("stream_product_summary", "stream_cut_invoice_match"),
+    *("order_detail", "summary_order", "cut_pareto", "target_gap_products", "shortage_episodes"),
+    *("shortage_clusters", "cut_drilldown_totals", "indicator_for_periods"),
+    *("stream_product_summary", "stream_cut_invoice_match", "stream_order_detail"),
 ]
 
 
@@ -42,7 +45,7 @@ def test_spread_job_matches_its_sql(spread_spark, awkward, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["product_summary_month", *exhaustive("stock_positions", "available_stock_rule", "summary_order")]
+    "name", ["product_summary_month", "stock_positions", "available_stock_rule", "summary_order"]
 )
 def test_a_much_repeated_stock_key_keeps_all_its_rows(spread_spark, tmp_path, name):
     tables, job = small_business(), all_jobs()[name]
@@ -64,6 +67,38 @@ def test_salting_spreads_a_hot_key(spread_spark, lopsided):
     assert largest_share(skew.skew_join(lopsided, table, ["key"]), F.spark_partition_id()) < 0.33
 
 
+@pytest.fixture(scope="module")
+def hot_teams(tmp_path_factory) -> str:
+    """Of the cuts, 40% have no header, 40% one rep, and 40% no product. One key has 40% of the stock rows."""
+    return write_source(
+        tmp_path_factory.mktemp("hot_teams"),
+        files=16,
+        cuts=[cut(product=None if n % 15 < 6 else n, order=n) for n in range(3000)],
+        order_headers=[(n, "1", "F", *[7 if n % 5 < 4 else n] * 2) for n in range(3000) if n % 5 >= 2],
+        products=[(n, "x") for n in range(3000)],
+        stock=[("1", n, 0, 0, 0) for n in [*range(3000), *[-1] * 2000]],
+        supervisors=[(n, "s") for n in range(3000)],
+        reps=[(n, "r") for n in range(3000)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["sales_team_join", "code_name_label", "excluded_cuts", "stock_cut_left_join", "stream_order_detail"]
+)
+def test_hot_and_null_keys_are_spread_over_tasks(spread_spark, hot_teams, name):
+    job = all_jobs()[name]
+    result = job(spread_spark, hot_teams)
+    assert largest_share(result, F.input_file_name() if name.startswith("stream") else F.spark_partition_id()) < 0.35
+    assert_matches_sql(result, job, hot_teams)
+
+
+def test_all_joins_of_the_detail_share_one_sample_of_the_cuts(spread_spark, hot_teams, monkeypatch):
+    tables, drawn = read_tables(spread_spark, hot_teams, "cuts", *DETAIL_MASTERS), []
+    sample = type(tables[0]).sample
+    monkeypatch.setattr(type(tables[0]), "sample", lambda *given, **named: drawn.append(1) or sample(*given, **named))
+    assert largest_share(detail.detail_lines(*tables), F.spark_partition_id()) < 0.3 and len(drawn) == 1
+
+
 def test_salts_hold_when_shuffle_output_is_lost_halfway(spread_spark, lopsided):
     table = spread_spark.range(997).toDF("key")
     map_outputs = spread_spark.sparkContext._jsc.sc().env().mapOutputTracker()
@@ -104,17 +139,18 @@ def test_look_back_carries_a_value_through_slices_that_have_none(lopsided):
     assert dict(rows(result, "id", "seen")) == dict(rows(lopsided.select("id", F.last(rare, True).over(earlier))))
 
 
-@pytest.mark.parametrize("min_orders", [1, 3])
-def test_pairs_of_large_orders_equal_brute_force(spark, min_orders):
+@pytest.mark.parametrize("min_orders, min_overlap", [(1, 0), (3, 0), (1, Fraction(1, 3)), (3, Fraction(1, 4))])
+def test_pairs_of_large_orders_equal_brute_force(spark, min_orders, min_overlap):
     chance = random.Random(min_orders)
     sizes = [40, 30, 30, 12, 9, 9, 7, 5, *chance.choices(range(1, 5), k=60)]
     orders = [chance.sample(range(40), size) for size in sizes]
     lines = [cut(product=product, order=number) for number, order in enumerate(orders) for product in order]
     cuts = frame(spark, "cuts", lines * 2)
     expected = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
-    found = pairs.products_cut_together(cuts, min_orders, block_size=4)
-    result = rows(found, "product_a", "product_b", "shared_orders")
-    assert sorted(result) == sorted((*pair, shared) for pair, shared in expected.items() if shared >= min_orders)
+    own = Counter(product for order in orders for product in order)
+    linked = [(a, b, n) for (a, b), n in expected.items() if n >= max(min_orders, min_overlap * (own[a] + own[b] - n))]
+    found = pairs.products_cut_together(cuts, min_orders, block_size=4, min_overlap=Fraction(min_overlap))
+    assert linked and sorted(rows(found, "product_a", "product_b", "shared_orders")) == sorted(linked)
 
 
 def test_blanket_orders_are_counted_without_being_paired(spark):
@@ -124,6 +160,14 @@ def test_blanket_orders_are_counted_without_being_paired(spark):
     assert rows(pairs.products_cut_together(cuts)) == [(10, 20, 3, 3, 3, 1.0)]
 
 
+def test_clusters_do_not_pair_blanket_orders_that_cannot_make_a_link(spark):
+    # Pairing the three blanket orders would make over a billion rows, and three of 63 orders are no tenth.
+    blankets = spark.range(150_000).selectExpr("-1 - id % 3 AS order_id", "id DIV 3 AS product_id")
+    others = spark.range(1_500_000).selectExpr("id AS order_id", "id DIV 30 AS product_id")
+    together = spark.createDataFrame([(order, 1) for order in range(4)], blankets.schema)
+    assert sorted(rows(pairs.shortage_clusters(blankets.union(others).union(together)))) == [(0, 0, 2, 1), (1, 0, 2, 1)]
+
+
 def test_components_of_long_chains_and_hubs(spread_spark):
     chain = random.Random(1).sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 950)), (2000, 2001), (2001, 2000)]
