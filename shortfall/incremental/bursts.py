@@ -7,41 +7,54 @@ from shortfall.functions.columns import or_default
 from shortfall.functions.dates import day_of, month_key
 from shortfall.functions.money import round_money
 from shortfall.operators.shortages import BURST_GAP_HOURS, burst_fragments, merge_bursts
-from shortfall.sources.merged import MergedTable
+from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
+from shortfall.sources.storage import checkpoint
 
+_BURST = ["product_id", "first_ts", "last_ts", "cut_rows", "branches", "cut_value"]
 _SCHEMA = """
-    end_month string, product_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, cut_rows bigint,
-    branches array<string>, cut_value decimal(38,9)
+    report_month string, product_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, cut_rows bigint,
+    branches array<string>, cut_value decimal(38,9), sign bigint
 """
 
 
 class CutBursts:
     """Every burst so far, even of one cut, since a late cut may yet join small ones into a large one.
 
-    Bursts are filed by the month in which they end. Those that ended before a delivery's first cut could reach them
-    are neither read nor rewritten.
+    Bursts are filed by the month in which they end. A delivery takes back, with a `sign` of -1, just the bursts that
+    its cuts touch, and adds what they have become.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = BURST_GAP_HOURS):
-        self.store = MergedTable(spark, folder, _SCHEMA, "end_month")
+        self.store = DeliveryStore(spark, folder, bursts=Layout(_SCHEMA, ["product_id"], _add_up))
         self.gap_hours = gap_hours
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        reach = F.expr(f"min(ts) - INTERVAL {int(self.gap_hours)} HOURS")
-        first_month = cuts.agg(month_key(day_of(reach))).first()[0]
+        if self.store.is_applied(delivery):
+            return
+        gap = f"INTERVAL {int(self.gap_hours)} HOURS"
+        fragments = checkpoint(burst_fragments(cuts, self.gap_hours))
+        reaches = fragments.selectExpr("product_id AS product", f"first_ts - {gap} AS since", f"last_ts + {gap} AS until")
+        first_month = reaches.agg(month_key(day_of(F.min("since")))).first()[0]
         if first_month is None:
             return
 
-        def add_to(stored: DataFrame) -> DataFrame:
-            fragments = stored.drop("end_month").unionByName(burst_fragments(cuts, self.gap_hours))
-            return merge_bursts(fragments, self.gap_hours).withColumn("end_month", month_key(day_of("last_ts")))
+        def within_reach(stored: DataFrame) -> DataFrame:
+            touches = F.expr("product_id = product AND last_ts >= since AND first_ts <= until")
+            return with_keys_of(fragments, ["product_id"])(stored).join(reaches, touches, "left_semi")
 
-        self.store.merge(delivery, [month for month in self.store.partitions() if month >= first_month], add_to)
+        touched = checkpoint(self.store.read("bursts", lambda month: month >= first_month, within_reach).select(*_BURST))
+        merged = merge_bursts(touched.unionByName(fragments), self.gap_hours)
+        changes = merged.withColumn("sign", F.lit(1)).unionByName(touched.withColumn("sign", F.lit(-1)))
+        self.store.add(delivery, bursts=changes.withColumn(MONTH, month_key(day_of("last_ts"))))
 
     def read(self, min_cuts: int = 5) -> DataFrame:
-        large = self.store.read().where(F.col("cut_rows") >= min_cuts)
+        large = self.store.read("bursts").where(F.col("cut_rows") >= min_cuts)
         return large.select(
             *("product_id", "first_ts", "last_ts", "cut_rows"),
             F.size("branches").cast("bigint").alias("branch_count"),
             round_money(or_default("cut_value")).alias("cut_value"),
         )
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(MONTH, *_BURST).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -4,36 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import or_default
+from shortfall.functions.dates import month_key
 from shortfall.functions.money import round_money
 from shortfall.operators.indicator import exact_totals, movements
-from shortfall.sources.merged import MergedTable
-from shortfall.sources.partitioned import deal_out, distinct_values
-from shortfall.sources.storage import checkpoint
+from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout
 
-_SCHEMA = "report_day date, branch_id string, cut_value decimal(38,9), revenue decimal(38,6), last_delivery int"
+_KEY = ["report_day", "branch_id"]
+_SCHEMA = """
+    report_month string, report_day date, branch_id string, cut_value decimal(38,9), revenue decimal(38,6),
+    last_delivery int
+"""
 
 
 class DailyTotals:
     """Cut value and revenue by day and branch. Sums are stored unrounded, so rounding never accumulates."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = MergedTable(spark, folder, _SCHEMA, "report_day")
+        self.store = DeliveryStore(spark, folder, totals=Layout(_SCHEMA, _KEY, _add_up))
 
     def merge(self, delivery: int, cuts: DataFrame, invoice_lines: DataFrame) -> None:
-        """Add a delivery. Only the days for which it has rows are rewritten."""
-        if self.store.is_applied(delivery):
-            return
-        arrived = checkpoint(exact_totals(movements(cuts, invoice_lines), "report_day", "branch_id"))
+        """Add a delivery. One row is written for each of its days and branches, and nothing stored is read."""
+        stamps = {MONTH: month_key("report_day"), "last_delivery": F.lit(delivery)}
+        self.store.add(delivery, totals=exact_totals(movements(cuts, invoice_lines), *_KEY).withColumns(stamps))
 
-        def add_to(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(arrived.withColumn("last_delivery", F.lit(delivery)))
-            return deal_out(both, "report_day").groupBy("report_day", "branch_id").agg(
-                F.sum("cut_value").alias("cut_value"),
-                F.sum("revenue").alias("revenue"),
-                F.max("last_delivery").alias("last_delivery"),
-            )
+    def read(self) -> DataFrame:
+        rounded = {name: round_money(or_default(name)) for name in ("cut_value", "revenue")}
+        return self.store.read("totals").drop(MONTH).withColumns(rounded)
 
-        self.store.merge(delivery, distinct_values(arrived, "report_day"), add_to)
 
-    def read(self) -> DataFrame:
-        return self.store.read().withColumns({name: round_money(or_default(name)) for name in ("cut_value", "revenue")})
+def _add_up(changes: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("cut_value", "revenue")]
+    return changes.groupBy(MONTH, *_KEY).agg(*sums, F.max("last_delivery").alias("last_delivery"))

@@ -1,17 +1,25 @@
 """Order lines that were cut but still partly delivered."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, month_key
+from shortfall.operators.periods import period_filter
 from shortfall.operators.shortages import MATCH_HOURS_AFTER, MATCH_HOURS_BEFORE, partial_deliveries
-from shortfall.sources.deliveries import DeliveryArchive
-from shortfall.sources.partitioned import PartitionedTable
+from shortfall.periods import Period, joined
+from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
+from shortfall.sources.partitioned import PartitionedTable, distinct_values
+from shortfall.sources.storage import checkpoint
 
-_LINE = ["order_id", "branch_id", "product_id", "ts"]
+_ORDER_LINE = ["order_id", "branch_id", "product_id"]
+_LINE = [*_ORDER_LINE, "ts"]
+_REACH = timedelta(days=-(-max(MATCH_HOURS_BEFORE, MATCH_HOURS_AFTER) // 24))
 _EVENTS = """
-    order_id bigint, branch_id string, product_id bigint, ts timestamp_ntz, qty decimal(14,3), amount decimal(18,6)
+    order_id bigint, branch_id string, product_id bigint, ts timestamp_ntz, qty decimal(14,3), amount decimal(18,6),
+    report_day date, report_month string
 """
 _MATCHES = """
     order_id bigint, branch_id string, product_id bigint, cut_ts timestamp_ntz, invoice_ts timestamp_ntz,
@@ -28,37 +36,32 @@ def order_line_events(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
 class DeliveryMatches:
     """An incremental join of cuts with invoice lines that accepts any lateness.
 
-    A stream-to-stream join would have to keep every row in its state for that. Here earlier rows wait in a table by
-    month, and a delivery reads only the days around its own. A pair is found when its later row arrives, so
-    deliveries must come in ascending order.
+    A stream-to-stream join would have to keep every row in its state for that. Here earlier rows wait in a table in
+    the order of time, and a delivery reads only its own order lines on the days around its own. A pair is found when
+    its later row arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.events = DeliveryArchive(spark, f"{folder}/events", _EVENTS)
+        self.store = DeliveryStore(spark, folder, events=Layout(_EVENTS, ["ts"]))
         self.matches = PartitionedTable(spark, f"{folder}/table", "delivery")
 
     def merge(self, delivery: int, events: DataFrame) -> None:
-        """Append the matches that `events`, rows of `order_line_events`, complete. A replay writes the same again."""
-        months = self.events.put(delivery, events.withColumn("report_month", month_key(day_of())))
-        new = self.events.read(months, lambda number: number == delivery)
-        old = self.events.read(_with_neighbours(months), lambda number: number < delivery).where(_near(new))
-        is_cut = "amount IS NULL"
-        found = partial_deliveries(new.where(is_cut), new.union(old)).union(partial_deliveries(old.where(is_cut), new))
+        """Append the matches that `events`, rows of `order_line_events`, complete."""
+        if self.store.is_applied(delivery):
+            return
+        # The day is stored beside the time, because Spark skips Parquet pages by dates but not by wall-clock times.
+        new = checkpoint(events.withColumns({"report_day": day_of(), MONTH: month_key(day_of())}))
+        near = joined(Period(day - _REACH, day + _REACH) for day in distinct_values(new, "report_day"))
+        months = {month for period in near for month in period.month_keys()}
+
+        def partners(stored: DataFrame) -> DataFrame:
+            return with_keys_of(new, _ORDER_LINE)(period_filter(stored, *near))
+
+        old, is_cut = checkpoint(self.store.read("events", lambda month: month in months, partners)), "amount IS NULL"
+        found = partial_deliveries(new.where(is_cut), new.unionByName(old))
+        found = found.union(partial_deliveries(old.where(is_cut), new))
         self.matches.replace(found.withColumn("delivery", F.lit(delivery)))
+        self.store.add(delivery, events=new)
 
     def read(self) -> DataFrame:
         return self.matches.read(_MATCHES)
-
-
-def _near(events: DataFrame) -> Column:
-    """True for the times at which a partner of `events` can lie. The bounds let the scan skip files of other days."""
-    reach = f"INTERVAL {max(MATCH_HOURS_BEFORE, MATCH_HOURS_AFTER)} HOURS"
-    earliest = events.selectExpr(f"min(ts) - {reach}").scalar()
-    latest = events.selectExpr(f"max(ts) + {reach}").scalar()
-    return F.col("ts").between(earliest, latest)
-
-
-def _with_neighbours(months: list[str]) -> set[str]:
-    """The month keys, with the one before and the one after each."""
-    numbers = {int(month[:-3]) * 12 + int(month[-2:]) - 1 + step for month in months for step in (-1, 0, 1)}
-    return {f"{number // 12:04}-{number % 12 + 1:02}" for number in numbers}

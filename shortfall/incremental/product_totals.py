@@ -5,29 +5,31 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import month_of
-from shortfall.functions.money import line_value, quantity_sum, round_money
+from shortfall.functions.money import QUANTITY, line_value, quantity_sum, round_money
 from shortfall.operators.indicator import with_month_key
-from shortfall.sources.deliveries import DeliveryArchive
-from shortfall.sources.merged import MergedTable
+from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
+from shortfall.sources.partitioned import distinct_values
+from shortfall.sources.storage import checkpoint
 
-_KEY = ["report_month", "branch_id", "product_id"]
+_KEY = [MONTH, "branch_id", "product_id"]
 _ORDER_KEY = ["order_id", *_KEY]
-_FIGURES = "report_month string, branch_id string, product_id bigint, cut_qty decimal(24,3), cut_value decimal(38,9)"
+_KEY_COLUMNS = "report_month string, branch_id string, product_id bigint"
+_TOTALS = f"{_KEY_COLUMNS}, cut_qty decimal(24,3), cut_value decimal(38,9), order_count bigint, last_delivery int"
 
 
 class ProductMonthTotals:
     """Cut quantity, value and orders by month, branch and product.
 
-    Counts of distinct orders cannot be added, so each delivery's orders are archived, and an order counts only if no
+    Counts of distinct orders cannot be added, so the orders counted are archived, and an order counts only if no
     delivery applied before had it for that month, branch and product. No row ever holds a list of orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = MergedTable(spark, folder, f"{_FIGURES}, order_count bigint, last_delivery int", "report_month")
-        self.orders = DeliveryArchive(spark, f"{folder}/orders", f"{_FIGURES}, order_id bigint")
+        orders = Layout(f"{_KEY_COLUMNS}, order_id bigint", ["order_id"])
+        self.store = DeliveryStore(spark, folder, totals=Layout(_TOTALS, ["product_id"], _add_up), orders=orders)
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        """Add a delivery. Only the months for which it has rows are read and rewritten."""
+        """Add a delivery. Only its own orders are looked up, and only its own keys are written."""
         if self.store.is_applied(delivery):
             return
         by_order = (
@@ -35,23 +37,20 @@ class ProductMonthTotals:
             .groupBy(month_of().alias("month_start"), "branch_id", "product_id", "order_id")
             .agg(quantity_sum("qty").alias("cut_qty"), F.sum(line_value()).alias("cut_value"))
         )
-        months = self.orders.put(delivery, with_month_key(by_order))
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            applied = set(self.store.applied_deliveries())
-            earlier = self.orders.read(months, lambda number: number in applied)
-            arrived = self.orders.read(months, lambda number: number == delivery)
-            # Asked this way round, Spark can broadcast a small delivery and need not shuffle the month's archive.
-            counted = earlier.join(arrived, _ORDER_KEY, "left_semi")
-            new_orders = arrived.join(counted, _ORDER_KEY, "left_anti").selectExpr(*_KEY, "1L AS order_count")
-            figures = arrived.drop("order_id").withColumn("last_delivery", F.lit(delivery))
-            parts = stored.unionByName(figures.unionByName(new_orders, allowMissingColumns=True))
-            return parts.groupBy(*_KEY).agg(
-                *(F.sum(name).alias(name) for name in ("cut_qty", "cut_value", "order_count")),
-                F.max("last_delivery").alias("last_delivery"),
-            )
-
-        self.store.merge(delivery, months, add_to)
+        arrived = checkpoint(with_month_key(by_order))
+        months = distinct_values(arrived, MONTH)
+        counted = self.store.read("orders", lambda month: month in months, with_keys_of(arrived, _ORDER_KEY))
+        marked = arrived.join(counted.withColumn("order_count", F.lit(0)), _ORDER_KEY, "left")
+        marked = checkpoint(marked.withColumns({"order_count": or_default("order_count", 1), "last_delivery": F.lit(delivery)}))
+        self.store.add(delivery, totals=_add_up(marked), orders=marked.where("order_count = 1").select(*_ORDER_KEY))
 
     def read(self) -> DataFrame:
-        return self.store.read().withColumn("cut_value", round_money(or_default("cut_value")))
+        return self.store.read("totals").withColumn("cut_value", round_money(or_default("cut_value")))
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_KEY).agg(
+        F.sum("cut_qty").cast(QUANTITY).alias("cut_qty"),
+        *(F.sum(name).alias(name) for name in ("cut_value", "order_count")),
+        F.max("last_delivery").alias("last_delivery"),
+    )

@@ -11,39 +11,64 @@ from shortfall.operators.indicator import with_month_key
 from shortfall.operators.ranking import ranking_candidates, top_products
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import order_linked
-from shortfall.sources.merged import MergedTable
+from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, Step, with_keys_of
 from shortfall.sources.partitioned import PartitionedTable, distinct_values
+from shortfall.sources.storage import checkpoint
 
+_KEY = [*STOCK_KEY, MONTH]
+_LIST = ["branch_id", MONTH]
 _TOTALS = "report_month string, branch_id string, product_id bigint, cut_value decimal(38,9)"
 _LISTS = "report_month string, branch_id string, top_rank int, product_id bigint, cut_value decimal(18,2)"
 
 
 class MonthlyRankings:
-    """The lists, and behind them the value of every product: a negative cut can bring any of them back into a list."""
+    """The lists, and behind them the value of every product: a negative cut can bring any of them back into a list.
+
+    A product that master data makes eligible later on enters a list with its next cut.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, stock: DataFrame, n: int = TOP_N):
-        self.totals = MergedTable(spark, f"{folder}/totals", _TOTALS, "report_month")
-        self.lists = PartitionedTable(spark, f"{folder}/table", "report_month")
+        self.store = DeliveryStore(spark, folder, totals=Layout(_TOTALS, ["product_id"], _add_up))
+        self.lists = PartitionedTable(spark, f"{folder}/table", MONTH)
         self.products, self.stock, self.n = products, stock, n
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        """Add a delivery and rank its months again. A replay repeats only the ranking, which may be incomplete."""
-        arrived = with_month_key(
-            order_linked(cuts)
-            .where(present(*STOCK_KEY))
-            .groupBy(month_of().alias("month_start"), *STOCK_KEY)
-            .agg(F.sum(line_value()).alias("cut_value"))
-        )
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(arrived)
-            return both.groupBy("report_month", *STOCK_KEY).agg(or_default(F.sum("cut_value")).alias("cut_value"))
-
-        months = distinct_values(arrived, "report_month")
-        self.totals.merge(delivery, months, add_to)
-        totals = self.totals.read(months).withColumn("cut_value", round_money("cut_value"))
-        ranked = top_products(ranking_candidates(totals, self.products, self.stock), ["report_month"], self.n)
-        self.lists.replace(ranked.select("report_month", "branch_id", "top_rank", "product_id", "cut_value"), months)
+        """Add a delivery and update the lists that it touches. A replay repeats only the update."""
+        by_month = order_linked(cuts).where(present(*STOCK_KEY)).groupBy(month_of().alias("month_start"), *STOCK_KEY)
+        arrived = checkpoint(with_month_key(by_month.agg(F.sum(line_value()).alias("cut_value"))))
+        self.store.add(delivery, totals=arrived)
+
+        months = distinct_values(arrived, MONTH)
+        stored, touched = self.lists.read(_LISTS, months), arrived.select(*_LIST).distinct()
+        if stored.inputFiles():
+            candidates = self._contenders(months, arrived, checkpoint(touched.join(stored, _LIST, "left")))
+        else:
+            candidates = self._candidates(months, lambda totals: totals)
+        ranked = top_products(candidates, [MONTH], self.n).select(stored.columns)
+        self.lists.replace(ranked.unionByName(stored.join(touched, _LIST, "left_anti")), months)
 
     def read(self) -> DataFrame:
         return self.lists.read(_LISTS)
+
+    def _contenders(self, months: list[str], arrived: DataFrame, listed: DataFrame) -> DataFrame:
+        """The products that can be on the touched lists now.
+
+        While `n` listed products have lost no value, only they and the products of the delivery can be. Any other list
+        is ranked from all the products of its branch and month.
+        """
+        keys = arrived.select(*_KEY).union(listed.select(*_KEY))
+        current = checkpoint(self._candidates(months, with_keys_of(keys, _KEY)))
+        compared = listed.withColumnRenamed("cut_value", "listed_value").join(current, _KEY, "left")
+        firm = compared.groupBy(*_LIST).agg(F.expr("count_if(cut_value >= listed_value) AS places"))
+        open_lists = checkpoint(firm.where(F.col("places") < self.n))
+        everyone = self._candidates(distinct_values(open_lists, MONTH), with_keys_of(open_lists, _LIST))
+        return current.join(open_lists, _LIST, "left_anti").unionByName(everyone)
+
+    def _candidates(self, months: list[str], narrow: Step) -> DataFrame:
+        totals = self.store.read("totals", lambda month: month in months, narrow)
+        rounded = totals.withColumn("cut_value", round_money(or_default("cut_value")))
+        return ranking_candidates(rounded, self.products, self.stock).drop("description")
+
+
+def _add_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_KEY).agg(F.sum("cut_value").alias("cut_value"))

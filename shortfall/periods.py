@@ -1,8 +1,10 @@
 """Reporting periods: spans of whole calendar days."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import groupby
 
 ONE_DAY = timedelta(days=1)
 
@@ -45,3 +47,19 @@ def month_period(run_date: date) -> Period:
     """The month that a run reports: to date, including the run date; on a first, the whole month before."""
     yesterday = run_date - ONE_DAY
     return Period(yesterday.replace(day=1), yesterday if run_date.day == 1 else run_date)
+
+
+def by_reported_month(run_dates: Iterable[date]) -> list[list[date]]:
+    """The run dates in order, in one list for each month that they report on."""
+    return [list(dates) for _, dates in groupby(sorted(run_dates), lambda run_date: month_period(run_date).first_day)]
+
+
+def joined(periods: Iterable[Period]) -> list[Period]:
+    """The same days as few periods as possible, in order."""
+    result: list[Period] = []
+    for period in sorted(periods, key=lambda period: period.first_day):
+        if result and period.first_day <= result[-1].end:
+            earlier = result.pop()
+            period = Period(earlier.first_day, max(earlier.last_day, period.last_day))
+        result.append(period)
+    return result

@@ -14,7 +14,8 @@ from shortfall.incremental.product_totals import ProductMonthTotals
 from shortfall.operators import extracts, quality
 from shortfall.session import side_by_side
 from shortfall.sources import storage
-from shortfall.sources.partitioned import PartitionedTable
+from shortfall.sources.landed import add_missing, land_days
+from shortfall.sources.partitioned import PartitionedTable, distinct_values
 from shortfall.sources.schemas import DAY_PARTITION, DETAIL_MASTERS, FACTS
 from shortfall.sources.statements import run_statement
 from shortfall.sources.tables import read_table, read_tables
@@ -80,8 +81,9 @@ def extract_revenue_gate(spark: SparkSession, source: str) -> DataFrame:
 def fact_landing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land both facts by business day, quarantining rows without a time or branch. Returns what was written, by day.
 
-    The source must hold each of its days in full, because it replaces those days and the quarantine. Reports that
-    take the landed tables as their source open only the days of their period.
+    The source must hold each of its days in full. Only rows that the tables and the quarantine lack are added, so a
+    repeated load changes no file and streams over the tables count each row once. Reports that take the landed tables
+    as their source open only the days of their period.
     """
     folder = storage.output_folder(spark, output)
     facts = dict(zip(FACTS, read_tables(spark, source, *FACTS)))
@@ -91,9 +93,9 @@ def fact_landing(spark: SparkSession, source: str, output: str | None = None) ->
         rows = facts[name].withColumns({"outcome": quality.landing_outcome(), DAY_PARTITION: day_of()})
         landed, quarantine = PartitionedTable(spark, f"{folder}/{name}", DAY_PARTITION), f"{folder}/quarantine/{name}"
         accepted = rows.where("outcome = 'landed'").drop("outcome")
-        # Rebalancing gives files of even size: small days share a task and a heavy day is split over several.
-        days = landed.replace(accepted.hint("rebalance", DAY_PARTITION))
-        rows.where("outcome != 'landed'").write.mode("overwrite").parquet(quarantine)
+        days = distinct_values(accepted, DAY_PARTITION)
+        land_days(accepted, landed.path, days)
+        add_missing(rows.where("outcome != 'landed'"), quarantine)
 
         stored = landed.read(accepted.schema, days).withColumn("outcome", F.lit("landed"))
         return (

@@ -1,37 +1,117 @@
-"""Rows kept by month and by the delivery that brought them."""
+"""Stored tables that take numbered deliveries exactly once, at a cost that follows the delivery and not the history."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.sources.partitioned import PartitionedTable, empty_table, overwrite_partitions
+from shortfall.operators.skew import broadcast_if_small
+from shortfall.session import side_by_side
+from shortfall.sources import storage
+from shortfall.sources.partitioned import PartitionedTable, empty_table
+
+MONTH = "report_month"
+# This many parts of one level are folded into one part of the next.
+PARTS_PER_LEVEL = 8
+# Up to this many wanted values are named to the file scan, which then reads only the pages that can hold them.
+_NAMED_VALUES = 500
+_PAGE_ROWS = 2000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
-class DeliveryArchive:
-    """History that later deliveries are compared with. Putting a delivery again replaces it."""
+class Layout:
+    """A table's columns, among them `report_month`; the order in its files; and how its changes add up to its rows."""
 
-    spark: SparkSession
-    path: str
     schema: str
+    sort_by: Sequence[str]
+    add_up: Step = _unchanged
+
+
+class DeliveryStore:
+    """Parquet tables by month to which each delivery adds only its changes. Readers add the changes up.
+
+    So that they have few parts to read, parts are folded like the digits of a counter: every eighth delivery takes in
+    the seven before it, every 64th the 63 before it, and so on. A row is thus rewritten once per level at most.
+
+    The number of recorded deliveries alone tells which parts count, and a delivery is written to a part that does not
+    count yet. Recording it is therefore the one step that changes all tables, and a stop before it changes nothing.
+    Use one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **layouts: Layout):
+        self.spark, self.folder, self.layouts = spark, folder, layouts
+
+    def is_applied(self, delivery: int) -> bool:
+        return storage.exists(self.spark, f"{self.folder}/applied/{delivery}")
 
-    def put(self, delivery: int, rows: DataFrame) -> list[str]:
-        """Store rows that have a `report_month`, and return their months."""
-        stamped = rows.withColumn("delivery", F.lit(delivery))
-        return overwrite_partitions(stamped, self.path, ["report_month", "delivery"])
+    def add(self, delivery: int, **changes: DataFrame) -> None:
+        """Add the changes to each table, unless this delivery has been applied before."""
+        if self.is_applied(delivery):
+            return
+        count = self._count()
+        [new_part], folded = _parts(count + 1) - _parts(count), _parts(count) - _parts(count + 1)
 
-    def read(self, months: Iterable[str], wanted: Callable[[int], bool]) -> DataFrame:
-        """The rows of those months from the deliveries that `wanted` accepts. Other months are not even listed."""
+        def write(name: str) -> None:
+            layout, earlier = self.layouts[name], self._read_parts(name, folded)
+            rows = changes[name]
+            if folded:
+                rows = layout.add_up(earlier.unionByName(rows))
+            typed = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in earlier.dtypes))
+            writer = typed.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *layout.sort_by).write.partitionBy(MONTH)
+            options = {"partitionOverwriteMode": "STATIC", "parquet.page.row.count.limit": _PAGE_ROWS}
+            writer.options(**options).parquet(f"{self.folder}/{name}/{new_part}", mode="overwrite")
+
+        side_by_side(self.spark, write, self.layouts)
+        storage.write_note(self.spark, f"{self.folder}/applied/{delivery}")
+
+    def read(self, name: str, in_month: Callable[[str], bool] = bool, narrow: Step = _unchanged) -> DataFrame:
+        """A table's current rows in the months that `in_month` accepts. `narrow` picks keys before they are added up."""
+        return self.layouts[name].add_up(narrow(self._read_parts(name, _parts(self._count()), in_month)))
+
+    def _count(self) -> int:
+        return sum(name.isdigit() for name in storage.names_in(self.spark, f"{self.folder}/applied"))
+
+    def _read_parts(self, name: str, parts: set[str], in_month: Callable[[str], bool] = bool) -> DataFrame:
+        path, schema = f"{self.folder}/{name}", self.layouts[name].schema
+        if missing := [part for part in parts if not storage.exists(self.spark, f"{path}/{part}")]:
+            raise FileNotFoundError(f"{path} lacks its part {missing[0]}; rebuild it in a new output folder")
         folders = [
-            f"{month.path}/delivery={delivery}"
-            for month in (PartitionedTable(self.spark, f"{self.path}/report_month={key}", "delivery") for key in months)
-            for delivery in month.partitions()
-            if wanted(int(delivery))
+            f"{path}/{part}/{MONTH}={month}"
+            for part in sorted(parts)
+            for month in filter(in_month, PartitionedTable(self.spark, f"{path}/{part}", MONTH).partitions())
         ]
-        nothing = empty_table(self.spark, self.schema)
+        nothing = empty_table(self.spark, schema)
         if not folders:
             return nothing
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(nothing.columns)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(nothing.columns)
+
+
+def with_keys_of(wanted: DataFrame, keys: Sequence[str]) -> Step:
+    """Keeps the stored rows whose `keys` occur in `wanted`. Files that are sorted by the first key are hardly read."""
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if not stored.inputFiles():
+            return stored
+        values = [row[0] for row in wanted.select(keys[0]).distinct().take(_NAMED_VALUES + 1)]
+        if len(values) <= _NAMED_VALUES:
+            stored = stored.where(F.col(keys[0]).isin(values))
+        return stored.join(broadcast_if_small(wanted.select(*keys), wanted.count()), list(keys), "left_semi")
+
+    return narrow
+
+
+def _parts(deliveries: int) -> set[str]:
+    """The parts that hold this many deliveries: for each digit of the number, that many parts of its level."""
+    parts, level = set(), 0
+    while deliveries:
+        deliveries, digit = divmod(deliveries, PARTS_PER_LEVEL)
+        parts |= {f"level={level}/slot={slot}" for slot in range(digit)}
+        level += 1
+    return parts

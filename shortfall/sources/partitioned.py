@@ -70,11 +70,15 @@ class PartitionedTable:
         """Make the table, or its partitions `within`, equal to `rows`, rewriting only the partitions that differ."""
         if not self.partitions():
             return self.replace(rows)
+        changed = self.differing(rows, within)
+        return self.replace(rows.where(F.col(self.column).isin(changed)), changed) if changed else []
+
+    def differing(self, rows: DataFrame, within: Iterable | None = None) -> list:
+        """The partitions in which `rows` and the table, or its partitions `within`, are not equal."""
         stored = self.read(rows.schema, within)
         sides = rows.withColumn("_side", F.lit(1)).unionByName(stored.withColumn("_side", F.lit(-1)))
         differences = sides.groupBy(*rows.columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
-        changed = distinct_values(differences, self.column)
-        return self.replace(rows.where(F.col(self.column).isin(changed)), changed) if changed else []
+        return distinct_values(differences, self.column)
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.column}={value}"

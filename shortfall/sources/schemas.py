@@ -41,6 +41,7 @@ SCHEMAS = {
     "revenue_extract": _columns(record_id=_ID, raw_fields=ArrayType(_columns(field_name=_TEXT, field_value=_TEXT))),
     "run_ledger": _columns(run_date=DateType(), closing_key=_TEXT, handled_at=_TIME),
     "report_periods": _columns(period_id=_ID, start_ts=_TIME, end_ts=_TIME),
+    "branch_targets": _columns(branch_id=_TEXT, valid_from=DateType(), target_pct=DecimalType(9, 6)),
 }
 
 FACTS = ("cuts", "invoice_lines")

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, source: str, name: str, **options: str) -> D
     """One source table with its declared columns. `options` go to Spark's reader."""
     if str(source).startswith(CATALOG_PREFIX):
         return conform(spark.read.options(**options).table(_catalog_name(spark, source, name)), name)
-    path = _table_path(spark, source, name)
+    path = table_path(spark, source, name)
     return conform(_read_parquet(spark, path, name, options), name)
 
 
@@ -41,7 +41,7 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     reader = reader.option("maxFileAge", "36500d")
     if str(source).startswith(CATALOG_PREFIX):
         return conform(reader.table(_catalog_name(spark, source, name)), name)
-    path = _table_path(spark, source, name)
+    path = table_path(spark, source, name)
     reader = reader.schema(_read_parquet(spark, path, name, {}).schema)
     if storage.file_version(spark, path):
         # A file source takes folders and patterns only, so a single file is named by a pattern.
@@ -81,7 +81,7 @@ def _catalog_name(spark: SparkSession, source: str, name: str) -> str:
     return qualified
 
 
-def _table_path(spark: SparkSession, source: str, name: str) -> str:
+def table_path(spark: SparkSession, source: str, name: str) -> str:
     for path in (f"{source}/{name}.parquet", f"{source}/{name}"):
         if storage.exists(spark, path):
             return path

@@ -14,7 +14,7 @@ from shortfall.operators.trends import target_alerts
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.storage import output_folder
 from shortfall.streaming.publisher import DayPublisher
-from shortfall.streaming.runner import Pace, fact_streams, run_snapshots
+from shortfall.streaming.runner import Pace, Stream
 
 _FIGURES = "cut_value decimal(18,2), revenue decimal(18,2)"
 
@@ -24,22 +24,24 @@ def stream_daily_indicator(
 ) -> DataFrame:
     """Each branch's final figures for every finished day, from the rows that arrived by 08:00 of the next day."""
     folder = f"{output_folder(spark, output)}/daily_indicator"
+    stream = Stream(spark, source, folder, pace)
     table = PartitionedTable(spark, f"{folder}/table", "report_month")
 
     def publish(days: DataFrame) -> None:
         final = finished_days(days).select("report_day", "branch_id", "cut_value", "revenue")
         table.synchronize(final.withColumns({"rate_pct": rate_pct(), "report_month": month_key("report_day")}))
 
-    run_snapshots(on_time_days(*fact_streams(spark, source, pace)), publish, folder, pace)
+    stream.run_snapshots(on_time_days(*stream.facts()), publish)
     return table.read(f"report_day date, branch_id string, {_FIGURES}, rate_pct double")
 
 
 def stream_publish_once(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Publish a dataset, with its TOTAL row, for each finished day that had revenue. Returns all published rows."""
     folder = f"{output_folder(spark, output)}/published_days"
+    stream = Stream(spark, source, folder, pace)
     publisher = DayPublisher(spark, folder)
-    days = on_time_days(*fact_streams(spark, source, pace))
-    run_snapshots(days, lambda snapshot: publisher.publish(finished_days(snapshot)), folder, pace)
+    days = on_time_days(*stream.facts())
+    stream.run_snapshots(days, lambda snapshot: publisher.publish(finished_days(snapshot)))
     return publisher.read()
 
 
@@ -48,9 +50,10 @@ def stream_month_to_date(
 ) -> DataFrame:
     """Each branch's running month totals, rate and status. Rows count however late they are."""
     folder = f"{output_folder(spark, output)}/month_to_date"
+    stream = Stream(spark, source, folder, pace)
     table = PartitionedTable(spark, f"{folder}/table", "report_month")
-    months = with_rate(with_month_key(branch_months(*fact_streams(spark, source, pace))), target)
-    run_snapshots(months, table.synchronize, folder, pace)
+    months = with_rate(with_month_key(branch_months(*stream.facts())), target)
+    stream.run_snapshots(months, table.synchronize)
     return table.read(months.schema)
 
 
@@ -59,13 +62,14 @@ def stream_target_alerts(
 ) -> DataFrame:
     """The days on which a branch's month went above the target or came back. Late rows move or withdraw alerts."""
     folder = f"{output_folder(spark, output)}/target_alerts"
+    stream = Stream(spark, source, folder, pace)
     table = PartitionedTable(spark, f"{folder}/table", "report_month")
 
     def publish(days: DataFrame) -> None:
         table.synchronize(target_alerts(days, target).withColumn("report_month", month_key("report_day")))
 
-    facts = movements(*fact_streams(spark, source, pace))
-    run_snapshots(exact_totals(facts, "report_day", "branch_id"), publish, folder, pace)
+    facts = movements(*stream.facts())
+    stream.run_snapshots(exact_totals(facts, "report_day", "branch_id"), publish)
     return table.read(f"branch_id string, report_day date, alert string, {_FIGURES}")
 
 

@@ -1,29 +1,38 @@
 """Streams that append single lines: the order detail, late rows and partial deliveries."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortfall.functions.dates import month_key
 from shortfall.incremental.matches import DeliveryMatches, order_line_events
 from shortfall.operators.detail import LINE_COLUMNS, detail_lines
 from shortfall.operators.lateness import late_rows
+from shortfall.sources.partitioned import empty_table, overwrite_partitions
 from shortfall.sources.schemas import DETAIL_MASTERS
-from shortfall.sources.storage import output_folder
-from shortfall.sources.tables import read_stream, read_tables
-from shortfall.streaming.runner import Pace, fact_streams, run, run_merges
+from shortfall.sources.storage import exists, output_folder
+from shortfall.sources.tables import read_tables
+from shortfall.streaming.runner import Pace, Stream
 
 
 def stream_order_detail(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Enrich each arriving cut with product, order status and sales team, and append it to a table by month."""
     folder = f"{output_folder(spark, output)}/detail_lines"
-    cuts = read_stream(spark, source, "cuts", pace.files_per_batch)
-    lines = detail_lines(cuts, *read_tables(spark, source, *DETAIL_MASTERS))
-    lines = lines.select("ts", *LINE_COLUMNS, month_key("report_day").alias("report_month"))
-    return _append(lines, folder, pace, "report_month").drop("report_month")
+    stream = Stream(spark, source, folder, pace)
+    masters = read_tables(spark, source, *DETAIL_MASTERS)
+
+    def enrich(cuts: DataFrame) -> DataFrame:
+        return detail_lines(cuts, *masters).select("ts", *LINE_COLUMNS, month_key("report_day").alias("report_month"))
+
+    return _append(spark, stream, stream.read("cuts"), f"{folder}/table", enrich, ["report_month"]).drop("report_month")
 
 
 def stream_late_rows(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the rows that missed their day's 08:00 cut-off in a table of their own, so that none is lost silently."""
-    return _append(late_rows(*fact_streams(spark, source, pace)), f"{output_folder(spark, output)}/late_rows", pace)
+    folder = f"{output_folder(spark, output)}/late_rows"
+    stream = Stream(spark, source, folder, pace)
+    return _append(spark, stream, late_rows(*stream.facts()), f"{folder}/table")
 
 
 def stream_cut_invoice_match(
@@ -31,13 +40,30 @@ def stream_cut_invoice_match(
 ) -> DataFrame:
     """Pair each cut with the invoice lines of its order line from 1 hour before to 72 hours after it."""
     folder = f"{output_folder(spark, output)}/partial_deliveries"
+    stream = Stream(spark, source, folder, pace)
     matches = DeliveryMatches(spark, folder)
-    run_merges(order_line_events(*fact_streams(spark, source, pace)), matches.merge, folder, pace)
+    stream.run_merges(order_line_events(*stream.facts()), matches.merge)
     return matches.read()
 
 
-def _append(rows: DataFrame, folder: str, pace: Pace, *partition_by: str) -> DataFrame:
-    """Spark's file sink logs the files of each finished batch, so readers see every row exactly once."""
-    path = f"{folder}/table"
-    run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), folder, pace)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _append(
+    spark: SparkSession,
+    stream: Stream,
+    rows: DataFrame,
+    path: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Give every batch partitions of its own, so that a repeated batch replaces itself. Returns the table.
+
+    `prepare` gets each batch as a plain table, whose hot keys can be found and spread.
+    """
+
+    def write(number: int, batch: DataFrame) -> None:
+        overwrite_partitions(prepare(batch).withColumn("delivery", F.lit(number)), path, [*partition_by, "delivery"])
+
+    stream.run_merges(rows, write)
+    schema = prepare(rows).schema
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)

@@ -1,7 +1,7 @@
 """Product figures from the stream of cuts.
 
 Their state grows with the business, so it lives in partitioned tables rather than in Spark's state store: a batch reads
-only the months that it touches, and its joins keep adaptive execution.
+and writes only its own keys, and its joins keep adaptive execution.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from shortfall.incremental.product_totals import ProductMonthTotals
 from shortfall.incremental.rankings import MonthlyRankings
 from shortfall.operators.stock import only_stocked
 from shortfall.sources.storage import output_folder
-from shortfall.sources.tables import read_stream, read_tables
-from shortfall.streaming.runner import Pace, run_merges
+from shortfall.sources.tables import read_tables
+from shortfall.streaming.runner import Pace, Stream
 
 
 def stream_product_summary(
@@ -21,13 +21,14 @@ def stream_product_summary(
 ) -> DataFrame:
     """Monthly cut totals of each branch's stocked products, with exact distinct orders."""
     folder = f"{output_folder(spark, output)}/product_summary"
+    stream = Stream(spark, source, folder, pace)
     products, stock = read_tables(spark, source, "products", "stock")
     totals = ProductMonthTotals(spark, folder)
 
     def merge(batch: int, cuts: DataFrame) -> None:
         totals.merge(batch, only_stocked(cuts, products, stock))
 
-    run_merges(_cuts(spark, source, pace), merge, folder, pace)
+    stream.run_merges(_cuts(stream), merge)
     return totals.read().drop("last_delivery")
 
 
@@ -36,8 +37,9 @@ def stream_top_products(
 ) -> DataFrame:
     """Each branch's `n` most heavily cut products of every month."""
     folder = f"{output_folder(spark, output)}/monthly_rankings"
+    stream = Stream(spark, source, folder, pace)
     rankings = MonthlyRankings(spark, folder, *read_tables(spark, source, "products", "stock"), n)
-    run_merges(_cuts(spark, source, pace), rankings.merge, folder, pace)
+    stream.run_merges(_cuts(stream), rankings.merge)
     return rankings.read()
 
 
@@ -46,11 +48,12 @@ def stream_cut_bursts(
 ) -> DataFrame:
     """Runs of `min_cuts` or more cuts of one product, at most six hours apart: an early sign of a supplier shortage."""
     folder = f"{output_folder(spark, output)}/cut_bursts"
+    stream = Stream(spark, source, folder, pace)
     bursts = CutBursts(spark, folder)
-    run_merges(_cuts(spark, source, pace).drop("order_id"), bursts.merge, folder, pace)
+    stream.run_merges(_cuts(stream).drop("order_id"), bursts.merge)
     return bursts.read(min_cuts)
 
 
-def _cuts(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+def _cuts(stream: Stream) -> DataFrame:
     """Spark cannot prune columns inside a batch, so unused ones are dropped before it."""
-    return read_stream(spark, source, "cuts", pace.files_per_batch).drop("loaded_at")
+    return stream.read("cuts").drop("loaded_at")

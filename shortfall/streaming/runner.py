@@ -1,87 +1,96 @@
 """Running a stream from its checkpoint."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from shortfall.session import private_session
+from shortfall.sources import storage
+from shortfall.sources.landed import rewrites
 from shortfall.sources.schemas import FACTS
-from shortfall.sources.tables import read_stream
+from shortfall.sources.tables import CATALOG_PREFIX, SourceError, read_stream, table_path
 
 # State by day and branch is a few thousand rows at any data volume, and every state partition costs a file per batch.
 _SMALL_STATE_PARTITIONS = "2"
-# Streams start one at a time, so that none inherits a setting that was meant for another.
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream advances. By default it takes all that has arrived in one batch and stops.
 
-    With `interval`, like '5 minutes', it keeps running until the query is stopped.
+    With `interval`, like '5 minutes', it keeps running until its query is stopped. `on_start` is given that query.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    on_start: Callable[[StreamingQuery], object] | None = None
 
 
-def fact_streams(spark: SparkSession, source: str, pace: Pace) -> list[DataFrame]:
-    """The streams of cuts and of invoice lines."""
-    return [read_stream(spark, source, name, pace.files_per_batch) for name in FACTS]
-
-
-def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
-    """Run a stream with its checkpoint below `folder`. If a batch fails, the next run repeats it."""
-    with _STARTING:
-        query = _start(writer, folder, pace)
-    _finish(query)
-
-
-def run_merges(rows: DataFrame, merge: Callable[[int, DataFrame], None], folder: str, pace: Pace) -> None:
-    """Hand each batch to `merge` as a delivery under its batch number."""
-    run(rows.writeStream.foreachBatch(lambda batch, number: merge(number, batch)), folder, pace)
-
-
-def run_snapshots(totals: DataFrame, publish: Callable[[DataFrame], object], folder: str, pace: Pace) -> None:
-    """After each batch, hand the whole current state of a small streaming aggregate to `publish`."""
-
-    def on_batch(snapshot: DataFrame, _: int) -> None:
-        snapshot.persist()
-        try:
-            # Reading every partition once commits the state, whatever `publish` goes on to look at.
-            snapshot.write.format("noop").mode("overwrite").save()
-            publish(snapshot)
-        finally:
-            snapshot.unpersist()
-
-    with _few_partitions(totals.sparkSession):
-        query = _start(totals.writeStream.outputMode("complete").foreachBatch(on_batch), folder, pace)
-    _finish(query)
-
-
-def _start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-
-
-def _finish(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class Stream:
+    """One streaming job over a source, with its checkpoint below `folder`. If a batch fails, the next run repeats it.
 
+    It runs in a copy of the caller's session, so that its settings reach no other job.
+    """
 
-@contextmanager
-def _few_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream takes its number of state partitions from the session at the moment it starts; it has no own option."""
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, _SMALL_STATE_PARTITIONS)
+    def __init__(self, spark: SparkSession, source: str, folder: str, pace: Pace):
+        self._session = private_session(spark)
+        self._source, self._folder, self._pace = source, folder, pace
+        self._paths: dict[str, str] = {}
+
+    def read(self, name: str) -> DataFrame:
+        if not str(self._source).startswith(CATALOG_PREFIX):
+            self._paths[name] = table_path(self._session, self._source, name)
+        return read_stream(self._session, self._source, name, self._pace.files_per_batch)
+
+    def facts(self) -> list[DataFrame]:
+        """The streams of cuts and of invoice lines."""
+        return [self.read(name) for name in FACTS]
+
+    def run_merges(self, rows: DataFrame, merge: Callable[[int, DataFrame], object]) -> None:
+        """Hand each batch to `merge` as a delivery under its batch number."""
+        self._run(rows, "append", merge)
+
+    def run_snapshots(self, totals: DataFrame, publish: Callable[[DataFrame], object]) -> None:
+        """After each batch, hand the whole current state of a small streaming aggregate to `publish`."""
+
+        def on_batch(_: int, snapshot: DataFrame) -> None:
+            snapshot.persist()
+            try:
+                # Reading every partition once commits the state, whatever `publish` goes on to look at.
+                snapshot.write.format("noop").mode("overwrite").save()
+                publish(snapshot)
+            finally:
+                snapshot.unpersist()
+
+        self._session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
+        self._run(totals, "complete", on_batch)
+
+    def _run(self, rows: DataFrame, mode: str, handle: Callable[[int, DataFrame], object]) -> None:
+        def on_batch(batch: DataFrame, number: int) -> None:
+            self._refuse_rewritten_days()
+            handle(number, batch)
+
+        self._refuse_rewritten_days()
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
         try:
-            yield
+            if self._pace.on_start:
+                self._pace.on_start(query)
+            query.awaitTermination()
         finally:
-            spark.conf.set(setting, usual)
+            query.stop()
+
+    def _refuse_rewritten_days(self) -> None:
+        """A stream cannot take rows back, so it must not go on once stored rows were changed or removed."""
+        for name, path in self._paths.items():
+            note, now = f"{self._folder}/rewrites_at_start/{name}", rewrites(self._session, path)
+            if not storage.exists(self._session, note):
+                storage.write_note(self._session, note, " ".join(now))
+            if since := set(now) - set(storage.read_note(self._session, note).split()):
+                raise SourceError(
+                    f"rows of {name} from {min(since).split('_')[0]} on were changed or removed after this stream began;"
+                    " start it again with a new output folder"
+                )

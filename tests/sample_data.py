@@ -114,6 +114,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (2, "2024-03-19 23:59:59.200", "2024-03-19 23:59:59.700"),
             *((n, bound(), bound()) for n in range(3, 60)),
         ],
+        "branch_targets": [
+            (pick(BRANCHES), pick([*DAYS, None]), pick([0, "0.01", "0.025", "0.033333", 3, None])) for _ in range(40)
+        ],
     }
 
 

@@ -1,13 +1,15 @@
 """Landing, stored totals and backfills: reruns, replays and stops."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from shortfall.functions.dates import day_of
 from shortfall.periods import Period
 from shortfall.plans import history, ingest, reports
 from shortfall.sources import storage
-from shortfall.sources.partitioned import PartitionedTable
+from shortfall.sources.landed import land_days
 from tests.sample_data import small_business
 from tests.support import (
     add_file,
@@ -15,6 +17,7 @@ from tests.support import (
     cut,
     data_files,
     exhaustive,
+    frame,
     invoice,
     rows,
     stopping_at,
@@ -23,8 +26,8 @@ from tests.support import (
 
 UPSERTS = [ingest.daily_totals_upsert, ingest.product_month_upsert]
 STOPS = {
-    "after staging": (storage, "write_note", lambda spark, path, *_: "staged" in path),
-    "before the copy": (PartitionedTable, "replace", lambda *_: True),
+    "before writing": (DataFrameWriter, "parquet", lambda *_: True),
+    "between tables": (DataFrameWriter, "parquet", lambda writer, path: "/totals/" in path),
     "before the record": (storage, "write_note", lambda spark, path, *_: "applied" in path),
 }
 
@@ -50,7 +53,7 @@ def test_merges_leave_other_partitions_alone_and_ignore_replays(spark, deliverie
     assert data_files(tmp_path) == merged
 
 
-@pytest.mark.parametrize("stop", ["before the record", *exhaustive("after staging", "before the copy")])
+@pytest.mark.parametrize("stop", STOPS)
 @pytest.mark.parametrize("job", UPSERTS)
 def test_a_stopped_delivery_is_neither_lost_nor_doubled(spark, deliveries, tmp_path, job, stop):
     job(spark, deliveries, tmp_path, [1])
@@ -71,6 +74,34 @@ def test_landed_facts_serve_reports_from_their_days_only(spark, small, tmp_path,
     assert rows(report) == rows(reports.cut_indicator_day(spark, small, date(2024, 3, 15)))
 
 
+def test_landing_again_changes_no_file_and_keeps_earlier_rejects(spark, tmp_path):
+    first = write_source(tmp_path / "first", cuts=[cut(), cut(), cut(None), cut(None), cut(ts=None)])
+    second = write_source(tmp_path / "second", cuts=[cut(ts="2024-03-20 10:00:00"), cut(None, order=7)])
+    ingest.fact_landing(spark, first, tmp_path / "landed")
+    files = data_files(tmp_path / "landed")
+    assert_matches_sql(ingest.fact_landing(spark, first, tmp_path / "landed"), ingest.fact_landing, first)
+    assert data_files(tmp_path / "landed") == files
+
+    ingest.fact_landing(spark, second, tmp_path / "landed")
+    assert spark.read.parquet(str(tmp_path / "landed" / "cuts")).count() == 3
+    rejects = rows(spark.read.parquet(str(tmp_path / "landed" / "quarantine" / "cuts")), "order_id", "outcome")
+    assert sorted(rejects) == [(7, "no_branch"), (100, "no_branch"), (100, "no_branch"), (100, "no_ts")]
+
+
+def test_refreshed_days_equal_the_source_and_rows_keep_their_first_stamp(spark, tmp_path):
+    def refresh(day: int, orders: list[int], of_days=(19,)) -> list[tuple]:
+        fetched = frame(spark, "cuts", [cut(order=order, ts=f"2024-03-{of_days[0]} 12:00:00") for order in orders])
+        days = [date(2024, 3, number) for number in of_days]
+        land_days(fetched.drop("loaded_at").withColumn("report_day", day_of()), str(tmp_path), days, datetime(2024, 4, day))
+        return sorted(rows(spark.read.parquet(str(tmp_path)).selectExpr("order_id", "day(loaded_at)")))
+
+    assert refresh(1, [9], of_days=[18]) == [(9, 1)]
+    assert refresh(2, [1, 2]) == [(1, 2), (2, 2), (9, 1)]
+    assert refresh(3, [1, 1, 1, 2]) == refresh(3, [1, 1, 1, 2]) == [(1, 2), (1, 3), (1, 3), (2, 2), (9, 1)]
+    assert refresh(4, [1, 1, 3]) == [(1, 2), (1, 3), (3, 4), (9, 1)]
+    assert refresh(5, [1], of_days=[19, 18]) == [(1, 2)]
+
+
 def test_ingest_quarantines_raw_fields_and_adds_only_new_records(spark, tmp_path):
     usable, unusable = [("branch_id", "1"), ("ts", "2024-03-19 14:05:00")], [("TS", "19/03/2024")]
     source = write_source(tmp_path / "source", revenue_extract=[(1, usable), (2, unusable)])

@@ -1,16 +1,18 @@
 """Batching, arrival order and restarts must not change what a stream finally holds."""
 
 import random
-import time
 from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from shortfall.jobs import all_jobs
 from shortfall.plans import ingest
 from shortfall.session import side_by_side
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.schemas import FACTS
+from shortfall.sources.tables import SourceError
 from shortfall.streaming import indicators, lines, products
 from shortfall.streaming.runner import Pace
 from tests.sample_data import awkward_tables
@@ -105,11 +107,11 @@ def test_matches_reach_into_neighbouring_months_with_both_ends_included(spark, t
 def test_a_continuous_stream_runs_until_it_is_stopped(spark, tmp_path):
     source = write_source(tmp_path / "source", cuts=[cut()])
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    started = Queue()
+    pace = Pace(interval="1 second", on_start=started.put)
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(indicators.stream_month_to_date, spark, source, tmp_path, Pace(interval="1 second"))
-        while not (spark.streams.active or job.done()):
-            time.sleep(0.1)
-        [query] = spark.streams.active
+        job = pool.submit(indicators.stream_month_to_date, spark, source, tmp_path, pace)
+        query = started.get(timeout=120)
         try:
             query.processAllAvailable()
             add_file(source, "invoice_lines", [invoice()])
@@ -126,3 +128,23 @@ def test_landed_tables_can_be_streamed(spark, small, tmp_path):
     ingest.fact_landing(spark, small, tmp_path / "landed")
     job = indicators.stream_month_to_date
     assert_matches_sql(job(spark, tmp_path / "landed", tmp_path), job, small)
+
+
+def test_a_stream_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
+    def land_and_stream(name: str, cuts: list[tuple], output: str = "stream") -> list[tuple]:
+        ingest.fact_landing(spark, write_source(tmp_path / name, cuts=cuts, invoice_lines=[invoice()]), tmp_path / "landed")
+        return rows(indicators.stream_month_to_date(spark, tmp_path / "landed", tmp_path / output), "cut_value", "revenue")
+
+    assert land_and_stream("first", [cut()]) == land_and_stream("again", [cut()]) == [("1.00", "1000.00")]
+    assert land_and_stream("late", [cut(), cut(), cut(qty=5)]) == [("7.00", "1000.00")]
+    with pytest.raises(SourceError, match="rows of cuts from 2024-03-19 on were changed or removed"):
+        land_and_stream("withdrawn", [cut(qty=5)])
+    assert land_and_stream("afresh", [cut(qty=5)], output="new stream") == [("5.00", "1000.00")]
+
+
+def test_a_starting_stream_leaves_the_callers_settings_alone(spark, small, tmp_path, monkeypatch):
+    setting, start, seen = "spark.sql.shuffle.partitions", DataStreamWriter.start, []
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: seen.append(spark.conf.get(setting)) or start(writer))
+    indicators.stream_month_to_date(spark, small, tmp_path)
+    assert seen == [spark.conf.get(setting)] == ["8"]
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == 2
