@@ -6,7 +6,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from shortfall.plans import audits, branches, estimates, history, ingest, predictions, products, reports, runs, steps
+from shortfall.plans import (
+    audits,
+    branches,
+    estimates,
+    history,
+    ingest,
+    predictions,
+    products,
+    reports,
+    restating,
+    runs,
+    steps,
+)
 from shortfall.streaming import indicators as indicator_streams
 from shortfall.streaming import lines as line_streams
 from shortfall.streaming import products as product_streams
@@ -14,7 +26,7 @@ from shortfall.streaming import products as product_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(runs, reports, ingest, history, audits, branches, products, estimates, predictions),
+    *(runs, restating, reports, ingest, history, audits, branches, products, estimates, predictions),
     *(indicator_streams, line_streams, product_streams),
     steps,
 )

@@ -2,6 +2,9 @@
 
 Every result carries `run_date`. Catching up on many dates therefore costs the same scans and joins as one date, and
 only the output grows.
+
+A *restated* run counts the rows of earlier days whenever they arrived, but those of the run date itself only if they
+were there when the run was due. It corrects the report without moving it on in time.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
-from shortfall.functions.dates import day_of
+from shortfall.functions.dates import day_of, due_at
 from shortfall.operators.detail import detail_lines, detail_report
 from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import append_total, exact_totals, movements, rounded_totals, with_texts
@@ -23,42 +26,59 @@ from shortfall.periods import month_period
 
 
 def run_indicators(
-    cuts: DataFrame, invoice_lines: DataFrame, run_dates: Sequence[date], target: Decimal = TARGET_PCT
+    cuts: DataFrame,
+    invoice_lines: DataFrame,
+    run_dates: Sequence[date],
+    target: Decimal = TARGET_PCT,
+    restated: bool = False,
 ) -> DataFrame:
     """The day's and the month's indicator of each run, with texts, from one scan of each fact."""
-    periods = run_periods(cuts.sparkSession, run_dates)
-    facts = movements(_reported(cuts, run_dates), _reported(invoice_lines, run_dates))
-    days = period_join(exact_totals(facts, "report_day", "branch_id"), F.broadcast(periods))
+    periods, marks = run_periods(cuts.sparkSession, run_dates), _marks(restated)
+    facts = movements(*(reported_facts(rows, run_dates, restated) for rows in (cuts, invoice_lines)), *marks)
+    days = _in_runs(exact_totals(facts, "report_day", "branch_id", *marks), periods, restated)
     return with_texts(append_total(rounded_totals(days, *BLOCK, "branch_id"), BLOCK, required=periods), target)
 
 
-def run_product_totals(cuts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def run_product_totals(cuts: DataFrame, run_dates: Sequence[date], restated: bool = False) -> DataFrame:
     """The day's and the month's product totals of each run: the input of both summaries and both rankings.
 
     For one run the cuts are simply added up by period. Doing so for many would count each cut once per run, so the
-    month's running totals are computed once and every run takes the latest that falls in its period.
+    month's running totals are computed once and every run takes the latest that falls in its period. Restated runs
+    each see a day differently, and cannot share them.
     """
-    cuts, periods = _reported(cuts, run_dates), F.broadcast(run_periods(cuts.sparkSession, run_dates))
-    if len(run_dates) == 1:
-        return product_cut_totals(period_join(cuts.withColumn("report_day", day_of()), periods), *BLOCK)
+    cuts, periods = reported_facts(cuts, run_dates, restated), run_periods(cuts.sparkSession, run_dates)
+    if len(run_dates) == 1 or restated:
+        return product_cut_totals(_in_runs(cuts.withColumn("report_day", day_of()), periods, restated), *BLOCK)
 
-    latest = period_join(daily_product_totals(cuts), periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
+    latest = _in_runs(daily_product_totals(cuts), periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
     of_month = {"cut_qty": "month_qty", "cut_value": "month_value", "order_count": "month_orders"}
     figures = [f"IF(period_kind = 'day', {name}, {running}) AS {name}" for name, running in of_month.items()]
     return latest.selectExpr(*BLOCK, *STOCK_KEY, *figures)
 
 
-def run_detail(cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date]) -> DataFrame:
+def run_detail(
+    cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date], restated: bool = False
+) -> DataFrame:
     """The month's order detail of each run, in report order.
 
     A line is looked up once, however many runs list it. It is repeated for them before the sort rather than after,
     because the early days of a month are in far more runs than the late ones and would overload their tasks.
     """
-    months = F.broadcast(run_periods(cuts.sparkSession, run_dates, ["month"]))
-    return detail_report(period_join(detail_lines(_reported(cuts, run_dates), *masters), months), ["run_date"])
+    lines = detail_lines(reported_facts(cuts, run_dates, restated), *masters, extra=_marks(restated))
+    return detail_report(_in_runs(lines, run_periods(cuts.sparkSession, run_dates, ["month"]), restated), ["run_date"])
 
 
-def _reported(facts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def reported_facts(facts: DataFrame, run_dates: Sequence[date], restated: bool = False) -> DataFrame:
     """The facts that any of the runs needs. The latest run of a month covers the earlier ones and every yesterday."""
     latest = {period.first_day: period for period in map(month_period, sorted(run_dates))}
-    return period_filter(facts, *latest.values())
+    needed = period_filter(facts, *latest.values())
+    return needed.withColumn("came_early", F.col("loaded_at") < due_at(day_of())) if restated else needed
+
+
+def _marks(restated: bool) -> list[str]:
+    return ["came_early"] if restated else []
+
+
+def _in_runs(rows: DataFrame, periods: DataFrame, restated: bool = False) -> DataFrame:
+    placed = period_join(rows, F.broadcast(periods))
+    return placed.where("report_day < run_date OR came_early") if restated else placed

@@ -25,11 +25,19 @@ def is_above() -> Column:
     return F.expr("status = 'above' AS is_above")
 
 
+def indicator_title() -> Column:
+    return _by_kind("Ontem", period_label("run_date"))
+
+
+def ranking_title(n: int = TOP_N) -> Column:
+    return F.concat(F.lit(f"Top {n} por Filial - "), _by_kind("Ontem", month_label(reported_day("run_date"))))
+
+
 def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFrame:
     """The printed lines of indicators with texts, in order. A block has a line for each branch and one for TOTAL."""
     return _numbered(with_branch_text(indicators, branch_labels), "is_total", "branch_id").select(
         "run_date",
-        _by_kind("Ontem", period_label("run_date")).alias("block_title"),
+        indicator_title().alias("block_title"),
         "line_no",
         "branch_id",
         F.expr("IF(is_total, branch_id, branch_text) AS branch_text"),
@@ -44,10 +52,9 @@ def indicator_display(indicators: DataFrame, branch_labels: DataFrame) -> DataFr
 
 def top_products_display(rankings: DataFrame, branch_labels: DataFrame, n: int = TOP_N) -> DataFrame:
     """The printed lines of product rankings, in order. A block has at most `n` lines for each branch."""
-    period = _by_kind("Ontem", month_label(reported_day("run_date")))
     return _numbered(with_branch_text(rankings, branch_labels), "branch_id", "top_rank").select(
         "run_date",
-        F.concat(F.lit(f"Top {n} por Filial - "), period).alias("block_title"),
+        ranking_title(n).alias("block_title"),
         "line_no",
         "branch_id",
         "branch_text",
@@ -59,7 +66,9 @@ def top_products_display(rankings: DataFrame, branch_labels: DataFrame, n: int =
     )
 
 
-def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DUE_CLOCK) -> DataFrame:
+def run_titles(
+    run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DUE_CLOCK, detail_name: str = "Analítico Corte"
+) -> DataFrame:
     """The labels, titles and export name of each `run_date`. `clock` is the time that a daily title shows."""
     yesterday, closing, start = reported_day("run_date"), is_closing("run_date"), F.lit(prefix)
     period = period_label("run_date")
@@ -74,7 +83,7 @@ def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DU
         F.concat_ws(" ", start, closed_month, date_text("run_date", "ddMMyyyy")).alias("export_name"),
         F.format_string("Sintético (Ontem %s)", date_text(yesterday)).alias("day_summary_title"),
         F.format_string("Sintético %s", period).alias("month_summary_title"),
-        F.format_string("Analítico %s", period).alias("detail_title"),
+        F.concat_ws(" ", F.lit(detail_name), period).alias("detail_title"),
     )
 
 

@@ -1,17 +1,23 @@
 """Rows that arrive after the report on their day, and what they change."""
 
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.defaults import TARGET_PCT
+from shortfall.defaults import DUE_HOUR, TARGET_PCT
 from shortfall.functions.columns import or_default, present
-from shortfall.functions.dates import cut_off, day_of, is_late, seconds_between
+from shortfall.functions.dates import cut_off, day_of, is_closing, is_late, seconds_between
 from shortfall.functions.money import line_value, money_sum, round_money
 from shortfall.functions.rates import target_status
+from shortfall.operators.bundle import reported_facts
+from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import movements
+from shortfall.operators.periods import period_join, run_periods
 from shortfall.operators.run_calendar import pending_runs
+from shortfall.operators.stock import STOCK_KEY, known_stock
 
 
 def late_rows(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -50,6 +56,53 @@ def restatements(cuts: DataFrame, invoice_lines: DataFrame, target: Decimal = TA
     )
 
 
+def report_changes(
+    cuts: DataFrame, invoice_lines: DataFrame, products: DataFrame, stock: DataFrame, run_dates: Sequence[date]
+) -> DataFrame:
+    """Old and new figures of each period and branch that late rows have changed, for those runs that were published.
+
+    Facts are added up by day and by the first run that could see them. Only those sums are matched with the runs.
+    """
+    arrival = ["report_day", "seen_from", "branch_id"]
+
+    def dated(facts: DataFrame) -> DataFrame:
+        seen_from = F.date_add(day_of(F.expr(f"loaded_at - INTERVAL {DUE_HOUR} HOURS")), 1)
+        counted = reported_facts(facts, run_dates).where(present("branch_id"))
+        return counted.withColumns({"report_day": day_of(), "seen_from": seen_from})
+
+    cut_sums = (
+        dated(cuts)
+        .groupBy(*arrival, "product_id")
+        .agg(F.count("*").alias("cuts"), F.count("order_id").alias("linked"), F.sum(line_value()).alias("value"))
+        .join(known_stock(products, stock), STOCK_KEY, "left")
+        .groupBy(*arrival)
+        .agg(F.expr("sum(cuts) AS cuts"), F.expr("sum(value) AS value"), F.expr("sum(linked * stock_rows) AS lines"))
+    )
+    revenue_sums = dated(invoice_lines).groupBy(*arrival).agg(F.sum("amount").alias("amount"))
+    sums = cut_sums.unionByName(revenue_sums, allowMissingColumns=True)
+
+    def old(name: str) -> Column:
+        return F.expr(f"IF(seen_from <= run_date, {name}, NULL)")
+
+    figures = (
+        period_join(sums, F.broadcast(run_periods(cuts.sparkSession, run_dates)))
+        .where("seen_from <= run_date OR report_day < run_date")
+        .groupBy(*BLOCK, "branch_id")
+        .agg(
+            or_default(F.expr("sum(cuts) FILTER (WHERE seen_from > run_date)")).alias("late_cuts"),
+            money_sum(old("value")).alias("old_cut"),
+            money_sum("value").alias("new_cut"),
+            money_sum(old("amount")).alias("old_revenue"),
+            money_sum("amount").alias("new_revenue"),
+            or_default(F.sum(old("lines"))).alias("old_lines"),
+            or_default(F.sum("lines")).alias("new_lines"),
+        )
+    )
+    gate = F.sum(F.expr("IF(period_kind = 'day', old_revenue, 0)")).over(Window.partitionBy("run_date"))
+    judged = figures.withColumn("was_published", is_closing("run_date") | (gate > 0))
+    return judged.where("was_published AND (late_cuts > 0 OR old_revenue != new_revenue)").drop("was_published")
+
+
 def skipped_days(invoice_lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each date in the ledger's range: whether its run was missed, or misled by invoices that came too late."""
     run_dates = (

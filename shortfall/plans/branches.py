@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.defaults import TARGET_PCT, TOP_N
 from shortfall.models.control_limits import control_limits
 from shortfall.models.mix_adjustment import mix_adjusted_rates
-from shortfall.operators import indicator, teams, trends
+from shortfall.operators import indicator, targets, teams, trends
 from shortfall.sources.schemas import FACTS
-from shortfall.sources.tables import read_tables
+from shortfall.sources.tables import conform, read_table, read_tables
 
 
 def rolling_cut_rate(
@@ -31,6 +31,20 @@ def branch_month_ranking(spark: SparkSession, source: str) -> DataFrame:
     return trends.month_ranking(indicator.branch_months(*read_tables(spark, source, *FACTS)))
 
 
+def branch_specific_targets(
+    spark: SparkSession, source: str, own_targets: DataFrame | None = None, default_target: Decimal = TARGET_PCT
+) -> DataFrame:
+    """The indicator of every day and month against each branch's dated target, and TOTAL against their mean.
+
+    `own_targets` takes the place of the source's table `branch_targets`.
+    """
+    name = "branch_targets"
+    own_targets = read_table(spark, source, name) if own_targets is None else conform(own_targets, name)
+    figures = targets.days_and_months(*read_tables(spark, source, *FACTS))
+    targeted = targets.with_branch_targets(figures, own_targets, default_target)
+    return targets.compare_with_own_targets(targeted, targets.PERIOD)
+
+
 def cut_rate_control_limits(spark: SparkSession, source: str, deviations: float = 3.0) -> DataFrame:
     """Each branch's usual daily cut rate and upper limit, and the days that lie outside its limits."""
     return control_limits(indicator.branch_days(*read_tables(spark, source, *FACTS)), deviations)

@@ -54,16 +54,17 @@ class Report:
     run_dates: Sequence[date]
     settings: ReportSettings
     with_display: bool = True
+    restated: bool = False
 
     def indicators(self) -> Datasets:
-        both = checkpoint(run_indicators(*self._pick(*FACTS), self.run_dates, self.settings.target))
+        both = checkpoint(run_indicators(*self._pick(*FACTS), self.run_dates, self.settings.target, self.restated))
         datasets = _by_period_kind("cut_indicator", both, indicator_report)
         if self.with_display:
             datasets["indicator_display"] = indicator_display(both, self.tables["branch_labels"])
         return datasets
 
     def summaries(self) -> Datasets:
-        totals, n = run_product_totals(self.tables["cuts"], self.run_dates), self.settings.top_n
+        totals, n = run_product_totals(self.tables["cuts"], self.run_dates, self.restated), self.settings.top_n
         masters = self._pick("products", "stock", "availability")
         both = checkpoint(product_summary(totals, *masters, self.settings.stock_mode))
         datasets = _by_period_kind("product_summary", both, summary_report)
@@ -73,7 +74,8 @@ class Report:
         return datasets
 
     def detail(self) -> Datasets:
-        return {"order_detail": run_detail(self.tables["cuts"], self._pick(*DETAIL_MASTERS), self.run_dates)}
+        cuts, *masters = self._pick("cuts", *DETAIL_MASTERS)
+        return {"order_detail": run_detail(cuts, masters, self.run_dates, self.restated)}
 
     def titles(self, clock: str) -> DataFrame:
         run_dates = run_periods(self.tables["cuts"].sparkSession, self.run_dates, ["day"])

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from shortfall import defaults
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import wall_clock
 from shortfall.operators import display, run_calendar
+from shortfall.operators.outline import report_outline
 from shortfall.operators.periods import period_filter, run_dates_after, run_dates_between
-from shortfall.periods import ONE_DAY, Period, month_period
+from shortfall.periods import ONE_DAY, Period, by_reported_month, month_period
 from shortfall.plans.publishing import Publication, Report, ReportSettings, control_totals, publish, report_tables
 from shortfall.session import side_by_side
 from shortfall.sources.ledger import open_run_ledger
 from shortfall.sources.partitioned import distinct_values, empty_table
-from shortfall.sources.schemas import DETAIL_MASTERS
+from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
 from shortfall.sources.storage import checkpoint, output_folder
 from shortfall.sources.tables import read_table, read_tables
 
@@ -88,9 +90,9 @@ def monitored_report_run(
 ) -> DataFrame:
     """Close, report or skip every date in the range that is due at `now` and not yet in the ledger.
 
-    Without `now`, the whole range is due. Dates enter the ledger only after their output is complete, and publishing
-    replaces, so the job may be stopped and started at any point. Returns the decisions recorded for the range, by this
-    start and by earlier ones.
+    Without `now`, the whole range is due. A backlog is published and recorded one month at a time. Dates enter the
+    ledger only after their output is complete, and publishing replaces, so the job may be stopped and started at any
+    point. Returns the decisions recorded for the range, by this start and by earlier ones.
     """
     tables = report_tables(spark, source)
     folder = output_folder(spark, output)
@@ -105,8 +107,10 @@ def monitored_report_run(
         decisions = checkpoint(run_calendar.decide(pending, invoice_lines))
         reported = distinct_values(decisions.where("run_action IN ('closing', 'daily')"), "run_date")
         log.info("%d dates are pending, %d of them to be reported", len(pending_dates), len(reported))
-        published = publish(spark, Report(tables, reported, settings), folder, display.DUE_CLOCK) if reported else None
-        ledger.append(_ledger_entries(decisions, published, now))
+        for month in by_reported_month(pending_dates):
+            due = [run_date for run_date in month if run_date in reported]
+            published = publish(spark, Report(tables, due, settings), folder, display.DUE_CLOCK) if due else None
+            ledger.append(_ledger_entries(decisions.where(F.col("run_date").isin(month)), published, now))
     recorded = ledger.read().where(present("run_action")).drop("handled_at")
     return recorded.where(F.col("run_date").between(first_date, last_date))
 
@@ -121,7 +125,8 @@ def bundle_export(
     """Export a run's two summaries and its detail as CSV, beside their titles. Returns the rows as read back."""
     tables = report_tables(spark, source, ("cuts", *DETAIL_MASTERS, "availability"))
     report = Report(tables, [run_date], settings, with_display=False)
-    titles = report.titles(display.DUE_CLOCK)
+    run_dates = run_dates_between(spark, run_date, run_date)
+    titles = display.run_titles(run_dates, settings.title_prefix, detail_name="Analítico")
     export = Publication(spark, f"{output_folder(spark, output)}/export", [run_date], "csv")
     export.write_groups(report.summaries, report.detail, lambda: {"run_titles": titles})
 
@@ -169,6 +174,21 @@ def run_titles(spark: SparkSession, source: str, prefix: str = defaults.TITLE_PR
     return display.run_titles(run_dates_after(read_table(spark, source, "cuts")), prefix)
 
 
+def report_sections(
+    spark: SparkSession,
+    source: str,
+    first_date: date = defaults.FIRST_DAY,
+    last_date: date = defaults.CALENDAR_END,
+    target: Decimal = defaults.TARGET_PCT,
+    n: int = defaults.TOP_N,
+) -> DataFrame:
+    """The outline of every run date's report: headings, the lines of each table and the notice for an empty ranking."""
+    covered = Period(month_period(first_date).first_day, last_date)
+    facts = [period_filter(rows, covered) for rows in read_tables(spark, source, *FACTS)]
+    masters = read_tables(spark, source, "products", "stock")
+    return report_outline(run_dates_between(spark, first_date, last_date), *facts, *masters, target, n)
+
+
 def _days_before(invoice_lines: DataFrame, first_run: date, last_run: date) -> DataFrame:
     return period_filter(invoice_lines, Period(first_run - ONE_DAY, last_run - ONE_DAY))
 

@@ -15,5 +15,5 @@ SELECT *,
            || strftime(run_date, ' %d%m%Y') AS export_name,
        'Sintético (Ontem ' || strftime(run_date - 1, '%d/%m/%Y') || ')' AS day_summary_title,
        'Sintético ' || period_label AS month_summary_title,
-       'Analítico ' || period_label AS detail_title
+       'Analítico Corte ' || period_label AS detail_title
 FROM labelled

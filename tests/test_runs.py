@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shortfall.operators.summary import STOCK_FIGURES
-from shortfall.plans import reports, runs
+from shortfall.plans import reports, restating, runs
 from shortfall.plans.publishing import DATASET_PERIODS
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.partitioned import PartitionedTable
@@ -17,6 +17,7 @@ from tests.support import (
     add_file,
     arrow_table,
     assert_same_table,
+    cut,
     data_files,
     invoice,
     read_in_order,
@@ -120,7 +121,6 @@ def test_monitor_publishes_once_across_stops(spark, small, tmp_path):
     assert data_files(tmp_path) == published
 
 
-@pytest.mark.exhaustive
 def test_catching_up_gives_the_same_reports_as_single_runs(spark, awkward, tmp_path):
     runs.monitored_report_run(spark, awkward, tmp_path)
     for name in DATASETS:
@@ -128,6 +128,37 @@ def test_catching_up_gives_the_same_reports_as_single_runs(spark, awkward, tmp_p
         assert_same_table(written, getattr(reports, name)(spark, awkward).toArrow())
 
 
+def test_a_stop_in_the_second_month_keeps_the_first(spark, small, tmp_path):
+    def of_february() -> set[str]:
+        return {name for name in data_files(tmp_path) if "run_date=2024-03-01" in name}
+
+    backlog = (spark, small, tmp_path, date(2024, 3, 1), date(2024, 3, 15))
+    with stopping_at(runs, "publish", when=lambda spark, report, *_: date(2024, 3, 15) in report.run_dates):
+        runs.monitored_report_run(*backlog)
+    closing = of_february()
+    assert runs.monitored_report_run(*backlog).count() == 15
+    assert closing and of_february() == closing and run_dates(tmp_path / "run_titles") == ["2024-03-01", "2024-03-15"]
+
+
+def test_restatement_republishes_changed_reports_once_and_without_the_run_dates_own_later_rows(spark, tmp_path):
+    tables, late, output = small_business(), "2024-03-25 09:00:00", tmp_path / "output"
+    tables["cuts"] += [cut(ts="2024-03-14 15:00:00", price=7, loaded_at=late), cut(ts="2024-03-15 09:00:00", price=999)]
+    tables["run_ledger"] = [(day, None, None) for day in ("2024-03-01", "2024-03-15", "2024-03-16")]
+    source = write_source(tmp_path / "source", **tables)
+    with stopping_at(PartitionedTable, "replace", when=lambda table, *_: table.path.endswith("restatements")):
+        restating.report_restatement(spark, source, output)
+    assert sorted(rows(restating.report_restatement(spark, source, output))) == [
+        ("2024-03-15", "day", "1", 1, "300.40", "307.40", "1000000.00", "1000000.00", 3, 4),
+        ("2024-03-15", "month", "1", 1, "800.40", "807.40", "1000000.00", "1000000.00", 4, 5),
+    ]
+    assert all(run_dates(output / name) == ["2024-03-15"] for name in DATASETS)
+    summary = read_in_order(output / "product_summary_month" / "run_date=2024-03-15")
+    assert str(summary["cut_value"][0]) == "507.25"
+
+    published = data_files(output)
+    assert restating.report_restatement(spark, source, output).count() == 2 and data_files(output) == published
+
+
 def test_a_date_is_due_from_eight_and_a_skip_is_final(spark, tmp_path):
     source, output = write_source(tmp_path / "source", **small_business()), tmp_path / "output"
 
