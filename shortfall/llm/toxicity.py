@@ -12,7 +12,6 @@ All counts cover every labelled text. Only the cues, their bigrams and a histogr
 all three. Scoring needs no shuffle.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -21,20 +20,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import bounded_batches, find, run_starts
+from shortfall.llm.arrays import bounded_batches, run_starts
 from shortfall.llm.corpus import lookup_table, map_texts, settle, share, text_or_empty, texts
 from shortfall.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 THRESHOLD = 0.3
 
 _OTHER = 0
-_STEM_BYTES = 4
+_STEM_BYTES = (7, 6, 5, 4)
+# Among the words that are seen equally often, a cue arises by chance in one corpus out of this many at most.
+_CAUTION = 2
 # Evidence is calibrated on a logarithmic scale that begins at this distance from that of a text without cues.
 _FAINTEST_EVIDENCE = 1e-6
 
 
 class ToxicityModel(NamedTuple):
-    cues: np.ndarray  # sorted hashes; cue i is token i + 1
+    cues: np.ndarray  # the most significant first; cue i is token i + 1
     log_ratios: np.ndarray  # previous token x token
     levels: np.ndarray  # rising levels of evidence
     chances: np.ndarray  # the share of toxic texts at each level
@@ -52,10 +53,11 @@ def train_toxicity_model(
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marks = lookup_table(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = settle(texts(docs).join(marks, "doc_id").select("text", "toxic"))
-    cues = _select_cues(examples, max_cues, min_lift)
-    ordinary, toxic = kneser_ney(_bigram_counts(examples, cues), discount)
-    model = ToxicityModel(cues, np.log(toxic / ordinary).astype(np.float32), np.zeros(1), np.zeros(1))
-    return _calibrated(model, examples)
+    cues = _needed_cues(examples, _significant_cues(examples, max_cues, min_lift))
+    counts, tokens = _without_weak_cues(_bigram_counts(examples, cues), min_lift**0.5)
+    ordinary, toxic = kneser_ney(counts, discount)
+    log_ratios = np.log(toxic / ordinary).astype(np.float32)[np.ix_(tokens, tokens)]
+    return _calibrated(ToxicityModel(cues, log_ratios, np.zeros(1), np.zeros(1)), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,10 +87,10 @@ def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
     return interpolate(counts, interpolate(continuations, shared))
 
 
-def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words in lower case, with the hashes of the whole words and of their stems."""
+def _features(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
+    """The words in lower case, and numbers for the whole words and then for ever shorter stems."""
     words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-    return words, words.hashes().view(np.int64), words.hashes(1, _STEM_BYTES).view(np.int64)
+    return words, [numbers.view(np.int64) for numbers in (words.hashes(), *map(words.stems, _STEM_BYTES))]
 
 
 def _previous(values: np.ndarray, words: Words) -> np.ndarray:
@@ -98,46 +100,75 @@ def _previous(values: np.ndarray, words: Words) -> np.ndarray:
     return previous[:-1]
 
 
+def _tokens(features: list[np.ndarray], cues: np.ndarray) -> np.ndarray:
+    """Each word's token: that of the word if it is a cue, or else of its longest stem that is one."""
+    tokens = np.full(len(features[0]), _OTHER)
+    for numbers in reversed(features):
+        cue = pc.index_in(numbers, pa.array(cues))
+        tokens[cue.is_valid().to_numpy(False)] = cue.drop_null().to_numpy() + 1
+    return tokens
+
+
 def _bigrams(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every word's bigram as an index into a flattened square of tokens, and the number of words in each text."""
-    words, whole, stems = _features(texts)
-    as_word = find(cues, whole)
-    tokens = np.where(as_word >= 0, as_word, find(cues, stems)) + 1
+    words, features = _features(texts)
+    tokens = _tokens(features, cues)
     return _previous(tokens, words) * (len(cues) + 1) + tokens, words.counts
 
 
 def _sightings(batch: pa.RecordBatch) -> list:
     """For each word and stem: the texts and the toxic texts that have it, and a bit for each word seen before it."""
-    words, whole, stems = _features(batch["text"])
-    features = np.concatenate([whole, stems])
-    order = np.argsort(features, kind="stable")
-    features, doc = features[order], np.tile(np.repeat(np.arange(len(batch)), words.counts), 2)[order]
-    contexts = np.tile(1 << (_previous(whole, words) & 63), 2)[order]
-    first_in_text, starts = run_starts(features, doc), np.flatnonzero(run_starts(features))
-    in_toxic = first_in_text & batch["toxic"].to_numpy(False)[doc]
-    seen, toxic = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (first_in_text, in_toxic))
-    return [features[starts], seen, toxic, np.bitwise_or.reduceat(contexts, starts)]
-
-
-def _select_cues(examples: DataFrame, max_cues: int, min_lift: float) -> np.ndarray:
-    """A likelihood-ratio test of every word and stem, corrected for the number tested.
+    words, features = _features(batch["text"])
+    docs, is_toxic = np.repeat(np.arange(len(batch)), words.counts), batch["toxic"].to_numpy(False)
+    contexts, parts = 1 << (_previous(features[0], words) & 63), []
+    for numbers, least_bytes in zip(features, (0, *_STEM_BYTES)):
+        long_enough = np.flatnonzero(np.diff(words.edges) >= least_bytes)
+        order = long_enough[np.argsort(numbers[long_enough], kind="stable")]
+        first_in_text, starts = run_starts(numbers[order], docs[order]), np.flatnonzero(run_starts(numbers[order]))
+        in_toxic = first_in_text & is_toxic[docs[order]]
+        seen, toxic = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (first_in_text, in_toxic))
+        parts.append([numbers[order[starts]], seen, toxic, np.bitwise_or.reduceat(contexts[order], starts)])
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _significant_cues(examples: DataFrame, max_cues: int, min_lift: float) -> np.ndarray:
+    """A likelihood-ratio test of every word and stem, corrected for the number of those seen equally often.
 
     As in Kneser-Ney smoothing, sightings after the same word count once. Otherwise every word of a much-copied toxic
     text would look significant.
     """
     sightings = map_texts(examples, _sightings, "feature bigint, seen bigint, toxic bigint, contexts bigint")
     sums = [F.sum(name).alias(name) for name in ("seen", "toxic")]
-    features = settle(sightings.groupBy("feature").agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts")))
-    seen, toxic, tested = features.agg(*sums, F.count_if(F.col("contexts") > 1)).first()
-    if not toxic or toxic == seen:
+    witnesses = F.least(F.sum("seen"), F.bit_count(F.bit_or("contexts"))).cast("int").alias("witnesses")
+    features = settle(sightings.groupBy("feature").agg(witnesses, *sums))
+    strata = np.zeros((65, 3))
+    for count, *totals in features.groupBy("witnesses").agg(*sums, F.count("*")).collect():
+        strata[count] = totals
+    seen, toxic, _ = strata.sum(axis=0).tolist()
+    if toxic in (0, seen):
         return np.empty(0, np.int64)
     usual, share = toxic / seen, F.col("toxic") / F.col("seen")
     divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     lifted = features.where(share * (1 - usual) >= min_lift * usual * (1 - share))
-    significant = lifted.withColumn("surprise", F.least("seen", "contexts") * divergence)
-    significant = significant.where(F.col("surprise") > math.log(tested + 20))
+    by_chance = F.lit(np.log(_CAUTION * (strata[:, 2] + 10)).tolist())[F.col("witnesses")]
+    significant = lifted.withColumn("surprise", F.col("witnesses") * divergence).where(F.col("surprise") > by_chance)
     best = significant.orderBy(F.desc("surprise"), F.desc("toxic"), "feature").select("feature").take(max_cues)
-    return np.sort(np.array([cue.feature for cue in best], np.int64))
+    return np.array([cue.feature for cue in best], np.int64)
+
+
+def _needed_cues(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
+    """The cues that match the most telling word of some toxic text. Others only ever keep such a word company."""
+
+    def most_telling(batch: pa.RecordBatch) -> list:
+        words, features = _features(batch["text"])
+        tokens = _tokens(features, cues)
+        places = np.flatnonzero(tokens != _OTHER)
+        docs = np.searchsorted(words.bounds, places, "right")
+        best = places[np.lexsort((tokens[places], docs))][run_starts(docs)]
+        return [np.intersect1d([numbers[best] for numbers in features], cues)]
+
+    needed = map_texts(examples.where("toxic"), most_telling, "cue bigint").distinct().toArrow()
+    return cues[np.isin(cues, needed["cue"])]
 
 
 def _bigram_counts(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
@@ -153,6 +184,19 @@ def _bigram_counts(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _without_weak_cues(counts: np.ndarray, min_lift: float) -> tuple[np.ndarray, np.ndarray]:
+    """Count cues as other words if they say little by themselves. Returns the counts, and the token of each cue.
+
+    That is the fate of a stem which owed its significance to a longer cue.
+    """
+    ordinary, toxic = counts.sum(axis=1)
+    is_weak = toxic * ordinary.sum() < min_lift * ordinary * toxic.sum()
+    tokens, merged = np.where(is_weak, _OTHER, np.arange(len(is_weak))), np.zeros_like(counts)
+    label, previous, token = counts.nonzero()
+    np.add.at(merged, (label, tokens[previous], tokens[token]), counts[label, previous, token])
+    return merged, tokens
+
+
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs, model)
 

@@ -29,11 +29,14 @@ class Words(NamedTuple):
     def spellings(self) -> pa.Array:
         return binaries(self.letters, self.edges)
 
-    def hashes(self, seed: int = 0, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of every word, or of its beginning. Words are read eight bytes at a time."""
-        padded = np.append(self.letters, np.zeros(8, np.uint8))
-        eight_bytes_at = np.ndarray(len(self.letters) + 1, "<u8", padded, strides=(1,))
-        starts, lengths = self.edges[:-1], np.diff(self.edges).clip(max=first_bytes or len(self.letters))
+    def stems(self, length: int) -> np.ndarray:
+        """The first `length` bytes of every word, seven at most, as a number that also tells the length."""
+        first_bytes = self._eight_bytes_at()[self.edges[:-1]] & _LOW_BYTES[np.diff(self.edges).clip(max=length)]
+        return first_bytes | np.uint64(length << 56)
+
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word. Words are read eight bytes at a time."""
+        eight_bytes_at, starts, lengths = self._eight_bytes_at(), self.edges[:-1], np.diff(self.edges)
         keys = scramble(np.arange(lengths.max(initial=0) // 8 + 1, dtype=np.uint64) + np.uint64((seed + 1) << 32))
 
         hashes = scramble((eight_bytes_at[starts] & _LOW_BYTES[lengths.clip(max=8)]) ^ keys[0])
@@ -44,6 +47,9 @@ class Words(NamedTuple):
         np.add.at(hashes, word, scramble(further ^ keys[place + 1]))
         return scramble(hashes + lengths.view(np.uint64))
 
+    def _eight_bytes_at(self) -> np.ndarray:
+        return np.ndarray(len(self.letters) + 1, "<u8", np.append(self.letters, np.zeros(8, np.uint8)), strides=(1,))
+
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
     """Split at the ASCII `separators`. With `lower`, A to Z become a to z and other letters stay as they are."""
