@@ -33,16 +33,17 @@ class CutBursts:
             return
         gap = f"INTERVAL {int(self.gap_hours)} HOURS"
         fragments = checkpoint(burst_fragments(cuts, self.gap_hours))
-        reaches = fragments.selectExpr("product_id AS product", f"first_ts - {gap} AS since", f"last_ts + {gap} AS until")
+        reaches = fragments.selectExpr("product_id AS owner", f"first_ts - {gap} AS since", f"last_ts + {gap} AS until")
         first_month = reaches.agg(month_key(day_of(F.min("since")))).first()[0]
         if first_month is None:
             return
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            touches = F.expr("product_id = product AND last_ts >= since AND first_ts <= until")
+            touches = F.expr("product_id = owner AND last_ts >= since AND first_ts <= until")
             return with_keys_of(fragments, ["product_id"])(stored).join(reaches, touches, "left_semi")
 
-        touched = checkpoint(self.store.read("bursts", lambda month: month >= first_month, within_reach).select(*_BURST))
+        touched = self.store.read("bursts", lambda month: month >= first_month, within_reach)
+        touched = checkpoint(touched.select(*_BURST))
         merged = merge_bursts(touched.unionByName(fragments), self.gap_hours)
         changes = merged.withColumn("sign", F.lit(1)).unionByName(touched.withColumn("sign", F.lit(-1)))
         self.store.add(delivery, bursts=changes.withColumn(MONTH, month_key(day_of("last_ts"))))

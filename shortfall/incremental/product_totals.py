@@ -41,7 +41,7 @@ class ProductMonthTotals:
         months = distinct_values(arrived, MONTH)
         counted = self.store.read("orders", lambda month: month in months, with_keys_of(arrived, _ORDER_KEY))
         marked = arrived.join(counted.withColumn("order_count", F.lit(0)), _ORDER_KEY, "left")
-        marked = checkpoint(marked.withColumns({"order_count": or_default("order_count", 1), "last_delivery": F.lit(delivery)}))
+        marked = checkpoint(marked.fillna({"order_count": 1}).withColumn("last_delivery", F.lit(delivery)))
         self.store.add(delivery, totals=_add_up(marked), orders=marked.where("order_count = 1").select(*_ORDER_KEY))
 
     def read(self) -> DataFrame:

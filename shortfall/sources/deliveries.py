@@ -64,15 +64,15 @@ class DeliveryStore:
             if folded:
                 rows = layout.add_up(earlier.unionByName(rows))
             typed = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in earlier.dtypes))
-            writer = typed.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *layout.sort_by).write.partitionBy(MONTH)
+            in_order = typed.hint("rebalance", MONTH).sortWithinPartitions(MONTH, *layout.sort_by)
             options = {"partitionOverwriteMode": "STATIC", "parquet.page.row.count.limit": _PAGE_ROWS}
-            writer.options(**options).parquet(f"{self.folder}/{name}/{new_part}", mode="overwrite")
+            in_order.write.options(**options).parquet(f"{self.folder}/{name}/{new_part}", "overwrite", MONTH)
 
         side_by_side(self.spark, write, self.layouts)
         storage.write_note(self.spark, f"{self.folder}/applied/{delivery}")
 
     def read(self, name: str, in_month: Callable[[str], bool] = bool, narrow: Step = _unchanged) -> DataFrame:
-        """A table's current rows in the months that `in_month` accepts. `narrow` picks keys before they are added up."""
+        """A table's rows in the months that `in_month` accepts. `narrow` picks keys before changes are added up."""
         return self.layouts[name].add_up(narrow(self._read_parts(name, _parts(self._count()), in_month)))
 
     def _count(self) -> int:

@@ -91,6 +91,6 @@ class Stream:
                 storage.write_note(self._session, note, " ".join(now))
             if since := set(now) - set(storage.read_note(self._session, note).split()):
                 raise SourceError(
-                    f"rows of {name} from {min(since).split('_')[0]} on were changed or removed after this stream began;"
-                    " start it again with a new output folder"
+                    f"rows of {name} from {min(since).split('_')[0]} on were changed or removed after this stream"
+                    " began; start it again with a new output folder"
                 )

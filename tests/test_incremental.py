@@ -42,7 +42,8 @@ def test_one_late_cut_reads_and_writes_a_small_part_of_a_large_state(spark, tmp_
     state = kind(spark, str(tmp_path), *(masters if kind is MonthlyRankings else []))
 
     def merge(delivery: int, cuts) -> None:
-        state.merge(delivery, order_line_events(cuts, frame(spark, "invoice_lines", [])) if kind is DeliveryMatches else cuts)
+        events = order_line_events(cuts, frame(spark, "invoice_lines", []))
+        state.merge(delivery, events if kind is DeliveryMatches else cuts)
 
     merge(0, history)
     late, files = frame(spark, "cuts", [cut(*history.first()[:3], "2024-03-01 01:00:00")]), data_files(tmp_path)
@@ -58,7 +59,8 @@ def test_folding_keeps_the_sums_and_few_parts_even_when_it_is_stopped(spark, tmp
     def add_up(changes):
         return changes.groupBy("report_month", "key").agg(F.sum("value").alias("value"))
 
-    store = DeliveryStore(spark, str(tmp_path), sums=Layout("report_month string, key int, value bigint", ["key"], add_up))
+    layout = Layout("report_month string, key int, value bigint", ["key"], add_up)
+    store = DeliveryStore(spark, str(tmp_path), sums=layout)
     for delivery in range(1, 11):
         changes = spark.sql(f"SELECT '2024-03' AS report_month, {delivery % 2} AS key, {delivery} AS value")
         changes = changes.where("value != 4")
@@ -79,7 +81,7 @@ def test_lists_follow_gains_and_losses_delivery_by_delivery(spark, tmp_path):
     rankings = MonthlyRankings(spark, str(tmp_path), products, stock, n=2)
     for delivery, size in enumerate([25, 5, 5, 5]):
         changes = [(chance.choice("1234"), chance.randrange(6), chance.randint(-4, 4)) for _ in range(size)]
-        rankings.merge(delivery, frame(spark, "cuts", [cut(branch, product, qty=qty) for branch, product, qty in changes]))
+        rankings.merge(delivery, frame(spark, "cuts", [cut(*key, qty=qty) for *key, qty in changes]))
         for branch, product, qty in changes:
             totals[branch, product] += qty
         ranked = sorted(totals, key=lambda key: (-totals[key], key))

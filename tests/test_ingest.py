@@ -92,7 +92,8 @@ def test_refreshed_days_equal_the_source_and_rows_keep_their_first_stamp(spark,
     def refresh(day: int, orders: list[int], of_days=(19,)) -> list[tuple]:
         fetched = frame(spark, "cuts", [cut(order=order, ts=f"2024-03-{of_days[0]} 12:00:00") for order in orders])
         days = [date(2024, 3, number) for number in of_days]
-        land_days(fetched.drop("loaded_at").withColumn("report_day", day_of()), str(tmp_path), days, datetime(2024, 4, day))
+        dated = fetched.drop("loaded_at").withColumn("report_day", day_of())
+        land_days(dated, str(tmp_path), days, datetime(2024, 4, day))
         return sorted(rows(spark.read.parquet(str(tmp_path)).selectExpr("order_id", "day(loaded_at)")))
 
     assert refresh(1, [9], of_days=[18]) == [(9, 1)]

@@ -132,8 +132,9 @@ def test_landed_tables_can_be_streamed(spark, small, tmp_path):
 
 def test_a_stream_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
     def land_and_stream(name: str, cuts: list[tuple], output: str = "stream") -> list[tuple]:
-        ingest.fact_landing(spark, write_source(tmp_path / name, cuts=cuts, invoice_lines=[invoice()]), tmp_path / "landed")
-        return rows(indicators.stream_month_to_date(spark, tmp_path / "landed", tmp_path / output), "cut_value", "revenue")
+        landed = tmp_path / "landed"
+        ingest.fact_landing(spark, write_source(tmp_path / name, cuts=cuts, invoice_lines=[invoice()]), landed)
+        return rows(indicators.stream_month_to_date(spark, landed, tmp_path / output), "cut_value", "revenue")
 
     assert land_and_stream("first", [cut()]) == land_and_stream("again", [cut()]) == [("1.00", "1000.00")]
     assert land_and_stream("late", [cut(), cut(), cut(qty=5)]) == [("7.00", "1000.00")]

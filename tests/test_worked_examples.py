@@ -52,21 +52,37 @@ EXAMPLES = {
             ]
         },
         [
-            ("2024-02-29", on("02-29", "08:00:00"), "2024-02-28", "0.00", False, "skip", "2024-02-01", "2024-02-29", None),
+            (
+                *("2024-02-29", on("02-29", "08:00:00"), "2024-02-28", "0.00", False),
+                *("skip", "2024-02-01", "2024-02-29", None),
+            ),
             (
                 *("2024-03-01", on("03-01", "08:00:00"), "2024-02-29", "0.00", False),
                 *("closing", "2024-02-01", "2024-02-29", "2024-02"),
             ),
-            ("2024-03-02", on("03-02", "08:00:00"), "2024-03-01", "0.01", True, "daily", "2024-03-01", "2024-03-02", None),
+            (
+                *("2024-03-02", on("03-02", "08:00:00"), "2024-03-01", "0.01", True),
+                *("daily", "2024-03-01", "2024-03-02", None),
+            ),
         ],
         {"first_date": date(2024, 2, 29), "last_date": date(2024, 3, 2)},
     ),
     # Needs of 7 at 1 and of 4 at 10 and at 2; surpluses of 9 at 3 and of 5 at 4.
     "stock_transfer_plan": Example(
         {
-            "cuts": [cut("1", qty=7), cut("2", qty=5), cut("10", qty=4), cut("3", qty=-6), cut("4", order=None), cut("5")],
+            "cuts": [
+                cut("1", qty=7),
+                cut("2", qty=5),
+                cut("10", qty=4),
+                cut("3", qty=-6),
+                cut("4", order=None),
+                cut("5"),
+            ],
             "availability": [
-                *((branch, 1, "V", qty) for branch, qty in {"1": -3, "2": 1, "10": 0, "3": 9, "4": 5, "5": None}.items()),
+                *(
+                    (branch, 1, "V", qty)
+                    for branch, qty in {"1": -3, "2": 1, "10": 0, "3": 9, "4": 5, "5": None}.items()
+                ),
                 ("6", 1, "T", 50),
             ],
         },
@@ -121,7 +137,9 @@ EXAMPLES = {
     "cut_stock_cover": Example(
         {
             "cuts": [*(cut(product=product, qty=5) for product in range(1, 6)), cut(product=6, qty=0)],
-            "stock": [("1", product, 0, blocked, 0) for product, blocked in [(2, 9), (3, None), (4, 1), (4, 2), (5, 1)]],
+            "stock": [
+                ("1", product, 0, blocked, 0) for product, blocked in [(2, 9), (3, None), (4, 1), (4, 2), (5, 1)]
+            ],
             "availability": [("1", 1, "V", 9), ("1", 2, "T", 9), ("1", 3, "V", 5), ("1", 4, "V", 3), ("1", 5, "V", 3)],
         },
         [
@@ -220,7 +238,10 @@ EXAMPLES = {
     ),
     # 0.012 + 0.004 + 5 in all. Product 1 has two stock rows, and each of its lines rounds to nothing.
     "report_tie_out": Example(
-        {"cuts": [*[cut(price="0.004")] * 3, cut(product=2, price="0.004"), cut(order=None, price=5)], **stocked(1, 1, 2)},
+        {
+            "cuts": [*[cut(price="0.004")] * 3, cut(product=2, price="0.004"), cut(order=None, price=5)],
+            **stocked(1, 1, 2),
+        },
         [("2024-03", "1", "5.02", "5.00", "0.02", "0.01", "0.00", "0.01")],
     ),
     "rolling_cut_rate": Example(
@@ -278,7 +299,13 @@ EXAMPLES = {
     ),
     "stream_order_detail": Example(
         {
-            "cuts": [cut(price="0.125"), cut(product=2, order=101, qty=None), cut(order=None), cut("2"), cut(product=3)],
+            "cuts": [
+                cut(price="0.125"),
+                cut(product=2, order=101, qty=None),
+                cut(order=None),
+                cut("2"),
+                cut(product=3),
+            ],
             "order_headers": [(100, "1", "F", 7, 70), (101, "2", "L", 7, 70)],
             "supervisors": [(7, "joão")],
             **stocked(1, 1, 2),
@@ -322,12 +349,19 @@ EXAMPLES = {
     ),
     "top_reps_per_supervisor": Example(
         {
-            "cuts": [cut(order=order, price=value) for order, value in [(1, 1), (1, 1), (2, 1), (3, 3), (4, 2), (5, 9)]],
-            "order_headers": [(order, "1", "F", 7, rep) for order, rep in {1: 71, 2: 71, 3: 70, 4: 72, 5: None}.items()],
+            "cuts": [
+                cut(order=order, price=value) for order, value in [(1, 1), (1, 1), (2, 1), (3, 3), (4, 2), (5, 9)]
+            ],
+            "order_headers": [
+                (order, "1", "F", 7, rep) for order, rep in {1: 71, 2: 71, 3: 70, 4: 72, 5: None}.items()
+            ],
             "supervisors": [(7, "eva ")],
             "reps": [(71, "Ana")],
         },
-        [("2024-03", 7, 1, 70, "7 - EVA ", "70 - ", 1, "3.00"), ("2024-03", 7, 2, 71, "7 - EVA ", "71 - Ana", 2, "3.00")],
+        [
+            ("2024-03", 7, 1, 70, "7 - EVA ", "70 - ", 1, "3.00"),
+            ("2024-03", 7, 2, 71, "7 - EVA ", "71 - Ana", 2, "3.00"),
+        ],
         {"n": 2},
     ),
     # One order at two branches still is one order, and two half cents make one cent and not two.
@@ -359,7 +393,14 @@ EXAMPLES = {
     ),
     "excluded_cuts": Example(
         {
-            "cuts": [cut(), cut(None, ts=None), cut(None, 9), cut("1", 9, None), cut("1", None, qty=None), *[cut("01")] * 2],
+            "cuts": [
+                cut(),
+                cut(None, ts=None),
+                cut(None, 9),
+                cut("1", 9, None),
+                cut("1", None, qty=None),
+                *[cut("01")] * 2,
+            ],
             **stocked(1, 1),
         },
         [
@@ -388,7 +429,14 @@ EXAMPLES = {
         ],
     ),
     "shortage_episodes": Example(
-        {"cuts": [cut(ts=on("02-28")), cut(ts=on("03-02")), cut(order=None, ts=on("03-02")), cut(ts=on("03-06"), qty=None)]},
+        {
+            "cuts": [
+                cut(ts=on("02-28")),
+                cut(ts=on("03-02")),
+                cut(order=None, ts=on("03-02")),
+                cut(ts=on("03-06"), qty=None),
+            ],
+        },
         [
             ("1", 1, "2024-02-28", "2024-03-02", 2, 1, "3.000", "3.00"),
             ("1", 1, "2024-03-06", "2024-03-06", 1, 1, "0.000", "0.00"),
@@ -397,7 +445,10 @@ EXAMPLES = {
     # Branch 1 cut 12 and may cut 3. Branch 2 is exactly on target.
     "target_gap_products": Example(
         {
-            "cuts": [*(cut(product=p, price=value) for p, value in {4: 7, 3: 2, 2: 2, None: 1}.items()), cut("2", price=3)],
+            "cuts": [
+                *(cut(product=p, price=value) for p, value in {4: 7, 3: 2, 2: 2, None: 1}.items()),
+                cut("2", price=3),
+            ],
             "invoice_lines": [invoice(branch, amount=10_000) for branch in "12"],
         },
         [("2024-03", "1", 1, 4, "7.00", "7.00", "9.00"), ("2024-03", "1", 2, 2, "2.00", "9.00", "9.00")],
