@@ -112,9 +112,11 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
     coded = words.spellings().dictionary_encode()
     item, start = expand(np.maximum(words.counts - window + 1, words.counts > 0))
     places = (words.bounds[item] + start)[:, None] + np.arange(window)
-    terms = np.where(places < words.bounds[item + 1, None], coded.indices.to_numpy().take(places, mode="clip"), _NO_TERM)
+    terms = coded.indices.to_numpy().take(places, mode="clip")
+    terms[places >= words.bounds[item + 1, None]] = _NO_TERM
     _, distinct = np.unique(np.column_stack([item, terms]), axis=0, return_index=True)
-    return _Phrases(coded.dictionary, terms[distinct], items["item"].combine_chunks().take(item[distinct]), start[distinct])
+    names = items["item"].combine_chunks().take(item[distinct])
+    return _Phrases(coded.dictionary, terms[distinct], names, start[distinct])
 
 
 def _search(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
@@ -131,7 +133,8 @@ def _search(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
                     origin = np.append(0, ends)[doc]
                     item = [phrases.items.take(phrase), phrases.item_starts[phrase]]
                     span = [start - origin, end - origin, end - start == lengths[phrase]]
-                    yield pa.record_batch([documents.values.take(doc), *item, *span], schema=schema).filter(end <= ends[doc])
+                    matches = pa.record_batch([documents.values.take(doc), *item, *span], schema=schema)
+                    yield matches.filter(end <= ends[doc])
 
     return index.select("documents", "terms", "counts", "positions").mapInArrow(search, _MATCH)
 

@@ -177,7 +177,8 @@ def _bigram_counts(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
 
     def count(batch: pa.RecordBatch) -> list:
         bigrams, lengths = _bigrams(batch["text"], cues)
-        return list(np.unique(np.repeat(batch["toxic"].to_numpy(False), lengths) * square + bigrams, return_counts=True))
+        is_toxic = np.repeat(batch["toxic"].to_numpy(False), lengths)
+        return list(np.unique(is_toxic * square + bigrams, return_counts=True))
 
     cells, sums = map_texts(examples, count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow().columns
     counts.flat[cells.to_numpy()] = sums.to_numpy()

@@ -19,7 +19,7 @@ def sample(seed: int, count: int, longest: int) -> list[tuple]:
     chance = random.Random(seed)
 
     def text() -> str:
-        words = chance.choices(["a", "A", "b", "é", "É", "7", "rare"], [9, 3, 9, 4, 2, 2, 1], k=chance.randint(0, longest))
+        words = chance.choices("a A b é É 7 rare".split(), [9, 3, 9, 4, 2, 2, 1], k=chance.randint(0, longest))
         return "".join(chance.choice([" ", ", ", "_", "\n"]) + word for word in words)[1:]
 
     return [(number, text()) for number in range(count)]

@@ -22,7 +22,9 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark, monkeypatch, all
 
 def test_a_hot_group_is_judged_in_parts_without_python(spread_spark, monkeypatch, capsys):
     monkeypatch.setattr(exact_dedup, "PART_ROWS", 50)
-    docs = spread_spark.range(6000, numPartitions=6).selectExpr("id AS doc_id", "IF(id % 3 = 1, 'hot', string(id)) AS text")
+    docs = spread_spark.range(6000, numPartitions=6).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 1, 'hot', string(id)) AS text"
+    )
     result = exact_dedup.exact_duplicates(docs)
     result.explain()
     assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow", "Pandas"))

@@ -121,7 +121,8 @@ def test_a_filter_returns_the_other_rows_unchanged(results, stage, dropped):
         (jobs.near_copy_groups, ["n_shingles", "component_id"], (0, 1), (329_996, 4), [(26, 5)] * 2),
         (jobs.document_languages, ["lang_pred", "score"], ("und", 0), ("xx", 1), [("xx", 1)] * 2),
         (jobs.repeated_lines, ["n_lines", "n_removed"], (1, 0), (1, 0), [(1, 0)] * 2),
-        (jobs.exact_copies, ["keep_id", "group_size", "kept"], (3, 4, False), (4, 1, True), [(5, 3, False), (5, 3, True)]),
+        (jobs.exact_copies, ["keep_id", "group_size"], (3, 4), (4, 1), [(5, 3)] * 2),
+        (jobs.exact_copies, ["kept"], (False,), (True,), [(False,), (True,)]),
         (jobs.curve_shards, ["size"], (1,), (len(LONG) + 1,), [(len(TWICE) + 1,)] * 2),
         (jobs.benchmark_overlap, ["n_words", "contaminated"], (0, False), (330_000, False), [(30, False)] * 2),
         (jobs.secret_spans, ["spans"], ("",), ("",), [("",)] * 2),
