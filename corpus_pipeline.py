@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the one before wrote as Parquet below `output`, a new folder."""
+    """Apply the stages to `documents`, each reading what the one before wrote below `output`, a new folder."""
     folder, docs = output_folder(spark, output), jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
