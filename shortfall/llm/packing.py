@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from shortfall.llm.arrays import binaries, bounded_batches, bounds_of, expand, flat_bytes
 from shortfall.llm.corpus import arrow_schema, block_count, doc_key, texts
 from shortfall.llm.tokenizing import BatchEncoder
+from shortfall.operators.skew import shuffle_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PIECES = "group bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "group int, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint"
 _SEQUENCES = "sequence_id bigint, input_ids array<int>, doc_ids array<bigint>, lengths array<bigint>"
 # Batches of text whose distinct words are tokenised together.
@@ -58,8 +59,9 @@ def pack_documents(
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield pa.record_batch(_cut(batch, ended, np.diff(bounds) + 1, capacity), schema=schema)
 
-    group = F.pmod(F.xxhash64(F.lit(seed), doc_key()), F.lit(block_count(docs, group_bytes)))
-    pieces = texts(docs, group.alias("group")).mapInArrow(tokenize, _PIECES)
+    groups = block_count(docs, group_bytes)
+    dealt = texts(docs, F.pmod(F.xxhash64(F.lit(seed), doc_key()), F.lit(groups)).cast("int").alias("group"))
+    pieces = dealt.mapInArrow(tokenize, _PIECES).repartitionById(min(groups, shuffle_partitions(docs)), "group")
     return pieces.groupBy("group").applyInArrow(lambda group: _place(group, capacity), _PLACED).drop("group")
 
 

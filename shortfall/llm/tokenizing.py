@@ -12,12 +12,17 @@ from shortfall.llm.arrays import binaries, bounded_slices, bounds_of, flat_bytes
 _CALL_BYTES = 1 << 17
 _WORDS_PER_STRING = 64
 
+_IS_SPACE_OR_STOP = bytes(code in b" \n.,;:!?" for code in range(256))
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+# The second last bytes of the white space characters beyond ASCII.
+_MAY_END_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+
 
 class BatchEncoder:
     """Wraps a tokenizer given as JSON.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. Its texts are therefore cut
-    there, and each distinct word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the end of a word. Its texts are therefore cut there, and each distinct
+    word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -72,13 +77,14 @@ def _token_bytes(settings: dict) -> np.ndarray | None:
 
 
 def _may_cut(data: np.ndarray) -> np.ndarray:
-    """For every place in UTF-8 text, the end included: is there a space, after a character that is surely visible?"""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, second_last = data[spaces - 1], data[spaces - 2]
-    # The second last bytes of the white space characters beyond ASCII.
-    maybe_blank = (last >= 0x80) & np.isin(second_last, [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+    """For every place in UTF-8 text, the end included: does the byte-level split pattern surely end a word there?"""
+    places = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(_IS_SPACE_OR_STOP), bool)) + 2
+    here, last, second_last = data[places], data[places - 1], data[places - 2]
+    after_visible = (last > ord(" ")) & ((last < 0x80) | ~_MAY_END_BLANK[second_last])
     allowed = np.zeros(len(data) + 1, bool)
-    allowed[spaces] = (last > ord(" ")) & ~maybe_blank
+    allowed[places] = np.where(here <= ord(" "), after_visible, _IS_LETTER[last])
+    new_lines = places[after_visible & (here == ord("\n"))] + 1
+    allowed[new_lines[_IS_LETTER[data.take(new_lines, mode="clip")]]] = True
     return allowed
 
 
