@@ -52,7 +52,10 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Narrow rows to be joined to texts. They are broadcast if a count shows them to be few, else shuffled."""
+    """Narrow rows to be joined to wide ones. They are broadcast if a count shows them to be few.
+
+    Otherwise both sides of the join are shuffled afresh, which lets Spark split a hot key.
+    """
     settled = settle(rows)
     return broadcast_if_small(settled, settled.count())
 

@@ -1,7 +1,7 @@
 """Exact Jaccard self-join on word shingles, and the groups of near copies that it gives.
 
 1. Every shingle set gets a hashed bitmap signature. Of equal sets only one, the *representative*, goes on.
-2. Two similar sets must share one of their first few shingles in any fixed order, so documents are put into *pools* by
+2. Two similar sets must share several of their first shingles in any fixed order, so documents are put into *pools* by
    those. The order puts frequent shingles last, which keeps boilerplate from making pools.
 3. A pool is cut into *tiles* by bands of set size. In a tile, the bits in which two signatures differ bound the overlap
    from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
@@ -23,7 +23,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.arrays import find, run_starts
@@ -34,8 +34,13 @@ from shortfall.operators.components import connected_components
 
 _FREQUENCY_CELLS = 1 << 21
 _LEAST_BITS_PER_SHINGLE = 4
-_SIGNATURES = "doc_id bigint, doc_key struct<id_rank: bigint, text_hash: bigint>, n_shingles bigint, fingerprint binary, bitmap binary"
-_PROPOSALS = "seeker bigint, member bigint, has_more boolean"
+# Prefixes are longer than they have to be by this part of the overlap that a link needs.
+_MARGIN = Fraction(1, 25)
+_SIGNED = """
+    doc_id bigint, doc_key struct<id_rank: bigint, text_hash: bigint>, n_shingles bigint, fingerprint binary,
+    bitmap binary, repeated_cells array<int>
+"""
+_PROPOSALS = "pool bigint, seeker bigint, member bigint, has_more boolean"
 
 
 @dataclass(frozen=True)
@@ -50,37 +55,34 @@ class Similarity:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
 
     @property
-    def ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**4)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `doc_key`."""
-    rows, signatures = _sign(docs, similarity)
-    members = _pools(docs, signatures, similarity)
+    rows, members = _prepare(docs, similarity)
 
     # Comparing everyone with the first of each pool and band already connects most near copies.
-    firsts = members.groupBy("pool", "band").agg(F.min("doc_id").alias("doc_id"))
-    links = settle(_verify(docs, _propose(firsts, members, signatures, similarity), similarity).select("left", "right"))
-    components = connected_components(links).toDF("doc_id", "component")
+    firsts = members.groupBy("pool", "band").agg(F.min("record").alias("record"))
+    links = settle(_verify(docs, _propose(firsts, members, similarity), similarity).select("left", "right"))
+    components = lookup_table(connected_components(links))
 
     # What is left are the pairs across components. Each has an end outside the largest component of its pool, and only
     # those ends seek. They try their best few partners first, and more only if those did not connect them to the rest.
-    partners = 4
+    partners = 16
     while True:
-        labelled = signatures.drop("component").join(components, "doc_id", "left")
-        signatures = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-        proposals = _propose(_outsiders(members, signatures), members, signatures, similarity, partners)
+        members = _in_mixed_pools(members, components)
+        proposals = _propose(members.where("record.component <> largest"), members, similarity, partners)
         if proposals.isEmpty():
             break
-        found = settle(_verify(docs, proposals, similarity).select("left", "right"))
-        if not found.isEmpty():
-            components = connected_components(components.union(found)).toDF("doc_id", "component")
-        unfinished = proposals.where("has_more").select(F.col("seeker").alias("doc_id"))
-        if unfinished.isEmpty():
+        links = settle(_verify(docs, proposals, similarity).select("left", "right"))
+        if not links.isEmpty():
+            components = lookup_table(connected_components(components.union(links)))
+        open_pools = proposals.where("has_more").select("pool")
+        if open_pools.isEmpty():
             break
-        open_pools = members.join(unfinished, "doc_id", "left_semi").select("pool").distinct()
-        members, partners = settle(members.join(open_pools, "pool", "left_semi")), partners * 16
+        members, partners = members.join(open_pools, "pool", "left_semi"), partners * 16
 
     grouped = rows.join(components.toDF("representative", "component"), "representative", "left")
     component_id = F.coalesce("component", "representative").alias("component_id")
@@ -93,9 +95,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     Links are `left` < `right`, the representatives' ids, with the sizes `intersection` and `union`. The membership is
     `doc_id` and `representative`. Unlike `near_duplicate_groups`, this is quadratic in a group of distinct near copies.
     """
-    rows, signatures = _sign(docs, similarity)
-    members = _pools(docs, signatures, similarity)
-    links = _verify(docs, _propose(members, members, signatures, similarity), similarity)
+    rows, members = _prepare(docs, similarity)
+    links = _verify(docs, _propose(members, members, similarity), similarity)
     return links, rows.select("doc_id", "representative")
 
 
@@ -139,89 +140,107 @@ def fold(bitmaps: list[bytes], length: int) -> np.ndarray:
     return np.array([np.bitwise_xor.reduce(parts) for parts in halves])
 
 
-def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row with its `representative`, and the signatures of the representatives of sets that are not empty."""
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row with its `representative`; and the `pool`, `band` and `record` of each member of a pool.
 
-    def sign(batch: pa.RecordBatch) -> list:
-        sets = shingle_sets(batch["text"], similarity.shingle_words)
-        described = ([describe(shingles) for shingles in sets] for describe in (len, xxhash.xxh3_128_digest, bitmap))
-        return [batch["doc_id"], batch["doc_key"], *described]
+    Any two similar representatives share a pool, in the same band or in neighbouring ones.
+    """
+    signed = settle(_sign(docs, similarity))
+    sets = signed.where("n_shingles > 0").groupBy("fingerprint")
+    copied = sets.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("rows")).where("rows > 1")
+    rows = signed.join(lookup_table(copied), "fingerprint", "left")
+    rows = rows.withColumn("representative", F.coalesce("least_id", "doc_id"))
 
-    signed = settle(map_texts(texts(docs, doc_key().alias("doc_key")), sign, _SIGNATURES))
-    sets = settle(
-        signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("fingerprint", "n_shingles", "bitmap")
-        .agg(F.min("doc_id").alias("least_id"))
-    )
-    rows = signed.join(sets.select("fingerprint", "least_id"), "fingerprint", "left")
-    return (
-        rows.selectExpr("doc_id", "doc_key", "n_shingles", "coalesce(least_id, doc_id) AS representative"),
-        sets.selectExpr("least_id AS doc_id", "least_id AS component", "n_shingles", "bitmap"),
-    )
+    # A band is a little wider than the largest ratio of two similar sizes, so that rounding cannot matter.
+    band = F.floor(F.log("n_shingles") / math.log(1.001 / similarity.ratio)).alias("band")
+    record = F.struct("doc_id", F.col("doc_id").alias("component"), "n_shingles", "bitmap").alias("record")
+    pools = lookup_table(_pools(docs, _frequencies(signed), similarity))
+    representatives = rows.where("doc_id = representative AND n_shingles > 0")
+    members = representatives.join(pools, "doc_id").select("pool", band, record).distinct()
+    return rows.select("doc_id", "doc_key", "n_shingles", "representative"), settle(members)
 
 
-def _frequencies(docs: DataFrame, similarity: Similarity) -> np.ndarray:
-    """How common the shingles in each hash cell are, going by how often documents of one batch share them.
+def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's signature. The first row of a batch also has the hash cells of the batch's repeated shingles."""
 
-    The table only orders shingles. Whatever it holds, the join finds the same pairs.
-    """
+    def sign(batch: pa.RecordBatch) -> list:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        described = ([describe(shingles) for shingles in sets] for describe in (len, xxhash.xxh3_128_digest, bitmap))
+        shingles = np.sort(np.concatenate(sets))
+        cells = (shingles[~run_starts(shingles)] % _FREQUENCY_CELLS).astype(np.int32)
+        return [batch["doc_id"], batch["doc_key"], *described, [cells] + [None] * (len(sets) - 1)]
 
-    def count(batch: pa.RecordBatch) -> list:
-        shingles = np.sort(np.concatenate(shingle_sets(batch["text"], similarity.shingle_words)))
-        return list(np.unique(shingles[~run_starts(shingles)].view(np.int64) % _FREQUENCY_CELLS, return_counts=True))
+    return map_texts(texts(docs, doc_key().alias("doc_key")), sign, _SIGNED)
 
-    totals = map_texts(texts(docs), count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells, levels = totals.selectExpr("int(cell)", "tinyint(log2(n) * 2 + 1)").toArrow().columns
+
+def _frequencies(signed: DataFrame) -> np.ndarray:
+    """How common the shingles in each hash cell are. This only orders shingles; any order gives the same pairs."""
+    totals = signed.select(F.explode("repeated_cells").alias("cell")).groupBy("cell").count()
+    cells, levels = totals.selectExpr("cell", "tinyint(log2(count) * 2 + 1)").toArrow().columns
     table = np.zeros(_FREQUENCY_CELLS, np.int8)
     table[cells.to_numpy()] = levels.to_numpy()
     return table
 
 
-def _pools(docs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """`pool`, `band` and `doc_id`, such that any two similar representatives share a pool, in the same or next band.
+def _pools(docs: DataFrame, frequencies: np.ndarray, similarity: Similarity) -> DataFrame:
+    """`pool` and `doc_id`, such that any two similar documents share a pool.
 
     A pool is named by the least document that has one of the shingles, so that documents which share a long passage
-    meet once and not once for each of its shingles.
+    meet once and not once for each of its shingles. With prefixes that are k longer than needed, similar documents
+    share k shingles of them (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). A document with fewer
+    shared ones has no partner, and any other may ignore fewer than half of k, which rids it of chance meetings.
     """
-    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, similarity))
-    above, below = similarity.ratio
+    shared_frequencies = docs.sparkSession.sparkContext.broadcast(frequencies)
+    above, below = similarity.ratio.as_integer_ratio()
+
+    def margin(sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * above * _MARGIN.numerator // (below * _MARGIN.denominator))
 
     def prefixes(batch: pa.RecordBatch) -> list:
-        rarest = []
-        for shingles in shingle_sets(batch["text"], similarity.shingle_words):
-            shingles = shingles.view(np.int64)
-            order = np.argsort(frequencies.value[shingles % _FREQUENCY_CELLS], kind="stable")
-            rarest.append(shingles[order[: len(shingles) * (below - above) // below + 1]])
-        return [np.concatenate(rarest), np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in rarest])]
-
-    postings = map_texts(texts(docs).where("doc_id IS NOT NULL"), prefixes, "shingle bigint, doc_id bigint")
-    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pool"), F.max("doc_id").alias("last"))
-    shared = settle(holders.where("pool < last").select("shingle", "pool"))
-    # A band is a little wider than the largest ratio of two similar sizes, so that rounding cannot matter.
-    band = F.floor(F.log("n_shingles") / math.log(1.001 * below / above)).alias("band")
-    pooled = postings.join(shared, "shingle").select("pool", "doc_id").distinct()
-    return settle(pooled.join(signatures, "doc_id").select("pool", band, "doc_id"))
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], similarity.shingle_words)]
+        sizes = np.array([len(shingles) for shingles in sets])
+        lengths = sizes * (below - above) // below + margin(sizes)
+        rarest = [
+            shingles[np.argsort(shared_frequencies.value[shingles % _FREQUENCY_CELLS], kind="stable")[:length]]
+            for shingles, length in zip(sets, lengths)
+        ]
+        of_smallest_partner = margin(-(-sizes * above // below))
+        return [np.concatenate(rarest), *(np.repeat(own, lengths) for own in (batch["doc_id"], of_smallest_partner))]
+
+    postings = map_texts(texts(docs).where("doc_id IS NOT NULL"), prefixes, "shingle bigint, doc_id bigint, needed int")
+    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pool"), F.count("*").alias("holders"))
+    shared = settle(holders.where("holders > 1").select("shingle", "pool"))
+    own = Window.partitionBy("doc_id", "needed")
+    weakest_first = own.orderBy("count", F.desc("pool"))
+    return (
+        postings.join(shared, "shingle")
+        .groupBy("doc_id", "needed", "pool")
+        .count()
+        .withColumns({"in_all": F.sum("count").over(own), "so_far": F.sum("count").over(weakest_first)})
+        .where("in_all >= needed AND 2 * so_far >= needed")
+        .select("pool", "doc_id")
+    )
 
 
-def _outsiders(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """The members that are not in the largest component of their pool."""
-    members = members.join(signatures.select("doc_id", "component"), "doc_id")
-    sizes = members.groupBy("pool", "component").count()
-    largest = sizes.groupBy("pool").agg(F.max(F.struct("count", "component")).component.alias("largest"))
-    return settle(members.join(largest.hint("rebalance"), "pool").where("component <> largest"))
+def _in_mixed_pools(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of pools that have several components, with their own `component` and their pool's `largest`."""
+    labelled = members.join(components, F.col("record.doc_id") == F.col("node"), "left")
+    record = F.col("record").withField("component", F.coalesce("component", "record.doc_id"))
+    members = labelled.select("pool", "band", record.alias("record"))
+    sizes = members.groupBy("pool", "record.component").count().groupBy("pool")
+    pools = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("components"))
+    return settle(members.join(lookup_table(pools.where("components > 1").drop("components")), "pool"))
 
 
-def _propose(
-    seekers: DataFrame, members: DataFrame, signatures: DataFrame, similarity: Similarity, partners: int | None = None
-) -> DataFrame:
+def _propose(seekers: DataFrame, members: DataFrame, similarity: Similarity, partners: int | None = None) -> DataFrame:
     """The pairs from different components whose signatures allow a link.
 
     With `partners`, a seeker gets only that many in each tile, the likeliest ones, and `has_more` tells of others.
     """
-    above, below = similarity.ratio
+    above, below = similarity.ratio.as_integer_ratio()
     schema = arrow_schema(_PROPOSALS)
 
-    def compare(seekers: list[dict], members: list[dict]) -> Iterator[tuple]:
+    def compare(pool: int, seekers: list[dict], members: list[dict]) -> Iterator[tuple]:
         length = min(len(record["bitmap"]) for record in seekers + members)
         bitmaps = fold([member["bitmap"] for member in members], length)
         ids, components, sizes = np.array([(one["doc_id"], one["component"], one["n_shingles"]) for one in members]).T
@@ -233,25 +252,27 @@ def _propose(
             if allowed.any():
                 likeliest = ids[allowed][np.lexsort((ids[allowed], -(overlap / together)[allowed]))][:partners]
                 has_more = bool(len(likeliest) < allowed.sum())
-                yield from ((seeker["doc_id"], member, has_more) for member in likeliest.tolist())
+                yield from ((pool, seeker["doc_id"], member, has_more) for member in likeliest.tolist())
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if pairs := [pair for left, right in zip(*batch.columns) for pair in compare(left.as_py(), right.as_py())]:
+            if pairs := [pair for tile in batch.to_struct_array() for pair in compare(**tile.as_py())]:
                 yield pa.record_batch(list(zip(*pairs)), schema=schema)
 
     near_bands = seekers.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-    work = tiles(near_bands, members, ["pool", "band"], signatures, "doc_id")
+    work = tiles(near_bands, members, ["pool", "band"])
     mixed = work.where(F.size(F.array_union("seekers.component", "members.component")) > 1)
-    return settle(mixed.mapInArrow(propose, _PROPOSALS))
+    return settle(mixed.drop("band").mapInArrow(propose, _PROPOSALS))
 
 
 def _verify(docs: DataFrame, proposals: DataFrame, similarity: Similarity) -> DataFrame:
     """The proposals that are links, as `left`, `right`, `intersection` and `union`. Only their texts are fetched."""
     pairs = proposals.selectExpr("least(seeker, member) AS left", "greatest(seeker, member) AS right").distinct()
     ends = lookup_table(pairs.withColumn("doc_id", F.explode(F.array("left", "right"))))
-    sides = [F.collect_set(F.when(F.col("doc_id") == F.col(side), F.col("text"))) for side in ("left", "right")]
-    fetched = texts(docs).join(ends, "doc_id").groupBy("left", "right").agg(*sides).toDF("left", "right", "text", "other")
+    fetched = texts(docs).join(ends, "doc_id").groupBy("left", "right").agg(
+        F.expr("collect_set(IF(doc_id = left, text, NULL)) AS text"),
+        F.expr("collect_set(IF(doc_id = right, text, NULL)) AS other"),
+    )
     both = fetched.withColumn("text", F.explode("text")).withColumn("other", F.explode("other"))
 
     def intersect(batch: pa.RecordBatch) -> list:
@@ -259,6 +280,6 @@ def _verify(docs: DataFrame, proposals: DataFrame, similarity: Similarity) -> Da
         shared = np.array([np.count_nonzero(find(left, right) >= 0) for left, right in sets])
         return [batch["left"], batch["right"], shared, [len(left) + len(right) for left, right in sets] - shared]
 
-    above, below = similarity.ratio
+    above, below = similarity.ratio.as_integer_ratio()
     measured = map_texts(both, intersect, "left bigint, right bigint, intersection bigint, union bigint")
     return measured.where(below * F.col("intersection") >= above * F.col("union"))

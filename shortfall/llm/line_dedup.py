@@ -23,7 +23,7 @@ from shortfall.llm.tiles import tiles
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
-    """For every row: `doc_id`, `n_lines`, `n_removed`, the `removed_lines` numbered from 0, and the `text` that is left.
+    """For every row: `doc_id`, `n_lines`, `n_removed`, the `removed_lines` numbered from 0, and the remaining `text`.
 
     Any two very short lines are a few edits apart, so edits are allowed only between lines of `min_chars` or more.
     Shorter lines have to be equal.
@@ -111,26 +111,25 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     probes = lines.selectExpr(f"stack({len(list(_probes(max_edits)))}, {substrings}) AS (key, indexed)", "line_id")
     # Rebalancing parts the join from the aggregate, which lets Spark split a hot key.
     met = settle(probes.join(index.hint("rebalance"), "key").where("is_shared OR line_id <> one_line"))
-    alone_in_index = met.where("NOT is_shared").selectExpr("key", "one_line", "true").distinct()
+    alone_in_index = met.where("NOT is_shared").selectExpr("key", "one_line", "true")
     return met.select("key", "line_id", "indexed").union(alone_in_index)
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `digest` of every distinct line that is within `max_edits` of another that occurs earlier."""
-    meetings = _meetings(lines, max_edits)
-    records = settle(lines.join(lookup_table(meetings.select("line_id").distinct()), "line_id", "left_semi"))
+    records = lines.select("line_id", F.struct("first", "line_id", "digest", "line").alias("record"))
+    keys = _meetings(lines, max_edits).groupBy("line_id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
+    members = settle(records.join(lookup_table(keys), "line_id")).select(F.inline("keys"), "record")
     # Any line may repeat an indexed one, and an indexed one may also repeat one that probes. Two probes never meet.
     sides = F.explode(F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True])))
-    seekers = meetings.withColumn("indexed", sides)
+    seekers, bucket = members.withColumn("indexed", sides), ["key", "indexed"]
 
     # One earlier line is enough. The earliest at each key settles a mass of variants in linear time, and only the lines
     # that it does not settle are compared with all others.
-    dated = meetings.join(records.select("line_id", "first"), "line_id")
-    earliest = dated.groupBy("key", "indexed").agg(F.min_by("line_id", "first").alias("line_id"))
-    settled = settle(_verify(tiles(seekers, earliest, ["key", "indexed"], records, "line_id"), max_edits))
-    unsettled = seekers.join(records.join(settled, "digest", "left_anti"), "line_id", "left_semi")
-    others = _verify(tiles(unsettled, meetings, ["key", "indexed"], records, "line_id"), max_edits)
-    return settled.union(others).distinct()
+    earliest = settle(members.groupBy(*bucket).agg(F.min("record").alias("record")))
+    settled = lookup_table(_verify(tiles(seekers, earliest, bucket), max_edits).distinct())
+    unsettled = seekers.join(settled, F.col("record.digest") == F.col("digest"), "left_anti")
+    return settled.union(_verify(tiles(unsettled, members, bucket), max_edits).distinct())
 
 
 def _verify(work: DataFrame, max_edits: int) -> DataFrame:
@@ -161,7 +160,7 @@ def _verify(work: DataFrame, max_edits: int) -> DataFrame:
             yield pa.record_batch({"digest": seekers.field("digest").take(pa.array(found, pa.int64()))})
 
     mixed = work.where(F.size(F.array_union("seekers.line_id", "members.line_id")) > 1)
-    return mixed.mapInArrow(verify, "digest binary")
+    return mixed.select("seekers", "members").mapInArrow(verify, "digest binary")
 
 
 def _parities(lines: pa.Array) -> np.ndarray:

@@ -5,32 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.llm.corpus import lookup_table
+
 # The rows on each side of a tile, on average at most.
 TILE_SIDE = 128
 
 
-def tiles(seekers: DataFrame, members: DataFrame, bucket: Sequence[str], records: DataFrame, key: str) -> DataFrame:
-    """Rows of two arrays of `records`, `seekers` and `members`, in which each seeker meets each member of its bucket.
+def tiles(seekers: DataFrame, members: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Rows of a bucket and two arrays, `seekers` and `members`, in which each seeker meets each member of its bucket.
 
-    `seekers` and `members` name a bucket and a record's `key`. A bucket of any size is cut into a grid of tiles that go
-    to different tasks. Records are fetched only for buckets that have both sides, and pairs never become rows.
+    Both inputs have the columns of `bucket` and a `record`. A bucket of any size is cut into a grid of tiles that go to
+    different tasks. Buckets that lack a side are left out, and pairs never become rows.
     """
-    entries = seekers.select(*bucket, key, F.lit(True).alias("seeks")).union(members.select(*bucket, key, F.lit(False)))
-    seeks = F.col("seeks")
+    entries = seekers.select(*bucket, "record", F.lit(True).alias("seeks"))
+    entries = entries.union(members.select(*bucket, "record", F.lit(False)))
     grids = entries.groupBy(*bucket).agg(
-        F.ceil(F.count_if(seeks) / TILE_SIDE).alias("rows"), F.ceil(F.count_if(~seeks) / TILE_SIDE).alias("columns")
+        F.expr(f"ceil(count_if(seeks) / {TILE_SIDE}) AS rows"),
+        F.expr(f"ceil(count_if(NOT seeks) / {TILE_SIDE}) AS columns"),
     )
-    own = F.pmod(F.xxhash64(key), F.when(seeks, F.col("rows")).otherwise(F.col("columns")))
-    across = F.explode(F.sequence(F.lit(0), F.when(seeks, F.col("columns")).otherwise(F.col("rows")) - 1))
-    # Rebalancing parts the join from the aggregate, which lets Spark split a hot bucket.
-    placed = entries.join(grids.where("rows > 0 AND columns > 0").hint("rebalance"), list(bucket))
-    placed = placed.select(*bucket, key, "seeks", own.alias("own"), across.alias("across"))
     return (
-        placed.join(records.select(key, F.struct("*").alias("record")), key)
+        entries.join(lookup_table(grids.where("rows > 0 AND columns > 0")), list(bucket))
+        .withColumn("own", F.expr("pmod(xxhash64(record), IF(seeks, rows, columns))"))
+        .withColumn("across", F.expr("explode(sequence(0, IF(seeks, columns, rows) - 1))"))
         .groupBy(*bucket, F.expr("IF(seeks, own, across)"), F.expr("IF(seeks, across, own)"))
         .agg(
-            F.collect_list(F.when(seeks, F.col("record"))).alias("seekers"),
-            F.collect_list(F.when(~seeks, F.col("record"))).alias("members"),
+            F.expr("collect_list(IF(seeks, record, NULL)) AS seekers"),
+            F.expr("collect_list(IF(seeks, NULL, record)) AS members"),
         )
-        .select("seekers", "members")
+        .select(*bucket, "seekers", "members")
     )

@@ -77,7 +77,7 @@ def test_signatures_never_differ_more_than_their_sets(one, other):
 
 def test_a_hot_bucket_becomes_bounded_tiles_that_hold_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_SIDE", 10)
-    entries = spark.range(200).selectExpr("0 AS bucket", "id")
-    work = tiles.tiles(entries.where("id < 50"), entries, ["bucket"], spark.range(200), "id").collect()
-    met = Counter((seeker.id, member.id) for tile in work for seeker in tile.seekers for member in tile.members)
+    entries = spark.range(200).selectExpr("0 AS bucket", "id AS record")
+    work = tiles.tiles(entries.where("record < 50"), entries, ["bucket"]).drop("bucket").collect()
+    met = Counter((seeker, member) for tile in work for seeker in tile.seekers for member in tile.members)
     assert len(met) == met.total() == 50 * 200 and max(len(side) for tile in work for side in tile) <= 25
