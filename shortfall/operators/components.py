@@ -8,12 +8,17 @@ logarithm of the longest chain, and no step gathers a component or a node's neig
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.operators.skew import compact_checkpoint
 from shortfall.sources.storage import checkpoint
 
+# The more links a task sees at first, the fewer passes follow.
+_TASK_MEGABYTES = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two bigint columns: each `node` that is linked to another, and the least node it reaches."""
-    pointers = checkpoint(_collapse_in_tasks(links.toDF("node", "parent").hint("rebalance")))
+    links = compact_checkpoint(links.toDF("node", "parent"), _TASK_MEGABYTES)
+    pointers = compact_checkpoint(_collapse_in_tasks(links))
     while not _is_settled(pointers):
         least_parents = checkpoint(pointers.groupBy("node").agg(F.min("parent"))).toDF("parent", "grandparent")
         lifted = pointers.join(least_parents, "parent", "left").select("node", F.coalesce("grandparent", "parent"))

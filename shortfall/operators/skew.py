@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.sources.storage import checkpoint
+from shortfall.sources.storage import checkpoint, checkpoint_bytes
 
 # A key is hot from about this many rows; fewer keep a task busy for less time than spreading them would take.
 HOT_KEY_ROWS = 250_000
@@ -39,6 +39,12 @@ def even_partitions(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows), _input_bytes(rows) // MIN_PARTITION_BYTES + 1)
 
 
+def compact_checkpoint(rows: DataFrame, megabytes: int = 4) -> DataFrame:
+    """A checkpoint whose partitions are merged up to about that size, so that later steps start no idle tasks."""
+    stored = checkpoint(rows)
+    return stored.coalesce(checkpoint_bytes(stored) // (megabytes * MIN_PARTITION_BYTES) + 1)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a table whose rows have been counted; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
@@ -59,7 +65,7 @@ class KeySample:
         if self._source.isStreaming or _input_bytes(self._source) < SMALL_INPUT_BYTES:
             return None
         drawn = self._source.select(*self._columns).sample(min(_SIGHTINGS / HOT_KEY_ROWS, 1.0), seed=1)
-        return checkpoint(drawn.hint("rebalance"))
+        return compact_checkpoint(drawn)
 
     def hot_keys(self, keys: Sequence[str], at_most: int) -> Column | None:
         """A condition that holds for the `at_most` heaviest hot keys, null among them, or None if there are none."""

@@ -76,3 +76,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a result of `checkpoint`."""
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files, location = _locate(stored.sparkSession, folder)
+    return files.getContentSummary(location).getLength()

@@ -76,7 +76,7 @@ def hot_teams(tmp_path_factory) -> str:
         cuts=[cut(product=None if n % 15 < 6 else n, order=n) for n in range(3000)],
         order_headers=[(n, "1", "F", *[7 if n % 5 < 4 else n] * 2) for n in range(3000) if n % 5 >= 2],
         products=[(n, "x") for n in range(3000)],
-        stock=[("1", n, 0, 0, 0) for n in [*range(3000), *[-1] * 2000]],
+        stock=[("1", n, 0, 0, 0) for n in [*range(750), *[-1] * 500]],
         supervisors=[(n, "s") for n in range(3000)],
         reps=[(n, "r") for n in range(3000)],
     )
@@ -161,7 +161,7 @@ def test_blanket_orders_are_counted_without_being_paired(spark):
 
 
 def test_clusters_do_not_pair_blanket_orders_that_cannot_make_a_link(spark):
-    # Pairing the three blanket orders would make over a billion rows, and three of 63 orders are no tenth.
+    # Pairing the three blanket orders would make over a billion rows, and three of 33 orders are no tenth.
     blankets = spark.range(150_000).selectExpr("-1 - id % 3 AS order_id", "id DIV 3 AS product_id")
     others = spark.range(1_500_000).selectExpr("id AS order_id", "id DIV 30 AS product_id")
     together = spark.createDataFrame([(order, 1) for order in range(4)], blankets.schema)
