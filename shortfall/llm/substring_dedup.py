@@ -21,6 +21,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ _BLOCKS_PER_SHARD = 4
 _SKETCHES = "block bigint, shard bigint, keys binary, twice binary"
 _ESTIMATES = "block bigint, shard bigint, repeated binary"
 _SUSPECTS = "high bigint, low bigint, id_rank bigint, place bigint"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: bigint, end: bigint>>"
+_RESULT = """
+    doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: bigint, end: bigint>>
+"""
 
 
 def remove_repeated_passages(
@@ -44,8 +47,9 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every word under `window` consecutive words that also begin earlier, by id and then by position.
 
-    Returns for every row `doc_id`, `n_words`, `n_removed`, `text` (the kept words joined by one space) and the `removed`
-    ranges of word numbers. `block_bytes` and `sketch_bits`, the logarithm of a shard's width, do not change the result.
+    Returns for every row `doc_id`, `n_words`, `n_removed`, `text` (the kept words joined by one space) and the
+    `removed` ranges of word numbers. Neither `block_bytes` nor `sketch_bits`, the logarithm of a shard's width, changes
+    the result.
     """
     if window < 1 or not 1 <= sketch_bits <= 31:
         raise ValueError("window must be at least 1, and sketch_bits from 1 to 31")
@@ -106,7 +110,7 @@ def _estimate(sketches: DataFrame, sketch_bits: int) -> DataFrame:
         for _, own in groupby(rows, lambda row: row["shard"]):
             merged, answers = CountMin(sketch_bits), []
             for row in own:
-                keys = np.frombuffer(row["keys"], "<u4")
+                keys = _unpack_keys(row["keys"])
                 if not row["asks"]:
                     merged.merge(keys, _unpack(row["twice"], len(keys)))
                     continue
@@ -118,7 +122,18 @@ def _estimate(sketches: DataFrame, sketch_bits: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(answers, schema)
 
     twice_over = sketches.repartition("shard").withColumn("asks", F.explode(F.lit([False, True])))
-    return twice_over.sortWithinPartitions("shard", "asks").mapInArrow(estimate, _ESTIMATES)
+    return twice_over.sortWithinPartitions("shard", "asks").mapInArrow(estimate, _ESTIMATES).repartition("block")
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, with bytes of equal weight side by side, which compresses by a third."""
+    gaps = np.diff(keys & 0xFFFFFFFF, prepend=0).astype("<u4")
+    return b"".join(zstandard.compress(plane.tobytes(), 1) for plane in gaps.view(np.uint8).reshape(-1, 4).T)
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    planes = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True).read()
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").cumsum(dtype=np.uint32)
 
 
 def _unpack(bits: bytes, count: int) -> np.ndarray:
@@ -126,7 +141,7 @@ def _unpack(bits: bytes, count: int) -> np.ndarray:
 
 
 class _Block:
-    """The distinct documents of a block, in an order that does not depend on how its rows arrived, and their windows."""
+    """The distinct documents of a block, in the same order however its rows arrived, and their windows."""
 
     def __init__(self, rows: pa.Table, window: int, shards: int):
         rows = rows.sort_by([("id_rank", "ascending"), ("text_hash", "ascending")])
@@ -147,7 +162,7 @@ class _Block:
         return [
             np.full(len(firsts), self._number),
             keys[firsts] >> 32,
-            [part.astype("<u4").tobytes() for part in np.split(keys, firsts)[1:]],
+            [_pack_keys(part) for part in np.split(keys, firsts)[1:]],
             [np.packbits(part > 1).tobytes() for part in np.split(counts, firsts)[1:]],
         ]
 
