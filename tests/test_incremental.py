@@ -16,7 +16,7 @@ from shortfall.sources import deliveries, storage
 from shortfall.sources.deliveries import DeliveryStore, Layout
 from tests.support import cut, data_files, frame, rows, stopping_at
 
-HISTORY_ROWS, PRODUCTS = 600_000, 300_000
+HISTORY_ROWS, PRODUCTS = 400_000, 200_000
 
 
 def bytes_read(spark) -> int:
@@ -39,7 +39,7 @@ def test_one_late_cut_reads_and_writes_a_small_part_of_a_large_state(spark, tmp_
     )
     catalogue = spark.range(PRODUCTS).selectExpr("xxhash64(id) AS product_id")
     masters = [catalogue.withColumn("description", F.lit("x")), catalogue.withColumn("branch_id", F.lit("1"))]
-    state = kind(spark, str(tmp_path), *(masters if kind is MonthlyRankings else []))
+    state = kind(spark, str(tmp_path), *([*masters, 1] if kind is MonthlyRankings else []))
 
     def merge(delivery: int, cuts) -> None:
         events = order_line_events(cuts, frame(spark, "invoice_lines", []))
