@@ -10,8 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortfall.llm.arrays import bounded_batches
-from shortfall.operators.skew import broadcast_if_small
-from shortfall.sources.storage import checkpoint
+from shortfall.operators.skew import broadcast_if_small, compact_checkpoint
 
 LAST_ID = 2**63 - 1
 
@@ -46,7 +45,7 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them, which would otherwise pile up from step to step."""
     rows = rows.select("*")
-    settled = checkpoint(rows)
+    settled = compact_checkpoint(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return settled
 

@@ -34,13 +34,14 @@ from shortfall.operators.components import connected_components
 
 _FREQUENCY_CELLS = 1 << 21
 _LEAST_BITS_PER_SHINGLE = 4
+_PIVOTS = 32
 # Prefixes are longer than they have to be by this part of the overlap that a link needs.
 _MARGIN = Fraction(1, 25)
 _SIGNED = """
     doc_id bigint, doc_key struct<id_rank: bigint, text_hash: bigint>, n_shingles bigint, fingerprint binary,
     bitmap binary, repeated_cells array<int>
 """
-_PROPOSALS = "pool bigint, seeker bigint, member bigint, has_more boolean"
+_PROPOSALS = "seeker bigint, member bigint, bound double"
 
 
 @dataclass(frozen=True)
@@ -63,26 +64,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `doc_key`."""
     rows, members = _prepare(docs, similarity)
 
-    # Comparing everyone with the first of each pool and band already connects most near copies.
-    firsts = members.groupBy("pool", "band").agg(F.min("record").alias("record"))
-    links = settle(_verify(docs, _propose(firsts, members, similarity), similarity).select("left", "right"))
-    components = lookup_table(connected_components(links))
+    # Trying everyone's two likeliest partners among a few random members of the pool connects nearly all near copies.
+    pivots = members.where(f"xxhash64(pool, record.doc_id) % ceil(pool_size / {_PIVOTS}) = 0")
+    links = _verify(docs, _propose(members, pivots, similarity, partners=2), similarity)
+    components = lookup_table(connected_components(links.select("left", "right")))
 
     # What is left are the pairs across components. Each has an end outside the largest component of its pool, and only
     # those ends seek. They try their best few partners first, and more only if those did not connect them to the rest.
-    partners = 16
-    while True:
-        members = _in_mixed_pools(members, components)
+    partners = 8
+    while not (members := _in_mixed_pools(_relabelled(members, components))).isEmpty():
         proposals = _propose(members.where("record.component <> largest"), members, similarity, partners)
         if proposals.isEmpty():
             break
         links = settle(_verify(docs, proposals, similarity).select("left", "right"))
         if not links.isEmpty():
             components = lookup_table(connected_components(components.union(links)))
-        open_pools = proposals.where("has_more").select("pool")
-        if open_pools.isEmpty():
+        unfinished = proposals.where(F.col("choice") == partners)
+        if unfinished.isEmpty():
             break
-        members, partners = members.join(open_pools, "pool", "left_semi"), partners * 16
+        open_pools = members.join(unfinished, F.col("record.doc_id") == F.col("seeker"), "left_semi").select("pool")
+        members, partners = members.join(open_pools, "pool", "left_semi"), partners * 32
 
     grouped = rows.join(components.toDF("representative", "component"), "representative", "left")
     component_id = F.coalesce("component", "representative").alias("component_id")
@@ -157,7 +158,7 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     pools = lookup_table(_pools(docs, _frequencies(signed), similarity))
     representatives = rows.where("doc_id = representative AND n_shingles > 0")
     members = representatives.join(pools, "doc_id").select("pool", band, record).distinct()
-    return rows.select("doc_id", "doc_key", "n_shingles", "representative"), settle(members)
+    return rows.select("doc_id", "doc_key", "n_shingles", "representative"), _in_mixed_pools(settle(members))
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,25 +223,31 @@ def _pools(docs: DataFrame, frequencies: np.ndarray, similarity: Similarity) ->
     )
 
 
-def _in_mixed_pools(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of pools that have several components, with their own `component` and their pool's `largest`."""
+def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
     labelled = members.join(components, F.col("record.doc_id") == F.col("node"), "left")
     record = F.col("record").withField("component", F.coalesce("component", "record.doc_id"))
-    members = labelled.select("pool", "band", record.alias("record"))
-    sizes = members.groupBy("pool", "record.component").count().groupBy("pool")
-    pools = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("components"))
-    return settle(members.join(lookup_table(pools.where("components > 1").drop("components")), "pool"))
+    return labelled.select("pool", "band", record.alias("record"))
+
+
+def _in_mixed_pools(members: DataFrame) -> DataFrame:
+    """The members of pools that have several components, with `pool_size` and the pool's `largest` component."""
+    components = members.groupBy("pool", "record.component").count()
+    pools = components.groupBy("pool").agg(
+        F.expr("max(struct(count, component)) AS top"), F.expr("sum(count) AS pool_size")
+    )
+    mixed = pools.where("top.count < pool_size").selectExpr("pool", "pool_size", "top.component AS largest")
+    return settle(members.join(lookup_table(mixed), "pool"))
 
 
 def _propose(seekers: DataFrame, members: DataFrame, similarity: Similarity, partners: int | None = None) -> DataFrame:
     """The pairs from different components whose signatures allow a link.
 
-    With `partners`, a seeker gets only that many in each tile, the likeliest ones, and `has_more` tells of others.
+    With `partners`, a seeker gets only that many, the likeliest ones, numbered from 1 as its `choice`.
     """
     above, below = similarity.ratio.as_integer_ratio()
     schema = arrow_schema(_PROPOSALS)
 
-    def compare(pool: int, seekers: list[dict], members: list[dict]) -> Iterator[tuple]:
+    def compare(seekers: list[dict], members: list[dict]) -> Iterator[tuple]:
         length = min(len(record["bitmap"]) for record in seekers + members)
         bitmaps = fold([member["bitmap"] for member in members], length)
         ids, components, sizes = np.array([(one["doc_id"], one["component"], one["n_shingles"]) for one in members]).T
@@ -249,10 +256,9 @@ def _propose(seekers: DataFrame, members: DataFrame, similarity: Similarity, par
             differing = np.bitwise_count(bitmaps ^ own).sum(axis=1, dtype=np.int64)
             overlap = (together - np.maximum(differing, abs(sizes - seeker["n_shingles"]))) // 2
             allowed = (below * overlap >= above * (together - overlap)) & (components != seeker["component"])
-            if allowed.any():
-                likeliest = ids[allowed][np.lexsort((ids[allowed], -(overlap / together)[allowed]))][:partners]
-                has_more = bool(len(likeliest) < allowed.sum())
-                yield from ((pool, seeker["doc_id"], member, has_more) for member in likeliest.tolist())
+            bounds, others = (overlap / together)[allowed], ids[allowed]
+            for member in np.lexsort((others, -bounds))[:partners]:
+                yield seeker["doc_id"], others[member], bounds[member]
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,7 +268,11 @@ def _propose(seekers: DataFrame, members: DataFrame, similarity: Similarity, par
     near_bands = seekers.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
     work = tiles(near_bands, members, ["pool", "band"])
     mixed = work.where(F.size(F.array_union("seekers.component", "members.component")) > 1)
-    return settle(mixed.drop("band").mapInArrow(propose, _PROPOSALS))
+    proposals = mixed.drop("pool", "band").mapInArrow(propose, _PROPOSALS)
+    if partners is None:
+        return proposals
+    choice = F.dense_rank().over(Window.partitionBy("seeker").orderBy(F.desc("bound"), "member"))
+    return settle(proposals.withColumn("choice", choice).where(F.col("choice") <= partners))
 
 
 def _verify(docs: DataFrame, proposals: DataFrame, similarity: Similarity) -> DataFrame:

@@ -27,7 +27,9 @@ def tiles(seekers: DataFrame, members: DataFrame, bucket: Sequence[str]) -> Data
         entries.join(lookup_table(grids.where("rows > 0 AND columns > 0")), list(bucket))
         .withColumn("own", F.expr("pmod(xxhash64(record), IF(seeks, rows, columns))"))
         .withColumn("across", F.expr("explode(sequence(0, IF(seeks, columns, rows) - 1))"))
-        .groupBy(*bucket, F.expr("IF(seeks, own, across)"), F.expr("IF(seeks, across, own)"))
+        .withColumns({"row": F.expr("IF(seeks, own, across)"), "column": F.expr("IF(seeks, across, own)")})
+        .repartition(*bucket, "row", "column")
+        .groupBy(*bucket, "row", "column")
         .agg(
             F.expr("collect_list(IF(seeks, record, NULL)) AS seekers"),
             F.expr("collect_list(IF(seeks, NULL, record)) AS members"),

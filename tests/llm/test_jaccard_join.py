@@ -25,7 +25,7 @@ def all_links(sets: dict[int, frozenset], percent: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def records() -> list[tuple]:
-    """Chains and clouds of edits around the threshold, boilerplate, short texts, and a pair exactly at the threshold."""
+    """Chains and clouds of edits around the threshold, boilerplate, short texts, and a pair exactly at it."""
     chance = random.Random(1)
     boilerplate, texts = prose(chance, 60), []
     for length in (12, 40, 90, 200):
@@ -63,9 +63,11 @@ def test_pairs_are_all_links_between_different_sets(spark, records):
 def test_a_mass_of_near_copies_takes_a_few_verifications_each(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
     monkeypatch.setattr(jaccard_join, "_verify", lambda *given: verified.append(given[1].count()) or verify(*given))
-    base = " ".join(prose(random.Random(2), 120))
-    groups = near_duplicate_groups(documents(spark, [(number, f"{base} {number}") for number in range(3000)]))
-    assert bag(groups, "component_id") == {(0,): 3000} and sum(verified) < 3 * 3000
+    words = prose(random.Random(2), 120)
+    # The least id of the pool belongs to a document that is not quite similar to the others.
+    records = [(0, " ".join(words[:90])), *((number, " ".join([*words, str(number)])) for number in range(1, 3001))]
+    groups = near_duplicate_groups(documents(spark, records))
+    assert bag(groups, "component_id") == {(0,): 1, (1,): 3000} and sum(verified) < 3 * 3000
 
 
 @given(st.sets(st.integers(0, 2000)), st.sets(st.integers(0, 2000)))
