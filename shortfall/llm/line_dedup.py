@@ -30,27 +30,24 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and below min_chars")
-    rows = texts(docs, doc_key().alias("doc_key")).withColumn("lines", F.split("text", "\n"))
-    occurrences = (
-        rows.select("doc_key", F.posexplode("lines").alias("number", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select(F.unhex(F.md5("line")).alias("digest"), F.struct("doc_key", "number").alias("place"), "line")
-    )
-    lines = occurrences.groupBy("digest").agg(F.expr("min(place) AS first"), F.expr("any_value(line) AS line"))
-    lines = settle(lines.select("*", F.xxhash64("digest").alias("line_id"), F.length("line").alias("length")))
-    variants = _variants(lines.where(F.col("length") >= min_chars), max_edits).withColumn("is_variant", F.lit(True))
-
-    verdicts = settle(lines.select("digest", "first").join(variants, "digest", "left"))
-    repeats = occurrences.join(verdicts, "digest").where("is_variant OR place > first")
-    removed = repeats.groupBy("place.doc_key").agg(F.sort_array(F.collect_set("place.number")).alias("gone"))
-    judged = rows.drop("lines").join(removed, "doc_key", "left")
-    judged = judged.select("doc_id", F.split("text", "\n").alias("lines"), F.expr("coalesce(gone, array()) AS gone"))
-    return judged.selectExpr(
-        "doc_id",
-        "bigint(size(lines)) AS n_lines",
-        "bigint(size(gone)) AS n_removed",
-        "gone AS removed_lines",
-        r"array_join(transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]), '\n') AS text",
+    rows = texts(docs, doc_key().alias("doc_key"))
+    lines = _distinct_lines(rows)
+    variants = lookup_table(_variants(lines.where(F.col("length") >= min_chars), max_edits))
+    originals = lines.join(variants, "line_id", "left_anti").groupBy("first.doc_key")
+    numbers = "sequence(0, size(lines) - 1)"
+    gone = f"filter(array_except({numbers}, coalesce(kept, array())), i -> {_has_text('lines[i]')})"
+    remaining = f"array_join(transform(array_except({numbers}, gone), i -> lines[i]), chr(10))"
+    return (
+        rows.join(originals.agg(F.collect_list("first.number").alias("kept")), "doc_key", "left")
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("gone", F.expr(gone))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(lines)) AS n_lines",
+            "bigint(size(gone)) AS n_removed",
+            "gone AS removed_lines",
+            f"IF(size(gone) = 0, text, {remaining}) AS text",
+        )
     )
 
 
@@ -83,11 +80,24 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def _has_text(line: str) -> str:
+    """SQL that is false for a blank line. The first character nearly always tells, which saves running the pattern."""
+    return rf"(ascii({line}) > 32 OR {line} RLIKE r'\S')"
+
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each `line` that is not blank, with its `length`, a `line_id` and the place where it occurs `first`."""
+    occurrences = rows.select("doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    same_line = occurrences.where(_has_text("line")).groupBy(F.xxhash64("line"), "line")
+    lines = same_line.agg(F.min(F.struct("doc_key", "number")).alias("first"))
+    return settle(lines.selectExpr("monotonically_increasing_id() AS line_id", "first", "line", "len(line) AS length"))
+
+
 def _segment_key(max_edits: int, segment: int, longer_by: int = 0, shift: int = 0) -> str:
     """SQL for the key of the substring that is `segment`, moved by `shift`, of a line that is `longer_by` shorter."""
     length = f"(length - {longer_by})"
     start, end = (f"(bigint({length}) * {edge} DIV {max_edits + 1})" for edge in (segment, segment + 1))
-    return f"xxhash64({length}, {segment}, substr(line, int({start} + {shift} + 1), int({end} - {start})))"
+    return f"xxhash64({length}, {segment}, substr(utf32, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start}))))"
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -101,6 +111,8 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
 
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """`key`, `line_id` and whether the line is `indexed` under the key or probes it, for the keys where lines meet."""
+    # With four bytes to each character, a substring is found without walking the line.
+    lines = lines.withColumn("utf32", F.encode(F.make_valid_utf8("line"), "UTF-32"))
     segments = ", ".join(_segment_key(max_edits, segment) for segment in range(max_edits + 1))
     index = lines.selectExpr(f"explode(array({segments})) AS key", "line_id").groupBy("key")
     index = index.agg(F.min("line_id").alias("one_line"), (F.count("*") > 1).alias("is_shared"))
@@ -110,14 +122,15 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     probes = lines.selectExpr(f"stack({len(list(_probes(max_edits)))}, {substrings}) AS (key, indexed)", "line_id")
     # Rebalancing parts the join from the aggregate, which lets Spark split a hot key.
-    met = settle(probes.join(index.hint("rebalance"), "key").where("is_shared OR line_id <> one_line"))
+    index = index.hint("rebalance").hint("shuffle_hash")
+    met = settle(probes.join(index, "key").where("is_shared OR line_id <> one_line"))
     alone_in_index = met.where("NOT is_shared").selectExpr("key", "one_line", "true")
     return met.select("key", "line_id", "indexed").union(alone_in_index)
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The `digest` of every distinct line that is within `max_edits` of another that occurs earlier."""
-    records = lines.select("line_id", F.struct("first", "line_id", "digest", "line").alias("record"))
+    """The `line_id` of every distinct line that is within `max_edits` of another that occurs earlier."""
+    records = lines.select("line_id", F.struct("first", "line_id", "line").alias("record"))
     keys = _meetings(lines, max_edits).groupBy("line_id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
     members = settle(records.join(lookup_table(keys), "line_id")).select(F.inline("keys"), "record")
     # Any line may repeat an indexed one, and an indexed one may also repeat one that probes. Two probes never meet.
@@ -128,12 +141,12 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     # that it does not settle are compared with all others.
     earliest = settle(members.groupBy(*bucket).agg(F.min("record").alias("record")))
     settled = lookup_table(_verify(tiles(seekers, earliest, bucket), max_edits).distinct())
-    unsettled = seekers.join(settled, F.col("record.digest") == F.col("digest"), "left_anti")
+    unsettled = seekers.join(settled, F.col("record.line_id") == F.col("line_id"), "left_anti")
     return settled.union(_verify(tiles(unsettled, members, bucket), max_edits).distinct())
 
 
 def _verify(work: DataFrame, max_edits: int) -> DataFrame:
-    """The `digest` of each seeker that has an earlier member within `max_edits` in its tile."""
+    """The `line_id` of each seeker that has an earlier member within `max_edits` in its tile."""
 
     def unpack(side: pa.ListArray) -> tuple[pa.StructArray, list[int], np.ndarray]:
         records = side.flatten()
@@ -157,10 +170,10 @@ def _verify(work: DataFrame, max_edits: int) -> DataFrame:
                     others = start + np.flatnonzero(close & (their_ids[start:end] != own_ids[seeker]))
                     if any(repeats(seekers[seeker], members[member]) for member in others):
                         found.append(seeker)
-            yield pa.record_batch({"digest": seekers.field("digest").take(pa.array(found, pa.int64()))})
+            yield pa.record_batch({"line_id": own_ids[found]})
 
     mixed = work.where(F.size(F.array_union("seekers.line_id", "members.line_id")) > 1)
-    return mixed.select("seekers", "members").mapInArrow(verify, "digest binary")
+    return mixed.select("seekers", "members").mapInArrow(verify, "line_id bigint")
 
 
 def _parities(lines: pa.Array) -> np.ndarray:
