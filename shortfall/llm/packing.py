@@ -48,12 +48,15 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
     schema = arrow_schema(_PIECES)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, batches = BatchEncoder(definition.value), bounded_batches(batches)
+        # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BatchEncoder(shared.value["definition"])
+        encoder, batches = shared.value["encoder"], bounded_batches(batches)
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             for batch, (ids, bounds) in zip(held, encoder.encode([batch["text"] for batch in held])):
                 ended = np.insert(ids, bounds[1:], end_id)

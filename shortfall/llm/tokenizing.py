@@ -11,6 +11,8 @@ from shortfall.llm.arrays import binaries, bounded_slices, bounds_of, flat_bytes
 # Text that goes to the tokenizer in one call. Its own records take some hundred times as much.
 _CALL_BYTES = 1 << 17
 _WORDS_PER_STRING = 64
+# The words met first are the frequent ones, so those are the ones remembered.
+_REMEMBERED_WORDS = 1 << 20
 
 _IS_SPACE_OR_STOP = bytes(code in b" \n.,;:!?" for code in range(256))
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
@@ -30,6 +32,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._known = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, batches: list[pa.Array]):
         """For each array of texts: all its ids end to end, and the bounds between the texts."""
@@ -37,15 +40,24 @@ class BatchEncoder:
             yield from map(self._encode_whole, batches)
             return
         cut = [_cut_into_words(texts) for texts in batches]
-        coded = pa.concat_arrays([words for words, _ in cut]).dictionary_encode()
-        ids, id_bounds = self._encode_words(coded.dictionary)
+        codes, ids, id_bounds = self._look_up([words for words, _ in cut])
         id_counts = np.diff(id_bounds)
-        codes = np.split(coded.indices.to_numpy(), np.cumsum([len(words) for words, _ in cut]))
         for (_, word_bounds), own in zip(cut, codes):
             counts = id_counts[own]
             bounds = bounds_of(counts)
             yield ids[np.repeat(id_bounds[own] - bounds[:-1], counts) + np.arange(bounds[-1])], bounds[word_bounds]
 
+    def _look_up(self, batches: list[pa.Array]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Number the distinct words. Returns each batch's numbers, and the words' ids with the bounds between them."""
+        known, ids, bounds = self._known
+        coded = pa.concat_arrays([known, *batches]).dictionary_encode()
+        new_ids, new_bounds = self._encode_words(coded.dictionary[len(known) :])
+        ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + new_bounds[1:])
+        kept = bounds[: _REMEMBERED_WORDS + 1]
+        self._known = coded.dictionary[:_REMEMBERED_WORDS], ids[: kept[-1]], kept
+        codes = np.split(coded.indices.to_numpy()[len(known) :], np.cumsum([len(words) for words in batches]))
+        return codes, ids, bounds
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode the words in strings of several, and tell their tokens apart by the bytes that each covers."""
         data, bounds = flat_bytes(words)
