@@ -27,7 +27,7 @@ from tests.support import (
 UPSERTS = [ingest.daily_totals_upsert, ingest.product_month_upsert]
 STOPS = {
     "before writing": (DataFrameWriter, "parquet", lambda *_: True),
-    "between tables": (DataFrameWriter, "parquet", lambda writer, path: "/totals/" in path),
+    "between tables": (DataFrameWriter, "parquet", lambda writer, path, *_: "/totals/" in path),
     "before the record": (storage, "write_note", lambda spark, path, *_: "applied" in path),
 }
 
