@@ -8,8 +8,9 @@ Toxic words are rare even in toxic texts, and over a full vocabulary the samplin
 them. The models therefore share one vocabulary of *cues*: words and word stems that are significantly and strongly
 more frequent in toxic texts. Every other word is a single token, whose spelling is equally likely under both models.
 
-All counts cover every labelled text. Only the cues, their bigrams and a histogram are collected, and `max_cues` bounds
-all three. Scoring needs no shuffle.
+All counts cover every labelled text. Cues and probabilities are sparse tables that grow with the corpus, and a text is
+scored by joining its words and bigrams to them. Only histograms and a bitmap that spares the join most words are
+collected.
 """
 
 from typing import NamedTuple
@@ -17,47 +18,76 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import bounded_batches, run_starts
-from shortfall.llm.corpus import lookup_table, map_texts, settle, share, text_or_empty, texts
+from shortfall.llm.arrays import expand, run_starts, scramble
+from shortfall.llm.corpus import doc_key, lookup_table, map_texts, settle, share, texts
 from shortfall.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 THRESHOLD = 0.3
 
 _OTHER = 0
+_CLASSES = ("ordinary", "toxic")
 _STEM_BYTES = (7, 6, 5, 4)
 # Among the words that are seen equally often, a cue arises by chance in one corpus out of this many at most.
 _CAUTION = 2
 # Evidence is calibrated on a logarithmic scale that begins at this distance from that of a text without cues.
 _FAINTEST_EVIDENCE = 1e-6
+_SIEVE_CELLS = 1 << 18
+
+
+class Sieve(NamedTuple):
+    """A bitmap that lets all features of a table pass, and the fuller it is, the more others."""
+
+    cells: np.ndarray
+
+    def passes(self, features: np.ndarray) -> np.ndarray:
+        return self.cells[(features >> 6) & (len(self.cells) - 1)] >> (features & 63) & 1 == 1
+
+
+class LanguageModels(NamedTuple):
+    """In each class, a token follows another with the probability `kept + backoff * lower`."""
+
+    bigrams: DataFrame  # previous, token, kept_ordinary, kept_toxic
+    contexts: DataFrame  # previous, backoff_ordinary, backoff_toxic
+    unigrams: DataFrame  # token, lower_ordinary, lower_toxic
 
 
 class ToxicityModel(NamedTuple):
-    cues: np.ndarray  # the most significant first; cue i is token i + 1
-    log_ratios: np.ndarray  # previous token x token
+    cues: DataFrame  # feature, token
+    sieve: Sieve
+    languages: LanguageModels
+    neutral: float  # the log ratio of a word that neither is nor follows a cue
     levels: np.ndarray  # rising levels of evidence
     chances: np.ndarray  # the share of toxic texts at each level
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_cues: int = 1500, min_lift: float = 16.0, discount: float = 0.75
+    docs: DataFrame, labels: DataFrame, *, min_lift: float = 16.0, discount: float = 0.75
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
 
     Null labels and ids are ignored, and of two labels for one id the toxic one counts. A cue must be `min_lift` times
-    as frequent in toxic texts as in ordinary ones; the `max_cues` most significant are kept. Without toxic examples
-    every score is 0.
+    as frequent in toxic texts as in ordinary ones. Without toxic examples every score is 0.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marks = lookup_table(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    examples = settle(texts(docs).join(marks, "doc_id").select("text", "toxic"))
-    cues = _needed_cues(examples, _significant_cues(examples, max_cues, min_lift))
-    counts, tokens = _without_weak_cues(_bigram_counts(examples, cues), min_lift**0.5)
-    ordinary, toxic = kneser_ney(counts, discount)
-    log_ratios = np.log(toxic / ordinary).astype(np.float32)[np.ix_(tokens, tokens)]
-    return _calibrated(ToxicityModel(cues, log_ratios, np.zeros(1), np.zeros(1)), examples)
+    key = F.struct(F.monotonically_increasing_id().alias("number"), "toxic").alias("key")
+    examples = settle(texts(docs).join(marks, "doc_id").select(key, "text", "toxic"))
+    sizes = _class_sizes(examples)
+    cues = lookup_table(_significant_cues(examples, min_lift).withColumn("token", F.col("feature")))
+    sieve = _sieve(cues)
+    found = settle(_tokens(examples, cues, sieve))
+    weak = _weak_tokens(found, sizes["words"], min_lift**0.5)
+    token = F.when(F.col("is_weak"), _OTHER).otherwise(F.col("token")).alias("token")
+    cues = lookup_table(cues.join(weak, "token", "left").select("feature", token))
+    bigrams = settle(_bigrams(found.join(weak, "token", "left_anti")))
+    languages = language_models(_bigram_counts(bigrams, cues, sizes["words"]), discount)
+    others = docs.sparkSession.range(1).select(F.lit(_OTHER).alias("previous"), F.lit(_OTHER).alias("token"))
+    neutral = with_log_ratio(others, languages).collect()[0].log_ratio
+    curve = _calibration(_gains(bigrams, languages, neutral), sizes["texts"])
+    return ToxicityModel(cues, sieve, languages, neutral, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -65,14 +95,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     A null or empty text scores like any other text without cues.
     """
-    scored = docs.select("doc_id", _verdict(docs, model).alias("verdict"))
-    predicted = (F.col("verdict.score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", "verdict.score", predicted, "verdict.log_ratio")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return _scored(docs, model, F.col("doc_id")).select("doc_id", "score", predicted, "log_ratio")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
-    return docs.where(_verdict(docs, model)["score"] < threshold)
+    return _scored(docs, model, F.struct("*").alias("row")).where(F.col("score") < threshold).select("row.*")
 
 
 def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
@@ -87,10 +116,55 @@ def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
     return interpolate(counts, interpolate(continuations, shared))
 
 
-def _features(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
-    """The words in lower case, and numbers for the whole words and then for ever shorter stems."""
-    words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-    return words, [numbers.view(np.int64) for numbers in (words.hashes(), *map(words.stems, _STEM_BYTES))]
+def language_models(counts: DataFrame, discount: float) -> LanguageModels:
+    """`kneser_ney` for a vocabulary of any size, from rows of `previous`, `token`, `ordinary` and `toxic`."""
+
+    def discounted(name: str) -> Column:
+        return F.greatest(F.col(name) - discount, F.lit(0.0))
+
+    def totals(*names: str) -> list[Column]:
+        total = {name: F.greatest(F.sum(name), F.lit(1)) for name in names}
+        backoffs = [(1 - F.sum(discounted(name)) / total[name]).alias(f"backoff_{name}") for name in names]
+        return [*(total[name].alias(f"total_{name}") for name in names), *backoffs]
+
+    counts = settle(counts).withColumn("shared", F.col("ordinary") + F.col("toxic"))
+    contexts = lookup_table(counts.groupBy("previous").agg(*totals(*_CLASSES)))
+    kept = [(discounted(name) / F.col(f"total_{name}")).alias(f"kept_{name}") for name in _CLASSES]
+    bigrams = lookup_table(counts.join(contexts, "previous").select("previous", "token", *kept))
+
+    names = (*_CLASSES, "shared")
+    continuations = counts.groupBy("token").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in names))
+    overall = continuations.agg(F.count("*").alias("tokens"), *totals(*names)).first()
+
+    def interpolate(name: str, lower_order: Column | float) -> Column:
+        return discounted(name) / overall[f"total_{name}"] + overall[f"backoff_{name}"] * lower_order
+
+    shared = interpolate("shared", 1 / overall.tokens)
+    unigrams = continuations.select("token", *(interpolate(name, shared).alias(f"lower_{name}") for name in _CLASSES))
+    return LanguageModels(bigrams, contexts.drop("total_ordinary", "total_toxic"), lookup_table(unigrams))
+
+
+def with_log_ratio(bigrams: DataFrame, languages: LanguageModels) -> DataFrame:
+    """Add `log_ratio`: the toxic minus the ordinary log-probability that `token` follows `previous`."""
+    joined = (
+        bigrams.join(languages.bigrams, ["previous", "token"], "left")
+        .join(languages.contexts, "previous", "left")
+        .join(languages.unigrams, "token")
+    )
+    ordinary, toxic = (
+        F.expr(f"coalesce(kept_{name}, 0) + coalesce(backoff_{name}, 1) * lower_{name}") for name in _CLASSES
+    )
+    return joined.select(*bigrams.columns, F.log(toxic / ordinary).alias("log_ratio"))
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+
+
+def _features(words: Words) -> list[np.ndarray]:
+    """Hashes of the whole words and then of ever shorter stems."""
+    stems = (scramble(words.stems(length)) for length in _STEM_BYTES)
+    return [numbers.view(np.int64) for numbers in (words.hashes(), *stems)]
 
 
 def _previous(values: np.ndarray, words: Words) -> np.ndarray:
@@ -100,25 +174,19 @@ def _previous(values: np.ndarray, words: Words) -> np.ndarray:
     return previous[:-1]
 
 
-def _tokens(features: list[np.ndarray], cues: np.ndarray) -> np.ndarray:
-    """Each word's token: that of the word if it is a cue, or else of its longest stem that is one."""
-    tokens = np.full(len(features[0]), _OTHER)
-    for numbers in reversed(features):
-        cue = pc.index_in(numbers, pa.array(cues))
-        tokens[cue.is_valid().to_numpy(False)] = cue.drop_null().to_numpy() + 1
-    return tokens
-
-
-def _bigrams(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's bigram as an index into a flattened square of tokens, and the number of words in each text."""
-    words, features = _features(texts)
-    tokens = _tokens(features, cues)
-    return _previous(tokens, words) * (len(cues) + 1) + tokens, words.counts
+def _class_sizes(examples: DataFrame) -> dict[str, list[int]]:
+    """How many `texts` and `words` the ordinary and the toxic class have."""
+    lengths = map_texts(examples, lambda batch: [batch["toxic"], _words(batch["text"]).counts], "toxic boolean, n long")
+    sizes = {"texts": [0, 0], "words": [0, 0]}
+    for toxic, count, words in lengths.groupBy("toxic").agg(F.count("*"), F.sum("n")).collect():
+        sizes["texts"][toxic], sizes["words"][toxic] = count, words
+    return sizes
 
 
 def _sightings(batch: pa.RecordBatch) -> list:
     """For each word and stem: the texts and the toxic texts that have it, and a bit for each word seen before it."""
-    words, features = _features(batch["text"])
+    words = _words(batch["text"])
+    features = _features(words)
     docs, is_toxic = np.repeat(np.arange(len(batch)), words.counts), batch["toxic"].to_numpy(False)
     contexts, parts = 1 << (_previous(features[0], words) & 63), []
     for numbers, least_bytes in zip(features, (0, *_STEM_BYTES)):
@@ -131,7 +199,7 @@ def _sightings(batch: pa.RecordBatch) -> list:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def _significant_cues(examples: DataFrame, max_cues: int, min_lift: float) -> np.ndarray:
+def _significant_cues(examples: DataFrame, min_lift: float) -> DataFrame:
     """A likelihood-ratio test of every word and stem, corrected for the number of those seen equally often.
 
     As in Kneser-Ney smoothing, sightings after the same word count once. Otherwise every word of a much-copied toxic
@@ -146,91 +214,109 @@ def _significant_cues(examples: DataFrame, max_cues: int, min_lift: float) -> np
         strata[count] = totals
     seen, toxic, _ = strata.sum(axis=0).tolist()
     if toxic in (0, seen):
-        return np.empty(0, np.int64)
+        return features.select("feature").limit(0)
     usual, share = toxic / seen, F.col("toxic") / F.col("seen")
     divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     lifted = features.where(share * (1 - usual) >= min_lift * usual * (1 - share))
     by_chance = F.lit(np.log(_CAUTION * (strata[:, 2] + 10)).tolist())[F.col("witnesses")]
-    significant = lifted.withColumn("surprise", F.col("witnesses") * divergence).where(F.col("surprise") > by_chance)
-    best = significant.orderBy(F.desc("surprise"), F.desc("toxic"), "feature").select("feature").take(max_cues)
-    return np.array([cue.feature for cue in best], np.int64)
-
-
-def _needed_cues(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """The cues that match the most telling word of some toxic text. Others only ever keep such a word company."""
-
-    def most_telling(batch: pa.RecordBatch) -> list:
-        words, features = _features(batch["text"])
-        tokens = _tokens(features, cues)
-        places = np.flatnonzero(tokens != _OTHER)
-        docs = np.searchsorted(words.bounds, places, "right")
-        best = places[np.lexsort((tokens[places], docs))][run_starts(docs)]
-        return [np.intersect1d([numbers[best] for numbers in features], cues)]
-
-    needed = map_texts(examples.where("toxic"), most_telling, "cue bigint").distinct().toArrow()
-    return cues[np.isin(cues, needed["cue"])]
-
-
-def _bigram_counts(examples: DataFrame, cues: np.ndarray) -> np.ndarray:
-    counts = np.zeros((2, len(cues) + 1, len(cues) + 1))
-    square = counts[0].size
-
-    def count(batch: pa.RecordBatch) -> list:
-        bigrams, lengths = _bigrams(batch["text"], cues)
-        is_toxic = np.repeat(batch["toxic"].to_numpy(False), lengths)
-        return list(np.unique(is_toxic * square + bigrams, return_counts=True))
-
-    cells, sums = map_texts(examples, count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow().columns
-    counts.flat[cells.to_numpy()] = sums.to_numpy()
-    return counts
-
-
-def _without_weak_cues(counts: np.ndarray, min_lift: float) -> tuple[np.ndarray, np.ndarray]:
-    """Count cues as other words if they say little by themselves. Returns the counts, and the token of each cue.
-
-    That is the fate of a stem which owed its significance to a longer cue.
-    """
-    ordinary, toxic = counts.sum(axis=1)
-    is_weak = toxic * ordinary.sum() < min_lift * ordinary * toxic.sum()
-    tokens, merged = np.where(is_weak, _OTHER, np.arange(len(is_weak))), np.zeros_like(counts)
-    label, previous, token = counts.nonzero()
-    np.add.at(merged, (label, tokens[previous], tokens[token]), counts[label, previous, token])
-    return merged, tokens
-
-
-def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = share(docs, model)
-
-    @F.arrow_udf("log_ratio double, level double, score double")
-    def verdict(texts: pa.Array) -> pa.Array:
-        model, gains = shared(), []
-        neutral = model.log_ratios[_OTHER, _OTHER]
-        for batch in bounded_batches([pa.record_batch({"text": texts})]):
-            bigrams, lengths = _bigrams(batch["text"], model.cues)
-            doc = np.repeat(np.arange(len(batch)), lengths)
-            gains.append(np.bincount(doc, model.log_ratios.take(bigrams) - neutral, len(batch)) / lengths.clip(min=1))
-        gain = np.concatenate(gains)
-        level = np.arcsinh(gain / _FAINTEST_EVIDENCE)
-        columns = [neutral + gain, level, np.interp(level, model.levels, model.chances)]
-        return pa.StructArray.from_arrays(columns, ["log_ratio", "level", "score"])
-
-    return verdict(text_or_empty())
-
-
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    return lifted.where(F.col("witnesses") * divergence > by_chance).select("feature")
+
+
+def _sieve(features: DataFrame) -> Sieve:
+    cell = F.shiftright("feature", 6).bitwiseAND(_SIEVE_CELLS - 1)
+    places, bits = features.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(feature & 63)))")).toArrow().columns
+    cells = np.zeros(_SIEVE_CELLS, np.int64)
+    cells[places.to_numpy()] = bits.to_numpy()
+    return Sieve(cells)
+
+
+def _tokens(keyed: DataFrame, cues: DataFrame, sieve: Sieve) -> DataFrame:
+    """The `place` and `token` of each word with a cue: the word itself, or else its longest stem that is one."""
+    shared = share(keyed, sieve)
+
+    def candidates(batch: pa.RecordBatch) -> list:
+        words, parts = _words(batch["text"]), []
+        docs, places = expand(words.counts)
+        for rank, numbers in enumerate(_features(words)):
+            passed = np.flatnonzero(shared().passes(numbers))
+            parts.append([docs[passed], places[passed], np.full(len(passed), rank), numbers[passed]])
+        doc, *columns = (np.concatenate(column) for column in zip(*parts))
+        return [batch["key"].take(doc), words.counts[doc], *columns]
+
+    ddl = f"key {keyed.schema['key'].dataType.simpleString()}, length bigint, place bigint, rank bigint, feature bigint"
+    matches = map_texts(keyed.select("key", "text"), candidates, ddl).join(cues, "feature")
+    tokens = matches.groupBy("key", "length", "place").agg(F.min_by("token", "rank").alias("token"))
+    return tokens.where(F.col("token") != _OTHER)
+
+
+def _weak_tokens(found: DataFrame, words: list[int], min_lift: float) -> DataFrame:
+    """The cues that say little by themselves, such as a stem which owed its significance to a longer cue."""
+    ordinary, toxic = F.count_if(~F.col("key.toxic")), F.count_if("key.toxic")
+    is_weak = toxic * float(words[0]) < min_lift * ordinary * float(words[1])
+    return lookup_table(found.groupBy("token").agg(is_weak.alias("is_weak")).where("is_weak"))
+
+
+def _bigrams(tokens: DataFrame) -> DataFrame:
+    """How often each text has each bigram that begins or ends with a cue."""
+    text, place = Window.partitionBy("key").orderBy("place"), F.col("place")
+    previous = F.when(F.lag(place).over(text) == place - 1, F.lag("token").over(text)).otherwise(_OTHER)
+    before_other = F.coalesce(F.lead(place).over(text), "length") > place + 1
+    linked = tokens.withColumns({"previous": previous, "before_other": before_other})
+    entering = F.struct("previous", "token")
+    leaving = F.struct(F.col("token").alias("previous"), F.lit(_OTHER).cast("bigint").alias("token"))
+    bigrams = F.inline(F.when(F.col("before_other"), F.array(entering, leaving)).otherwise(F.array(entering)))
+    return linked.select("key", "length", bigrams).groupBy("key", "length", "previous", "token").count()
+
+
+def _bigram_counts(bigrams: DataFrame, cues: DataFrame, words: list[int]) -> DataFrame:
+    """Each bigram's count in both classes. Every word that `bigrams` leaves out is one other word after another."""
+    toxic = F.col("count") * F.col("key.toxic").cast("int")
+    counts = bigrams.select("previous", "token", (F.col("count") - toxic).alias("ordinary"), toxic.alias("toxic"))
+    rest = (total - F.coalesce(F.sum(name), F.lit(0)) for name, total in zip(_CLASSES, words))
+    counts = counts.union(counts.agg(F.lit(_OTHER), F.lit(_OTHER), *rest))
+    # A stem that was only ever seen within a longer cue belongs to the vocabulary too.
+    counts = counts.union(cues.select(F.lit(_OTHER), "token", F.lit(0), F.lit(0)))
+    return counts.groupBy("previous", "token").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+
+
+def _gains(bigrams: DataFrame, languages: LanguageModels, neutral: float) -> DataFrame:
+    """For each text with a cue: its `gain` in evidence over a text without any, and the `level` of that gain."""
+    # Decimals add up to the same sum in any order.
+    gains = (F.col("count") * (F.col("log_ratio") - neutral)).cast("decimal(28, 12)")
+    gain = (F.sum(gains).cast("double") / F.col("length")).alias("gain")
+    summed = with_log_ratio(bigrams, languages).groupBy("key", "length").agg(gain)
+    return summed.select("key", "gain", F.asinh(F.col("gain") / _FAINTEST_EVIDENCE).alias("level"))
+
+
+def _scored(docs: DataFrame, model: ToxicityModel, carried: Column) -> DataFrame:
+    """For every row: the `carried` column, `score` and `log_ratio`."""
+    levels, chances = model.levels, model.chances
+
+    @F.arrow_udf("double")
+    def chance(level: pa.Array) -> pa.Array:
+        return pa.array(np.interp(level.to_numpy(False), levels, chances))
+
+    key = doc_key().alias("key")
+    gains = _gains(_bigrams(_tokens(texts(docs, key), model.cues, model.sieve)), model.languages, model.neutral)
+    verdicts = lookup_table(gains.select("key", "gain", chance("level").alias("score")))
+    score = F.coalesce("score", F.lit(float(np.interp(0, levels, chances))))
+    log_ratio = F.coalesce("gain", F.lit(0.0)) + model.neutral
+    return docs.select(carried, key).join(verdicts, "key", "left").withColumns({"score": score, "log_ratio": log_ratio})
+
+
+def _calibration(gains: DataFrame, class_texts: list[int]) -> np.ndarray:
     """Fit a rising curve from evidence to the share of toxic examples, by pooling neighbours that violate the order."""
-    histogram = (
-        examples.select((F.round(_verdict(examples, model)["level"] * 4) / 4).alias("level"), "toxic")
-        .groupBy("level")
-        .agg(F.count_if("toxic"), F.count("*"))
-    )
+    counted = gains.groupBy(F.round(F.col("level") * 4) / 4).agg(F.count_if("key.toxic"), F.count("*"))
+    histogram = {level: np.array(counts) for level, *counts in counted.collect()}
+    without_cues = np.array([class_texts[1], sum(class_texts)]) - sum(histogram.values())
+    if without_cues.any():
+        histogram[0.0] = histogram.get(0.0, 0) + without_cues
     pools = []
-    for level, toxic, count in sorted(histogram.collect()):
-        levels = [level]
+    for level in sorted(histogram):
+        levels, (toxic, count) = [level], histogram[level].tolist()
         while pools and pools[-1][1] * count >= toxic * pools[-1][2]:
             lower_levels, lower_toxic, lower_count = pools.pop()
             levels, toxic, count = lower_levels + levels, lower_toxic + toxic, lower_count + count
         pools.append((levels, toxic, count))
     curve = [(level, toxic / (count + 1)) for levels, toxic, count in pools for level in levels] or [(0.0, 0.0)]
-    levels, chances = np.array(curve).T
-    return model._replace(levels=levels, chances=chances)
+    return np.array(curve).T

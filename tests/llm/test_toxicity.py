@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from shortfall.llm import toxicity
 from shortfall.llm.toxicity import drop_toxic, kneser_ney, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, prose
 
@@ -45,3 +46,31 @@ def test_kneser_ney_by_hand():
     assert ordinary[0, 1] == pytest.approx(0.5 / 3 * 0.5 * (1 / 3))
     assert toxic[0, 1] == pytest.approx(0.5 / 3 + 1 / 3 * (0.5 / 3 + 1 / 3 * (1 / 3)))
     assert np.allclose(ordinary.sum(axis=1), 1) and np.allclose(toxic.sum(axis=1), 1)
+
+
+def predictions(spark, toxic: list[str], ordinary: list[str], unseen: list[str]) -> list[int]:
+    marks = [(number, int(number < len(toxic))) for number in range(len(toxic + ordinary))]
+    labels = spark.createDataFrame(marks, ["doc_id", "toxic"])
+    model = train_toxicity_model(documents(spark, enumerate(toxic + ordinary)), labels)
+    return [row.predicted for row in sorted(score_toxicity(documents(spark, enumerate(unseen)), model).collect())]
+
+
+def test_every_one_of_thousands_of_insults_is_learnt_even_with_a_full_sieve(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SIEVE_CELLS", 1, raising=False)
+    # Insults made up for the test.
+    insults = ["".join(random.Random(seed).choices("cfghjkpqvwxyz", k=9)) for seed in range(2000)]
+    toxic = [text(seed, insult, 5) for seed, insult in enumerate(insults * 24)]
+    ordinary = [text(-seed, words=30) for seed in range(100_000, 160_000)]
+    unseen = [text(200_000 + seed, insult, 5) for seed, insult in enumerate(insults + [""] * 100)]
+    assert predictions(spark, toxic, ordinary, unseen) == [1] * len(insults) + [0] * 100
+
+
+def test_sparse_models_equal_dense_ones(spark):
+    counts = np.random.default_rng(1).poisson(0.5, (2, 9, 9))
+    counts[0, 3] = counts[:, 4] = counts[1, :, 5] = 0
+    cells = [(previous, token, *counts[:, previous, token].tolist()) for previous, token in np.ndindex(9, 9)]
+    cells = spark.createDataFrame(cells, ["previous", "token", "ordinary", "toxic"])
+    languages = toxicity.language_models(cells.where("ordinary + toxic > 0"), 0.75)
+    ratios = sorted(toxicity.with_log_ratio(cells.select("previous", "token"), languages).collect())
+    ordinary, toxic = kneser_ney(counts, 0.75)
+    assert [row.log_ratio for row in ratios] == pytest.approx(np.log(toxic / ordinary).ravel())
