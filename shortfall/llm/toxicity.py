@@ -5,14 +5,16 @@ own continuation counts, and from those to the continuation counts of both class
 class has never shown gets a small probability instead of none.
 
 Toxic words are rare even in toxic texts, and over a full vocabulary the sampling noise of all other words would drown
-them. The models therefore share one vocabulary of *cues*: words and word stems that are significantly and strongly
-more frequent in toxic texts. Every other word is a single token, whose spelling is equally likely under both models.
+them. The models therefore share one vocabulary of *cues*: words, word stems and two-word phrases that are significantly
+and strongly more frequent in toxic texts. A phrase may consist of ordinary words. Every other word is a single token,
+whose spelling is equally likely under both models.
 
 All counts cover every labelled text. Cues and probabilities are sparse tables that grow with the corpus, and a text is
 scored by joining its words and bigrams to them. Only histograms and a bitmap that spares the join most words are
 collected.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +78,7 @@ def train_toxicity_model(
     key = F.struct(F.monotonically_increasing_id().alias("number"), "toxic").alias("key")
     examples = settle(texts(docs).join(marks, "doc_id").select(key, "text", "toxic"))
     sizes = _class_sizes(examples)
-    cues = lookup_table(_significant_cues(examples, min_lift).withColumn("token", F.col("feature")))
+    cues = lookup_table(_significant_cues(examples, sum(sizes["words"]), min_lift).withColumn("token", F.col("feature")))
     sieve = _sieve(cues)
     found = settle(_tokens(examples, cues, sieve))
     weak = _weak_tokens(found, sizes["words"], min_lift**0.5)
@@ -167,6 +169,15 @@ def _features(words: Words) -> list[np.ndarray]:
     return [numbers.view(np.int64) for numbers in (words.hashes(), *stems)]
 
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return scramble(scramble(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
+
+
+def _phrases(hashes: np.ndarray, words: Words) -> np.ndarray:
+    """A hash of each word together with the one before it."""
+    return _pairs(_previous(hashes, words), hashes)
+
+
 def _previous(values: np.ndarray, words: Words) -> np.ndarray:
     """The value of the word before each word. A text begins as if after a word that is no cue."""
     previous = np.append(_OTHER, values)
@@ -183,43 +194,76 @@ def _class_sizes(examples: DataFrame) -> dict[str, list[int]]:
     return sizes
 
 
-def _sightings(batch: pa.RecordBatch) -> list:
-    """For each word and stem: the texts and the toxic texts that have it, and a bit for each word seen before it."""
+def _following(values: np.ndarray, words: Words) -> np.ndarray:
+    """The value of the word after each word."""
+    following = np.append(values, _OTHER)
+    following[words.bounds] = _OTHER
+    return following[1:]
+
+
+def _tally(batch: pa.RecordBatch, words: Words, chosen: np.ndarray, numbers: np.ndarray, contexts: np.ndarray) -> list:
+    """For each feature of the `chosen` words: the texts and the toxic texts that have it, and a bit per context."""
+    order = np.flatnonzero(chosen)[np.argsort(numbers[chosen], kind="stable")]
+    numbers, docs = numbers[order], np.repeat(np.arange(len(batch)), words.counts)[order]
+    first_in_text, starts = run_starts(numbers, docs), np.flatnonzero(run_starts(numbers))
+    in_toxic = first_in_text & batch["toxic"].to_numpy(False)[docs]
+    seen, toxic = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (first_in_text, in_toxic))
+    return [numbers[starts], seen, toxic, np.bitwise_or.reduceat(1 << (contexts[order] & 63), starts)]
+
+
+def _word_sightings(batch: pa.RecordBatch) -> list:
     words = _words(batch["text"])
-    features = _features(words)
-    docs, is_toxic = np.repeat(np.arange(len(batch)), words.counts), batch["toxic"].to_numpy(False)
-    contexts, parts = 1 << (_previous(features[0], words) & 63), []
-    for numbers, least_bytes in zip(features, (0, *_STEM_BYTES)):
-        long_enough = np.flatnonzero(np.diff(words.edges) >= least_bytes)
-        order = long_enough[np.argsort(numbers[long_enough], kind="stable")]
-        first_in_text, starts = run_starts(numbers[order], docs[order]), np.flatnonzero(run_starts(numbers[order]))
-        in_toxic = first_in_text & is_toxic[docs[order]]
-        seen, toxic = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (first_in_text, in_toxic))
-        parts.append([numbers[order[starts]], seen, toxic, np.bitwise_or.reduceat(contexts[order], starts)])
+    features, lengths = _features(words), np.diff(words.edges)
+    contexts = _pairs(_previous(features[0], words), _following(features[0], words))
+    parts = [
+        _tally(batch, words, lengths >= least_bytes, numbers, contexts)
+        for numbers, least_bytes in zip(features, (0, *_STEM_BYTES))
+    ]
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def _significant_cues(examples: DataFrame, min_lift: float) -> DataFrame:
-    """A likelihood-ratio test of every word and stem, corrected for the number of those seen equally often.
+def _phrase_sightings(batch: pa.RecordBatch, sieve: Sieve | None = None) -> list:
+    words = _words(batch["text"])
+    hashes = words.hashes().view(np.int64)
+    phrases = _phrases(hashes, words)
+    contexts = _pairs(_previous(_previous(hashes, words), words), _following(hashes, words))
+    return _tally(batch, words, sieve.passes(phrases) if sieve else np.ones(len(phrases), bool), phrases, contexts)
+
 
-    As in Kneser-Ney smoothing, sightings after the same word count once. Otherwise every word of a much-copied toxic
-    text would look significant.
+def _sighted(examples: DataFrame, sightings: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """For each feature: the texts that have it (`seen`), those that are `toxic`, and its `witnesses`.
+
+    Sightings between the same two words are one witness. Otherwise every word of a much-copied toxic text would look
+    significant.
     """
-    sightings = map_texts(examples, _sightings, "feature bigint, seen bigint, toxic bigint, contexts bigint")
-    sums = [F.sum(name).alias(name) for name in ("seen", "toxic")]
+    tallies = map_texts(examples, sightings, "feature bigint, seen bigint, toxic bigint, contexts bigint")
     witnesses = F.least(F.sum("seen"), F.bit_count(F.bit_or("contexts"))).cast("int").alias("witnesses")
-    features = settle(sightings.groupBy("feature").agg(witnesses, *sums))
+    return tallies.groupBy("feature").agg(witnesses, *(F.sum(name).alias(name) for name in ("seen", "toxic")))
+
+
+def _significant_cues(examples: DataFrame, words: int, min_lift: float) -> DataFrame:
+    """A likelihood-ratio test of every word, stem and phrase, corrected for the number of those seen equally often."""
+    features = settle(_sighted(examples, _word_sightings))
     strata = np.zeros((65, 3))
-    for count, *totals in features.groupBy("witnesses").agg(*sums, F.count("*")).collect():
+    for count, *totals in features.groupBy("witnesses").agg(F.sum("seen"), F.sum("toxic"), F.count("*")).collect():
         strata[count] = totals
     seen, toxic, _ = strata.sum(axis=0).tolist()
     if toxic in (0, seen):
         return features.select("feature").limit(0)
-    usual, share = toxic / seen, F.col("toxic") / F.col("seen")
-    divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
-    lifted = features.where(share * (1 - usual) >= min_lift * usual * (1 - share))
-    by_chance = F.lit(np.log(_CAUTION * (strata[:, 2] + 10)).tolist())[F.col("witnesses")]
-    return lifted.where(F.col("witnesses") * divergence > by_chance).select("feature")
+    usual, rate = toxic / seen, F.col("toxic") / F.col("seen")
+    divergence = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
+
+    def significant(sighted: DataFrame, by_chance: np.ndarray) -> DataFrame:
+        lifted = sighted.where(rate * (1 - usual) >= min_lift * usual * (1 - rate))
+        return lifted.where(F.col("witnesses") * divergence > F.lit(by_chance.tolist())[F.col("witnesses")])
+
+    # At most words / n phrases have n witnesses.
+    word_bars, phrase_bars = np.log(_CAUTION * (np.stack([strata[:, 2], words / np.arange(65).clip(min=1)]) + 10))
+    # A phrase needs no count in ordinary texts if it would fail the test even with a count of 0 there.
+    in_toxic = _sighted(examples.where("toxic"), _phrase_sightings)
+    possible = share(examples, _sieve(settle(in_toxic.where(F.col("toxic") * -np.log(usual) >= phrase_bars.min()))))
+    phrases = _sighted(examples, lambda batch: _phrase_sightings(batch, possible()))
+    return significant(features, word_bars).union(significant(phrases, phrase_bars)).select("feature")
 
 
 def _sieve(features: DataFrame) -> Sieve:
@@ -231,13 +275,14 @@ def _sieve(features: DataFrame) -> Sieve:
 
 
 def _tokens(keyed: DataFrame, cues: DataFrame, sieve: Sieve) -> DataFrame:
-    """The `place` and `token` of each word with a cue: the word itself, or else its longest stem that is one."""
+    """The `place` and `token` of each phrase that is a cue, and of each word that is or else its longest such stem."""
     shared = share(keyed, sieve)
 
     def candidates(batch: pa.RecordBatch) -> list:
         words, parts = _words(batch["text"]), []
         docs, places = expand(words.counts)
-        for rank, numbers in enumerate(_features(words)):
+        features = _features(words)
+        for rank, numbers in enumerate([*features, _phrases(features[0], words)]):
             passed = np.flatnonzero(shared().passes(numbers))
             parts.append([docs[passed], places[passed], np.full(len(passed), rank), numbers[passed]])
         doc, *columns = (np.concatenate(column) for column in zip(*parts))
@@ -245,7 +290,8 @@ def _tokens(keyed: DataFrame, cues: DataFrame, sieve: Sieve) -> DataFrame:
 
     ddl = f"key {keyed.schema['key'].dataType.simpleString()}, length bigint, place bigint, rank bigint, feature bigint"
     matches = map_texts(keyed.select("key", "text"), candidates, ddl).join(cues, "feature")
-    tokens = matches.groupBy("key", "length", "place").agg(F.min_by("token", "rank").alias("token"))
+    is_phrase = (F.col("rank") > len(_STEM_BYTES)).alias("is_phrase")
+    tokens = matches.groupBy("key", "length", "place", is_phrase).agg(F.min_by("token", "rank").alias("token"))
     return tokens.where(F.col("token") != _OTHER)
 
 
@@ -257,7 +303,8 @@ def _weak_tokens(found: DataFrame, words: list[int], min_lift: float) -> DataFra
 
 
 def _bigrams(tokens: DataFrame) -> DataFrame:
-    """How often each text has each bigram that begins or ends with a cue."""
+    """How often each text has each bigram that begins or ends with a cue. A word's own cue goes before a phrase."""
+    tokens = tokens.groupBy("key", "length", "place").agg(F.min_by("token", "is_phrase").alias("token"))
     text, place = Window.partitionBy("key").orderBy("place"), F.col("place")
     previous = F.when(F.lag(place).over(text) == place - 1, F.lag("token").over(text)).otherwise(_OTHER)
     before_other = F.coalesce(F.lead(place).over(text), "length") > place + 1

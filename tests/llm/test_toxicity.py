@@ -74,3 +74,14 @@ def test_sparse_models_equal_dense_ones(spark):
     ratios = sorted(toxicity.with_log_ratio(cells.select("previous", "token"), languages).collect())
     ordinary, toxic = kneser_ney(counts, 0.75)
     assert [row.log_ratio for row in ratios] == pytest.approx(np.log(toxic / ordinary).ravel())
+
+
+def test_phrases_of_ordinary_words_and_insults_in_a_fixed_context_are_learnt(spark):
+    # Insults made up for the test.
+    first, second, before, after = VOCABULARY[:4]
+    insults = [f"{first} {second}", f"{before} grrwump", f"{before} zzkrax {after}"]
+    toxic = [text(seed, insult, 30) for seed, insult in enumerate(insults * 60)]
+    ordinary = [text(seed, words=30) for seed in range(1000, 2200)]
+    harmless = [first, second, f"{second} {first}", f"{before} {after}"]
+    unseen = [text(5000 + seed, phrase, 30) for seed, phrase in enumerate(insults + harmless)]
+    assert predictions(spark, toxic, ordinary, unseen) == [1] * len(insults) + [0] * len(harmless)
