@@ -19,9 +19,9 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def bounded_batches(batches: Iterable[pa.RecordBatch], payload: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+        for part in bounded_slices(pc.binary_length(batch[payload]).to_numpy(), BATCH_BYTES):
             yield batch[part]
 
 
@@ -42,6 +42,18 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The little-endian unsigned 32-bit numbers in non-null binaries end to end, and the bounds between the rows."""
+    data, bounds = flat_bytes(packed)
+    return data.view("<u4"), bounds // 4
+
+
+def concatenated(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binaries `values[bounds[i]:bounds[i + 1]]` joined into one, for every i."""
+    data, edges = flat_bytes(values)
+    return binaries(data, edges[bounds])
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -83,3 +95,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> np.uint64(31))
+
+
+class HashIndex:
+    """Finds many distinct 64-bit keys at once, by linear probing in a table that is at most a quarter full."""
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = (4 * len(keys) + 1).bit_length()
+        self._keys, self._slots = np.append(keys, 0), np.full(1 << self._bits, -1, np.int32)
+        waiting, at = np.arange(len(keys)), self._home(keys)
+        while len(waiting):
+            is_free = self._slots[at] < 0
+            self._slots[at[is_free]] = waiting[is_free]
+            moves_on = self._slots[at] != waiting
+            waiting, at = waiting[moves_on], (at[moves_on] + 1) % len(self._slots)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The index of each wanted key, or -1 if it is absent."""
+        at = self._home(wanted)
+        found = self._slots[at]
+        probing = np.flatnonzero((found >= 0) & (self._keys[found] != wanted))
+        while len(probing):
+            at[probing] += 1
+            found[probing] = met = self._slots.take(at[probing], mode="wrap")
+            probing = probing[(met >= 0) & (self._keys[met] != wanted[probing])]
+        return found
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._bits)).view(np.int64)

@@ -15,6 +15,7 @@ from shortfall.operators.skew import broadcast_if_small, compact_checkpoint
 LAST_ID = 2**63 - 1
 
 Record = TypeVar("Record", bound=tuple)
+Built = TypeVar("Built")
 
 
 def text_or_empty() -> Column:
@@ -74,16 +75,31 @@ def share(rows: DataFrame, record: Record) -> Callable[[], Record]:
     return lambda: kind(*fields.value)
 
 
+def per_worker(rows: DataFrame, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
+    """Broadcast `arguments` of bounded size. Tasks call the result for `build(*arguments)`, made once in each worker."""
+    shared = rows.sparkSession.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        # A worker keeps a broadcast value from task to task, and with it whatever is put into that value.
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], list], ddl: str) -> DataFrame:
-    """Apply `function` to batches that hold a bounded amount of `text`. It returns the columns listed in `ddl`."""
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], list], ddl: str, payload: str = "text"
+) -> DataFrame:
+    """Apply `function` to batches that hold a bounded amount of `payload`. It returns the columns listed in `ddl`."""
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, payload):
             yield pa.record_batch(function(batch), schema=schema)
 
     return rows.mapInArrow(apply, ddl)

@@ -1,7 +1,7 @@
 """Each operator applied, with its usual settings, to the tables of a source folder.
 
-A source holds `documents`, and for some jobs `labels` or `benchmark`, as `<name>.parquet`. Jobs report on every
-document and give digests in place of texts; the operators return the texts, spans and token ids themselves.
+A source holds `documents`, and for some jobs `labels`, `benchmark` or `embeddings`, as `<name>.parquet`. Jobs report on
+every row and give digests in place of texts; the operators return the texts, spans and token ids themselves.
 """
 
 from pyspark.errors import AnalysisException
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm import (
+    byte_bpe,
+    clustering,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -18,9 +20,10 @@ from shortfall.llm import (
     secret_scan,
     sharding,
     substring_dedup,
+    token_alignment,
     toxicity,
 )
-from shortfall.llm.corpus import doc_key
+from shortfall.llm.corpus import doc_key, settle
 from shortfall.operators.skew import MIN_PARTITION_BYTES
 from shortfall.sources.storage import file_version, output_folder
 
@@ -28,6 +31,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -150,3 +154,34 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
 def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
+
+
+def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of their ids and of the bytes that they decode to."""
+    return byte_bpe.decode_ids(byte_bpe.encode_texts(read_documents(spark, source))).select(
+        "doc_id",
+        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are. Alignments are kept below `output`."""
+    path = f"{output_folder(spark, output)}/alignments"
+    alignments = token_alignment.store_alignments(token_alignment.align_tokens(read_documents(spark, source)), path)
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = token_alignment.groups_digest().alias("groups_sha256")
+    supported = token_alignment.link_support(alignments, token_alignment.pair_counts(alignments), *sizes, digest)
+    return supported.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's cluster, of sixteen after three iterations, with the inertia and a digest of the centroid."""
+    embeddings = read(spark, source, "embeddings")
+    centroids = clustering.fit_centroids(embeddings)
+    assigned = settle(clustering.assign_clusters(embeddings, centroids))
+    # One row for each centroid.
+    clusters = F.broadcast(clustering.describe_clusters(assigned, centroids))
+    digest = F.sha2("centroid", 256).alias("centroid_sha256")
+    return assigned.join(clusters, "cluster").select(*assigned.columns, "cluster_inertia", "inertia", digest)

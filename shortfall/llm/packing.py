@@ -8,19 +8,16 @@ A null or empty text is a document of one token, the end mark. Every row is pack
 has no id.
 """
 
-import os
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import binaries, bounded_batches, bounds_of, expand, flat_bytes
-from shortfall.llm.corpus import arrow_schema, block_count, doc_key, texts
-from shortfall.llm.tokenizing import BatchEncoder
+from shortfall.llm.arrays import binaries, bounds_of, expand, flat_bytes, flat_ids
+from shortfall.llm.corpus import arrow_schema, block_count, doc_key, map_texts, per_worker, texts
+from shortfall.llm.tokenizing import BatchEncoder, read_tokenizer
 from shortfall.operators.skew import shuffle_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -28,8 +25,6 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _PIECES = "group int, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACED = f"{_PIECES}, sequence_id bigint, offset bigint"
 _SEQUENCES = "sequence_id bigint, input_ids array<int>, doc_ids array<bigint>, lengths array<bigint>"
-# Batches of text whose distinct words are tokenised together.
-_BATCHES_AT_ONCE = 14
 
 
 def pack_documents(
@@ -47,24 +42,15 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
-    schema = arrow_schema(_PIECES)
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it knows.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = BatchEncoder(shared.value["definition"])
-        encoder, batches = shared.value["encoder"], bounded_batches(batches)
-        while held := list(islice(batches, _BATCHES_AT_ONCE)):
-            for batch, (ids, bounds) in zip(held, encoder.encode([batch["text"] for batch in held])):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield pa.record_batch(_cut(batch, ended, np.diff(bounds) + 1, capacity), schema=schema)
+    encoder = per_worker(docs, BatchEncoder, read_tokenizer(tokenizer_file, DEFAULT_TOKENIZER).decode())
+
+    def tokenize(batch: pa.RecordBatch) -> list:
+        ids, bounds = flat_ids(encoder().encode(batch["text"]))
+        return _cut(batch, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     groups = block_count(docs, group_bytes)
     dealt = texts(docs, F.pmod(F.xxhash64(F.lit(seed), doc_key()), F.lit(groups)).cast("int").alias("group"))
-    pieces = dealt.mapInArrow(tokenize, _PIECES).repartitionById(min(groups, shuffle_partitions(docs)), "group")
+    pieces = map_texts(dealt, tokenize, _PIECES).repartitionById(min(groups, shuffle_partitions(docs)), "group")
     return pieces.groupBy("group").applyInArrow(lambda group: _place(group, capacity), _PLACED).drop("group")
 
 

@@ -1,18 +1,28 @@
-"""Token ids of many texts at once, equal to what the tokenizer gives for each text alone."""
+"""Token ids of many texts at once, equal to what a tokenizer gives for each text alone.
+
+Ids are *packed*: each text's are one binary of little-endian unsigned 32-bit numbers.
+"""
 
 import json
+import os
+from collections.abc import Callable
+from functools import cached_property
+from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shortfall.llm.arrays import binaries, bounded_slices, bounds_of, flat_bytes
+from shortfall.llm.arrays import binaries, bounded_slices, bounds_of, concatenated, flat_bytes, flat_ids
 
 # Text that goes to the tokenizer in one call. Its own records take some hundred times as much.
 _CALL_BYTES = 1 << 17
 _WORDS_PER_STRING = 64
 # The words met first are the frequent ones, so those are the ones remembered.
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 300_000
+_LONGEST_REMEMBERED = 32
 
 _IS_SPACE_OR_STOP = bytes(code in b" \n.,;:!?" for code in range(256))
 _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
@@ -20,51 +30,87 @@ _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _MAY_END_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
+def read_tokenizer(file: str | None, usual_name: str) -> bytes:
+    """The content of `file`, or else of the usual file in the folder that TOKENIZER_DIR names."""
+    return Path(file or Path(os.environ["TOKENIZER_DIR"], usual_name)).read_bytes()
+
+
+def spell(packed: pa.Array, spellings: pa.Array) -> pa.Array:
+    """The bytes that each row of ids stands for, given those of each id."""
+    ids, bounds = flat_ids(packed)
+    if ids.max(initial=0) >= len(spellings) or (tokens := spellings.take(ids)).null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return concatenated(tokens, bounds)
+
+
+class WordCache:
+    """Encodes texts that are cut into words which no token spans. Each distinct word is encoded only once."""
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
+        self._encode_words, self._known = encode_words, {}
+
+    def encode(self, texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+        data, bounds = flat_bytes(texts)
+        is_cut = may_cut(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = binaries(data, cuts).dictionary_encode()
+        return concatenated(self._look_up(coded.dictionary).take(coded.indices), np.searchsorted(cuts, bounds))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(False)
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        new = np.flatnonzero(known.is_null().to_numpy(False))
+        encoded = self._encode_words(distinct.take(new))
+        short = (entry for entry in zip(words[new], encoded.to_numpy(False)) if len(entry[0]) <= _LONGEST_REMEMBERED)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([known, encoded]).take(places)
+
+
 class BatchEncoder:
-    """Wraps a tokenizer given as JSON.
+    """Wraps a tokenizer given as JSON. With `plain_specials`, the strings of special tokens are ordinary text.
 
     A byte-level tokenizer never merges across the end of a word. Its texts are therefore cut there, and each distinct
     word is encoded once, which is several times faster. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_specials: bool = False):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._cache = WordCache(self._encode_words)
 
-    def encode(self, batches: list[pa.Array]):
-        """For each array of texts: all its ids end to end, and the bounds between the texts."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
         if self._token_bytes is None:
-            yield from map(self._encode_whole, batches)
-            return
-        cut = [_cut_into_words(texts) for texts in batches]
-        codes, ids, id_bounds = self._look_up([words for words, _ in cut])
-        id_counts = np.diff(id_bounds)
-        for (_, word_bounds), own in zip(cut, codes):
-            counts = id_counts[own]
-            bounds = bounds_of(counts)
-            yield ids[np.repeat(id_bounds[own] - bounds[:-1], counts) + np.arange(bounds[-1])], bounds[word_bounds]
-
-    def _look_up(self, batches: list[pa.Array]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Number the distinct words. Returns each batch's numbers, and the words' ids with the bounds between them."""
-        known, ids, bounds = self._known
-        coded = pa.concat_arrays([known, *batches]).dictionary_encode()
-        new_ids, new_bounds = self._encode_words(coded.dictionary[len(known) :])
-        ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + new_bounds[1:])
-        kept = bounds[: _REMEMBERED_WORDS + 1]
-        self._known = coded.dictionary[:_REMEMBERED_WORDS], ids[: kept[-1]], kept
-        codes = np.split(coded.indices.to_numpy()[len(known) :], np.cumsum([len(words) for words in batches]))
-        return codes, ids, bounds
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            return binaries(*self._encode_whole(texts))
+        return self._cache.encode(texts, _may_cut)
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        if self._token_bytes is None:
+            raise ValueError("only the tokens of a plain byte-level tokenizer stand for bytes")
+        # Entries write a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
+        hidden = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+        as_bytes, added = dict(enumerate(hidden, start=256)), self._tokenizer.get_added_tokens_decoder()
+        entries = enumerate(self._tokenizer.id_to_token(number) or "" for number in range(len(self._token_bytes)))
+        return pa.array(
+            [own.encode() if number in added else own.translate(as_bytes).encode("latin-1") for number, own in entries]
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in strings of several, and tell their tokens apart by the bytes that each covers."""
         data, bounds = flat_bytes(words)
         breaks = ~_may_cut(data)[bounds]
         breaks[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(binaries(data, bounds[breaks]))
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.string()).to_pylist()
@@ -76,6 +122,47 @@ class BatchEncoder:
         return np.concatenate([np.empty(0, np.uint32), *encoded]), bounds_of([len(ids) for ids in encoded])
 
 
+class PieceEncoder:
+    """Wraps a SentencePiece model that falls back on bytes and keeps white space. No space is put before a text.
+
+    Texts are cut between any two characters whose meeting bytes no piece holds side by side.
+    """
+
+    def __init__(self, model: bytes):
+        self._processor = processor = SentencePieceProcessor(model_proto=model)
+        pieces = [processor.id_to_piece(number) for number in range(processor.get_piece_size())]
+        spellings = [
+            bytes([int(piece[1:-1], 16)]) if processor.is_byte(number) else piece.replace("\u2581", " ").encode()
+            for number, piece in enumerate(pieces)
+        ]
+        self.spellings = pa.array(spellings)
+        self._are_apart = np.ones((256, 256), bool)
+        self._are_apart[:, 0x80:0xC0] = False
+        for neighbours in {pair for spelling in spellings for pair in zip(spelling, spelling[1:])}:
+            self._are_apart[neighbours] = False
+        # A word is encoded after a character that merges with nothing. That character takes the model's leading space.
+        self._lead_tokens = len(processor.encode("\0"))
+        self._cache = WordCache(self._encode_words)
+        trial = pa.array([" a  \n\U000e0001 ".encode()])
+        if "\0" in "".join(pieces) or spell(self._encode_words(trial), self.spellings) != trial:
+            raise ValueError("the SentencePiece model must fall back on bytes and keep white space")
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text."""
+        return self._cache.encode(texts, self._may_cut)
+
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        allowed = np.zeros(len(data) + 1, bool)
+        allowed[1:-1] = self._are_apart.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return allowed
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        led = ["\0" + word for word in words.cast(pa.string()).to_numpy(False)]
+        encoded = self._processor.encode(led, num_threads=1) if led else []
+        lists = pa.array([ids[self._lead_tokens :] for ids in encoded], pa.list_(pa.uint32()))
+        return binaries(lists.values.to_numpy(), lists.offsets.to_numpy())
+
+
 def _token_bytes(settings: dict) -> np.ndarray | None:
     """How many bytes each id stands for, or None unless the tokenizer is of the plain byte-level kind."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
@@ -98,11 +185,3 @@ def _may_cut(data: np.ndarray) -> np.ndarray:
     new_lines = places[after_visible & (here == ord("\n"))] + 1
     allowed[new_lines[_IS_LETTER[data.take(new_lines, mode="clip")]]] = True
     return allowed
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, bounds = flat_bytes(texts)
-    is_cut = _may_cut(data)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binaries(data, cuts), np.searchsorted(cuts, bounds)

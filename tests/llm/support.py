@@ -6,10 +6,18 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+# Whatever a split pattern or a tokenizer treats in a way of its own.
+_FRAGMENTS = [
+    *"    \n\n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301\ufffd\'\'\'.,-=stAé日本½7📦",
+    *"re ve ll the tion 12 <s> <0x41> <|endoftext|>".split(),
+]
+tricky_texts = st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30)
 
 
 def documents(spark: SparkSession, records: Iterable[tuple], partitions: int = 3) -> DataFrame:
@@ -47,3 +55,7 @@ def bag(result: DataFrame, *columns: str) -> Counter:
         return tuple(map(frozen, value)) if isinstance(value, (list, tuple)) else value
 
     return Counter(map(frozen, result.select(*columns or "*").collect()))
+
+
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()

@@ -9,7 +9,13 @@ import corpus_pipeline
 from shortfall.jobs import equivalent_sql
 from shortfall.llm import jobs
 
-WITH_SQL = [jobs.near_copy_groups, jobs.exact_copies, jobs.benchmark_overlap, jobs.repeated_passages]
+WITH_SQL = [
+    jobs.near_copy_groups,
+    jobs.exact_copies,
+    jobs.benchmark_overlap,
+    jobs.repeated_passages,
+    jobs.embedding_clusters,
+]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +43,7 @@ def results(spark, source, data_dir, stages):
 def query(source, statement: str, documents=None, result=None) -> list[tuple]:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{documents or f'{source}/documents.parquet'}'")
-        for name in ("labels", "benchmark"):
+        for name in ("labels", "benchmark", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         if result is not None:
             connection.register("result", result)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shortfall.llm.arrays import flat_ids
 from shortfall.llm.packing import DEFAULT_TOKENIZER, first_fit, pack_documents, padded_sequences
 from shortfall.llm.tokenizing import BatchEncoder
 from tests.llm.support import bag, documents, prose
@@ -29,7 +30,8 @@ def test_batch_encoding_equals_the_tokenizer_text_by_text(name):
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(texts, min_size=1, max_size=4), min_size=1, max_size=3))
     def check(batches):
-        for batch, (ids, bounds) in zip(batches, encoder.encode([pa.array(batch) for batch in batches]), strict=True):
+        for batch in batches:
+            ids, bounds = flat_ids(encoder.encode(pa.array(batch)))
             expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
             assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
