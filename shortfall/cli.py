@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall import defaults
 from shortfall.jobs import Job, all_jobs
 from shortfall.periods import Period
-from shortfall.plans import runs
+from shortfall.plans import runs, versioning
 from shortfall.plans.extraction import refresh_source
-from shortfall.plans.publishing import REPORT_TABLES, ReportSettings
+from shortfall.plans.publishing import REPORT_TABLES, ReportSettings, report_tables
 from shortfall.session import get_session
+from shortfall.sources.claims import FolderInUse
 from shortfall.sources.database import Database
-from shortfall.sources.schemas import SCHEMAS
+from shortfall.sources.schemas import FACTS, SCHEMAS
+from shortfall.sources.tables import pinned
+from shortfall.streaming.corrections import follow_corrections
 
 
 def parse_period(text: str) -> Period:
@@ -56,8 +59,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        result = options.run(spark or get_session(), options)
-    except ValueError as problem:
+        spark = spark or get_session()
+        if getattr(options, "source", None):
+            options.source = pinned(spark, options.source)
+        result = options.run(spark, options)
+    except (ValueError, FolderInUse) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if result is not None:
         result.show(options.show, truncate=False)
@@ -71,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         mode = modes.add_parser(name, help=purpose, description=purpose)
         mode.set_defaults(run=run)
         if reads_source:
-            mode.add_argument("--source", required=True, help="a folder of Parquet tables, or catalog:<database>")
+            mode.add_argument("--source", required=True, help="a folder, <folder>@v<version> or catalog:<database>")
         mode.add_argument("--output", required=name != "job", help="the folder to write below")
         mode.add_argument("--show", type=int, default=50, help="how many rows of the result to print")
         return mode
@@ -97,6 +103,15 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--readers", type=int, default=8, help="parallel connections")
     extract.add_argument("--table", action="append", metavar="NAME[=RELATION]", help="default: all that a report reads")
 
+    add_mode("snapshot", _snapshot, "store the source's report tables as the next version of <output>")
+    add_report_mode("versioned", _versioned, "publish a report from one version, below <output>/source_version=<n>")
+    changes = add_mode("changes", _changes, "append the facts' changes from --old to --source to the feed <output>")
+    changes.add_argument("--old", required=True, help="the earlier state, as a source")
+    changes.add_argument("--delivery", type=int, required=True, help="a number that is delivered only once")
+    corrections = add_mode("corrections", _corrections, "keep indicators right from a source, a feed or both", False)
+    corrections.add_argument("--source", help="a folder whose facts are streamed")
+    corrections.add_argument("--feed", help="a feed of signed changes")
+
     job = add_mode("job", _job, "run any job by name")
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("--set", action="append", default=[], metavar="SETTING=VALUE", help="a parameter of the job")
@@ -137,6 +152,25 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     print(refresh_source(spark, database, relations, options.period, datetime.now(), options.output, options.readers))
 
 
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    number = versioning.store_version(spark, report_tables(spark, options.source), options.output)
+    print(f"{options.output}@v{number}")
+
+
+def _versioned(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settings = _settings(options)
+    return versioning.versioned_report_run(spark, options.source, options.output, options.at, settings=settings)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    old, new = (report_tables(spark, source, FACTS) for source in (options.old, options.source))
+    return versioning.deliver_changes(spark, old, new, options.output, options.delivery)
+
+
+def _corrections(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return follow_corrections(spark, options.source, options.feed, options.output)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """A job that keeps tables gets the output folder. Any other job's result is saved in a new folder of its name."""
     job = all_jobs()[options.name]

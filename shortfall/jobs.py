@@ -10,6 +10,7 @@ from shortfall.plans import (
     audits,
     branches,
     estimates,
+    extraction,
     history,
     ingest,
     predictions,
@@ -26,7 +27,7 @@ from shortfall.streaming import products as product_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(runs, restating, reports, ingest, history, audits, branches, products, estimates, predictions),
+    *(runs, restating, reports, ingest, extraction, history, audits, branches, products, estimates, predictions),
     *(indicator_streams, line_streams, product_streams),
     steps,
 )

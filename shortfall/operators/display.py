@@ -66,9 +66,7 @@ def top_products_display(rankings: DataFrame, branch_labels: DataFrame, n: int =
     )
 
 
-def run_titles(
-    run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DUE_CLOCK, detail_name: str = "Analítico Corte"
-) -> DataFrame:
+def run_titles(run_dates: DataFrame, prefix: str = TITLE_PREFIX, clock: str = DUE_CLOCK) -> DataFrame:
     """The labels, titles and export name of each `run_date`. `clock` is the time that a daily title shows."""
     yesterday, closing, start = reported_day("run_date"), is_closing("run_date"), F.lit(prefix)
     period = period_label("run_date")
@@ -83,7 +81,7 @@ def run_titles(
         F.concat_ws(" ", start, closed_month, date_text("run_date", "ddMMyyyy")).alias("export_name"),
         F.format_string("Sintético (Ontem %s)", date_text(yesterday)).alias("day_summary_title"),
         F.format_string("Sintético %s", period).alias("month_summary_title"),
-        F.concat_ws(" ", F.lit(detail_name), period).alias("detail_title"),
+        F.format_string("Analítico Corte %s", period).alias("detail_title"),
     )
 
 

@@ -14,6 +14,7 @@ from shortfall.incremental.product_totals import ProductMonthTotals
 from shortfall.operators import extracts, quality
 from shortfall.session import side_by_side
 from shortfall.sources import storage
+from shortfall.sources.claims import claimed
 from shortfall.sources.landed import add_missing, land_days
 from shortfall.sources.partitioned import PartitionedTable, distinct_values
 from shortfall.sources.schemas import DAY_PARTITION, DETAIL_MASTERS, FACTS
@@ -69,7 +70,8 @@ def extract_ingest(spark: SparkSession, source: str, output: str | None = None)
         records.write.mode("append").parquet(path)
         return reader.parquet(path).drop("raw_fields")
 
-    accepted, quarantined = side_by_side(spark, add_new_records, tables)
+    with claimed(spark, folder):
+        accepted, quarantined = side_by_side(spark, add_new_records, tables)
     return accepted.union(quarantined)
 
 
@@ -82,8 +84,9 @@ def fact_landing(spark: SparkSession, source: str, output: str | None = None) ->
     """Land both facts by business day, quarantining rows without a time or branch. Returns what was written, by day.
 
     The source must hold each of its days in full. Only rows that the tables and the quarantine lack are added, so a
-    repeated load changes no file and streams over the tables count each row once. Reports that take the landed tables
-    as their source open only the days of their period.
+    repeated load changes no table and streams over the tables count each row once. The indicator streams also follow
+    rows that the source has changed or removed. Reports that take the landed tables as their source open only the days
+    of their period.
     """
     folder = storage.output_folder(spark, output)
     facts = dict(zip(FACTS, read_tables(spark, source, *FACTS)))
@@ -104,7 +107,8 @@ def fact_landing(spark: SparkSession, source: str, output: str | None = None) ->
             .agg(F.count("*").alias("row_count"), money_sum(values[name]).alias("total_value"))
         )
 
-    cuts, invoice_lines = side_by_side(spark, land, FACTS)
+    with claimed(spark, folder):
+        cuts, invoice_lines = side_by_side(spark, land, FACTS)
     return cuts.union(invoice_lines)
 
 
@@ -118,8 +122,9 @@ def daily_totals_upsert(
     """Merge deliveries into a stored table of daily branch totals, each exactly once, and return the table."""
     facts = read_tables(spark, source, *FACTS)
     totals = DailyTotals(spark, f"{storage.output_folder(spark, output)}/daily_totals")
-    for delivery in deliveries:
-        totals.merge(delivery, *(_delivered(rows, delivery, starts) for rows in facts))
+    with claimed(spark, totals.store.folder):
+        for delivery in deliveries:
+            totals.merge(delivery, *(_delivered(rows, delivery, starts) for rows in facts))
     return totals.read()
 
 
@@ -133,8 +138,9 @@ def product_month_upsert(
     """Merge deliveries into stored monthly product totals, keeping distinct orders exact, and return the table."""
     cuts = read_table(spark, source, "cuts")
     totals = ProductMonthTotals(spark, f"{storage.output_folder(spark, output)}/product_month_totals")
-    for delivery in deliveries:
-        totals.merge(delivery, _delivered(cuts, delivery, starts))
+    with claimed(spark, totals.store.folder):
+        for delivery in deliveries:
+            totals.merge(delivery, _delivered(cuts, delivery, starts))
     return totals.read()
 
 

@@ -13,6 +13,7 @@ from shortfall.operators.lateness import report_changes
 from shortfall.operators.periods import PERIOD_KINDS
 from shortfall.periods import by_reported_month
 from shortfall.plans.publishing import Publication, Report, ReportSettings, publish, report_tables
+from shortfall.sources.claims import claimed
 from shortfall.sources.partitioned import PartitionedTable, deal_out, distinct_values
 from shortfall.sources.storage import checkpoint, output_folder
 from shortfall.sources.tables import read_table
@@ -39,9 +40,10 @@ def report_restatement(
     if handled:
         inputs = [tables[name] for name in ("cuts", "invoice_lines", "products", "stock")]
         changes = checkpoint(report_changes(*inputs, handled))
-        for run_dates in by_reported_month(listed.differing(changes, handled)):
-            published = publish(spark, Report(tables, run_dates, settings, restated=True), folder, DUE_CLOCK)
-            listed.replace(deal_out(_as_written(changes, published, run_dates), "run_date"), run_dates)
+        with claimed(spark, folder):
+            for run_dates in by_reported_month(listed.differing(changes, handled)):
+                published = publish(spark, Report(tables, run_dates, settings, restated=True), folder, DUE_CLOCK)
+                listed.replace(deal_out(_as_written(changes, published, run_dates), "run_date"), run_dates)
     return listed.read(_CHANGES, handled)
 
 

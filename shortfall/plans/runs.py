@@ -1,4 +1,7 @@
-"""Whole report runs: on demand, at month end, and under the daily monitor."""
+"""Whole report runs: on demand, at month end, and under the daily monitor.
+
+A run claims its output folder. Of two that overlap, the second raises `FolderInUse` before it writes anything.
+"""
 
 import logging
 from datetime import date, datetime, time, timedelta
@@ -17,6 +20,7 @@ from shortfall.operators.periods import period_filter, run_dates_after, run_date
 from shortfall.periods import ONE_DAY, Period, by_reported_month, month_period
 from shortfall.plans.publishing import Publication, Report, ReportSettings, control_totals, publish, report_tables
 from shortfall.session import side_by_side
+from shortfall.sources.claims import claimed
 from shortfall.sources.ledger import open_run_ledger
 from shortfall.sources.partitioned import distinct_values, empty_table
 from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
@@ -46,7 +50,8 @@ def manual_report_run(
     Returns the control totals of what was written. A rerun replaces that run date only.
     """
     report = Report(report_tables(spark, source), [run_at.date()], settings)
-    published = publish(spark, report, output_folder(spark, output), f"{run_at:%H:%M}")
+    with claimed(spark, output_folder(spark, output)) as claim:
+        published = publish(spark, report, claim.folder, f"{run_at:%H:%M}")
     return control_totals(published.read, run_at.date())
 
 
@@ -66,16 +71,18 @@ def month_closing_run(
         raise ValueError(f"a month is closed on the first of the next one, not on {run_date}")
     report = Report(report_tables(spark, source), [run_date], settings)
     folder = output_folder(spark, output)
-    ledger = open_run_ledger(spark, folder, source)
-    pending = run_calendar.pending_runs(run_dates_between(spark, run_date, run_date), ledger.read())
-    decision = pending.where("NOT already_closed").withColumn("run_action", F.lit("closing"))
-    if decision.isEmpty():
-        log.info("the closing of %s is already in the ledger", run_date)
-        totals = empty_table(spark, _CONTROL_TOTALS)
-    else:
-        published = publish(spark, report, folder, f"{run_at:%H:%M}")
-        ledger.append(_ledger_entries(decision, published, run_at))
-        totals = control_totals(published.read, run_date)
+    with claimed(spark, folder) as claim:
+        ledger = open_run_ledger(spark, folder, source)
+        pending = run_calendar.pending_runs(run_dates_between(spark, run_date, run_date), ledger.read())
+        decision = pending.where("NOT already_closed").withColumn("run_action", F.lit("closing"))
+        if decision.isEmpty():
+            log.info("the closing of %s is already in the ledger", run_date)
+            totals = empty_table(spark, _CONTROL_TOTALS)
+        else:
+            published = publish(spark, report, folder, f"{run_at:%H:%M}")
+            claim.confirm()
+            ledger.append(_ledger_entries(decision, published, run_at))
+            totals = control_totals(published.read, run_date)
     return totals.select(F.lit(f"{month_period(run_date).first_day:%Y-%m}").alias("closing_key"), "*")
 
 
@@ -96,21 +103,23 @@ def monitored_report_run(
     """
     tables = report_tables(spark, source)
     folder = output_folder(spark, output)
-    ledger = open_run_ledger(spark, folder, source)
     now = now or datetime.combine(last_date, time(defaults.DUE_HOUR))
     last_due = min(last_date, (now - timedelta(hours=defaults.DUE_HOUR)).date())
 
-    pending = run_calendar.pending_runs(run_dates_between(spark, first_date, last_due), ledger.read())
-    if pending_dates := distinct_values(pending, "run_date"):
-        invoice_lines = _days_before(tables["invoice_lines"], pending_dates[0], pending_dates[-1])
-        # The checkpoint makes sure that the ledger records the very decisions that were acted on.
-        decisions = checkpoint(run_calendar.decide(pending, invoice_lines))
-        reported = distinct_values(decisions.where("run_action IN ('closing', 'daily')"), "run_date")
-        log.info("%d dates are pending, %d of them to be reported", len(pending_dates), len(reported))
-        for month in by_reported_month(pending_dates):
-            due = [run_date for run_date in month if run_date in reported]
-            published = publish(spark, Report(tables, due, settings), folder, display.DUE_CLOCK) if due else None
-            ledger.append(_ledger_entries(decisions.where(F.col("run_date").isin(month)), published, now))
+    with claimed(spark, folder) as claim:
+        ledger = open_run_ledger(spark, folder, source)
+        pending = run_calendar.pending_runs(run_dates_between(spark, first_date, last_due), ledger.read())
+        if pending_dates := distinct_values(pending, "run_date"):
+            invoice_lines = _days_before(tables["invoice_lines"], pending_dates[0], pending_dates[-1])
+            # The checkpoint makes sure that the ledger records the very decisions that were acted on.
+            decisions = checkpoint(run_calendar.decide(pending, invoice_lines))
+            reported = distinct_values(decisions.where("run_action IN ('closing', 'daily')"), "run_date")
+            log.info("%d dates are pending, %d of them to be reported", len(pending_dates), len(reported))
+            for month in by_reported_month(pending_dates):
+                due = [run_date for run_date in month if run_date in reported]
+                published = publish(spark, Report(tables, due, settings), folder, display.DUE_CLOCK) if due else None
+                claim.confirm()
+                ledger.append(_ledger_entries(decisions.where(F.col("run_date").isin(month)), published, now))
     recorded = ledger.read().where(present("run_action")).drop("handled_at")
     return recorded.where(F.col("run_date").between(first_date, last_date))
 
@@ -126,9 +135,10 @@ def bundle_export(
     tables = report_tables(spark, source, ("cuts", *DETAIL_MASTERS, "availability"))
     report = Report(tables, [run_date], settings, with_display=False)
     run_dates = run_dates_between(spark, run_date, run_date)
-    titles = display.run_titles(run_dates, settings.title_prefix, detail_name="Analítico")
+    titles = display.run_titles(run_dates, settings.title_prefix)
     export = Publication(spark, f"{output_folder(spark, output)}/export", [run_date], "csv")
-    export.write_groups(report.summaries, report.detail, lambda: {"run_titles": titles})
+    with claimed(spark, export.folder):
+        export.write_groups(report.summaries, report.detail, lambda: {"run_titles": titles})
 
     title_of = titles.first()
     columns = ["branch_id", "product_id", "description", "cut_qty", "cut_value"]

@@ -15,7 +15,7 @@ totals AS (
 SELECT dataset_title, branch_id, product_id, description, cut_qty, cut_value
 FROM totals JOIN stock USING (branch_id, product_id) JOIN products USING (product_id)
 UNION ALL
-SELECT 'Analítico Fechamento - Fevereiro/2024', branch_id, product_id, description, qty,
+SELECT 'Analítico Corte Fechamento - Fevereiro/2024', branch_id, product_id, description, qty,
        round(qty * unit_price, 2)::DECIMAL(18,2)
 FROM cuts JOIN stock USING (branch_id, product_id) JOIN products USING (product_id)
 WHERE order_id IS NOT NULL AND strftime(ts, '%Y-%m') = '2024-02'

@@ -20,6 +20,10 @@ _PRICE = DecimalType(14, 6)
 _AMOUNT = DecimalType(18, 6)
 
 
+class SourceError(ValueError):
+    """A source table is missing, or one of its columns is missing or has the wrong type."""
+
+
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
@@ -49,3 +53,19 @@ FACTS = ("cuts", "invoice_lines")
 DETAIL_MASTERS = ("products", "stock", "order_headers", "supervisors", "reps")
 # Landed facts are partitioned by this date column, which lets a report skip the folders of other days.
 DAY_PARTITION = "report_day"
+
+# How many copies of a row a change adds, or if negative withdraws.
+COPIES = "copies_change"
+# A feed of changes to both facts. Columns that a table lacks are null, as is the arrival if it was not compared.
+CHANGES = _columns(
+    table_name=_TEXT,
+    branch_id=_TEXT,
+    product_id=_ID,
+    order_id=_ID,
+    ts=_TIME,
+    qty=_QUANTITY,
+    unit_price=_PRICE,
+    amount=_AMOUNT,
+    loaded_at=_TIME,
+    copies_change=LongType(),
+)

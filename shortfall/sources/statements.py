@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.functions.dates import wall_clock
 from shortfall.session import private_session
 from shortfall.sources.schemas import SCHEMAS
-from shortfall.sources.tables import SourceError, read_table
+from shortfall.sources.tables import SourceError, pinned, read_table
 
 
 def run_statement(spark: SparkSession, source: str, statement: str, values: Mapping[str, object]) -> DataFrame:
@@ -19,7 +19,7 @@ def run_statement(spark: SparkSession, source: str, statement: str, values: Mapp
     Values are bound as data and cannot change the statement. A datetime without a zone is bound as wall-clock time.
     The source tables that the statement names are bound for it alone; the caller's own views stay as they are.
     """
-    spark, unreadable = private_session(spark), {}
+    spark, source, unreadable = private_session(spark), pinned(spark, source), {}
     for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
         try:
             read_table(spark, source, name).createOrReplaceTempView(name)

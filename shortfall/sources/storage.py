@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,19 +32,53 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small new file that readers see whole or not at all."""
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place, whether or not it exists."""
     files, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = files.create(draft)
+    stream = files.create(location)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if not files.rename(draft, location):
+
+
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. Of any number of callers that try at once, exactly one gets True."""
+    files, location = _locate(spark, path)
+    if files.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards, which two callers can both do.
+        files.mkdirs(location.getParent())
+        return getattr(spark._jvm, "java.io.File")(files.makeQualified(location).toUri()).createNewFile()
+    try:
+        files.create(location, False).close()
+    except Py4JJavaError:
+        if not files.exists(location):
+            raise
+        return False
+    return True
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name."""
+    files, location = _locate(spark, path)
+    if not files.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not create {path}")
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small new file that readers see whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_file(spark, draft, text)
+    rename(spark, draft, path)
+
+
+def first_note(spark: SparkSession, path: str, text: str) -> str:
+    """The text that was noted at `path` first; `text` if there was none before."""
+    if not exists(spark, path):
+        write_note(spark, path, text)
+    return read_note(spark, path)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     files, location = _locate(spark, path)
     stream = files.open(location)

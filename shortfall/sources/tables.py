@@ -1,44 +1,59 @@
 """Source tables, checked against their declared schemas.
 
 A *source* is either a folder that holds each table as Parquet under `<name>.parquet` or `<name>`, or a database of
-the session's catalog, written `catalog:<database>`.
+the session's catalog, written `catalog:<database>`. A folder may also keep its tables as `versions`.
 """
 
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shortfall.sources import storage
-from shortfall.sources.schemas import DAY_PARTITION, FACTS, SCHEMAS
+from shortfall.sources.schemas import DAY_PARTITION, FACTS, SCHEMAS, SourceError
+from shortfall.sources.versions import open_version, split_source
 
 CATALOG_PREFIX = "catalog:"
 
 
-class SourceError(ValueError):
-    """A source table is missing, or one of its columns is missing or has the wrong type."""
-
-
 def read_table(spark: SparkSession, source: str, name: str, **options: str) -> DataFrame:
     """One source table with its declared columns. `options` go to Spark's reader."""
+    return read_tables(spark, source, name, **options)[0]
+
+
+def read_tables(spark: SparkSession, source: str, *names: str, **options: str) -> list[DataFrame]:
+    """Several source tables. If the source has versions, they are all of the same one."""
     if str(source).startswith(CATALOG_PREFIX):
-        return conform(spark.read.options(**options).table(_catalog_name(spark, source, name)), name)
-    path = table_path(spark, source, name)
-    return conform(_read_parquet(spark, path, name, options), name)
+        reader = spark.read.options(**options)
+        return [conform(reader.table(_catalog_name(spark, source, name)), name) for name in names]
+    version = open_version(spark, source)
 
+    def read(name: str) -> DataFrame:
+        if name in version.tables:
+            return version.read(name)
+        return _read_parquet(spark, table_path(spark, source, name), name, options)
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source, name) for name in names]
+    return [conform(read(name), name) for name in names]
 
 
-def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream of the files that are added to it."""
+def pinned(spark: SparkSession, source: str) -> str:
+    """The source held at its current version, if it has versions, so that all later reads agree."""
+    return source if str(source).startswith(CATALOG_PREFIX) else open_version(spark, source).source
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file source ignores files that are a week older than the newest; here a late file still counts.
-    reader = reader.option("maxFileAge", "36500d")
+    return reader.option("maxFileAge", "36500d")
+
+
+def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A source table as a stream of the files that are added to it."""
+    reader = file_stream(spark, files_per_batch)
     if str(source).startswith(CATALOG_PREFIX):
         return conform(reader.table(_catalog_name(spark, source, name)), name)
     path = table_path(spark, source, name)
@@ -82,7 +97,8 @@ def _catalog_name(spark: SparkSession, source: str, name: str) -> str:
 
 
 def table_path(spark: SparkSession, source: str, name: str) -> str:
-    for path in (f"{source}/{name}.parquet", f"{source}/{name}"):
+    folder, _ = split_source(source)
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
         if storage.exists(spark, path):
             return path
     raise SourceError(f"table {name} is not in {source}")

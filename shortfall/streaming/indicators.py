@@ -1,4 +1,7 @@
-"""Branch indicators from streams. Their state is one row per branch and day or month."""
+"""Branch indicators from streams. Their state is one row per branch and day or month.
+
+Over landed tables they follow corrections too: a row that the source changes or removes is taken out of its sums.
+"""
 
 from decimal import Decimal
 
@@ -6,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
-from shortfall.functions.dates import cut_off, is_late, month_key
-from shortfall.functions.money import money_sum
+from shortfall.functions.columns import ColumnOrName, or_default
+from shortfall.functions.dates import due_at, is_late, month_key, month_of
+from shortfall.functions.money import money_sum, round_money
 from shortfall.functions.rates import rate_pct
-from shortfall.operators.indicator import branch_months, exact_totals, movements, with_month_key, with_rate
+from shortfall.operators.changes import signed_movements, signed_totals
+from shortfall.operators.indicator import with_month_key, with_rate
 from shortfall.operators.trends import target_alerts
 from shortfall.sources.partitioned import PartitionedTable
+from shortfall.sources.schemas import COPIES
 from shortfall.sources.storage import output_folder
 from shortfall.streaming.publisher import DayPublisher
 from shortfall.streaming.runner import Pace, Stream
@@ -31,7 +37,7 @@ def stream_daily_indicator(
         final = finished_days(days).select("report_day", "branch_id", "cut_value", "revenue")
         table.synchronize(final.withColumns({"rate_pct": rate_pct(), "report_month": month_key("report_day")}))
 
-    stream.run_snapshots(on_time_days(*stream.facts()), publish)
+    stream.run_snapshots(on_time_days(*stream.signed_facts()), publish)
     return table.read(f"report_day date, branch_id string, {_FIGURES}, rate_pct double")
 
 
@@ -40,7 +46,7 @@ def stream_publish_once(spark: SparkSession, source: str, output: str | None = N
     folder = f"{output_folder(spark, output)}/published_days"
     stream = Stream(spark, source, folder, pace)
     publisher = DayPublisher(spark, folder)
-    days = on_time_days(*stream.facts())
+    days = on_time_days(*stream.signed_facts())
     stream.run_snapshots(days, lambda snapshot: publisher.publish(finished_days(snapshot)))
     return publisher.read()
 
@@ -52,7 +58,9 @@ def stream_month_to_date(
     folder = f"{output_folder(spark, output)}/month_to_date"
     stream = Stream(spark, source, folder, pace)
     table = PartitionedTable(spark, f"{folder}/table", "report_month")
-    months = with_rate(with_month_key(branch_months(*stream.facts())), target)
+    totals = _remaining_totals(stream, month_of().alias("month_start"))
+    rounded = totals.withColumns({name: round_money(or_default(name)) for name in ("cut_value", "revenue")})
+    months = with_rate(with_month_key(rounded), target)
     stream.run_snapshots(months, table.synchronize)
     return table.read(months.schema)
 
@@ -68,22 +76,32 @@ def stream_target_alerts(
     def publish(days: DataFrame) -> None:
         table.synchronize(target_alerts(days, target).withColumn("report_month", month_key("report_day")))
 
-    facts = movements(*stream.facts())
-    stream.run_snapshots(exact_totals(facts, "report_day", "branch_id"), publish)
+    stream.run_snapshots(_remaining_totals(stream, "report_day"), publish)
     return table.read(f"branch_id string, report_day date, alert string, {_FIGURES}")
 
 
 def on_time_days(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Figures by day and branch of the rows that met their cut-off, with their number and latest time."""
-    on_time = movements(cuts, invoice_lines, "loaded_at").where(~is_late())
-    return on_time.groupBy("report_day", "branch_id").agg(
+    """From signed facts: figures by day and branch of the rows that met their cut-off, with their number.
+
+    A latest time could not be taken back, so the rows from the due hour on are counted instead.
+    """
+    on_time = signed_movements(cuts, invoice_lines, "loaded_at").where(~is_late())
+    days = on_time.groupBy("report_day", "branch_id").agg(
         money_sum("cut_value").alias("cut_value"),
         money_sum("revenue").alias("revenue"),
-        F.count("*").alias("counted_rows"),
-        F.max("ts").alias("latest_ts"),
+        F.sum(COPIES).alias("counted_rows"),
+        F.sum(F.when(F.col("ts") >= due_at("report_day"), F.col(COPIES)).otherwise(0)).alias("rows_from_due_hour"),
     )
+    return days.where("counted_rows > 0")
 
 
 def finished_days(days: DataFrame) -> DataFrame:
     """The days whose cut-off business time has reached."""
-    return days.where(cut_off("report_day") <= days.agg(F.max("latest_ts")).scalar())
+    last_finished = F.max(F.expr("date_sub(report_day, IF(rows_from_due_hour > 0, 1, 2))"))
+    return days.where(F.col("report_day") <= days.agg(last_finished).scalar())
+
+
+def _remaining_totals(stream: Stream, period: ColumnOrName) -> DataFrame:
+    """Unrounded figures of each period and branch that has rows left."""
+    totals = signed_totals(signed_movements(*stream.signed_facts()), period, "branch_id")
+    return totals.where("counted_rows > 0").drop("counted_rows")

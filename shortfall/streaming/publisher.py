@@ -1,34 +1,50 @@
-"""Publishing each finished day once."""
+"""Publishing each finished day once, and again only to correct it."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.operators.changes import fingerprint
 from shortfall.operators.indicator import append_total
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.partitioned import PartitionedTable, deal_out
 
 _DATASET = "report_day date, branch_id string, is_total boolean, cut_value decimal(18,2), revenue decimal(18,2)"
-_LEDGER = "report_day date, counted_rows bigint, outcome string"
+_LEDGER = "report_day date, counted_rows bigint, outcome string, fingerprint string, revision int"
 
 
 class DayPublisher:
     """One dataset per day, and a ledger of its own so that a stream never suppresses a batch report.
 
-    The ledger notes how many rows stood behind each day. If an on-time row is read only after its day was handled,
-    the count tells, and the day's dataset is corrected in place. Otherwise a handled day is never touched again.
+    The ledger notes the rows and a fingerprint of the figures behind each day. If they change after the day was
+    handled, its dataset is corrected in place and a further revision is noted. Otherwise it is never touched again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.datasets = PartitionedTable(spark, f"{folder}/table", "report_day")
         self.ledger = Ledger(spark, f"{folder}/ledger", _LEDGER)
 
-    def publish(self, finished: DataFrame) -> None:
-        """Handle those of the `finished` branch days that the ledger lacks: output first, then the ledger."""
+    def publish(self, finished: DataFrame, within: Sequence[date] | None = None) -> None:
+        """Handle the days whose `finished` branch figures the ledger lacks: output first, then the ledger.
+
+        A handled day that has no figures any more is withdrawn. With `within`, only those days are looked at.
+        """
         days = finished.groupBy("report_day").agg(
             F.sum("counted_rows").alias("counted_rows"),
             F.expr("IF(sum(revenue) > 0, 'published', 'skipped') AS outcome"),
+            fingerprint(["branch_id", "cut_value", "revenue", "counted_rows"]).alias("fingerprint"),
+        )
+        handled = self.ledger.read().groupBy("report_day").agg(F.expr("max(struct(revision, fingerprint)) AS last"))
+        if within is not None:
+            handled = handled.where(F.col("report_day").isin(within))
+        entries = (
+            days.join(handled, "report_day", "full")
+            .where("fingerprint IS DISTINCT FROM last.fingerprint")
+            .fillna({"outcome": "withdrawn"})
+            .selectExpr(*days.columns, "coalesce(last.revision, 0) + 1 AS revision")
         )
-        entries = days.join(self.ledger.read(), ["report_day", "counted_rows"], "left_anti")
         outcomes = {str(entry.report_day): entry.outcome for entry in entries.collect()}
         if not outcomes:
             return

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shortfall.operators.changes import signed
 from shortfall.session import private_session
 from shortfall.sources import storage
-from shortfall.sources.landed import rewrites
+from shortfall.sources.claims import claimed
+from shortfall.sources.feed import ChangeFeed, changes_to
+from shortfall.sources.landed import change_feed, rewrites
 from shortfall.sources.schemas import FACTS
 from shortfall.sources.tables import CATALOG_PREFIX, SourceError, read_stream, table_path
 
@@ -31,10 +34,10 @@ class Pace:
 class Stream:
     """One streaming job over a source, with its checkpoint below `folder`. If a batch fails, the next run repeats it.
 
-    It runs in a copy of the caller's session, so that its settings reach no other job.
+    It runs in a copy of the caller's session, so that its settings reach no other job, and it claims its folder.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, pace: Pace):
+    def __init__(self, spark: SparkSession, source: str | None, folder: str, pace: Pace):
         self._session = private_session(spark)
         self._source, self._folder, self._pace = source, folder, pace
         self._paths: dict[str, str] = {}
@@ -48,6 +51,18 @@ class Stream:
         """The streams of cuts and of invoice lines."""
         return [self.read(name) for name in FACTS]
 
+    def signed_facts(self) -> list[DataFrame]:
+        """The streams of signed changes to cuts and to invoice lines.
+
+        A landed table has a feed of them, withdrawals included. The rows of any other table are all additions.
+        """
+        return [self._signed(name) for name in FACTS]
+
+    def changes(self, feed: str) -> list[DataFrame]:
+        """The streams of signed changes to cuts and to invoice lines that the feed at this path holds."""
+        changes = ChangeFeed(self._session, str(feed)).stream(self._pace.files_per_batch)
+        return [changes_to(changes, name) for name in FACTS]
+
     def run_merges(self, rows: DataFrame, merge: Callable[[int, DataFrame], object]) -> None:
         """Hand each batch to `merge` as a delivery under its batch number."""
         self._run(rows, "append", merge)
@@ -67,29 +82,41 @@ class Stream:
         self._session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
         self._run(totals, "complete", on_batch)
 
+    def _signed(self, name: str) -> DataFrame:
+        if str(self._source).startswith(CATALOG_PREFIX):
+            return signed(self.read(name))
+        path = table_path(self._session, self._source, name)
+        feed = change_feed(self._session, path)
+        has_feed = not storage.file_version(self._session, path) and feed.deliveries()
+        # A stream that began on the files stays with them, or it would count all rows again when a feed appears.
+        if storage.first_note(self._session, f"{self._folder}/reads/{name}", "feed" if has_feed else "files") == "files":
+            return signed(self.read(name))
+        return changes_to(feed.stream(self._pace.files_per_batch), name)
+
     def _run(self, rows: DataFrame, mode: str, handle: Callable[[int, DataFrame], object]) -> None:
         def on_batch(batch: DataFrame, number: int) -> None:
+            claim.confirm()
             self._refuse_rewritten_days()
             handle(number, batch)
 
-        self._refuse_rewritten_days()
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
-        try:
-            if self._pace.on_start:
-                self._pace.on_start(query)
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with claimed(self._session, self._folder) as claim:
+            self._refuse_rewritten_days()
+            query = writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
+            try:
+                if self._pace.on_start:
+                    self._pace.on_start(query)
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def _refuse_rewritten_days(self) -> None:
-        """A stream cannot take rows back, so it must not go on once stored rows were changed or removed."""
+        """A stream of files cannot take rows back, so it must not go on once stored rows were changed or removed."""
         for name, path in self._paths.items():
-            note, now = f"{self._folder}/rewrites_at_start/{name}", rewrites(self._session, path)
-            if not storage.exists(self._session, note):
-                storage.write_note(self._session, note, " ".join(now))
-            if since := set(now) - set(storage.read_note(self._session, note).split()):
+            now = rewrites(self._session, path)
+            at_start = storage.first_note(self._session, f"{self._folder}/rewrites_at_start/{name}", " ".join(now))
+            if since := set(now) - set(at_start.split()):
                 raise SourceError(
                     f"rows of {name} from {min(since).split('_')[0]} on were changed or removed after this stream"
                     " began; start it again with a new output folder"

@@ -45,7 +45,7 @@ def run_dates(table) -> list[str]:
 
 def test_manual_run_writes_every_dataset_in_report_order(spread_spark, spark, awkward, tmp_path):
     runs.manual_report_run(spread_spark, awkward, tmp_path, datetime(2024, 3, 20, 15, 45))
-    assert {path.name for path in tmp_path.iterdir()} == {*DATASETS, "run_titles"}
+    assert {path.name for path in tmp_path.iterdir()} == {*DATASETS, "run_titles", "_claims"}
     for name in DATASETS:
         written = read_in_order(tmp_path / name / "run_date=2024-03-20")
         # Stock rows of one branch and product have no order among themselves.
@@ -97,7 +97,7 @@ def test_closing_finishes_after_a_stop_and_happens_once(spark, small, tmp_path):
 def test_closing_respects_the_inherited_ledger(spark, tmp_path, entry):
     source = write_source(tmp_path / "source", run_ledger=[entry])
     assert runs.month_closing_run(spark, source, tmp_path / "output").isEmpty()
-    assert [path.name for path in (tmp_path / "output").iterdir()] == ["ledger"]
+    assert {path.name for path in (tmp_path / "output").iterdir()} == {"ledger", "_claims"}
 
 
 def test_closing_needs_a_first(spark, small):

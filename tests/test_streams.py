@@ -130,17 +130,17 @@ def test_landed_tables_can_be_streamed(spark, small, tmp_path):
     assert_matches_sql(job(spark, tmp_path / "landed", tmp_path), job, small)
 
 
-def test_a_stream_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
-    def land_and_stream(name: str, cuts: list[tuple], output: str = "stream") -> list[tuple]:
-        landed = tmp_path / "landed"
+def test_a_stream_of_lines_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
+    def land_and_stream(name: str, orders: list[int], output: str = "stream") -> int:
+        landed, cuts = tmp_path / "landed", [cut(order=order, loaded_at="2024-04-01 00:00:00") for order in orders]
         ingest.fact_landing(spark, write_source(tmp_path / name, cuts=cuts, invoice_lines=[invoice()]), landed)
-        return rows(indicators.stream_month_to_date(spark, landed, tmp_path / output), "cut_value", "revenue")
+        return lines.stream_late_rows(spark, landed, tmp_path / output).count()
 
-    assert land_and_stream("first", [cut()]) == land_and_stream("again", [cut()]) == [("1.00", "1000.00")]
-    assert land_and_stream("late", [cut(), cut(), cut(qty=5)]) == [("7.00", "1000.00")]
+    assert land_and_stream("first", [1]) == land_and_stream("again", [1]) == 1
+    assert land_and_stream("late", [1, 1, 5]) == 3
     with pytest.raises(SourceError, match="rows of cuts from 2024-03-19 on were changed or removed"):
-        land_and_stream("withdrawn", [cut(qty=5)])
-    assert land_and_stream("afresh", [cut(qty=5)], output="new stream") == [("5.00", "1000.00")]
+        land_and_stream("withdrawn", [5])
+    assert land_and_stream("afresh", [5], output="new stream") == 1
 
 
 def test_a_starting_stream_leaves_the_callers_settings_alone(spark, small, tmp_path, monkeypatch):
