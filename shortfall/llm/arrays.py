@@ -82,6 +82,21 @@ def find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == wanted, at, -1)
 
 
+def equal_runs(one: np.ndarray, other: np.ndarray, start: np.ndarray, shift: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """For each `start`: for how many places, up to `stop`, `one` equals `other` as read `shift` places further on.
+
+    Blocks of doubling length are compared, so a run of any length takes few steps.
+    """
+    reached, probing, width = start.copy(), np.flatnonzero(start < stop), 1
+    while len(probing):
+        block = reached[probing] + np.arange(width)[:, None]
+        agree = one.take(block, mode="clip") == other.take(block + shift[probing], mode="clip")
+        agreed = np.logical_and.accumulate(agree & (block < stop[probing])).sum(axis=0)
+        reached[probing] += agreed
+        probing, width = probing[agreed == width], 2 * width
+    return reached - start
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """True at each of `length` places that lies in one of the half-open ranges."""
     change = np.zeros(length + 1, np.int32)

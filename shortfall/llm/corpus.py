@@ -10,9 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortfall.llm.arrays import bounded_batches
-from shortfall.operators.skew import broadcast_if_small, compact_checkpoint
+from shortfall.operators import skew
 
 LAST_ID = 2**63 - 1
+# The most text that one task is dealt in a shuffle.
+TASK_BYTES = 128 << 20
 
 Record = TypeVar("Record", bound=tuple)
 Built = TypeVar("Built")
@@ -43,10 +45,15 @@ def block_count(docs: DataFrame, block_bytes: int) -> int:
     return (docs.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
 
 
+def task_count(rows: DataFrame, pieces: int, size: int) -> int:
+    """Tasks for that many pieces of work with `size` bytes in all: the session's number, or more for much text."""
+    return min(pieces, max(skew.shuffle_partitions(rows), size // TASK_BYTES + 1))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows and free the shuffle files behind them, which would otherwise pile up from step to step."""
     rows = rows.select("*")
-    settled = compact_checkpoint(rows)
+    settled = skew.compact_checkpoint(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return settled
 
@@ -57,7 +64,22 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Otherwise both sides of the join are shuffled afresh, which lets Spark split a hot key.
     """
     settled = settle(rows)
-    return broadcast_if_small(settled, settled.count())
+    return skew.broadcast_if_small(settled, settled.count())
+
+
+class CountedTable:
+    """A settled table for rows to be looked up in, of which a great many may ask for the same key."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = settle(rows)
+        self.count = self.rows.count()
+
+    def joined_to(self, asking: DataFrame, keys: list[str], how: str = "left", **new_names: str) -> DataFrame:
+        """Join by broadcast if the table is small, and otherwise with the hot keys salted."""
+        table = self.rows.withColumnsRenamed(new_names)
+        if self.count <= skew.BROADCAST_ROWS:
+            return asking.join(F.broadcast(table), keys, how)
+        return skew.skew_join(asking, table, keys, how)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.arrays import binaries, bounds_of, expand, flat_bytes, flat_ids
-from shortfall.llm.corpus import arrow_schema, block_count, doc_key, map_texts, per_worker, texts
+from shortfall.llm.corpus import arrow_schema, block_count, doc_key, map_texts, per_worker, task_count, texts
 from shortfall.llm.tokenizing import BatchEncoder, read_tokenizer
-from shortfall.operators.skew import shuffle_partitions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -50,7 +49,8 @@ def pack_documents(
 
     groups = block_count(docs, group_bytes)
     dealt = texts(docs, F.pmod(F.xxhash64(F.lit(seed), doc_key()), F.lit(groups)).cast("int").alias("group"))
-    pieces = map_texts(dealt, tokenize, _PIECES).repartitionById(min(groups, shuffle_partitions(docs)), "group")
+    tasks = task_count(docs, groups, groups * group_bytes)
+    pieces = map_texts(dealt, tokenize, _PIECES).repartitionById(tasks, "group")
     return pieces.groupBy("group").applyInArrow(lambda group: _place(group, capacity), _PLACED).drop("group")
 
 

@@ -27,6 +27,7 @@ from shortfall.llm.arrays import (
     binaries,
     bounded_batches,
     bounds_of,
+    equal_runs,
     expand,
     flat_bytes,
     flat_ids,
@@ -141,7 +142,7 @@ def alignment_steps(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
     j = np.searchsorted(b_ends, np.append(0, a_ends)[i], "right")
     stop = np.minimum(i + _LANE_TOKENS, len(a_ends))
     while len(i):
-        runs = _diagonal_runs(a_ends, b_ends, i, j - i, stop)
+        runs = equal_runs(a_ends, b_ends, start=i, shift=j - i, stop=stop)
         lane, place = expand(runs)
         steps[(i + j)[lane] + 2 * place] = BOTH_END
         i, j = i + runs, j + runs
@@ -203,20 +204,6 @@ class _FrequentPairs:
         return pa.StructArray.from_arrays([*sums, lists], ["n_best", "count_sum", "rare"])
 
 
-def _diagonal_runs(
-    a_ends: np.ndarray, b_ends: np.ndarray, start: np.ndarray, shift: np.ndarray, stop: np.ndarray
-) -> np.ndarray:
-    """For each lane: for how many tokens from `start` on A ends where B's token `shift` places further does."""
-    reached, probing, width = start.copy(), np.arange(len(start)), 1
-    while len(probing):
-        block = reached[probing] + np.arange(width)[:, None]
-        agree = a_ends.take(block, mode="clip") == b_ends.take(block + shift[probing], mode="clip")
-        agreed = np.logical_and.accumulate(agree & (block < stop[probing])).sum(axis=0)
-        reached[probing] += agreed
-        probing, width = probing[agreed == width], 2 * width
-    return reached - start
-
-
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The steps of a batch, the bounds between its rows, and for each side how many tokens end before each step."""
     steps, bounds = flat_bytes(batch["steps"])

@@ -64,3 +64,16 @@ def test_documents_can_be_read_back_from_tight_sequences(spark):
     assert padding == 128 * len(sequences) - sum(map(len, restored.values())) < 0.02 * 128 * len(sequences)
     assert len({sequence_id >> 32 for sequence_id in sequences}) == 3
     assert bag(pack_documents(documents(spark, records[::-1], 1), capacity=128, group_bytes=70_000)) == bag(pieces)
+
+
+def test_a_group_is_placed_as_by_plain_first_fit_decreasing(spark):
+    chance, tokenizer = random.Random(2), Tokenizer.from_str(definition())
+    records = [(number, " ".join(prose(chance, chance.randint(0, 40)))) for number in range(150)]
+    sizes = {number: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for number, text in records}
+    pieces = [(min(size - start, 64), number, start) for number, size in sizes.items() for start in range(0, size, 64)]
+    filled, expected = [0] * len(pieces), []
+    for length, number, start in sorted(pieces, key=lambda piece: -piece[0]):
+        sequence = next(place for place, used in enumerate(filled) if used + length <= 64)
+        expected.append((number, start, length, sizes[number], sequence, filled[sequence]))
+        filled[sequence] += length
+    assert sorted(pack_documents(documents(spark, records), capacity=64).drop("ids").collect()) == sorted(expected)
