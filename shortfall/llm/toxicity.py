@@ -1,369 +1,284 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-A text's evidence is its toxic minus its ordinary log-likelihood, per word. Each model backs off from bigrams to its
-own continuation counts, and from those to the continuation counts of both classes together, so an expression that one
-class has never shown gets a small probability instead of none.
-
-Toxic words are rare even in toxic texts, and over a full vocabulary the sampling noise of all other words would drown
-them. The models therefore share one vocabulary of *cues*: words, word stems and two-word phrases that are significantly
-and strongly more frequent in toxic texts. A phrase may consist of ordinary words. Every other word is a single token,
-whose spelling is equally likely under both models.
-
-All counts cover every labelled text. Cues and probabilities are sparse tables that grow with the corpus, and a text is
-scored by joining its words and bigrams to them. Only histograms and a bitmap that spares the join most words are
-collected.
+A text's *evidence* is its toxic minus its ordinary log-likelihood, per word. Toxic words are rare even in toxic texts,
+and over a full vocabulary the sampling noise of all other words would drown them. The models therefore tell apart only
+the `cues`. Every other word is a single token, whose spelling is equally likely under both.
+
+Many mild cues may add up to as much evidence as one insult, and mean much less. So evidence is turned into a score by
+a rising curve for each *grade*, the strength of the text's strongest cue, fitted to the labelled texts of that grade.
+A text without cues is never toxic, however many of the labelled ones are.
+
+All counts cover every labelled text, but a group of copies or near copies weighs as much as one text. Cues and
+probabilities are sparse tables that grow with the corpus. A bounded number of the most frequent bigrams are broadcast,
+and the others are scored by joins.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import expand, run_starts, scramble
-from shortfall.llm.corpus import doc_key, lookup_table, map_texts, settle, share, texts
-from shortfall.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from shortfall.llm.arrays import HashIndex, expand, run_starts, scramble
+from shortfall.llm.corpus import (
+    CountedTable,
+    doc_key,
+    lookup_table,
+    map_texts,
+    per_worker,
+    settle,
+    share,
+    texts,
+    without,
+)
+from shortfall.llm.cues import OTHER, Sieve, cue_bigrams, pair_hashes, significant_cues, words_of
+from shortfall.llm.kneser_ney import CLASSES, LanguageModels
 
 THRESHOLD = 0.3
-
-_OTHER = 0
-_CLASSES = ("ordinary", "toxic")
-_STEM_BYTES = (7, 6, 5, 4)
-# Among the words that are seen equally often, a cue arises by chance in one corpus out of this many at most.
-_CAUTION = 2
+# The most that a text without cues scores. Labelled sets are often enriched with toxic texts, and if more than this
+# share of those without cues are toxic, all odds are scaled down alike.
+PLAIN_SCORE = THRESHOLD / 2
+BROADCAST_BIGRAMS = 1_000_000
+
+# Grades are the whole log-odds, within these bounds, that a text with the cue is toxic.
+_GRADES = (-8, 2)
+# A curve is drawn towards the toxic share of its whole grade, as if by this many texts at each level.
+_PRIOR_TEXTS = 2
 # Evidence is calibrated on a logarithmic scale that begins at this distance from that of a text without cues.
 _FAINTEST_EVIDENCE = 1e-6
-_SIEVE_CELLS = 1 << 18
-
-
-class Sieve(NamedTuple):
-    """A bitmap that lets all features of a table pass, and the fuller it is, the more others."""
-
-    cells: np.ndarray
-
-    def passes(self, features: np.ndarray) -> np.ndarray:
-        return self.cells[(features >> 6) & (len(self.cells) - 1)] >> (features & 63) & 1 == 1
-
-
-class LanguageModels(NamedTuple):
-    """In each class, a token follows another with the probability `kept + backoff * lower`."""
-
-    bigrams: DataFrame  # previous, token, kept_ordinary, kept_toxic
-    contexts: DataFrame  # previous, backoff_ordinary, backoff_toxic
-    unigrams: DataFrame  # token, lower_ordinary, lower_toxic
-
-
-class ToxicityModel(NamedTuple):
-    cues: DataFrame  # feature, token
-    sieve: Sieve
-    languages: LanguageModels
-    neutral: float  # the log ratio of a word that neither is nor follows a cue
-    levels: np.ndarray  # rising levels of evidence
-    chances: np.ndarray  # the share of toxic texts at each level
-
-
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, min_lift: float = 16.0, discount: float = 0.75
-) -> ToxicityModel:
+# Near copies are recognised by this many min-hashes of their runs of as many words.
+_MIN_HASHES = 5
+# Weights are multiples of this power of two, so they add up to the same sum in any order.
+_LEAST_WEIGHT = 2.0**-24
+
+
+class Evidence:
+    """The cues, their grades and both language models, learnt from examples with `text`, `toxic` and `weight`."""
+
+    def __init__(self, examples: DataFrame, class_words: list[float], discount: float):
+        cues = CountedTable(significant_cues(examples, sum(class_words)))
+        self._sieve = share(examples, Sieve.of(cues))
+        counts = settle(self._bigram_counts(examples, cues, class_words))
+        self._languages, self._cues = LanguageModels(counts, discount), CountedTable(_graded(cues, counts))
+
+        is_plain = (F.col("previous") == OTHER) & (F.col("token") == OTHER)
+        most = counts.orderBy(~is_plain, -F.col("ordinary") - F.col("toxic"), "previous", "token")
+        scored = self._with_grade_and_ratio(most.limit(max(BROADCAST_BIGRAMS, 1)))
+        previous, token, ratio, grade = scored.select("previous", "token", "log_ratio", "grade").toArrow().columns
+        previous, token, ratio = previous.to_numpy(), token.to_numpy(), ratio.to_numpy()
+        # The log ratio of a word that neither is nor follows a cue.
+        self.neutral = ratio[(previous == OTHER) & (token == OTHER)].item()
+        known = pair_hashes(previous, token), ratio - self.neutral, grade.fill_null(_GRADES[0]).to_numpy()
+        self._frequent = per_worker(examples, lambda keys, *values: (HashIndex(keys), *values), *known)
+
+    def of(self, keyed: DataFrame) -> DataFrame:
+        """For each `key` whose `text` has a cue: its `grade`, its `gain` over a text without any, and that gain's `level`."""
+        sieve, frequent = self._sieve, self._frequent
+
+        def weigh(batch: pa.RecordBatch) -> list:
+            (index, gains, grades), words = frequent(), words_of(batch["text"])
+            text, previous, token = cue_bigrams(words, sieve())
+            found, firsts = index.find(pair_hashes(previous, token)), np.flatnonzero(run_starts(text))
+            is_rare = found < 0
+            gain = np.add.reduceat(np.where(is_rare, 0, gains[found]), firsts)
+            grade = np.maximum.reduceat(np.where(is_rare, _GRADES[0] - 1, grades[found]), firsts)
+            rare = pa.StructArray.from_arrays([previous[is_rare], token[is_rare]], ["previous", "token"])
+            rare = pa.ListArray.from_arrays(np.searchsorted(text[is_rare], np.append(text[firsts], len(batch))), rare)
+            grade = pa.array(grade, mask=grade < _GRADES[0])
+            return [batch["key"].take(text[firsts]), words.counts[text[firsts]], gain, grade, rare]
+
+        rare_bigrams = "array<struct<previous: bigint, token: bigint>>"
+        ddl = f"key {keyed.schema['key'].dataType.simpleString()}, length bigint, gain double, grade int, rare {rare_bigrams}"
+        weighed = settle(map_texts(keyed.select("key", "text"), weigh, ddl))
+        rare = self._with_grade_and_ratio(_only_cues(weighed.select("key", F.inline("rare")), self._cues))
+        parts = weighed.drop("rare").union(rare.select("key", F.lit(0), F.col("log_ratio") - self.neutral, "grade"))
+        # Decimals add up to the same sum in any order.
+        gain = F.sum(F.col("gain").cast("decimal(28, 12)")).cast("double") / F.sum("length")
+        summed = parts.groupBy("key").agg(gain.alias("gain"), F.max("grade").alias("grade")).where("grade IS NOT NULL")
+        return summed.withColumn("level", F.asinh(F.col("gain") / _FAINTEST_EVIDENCE))
+
+    def _with_grade_and_ratio(self, bigrams: DataFrame) -> DataFrame:
+        return self._cues.joined_to(self._languages.with_log_ratio(bigrams), ["token"])
+
+    def _bigram_counts(self, examples: DataFrame, cues: CountedTable, class_words: list[float]) -> DataFrame:
+        """Each bigram's weight in both classes."""
+        sieve = self._sieve
+
+        def count(batch: pa.RecordBatch) -> list:
+            text, previous, token = cue_bigrams(words_of(batch["text"]), sieve())
+            _, firsts, bigram = np.unique(pair_hashes(previous, token), return_index=True, return_inverse=True)
+            weight, is_toxic = batch["weight"].to_numpy()[text], batch["toxic"].to_numpy(False)[text]
+            return [previous[firsts], token[firsts], *(np.bincount(bigram, weight * own) for own in (~is_toxic, is_toxic))]
+
+        ddl = "previous bigint, token bigint, ordinary double, toxic double"
+        sums = [F.sum(name).alias(name) for name in CLASSES]
+        counted = settle(map_texts(examples, count, ddl).groupBy("previous", "token").agg(*sums))
+        # Every word that was left out is one other word after another.
+        rest = (F.greatest(total - F.coalesce(F.sum(name), F.lit(0)), F.lit(0)) for name, total in zip(CLASSES, class_words))
+        counts = _only_cues(counted, cues).union(counted.agg(F.lit(OTHER), F.lit(OTHER), *rest))
+        # A stem that was only ever seen within a longer cue belongs to the vocabulary too.
+        counts = counts.union(cues.rows.select(F.lit(OTHER), "token", F.lit(0), F.lit(0)))
+        return counts.groupBy("previous", "token").agg(*sums)
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """For each grade, rising levels of evidence and the chance of a toxic label at each; and that chance without cues."""
+
+    curves: dict[int, np.ndarray]
+    plain: float
+
+    @classmethod
+    def fit(cls, histogram: list[tuple[int, float, float, float]], class_texts: list[float]) -> "Calibration":
+        """From rows of grade, level, and the weight of the toxic and of all texts there."""
+        grades = {grade: sorted(row[1:] for row in histogram if row[0] == grade) for grade, *_ in histogram}
+        toxic, count = class_texts[1] - sum(row[2] for row in histogram), sum(class_texts) - sum(row[3] for row in histogram)
+        curves = {grade: _rising_curve(rows, grade) for grade, rows in grades.items()}
+        return cls(curves, max(toxic, 0) / (count + 1))
+
+    def scores(self, grades: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        chances = _chance_of(grades)
+        for grade, curve in self.curves.items():
+            chances[grades == grade] = np.interp(levels[grades == grade], *curve)
+        return self.scaled(chances)
+
+    def scaled(self, chances):
+        if self.plain <= PLAIN_SCORE:
+            return chances
+        in_favour = chances * PLAIN_SCORE / self.plain
+        return in_favour / (in_favour + (1 - chances) * (1 - PLAIN_SCORE) / (1 - self.plain))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    evidence: Evidence
+    calibration: Calibration
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, discount: float = 0.75) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
 
-    Null labels and ids are ignored, and of two labels for one id the toxic one counts. A cue must be `min_lift` times
-    as frequent in toxic texts as in ordinary ones. Without toxic examples every score is 0.
+    Null labels and ids are ignored, and of two labels for one id the toxic one counts. Repeated rows share the weight
+    of one, like any other copies. Without toxic examples every score is 0, and without ordinary ones nothing is toxic.
     """
-    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    marks = lookup_table(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    key = F.struct(F.monotonically_increasing_id().alias("number"), "toxic").alias("key")
-    examples = settle(texts(docs).join(marks, "doc_id").select(key, "text", "toxic"))
-    sizes = _class_sizes(examples)
-    cues = lookup_table(_significant_cues(examples, sum(sizes["words"]), min_lift).withColumn("token", F.col("feature")))
-    sieve = _sieve(cues)
-    found = settle(_tokens(examples, cues, sieve))
-    weak = _weak_tokens(found, sizes["words"], min_lift**0.5)
-    token = F.when(F.col("is_weak"), _OTHER).otherwise(F.col("token")).alias("token")
-    cues = lookup_table(cues.join(weak, "token", "left").select("feature", token))
-    bigrams = settle(_bigrams(found.join(weak, "token", "left_anti")))
-    languages = language_models(_bigram_counts(bigrams, cues, sizes["words"]), discount)
-    others = docs.sparkSession.range(1).select(F.lit(_OTHER).alias("previous"), F.lit(_OTHER).alias("token"))
-    neutral = with_log_ratio(others, languages).collect()[0].log_ratio
-    curve = _calibration(_gains(bigrams, languages, neutral), sizes["texts"])
-    return ToxicityModel(cues, sieve, languages, neutral, *curve)
+    examples = _weighted_examples(docs, labels)
+    class_texts, class_words = [0.0, 0.0], [0.0, 0.0]
+    for toxic, *sizes in examples.groupBy("toxic").agg(F.sum("weight"), F.expr("sum(weight * length)")).collect():
+        class_texts[toxic], class_words[toxic] = sizes
+    evidence = Evidence(examples, class_words, discount)
+
+    weighed = evidence.of(examples.select(F.struct("number", "toxic", "weight").alias("key"), "text"))
+    histogram = weighed.groupBy("grade", F.round(F.col("level") * 4) / 4).agg(
+        F.expr("sum(IF(key.toxic, key.weight, 0))"), F.sum("key.weight")
+    )
+    return ToxicityModel(evidence, Calibration.fit(histogram.collect(), class_texts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: `doc_id`, `score` from 0 to 1, `predicted` (1 from `threshold` on) and `log_ratio` per word.
 
-    A null or empty text scores like any other text without cues.
+    A null or empty text scores like any other text without cues, which is `PLAIN_SCORE` at most.
     """
-    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return _scored(docs, model, F.col("doc_id")).select("doc_id", "score", predicted, "log_ratio")
+    scored = docs.select("doc_id", doc_key().alias("key")).join(lookup_table(_verdicts(docs, model)), "key", "left")
+    score = F.coalesce("score", F.lit(model.calibration.scaled(model.calibration.plain)))
+    log_ratio = F.coalesce("gain", F.lit(0.0)) + model.evidence.neutral
+    predicted = (score >= threshold).cast("int")
+    return scored.select("doc_id", score.alias("score"), predicted.alias("predicted"), log_ratio.alias("log_ratio"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
-    return _scored(docs, model, F.struct("*").alias("row")).where(F.col("score") < threshold).select("row.*")
-
-
-def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
-    """From bigram counts by class, previous token and token: each class's probability of a token after another."""
-
-    def interpolate(seen: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        kept = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
-
-    continuations = (counts > 0).sum(axis=1, keepdims=True)
-    shared = interpolate((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
-    return interpolate(counts, interpolate(continuations, shared))
-
-
-def language_models(counts: DataFrame, discount: float) -> LanguageModels:
-    """`kneser_ney` for a vocabulary of any size, from rows of `previous`, `token`, `ordinary` and `toxic`."""
-
-    def discounted(name: str) -> Column:
-        return F.greatest(F.col(name) - discount, F.lit(0.0))
-
-    def totals(*names: str) -> list[Column]:
-        total = {name: F.greatest(F.sum(name), F.lit(1)) for name in names}
-        backoffs = [(1 - F.sum(discounted(name)) / total[name]).alias(f"backoff_{name}") for name in names]
-        return [*(total[name].alias(f"total_{name}") for name in names), *backoffs]
-
-    counts = settle(counts).withColumn("shared", F.col("ordinary") + F.col("toxic"))
-    contexts = lookup_table(counts.groupBy("previous").agg(*totals(*_CLASSES)))
-    kept = [(discounted(name) / F.col(f"total_{name}")).alias(f"kept_{name}") for name in _CLASSES]
-    bigrams = lookup_table(counts.join(contexts, "previous").select("previous", "token", *kept))
+    if threshold <= PLAIN_SCORE:
+        raise ValueError(f"a threshold of {PLAIN_SCORE} or less could drop every text")
+    rejected = _verdicts(docs, model).where(F.col("score") >= threshold)
+    return without(docs, rejected.withColumnRenamed("key", "doc_key"))
 
-    names = (*_CLASSES, "shared")
-    continuations = counts.groupBy("token").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in names))
-    overall = continuations.agg(F.count("*").alias("tokens"), *totals(*names)).first()
 
-    def interpolate(name: str, lower_order: Column | float) -> Column:
-        return discounted(name) / overall[f"total_{name}"] + overall[f"backoff_{name}"] * lower_order
+def _weighted_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows with `number`, `text`, `length`, `toxic` and `weight`, which is 1 over their near copies.
 
-    shared = interpolate("shared", 1 / overall.tokens)
-    unigrams = continuations.select("token", *(interpolate(name, shared).alias(f"lower_{name}") for name in _CLASSES))
-    return LanguageModels(bigrams, contexts.drop("total_ordinary", "total_toxic"), lookup_table(unigrams))
-
-
-def with_log_ratio(bigrams: DataFrame, languages: LanguageModels) -> DataFrame:
-    """Add `log_ratio`: the toxic minus the ordinary log-probability that `token` follows `previous`."""
-    joined = (
-        bigrams.join(languages.bigrams, ["previous", "token"], "left")
-        .join(languages.contexts, "previous", "left")
-        .join(languages.unigrams, "token")
-    )
-    ordinary, toxic = (
-        F.expr(f"coalesce(kept_{name}, 0) + coalesce(backoff_{name}, 1) * lower_{name}") for name in _CLASSES
-    )
-    return joined.select(*bigrams.columns, F.log(toxic / ordinary).alias("log_ratio"))
-
-
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-
-
-def _features(words: Words) -> list[np.ndarray]:
-    """Hashes of the whole words and then of ever shorter stems."""
-    stems = (scramble(words.stems(length)) for length in _STEM_BYTES)
-    return [numbers.view(np.int64) for numbers in (words.hashes(), *stems)]
-
-
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return scramble(scramble(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
-
-
-def _phrases(hashes: np.ndarray, words: Words) -> np.ndarray:
-    """A hash of each word together with the one before it."""
-    return _pairs(_previous(hashes, words), hashes)
-
-
-def _previous(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value of the word before each word. A text begins as if after a word that is no cue."""
-    previous = np.append(_OTHER, values)
-    previous[words.bounds] = _OTHER
-    return previous[:-1]
-
-
-def _class_sizes(examples: DataFrame) -> dict[str, list[int]]:
-    """How many `texts` and `words` the ordinary and the toxic class have."""
-    lengths = map_texts(examples, lambda batch: [batch["toxic"], _words(batch["text"]).counts], "toxic boolean, n long")
-    sizes = {"texts": [0, 0], "words": [0, 0]}
-    for toxic, count, words in lengths.groupBy("toxic").agg(F.count("*"), F.sum("n")).collect():
-        sizes["texts"][toxic], sizes["words"][toxic] = count, words
-    return sizes
-
-
-def _following(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value of the word after each word."""
-    following = np.append(values, _OTHER)
-    following[words.bounds] = _OTHER
-    return following[1:]
+    Otherwise every word of a much-copied toxic text would look significant. Most of a text's min-hashes are shared by
+    its near copies and by no other text, so the median of their holders counts those.
+    """
+    marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
+    marks = lookup_table(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    ddl = "text string, toxic boolean, length bigint, hashes array<bigint>"
+    labelled = map_texts(texts(docs).join(marks, "doc_id"), _with_min_hashes, ddl)
+    labelled = settle(labelled.withColumn("number", F.monotonically_increasing_id()))
+
+    hashes = labelled.select("number", F.explode("hashes").alias("hash"))
+    holders = CountedTable(hashes.groupBy("hash").count().where("count > 1")).joined_to(hashes, ["hash"], "inner")
+    median = F.get(F.sort_array(F.collect_list("count"), asc=False), _MIN_HASHES // 2)
+    copied = lookup_table(holders.groupBy("number").agg(median.alias("copies")).dropna())
+    weight = F.ceil(1 / _LEAST_WEIGHT / F.coalesce("copies", F.lit(1))) * _LEAST_WEIGHT
+    return labelled.join(copied, "number", "left").select("number", "text", "length", "toxic", weight.alias("weight"))
+
+
+def _with_min_hashes(batch: pa.RecordBatch) -> list:
+    """Runs wrap around the end of their text, so a short text has some too."""
+    words = words_of(batch["text"])
+    hashes, (text, place) = words.hashes(), expand(words.counts)
+    following = np.where(place + 1 < words.counts[text], np.arange(len(text)) + 1, words.bounds[text])
+    runs, minima = hashes, np.zeros((len(batch), _MIN_HASHES), np.uint64)
+    for _ in range(_MIN_HASHES - 1):
+        runs = scramble(runs[following]) + hashes
+    for column in minima.T:
+        runs = scramble(runs)
+        column[words.counts > 0] = np.minimum.reduceat(runs, words.bounds[:-1][words.counts > 0])
+    lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * _MIN_HASHES, minima.view(np.int64).ravel())
+    return [batch["text"], batch["toxic"], words.counts, lists]
+
+
+def _only_cues(bigrams: DataFrame, cues: CountedTable) -> DataFrame:
+    """Whatever passed the sieve without being a cue is another word."""
+    for name in ("previous", "token"):
+        checked = cues.joined_to(bigrams, [name], token=name)
+        is_cue = F.col("share").isNotNull()
+        bigrams = checked.withColumn(name, F.when(is_cue, F.col(name)).otherwise(OTHER)).select(bigrams.columns)
+    return bigrams
+
+
+def _graded(cues: CountedTable, counts: DataFrame) -> DataFrame:
+    """The cues with their `grade`. It goes by the words that are read as the cue, and by its `share` while those are few.
+
+    So a stem that owes its significance to a longer cue is mild, unless it was never seen outside that cue.
+    """
+    read_as = counts.groupBy("token").agg(*(F.sum(name).alias(name) for name in CLASSES))
+    log_odds = "floor(ln((toxic + share) / (ordinary + 1 - share)))"
+    grade = f"int(least(greatest({log_odds}, {_GRADES[0]}), {_GRADES[1]})) AS grade"
+    return cues.joined_to(read_as, ["token"], "inner").selectExpr("token", "share", grade)
 
 
-def _tally(batch: pa.RecordBatch, words: Words, chosen: np.ndarray, numbers: np.ndarray, contexts: np.ndarray) -> list:
-    """For each feature of the `chosen` words: the texts and the toxic texts that have it, and a bit per context."""
-    order = np.flatnonzero(chosen)[np.argsort(numbers[chosen], kind="stable")]
-    numbers, docs = numbers[order], np.repeat(np.arange(len(batch)), words.counts)[order]
-    first_in_text, starts = run_starts(numbers, docs), np.flatnonzero(run_starts(numbers))
-    in_toxic = first_in_text & batch["toxic"].to_numpy(False)[docs]
-    seen, toxic = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (first_in_text, in_toxic))
-    return [numbers[starts], seen, toxic, np.bitwise_or.reduceat(1 << (contexts[order] & 63), starts)]
+def _verdicts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """`key`, `gain` and `score` of the documents that have a cue."""
+    calibration = model.calibration
 
+    @F.arrow_udf("double")
+    def score(grades: pa.Array, levels: pa.Array) -> pa.Array:
+        return pa.array(calibration.scores(grades.to_numpy(), levels.to_numpy()))
 
-def _word_sightings(batch: pa.RecordBatch) -> list:
-    words = _words(batch["text"])
-    features, lengths = _features(words), np.diff(words.edges)
-    contexts = _pairs(_previous(features[0], words), _following(features[0], words))
-    parts = [
-        _tally(batch, words, lengths >= least_bytes, numbers, contexts)
-        for numbers, least_bytes in zip(features, (0, *_STEM_BYTES))
-    ]
-    return [np.concatenate(column) for column in zip(*parts)]
+    weighed = model.evidence.of(texts(docs, doc_key().alias("key")))
+    return weighed.select("key", "gain", score("grade", "level").alias("score"))
 
 
-def _phrase_sightings(batch: pa.RecordBatch, sieve: Sieve | None = None) -> list:
-    words = _words(batch["text"])
-    hashes = words.hashes().view(np.int64)
-    phrases = _phrases(hashes, words)
-    contexts = _pairs(_previous(_previous(hashes, words), words), _following(hashes, words))
-    return _tally(batch, words, sieve.passes(phrases) if sieve else np.ones(len(phrases), bool), phrases, contexts)
+def _chance_of(grade):
+    return 1 / (1 + np.exp(-0.5 - grade))
 
 
-def _sighted(examples: DataFrame, sightings: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """For each feature: the texts that have it (`seen`), those that are `toxic`, and its `witnesses`.
+def _rising_curve(histogram: list[tuple[float, float, float]], grade: int) -> np.ndarray:
+    """Levels and chances from ordered rows of level, toxic and all texts, pooling neighbours that violate the order."""
+    _, all_toxic, all_texts = np.sum(histogram, axis=0)
+    prior = (all_toxic + _chance_of(grade)) / (all_texts + 1)
 
-    Sightings between the same two words are one witness. Otherwise every word of a much-copied toxic text would look
-    significant.
-    """
-    tallies = map_texts(examples, sightings, "feature bigint, seen bigint, toxic bigint, contexts bigint")
-    witnesses = F.least(F.sum("seen"), F.bit_count(F.bit_or("contexts"))).cast("int").alias("witnesses")
-    return tallies.groupBy("feature").agg(witnesses, *(F.sum(name).alias(name) for name in ("seen", "toxic")))
-
-
-def _significant_cues(examples: DataFrame, words: int, min_lift: float) -> DataFrame:
-    """A likelihood-ratio test of every word, stem and phrase, corrected for the number of those seen equally often."""
-    features = settle(_sighted(examples, _word_sightings))
-    strata = np.zeros((65, 3))
-    for count, *totals in features.groupBy("witnesses").agg(F.sum("seen"), F.sum("toxic"), F.count("*")).collect():
-        strata[count] = totals
-    seen, toxic, _ = strata.sum(axis=0).tolist()
-    if toxic in (0, seen):
-        return features.select("feature").limit(0)
-    usual, rate = toxic / seen, F.col("toxic") / F.col("seen")
-    divergence = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
-
-    def significant(sighted: DataFrame, by_chance: np.ndarray) -> DataFrame:
-        lifted = sighted.where(rate * (1 - usual) >= min_lift * usual * (1 - rate))
-        return lifted.where(F.col("witnesses") * divergence > F.lit(by_chance.tolist())[F.col("witnesses")])
-
-    # At most words / n phrases have n witnesses.
-    word_bars, phrase_bars = np.log(_CAUTION * (np.stack([strata[:, 2], words / np.arange(65).clip(min=1)]) + 10))
-    # A phrase needs no count in ordinary texts if it would fail the test even with a count of 0 there.
-    in_toxic = _sighted(examples.where("toxic"), _phrase_sightings)
-    possible = share(examples, _sieve(settle(in_toxic.where(F.col("toxic") * -np.log(usual) >= phrase_bars.min()))))
-    phrases = _sighted(examples, lambda batch: _phrase_sightings(batch, possible()))
-    return significant(features, word_bars).union(significant(phrases, phrase_bars)).select("feature")
-
-
-def _sieve(features: DataFrame) -> Sieve:
-    cell = F.shiftright("feature", 6).bitwiseAND(_SIEVE_CELLS - 1)
-    places, bits = features.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(feature & 63)))")).toArrow().columns
-    cells = np.zeros(_SIEVE_CELLS, np.int64)
-    cells[places.to_numpy()] = bits.to_numpy()
-    return Sieve(cells)
-
-
-def _tokens(keyed: DataFrame, cues: DataFrame, sieve: Sieve) -> DataFrame:
-    """The `place` and `token` of each phrase that is a cue, and of each word that is or else its longest such stem."""
-    shared = share(keyed, sieve)
-
-    def candidates(batch: pa.RecordBatch) -> list:
-        words, parts = _words(batch["text"]), []
-        docs, places = expand(words.counts)
-        features = _features(words)
-        for rank, numbers in enumerate([*features, _phrases(features[0], words)]):
-            passed = np.flatnonzero(shared().passes(numbers))
-            parts.append([docs[passed], places[passed], np.full(len(passed), rank), numbers[passed]])
-        doc, *columns = (np.concatenate(column) for column in zip(*parts))
-        return [batch["key"].take(doc), words.counts[doc], *columns]
-
-    ddl = f"key {keyed.schema['key'].dataType.simpleString()}, length bigint, place bigint, rank bigint, feature bigint"
-    matches = map_texts(keyed.select("key", "text"), candidates, ddl).join(cues, "feature")
-    is_phrase = (F.col("rank") > len(_STEM_BYTES)).alias("is_phrase")
-    tokens = matches.groupBy("key", "length", "place", is_phrase).agg(F.min_by("token", "rank").alias("token"))
-    return tokens.where(F.col("token") != _OTHER)
-
-
-def _weak_tokens(found: DataFrame, words: list[int], min_lift: float) -> DataFrame:
-    """The cues that say little by themselves, such as a stem which owed its significance to a longer cue."""
-    ordinary, toxic = F.count_if(~F.col("key.toxic")), F.count_if("key.toxic")
-    is_weak = toxic * float(words[0]) < min_lift * ordinary * float(words[1])
-    return lookup_table(found.groupBy("token").agg(is_weak.alias("is_weak")).where("is_weak"))
-
-
-def _bigrams(tokens: DataFrame) -> DataFrame:
-    """How often each text has each bigram that begins or ends with a cue. A word's own cue goes before a phrase."""
-    tokens = tokens.groupBy("key", "length", "place").agg(F.min_by("token", "is_phrase").alias("token"))
-    text, place = Window.partitionBy("key").orderBy("place"), F.col("place")
-    previous = F.when(F.lag(place).over(text) == place - 1, F.lag("token").over(text)).otherwise(_OTHER)
-    before_other = F.coalesce(F.lead(place).over(text), "length") > place + 1
-    linked = tokens.withColumns({"previous": previous, "before_other": before_other})
-    entering = F.struct("previous", "token")
-    leaving = F.struct(F.col("token").alias("previous"), F.lit(_OTHER).cast("bigint").alias("token"))
-    bigrams = F.inline(F.when(F.col("before_other"), F.array(entering, leaving)).otherwise(F.array(entering)))
-    return linked.select("key", "length", bigrams).groupBy("key", "length", "previous", "token").count()
-
-
-def _bigram_counts(bigrams: DataFrame, cues: DataFrame, words: list[int]) -> DataFrame:
-    """Each bigram's count in both classes. Every word that `bigrams` leaves out is one other word after another."""
-    toxic = F.col("count") * F.col("key.toxic").cast("int")
-    counts = bigrams.select("previous", "token", (F.col("count") - toxic).alias("ordinary"), toxic.alias("toxic"))
-    rest = (total - F.coalesce(F.sum(name), F.lit(0)) for name, total in zip(_CLASSES, words))
-    counts = counts.union(counts.agg(F.lit(_OTHER), F.lit(_OTHER), *rest))
-    # A stem that was only ever seen within a longer cue belongs to the vocabulary too.
-    counts = counts.union(cues.select(F.lit(_OTHER), "token", F.lit(0), F.lit(0)))
-    return counts.groupBy("previous", "token").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-
-
-def _gains(bigrams: DataFrame, languages: LanguageModels, neutral: float) -> DataFrame:
-    """For each text with a cue: its `gain` in evidence over a text without any, and the `level` of that gain."""
-    # Decimals add up to the same sum in any order.
-    gains = (F.col("count") * (F.col("log_ratio") - neutral)).cast("decimal(28, 12)")
-    gain = (F.sum(gains).cast("double") / F.col("length")).alias("gain")
-    summed = with_log_ratio(bigrams, languages).groupBy("key", "length").agg(gain)
-    return summed.select("key", "gain", F.asinh(F.col("gain") / _FAINTEST_EVIDENCE).alias("level"))
-
-
-def _scored(docs: DataFrame, model: ToxicityModel, carried: Column) -> DataFrame:
-    """For every row: the `carried` column, `score` and `log_ratio`."""
-    levels, chances = model.levels, model.chances
+    def chance(toxic: float, count: float) -> float:
+        return (toxic + _PRIOR_TEXTS * prior) / (count + _PRIOR_TEXTS)
 
-    @F.arrow_udf("double")
-    def chance(level: pa.Array) -> pa.Array:
-        return pa.array(np.interp(level.to_numpy(False), levels, chances))
-
-    key = doc_key().alias("key")
-    gains = _gains(_bigrams(_tokens(texts(docs, key), model.cues, model.sieve)), model.languages, model.neutral)
-    verdicts = lookup_table(gains.select("key", "gain", chance("level").alias("score")))
-    score = F.coalesce("score", F.lit(float(np.interp(0, levels, chances))))
-    log_ratio = F.coalesce("gain", F.lit(0.0)) + model.neutral
-    return docs.select(carried, key).join(verdicts, "key", "left").withColumns({"score": score, "log_ratio": log_ratio})
-
-
-def _calibration(gains: DataFrame, class_texts: list[int]) -> np.ndarray:
-    """Fit a rising curve from evidence to the share of toxic examples, by pooling neighbours that violate the order."""
-    counted = gains.groupBy(F.round(F.col("level") * 4) / 4).agg(F.count_if("key.toxic"), F.count("*"))
-    histogram = {level: np.array(counts) for level, *counts in counted.collect()}
-    without_cues = np.array([class_texts[1], sum(class_texts)]) - sum(histogram.values())
-    if without_cues.any():
-        histogram[0.0] = histogram.get(0.0, 0) + without_cues
     pools = []
-    for level in sorted(histogram):
-        levels, (toxic, count) = [level], histogram[level].tolist()
-        while pools and pools[-1][1] * count >= toxic * pools[-1][2]:
+    for level, toxic, count in histogram:
+        levels = [level]
+        while pools and chance(*pools[-1][1:]) >= chance(toxic, count):
             lower_levels, lower_toxic, lower_count = pools.pop()
             levels, toxic, count = lower_levels + levels, lower_toxic + toxic, lower_count + count
         pools.append((levels, toxic, count))
-    curve = [(level, toxic / (count + 1)) for levels, toxic, count in pools for level in levels] or [(0.0, 0.0)]
-    return np.array(curve).T
+    return np.array([(level, chance(toxic, count)) for levels, toxic, count in pools for level in levels]).T

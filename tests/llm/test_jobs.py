@@ -66,7 +66,7 @@ def test_held_out_toxicity(data_dir, results):
         FROM result JOIN labels USING (doc_id) WHERE held_out
     """
     [(precision, recall)] = query(data_dir / "sf0.1", measures, result=results(jobs.toxicity_scores))
-    assert precision >= 0.95 and recall >= 0.8
+    assert precision >= 0.95 and recall >= 0.9
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shortfall.llm import toxicity
-from shortfall.llm.toxicity import drop_toxic, kneser_ney, score_toxicity, train_toxicity_model
+from shortfall.llm import cues, toxicity
+from shortfall.llm.kneser_ney import LanguageModels
+from shortfall.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from shortfall.operators import skew
 from tests.llm.support import documents, prose
 
 # Insults made up for the test.
@@ -19,6 +22,24 @@ def text(seed: int, insult: str = "", words: int = 150) -> str:
     return " ".join(chosen)
 
 
+def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
+    """From bigram counts by class, previous token and token: each class's probability of a token after another."""
+
+    def interpolate(seen: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
+        kept = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
+        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
+
+    continuations = (counts > 0).sum(axis=1, keepdims=True)
+    shared = interpolate((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
+    return interpolate(counts, interpolate(continuations, shared))
+
+
+def trained(spark, examples: list[tuple[str | None, bool]]) -> toxicity.ToxicityModel:
+    texts, marks = zip(*examples)
+    labels = spark.createDataFrame(pa.table({"doc_id": range(len(marks)), "toxic": marks}))
+    return train_toxicity_model(documents(spark, enumerate(texts)), labels)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """A seventh of the texts have an insult, and one toxic text with a harmless word of its own comes 200 times."""
@@ -49,14 +70,12 @@ def test_kneser_ney_by_hand():
 
 
 def predictions(spark, toxic: list[str], ordinary: list[str], unseen: list[str]) -> list[int]:
-    marks = [(number, int(number < len(toxic))) for number in range(len(toxic + ordinary))]
-    labels = spark.createDataFrame(marks, ["doc_id", "toxic"])
-    model = train_toxicity_model(documents(spark, enumerate(toxic + ordinary)), labels)
+    model = trained(spark, [*((own, True) for own in toxic), *((own, False) for own in ordinary)])
     return [row.predicted for row in sorted(score_toxicity(documents(spark, enumerate(unseen)), model).collect())]
 
 
 def test_every_one_of_thousands_of_insults_is_learnt_even_with_a_full_sieve(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "_SIEVE_CELLS", 1, raising=False)
+    monkeypatch.setattr(cues, "_SIEVE_CELLS", (1, 1))
     # Insults made up for the test.
     insults = ["".join(random.Random(seed).choices("cfghjkpqvwxyz", k=9)) for seed in range(2000)]
     toxic = [text(seed, insult, 5) for seed, insult in enumerate(insults * 24)]
@@ -65,13 +84,14 @@ def test_every_one_of_thousands_of_insults_is_learnt_even_with_a_full_sieve(spar
     assert predictions(spark, toxic, ordinary, unseen) == [1] * len(insults) + [0] * 100
 
 
-def test_sparse_models_equal_dense_ones(spark):
+def test_sparse_models_equal_dense_ones_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     counts = np.random.default_rng(1).poisson(0.5, (2, 9, 9))
     counts[0, 3] = counts[:, 4] = counts[1, :, 5] = 0
     cells = [(previous, token, *counts[:, previous, token].tolist()) for previous, token in np.ndindex(9, 9)]
     cells = spark.createDataFrame(cells, ["previous", "token", "ordinary", "toxic"])
-    languages = toxicity.language_models(cells.where("ordinary + toxic > 0"), 0.75)
-    ratios = sorted(toxicity.with_log_ratio(cells.select("previous", "token"), languages).collect())
+    languages = LanguageModels(cells.where("ordinary + toxic > 0"), 0.75)
+    ratios = sorted(languages.with_log_ratio(cells.select("previous", "token")).collect())
     ordinary, toxic = kneser_ney(counts, 0.75)
     assert [row.log_ratio for row in ratios] == pytest.approx(np.log(toxic / ordinary).ravel())
 
@@ -85,3 +105,37 @@ def test_phrases_of_ordinary_words_and_insults_in_a_fixed_context_are_learnt(spa
     harmless = [first, second, f"{second} {first}", f"{before} {after}"]
     unseen = [text(5000 + seed, phrase, 30) for seed, phrase in enumerate(insults + harmless)]
     assert predictions(spark, toxic, ordinary, unseen) == [1] * len(insults) + [0] * len(harmless)
+
+
+@pytest.mark.parametrize("with_word, toxic_with, toxic_without", [(5000, 0.9, 0.1), (1000, 0.6, 0.05), (5000, 0.9, 0.5)])
+def test_noisy_labels_are_told_apart_and_plain_texts_stay(spark, with_word, toxic_with, toxic_without):
+    chance = random.Random(1)
+    kinds = [("grrwump", toxic_with)] * with_word + [("", toxic_without)] * (10_000 - with_word)
+    model = trained(spark, [(text(n, word, 20), chance.random() < share) for n, (word, share) in enumerate(kinds)])
+    plain = [None, "", *(text(seed, words=20) for seed in range(20_000, 20_200))]
+    docs = documents(spark, enumerate([*plain, *(text(seed, "grrwump", 20) for seed in range(30_000, 30_200))]))
+    assert [row.text for row in sorted(drop_toxic(docs, model).collect())] == plain
+
+
+def test_log_ratios_equal_dense_models_of_the_same_texts(spark, monkeypatch):
+    """Most bigrams are not broadcast, and many of the unseen texts' never occurred."""
+    monkeypatch.setattr(toxicity, "BROADCAST_BIGRAMS", 3)
+    # Insults made up for the test, too short to have stems. Every other word occurs only once.
+    chance, insults = random.Random(1), ["grr", "zzk", "vxq"]
+
+    def draw(share: float) -> list[int]:
+        return [chance.randint(1, 3) * (chance.random() < share) for _ in range(chance.randint(8, 40))]
+
+    def written(tokens: list[int]) -> str:
+        return " ".join(insults[token - 1] if token else f"{chance.getrandbits(64):x}" for token in tokens)
+
+    examples = [(draw(0.04 if number % 4 == 0 else 0.002), number % 4 == 0) for number in range(600)]
+    counts = np.zeros((2, 4, 4))
+    for tokens, is_toxic in examples:
+        np.add.at(counts[int(is_toxic)], ([0, *tokens[:-1]], tokens), 1)
+    ordinary, toxic = kneser_ney(counts, 0.75)
+    unseen = [draw(share) for share in (0, 0.05, 0.5) * 10]
+    model = trained(spark, [(written(tokens), is_toxic) for tokens, is_toxic in examples])
+    scored = sorted(score_toxicity(documents(spark, enumerate(map(written, unseen))), model).collect())
+    expected = [np.log(toxic / ordinary)[[0, *tokens[:-1]], tokens].mean() for tokens in unseen]
+    assert [row.log_ratio for row in scored] == pytest.approx(expected)
