@@ -4,11 +4,12 @@
 2. Two similar sets must share several of their first shingles in any fixed order, so documents are put into *pools* by
    those. The order puts frequent shingles last, which keeps boilerplate from making pools.
 3. A pool is cut into *tiles* by bands of set size. In a tile, the bits in which two signatures differ bound the overlap
-   from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
-4. Pairs that the bound allows are verified by intersecting their sorted arrays of 64-bit shingle hashes.
+   from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020), and so does the place at which each entered the pool.
+4. A tile fetches, once for each document, the sorted arrays of 64-bit shingle hashes that its remaining pairs need. It
+   intersects them and gives only links. Of the pools that two documents share, the first deals with the pair.
 
 No step can lose a pair. Grouping does not need every link, and skips pairs that are already connected, so a mass of
-near copies costs about one verification each.
+near copies costs about one intersection each.
 
 Words are separated by ASCII white space and have A to Z in lower case. A text with fewer words than a shingle is one
 shingle. A null or blank text has none and is linked with nothing. Rows that share an id share their group. A row
@@ -19,17 +20,21 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import find, run_starts
-from shortfall.llm.corpus import arrow_schema, doc_key, lookup_table, map_texts, settle, texts, without
-from shortfall.llm.tiles import tiles
+from shortfall.llm.arrays import bounds_of, expand, find, run_starts
+from shortfall.llm.corpus import arrow_schema, doc_key, lookup_table, map_texts, settle, task_count, texts, without
+from shortfall.llm.tiles import TILE_SIDE, tiles
 from shortfall.llm.words import run_hashes, split_words
+from shortfall.operators import skew
 from shortfall.operators.components import connected_components
 
 _FREQUENCY_CELLS = 1 << 21
@@ -41,7 +46,18 @@ _SIGNED = """
     doc_id bigint, doc_key struct<id_rank: bigint, text_hash: bigint>, n_shingles bigint, fingerprint binary,
     bitmap binary, repeated_cells array<int>
 """
-_PROPOSALS = "seeker bigint, member bigint, bound double"
+# The shingles on each side of a tile, so that tiles of long documents hold fewer of them.
+_SIDE_SHINGLES = 1 << 19
+# A record names this many of its document's earlier pools. A pair that shares only later ones may be verified again.
+_EARLIER_POOLS = 16
+# Roles in a pool. A seeker is compared with the members of a lower role, or of the same and a lower id.
+_MEMBER, _BOTH, _SEEKER = range(3)
+_TILE = ["pool", "band", "tile"]
+_WANTED = """
+    pool bigint, band bigint, tile bigint, slot int, doc_id bigint, component bigint, n_shingles bigint,
+    fingerprint binary, partners array<int>
+"""
+_LINKS = "left bigint, right bigint, intersection bigint, union bigint"
 
 
 @dataclass(frozen=True)
@@ -55,35 +71,33 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**4)
 
+    def is_reached(self, overlap, both_sizes):
+        """Are two sets with that overlap linked? This takes numbers, arrays or columns."""
+        above, below = self.ratio.as_integer_ratio()
+        return overlap * (above + below) >= both_sizes * above
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `doc_key`."""
-    rows, members = _prepare(docs, similarity)
-
-    # Trying everyone's two likeliest partners among a few random members of the pool connects nearly all near copies.
-    pivots = members.where(f"xxhash64(pool, record.doc_id) % ceil(pool_size / {_PIVOTS}) = 0")
-    links = _verify(docs, _propose(members, pivots, similarity, partners=2), similarity)
-    components = lookup_table(connected_components(links.select("left", "right")))
-
-    # What is left are the pairs across components. Each has an end outside the largest component of its pool, and only
-    # those ends seek. They try their best few partners first, and more only if those did not connect them to the rest.
-    partners = 8
-    while not (members := _in_mixed_pools(_relabelled(members, components))).isEmpty():
-        proposals = _propose(members.where("record.component <> largest"), members, similarity, partners)
-        if proposals.isEmpty():
-            break
-        links = settle(_verify(docs, proposals, similarity).select("left", "right"))
+    rows, members, arrays = _prepare(docs, similarity)
+
+    def connecting(members: DataFrame, role: Column) -> DataFrame:
+        return _links(members, role, arrays, similarity, skip_connected=True).select("left", "right")
+
+    # Comparing everyone with a few random members of the pool connects nearly all near copies.
+    is_pivot = F.expr(f"xxhash64(pool, doc_id) % ceil(pool_size / {_PIVOTS}) = 0")
+    components = lookup_table(connected_components(connecting(members, F.when(is_pivot, _BOTH).otherwise(_SEEKER))))
+
+    others = members.where(~is_pivot).drop("component").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    others = settle(_with_passive_members(others.withColumn("component", F.coalesce("component", "doc_id"))))
+    if not others.isEmpty():
+        links = settle(connecting(others, F.when(F.col("is_passive"), _MEMBER).otherwise(_BOTH)))
         if not links.isEmpty():
             components = lookup_table(connected_components(components.union(links)))
-        unfinished = proposals.where(F.col("choice") == partners)
-        if unfinished.isEmpty():
-            break
-        open_pools = members.join(unfinished, F.col("record.doc_id") == F.col("seeker"), "left_semi").select("pool")
-        members, partners = members.join(open_pools, "pool", "left_semi"), partners * 32
 
     grouped = rows.join(components.toDF("representative", "component"), "representative", "left")
     component_id = F.coalesce("component", "representative").alias("component_id")
@@ -96,8 +110,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     Links are `left` < `right`, the representatives' ids, with the sizes `intersection` and `union`. The membership is
     `doc_id` and `representative`. Unlike `near_duplicate_groups`, this is quadratic in a group of distinct near copies.
     """
-    rows, members = _prepare(docs, similarity)
-    links = _verify(docs, _propose(members, members, similarity), similarity)
+    rows, members, arrays = _prepare(docs, similarity)
+    links = _links(members, F.lit(_BOTH), arrays, similarity, skip_connected=False).distinct()
     return links, rows.select("doc_id", "representative")
 
 
@@ -141,10 +155,63 @@ def fold(bitmaps: list[bytes], length: int) -> np.ndarray:
     return np.array([np.bitwise_xor.reduce(parts) for parts in halves])
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every row with its `representative`; and the `pool`, `band` and `record` of each member of a pool.
-
-    Any two similar representatives share a pool, in the same band or in neighbouring ones.
+def plausible_pairs(seekers: list[dict], members: list[dict], similarity: Similarity) -> Iterator[tuple[dict, list[dict]]]:
+    """Each seeker of a tile with the members that the bounds allow it a link to, the likeliest first."""
+
+    def both_sides(name: str) -> tuple[np.ndarray, np.ndarray]:
+        return np.array([one[name] for one in seekers])[:, None], np.array([one[name] for one in members])
+
+    ids, roles, components, sizes, reaches = map(both_sides, ("doc_id", "role", "component", "n_shingles", "reach"))
+    both_sizes = np.add(*sizes)
+    is_open = np.where(np.equal(*roles), np.greater(*ids), np.greater(*roles)) & np.not_equal(*components)
+    is_open &= similarity.is_reached(np.minimum(*reaches), both_sizes)
+    earlier = [[{own["pool"]: own["reach"] for own in one["earlier"]} for one in side] for side in (seekers, members)]
+    for pool in set().union(*earlier[0]) & set().union(*earlier[1]):
+        reaches_there = ([pools.get(pool, 0) for pools in side] for side in earlier)
+        is_open &= ~similarity.is_reached(np.minimum.outer(*reaches_there), both_sizes)
+    if not is_open.any():
+        return
+
+    length = min(len(one["bitmap"]) for one in seekers + members)
+    own, theirs = (fold([one["bitmap"] for one in side], length) for side in (seekers, members))
+    for seeker in np.flatnonzero(is_open.any(axis=1)):
+        others = np.flatnonzero(is_open[seeker])
+        together = both_sizes[seeker, others]
+        overlap = (together - np.bitwise_count(theirs[others] ^ own[seeker]).sum(axis=1, dtype=np.int64)) // 2
+        allowed = np.flatnonzero(similarity.is_reached(overlap, together))
+        if len(allowed):
+            likeliest_first = others[allowed[np.argsort(-overlap[allowed] / together[allowed], kind="stable")]]
+            yield seekers[seeker], [members[member] for member in likeliest_first]
+
+
+def verified_links(tile: dict[int, dict], similarity: Similarity, skip_connected: bool) -> Iterator[tuple]:
+    """Both ids, intersection and union of the links among a tile's documents, which name their `partners` by slot."""
+    sets = [np.frombuffer(tile[slot]["shingles"], np.uint64) for slot in range(len(tile))]
+    components = np.array([tile[slot]["component"] for slot in range(len(tile))])
+    for slot, own in enumerate(sets):
+        partners, at_once = np.array(tile[slot]["partners"], int), 1
+        while len(partners := partners[components[partners] != components[slot]]):
+            tried, partners, at_once = partners[:at_once], partners[at_once:], 8 * at_once
+            shared = intersections(own, [sets[other] for other in tried])
+            together = len(own) + np.array([len(sets[other]) for other in tried])
+            for link in np.flatnonzero(similarity.is_reached(shared, together)):
+                ids = sorted(tile[end]["doc_id"] for end in (slot, tried[link]))
+                yield *ids, shared[link], together[link] - shared[link]
+                if skip_connected:
+                    components[components == components[tried[link]]] = components[slot]
+
+
+def intersections(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of the other sorted arrays has in common with one."""
+    starts = bounds_of([len(other) for other in others])[:-1]
+    return np.add.reduceat(find(own, np.concatenate(others)) >= 0, starts, dtype=np.int64)
+
+
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its `representative`; the members of the pools; and their stored arrays of shingles.
+
+    Any two similar representatives share a pool, in the same band or in neighbouring ones, in which the `reach` of both
+    is at least their overlap. The smaller of the two `leads` there: it reaches far enough for a set of its own size.
     """
     signed = settle(_sign(docs, similarity))
     sets = signed.where("n_shingles > 0").groupBy("fingerprint")
@@ -154,11 +221,25 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
     # A band is a little wider than the largest ratio of two similar sizes, so that rounding cannot matter.
     band = F.floor(F.log("n_shingles") / math.log(1.001 / similarity.ratio)).alias("band")
-    record = F.struct("doc_id", F.col("doc_id").alias("component"), "n_shingles", "bitmap").alias("record")
     pools = lookup_table(_pools(docs, _frequencies(signed), similarity))
-    representatives = rows.where("doc_id = representative AND n_shingles > 0")
-    members = representatives.join(pools, "doc_id").select("pool", band, record).distinct()
-    return rows.select("doc_id", "doc_key", "n_shingles", "representative"), _in_mixed_pools(settle(members))
+    size, reach = F.col("n_shingles"), F.least("reach", "n_shingles")
+    described = ["doc_id", F.col("doc_id").alias("component"), size, "fingerprint", "bitmap", "earlier"]
+    leads = similarity.is_reached(reach, 2 * size).alias("leads")
+    members = rows.where("doc_id = representative AND n_shingles > 0").join(pools, "doc_id")
+    members = settle(members.select("pool", band, reach.alias("reach"), leads, *described).distinct())
+
+    least_leader = F.min(F.when(F.col("leads"), size)).alias("least_leader")
+    led = members.groupBy("pool").agg(F.count("*").alias("pool_size"), least_leader)
+    members = members.join(lookup_table(led.where("pool_size > 1 AND least_leader IS NOT NULL")), "pool")
+    members = members.where(similarity.is_reached(reach, size + F.col("least_leader")))
+
+    def arrays(batch: pa.RecordBatch) -> list:
+        sets = shingle_sets(batch["text"], similarity.shingle_words)
+        return [batch["doc_id"], [xxhash.xxh3_128_digest(own) for own in sets], [own.tobytes() for own in sets]]
+
+    pooled = texts(docs).join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
+    stored = settle(map_texts(pooled, arrays, "doc_id bigint, fingerprint binary, shingles binary"))
+    return rows.select("doc_id", "doc_key", "n_shingles", "representative"), members, stored
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,112 +265,113 @@ def _frequencies(signed: DataFrame) -> np.ndarray:
 
 
 def _pools(docs: DataFrame, frequencies: np.ndarray, similarity: Similarity) -> DataFrame:
-    """`pool` and `doc_id`, such that any two similar documents share a pool.
+    """`pool`, `doc_id`, `reach` and the `earlier` pools, such that any two similar documents share a pool.
 
     A pool is named by the least document that has one of the shingles, so that documents which share a long passage
     meet once and not once for each of its shingles. With prefixes that are k longer than needed, similar documents
     share k shingles of them (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). A document with fewer
     shared ones has no partner, and any other may ignore fewer than half of k, which rids it of chance meetings.
+
+    Before the first shingle at which two documents meet, they have only ignored ones in common. So their overlap is at
+    most the *reach* of each: those few, and all from that shingle on. Boilerplate comes late and does not reach far.
     """
     shared_frequencies = docs.sparkSession.sparkContext.broadcast(frequencies)
     above, below = similarity.ratio.as_integer_ratio()
-
-    def margin(sizes: np.ndarray) -> np.ndarray:
-        return -(-sizes * above * _MARGIN.numerator // (below * _MARGIN.denominator))
+    margin_above, margin_below = (similarity.ratio * _MARGIN).as_integer_ratio()
 
     def prefixes(batch: pa.RecordBatch) -> list:
         sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], similarity.shingle_words)]
         sizes = np.array([len(shingles) for shingles in sets])
-        lengths = sizes * (below - above) // below + margin(sizes)
+        lengths = sizes * (below - above) // below - (-sizes * margin_above // margin_below)
         rarest = [
             shingles[np.argsort(shared_frequencies.value[shingles % _FREQUENCY_CELLS], kind="stable")[:length]]
             for shingles, length in zip(sets, lengths)
         ]
-        of_smallest_partner = margin(-(-sizes * above // below))
-        return [np.concatenate(rarest), *(np.repeat(own, lengths) for own in (batch["doc_id"], of_smallest_partner))]
+        of_documents = (np.repeat(own, lengths) for own in (batch["doc_id"], sizes))
+        return [np.concatenate(rarest), expand(lengths)[1], *of_documents]
 
-    postings = map_texts(texts(docs).where("doc_id IS NOT NULL"), prefixes, "shingle bigint, doc_id bigint, needed int")
+    columns = "shingle bigint, place int, doc_id bigint, size bigint"
+    postings = map_texts(texts(docs).where("doc_id IS NOT NULL"), prefixes, columns)
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("pool"), F.count("*").alias("holders"))
     shared = settle(holders.where("holders > 1").select("shingle", "pool"))
-    own = Window.partitionBy("doc_id", "needed")
-    weakest_first = own.orderBy("count", F.desc("pool"))
-    return (
-        postings.join(shared, "shingle")
-        .groupBy("doc_id", "needed", "pool")
-        .count()
-        .withColumns({"in_all": F.sum("count").over(own), "so_far": F.sum("count").over(weakest_first)})
-        .where("in_all >= needed AND 2 * so_far >= needed")
-        .select("pool", "doc_id")
-    )
-
-
-def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = members.join(components, F.col("record.doc_id") == F.col("node"), "left")
-    record = F.col("record").withField("component", F.coalesce("component", "record.doc_id"))
-    return labelled.select("pool", "band", record.alias("record"))
+    own = Window.partitionBy("doc_id", "size")
 
+    def margin(size: str) -> Column:
+        return F.expr(f"({size} * {margin_above} + {margin_below - 1}) DIV {margin_below}")
 
-def _in_mixed_pools(members: DataFrame) -> DataFrame:
-    """The members of pools that have several components, with `pool_size` and the pool's `largest` component."""
-    components = members.groupBy("pool", "record.component").count()
-    pools = components.groupBy("pool").agg(
-        F.expr("max(struct(count, component)) AS top"), F.expr("sum(count) AS pool_size")
+    needed, count = margin(f"((size * {above} + {below - 1}) DIV {below})"), F.col("count")
+    stays = (F.sum(count).over(own) >= needed) & (2 * F.sum(count).over(own.orderBy(count, F.desc("pool"))) >= needed)
+    ignored_before = F.least(F.sum(count).over(own.orderBy("place")) - count, margin("size") - 1)
+    entries = (
+        postings.join(shared, "shingle")
+        .groupBy("doc_id", "size", "pool")
+        .agg(F.count("*").alias("count"), F.min("place").alias("place"))
+        .withColumns({"stays": stays, "reach": F.col("size") - F.col("place") + ignored_before})
+        .where("stays")
+    )
+    listed = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pool", "reach"))).alias("pools"))
+    earlier = f"filter(slice(pools, 1, {_EARLIER_POOLS}), other -> other.pool < own.pool)"
+    return listed.selectExpr("doc_id", f"inline(transform(pools, own -> (own.pool, own.reach, {earlier})))").toDF(
+        "doc_id", "pool", "reach", "earlier"
     )
-    mixed = pools.where("top.count < pool_size").selectExpr("pool", "pool_size", "top.component AS largest")
-    return settle(members.join(lookup_table(mixed), "pool"))
 
 
-def _propose(seekers: DataFrame, members: DataFrame, similarity: Similarity, partners: int | None = None) -> DataFrame:
-    """The pairs from different components whose signatures allow a link.
+def _with_passive_members(members: DataFrame) -> DataFrame:
+    """Mark in each pool as many members as possible that need not be compared with each other: `is_passive`.
 
-    With `partners`, a seeker gets only that many, the likeliest ones, numbered from 1 as its `choice`.
+    They are those of its largest component, or those that do not lead. Pools that have no others are left out.
     """
-    above, below = similarity.ratio.as_integer_ratio()
-    schema = arrow_schema(_PROPOSALS)
-
-    def compare(seekers: list[dict], members: list[dict]) -> Iterator[tuple]:
-        length = min(len(record["bitmap"]) for record in seekers + members)
-        bitmaps = fold([member["bitmap"] for member in members], length)
-        ids, components, sizes = np.array([(one["doc_id"], one["component"], one["n_shingles"]) for one in members]).T
-        for seeker, own in zip(seekers, fold([seeker["bitmap"] for seeker in seekers], length)):
-            together = sizes + seeker["n_shingles"]
-            differing = np.bitwise_count(bitmaps ^ own).sum(axis=1, dtype=np.int64)
-            overlap = (together - np.maximum(differing, abs(sizes - seeker["n_shingles"]))) // 2
-            allowed = (below * overlap >= above * (together - overlap)) & (components != seeker["component"])
-            bounds, others = (overlap / together)[allowed], ids[allowed]
-            for member in np.lexsort((others, -bounds))[:partners]:
-                yield seeker["doc_id"], others[member], bounds[member]
-
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if pairs := [pair for tile in batch.to_struct_array() for pair in compare(**tile.as_py())]:
-                yield pa.record_batch(list(zip(*pairs)), schema=schema)
-
-    near_bands = seekers.withColumn("band", F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)))
-    work = tiles(near_bands, members, ["pool", "band"])
-    mixed = work.where(F.size(F.array_union("seekers.component", "members.component")) > 1)
-    proposals = mixed.drop("pool", "band").mapInArrow(propose, _PROPOSALS)
-    if partners is None:
-        return proposals
-    choice = F.dense_rank().over(Window.partitionBy("seeker").orderBy(F.desc("bound"), "member"))
-    return settle(proposals.withColumn("choice", choice).where(F.col("choice") <= partners))
-
-
-def _verify(docs: DataFrame, proposals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The proposals that are links, as `left`, `right`, `intersection` and `union`. Only their texts are fetched."""
-    pairs = proposals.selectExpr("least(seeker, member) AS left", "greatest(seeker, member) AS right").distinct()
-    ends = lookup_table(pairs.withColumn("doc_id", F.explode(F.array("left", "right"))))
-    fetched = texts(docs).join(ends, "doc_id").groupBy("left", "right").agg(
-        F.expr("collect_set(IF(doc_id = left, text, NULL)) AS text"),
-        F.expr("collect_set(IF(doc_id = right, text, NULL)) AS other"),
+    components = members.groupBy("pool", "component").agg(F.expr("count(*) AS size"), F.expr("count_if(NOT leads) AS led"))
+    pools = components.groupBy("pool").agg(
+        F.expr("max(struct(size, component)) AS top"), F.expr("sum(size) AS size"), F.expr("sum(led) AS led")
     )
-    both = fetched.withColumn("text", F.explode("text")).withColumn("other", F.explode("other"))
-
-    def intersect(batch: pa.RecordBatch) -> list:
-        sets = list(zip(*(shingle_sets(batch[side], similarity.shingle_words) for side in ("text", "other"))))
-        shared = np.array([np.count_nonzero(find(left, right) >= 0) for left, right in sets])
-        return [batch["left"], batch["right"], shared, [len(left) + len(right) for left, right in sets] - shared]
-
-    above, below = similarity.ratio.as_integer_ratio()
-    measured = map_texts(both, intersect, "left bigint, right bigint, intersection bigint, union bigint")
-    return measured.where(below * F.col("intersection") >= above * F.col("union"))
+    pools = pools.where("greatest(top.size, led) < size").selectExpr("pool", "IF(top.size > led, top.component, NULL) AS top")
+    return members.join(lookup_table(pools), "pool").withColumn("is_passive", F.expr("nvl(component = top, NOT leads)"))
+
+
+def _links(members: DataFrame, role: Column, arrays: DataFrame, similarity: Similarity, skip_connected: bool) -> DataFrame:
+    """The links between the seekers and the members of each pool, as `left`, `right`, `intersection` and `union`."""
+    wanted = settle(_wanted(members.withColumn("role", role), similarity))
+    count, size = wanted.selectExpr("count(*)", "coalesce(sum(n_shingles * (8 + size(partners))), 0)").first()
+    keys = ["doc_id", "fingerprint"]
+    is_few = count <= skew.BROADCAST_ROWS
+    fetched = arrays.join(F.broadcast(wanted), keys) if is_few else skew.skew_join(wanted, arrays, keys)
+    schema = arrow_schema(_LINKS)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_tile = groupby((row.as_py() for batch in batches for row in batch.to_struct_array()), itemgetter(*_TILE))
+        whole_tiles = ({row["slot"]: row for row in rows} for _, rows in by_tile)
+        links = (link for tile in whole_tiles for link in verified_links(tile, similarity, skip_connected))
+        return _in_batches(links, schema)
+
+    dealt = fetched.repartition(task_count(wanted, count // TILE_SIDE + 1, size), *_TILE)
+    return dealt.sortWithinPartitions(*_TILE).mapInArrow(verify, _LINKS)
+
+
+def _wanted(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each tile and each of its documents that is in a plausible pair: its `slot` and those of its `partners`."""
+    schema = arrow_schema(_WANTED)
+    described = itemgetter("doc_id", "component", "n_shingles", "fingerprint")
+
+    def of_tile(tile: dict) -> Iterator[tuple]:
+        slots, partners = {}, {}
+        for seeker, allowed in plausible_pairs(tile["seekers"], tile["members"], similarity):
+            own, *others = (slots.setdefault(described(record), len(slots)) for record in (seeker, *allowed))
+            partners.setdefault(own, []).extend(others)
+        return ((*map(tile.get, _TILE), slot, *document, partners.get(slot, [])) for document, slot in slots.items())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for tile in batch.to_struct_array() for row in of_tile(tile.as_py()))
+        return _in_batches(rows, schema)
+
+    fields = ["doc_id", "component", "n_shingles", "fingerprint", "bitmap", "role", "reach", "earlier"]
+    records = members.select("pool", "band", "role", F.struct(*fields).alias("record"))
+    seekers = records.where(F.col("role") >= _BOTH).withColumn("band", F.expr("explode(sequence(band - 1, band + 1))"))
+    side = F.ceil(_SIDE_SHINGLES * F.pow(F.lit(similarity.threshold), F.col("band")))
+    work = tiles(seekers, records.where(F.col("role") <= _BOTH), ["pool", "band"], side)
+    return work.where(F.size(F.array_union("seekers.component", "members.component")) > 1).mapInArrow(compare, _WANTED)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 10_000)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)

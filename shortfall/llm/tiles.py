@@ -2,37 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.corpus import lookup_table
+from shortfall.llm.corpus import settle, task_count
+from shortfall.operators.skew import broadcast_if_small
 
 # The rows on each side of a tile, on average at most.
 TILE_SIDE = 128
+# Tiles are small but costly, so their tasks are counted by the bytes of text that would take as long.
+_BYTES_PER_RECORD, _BYTES_PER_PAIR, _LEAST_TASK_BYTES = 256, 4, 1 << 18
 
 
-def tiles(seekers: DataFrame, members: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    """Rows of a bucket and two arrays, `seekers` and `members`, in which each seeker meets each member of its bucket.
+def tiles(seekers: DataFrame, members: DataFrame, bucket: Sequence[str], side: Column | None = None) -> DataFrame:
+    """Rows of a bucket, a `tile` number and the arrays `seekers` and `members`, in which each seeker meets each member.
 
-    Both inputs have the columns of `bucket` and a `record`. A bucket of any size is cut into a grid of tiles that go to
-    different tasks. Buckets that lack a side are left out, and pairs never become rows.
+    Both inputs have the columns of `bucket` and a `record`. A bucket of any size is cut into a grid of tiles, which are
+    dealt to the tasks in turn. `side` may make them smaller for some buckets. Buckets that lack seekers or members are
+    left out, and pairs never become rows.
     """
     entries = seekers.select(*bucket, "record", F.lit(True).alias("seeks"))
     entries = entries.union(members.select(*bucket, "record", F.lit(False)))
-    grids = entries.groupBy(*bucket).agg(
-        F.expr(f"ceil(count_if(seeks) / {TILE_SIDE}) AS rows"),
-        F.expr(f"ceil(count_if(NOT seeks) / {TILE_SIDE}) AS columns"),
-    )
+    side = F.lit(TILE_SIDE) if side is None else F.least(side, F.lit(TILE_SIDE))
+    seeking, sought = F.count_if("seeks").cast("double"), F.count_if(~F.col("seeks")).cast("double")
+    rows, columns = F.ceil(seeking / side), F.ceil(sought / side)
+    cost = (seeking * columns + sought * rows) * _BYTES_PER_RECORD + seeking * sought * _BYTES_PER_PAIR
+    grids = entries.groupBy(*bucket).agg(rows.alias("rows"), columns.alias("columns"), cost.alias("cost"))
+    grids = settle(grids.where("cost > 0"))
+    count, total = grids.selectExpr("count(*)", "coalesce(bigint(sum(cost)), 0)").first()
+    tasks = task_count(entries, total // _LEAST_TASK_BYTES + 1, total)
     return (
-        entries.join(lookup_table(grids.where("rows > 0 AND columns > 0")), list(bucket))
+        entries.join(broadcast_if_small(grids, count), list(bucket))
         .withColumn("own", F.expr("pmod(xxhash64(record), IF(seeks, rows, columns))"))
         .withColumn("across", F.expr("explode(sequence(0, IF(seeks, columns, rows) - 1))"))
-        .withColumns({"row": F.expr("IF(seeks, own, across)"), "column": F.expr("IF(seeks, across, own)")})
-        .repartition(*bucket, "row", "column")
-        .groupBy(*bucket, "row", "column")
+        .withColumn("tile", F.expr("IF(seeks, own * columns + across, across * columns + own)"))
+        .withColumn("task", F.pmod(F.hash(*bucket) + F.col("tile"), F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", *bucket, "tile")
         .agg(
             F.expr("collect_list(IF(seeks, record, NULL)) AS seekers"),
             F.expr("collect_list(IF(seeks, NULL, record)) AS members"),
         )
-        .select(*bucket, "seekers", "members")
+        .drop("task")
     )

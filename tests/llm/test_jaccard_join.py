@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shortfall.llm import jaccard_join, tiles
+from shortfall.llm.corpus import settle
 from shortfall.llm.jaccard_join import Similarity, bitmap, fold, near_duplicate_groups, similar_pairs
 from shortfall.operators import skew
 from tests.llm.support import ascii_lower, bag, documents, edited, prose, spaced_words
@@ -40,7 +41,7 @@ def records() -> list[tuple]:
 
 
 @pytest.mark.parametrize("percent, width, tile_side", [(80, 5, 128), (60, 2, 6)])
-def test_groups_equal_brute_force(spread_spark, monkeypatch, records, percent, width, tile_side):
+def test_groups_equal_brute_force(spread_spark, monkeypatch, records, wanted, percent, width, tile_side):
     monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     sets = {doc_id: shingles(text, width) for doc_id, text in records}
@@ -50,6 +51,7 @@ def test_groups_equal_brute_force(spread_spark, monkeypatch, records, percent, w
         least = {doc_id: low if label == high else label for doc_id, label in least.items()}
     groups = near_duplicate_groups(documents(spread_spark, records), Similarity(percent / 100, width))
     assert bag(groups.drop("doc_key")) == Counter((doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets)
+    assert max(pairs_of(wanted).values()) == 1
 
 
 def test_pairs_are_all_links_between_different_sets(spark, records):
@@ -60,14 +62,51 @@ def test_pairs_are_all_links_between_different_sets(spark, records):
     assert bag(membership) == Counter((doc_id, first.get(own, doc_id)) for doc_id, own in sets.items())
 
 
-def test_a_mass_of_near_copies_takes_a_few_verifications_each(spark, monkeypatch):
-    verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: verified.append(given[1].count()) or verify(*given))
+@pytest.fixture
+def wanted(monkeypatch) -> list:
+    """The rows by which tiles fetch arrays and name the pairs to be intersected."""
+    seen, find_wanted = [], jaccard_join._wanted
+
+    def spy(*given):
+        rows = settle(find_wanted(*given))
+        seen.append(rows.collect())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_wanted", spy)
+    return seen
+
+
+def pairs_of(wanted: list) -> Counter:
+    pairs = Counter()
+    for rows in wanted:
+        ids = {(row.pool, row.band, row.tile, row.slot): row.doc_id for row in rows}
+        pairs.update(frozenset({row.doc_id, ids[row.pool, row.band, row.tile, n]}) for row in rows for n in row.partners)
+    return pairs
+
+
+def test_a_mass_of_near_copies_fetches_a_few_arrays_each(spark, wanted):
     words = prose(random.Random(2), 120)
     # The least id of the pool belongs to a document that is not quite similar to the others.
     records = [(0, " ".join(words[:90])), *((number, " ".join([*words, str(number)])) for number in range(1, 3001))]
     groups = near_duplicate_groups(documents(spark, records))
-    assert bag(groups, "component_id") == {(0,): 1, (1,): 3000} and sum(verified) < 3 * 3000
+    assert bag(groups, "component_id") == {(0,): 1, (1,): 3000} and sum(map(len, wanted)) < 3 * 3000
+
+
+def test_a_tile_of_near_copies_takes_one_intersection_each(monkeypatch):
+    counted, intersections = [], jaccard_join.intersections
+    monkeypatch.setattr(jaccard_join, "intersections", lambda *given: counted.extend(given[1]) or intersections(*given))
+    sets = [np.array([*range(50), 50 + slot], np.uint64).tobytes() for slot in range(100)]
+    tile = {n: {"doc_id": n, "component": n, "shingles": own, "partners": range(n)} for n, own in enumerate(sets)}
+    assert len(list(jaccard_join.verified_links(tile, Similarity(), skip_connected=True))) == len(counted) == 99
+
+
+def test_boilerplate_just_below_the_threshold_makes_hardly_any_pairs_among_its_holders(spark, wanted):
+    chance = random.Random(3)
+    boilerplate = prose(chance, 170)
+    texts = [" ".join([*boilerplate, str(number), *prose(chance, 20)]) for number in range(5000)]
+    groups = near_duplicate_groups(documents(spark, enumerate([*texts, " ".join(boilerplate)])))
+    assert bag(groups, "component_id") == {(0,): 5001}
+    assert pairs_of(wanted).total() < 1.05 * 5000
 
 
 @given(st.sets(st.integers(0, 2000)), st.sets(st.integers(0, 2000)))
@@ -80,6 +119,6 @@ def test_signatures_never_differ_more_than_their_sets(one, other):
 def test_a_hot_bucket_becomes_bounded_tiles_that_hold_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_SIDE", 10)
     entries = spark.range(200).selectExpr("0 AS bucket", "id AS record")
-    work = tiles.tiles(entries.where("record < 50"), entries, ["bucket"]).drop("bucket").collect()
+    work = tiles.tiles(entries.where("record < 50"), entries, ["bucket"]).drop("bucket", "tile").collect()
     met = Counter((seeker, member) for tile in work for seeker in tile.seekers for member in tile.members)
     assert len(met) == met.total() == 50 * 200 and max(len(side) for tile in work for side in tile) <= 25
