@@ -5,22 +5,38 @@ the edits allowed has a segment that no edit touches. Each distinct line is ther
 and segment, and probes the indexes of its own and the next shorter lengths with the few substrings that could be such
 a segment. Lines that meet are verified with a banded bit-parallel edit distance.
 
+Lines made from one template all meet at its fixed segments. But the argument holds wherever a line is cut, so the lines
+of such a crowded bucket are joined again, with segments that each get an equal share of what varies among them. That
+is repeated while buckets stay crowded. The cuts come from a few lines of the bucket and decide only the cost.
+
 Lines end at line feeds and are compared by code points. Earlier means a smaller id, then a smaller line number, and is
 judged on the input: a line also goes if the line that it repeats went itself. Blank lines always stay. A null text is
 an empty one. Rows with the same id and text are one document; of two texts with one id, a hash decides the order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import flat_bytes
+from shortfall.llm.arrays import bounded_slices, bounds_of, expand
 from shortfall.llm.corpus import doc_key, lookup_table, settle, texts
+from shortfall.llm.edit_distance import MOST_EDITS, Strings
 from shortfall.llm.tiles import tiles
 
+# A bucket is crowded if more lines than this are indexed in it.
+CROWDED_LINES = 128
+_SAMPLE_LINES = 64
+# New segments are used only if they are expected to leave at most this share of a bucket's pairs.
+_WORTHWHILE_SHARE = 0.75
+
+# Gives the SQL for a key from a segment's number, the difference in length and the shift.
+SegmentKey = Callable[[int, int, int], str]
+
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """For every row: `doc_id`, `n_lines`, `n_removed`, the `removed_lines` numbered from 0, and the remaining `text`.
@@ -28,8 +44,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     Any two very short lines are a few edits apart, so edits are allowed only between lines of `min_chars` or more.
     Shorter lines have to be equal.
     """
-    if not 0 <= max_edits < min_chars:
-        raise ValueError("max_edits must be at least 0 and below min_chars")
+    if not 0 <= max_edits <= min(min_chars - 1, MOST_EDITS):
+        raise ValueError(f"max_edits must be from 0 to {MOST_EDITS} and below min_chars")
     rows = texts(docs, doc_key().alias("doc_key"))
     lines = _distinct_lines(rows)
     variants = lookup_table(_variants(lines.where(F.col("length") >= min_chars), max_edits))
@@ -51,33 +67,19 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     )
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Is the Levenshtein distance at most `limit`?
+def informative_cuts(lines: np.ndarray, segments: int) -> list[int] | None:
+    """For equally long lines as rows of code points: the edges of segments that tell them apart equally well.
 
-    Myers' bit vectors, kept only for the band of 2 * limit + 1 diagonals, which slides down one row with each column
-    (Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003). The distance is
-    followed along the diagonal that ends in the last cell, where it can only grow.
+    None if most pairs would still share a segment.
     """
-    longer, shorter = (first, second) if len(first) >= len(second) else (second, first)
-    distance = len(longer) - len(shorter)
-    if distance > limit:
-        return False
-    band, final_diagonal = (2 << 2 * limit) - 1, 1 << limit + distance
-    # Bit k stands for the row k - limit below the main diagonal. Rows above the first count upwards again.
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    for column, char in enumerate(shorter):
-        matches, row = 0, longer.find(char, max(column - limit, 0), column + limit + 1)
-        while row >= 0:
-            matches |= 1 << row - column + limit
-            row = longer.find(char, row + 1, column + limit + 1)
-        level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        distance += not level & final_diagonal
-        if distance > limit:
-            return False
-        grows, shrinks = falls | ~(level | rises), level & rises
-        rises, falls = (shrinks | ~(level >> 1 | grows)) & band, level >> 1 & grows
-    return True
+    if len(lines) < 2:
+        return None
+    agree = np.concatenate([lines == np.roll(lines, step, axis=0) for step in range(1, min(len(lines), 9))])
+    information = np.log((len(agree) + 1) / (agree.sum(axis=0) + 1))
+    middles = np.cumsum(information) - information / 2
+    cuts = [0, *np.searchsorted(middles, information.sum() * np.arange(1, segments) / segments).tolist(), len(middles)]
+    still_meeting = sum(agree[:, start:end].all(axis=1).mean() for start, end in zip(cuts, cuts[1:]))
+    return cuts if still_meeting <= _WORTHWHILE_SHARE else None
 
 
 def _has_text(line: str) -> str:
@@ -93,11 +95,21 @@ def _distinct_lines(rows: DataFrame) -> DataFrame:
     return settle(lines.selectExpr("monotonically_increasing_id() AS line_id", "first", "line", "len(line) AS length"))
 
 
-def _segment_key(max_edits: int, segment: int, longer_by: int = 0, shift: int = 0) -> str:
+def _substring(start: str, end: str, shift: int) -> str:
+    return f"substr(utf32, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start})))"
+
+
+def _even_key(max_edits: int, segment: int, longer_by: int, shift: int) -> str:
     """SQL for the key of the substring that is `segment`, moved by `shift`, of a line that is `longer_by` shorter."""
     length = f"(length - {longer_by})"
     start, end = (f"(bigint({length}) * {edge} DIV {max_edits + 1})" for edge in (segment, segment + 1))
-    return f"xxhash64({length}, {segment}, substr(utf32, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start}))))"
+    return f"xxhash64({length}, {segment}, {_substring(start, end, shift)})"
+
+
+def _recut_key(segment: int, longer_by: int, shift: int) -> str:
+    """The same inside a bucket with `cuts` of its own. Null unless the bucket's indexed lines are that much shorter."""
+    substring = _substring(f"cuts[{segment}]", f"cuts[{segment + 1}]", shift)
+    return f"IF(length - {longer_by} = element_at(cuts, -1), xxhash64(bucket, {segment}, {substring}), NULL)"
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -109,15 +121,15 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield segment, longer_by, shift
 
 
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
+def _meetings(lines: DataFrame, max_edits: int, key: SegmentKey) -> DataFrame:
     """`key`, `line_id` and whether the line is `indexed` under the key or probes it, for the keys where lines meet."""
     # With four bytes to each character, a substring is found without walking the line.
     lines = lines.withColumn("utf32", F.encode(F.make_valid_utf8("line"), "UTF-32"))
-    segments = ", ".join(_segment_key(max_edits, segment) for segment in range(max_edits + 1))
-    index = lines.selectExpr(f"explode(array({segments})) AS key", "line_id").groupBy("key")
+    segments = ", ".join(key(segment, 0, 0) for segment in range(max_edits + 1))
+    index = lines.where("is_indexed").selectExpr(f"explode(array({segments})) AS key", "line_id").groupBy("key")
     index = index.agg(F.min("line_id").alias("one_line"), (F.count("*") > 1).alias("is_shared"))
     substrings = ", ".join(
-        f"{_segment_key(max_edits, segment, longer_by, shift)}, {longer_by == shift == 0}"
+        f"{key(segment, longer_by, shift)}, is_indexed AND {longer_by == shift == 0}"
         for segment, longer_by, shift in _probes(max_edits)
     )
     probes = lines.selectExpr(f"stack({len(list(_probes(max_edits)))}, {substrings}) AS (key, indexed)", "line_id")
@@ -128,58 +140,99 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     return met.select("key", "line_id", "indexed").union(alone_in_index)
 
 
+def _members(records: DataFrame, meetings: DataFrame) -> DataFrame:
+    """`key`, `indexed` and `record` of each line at each key where it meets another."""
+    keys = meetings.groupBy("line_id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
+    return settle(records.join(lookup_table(keys), F.expr("record.line_id = line_id"))).select(F.inline("keys"), "record")
+
+
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `line_id` of every distinct line that is within `max_edits` of another that occurs earlier."""
-    records = lines.select("line_id", F.struct("first", "line_id", "line").alias("record"))
-    keys = _meetings(lines, max_edits).groupBy("line_id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
-    members = settle(records.join(lookup_table(keys), "line_id")).select(F.inline("keys"), "record")
-    # Any line may repeat an indexed one, and an indexed one may also repeat one that probes. Two probes never meet.
-    sides = F.explode(F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True])))
-    seekers, bucket = members.withColumn("indexed", sides), ["key", "indexed"]
+    records = lines.select(F.struct("first", "line_id", F.make_valid_utf8("line").alias("line")).alias("record"))
+    meetings = _meetings(lines.withColumn("is_indexed", F.lit(True)), max_edits, partial(_even_key, max_edits))
+    members, settled, uncut = _members(records, meetings), lines.select("line_id").limit(0), []
+
+    def unsettled(rows: DataFrame) -> DataFrame:
+        return rows.join(settled, F.expr("record.line_id = line_id"), "left_anti")
+
+    while not (crowded := _crowded_buckets(members)).isEmpty():
+        uncut.append(members.join(crowded, "key", "left_anti"))
+        # Each fixed segment of a template gathers the very same lines, and one such bucket does for all.
+        members = settle(members.join(crowded.where("is_first_of_kind"), "key"))
+
+        # One earlier line is enough, so the earliest at each key settles a mass of variants in linear time.
+        earliest = settle(members.groupBy("key", "indexed").agg(F.min("record").alias("record")))
+        settled = lookup_table(settled.union(_repeating(unsettled(members), earliest, max_edits)))
+
+        still_crowded = unsettled(members).groupBy("key").count().where(F.col("count") > CROWDED_LINES)
+        cuts = lookup_table(_new_cuts(members, max_edits).join(still_crowded, "key", "left_semi"))
+        uncut.append(members.join(cuts, "key", "left_anti").select("key", "indexed", "record"))
+        recut = members.join(cuts, "key").selectExpr(
+            "key AS bucket", "cuts", "indexed AS is_indexed", "record", "record.*", "len(record.line) AS length"
+        )
+        members = _members(recut.select("record").distinct(), _meetings(recut, max_edits, _recut_key))
+
+    members = reduce(DataFrame.union, uncut, members)
+    return settled.union(_repeating(unsettled(members), members, max_edits))
+
+
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    """`key`, the number of `indexed_lines`, and whether no lesser key has the same members."""
+    buckets = members.groupBy("key").agg(
+        F.expr("count_if(indexed) AS indexed_lines"), F.expr("bit_xor(xxhash64(record.line_id, indexed)) AS kind")
+    )
+    is_first = F.col("key") == F.min("key").over(Window.partitionBy("kind", "indexed_lines"))
+    return lookup_table(buckets.where(F.col("indexed_lines") > CROWDED_LINES).withColumn("is_first_of_kind", is_first))
 
-    # One earlier line is enough. The earliest at each key settles a mass of variants in linear time, and only the lines
-    # that it does not settle are compared with all others.
-    earliest = settle(members.groupBy(*bucket).agg(F.min("record").alias("record")))
-    settled = lookup_table(_verify(tiles(seekers, earliest, bucket), max_edits).distinct())
-    unsettled = seekers.join(settled, F.col("record.line_id") == F.col("line_id"), "left_anti")
-    return settled.union(_verify(tiles(unsettled, members, bucket), max_edits).distinct())
 
+def _new_cuts(members: DataFrame, max_edits: int) -> DataFrame:
+    """`key` and `cuts` of the crowded buckets that other segments would thin out."""
 
-def _verify(work: DataFrame, max_edits: int) -> DataFrame:
-    """The `line_id` of each seeker that has an earlier member within `max_edits` in its tile."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            samples = (Strings(lines.values).characters.reshape(len(lines), -1) for lines in batch["lines"])
+            cuts = pa.array([informative_cuts(sample, max_edits + 1) for sample in samples], pa.list_(pa.int64()))
+            yield pa.record_batch({"key": batch["key"], "cuts": cuts}).drop_null()
 
-    def unpack(side: pa.ListArray) -> tuple[pa.StructArray, list[int], np.ndarray]:
-        records = side.flatten()
-        return records, (side.offsets.to_numpy() - side.offsets[0].as_py()).tolist(), _parities(records.field("line"))
+    drawn = members.where(f"indexed AND xxhash64(key, record.first) % ceil(indexed_lines / {_SAMPLE_LINES}) = 0")
+    samples = drawn.groupBy("key").agg(F.collect_list("record.line").alias("lines"))
+    return samples.mapInArrow(choose, "key bigint, cuts array<bigint>")
 
-    def place(record: pa.StructScalar) -> tuple:
-        first = record["first"].as_py()
-        return *first["doc_key"].values(), first["number"]
 
-    def repeats(seeker: pa.StructScalar, member: pa.StructScalar) -> bool:
-        return place(member) < place(seeker) and within_edits(seeker["line"].as_py(), member["line"].as_py(), max_edits)
+def _repeating(seekers: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
+    """The `line_id` of each seeker that has an earlier member within `max_edits` at one of its keys."""
+    # Any line may repeat an indexed one, and an indexed one may also repeat one that probes. Two probes never meet.
+    sides = F.explode(F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True])))
+    work = tiles(seekers.withColumn("indexed", sides), members, ["key", "indexed"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (seekers, seeker_bounds, own), (members, member_bounds, theirs) = map(unpack, batch.columns)
-            own_ids, their_ids = (side.field("line_id").to_numpy() for side in (seekers, members))
-            found = []
-            for tile, (start, end) in enumerate(zip(member_bounds, member_bounds[1:])):
-                for seeker in range(seeker_bounds[tile], seeker_bounds[tile + 1]):
-                    close = np.bitwise_count(theirs[start:end] ^ own[seeker]) <= 2 * max_edits
-                    others = start + np.flatnonzero(close & (their_ids[start:end] != own_ids[seeker]))
-                    if any(repeats(seekers[seeker], members[member]) for member in others):
-                        found.append(seeker)
-            yield pa.record_batch({"line_id": own_ids[found]})
+            yield pa.record_batch({"line_id": _verify_tiles(batch["seekers"], batch["members"], max_edits)})
 
     mixed = work.where(F.size(F.array_union("seekers.line_id", "members.line_id")) > 1)
-    return mixed.select("seekers", "members").mapInArrow(verify, "line_id bigint")
-
-
-def _parities(lines: pa.Array) -> np.ndarray:
-    """For each line, a word in which every character flips one bit. An edit changes two bits at most."""
-    data, bounds = flat_bytes(lines)
-    # A character is represented by its first byte; the further bytes of UTF-8 flip nothing.
-    bit_of = np.array([0 if 0x80 <= code < 0xC0 else 1 << code % 61 for code in range(256)], np.uint64)
-    flipped = (np.bitwise_xor.reduce(bit_of[data[start:end]]) for start, end in zip(bounds, bounds[1:]))
-    return np.fromiter(flipped, np.uint64, len(lines))
+    return mixed.select("seekers", "members").mapInArrow(verify, "line_id bigint").distinct()
+
+
+def _verify_tiles(seekers: pa.ListArray, members: pa.ListArray, max_edits: int) -> pa.Array:
+    """All pairs of many tiles at once. A seeker tries ever more of its members, and stops at one that it repeats."""
+    seeker_counts, member_counts = (pc.list_value_length(side).to_numpy() for side in (seekers, members))
+    records = pa.concat_arrays([seekers.flatten(), members.flatten()])
+    lines, first = Strings(records.field("line")), records.field("first")
+    places = [first.field("number"), *reversed(first.field("doc_key").flatten())]
+    # The sort is stable and seekers come first, so no line counts as earlier than itself.
+    ranks = np.argsort(np.lexsort([column.to_numpy() for column in places]))
+    tile_of, parities = expand(seeker_counts)[0], lines.parities()
+    first_member, repeats = len(tile_of) + bounds_of(member_counts)[tile_of], np.zeros(len(tile_of), bool)
+
+    for part in bounded_slices(member_counts[tile_of], 1 << 19):
+        seeker, place = expand(member_counts[tile_of[part]])
+        seeker += part.start
+        member = first_member[seeker] + place
+        may = (ranks[member] < ranks[seeker]) & (np.bitwise_count(parities[seeker] ^ parities[member]) <= 2 * max_edits)
+        seeker, member, at_once = seeker[may], member[may], 1
+        while len(seeker):
+            now = np.arange(len(seeker)) - np.searchsorted(seeker, seeker) < at_once
+            repeats[seeker[now][lines.within_edits(seeker[now], member[now], max_edits)]] = True
+            later = ~now & ~repeats[seeker]
+            seeker, member, at_once = seeker[later], member[later], 12 * at_once
+    return records.field("line_id")[: len(repeats)].filter(repeats)

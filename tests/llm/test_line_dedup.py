@@ -1,12 +1,16 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from shortfall.llm import tiles
-from shortfall.llm.line_dedup import remove_repeated_lines, within_edits
+from shortfall.llm import line_dedup, tiles
+from shortfall.llm.edit_distance import Strings
+from shortfall.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import bag, documents, edited
 
 
@@ -19,23 +23,7 @@ def levenshtein(first: str, second: str) -> int:
     return row[-1]
 
 
-@settings(max_examples=1500)
-@given(st.text("ab📦", max_size=9), st.text("ab📦", max_size=9), st.integers(0, 4))
-def test_banded_distance_equals_the_full_table(first, second, limit):
-    assert within_edits(first, second, limit) == (levenshtein(first, second) <= limit)
-
-
-@pytest.mark.parametrize("max_edits, tile_side", [(2, 128), (3, 4)])
-def test_removed_lines_equal_brute_force(spread_spark, monkeypatch, max_edits, tile_side):
-    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
-    chance, letters, min_chars = random.Random(max_edits), "abcé📦 ", 8
-    bases = [chance.choices(letters, k=length) for length in (0, 3, 8, 9, 10, 14, 15, 22, 23)]
-
-    def line() -> str:
-        return "".join(edited(chance, chance.choice(bases), chance.randint(0, 5), letters))
-
-    records = [(doc_id, [line() for _ in range(chance.randint(1, 8))]) for doc_id in chance.sample(range(500), 70)]
-
+def brute_force(records: list[tuple[int, list[str]]], max_edits: int, min_chars: int) -> Counter:
     def repeats(line: str, earlier: str) -> bool:
         allowed = max_edits if min(len(line), len(earlier)) >= min_chars else 0
         return abs(len(line) - len(earlier)) <= allowed and levenshtein(line, earlier) <= allowed
@@ -49,5 +37,56 @@ def test_removed_lines_equal_brute_force(spread_spark, monkeypatch, max_edits, t
                 seen.add(own)
         text = "\n".join(own for number, own in enumerate(lines) if number not in gone)
         expected[doc_id, len(lines), len(gone), tuple(gone), text] += 1
+    return expected
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("ab📦", max_size=9), min_size=1, max_size=14), st.integers(0, 4))
+def test_banded_distance_equals_the_full_table(strings, limit):
+    first, second = np.indices((len(strings),) * 2).reshape(2, -1)
+    expected = [levenshtein(one, other) <= limit for one in strings for other in strings]
+    assert Strings(pa.array(strings)).within_edits(first, second, limit).tolist() == expected
+
+
+@pytest.mark.parametrize("max_edits, tile_side", [(2, 128), (3, 4)])
+def test_removed_lines_equal_brute_force(spread_spark, monkeypatch, max_edits, tile_side):
+    monkeypatch.setattr(tiles, "TILE_SIDE", tile_side)
+    chance, letters, min_chars = random.Random(max_edits), "abcé📦 ", 8
+    bases = [chance.choices(letters, k=length) for length in (0, 3, 8, 9, 10, 14, 15, 22, 23)]
+
+    def line() -> str:
+        return "".join(edited(chance, chance.choice(bases), chance.randint(0, 5), letters))
+
+    records = [(doc_id, [line() for _ in range(chance.randint(1, 8))]) for doc_id in chance.sample(range(500), 70)]
     docs = documents(spread_spark, [(doc_id, "\n".join(lines)) for doc_id, lines in records])
-    assert bag(remove_repeated_lines(docs, max_edits, min_chars)) == expected
+    assert bag(remove_repeated_lines(docs, max_edits, min_chars)) == brute_force(records, max_edits, min_chars)
+
+
+def test_templated_lines_with_typing_errors_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 20)
+    chance = random.Random(1)
+
+    def line() -> str:
+        template = chance.choice(["by é member #########", "## of our own set ###"])
+        filled = [chance.choice("012") if mark == "#" else mark for mark in template]
+        return "".join(edited(chance, filled, chance.choice([0, 0, 0, 1, 2]), "012e"))
+
+    records = [(doc_id, [line() for _ in range(5)]) for doc_id in chance.sample(range(500), 60)]
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in records])
+    assert bag(remove_repeated_lines(docs, 2, 8)) == brute_force(records, 2, 8)
+
+
+def test_a_template_costs_a_bounded_number_of_comparisons_for_each_line(spark, monkeypatch):
+    chance, compared = random.Random(2), []
+
+    def counting_tiles(*given):
+        work = tiles.tiles(*given)
+        compared.append(work.agg(F.expr("sum(size(seekers) * size(members))")).first()[0] or 0)
+        return work
+
+    monkeypatch.setattr(line_dedup, "tiles", counting_tiles)
+    lines = [f"Posted by a registered member, ref {chance.randrange(10**16):016}" for _ in range(20_000)]
+    variants = ["".join(edited(chance, line, 2, "0123456789")) for line in lines[:100]]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(lines + variants)))
+    assert sorted(row.doc_id for row in cleaned.where("n_removed > 0").collect()) == list(range(20_000, 20_100))
+    assert sum(compared) < line_dedup.CROWDED_LINES * len(lines)
