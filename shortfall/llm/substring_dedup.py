@@ -8,34 +8,27 @@ Documents are hashed into *blocks* of a few megabytes. That is the only shuffle
 3. Each block removes the words under all other occurrences.
 
 The merged sketch is split by hash into *shards* whose number grows with the corpus. It therefore stays as accurate at
-any size, and no machine ever holds all of it. A block sends each of its distinct windows once, so a passage that is
-everywhere is no hotter than the number of blocks.
+any size, and no machine ever holds all of it. `count_min` tells how the blocks' sketches get there and back.
 
 Words are separated by ASCII white space and compared unchanged. A null text has none, and a text shorter than a window
 keeps all of them. Rows with the same id and text are one document; of two texts with one id, a hash decides the order.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.arrays import bounds_of, covered, expand, run_starts
-from shortfall.llm.corpus import arrow_schema, block_count, doc_key, texts
+from shortfall.llm.corpus import arrow_schema, block_count, doc_key, task_count, texts
+from shortfall.llm.count_min import PARTS, Route, estimate_repeats
 from shortfall.llm.words import run_hashes, split_words
 
-# A shard of the sketch has this many rows of 2**24 counters and takes the windows of about 16 MB of text. About one
-# unique window in 300 is then estimated to be repeated.
-_ROW_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
+# A shard of 2**24 counters a row then takes the windows of about 16 MB of text, and estimates about one unique window
+# in 300 to be repeated.
 _BLOCKS_PER_SHARD = 4
 
-_SKETCHES = "block bigint, shard bigint, keys binary, twice binary"
-_ESTIMATES = "block bigint, shard bigint, repeated binary"
 _SUSPECTS = "high bigint, low bigint, id_rank bigint, place bigint"
 _RESULT = """
     doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start: bigint, end: bigint>>
@@ -43,128 +36,62 @@ _RESULT = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20, sketch_bits: int = 24
+    docs: DataFrame, window: int = 20, block_bytes: int = 4 << 20, sketch_bits: int = 24, fan_out: int = 256
 ) -> DataFrame:
     """Remove every word under `window` consecutive words that also begin earlier, by id and then by position.
 
     Returns for every row `doc_id`, `n_words`, `n_removed`, `text` (the kept words joined by one space) and the
-    `removed` ranges of word numbers. Neither `block_bytes` nor `sketch_bits`, the logarithm of a shard's width, changes
-    the result.
+    `removed` ranges of word numbers. The other settings do not change the result: `sketch_bits` is the logarithm of a
+    shard's width, and `fan_out` the most parts into which a sketch is split at a time.
     """
-    if window < 1 or not 1 <= sketch_bits <= 31:
-        raise ValueError("window must be at least 1, and sketch_bits from 1 to 31")
+    if window < 1 or not 1 <= sketch_bits <= 31 or fan_out < 2:
+        raise ValueError("window must be at least 1, sketch_bits from 1 to 31, and fan_out at least 2")
     count = block_count(docs, block_bytes)
-    shards = -(-count // _BLOCKS_PER_SHARD)
+    route, tasks = Route.to(-(-count // _BLOCKS_PER_SHARD), fan_out), task_count(docs, count, count * block_bytes)
     keyed = texts(docs, doc_key().alias("doc_key"), F.pmod(F.xxhash64(doc_key()), F.lit(count)).alias("block"))
-    dealt = keyed.select("block", "doc_id", "doc_key.*", "text").repartition("block")
-    sketch_schema, suspect_schema, result_schema = map(arrow_schema, (_SKETCHES, _SUSPECTS, _RESULT))
+    dealt = keyed.select("block", "doc_id", "doc_key.*", "text").repartition(tasks, "block")
+    part_schema, suspect_schema, result_schema = map(arrow_schema, (PARTS, _SUSPECTS, _RESULT))
 
     def sketch(rows: pa.Table) -> pa.Table:
-        return pa.table(_Block(rows, window, shards).sketch(), schema=sketch_schema)
+        return pa.table(_Block(rows, window, route).sketch(), schema=part_schema)
 
     def list_suspects(rows: pa.Table, estimates: pa.Table) -> pa.Table:
-        return pa.table(_Block(rows, window, shards).first_suspects(estimates), schema=suspect_schema)
+        return pa.table(_Block(rows, window, route).first_suspects(estimates), schema=suspect_schema)
 
     def remove(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
-        block = _Block(rows, window, shards)
-        estimates, firsts = verdicts.filter(verdicts["shard"].is_valid()), verdicts["place"].drop_null().to_numpy()
+        block = _Block(rows, window, route)
+        estimates, firsts = verdicts.filter(verdicts["sender"].is_valid()), verdicts["place"].drop_null().to_numpy()
         return pa.table(block.without_repeats(estimates, firsts), schema=result_schema).take(block.document_of_row)
 
     def with_texts(rows: DataFrame):
-        return dealt.groupBy("block").cogroup(rows.groupBy("block"))
+        return dealt.groupBy("block").cogroup(rows.repartition(tasks, "node").groupBy("node"))
 
-    estimates = _estimate(dealt.groupBy("block").applyInArrow(sketch, _SKETCHES), sketch_bits)
+    estimates = estimate_repeats(dealt.groupBy("block").applyInArrow(sketch, PARTS), route, sketch_bits, tasks)
     suspects = with_texts(estimates).applyInArrow(list_suspects, _SUSPECTS)
     firsts = suspects.groupBy("high", "low").agg(F.min(F.struct("id_rank", "place")).place.alias("place"))
-    verdicts = estimates.unionByName(firsts.selectExpr("place >> 32 AS block", "place"), allowMissingColumns=True)
+    verdicts = estimates.unionByName(firsts.selectExpr("place >> 32 AS node", "place"), allowMissingColumns=True)
     return with_texts(verdicts).applyInArrow(remove, _RESULT)
 
 
-class CountMin:
-    """A count-min sketch of 32-bit keys whose counters stop at 2, which is all that is asked of them."""
-
-    def __init__(self, bits: int):
-        self._shift = np.uint32(32 - bits)
-        self._counters = np.zeros((len(_ROW_MULTIPLIERS), 1 << bits), np.uint8)
-
-    def merge(self, keys: np.ndarray, twice: np.ndarray) -> None:
-        """Add a sparse sketch: its distinct keys, and for each whether it was counted more than once."""
-        for counters, cells in zip(self._counters, (keys * _ROW_MULTIPLIERS) >> self._shift):
-            full = twice | (counters[cells] > 0)
-            counters[cells] = 1
-            counters[cells[full]] = 2
-
-    def estimate(self, keys: np.ndarray) -> np.ndarray:
-        return np.take_along_axis(self._counters, (keys * _ROW_MULTIPLIERS) >> self._shift, axis=1).min(axis=0)
-
-
-def _estimate(sketches: DataFrame, sketch_bits: int) -> DataFrame:
-    """For each block and shard, a bit for every key: may its window be repeated?
-
-    A shard's rows stream by twice, first to be merged and then to be answered, so only the counters are in memory.
-    """
-    schema = arrow_schema(_ESTIMATES)
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, own in groupby(rows, lambda row: row["shard"]):
-            merged, answers = CountMin(sketch_bits), []
-            for row in own:
-                keys = _unpack_keys(row["keys"])
-                if not row["asks"]:
-                    merged.merge(keys, _unpack(row["twice"], len(keys)))
-                    continue
-                repeated = np.packbits(merged.estimate(keys) > 1).tobytes()
-                answers.append({"block": row["block"], "shard": row["shard"], "repeated": repeated})
-                if len(answers) == 10_000:
-                    yield pa.RecordBatch.from_pylist(answers, schema)
-                    answers = []
-            yield pa.RecordBatch.from_pylist(answers, schema)
-
-    twice_over = sketches.repartition("shard").withColumn("asks", F.explode(F.lit([False, True])))
-    return twice_over.sortWithinPartitions("shard", "asks").mapInArrow(estimate, _ESTIMATES).repartition("block")
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as their differences, with bytes of equal weight side by side, which compresses by a third."""
-    gaps = np.diff(keys & 0xFFFFFFFF, prepend=0).astype("<u4")
-    return b"".join(zstandard.compress(plane.tobytes(), 1) for plane in gaps.view(np.uint8).reshape(-1, 4).T)
-
-
-def _unpack_keys(packed: bytes) -> np.ndarray:
-    planes = zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True).read()
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").cumsum(dtype=np.uint32)
-
-
-def _unpack(bits: bytes, count: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).view(bool)
-
-
 class _Block:
     """The distinct documents of a block, in the same order however its rows arrived, and their windows."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: int):
+    def __init__(self, rows: pa.Table, window: int, route: Route):
         rows = rows.sort_by([("id_rank", "ascending"), ("text_hash", "ascending")])
         is_new = run_starts(rows["id_rank"].to_numpy(), rows["text_hash"].to_numpy())
         self.document_of_row = np.cumsum(is_new) - 1
         self._docs, self._number, self._window = rows.filter(is_new), rows["block"][0].as_py(), window
-        self._words = split_words(self._docs["text"])
+        self._words, self._route = split_words(self._docs["text"]), route
         self._doc, start = expand(np.maximum(self._words.counts - window + 1, 0))
         self._starts = self._words.bounds[self._doc] + start
         self._hashes = self._window_hashes(seed=0)
         # The upper half of a hash picks the shard and is replaced by it. The lower half is the key in that shard.
-        self._keys = ((self._hashes >> 32) % shards) << 32 | self._hashes & 0xFFFFFFFF
+        self._keys = ((self._hashes >> 32) % route.shards) << 32 | self._hashes & 0xFFFFFFFF
 
     def sketch(self) -> list:
-        """The block's sketch in sparse form, one row for each shard."""
+        """The block's sketch in sparse form, split for the first hop."""
         keys, counts = np.unique(self._keys, return_counts=True)
-        firsts = np.flatnonzero(run_starts(keys >> 32))
-        return [
-            np.full(len(firsts), self._number),
-            keys[firsts] >> 32,
-            [_pack_keys(part) for part in np.split(keys, firsts)[1:]],
-            [np.packbits(part > 1).tobytes() for part in np.split(counts, firsts)[1:]],
-        ]
+        return self._route.split(self._number, keys, counts > 1)
 
     def first_suspects(self, estimates: pa.Table) -> list:
         """The block's first occurrence of each window that may be repeated."""
@@ -202,6 +129,4 @@ class _Block:
     def _suspects(self, estimates: pa.Table) -> np.ndarray:
         """The numbers of the windows whose estimated count is above one."""
         keys, key_of_window = np.unique(self._keys, return_inverse=True)
-        _, keys_per_shard = np.unique(keys >> 32, return_counts=True)
-        answers = map(_unpack, estimates.sort_by("shard")["repeated"].to_pylist(), keys_per_shard)
-        return np.flatnonzero(np.concatenate([np.empty(0, bool), *answers])[key_of_window])
+        return np.flatnonzero(self._route.gather(keys, estimates)[key_of_window])

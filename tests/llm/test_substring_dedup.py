@@ -4,12 +4,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shortfall.llm.substring_dedup import CountMin, remove_repeated_passages
+from shortfall.llm.count_min import CountMin, Route
+from shortfall.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import documents, prose, spaced_words
 
 
-@pytest.mark.parametrize("window, block_bytes, sketch_bits", [(20, 4 << 20, 24), (20, 1500, 12), (3, 400, 2)])
-def test_removed_words_equal_brute_force_however_full_the_sketch_is(spark, window, block_bytes, sketch_bits):
+@pytest.mark.parametrize(
+    "window, block_bytes, sketch_bits, fan_out", [(20, 4 << 20, 24, 256), (20, 1500, 12, 256), (3, 400, 2, 256), (20, 400, 16, 3)]
+)
+def test_removed_words_equal_brute_force_with_any_sketch_and_route(spark, window, block_bytes, sketch_bits, fan_out):
     chance = random.Random(window)
     passages = [prose(chance, length, "aé📦A") for length in (2, 19, 20, 21, 55)] + [["la"] * 45]
 
@@ -28,7 +31,7 @@ def test_removed_words_equal_brute_force_however_full_the_sketch_is(spark, windo
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
         expected[doc_id] = (len(words), len(gone), kept, sorted(gone))
 
-    result = remove_repeated_passages(documents(spark, records), window, block_bytes, sketch_bits).collect()
+    result = remove_repeated_passages(documents(spark, records), window, block_bytes, sketch_bits, fan_out).collect()
     assert len(result) == len(records)
     assert {row.doc_id: (*row[1:4], [n for span in row.removed for n in range(*span)]) for row in result} == expected
 
@@ -43,3 +46,17 @@ def test_merged_sketches_never_underestimate_and_rarely_overestimate(bits, most_
         counts.update(dict(zip(keys.tolist(), own)))
     error = sketch.estimate(np.array(list(counts), np.uint32)) - np.minimum(list(counts.values()), 2)
     assert error.min() >= 0 and error.mean() <= most_false
+
+
+def test_four_times_the_blocks_exchange_about_four_times_the_rows():
+    def rows_exchanged(blocks: int) -> int:
+        route, senders, rows = Route.to(blocks // 4, fan_out=4), range(blocks), 0
+        while route.hops:
+            keys = np.arange(route.shards) << 32
+            received = Counter(node for sender in senders for node in route.split(sender, keys, keys < 0)[0].tolist())
+            assert max(received.values()) <= 4 * route.fan
+            route, senders, rows = route.onward(), received, rows + received.total()
+        return rows
+
+    assert 4 <= rows_exchanged(1024) / rows_exchanged(256) < 5.5
+    assert Route.to(100 * 10**12 // (16 << 20), 256).hops == 3
