@@ -18,29 +18,36 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.arrays import bounded_slices, bounds_of, expand
-from shortfall.llm.corpus import arrow_schema, block_count, doc_key, map_texts, share, text_or_empty, texts, without
+from shortfall.llm.corpus import arrow_schema, block_count, doc_key, map_texts, settle, text_or_empty, texts, without
 from shortfall.llm.words import NOT_ALPHANUMERIC, split_words
 from shortfall.sources.storage import checkpoint
 
-# Benchmark text that is broadcast at once. A larger benchmark is searched in blocks.
+# The benchmark is prepared by the executors in blocks of this much text.
 QUERY_BLOCK_BYTES = 2 << 20
+# This many blocks, in about twice the bytes of their text, are broadcast for one scan of the index.
+BLOCKS_PER_SCAN = 32
 
 _DOCUMENT = "struct<doc_id: bigint, doc_key: struct<id_rank: bigint, text_hash: bigint>, n_words: bigint>"
 _SEGMENT = f"documents array<{_DOCUMENT}>, terms binary, counts binary, positions binary"
 _MATCH = f"document {_DOCUMENT}, item string, item_start bigint, start bigint, end bigint, exact boolean"
+_BLOCK = "block bigint, vocabulary binary, terms binary, starts binary, item_starts binary, items array<string>"
 _STARTS_AT_ONCE = 1 << 20
 _NO_TERM = -1
 
 
 class _Phrases(NamedTuple):
+    """A block of the benchmark. A phrase is the `window` terms from one of the `starts` on."""
+
     vocabulary: pa.Array
-    terms: np.ndarray  # phrases x words, as places in the vocabulary; a short phrase is filled up with _NO_TERM
-    items: pa.Array
+    terms: np.ndarray  # the items end to end, as places in the vocabulary; a short item is filled up with _NO_TERM
+    starts: np.ndarray
     item_starts: np.ndarray
+    items: pa.Array
 
 
 def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -65,10 +72,18 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int
         raise ValueError("window must be at least 1 and slop at least 0")
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = items.select(name.alias("item"), text_or_empty().alias("text")).distinct()
-    blocks = block_count(items, QUERY_BLOCK_BYTES)
-    block_of = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    phrases = (_phrases(items.where(block_of == block).toArrow(), window) for block in range(blocks))
-    matches = reduce(DataFrame.union, (_search(index, block, slop) for block in phrases))
+    count, schema = block_count(items, QUERY_BLOCK_BYTES), arrow_schema(_BLOCK)
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(count))).groupBy("block")
+    blocks = settle(dealt.applyInArrow(lambda block: pa.table(_phrases(block, window), schema=schema), _BLOCK))
+    found = []
+    for first in range(0, count, BLOCKS_PER_SCAN):
+        some = blocks.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)).drop("block")
+        shared = index.sparkSession.sparkContext.broadcast(some.toArrow())
+        found.append(_search(index, shared, window, slop))
+        if first + BLOCKS_PER_SCAN < count:
+            found[-1] = settle(found[-1])
+            shared.destroy()
+    matches = reduce(DataFrame.union, found)
     return matches.select("document.doc_id", "document.doc_key", *matches.columns[1:])
 
 
@@ -101,46 +116,64 @@ def _segment(batch: pa.RecordBatch) -> list:
     columns = {"doc_id": batch["doc_id"], "doc_key": batch["doc_key"], "n_words": words.counts}
     return [
         pa.ListArray.from_arrays([0, len(batch)], pa.record_batch(columns).to_struct_array()),
-        pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), b" "),
+        _listed(coded.dictionary),
         [np.bincount(codes).astype("<u4").tobytes()],
         [positions.tobytes()],
     ]
 
 
-def _phrases(items: pa.Table, window: int) -> _Phrases:
+def _phrases(items: pa.Table, window: int) -> list:
+    """One row for a block of items. A phrase that an item repeats is listed at its first place only."""
     words = split_words(items["text"], NOT_ALPHANUMERIC, lower=True)
     coded = words.spellings().dictionary_encode()
-    item, start = expand(np.maximum(words.counts - window + 1, words.counts > 0))
-    places = (words.bounds[item] + start)[:, None] + np.arange(window)
-    terms = coded.indices.to_numpy().take(places, mode="clip")
-    terms[places >= words.bounds[item + 1, None]] = _NO_TERM
-    _, distinct = np.unique(np.column_stack([item, terms]), axis=0, return_index=True)
-    names = items["item"].combine_chunks().take(item[distinct])
-    return _Phrases(coded.dictionary, terms[distinct], names, start[distinct])
+    lengths = np.where(words.counts > 0, np.maximum(words.counts, window), 0)
+    item_starts, terms = bounds_of(lengths), np.full(lengths.sum(), _NO_TERM, np.int32)
+    item, place = expand(words.counts)
+    terms[item_starts[item] + place] = coded.indices.to_numpy()
+    item, place = expand(np.maximum(lengths - window + 1, 0))
+    starts = item_starts[item] + place
+    spelt = np.column_stack([item.astype(np.int32), *(terms[starts + offset] for offset in range(window))])
+    _, distinct = np.unique(spelt.view(f"V{4 * (window + 1)}"), return_index=True)
+    return [
+        items["block"][:1],
+        _listed(coded.dictionary),
+        *([numbers.astype("<i4").tobytes()] for numbers in (terms, starts[np.sort(distinct)], item_starts)),
+        pa.ListArray.from_arrays([0, len(items)], items["item"].combine_chunks()),
+    ]
 
 
-def _search(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
-    shared, schema = share(index, phrases), arrow_schema(_MATCH)
+def _listed(terms: pa.Array) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms), b" ")
+
+
+def _search(index: DataFrame, blocks: Broadcast, window: int, slop: int) -> DataFrame:
+    """Read each segment once, and match it against all the blocks."""
+    schema = arrow_schema(_MATCH)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = shared()
-        lengths = (phrases.terms != _NO_TERM).sum(axis=1)
-        for batch in batches:
-            for documents, *postings in zip(*batch.columns):
-                ends = np.cumsum(documents.values.field("n_words").to_numpy())
-                for phrase, start, end in _occurrences(*postings, phrases, slop):
+        benchmark = [
+            _Phrases(pc.split_pattern(vocabulary, b" ").values, *map(_numbers, numbers), items.values)
+            for vocabulary, *numbers, items in zip(*blocks.value.columns)
+        ]
+        for documents, *postings in (row for batch in batches for row in zip(*batch.columns)):
+            ends = np.cumsum(documents.values.field("n_words").to_numpy())
+            for phrases in benchmark:
+                for place, start, end, is_exact in _occurrences(*postings, phrases, window, slop):
                     doc = np.searchsorted(ends, start, "right")
-                    origin = np.append(0, ends)[doc]
-                    item = [phrases.items.take(phrase), phrases.item_starts[phrase]]
-                    span = [start - origin, end - origin, end - start == lengths[phrase]]
-                    matches = pa.record_batch([documents.values.take(doc), *item, *span], schema=schema)
-                    yield matches.filter(end <= ends[doc])
+                    item, origin = np.searchsorted(phrases.item_starts, place, "right") - 1, np.append(0, ends)[doc]
+                    in_item = [phrases.items.take(item), place - phrases.item_starts[item]]
+                    columns = [documents.values.take(doc), *in_item, start - origin, end - origin, is_exact]
+                    yield pa.record_batch(columns, schema=schema).filter(end <= ends[doc])
 
     return index.select("documents", "terms", "counts", "positions").mapInArrow(search, _MATCH)
 
 
-def _occurrences(terms: pa.Scalar, counts: pa.Scalar, positions: pa.Scalar, phrases: _Phrases, slop: int):
-    """Arrays of phrase, start and end for the matches in one segment."""
+def _numbers(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), "<i4")
+
+
+def _occurrences(terms: pa.Scalar, counts: pa.Scalar, positions: pa.Scalar, phrases: _Phrases, window: int, slop: int):
+    """For the matches in one segment: arrays of the phrase's place in the block, start, end, and whether it is exact."""
     counts = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
     positions, list_starts = np.frombuffer(positions.as_buffer(), "<u4"), bounds_of(counts)
     postings = np.append(np.repeat(np.arange(len(counts)) << 32, counts) + positions, 1 << 62)
@@ -153,10 +186,10 @@ def _occurrences(terms: pa.Scalar, counts: pa.Scalar, positions: pa.Scalar, phra
     asked = pc.index_in(dictionary, phrases.vocabulary).fill_null(_NO_TERM).to_numpy()
     own_term = np.full(len(phrases.vocabulary), _NO_TERM)
     own_term[asked[asked != _NO_TERM]] = np.flatnonzero(asked != _NO_TERM)
-    possible = np.arange(len(phrases.terms))
-    for column in phrases.terms.T:
-        possible = possible[(column[possible] == _NO_TERM) | (own_term[column[possible]] != _NO_TERM)]
-    wanted, is_filler = own_term[phrases.terms[possible]], phrases.terms[possible] == _NO_TERM
+    absent_so_far = bounds_of((phrases.terms != _NO_TERM) & (own_term[phrases.terms] == _NO_TERM))
+    possible = phrases.starts[absent_so_far[phrases.starts + window] == absent_so_far[phrases.starts]]
+    spelt = phrases.terms[possible[:, None] + np.arange(window)]
+    wanted, is_filler = own_term[spelt], spelt == _NO_TERM
     rarest_first = np.argsort(np.where(is_filler, len(positions) + 1, counts[wanted]), axis=1)
     anchors = wanted[np.arange(len(possible)), rarest_first[:, 0]]
 
@@ -178,4 +211,4 @@ def _occurrences(terms: pa.Scalar, counts: pa.Scalar, positions: pa.Scalar, phra
             end = np.where(is_filler[phrase, offset], end, next_position(wanted[phrase, offset], end) + 1)
             stays = end <= start + offset + 1 + (slop if offset else 0)
             phrase, start, end = phrase[stays], start[stays], end[stays]
-        yield possible[phrase], start, end
+        yield possible[phrase], start, end, end - start == window - is_filler[phrase].sum(axis=1)

@@ -57,7 +57,15 @@ def test_phrase_and_proximity_matches_equal_a_scan(index, items, slop):
     assert bag(find_phrases(index, items, WINDOW, slop).drop("doc_key")) == Counter(occurrences(slop))
 
 
-def test_hit_words_and_items_also_with_a_benchmark_in_blocks(index, items, monkeypatch):
+def test_many_blocks_of_a_benchmark_share_one_scan_of_the_index(index, items, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "QUERY_BLOCK_BYTES", 40)
+    matches = find_phrases(index, items, WINDOW)
+    matches.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1 and bag(matches.drop("doc_key")) == Counter(occurrences(0))
+
+
+def test_hit_words_and_items_also_with_a_benchmark_too_large_for_one_scan(index, items, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCAN", 2)
     monkeypatch.setattr(decontamination, "QUERY_BLOCK_BYTES", 200)
     matches, expected = occurrences(0), Counter()
     for doc_id, text in DOCS:
