@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.arrays import bounds_of
-from shortfall.llm.corpus import doc_key, text_or_empty
+from shortfall.llm.corpus import TASK_BYTES, doc_key, text_or_empty
 from shortfall.operators.skew import even_partitions
 from shortfall.operators.slices import with_running_totals
 from shortfall.session import side_by_side
@@ -119,15 +119,17 @@ def _curve_index(dimensions: Sequence[str], cut_points: list[np.ndarray], bits:
     return curve_index(*dimensions)
 
 
-def _cut_runs(keyed: DataFrame, shards: int, slices: int) -> DataFrame:
+def _cut_runs(keyed: DataFrame, shards: int, least_slices: int) -> DataFrame:
     """Add `shard` and `slot` in the order of `key`.
 
     Keys are split into slices at estimated quantiles. What each slice holds is then counted exactly, so the estimate
     decides how even the tasks are but has no effect on the result.
     """
     spark = keyed.sparkSession
-    narrow = checkpoint(keyed.select("key", "doc_key", "weight"))
-    quantiles = F.percentile_approx("key", [number / slices for number in range(slices)], max(10_000, 10 * slices))
+    narrow = checkpoint(keyed.select("key", "doc_key", "weight", "size"))
+    slices = max(least_slices, (narrow.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES + 1)
+    shares = ", ".join(f"{number / slices}D" for number in range(slices))
+    quantiles = F.expr(f"percentile_approx(key, array({shares}), {max(10_000, 10 * slices)})")
     borders = np.array((narrow.agg(quantiles).first()[0] or [])[1:], np.int64)
 
     @F.arrow_udf("int")

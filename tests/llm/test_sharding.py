@@ -1,3 +1,4 @@
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import product
 
@@ -6,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shortfall.llm import sharding
 from shortfall.llm.sharding import assign_shards, hilbert_index, write_shards
 
 
@@ -45,6 +47,22 @@ def test_shards_are_even_gapless_runs_of_the_curve_made_by_even_tasks(docs, bala
     assert abs(totals - totals.mean()).max() < weights.max()
 
 
+def test_places_equal_a_plain_sort_and_tasks_grow_with_the_text(docs, monkeypatch):
+    monkeypatch.setattr(sharding, "TASK_BYTES", 50_000)
+    placed = sorted(assign_shards(docs, 7, bits=4).withColumn("task", F.spark_partition_id()).collect())
+
+    def cells(name: str) -> list[int]:
+        values = sorted(row.row[name] for row in placed if row.row[name] is not None)
+        least = sorted({bisect_left(values, value) * 15 // len(values): value for value in reversed(values)}.values())
+        ranks = (0 if row.row[name] is None else bisect_right(least, row.row[name]) for row in placed)
+        return [rank * 16 // (len(least) + 1) for rank in ranks]
+
+    on_curve = hilbert_index(np.array([cells(name) for name in ("lang", "source", "n_chars")]), 4).tolist()
+    assert [row.curve_index for row in placed] == on_curve == sorted(on_curve)
+    assert [row.shard for row in placed] == [place * 7 // len(placed) for place in range(len(placed))]
+    assert len({row.task for row in placed}) == sum(row.size for row in placed) // 50_000 + 1 > 8
+
+
 def test_places_do_not_depend_on_partitioning(spread_spark, docs):
     before = sorted(assign_shards(docs).select("row.doc_id", "shard", "slot").collect())
     spread_spark.conf.set("spark.sql.shuffle.partitions", "3")
