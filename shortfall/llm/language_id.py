@@ -46,6 +46,7 @@ class LanguageModel(NamedTuple):
 def train_language_model(labelled: DataFrame, calibration_docs: int = 20_000) -> LanguageModel:
     """Learn from `text` and `lang`; rows without a language or without a letter teach nothing.
 
+    A repeated row counts each time.
     `calibration_docs` bounds the sample, shared equally by the languages, on which the bits are scaled and weighted.
     """
     rows = texts(labelled, "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -71,6 +72,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous if its score leads the runner-up's by less than `min_lead`, or if more bits are wrong than the
     code can correct. A text that is null or has no letter, and any text if nothing was learned, is `und` with score 0.
+    Of equally near codewords, the language that sorts first wins.
     """
     shared = share(docs, model)
     distance = least_distance(model.codewords)

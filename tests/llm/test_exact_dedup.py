@@ -1,10 +1,12 @@
-from collections import Counter
+import hashlib
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shortfall.llm import exact_dedup
-from tests.llm.support import bag, documents
+from tests.llm.support import bag, documents, spaced_words
 
 RECORDS = [(5, "a b"), (3, "ab"), (9, "a\t\vb"), (7, " a\rb"), (1, "a b"), (2, "AB"), (4, None), (6, "")]
 VERDICTS = [(5, 7, 4), (3, 7, 4), (9, 7, 4), (7, 7, 4), (1, 1, 1), (2, 2, 1), (4, 4, 2), (6, 4, 2)]
@@ -20,6 +22,18 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark, monkeypatch, all
     assert bag(exact_dedup.drop_exact_duplicates(docs)) == Counter(row for row in RECORDS if row[0] in (7, 1, 2, 4))
 
 
+def test_groups_of_random_texts_equal_a_dictionary(spark):
+    chance, groups = random.Random(1), defaultdict(list)
+    records = [(n, "".join(chance.choices("a📦\xa0 \t\n", k=chance.randint(0, 7)))) for n in chance.sample(range(999), 400)]
+    for doc_id, text in records:
+        groups["".join(spaced_words(text))].append((-len(text), doc_id))
+    assert bag(exact_dedup.exact_duplicates(documents(spark, records))) == Counter(
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], hashlib.sha256(text.encode()).hexdigest())
+        for text, group in groups.items()
+        for _, doc_id in group
+    )
+
+
 def test_a_hot_group_is_judged_in_parts_without_python(spread_spark, monkeypatch, capsys):
     monkeypatch.setattr(exact_dedup, "PART_ROWS", 50)
     docs = spread_spark.range(6000, numPartitions=6).selectExpr(

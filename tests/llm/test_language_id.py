@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -43,3 +45,26 @@ def test_decoding_corrects_wrong_bits(languages):
         assert decode(outputs, model, distance, 0.5)[0] == language
     between_two = 5.0 * (code[0] + code[1])
     assert decode(between_two, model, distance, 0.5)[-1]
+
+
+def test_predictions_equal_a_plain_computation_and_ties_go_to_the_first_language(spark):
+    chance, code = np.random.default_rng(2), codewords(4)
+    weights, reliability = chance.normal(size=(2**17, 7)).astype(np.float32), chance.dirichlet(np.ones(7), 4)
+    model = LanguageModel(list("abcd"), code, weights, chance.normal([20, 0], 1, (7, 2)), reliability)
+
+    def plain(text: str) -> tuple:
+        letters = (" " + " ".join(re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())) + "   ").encode()
+        ngrams = [letters[start : start + length] for start in range(len(letters) - 3) for length in (2, 3, 4)]
+        cells = [int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 15 for ngram in ngrams]
+        outputs = [a * sum(weights[cells, bit].tolist()) / (len(cells) + 60) + b for bit, (a, b) in enumerate(model.scaling)]
+        losses = [
+            sum(weight * math.log1p(math.exp(-bit * output)) for weight, bit, output in zip(*own, outputs))
+            for own in zip(reliability, code)
+        ]
+        odds = [math.exp(-loss * 7 / 4) for loss in losses]
+        return "abcd"[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+    texts = [text(seed % 8, seed, 1 + seed**2).title() + ", 12!" for seed in range(60)]
+    found = sorted(language_id.identify_languages(documents(spark, enumerate(texts)), model).collect())
+    assert [row[1:3] for row in found] == list(map(plain, texts))
+    assert decode(np.zeros(7), model._replace(reliability=np.full((4, 7), 1 / 7)), 4, 0.5)[0] == "a"

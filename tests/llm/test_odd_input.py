@@ -1,5 +1,6 @@
 """Every operator and stage on nulls, empty and very long texts, repeated rows, clashing columns and empty tables."""
 
+import hashlib
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,8 @@ import pytest
 
 import corpus_pipeline
 from shortfall.llm import jobs
+from shortfall.llm.secret_scan import ENCODINGS
+from shortfall.session import side_by_side
 from tests.llm.support import prose
 
 LONG = " ".join(prose(random.Random(1), 330_000))
@@ -32,7 +35,7 @@ RECORDS = [
 # Names that operators give to columns of their own.
 CLASHING = """
     row doc_key hash content rank count shard slot size key weight slice group block score toxic verdict held_out lines
-    language draw start length ids left component_id n_words with.dot
+    language draw start length ids left component_id n_words with.dot number support steps a_ids decoded node task tile
 """.split()
 JOBS = [
     jobs.near_copy_groups,
@@ -45,6 +48,8 @@ JOBS = [
     jobs.repeated_passages,
     jobs.toxicity_scores,
     jobs.packed_pieces,
+    jobs.token_round_trip,
+    jobs.aligned_tokens,
 ]
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -149,3 +154,37 @@ def test_packing_gives_every_token_a_place_of_its_own(results):
     assert of_id(pieces, 1, "length") == [(1,)]
     assert {sum(length for length, in of_id(pieces, 4, "length"))} == {n for n, in of_id(pieces, 4, "doc_tokens")}
     assert len(set(of_id(pieces, 5, "sequence_id", "offset"))) == 2
+
+
+def test_tokens_decode_to_each_text_and_cover_it(results):
+    decoded = Counter((row["doc_id"], row["decoded_sha256"]) for row in results(jobs.token_round_trip).to_pylist())
+    assert decoded == Counter((doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in RECORDS)
+    aligned = results(jobs.aligned_tokens)
+    null, empty, long, twice = (of_id(aligned, doc_id, *aligned.column_names[1:]) for doc_id in (1, 2, 4, 5))
+    assert null == empty == [(0, 0, 0, 0, 0, 0, "")] and twice[0] == twice[1]
+    [(n_a, n_b, n_groups, n_links, *_)] = long
+    assert n_links == n_a + n_b - n_groups and n_groups >= 330_000
+
+
+def test_models_that_have_learnt_something_meet_the_same_rows(spark, tmp_path):
+    # An insult, a second language and a key, all made up for the test.
+    chance = random.Random(7)
+    key = "".join(chance.choices(ENCODINGS["base62"], k=40))
+    more = [(7, f"{LONG} grrwump {key}", "xx", 1), *[(8, f"{ONE} grrwump", "xx", 1)] * 2]
+    for number in range(100, 500):
+        lang, letters = ("yy", "жзфцч") if number % 2 else ("xx", "abdeilmnorstu")
+        more.append((number, " ".join(prose(chance, 30, letters) + ["grrwump"] * (number % 5 == 0)), lang, int(number % 5 == 0)))
+    added = pa.table(list(zip(*more)), ["doc_id", "text", "lang", "toxic"])
+    for name, columns in (("documents", ["doc_id", "text", "lang"]), ("labels", ["doc_id", "toxic"])):
+        both = pa.concat_tables([tables()[name], added.select(columns)], promote_options="default")
+        pq.write_table(both, tmp_path / f"{name}.parquet")
+
+    def remove_toxic(spark, source):
+        return corpus_pipeline.remove_toxic(spark, jobs.read_documents(spark, source), source)
+
+    steps = [jobs.document_languages, jobs.toxicity_scores, jobs.secret_spans, remove_toxic]
+    languages, scores, secrets, kept = side_by_side(spark, lambda step: step(spark, tmp_path).toArrow(), steps)
+    assert [of_id(languages, n, "lang_pred") for n in (1, 4, 5, 101)] == [[("und",)], [("xx",)], [("xx",)] * 2, [("yy",)]]
+    assert [of_id(scores, n, "predicted") for n in (1, 2, 4, 7, 8)] == [[(0,)]] * 3 + [[(1,)], [(1,)] * 2]
+    assert of_id(secrets, 7, "spans") == [(f"random:{len(LONG) + 9}:{len(LONG) + 49}",)]
+    assert Counter(kept["doc_id"].to_pylist()) == Counter([n for n, _ in RECORDS] + [n for n, *_, toxic in more if not toxic])

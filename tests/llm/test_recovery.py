@@ -5,20 +5,37 @@ from functools import partial
 
 import pytest
 
+from shortfall.llm.jaccard_join import near_duplicate_groups
+from shortfall.llm.line_dedup import remove_repeated_lines
 from shortfall.llm.packing import pack_documents
 from shortfall.llm.sharding import assign_shards
 from shortfall.llm.substring_dedup import remove_repeated_passages
+from shortfall.llm.token_alignment import align_tokens, pair_counts
+from shortfall.llm.toxicity import score_toxicity, train_toxicity_model
+from shortfall.operators import skew
 from tests.llm.support import documents, prose
 
+
+def toxicity_scores(docs):
+    # An insult made up for the test.
+    marked = docs.selectExpr("doc_id", "doc_id % 4 = 0 AS toxic", "concat(IF(toxic, 'grrwump ', ''), text) AS text")
+    return score_toxicity(marked, train_toxicity_model(marked, marked))
+
+
 OPERATORS = {
+    "jaccard_join": near_duplicate_groups,
+    "line_dedup": remove_repeated_lines,
+    "toxicity": toxicity_scores,
+    "token_alignment": lambda docs: pair_counts(align_tokens(docs)),
     "packing": partial(pack_documents, capacity=64, group_bytes=4000),
     "sharding": partial(assign_shards, dimensions=["doc_id", "text"], bits=2),
-    "substring_dedup": partial(remove_repeated_passages, window=5, block_bytes=4000, sketch_bits=12),
+    "substring_dedup": partial(remove_repeated_passages, window=5, block_bytes=2000, sketch_bits=12, fan_out=2),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_a_result_survives_the_loss_of_all_shuffle_output_halfway(spread_spark, name):
+def test_a_result_survives_the_loss_of_all_shuffle_output_halfway(spread_spark, monkeypatch, name):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     records = [(number, " ".join(prose(random.Random(number % 40), 10 + number % 50))) for number in range(120)]
     result = OPERATORS[name](documents(spread_spark, records))
     expected, seen = result.collect(), []
