@@ -12,7 +12,7 @@ from shortfall.sources.storage import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that score as toxic. A null or empty text counts as harmless."""
+    """Learn from the labelled documents and drop those that score as toxic. A text without cues, or none, stays."""
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
 
 
