@@ -82,7 +82,9 @@ def find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == wanted, at, -1)
 
 
-def equal_runs(one: np.ndarray, other: np.ndarray, start: np.ndarray, shift: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def equal_runs(
+    one: np.ndarray, other: np.ndarray, start: np.ndarray, shift: np.ndarray, stop: np.ndarray
+) -> np.ndarray:
     """For each `start`: for how many places, up to `stop`, `one` equals `other` as read `shift` places further on.
 
     Blocks of doubling length are compared, so a run of any length takes few steps.

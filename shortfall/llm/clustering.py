@@ -69,7 +69,7 @@ def fit_centroids(
 
 
 def assign_clusters(embeddings: DataFrame, centroids: np.ndarray, grid: Grid = Grid()) -> DataFrame:
-    """For every usable vector: `vec_id`, the number of the nearest centroid as `cluster`, and the squared `distance`."""
+    """For every usable vector: `vec_id`, the nearest centroid's number as `cluster`, and the squared `distance`."""
     codebook, schema = per_worker(embeddings, Codebook, centroids), arrow_schema(_ASSIGNED)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def assign_clusters(embeddings: DataFrame, centroids: np.ndarray, grid: Grid = G
 
 
 def describe_clusters(assigned: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """For each centroid: `cluster`, `vectors`, `cluster_inertia`, the `inertia` of all, and `centroid` like '3,-1,0'."""
+    """For each centroid: `cluster`, `vectors`, `cluster_inertia`, the total `inertia`, and `centroid` like '3,-1'."""
     total = F.sum(F.col("distance").cast("decimal(38, 0)"))
     sums = assigned.groupBy("cluster").agg(F.count("*"), F.when(F.count("distance") == F.count("*"), total))
     sizes, inertias = [0] * len(centroids), [0] * len(centroids)

@@ -98,7 +98,7 @@ def share(rows: DataFrame, record: Record) -> Callable[[], Record]:
 
 
 def per_worker(rows: DataFrame, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
-    """Broadcast `arguments` of bounded size. Tasks call the result for `build(*arguments)`, made once in each worker."""
+    """Broadcast `arguments` of bounded size. Tasks call the result for `build(*arguments)`, made once per worker."""
     shared = rows.sparkSession.sparkContext.broadcast({"arguments": arguments})
 
     def built() -> Built:

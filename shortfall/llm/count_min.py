@@ -109,7 +109,8 @@ def estimate_repeats(parts: DataFrame, route: Route, bits: int, tasks: int) -> D
     def answer_from_relay(received: pa.Table, answered: pa.Table) -> pa.Table:
         asked = [keys for keys, _ in _unpacked(received)]
         keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-        return answers(received, np.split(onward.gather(keys, answered)[places], bounds_of(list(map(len, asked)))[1:-1]))
+        bounds = bounds_of([len(own) for own in asked])
+        return answers(received, np.split(onward.gather(keys, answered)[places], bounds[1:-1]))
 
     if onward.hops:
         further = estimate_repeats(parts.groupBy("node").applyInArrow(relay, PARTS), onward, bits, tasks)

@@ -152,5 +152,6 @@ def _phrase_sightings(batch: pa.RecordBatch, sieve: Sieve | None = None) -> list
 
 def _sighted(examples: DataFrame, sightings: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """For each feature, as `token`: the weight of the texts that have it (`seen`) and of those that are `toxic`."""
-    tallies = map_texts(examples.select("text", "toxic", "weight"), sightings, "token bigint, seen double, toxic double")
+    ddl = "token bigint, seen double, toxic double"
+    tallies = map_texts(examples.select("text", "toxic", "weight"), sightings, ddl)
     return tallies.groupBy("token").agg(*(F.sum(name).alias(name) for name in ("seen", "toxic")))

@@ -173,7 +173,7 @@ def _numbers(packed: pa.Scalar) -> np.ndarray:
 
 
 def _occurrences(terms: pa.Scalar, counts: pa.Scalar, positions: pa.Scalar, phrases: _Phrases, window: int, slop: int):
-    """For the matches in one segment: arrays of the phrase's place in the block, start, end, and whether it is exact."""
+    """For the matches in a segment: arrays of the phrase's place in the block, start, end, and exactness."""
     counts = np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
     positions, list_starts = np.frombuffer(positions.as_buffer(), "<u4"), bounds_of(counts)
     postings = np.append(np.repeat(np.arange(len(counts)) << 32, counts) + positions, 1 << 62)

@@ -69,7 +69,8 @@ class Strings:
         rises, falls = (np.full(len(pairs), vector) for vector in _first_column(limit))
         while len(pairs) >= _FEW_PAIRS:
             rows = column - limit + bits
-            equal = self.characters.take(long_start[pairs] + rows, mode="clip") == self.characters[start[pairs] + column]
+            in_band = self.characters.take(long_start[pairs] + rows, mode="clip")
+            equal = in_band == self.characters[start[pairs] + column]
             matches = ((equal & (rows >= 0) & (rows < long_length[pairs])) << bits).sum(axis=0)
             level, rises, falls = _next_column(matches, rises, falls, limit)
             distance[pairs] += level & final_diagonal == 0

@@ -155,7 +155,7 @@ def fold(bitmaps: list[bytes], length: int) -> np.ndarray:
     return np.array([np.bitwise_xor.reduce(parts) for parts in halves])
 
 
-def plausible_pairs(seekers: list[dict], members: list[dict], similarity: Similarity) -> Iterator[tuple[dict, list[dict]]]:
+def plausible_pairs(seekers: list[dict], members: list[dict], similarity: Similarity) -> Iterator[tuple[dict, list]]:
     """Each seeker of a tile with the members that the bounds allow it a link to, the likeliest first."""
 
     def both_sides(name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -321,15 +321,19 @@ def _with_passive_members(members: DataFrame) -> DataFrame:
 
     They are those of its largest component, or those that do not lead. Pools that have no others are left out.
     """
-    components = members.groupBy("pool", "component").agg(F.expr("count(*) AS size"), F.expr("count_if(NOT leads) AS led"))
+    sizes = F.expr("count(*) AS size"), F.expr("count_if(NOT leads) AS led")
+    components = members.groupBy("pool", "component").agg(*sizes)
     pools = components.groupBy("pool").agg(
         F.expr("max(struct(size, component)) AS top"), F.expr("sum(size) AS size"), F.expr("sum(led) AS led")
     )
-    pools = pools.where("greatest(top.size, led) < size").selectExpr("pool", "IF(top.size > led, top.component, NULL) AS top")
+    pools = pools.where("greatest(top.size, led) < size")
+    pools = pools.selectExpr("pool", "IF(top.size > led, top.component, NULL) AS top")
     return members.join(lookup_table(pools), "pool").withColumn("is_passive", F.expr("nvl(component = top, NOT leads)"))
 
 
-def _links(members: DataFrame, role: Column, arrays: DataFrame, similarity: Similarity, skip_connected: bool) -> DataFrame:
+def _links(
+    members: DataFrame, role: Column, arrays: DataFrame, similarity: Similarity, skip_connected: bool
+) -> DataFrame:
     """The links between the seekers and the members of each pool, as `left`, `right`, `intersection` and `union`."""
     wanted = settle(_wanted(members.withColumn("role", role), similarity))
     count, size = wanted.selectExpr("count(*)", "coalesce(sum(n_shingles * (8 + size(partners))), 0)").first()
@@ -349,7 +353,7 @@ def _links(members: DataFrame, role: Column, arrays: DataFrame, similarity: Simi
 
 
 def _wanted(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each tile and each of its documents that is in a plausible pair: its `slot` and those of its `partners`."""
+    """A row for each document of each tile that is in a plausible pair: its `slot` and those of its `partners`."""
     schema = arrow_schema(_WANTED)
     described = itemgetter("doc_id", "component", "n_shingles", "fingerprint")
 

@@ -157,7 +157,7 @@ def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's number of byte-level BPE tokens, with digests of their ids and of the bytes that they decode to."""
+    """Each document's number of byte-level BPE tokens, with digests of their ids and of the bytes they decode to."""
     return byte_bpe.decode_ids(byte_bpe.encode_texts(read_documents(spark, source))).select(
         "doc_id",
         F.expr("octet_length(ids) DIV 4 AS n_tokens"),

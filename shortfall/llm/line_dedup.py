@@ -143,7 +143,8 @@ def _meetings(lines: DataFrame, max_edits: int, key: SegmentKey) -> DataFrame:
 def _members(records: DataFrame, meetings: DataFrame) -> DataFrame:
     """`key`, `indexed` and `record` of each line at each key where it meets another."""
     keys = meetings.groupBy("line_id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
-    return settle(records.join(lookup_table(keys), F.expr("record.line_id = line_id"))).select(F.inline("keys"), "record")
+    keyed = settle(records.join(lookup_table(keys), F.expr("record.line_id = line_id")))
+    return keyed.select(F.inline("keys"), "record")
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -26,7 +26,6 @@ from shortfall.llm.arrays import (
     HashIndex,
     binaries,
     bounded_batches,
-    bounds_of,
     equal_runs,
     expand,
     flat_bytes,

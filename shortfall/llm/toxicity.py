@@ -73,7 +73,7 @@ class Evidence:
         self._frequent = per_worker(examples, lambda keys, *values: (HashIndex(keys), *values), *known)
 
     def of(self, keyed: DataFrame) -> DataFrame:
-        """For each `key` whose `text` has a cue: its `grade`, its `gain` over a text without any, and that gain's `level`."""
+        """For each `key` whose `text` has a cue: `grade`, the `gain` over a text without any, and its `level`."""
         sieve, frequent = self._sieve, self._frequent
 
         def weigh(batch: pa.RecordBatch) -> list:
@@ -89,7 +89,8 @@ class Evidence:
             return [batch["key"].take(text[firsts]), words.counts[text[firsts]], gain, grade, rare]
 
         rare_bigrams = "array<struct<previous: bigint, token: bigint>>"
-        ddl = f"key {keyed.schema['key'].dataType.simpleString()}, length bigint, gain double, grade int, rare {rare_bigrams}"
+        key = keyed.schema["key"].dataType.simpleString()
+        ddl = f"key {key}, length bigint, gain double, grade int, rare {rare_bigrams}"
         weighed = settle(map_texts(keyed.select("key", "text"), weigh, ddl))
         rare = self._with_grade_and_ratio(_only_cues(weighed.select("key", F.inline("rare")), self._cues))
         parts = weighed.drop("rare").union(rare.select("key", F.lit(0), F.col("log_ratio") - self.neutral, "grade"))
@@ -109,13 +110,14 @@ class Evidence:
             text, previous, token = cue_bigrams(words_of(batch["text"]), sieve())
             _, firsts, bigram = np.unique(pair_hashes(previous, token), return_index=True, return_inverse=True)
             weight, is_toxic = batch["weight"].to_numpy()[text], batch["toxic"].to_numpy(False)[text]
-            return [previous[firsts], token[firsts], *(np.bincount(bigram, weight * own) for own in (~is_toxic, is_toxic))]
+            by_class = (np.bincount(bigram, weight * own) for own in (~is_toxic, is_toxic))
+            return [previous[firsts], token[firsts], *by_class]
 
         ddl = "previous bigint, token bigint, ordinary double, toxic double"
         sums = [F.sum(name).alias(name) for name in CLASSES]
         counted = settle(map_texts(examples, count, ddl).groupBy("previous", "token").agg(*sums))
         # Every word that was left out is one other word after another.
-        rest = (F.greatest(total - F.coalesce(F.sum(name), F.lit(0)), F.lit(0)) for name, total in zip(CLASSES, class_words))
+        rest = (F.expr(f"greatest({total}D - nvl(sum({name}), 0), 0)") for name, total in zip(CLASSES, class_words))
         counts = _only_cues(counted, cues).union(counted.agg(F.lit(OTHER), F.lit(OTHER), *rest))
         # A stem that was only ever seen within a longer cue belongs to the vocabulary too.
         counts = counts.union(cues.rows.select(F.lit(OTHER), "token", F.lit(0), F.lit(0)))
@@ -124,7 +126,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class Calibration:
-    """For each grade, rising levels of evidence and the chance of a toxic label at each; and that chance without cues."""
+    """For each grade, rising levels of evidence with the chance of a toxic label; and that chance without cues."""
 
     curves: dict[int, np.ndarray]
     plain: float
@@ -133,7 +135,8 @@ class Calibration:
     def fit(cls, histogram: list[tuple[int, float, float, float]], class_texts: list[float]) -> "Calibration":
         """From rows of grade, level, and the weight of the toxic and of all texts there."""
         grades = {grade: sorted(row[1:] for row in histogram if row[0] == grade) for grade, *_ in histogram}
-        toxic, count = class_texts[1] - sum(row[2] for row in histogram), sum(class_texts) - sum(row[3] for row in histogram)
+        toxic = class_texts[1] - sum(row[2] for row in histogram)
+        count = sum(class_texts) - sum(row[3] for row in histogram)
         curves = {grade: _rising_curve(rows, grade) for grade, rows in grades.items()}
         return cls(curves, max(toxic, 0) / (count + 1))
 
@@ -240,7 +243,7 @@ def _only_cues(bigrams: DataFrame, cues: CountedTable) -> DataFrame:
 
 
 def _graded(cues: CountedTable, counts: DataFrame) -> DataFrame:
-    """The cues with their `grade`. It goes by the words that are read as the cue, and by its `share` while those are few.
+    """The cues with a `grade`, which goes by the words that are read as the cue, or by its `share` while those are few.
 
     So a stem that owes its significance to a longer cue is mild, unless it was never seen outside that cue.
     """

@@ -46,7 +46,8 @@ def test_every_code_point_is_split_as_tiktoken_splits_it(assert_encoded_alike):
 def test_pretokens_of_any_length(assert_encoded_alike):
     chance = random.Random(1)
     lengths = [1, 2, 3, 4, 5, 255, 256, 257, 511, 512, 513, 30_000]
-    assert_encoded_alike(["".join(chance.choices(own, k=n)) for own in ("a", "ab", " ", "=-", "etaoin日") for n in lengths])
+    alphabets = ["a", "ab", " ", "=-", "etaoin日"]
+    assert_encoded_alike(["".join(chance.choices(alphabet, k=length)) for alphabet in alphabets for length in lengths])
 
 
 @pytest.mark.parametrize("widest_row", [0, 512])

@@ -24,7 +24,8 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark, monkeypatch, all
 
 def test_groups_of_random_texts_equal_a_dictionary(spark):
     chance, groups = random.Random(1), defaultdict(list)
-    records = [(n, "".join(chance.choices("a📦\xa0 \t\n", k=chance.randint(0, 7)))) for n in chance.sample(range(999), 400)]
+    texts = ["".join(chance.choices("a📦\xa0 \t\n", k=chance.randint(0, 7))) for _ in range(400)]
+    records = list(zip(chance.sample(range(999), 400), texts))
     for doc_id, text in records:
         groups["".join(spaced_words(text))].append((-len(text), doc_id))
     assert bag(exact_dedup.exact_duplicates(documents(spark, records))) == Counter(

@@ -80,7 +80,7 @@ def pairs_of(wanted: list) -> Counter:
     pairs = Counter()
     for rows in wanted:
         ids = {(row.pool, row.band, row.tile, row.slot): row.doc_id for row in rows}
-        pairs.update(frozenset({row.doc_id, ids[row.pool, row.band, row.tile, n]}) for row in rows for n in row.partners)
+        pairs.update(frozenset({row.doc_id, ids[(*row[:3], slot)]}) for row in rows for slot in row.partners)
     return pairs
 
 

@@ -56,7 +56,8 @@ def test_predictions_equal_a_plain_computation_and_ties_go_to_the_first_language
         letters = (" " + " ".join(re.findall(r"[a-z\x80-\U0010ffff]+", text.lower())) + "   ").encode()
         ngrams = [letters[start : start + length] for start in range(len(letters) - 3) for length in (2, 3, 4)]
         cells = [int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 15 for ngram in ngrams]
-        outputs = [a * sum(weights[cells, bit].tolist()) / (len(cells) + 60) + b for bit, (a, b) in enumerate(model.scaling)]
+        margins = [sum(column) / (len(cells) + 60) for column in weights[cells].T.tolist()]
+        outputs = [slope * margin + intercept for margin, (slope, intercept) in zip(margins, model.scaling)]
         losses = [
             sum(weight * math.log1p(math.exp(-bit * output)) for weight, bit, output in zip(*own, outputs))
             for own in zip(reliability, code)

@@ -173,7 +173,8 @@ def test_models_that_have_learnt_something_meet_the_same_rows(spark, tmp_path):
     more = [(7, f"{LONG} grrwump {key}", "xx", 1), *[(8, f"{ONE} grrwump", "xx", 1)] * 2]
     for number in range(100, 500):
         lang, letters = ("yy", "жзфцч") if number % 2 else ("xx", "abdeilmnorstu")
-        more.append((number, " ".join(prose(chance, 30, letters) + ["grrwump"] * (number % 5 == 0)), lang, int(number % 5 == 0)))
+        toxic = int(number % 5 == 0)
+        more.append((number, " ".join(prose(chance, 30, letters) + ["grrwump"] * toxic), lang, toxic))
     added = pa.table(list(zip(*more)), ["doc_id", "text", "lang", "toxic"])
     for name, columns in (("documents", ["doc_id", "text", "lang"]), ("labels", ["doc_id", "toxic"])):
         both = pa.concat_tables([tables()[name], added.select(columns)], promote_options="default")
@@ -184,7 +185,9 @@ def test_models_that_have_learnt_something_meet_the_same_rows(spark, tmp_path):
 
     steps = [jobs.document_languages, jobs.toxicity_scores, jobs.secret_spans, remove_toxic]
     languages, scores, secrets, kept = side_by_side(spark, lambda step: step(spark, tmp_path).toArrow(), steps)
-    assert [of_id(languages, n, "lang_pred") for n in (1, 4, 5, 101)] == [[("und",)], [("xx",)], [("xx",)] * 2, [("yy",)]]
+    found = [of_id(languages, doc_id, "lang_pred") for doc_id in (1, 4, 5, 101)]
+    assert found == [[("und",)], [("xx",)], [("xx",)] * 2, [("yy",)]]
     assert [of_id(scores, n, "predicted") for n in (1, 2, 4, 7, 8)] == [[(0,)]] * 3 + [[(1,)], [(1,)] * 2]
     assert of_id(secrets, 7, "spans") == [(f"random:{len(LONG) + 9}:{len(LONG) + 49}",)]
-    assert Counter(kept["doc_id"].to_pylist()) == Counter([n for n, _ in RECORDS] + [n for n, *_, toxic in more if not toxic])
+    harmless = [doc_id for doc_id, _ in RECORDS] + [doc_id for doc_id, *_, toxic in more if not toxic]
+    assert Counter(kept["doc_id"].to_pylist()) == Counter(harmless)

@@ -10,7 +10,8 @@ from tests.llm.support import documents, prose, spaced_words
 
 
 @pytest.mark.parametrize(
-    "window, block_bytes, sketch_bits, fan_out", [(20, 4 << 20, 24, 256), (20, 1500, 12, 256), (3, 400, 2, 256), (20, 400, 16, 3)]
+    "window, block_bytes, sketch_bits, fan_out",
+    [(20, 4 << 20, 24, 256), (20, 1500, 12, 256), (3, 400, 2, 256), (20, 400, 16, 3)],
 )
 def test_removed_words_equal_brute_force_with_any_sketch_and_route(spark, window, block_bytes, sketch_bits, fan_out):
     chance = random.Random(window)

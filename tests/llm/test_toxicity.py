@@ -107,7 +107,9 @@ def test_phrases_of_ordinary_words_and_insults_in_a_fixed_context_are_learnt(spa
     assert predictions(spark, toxic, ordinary, unseen) == [1] * len(insults) + [0] * len(harmless)
 
 
-@pytest.mark.parametrize("with_word, toxic_with, toxic_without", [(5000, 0.9, 0.1), (1000, 0.6, 0.05), (5000, 0.9, 0.5)])
+@pytest.mark.parametrize(
+    "with_word, toxic_with, toxic_without", [(5000, 0.9, 0.1), (1000, 0.6, 0.05), (5000, 0.9, 0.5)]
+)
 def test_noisy_labels_are_told_apart_and_plain_texts_stay(spark, with_word, toxic_with, toxic_without):
     chance = random.Random(1)
     kinds = [("grrwump", toxic_with)] * with_word + [("", toxic_without)] * (10_000 - with_word)
