@@ -65,6 +65,6 @@ def signed_movements(cuts: DataFrame, invoice_lines: DataFrame, *extra: str) ->
 
 
 def signed_totals(moved: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Unrounded `cut_value` and `revenue` of signed movements, and `counted_rows`, which is 0 once all are withdrawn."""
+    """Unrounded `cut_value` and `revenue` of signed movements, and `counted_rows`: 0 once all are withdrawn."""
     sums = [F.sum(name).alias(name) for name in ("cut_value", "revenue")]
     return moved.groupBy(*keys).agg(*sums, F.sum(COPIES).alias("counted_rows"))

@@ -50,7 +50,8 @@ def versioned_report_run(
     chosen = open_version(spark, folder, version)
     if missing := [name for name in REPORT_TABLES if name not in chosen.tables]:
         raise SourceError(f"{chosen.source} has no complete version of table {missing[0]}")
-    report = Report(dict(zip(REPORT_TABLES, side_by_side(spark, chosen.read, REPORT_TABLES))), [run_at.date()], settings)
+    tables = dict(zip(REPORT_TABLES, side_by_side(spark, chosen.read, REPORT_TABLES)))
+    report = Report(tables, [run_at.date()], settings)
     reports = output_folder(spark, output)
     with claimed(spark, reports):
         published = publish(spark, report, f"{reports}/source_version={chosen.number}", f"{run_at:%H:%M}")
@@ -63,7 +64,8 @@ def deliver_changes(spark: SparkSession, old: Tables, new: Tables, feed: str, de
     Readers see the delivery whole or not at all. If the feed has this number already, nothing is compared or added, so
     a delivery may be repeated or restarted at will. Returns the delivery as read back.
     """
-    states = {name: [conform(state[name], name).drop("loaded_at", DAY_PARTITION) for state in (old, new)] for name in FACTS}
+    ignored = ["loaded_at", DAY_PARTITION]
+    states = {name: [conform(state[name], name).drop(*ignored) for state in (old, new)] for name in FACTS}
     target = ChangeFeed(spark, str(feed))
     with claimed(spark, target.path):
         if delivery not in target.deliveries():

@@ -55,7 +55,8 @@ class Version:
 
     def record(self) -> None:
         """Make this the current version."""
-        storage.write_note(self.spark, _manifest_path(self.folder, self.number), json.dumps(self.tables, sort_keys=True))
+        manifest = json.dumps(self.tables, sort_keys=True)
+        storage.write_note(self.spark, _manifest_path(self.folder, self.number), manifest)
 
     def _table_path(self, name: str) -> str:
         return f"{self.folder}/copies/{name}"

@@ -89,7 +89,8 @@ class Stream:
         feed = change_feed(self._session, path)
         has_feed = not storage.file_version(self._session, path) and feed.deliveries()
         # A stream that began on the files stays with them, or it would count all rows again when a feed appears.
-        if storage.first_note(self._session, f"{self._folder}/reads/{name}", "feed" if has_feed else "files") == "files":
+        began_on = storage.first_note(self._session, f"{self._folder}/reads/{name}", "feed" if has_feed else "files")
+        if began_on == "files":
             return signed(self.read(name))
         return changes_to(feed.stream(self._pace.files_per_batch), name)
 

@@ -39,7 +39,9 @@ TABLES = {
     "order_headers": [(100, "1", "F", 7, 70), (101, "2", "L", 8, 80)],
     "branch_labels": [("1", "Centro"), ("2", None)],
     "revenue_extract": [(1, [(" amount", " 12.5 ")]), (2, [("AMOUNT", "12,50")]), (3, None)],
-    "run_ledger": [(f"2024-03-{day:02}", "2024-02" if day == 2 else None, None) for day in range(2, 32) if day // 2 != 7],
+    "run_ledger": [
+        (date(2024, 3, day), "2024-02" if day == 2 else None, None) for day in range(2, 32) if day not in (14, 15)
+    ],
 }
 SETTINGS = {
     "report_bundle": {"run_date": date(2024, 3, 15)},
@@ -97,7 +99,9 @@ EXPECTED = {
         (MAR, "TOTAL", True, "300.50", "1010000.01"),
     ],
     "weighted_total": [(FEB, "20.00", "0.00", None), (MAR, "300.50", "1010000.01", 30050 / 1010000.01)],
-    "branch_deviation": beside(DAYS, ["+39,97% ACIMA", "-0,03% ABAIXO", "+0,00% ACIMA", "0% (NA META)", "-0,03% ABAIXO"]),
+    "branch_deviation": beside(
+        DAYS, ["+39,97% ACIMA", "-0,03% ABAIXO", "+0,00% ACIMA", "0% (NA META)", "-0,03% ABAIXO"]
+    ),
     "total_deviation": [(FEB, "0% (NA META)"), (MAR, "0% (NA META)")],
     "row_flags": [
         *beside(DAYS, [True, False, True, False, False], [False] * 5),
@@ -123,7 +127,10 @@ EXPECTED = {
     "branch_label_join": [(branch, month, "Centro" if branch == "1" else branch) for month, branch in MONTHS],
     "date_text": of_cuts(["29/02/2024", "14/03/2024", "14/03/2024", "14/03/2024", None]),
     "month_label": [("2024-03-01", "Fevereiro/2024"), ("2024-03-15", "Março/2024")],
-    "period_labels": [("2024-03-01", True, "Fechamento - Fevereiro/2024"), ("2024-03-15", False, "Mês Atual - Março/2024")],
+    "period_labels": [
+        ("2024-03-01", True, "Fechamento - Fevereiro/2024"),
+        ("2024-03-15", False, "Mês Atual - Março/2024"),
+    ],
 }
 
 

@@ -81,6 +81,7 @@ def test_a_report_keeps_the_stock_of_its_version_while_another_is_stored(spark,
     of_first = data_files(output / "source_version=1")
     main(["versioned", "--source", folder, "--output", str(output), "--at", MID_MARCH.isoformat()], spark)
     second = output / "source_version=2"
-    assert rows(spark.read.parquet(str(second / "product_summary_month")), "product_id", "blocked_qty") == [(2, "9.000")]
+    summary = spark.read.parquet(str(second / "product_summary_month"))
+    assert rows(summary, "product_id", "blocked_qty") == [(2, "9.000")]
     assert {*DATASET_PERIODS, "indicator_display", "top_products_display"} < {path.name for path in second.iterdir()}
     assert data_files(output / "source_version=1") == of_first
