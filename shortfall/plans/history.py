@@ -11,6 +11,7 @@ from shortfall.operators import detail, indicator, ranking, summary, trends
 from shortfall.operators.periods import period_filter, run_dates_between
 from shortfall.operators.stock import STOCK_KEY, known_stock
 from shortfall.periods import Period, month_period
+from shortfall.sources.claims import claimed
 from shortfall.sources.partitioned import PartitionedTable
 from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
 from shortfall.sources.storage import output_folder
@@ -99,5 +100,6 @@ def _store_by_month(rows: DataFrame, path: str, months: Period | None) -> DataFr
     """Replace the months that a backfill covers, leave the others, and return its rows as read back."""
     table = PartitionedTable(rows.sparkSession, path, "report_month")
     keyed = rows if "report_month" in rows.columns else rows.withColumn("report_month", month_key("report_day"))
-    replaced = table.replace(keyed, months.month_keys() if months else ())
+    with claimed(rows.sparkSession, path):
+        replaced = table.replace(keyed, months.month_keys() if months else ())
     return table.read(rows.schema, replaced)

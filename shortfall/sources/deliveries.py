@@ -42,7 +42,7 @@ class DeliveryStore:
 
     The number of recorded deliveries alone tells which parts count, and a delivery is written to a part that does not
     count yet. Recording it is therefore the one step that changes all tables, and a stop before it changes nothing.
-    Use one writer at a time.
+    The caller must hold a claim on the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **layouts: Layout):

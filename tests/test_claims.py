@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from shortfall.cli import main
-from shortfall.plans import ingest, runs
+from shortfall.plans import history, ingest, runs
 from shortfall.sources import claims, storage
 from shortfall.sources.claims import FolderInUse, claimed
 from shortfall.streaming import indicators
@@ -61,6 +61,7 @@ def test_a_killed_run_is_taken_over_and_cannot_go_on(spark, tmp_path, monkeypatc
         (runs.bundle_export, "export"),
         (ingest.fact_landing, ""),
         (ingest.daily_totals_upsert, "daily_totals"),
+        (history.daily_indicator_backfill, "daily_indicator_history"),
         (indicators.stream_month_to_date, "month_to_date"),
     ],
 )
