@@ -23,6 +23,8 @@ OTHER = 0
 _STEM_BYTES = (7, 6, 5, 4)
 # Among the features that are seen about equally often, a cue arises by chance in one corpus out of this many at most.
 _CAUTION = 2
+# The expected share of all cues that arise by chance, at most.
+_FALSE_DISCOVERY_RATE = 0.05
 # A sieve has a cell of 64 bits for each feature, within these bounds.
 _SIEVE_CELLS = (1 << 16, 1 << 22)
 # The lowest bits of a feature are this many numbers of bits in its cell.
@@ -79,6 +81,7 @@ def significant_cues(examples: DataFrame, words: float) -> DataFrame:
     """The `token` of each cue and the toxic `share` of its texts, from examples with `text`, `toxic` and `weight`.
 
     Every feature gets a likelihood-ratio test, corrected for the number of features that are seen about as often.
+    The procedure of Benjamini and Hochberg then makes the test the stricter, the fewer features pass it.
     """
     features, band = settle(_sighted(examples, _word_sightings)), F.expr("int(4 * log2(greatest(seen, 1)))")
     bands = np.zeros((4 * 64, 3))
@@ -90,23 +93,33 @@ def significant_cues(examples: DataFrame, words: float) -> DataFrame:
     usual, rate = toxic / seen, F.col("toxic") / F.col("seen")
     divergence = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
 
-    def bar(rivals: Column) -> Column:
-        return F.log(_CAUTION * (rivals + 10))
-
     def significant(sighted: DataFrame, rivals: Column) -> DataFrame:
-        return sighted.where((rate > usual) & (F.col("seen") * divergence > bar(rivals)))
+        surprise = F.col("seen") * divergence - F.log(rivals + 10)
+        return sighted.withColumn("surprise", surprise).where((rate > usual) & (surprise > np.log(_CAUTION)))
 
     # At most words / n phrases are seen n times. A phrase needs no count in ordinary texts if it would fail the test
     # even with a count of 0 there.
     phrase_rivals, in_toxic = words / F.col("seen"), _sighted(examples.where("toxic"), _phrase_sightings)
-    possible = CountedTable(in_toxic.where(F.col("seen") * -np.log(usual) > bar(phrase_rivals)).select("token"))
+    possible = CountedTable(significant(in_toxic, phrase_rivals).select("token"))
     sieve = share(examples, Sieve.of(possible))
     phrases = _sighted(examples, lambda batch: _phrase_sightings(batch, sieve()))
     word_rivals = F.expr(f"array({', '.join(map(str, bands[:, 2].astype(int)))})")[band]
-    cues = significant(features, word_rivals).union(significant(phrases, phrase_rivals))
+    cues = settle(significant(features, word_rivals).union(significant(phrases, phrase_rivals)))
+    cues = _discoveries(cues, families=2 * np.count_nonzero(bands[:, 2]))
     return cues.select("token", ((F.col("toxic") + usual) / (F.col("seen") + 1)).alias("share"))
 
 
+def _discoveries(tested: DataFrame, families: int) -> DataFrame:
+    """Each family of tests is expected to give exp(-s) features with a `surprise` of s or more by chance."""
+    level = F.floor(4 * F.least("surprise", F.lit(50))) / 4
+    least, found = np.inf, 0
+    for surprise, count in sorted(tested.groupBy(level).count().collect(), reverse=True):
+        found += count
+        if families * np.exp(-surprise) <= _FALSE_DISCOVERY_RATE * found:
+            least = surprise
+    return tested.where(level >= least)
+
+
 def _features(words: Words) -> list[np.ndarray]:
     """Hashes of the whole words and then of ever shorter stems."""
     stems = (scramble(words.stems(length)) for length in _STEM_BYTES)
