@@ -6,18 +6,18 @@ the row k - limit below the main diagonal. The distance is followed along the di
 it can only grow, so most pairs are given up after a few columns.
 """
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from shortfall.llm.arrays import bounded_slices, bounds_of, equal_runs, flat_bytes
+from shortfall.llm.arrays import bounded_slices, bounds_of, flat_bytes
 
 # The band and a carry must fit into a signed 64-bit word.
 MOST_EDITS = 30
 
-_CHARACTERS_AT_ONCE = 1 << 21
+_CHARACTERS_AT_ONCE = 1 << 19
+_WIDEST_WINDOW = 4096
 # Fewer pairs than this advance faster one by one than as arrays.
 _FEW_PAIRS = 16
 
@@ -30,6 +30,7 @@ class Strings:
         self.characters = np.frombuffer(self._text.encode("utf-32-le"), "<u4")
         self._lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
         self._bounds = bounds_of(self._lengths)
+        self._forwards, self._backwards = (np.pad(self.characters[::step], (0, _WIDEST_WINDOW)) for step in (1, -1))
 
     def parities(self) -> np.ndarray:
         """For each string, a word in which every character flips one bit. An edit changes two bits at most."""
@@ -49,15 +50,11 @@ class Strings:
             is_within[part] = self._banded(*self._middles(longer[part], shorter[part]), limit)
         return is_within
 
-    @cached_property
-    def _backwards(self) -> np.ndarray:
-        return self.characters[::-1].copy()
-
     def _middles(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start and length of both strings without what they have in common at either end."""
         (long_start, long_end), (start, end) = ((self._bounds[own], self._bounds[own + 1]) for own in (longer, shorter))
-        head, total = equal_runs(self.characters, self.characters, start, long_start - start, end), len(self.characters)
-        tail = equal_runs(self._backwards, self._backwards, total - end, end - long_end, total - start - head)
+        head, total = _common_lengths(self._forwards, start, long_start, end - start), len(self.characters)
+        tail = _common_lengths(self._backwards, total - end, total - long_end, end - start - head)
         return long_start + head, long_end - long_start - head - tail, start + head, end - start - head - tail
 
     def _banded(
@@ -84,6 +81,19 @@ class Strings:
         return is_within
 
 
+def _common_lengths(padded: np.ndarray, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For pairs of places: how many characters from there on are equal, up to `most`."""
+    common, pairs, width = np.zeros_like(most), np.arange(len(most)), 32
+    while len(pairs):
+        windows = sliding_window_view(padded, width)
+        differ = windows[one[pairs] + common[pairs]] != windows[other[pairs] + common[pairs]]
+        first = differ.argmax(axis=1)
+        all_equal = ~differ[np.arange(len(pairs)), first]
+        common[pairs] += np.where(all_equal, width, first)
+        pairs, width = pairs[all_equal & (common[pairs] < most[pairs])], min(2 * width, _WIDEST_WINDOW)
+    return np.minimum(common, most)
+
+
 def _first_column(limit: int) -> tuple[int, int]:
     """Where the distance rises and falls from row to row. Rows above the first count upwards again."""
     falls = (1 << limit) - 1

@@ -27,6 +27,7 @@ from shortfall.llm.arrays import bounded_slices, bounds_of, expand
 from shortfall.llm.corpus import doc_key, lookup_table, settle, texts
 from shortfall.llm.edit_distance import MOST_EDITS, Strings
 from shortfall.llm.tiles import tiles
+from shortfall.sources.storage import output_folder
 
 # A bucket is crowded if more lines than this are indexed in it.
 CROWDED_LINES = 128
@@ -159,24 +160,42 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     while not (crowded := _crowded_buckets(members)).isEmpty():
         uncut.append(members.join(crowded, "key", "left_anti"))
         # Each fixed segment of a template gathers the very same lines, and one such bucket does for all.
-        members = settle(members.join(crowded.where("is_first_of_kind"), "key"))
-
-        # One earlier line is enough, so the earliest at each key settles a mass of variants in linear time.
-        earliest = settle(members.groupBy("key", "indexed").agg(F.min("record").alias("record")))
-        settled = lookup_table(settled.union(_repeating(unsettled(members), earliest, max_edits)))
-
-        still_crowded = unsettled(members).groupBy("key").count().where(F.col("count") > CROWDED_LINES)
-        cuts = lookup_table(_new_cuts(members, max_edits).join(still_crowded, "key", "left_semi"))
-        uncut.append(members.join(cuts, "key", "left_anti").select("key", "indexed", "record"))
-        recut = members.join(cuts, "key").selectExpr(
+        members = _written(members.join(crowded.where("is_first_of_kind"), "key"))
+
+        # One earlier line is enough, so the earliest at each key settles a mass of variants in linear time. Lines that
+        # are still crowded after a cut, like consecutive numbers, lie so close that a few of the earliest settle most.
+        tried = CROWDED_LINES // 4 if uncut else 1
+        rank = F.row_number().over(Window.partitionBy("key").orderBy("record.first", "indexed"))
+        earliest = settle(members.withColumn("rank", rank).where(F.col("rank") <= tried))
+        settled = _written(settled.union(_repeating(unsettled(members), earliest, max_edits)))
+
+        open_lines = unsettled(members).groupBy("key").agg(F.expr("count(*) open"), F.expr("max(record.first) last"))
+        plans = open_lines.join(_new_cuts(members, max_edits), "key", "left")
+        plans = lookup_table(plans.withColumn("is_recut", F.expr(f"open > {CROWDED_LINES} AND cuts IS NOT NULL")))
+        members = members.join(plans, "key").where("record.first <= last")
+        if plans.where("is_recut").isEmpty():
+            break
+        uncut.append(members.where("NOT is_recut"))
+        recut = members.where("is_recut").selectExpr(
             "key AS bucket", "cuts", "indexed AS is_indexed", "record", "record.*", "len(record.line) AS length"
         )
         members = _members(recut.select("record").distinct(), _meetings(recut, max_edits, _recut_key))
 
-    members = reduce(DataFrame.union, uncut, members)
+    members = reduce(DataFrame.union, (own.select("key", "indexed", "record") for own in [*uncut, members]))
     return settled.union(_repeating(unsettled(members), members, max_edits))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder.
+
+    A checkpoint would keep Spark's estimate of their size. Every join multiplies those, and in a loop they soon have so
+    many digits that planning takes longer than the work.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _crowded_buckets(members: DataFrame) -> DataFrame:
     """`key`, the number of `indexed_lines`, and whether no lesser key has the same members."""
     buckets = members.groupBy("key").agg(

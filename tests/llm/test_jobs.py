@@ -91,4 +91,4 @@ def test_the_pipeline_packs_all_that_the_filters_left(source, stages, results):
     assert packed == query(source, "SELECT doc_id FROM documents", stages / "decontamination" / "*.parquet")
     by_label = "SELECT toxic, count(*) FROM documents JOIN labels USING (doc_id) GROUP BY toxic"
     given, kept = dict(query(source, by_label)), dict(query(source, by_label, stages / "toxicity" / "*.parquet"))
-    assert kept[0] >= 0.99 * given[0] and kept.get(1, 0) <= 0.5 * given[1]
+    assert kept[0] >= 0.99 * given[0] and kept.get(1, 0) <= 0.4 * given[1]

@@ -89,4 +89,12 @@ def test_a_template_costs_a_bounded_number_of_comparisons_for_each_line(spark, m
     variants = ["".join(edited(chance, line, 2, "0123456789")) for line in lines[:100]]
     cleaned = remove_repeated_lines(documents(spark, enumerate(lines + variants)))
     assert sorted(row.doc_id for row in cleaned.where("n_removed > 0").collect()) == list(range(20_000, 20_100))
-    assert sum(compared) < line_dedup.CROWDED_LINES * len(lines)
+    assert sum(compared) < 2 * line_dedup.CROWDED_LINES * len(lines)
+
+
+def test_densely_numbered_lines_are_settled_after_few_cuts(spark, monkeypatch):
+    levels, new_cuts = [], line_dedup._new_cuts
+    monkeypatch.setattr(line_dedup, "_new_cuts", lambda *given: levels.append(1) or new_cuts(*given))
+    lines = [f"Posted by a registered member, ref {number:09}" for number in range(20_000)]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert bag(cleaned.where("n_removed = 0"), "doc_id") == {(0,): 1} and len(levels) <= 3
