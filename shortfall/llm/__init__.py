@@ -7,6 +7,8 @@
 | `language_id`, `toxicity`, `secret_scan` | what a document is written in and what it should not contain |
 | `decontamination` | passages of evaluation sets |
 | `sharding`, `packing` | files and token sequences for training |
+| `byte_bpe`, `token_alignment` | token ids, and how those of two tokenizers correspond |
+| `clustering` | groups of similar embeddings |
 
 `jobs` applies each operator to the tables of a source folder. README.md in this folder shows how to run them.
 
