@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.columns import or_default
+from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import day_of, month_key
 from shortfall.functions.money import round_money
-from shortfall.operators.shortages import BURST_GAP_HOURS, burst_fragments, merge_bursts
+from shortfall.operators.changes import add_up_changes, added_and_withdrawn, is_signed, repeated, signed
+from shortfall.operators.shortages import BURST_GAP_HOURS, burst_fragments, cuts_of_bursts, merge_bursts
 from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
+from shortfall.sources.schemas import COPIES
 from shortfall.sources.storage import checkpoint
 
 _BURST = ["product_id", "first_ts", "last_ts", "cut_rows", "branches", "cut_value"]
@@ -15,6 +17,11 @@ _SCHEMA = """
     report_month string, product_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, cut_rows bigint,
     branches array<string>, cut_value decimal(38,9), sign bigint
 """
+_CUT = ["product_id", "ts", "branch_id", "qty", "unit_price"]
+_ARCHIVE = """
+    report_month string, product_id bigint, ts timestamp_ntz, branch_id string, qty decimal(14,3),
+    unit_price decimal(14,6), copies_change bigint
+"""
 
 
 class CutBursts:
@@ -22,31 +29,35 @@ class CutBursts:
 
     Bursts are filed by the month in which they end. A delivery takes back, with a `sign` of -1, just the bursts that
     its cuts touch, and adds what they have become.
+
+    A withdrawn cut may shorten its burst or break it in two, which only the remaining cuts can tell. Signed cuts are
+    therefore archived by product. Plain cuts are spared that cost and cannot be withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = BURST_GAP_HOURS):
-        self.store = DeliveryStore(spark, folder, bursts=Layout(_SCHEMA, ["product_id"], _add_up))
+        archive = Layout(_ARCHIVE, ["product_id", "ts"])
+        self.store = DeliveryStore(spark, folder, bursts=Layout(_SCHEMA, ["product_id"], _add_up), cuts=archive)
         self.gap_hours = gap_hours
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
         if self.store.is_applied(delivery):
             return
-        gap = f"INTERVAL {int(self.gap_hours)} HOURS"
-        fragments = checkpoint(burst_fragments(cuts, self.gap_hours))
-        reaches = fragments.selectExpr("product_id AS owner", f"first_ts - {gap} AS since", f"last_ts + {gap} AS until")
-        first_month = reaches.agg(month_key(day_of(F.min("since")))).first()[0]
-        if first_month is None:
-            return
-
-        def within_reach(stored: DataFrame) -> DataFrame:
-            touches = F.expr("product_id = owner AND last_ts >= since AND first_ts <= until")
-            return with_keys_of(fragments, ["product_id"])(stored).join(reaches, touches, "left_semi")
-
-        touched = self.store.read("bursts", lambda month: month >= first_month, within_reach)
-        touched = checkpoint(touched.select(*_BURST))
-        merged = merge_bursts(touched.unionByName(fragments), self.gap_hours)
+        cuts = cuts.where(present("ts", "product_id")).select(*_CUT, *([COPIES] if is_signed(cuts) else []))
+        added, withdrawn = added_and_withdrawn(cuts)
+        fragments = checkpoint(burst_fragments(added, self.gap_hours))
+        if withdrawn is None:
+            touched = remains = self._within_reach(fragments)
+        else:
+            touched = self._within_reach(fragments.unionByName(burst_fragments(withdrawn, self.gap_hours)))
+            remains = self._without(touched, withdrawn)
+        merged = merge_bursts(remains.unionByName(fragments), self.gap_hours)
         changes = merged.withColumn("sign", F.lit(1)).unionByName(touched.withColumn("sign", F.lit(-1)))
-        self.store.add(delivery, bursts=changes.withColumn(MONTH, month_key(day_of("last_ts"))))
+        archived = cuts if is_signed(cuts) else signed(cuts).limit(0)
+        self.store.add(
+            delivery,
+            bursts=changes.withColumn(MONTH, month_key(day_of("last_ts"))),
+            cuts=archived.withColumn(MONTH, month_key(day_of())),
+        )
 
     def read(self, min_cuts: int = 5) -> DataFrame:
         large = self.store.read("bursts").where(F.col("cut_rows") >= min_cuts)
@@ -56,6 +67,31 @@ class CutBursts:
             round_money(or_default("cut_value")).alias("cut_value"),
         )
 
+    def _within_reach(self, fragments: DataFrame) -> DataFrame:
+        """The stored bursts that lie at most the gap away from a fragment of their product."""
+        gap = f"INTERVAL {int(self.gap_hours)} HOURS"
+        reaches = fragments.selectExpr("product_id AS owner", f"first_ts - {gap} AS since", f"last_ts + {gap} AS until")
+        first_month = reaches.agg(month_key(day_of(F.min("since")))).first()[0]
+
+        def near(stored: DataFrame) -> DataFrame:
+            touches = F.expr("product_id = owner AND last_ts >= since AND first_ts <= until")
+            return with_keys_of(fragments, ["product_id"])(stored).join(reaches, touches, "left_semi")
+
+        touched = self.store.read("bursts", lambda month: first_month is not None and month >= first_month, near)
+        return checkpoint(touched.select(*_BURST))
+
+    def _without(self, bursts: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """The bursts of the products that lose no cut, and fragments of what is left of the others."""
+        losing = withdrawn.select("product_id").distinct()
+        broken = checkpoint(bursts.join(losing, "product_id", "left_semi"))
+        first, last = broken.agg(month_key(day_of(F.min("first_ts"))), month_key(day_of(F.max("last_ts")))).first()
+        if first is None:
+            return bursts
+        archived = self.store.read("cuts", lambda month: first <= month <= last, with_keys_of(broken, ["product_id"]))
+        left = add_up_changes(cuts_of_bursts(archived.drop(MONTH), broken, self.gap_hours).unionByName(withdrawn))
+        fragments = burst_fragments(repeated(left, COPIES, _CUT), self.gap_hours)
+        return bursts.join(losing, "product_id", "left_anti").unionByName(fragments)
+
 
 def _add_up(changes: DataFrame) -> DataFrame:
     return changes.groupBy(MONTH, *_BURST).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -3,15 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, month_key
+from shortfall.incremental.lines import LineTable
+from shortfall.operators.changes import added_and_withdrawn, as_changes
 from shortfall.operators.periods import period_filter
 from shortfall.operators.shortages import MATCH_HOURS_AFTER, MATCH_HOURS_BEFORE, partial_deliveries
 from shortfall.periods import Period, joined
 from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
-from shortfall.sources.partitioned import PartitionedTable, distinct_values
+from shortfall.sources.partitioned import distinct_values
+from shortfall.sources.schemas import COPIES
 from shortfall.sources.storage import checkpoint
 
 _ORDER_LINE = ["order_id", "branch_id", "product_id"]
@@ -19,7 +21,7 @@ _LINE = [*_ORDER_LINE, "ts"]
 _REACH = timedelta(days=-(-max(MATCH_HOURS_BEFORE, MATCH_HOURS_AFTER) // 24))
 _EVENTS = """
     order_id bigint, branch_id string, product_id bigint, ts timestamp_ntz, qty decimal(14,3), amount decimal(18,6),
-    report_day date, report_month string
+    copies_change bigint, report_day date, report_month string
 """
 _MATCHES = """
     order_id bigint, branch_id string, product_id bigint, cut_ts timestamp_ntz, invoice_ts timestamp_ntz,
@@ -28,9 +30,10 @@ _MATCHES = """
 
 
 def order_line_events(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """The rows of both facts that can take part in a match, as one relation. Only invoice lines have an `amount`."""
-    invoiced = invoice_lines.where("amount > 0").select(*_LINE, "amount")
-    return cuts.select(*_LINE, "qty").unionByName(invoiced, allowMissingColumns=True).where(present(*_LINE))
+    """The changes to both facts that can take part in a match, as one relation. Only invoice lines have an `amount`."""
+    cut_side = as_changes(cuts).select(*_LINE, COPIES, "qty")
+    invoiced = as_changes(invoice_lines).where("amount > 0").select(*_LINE, COPIES, "amount")
+    return cut_side.unionByName(invoiced, allowMissingColumns=True).where(present(*_LINE))
 
 
 class DeliveryMatches:
@@ -38,15 +41,15 @@ class DeliveryMatches:
 
     A stream-to-stream join would have to keep every row in its state for that. Here earlier rows wait in a table in
     the order of time, and a delivery reads only its own order lines on the days around its own. A pair is found when
-    its later row arrives.
+    its later row arrives. The withdrawal of either row finds it again, with a negative sign.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = DeliveryStore(spark, folder, events=Layout(_EVENTS, ["ts"]))
-        self.matches = PartitionedTable(spark, f"{folder}/table", "delivery")
+        self.matches = LineTable(spark, folder, _MATCHES, time="cut_ts")
 
     def merge(self, delivery: int, events: DataFrame) -> None:
-        """Append the matches that `events`, rows of `order_line_events`, complete."""
+        """Append the matches that `events`, rows of `order_line_events`, complete, and take out those they break."""
         if self.store.is_applied(delivery):
             return
         # The day is stored beside the time, because Spark skips Parquet pages by dates but not by wall-clock times.
@@ -60,8 +63,8 @@ class DeliveryMatches:
         old, is_cut = checkpoint(self.store.read("events", lambda month: month in months, partners)), "amount IS NULL"
         found = partial_deliveries(new.where(is_cut), new.unionByName(old))
         found = found.union(partial_deliveries(old.where(is_cut), new))
-        self.matches.replace(found.withColumn("delivery", F.lit(delivery)))
+        self.matches.merge(delivery, *added_and_withdrawn(checkpoint(found)))
         self.store.add(delivery, events=new)
 
     def read(self) -> DataFrame:
-        return self.matches.read(_MATCHES)
+        return self.matches.read()

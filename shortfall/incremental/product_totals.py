@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import month_of
 from shortfall.functions.money import QUANTITY, line_value, quantity_sum, round_money
+from shortfall.operators.changes import weighted_cuts
 from shortfall.operators.indicator import with_month_key
 from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, with_keys_of
 from shortfall.sources.partitioned import distinct_values
+from shortfall.sources.schemas import COPIES
 from shortfall.sources.storage import checkpoint
 
 _KEY = [MONTH, "branch_id", "product_id"]
@@ -20,32 +22,45 @@ _TOTALS = f"{_KEY_COLUMNS}, cut_qty decimal(24,3), cut_value decimal(38,9), orde
 class ProductMonthTotals:
     """Cut quantity, value and orders by month, branch and product.
 
-    Counts of distinct orders cannot be added, so the orders counted are archived, and an order counts only if no
-    delivery applied before had it for that month, branch and product. No row ever holds a list of orders.
+    Counts of distinct orders cannot be added, so each order's number of cuts is archived by month, branch and product.
+    An order starts to count with its first cut and ceases to when its last one is withdrawn. No row ever holds a list
+    of orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        orders = Layout(f"{_KEY_COLUMNS}, order_id bigint", ["order_id"])
+        orders = Layout(f"{_KEY_COLUMNS}, order_id bigint, cut_rows bigint", ["order_id"], _add_up_orders)
         self.store = DeliveryStore(spark, folder, totals=Layout(_TOTALS, ["product_id"], _add_up), orders=orders)
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        """Add a delivery. Only its own orders are looked up, and only its own keys are written."""
+        """Add a delivery of plain or signed cuts. Only its own orders are looked up, and its own keys written."""
         if self.store.is_applied(delivery):
             return
         by_order = (
-            cuts.where(present("ts", "branch_id", "product_id", "order_id"))
+            weighted_cuts(cuts)
+            .where(present("ts", "branch_id", "product_id", "order_id"))
             .groupBy(month_of().alias("month_start"), "branch_id", "product_id", "order_id")
-            .agg(quantity_sum("qty").alias("cut_qty"), F.sum(line_value()).alias("cut_value"))
+            .agg(
+                quantity_sum("qty").alias("cut_qty"),
+                F.sum(line_value()).alias("cut_value"),
+                F.sum(COPIES).alias("cut_rows"),
+            )
         )
         arrived = checkpoint(with_month_key(by_order))
         months = distinct_values(arrived, MONTH)
         counted = self.store.read("orders", lambda month: month in months, with_keys_of(arrived, _ORDER_KEY))
-        marked = arrived.join(counted.withColumn("order_count", F.lit(0)), _ORDER_KEY, "left")
-        marked = checkpoint(marked.fillna({"order_count": 1}).withColumn("last_delivery", F.lit(delivery)))
-        self.store.add(delivery, totals=_add_up(marked), orders=marked.where("order_count = 1").select(*_ORDER_KEY))
+        marked = arrived.join(counted.withColumnRenamed("cut_rows", "before"), _ORDER_KEY, "left").fillna({"before": 0})
+        gained = F.expr("int(before + cut_rows > 0) - int(before > 0)")
+        marked = checkpoint(marked.withColumns({"order_count": gained, "last_delivery": F.lit(delivery)}))
+        self.store.add(delivery, totals=_add_up(marked), orders=marked.select(*_ORDER_KEY, "cut_rows"))
 
     def read(self) -> DataFrame:
-        return self.store.read("totals").withColumn("cut_value", round_money(or_default("cut_value")))
+        """The totals of the products that have cuts left."""
+        totals = self.store.read("totals").where("order_count > 0")
+        return totals.withColumn("cut_value", round_money(or_default("cut_value")))
+
+
+def _add_up_orders(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_ORDER_KEY).agg(F.sum("cut_rows").alias("cut_rows")).where("cut_rows != 0")
 
 
 def _add_up(changes: DataFrame) -> DataFrame:

@@ -7,24 +7,27 @@ from shortfall.defaults import TOP_N
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import month_of
 from shortfall.functions.money import line_value, round_money
+from shortfall.operators.changes import weighted_cuts
 from shortfall.operators.indicator import with_month_key
 from shortfall.operators.ranking import ranking_candidates, top_products
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import order_linked
 from shortfall.sources.deliveries import MONTH, DeliveryStore, Layout, Step, with_keys_of
 from shortfall.sources.partitioned import PartitionedTable, distinct_values
+from shortfall.sources.schemas import COPIES
 from shortfall.sources.storage import checkpoint
 
 _KEY = [*STOCK_KEY, MONTH]
 _LIST = ["branch_id", MONTH]
-_TOTALS = "report_month string, branch_id string, product_id bigint, cut_value decimal(38,9)"
+_TOTALS = "report_month string, branch_id string, product_id bigint, cut_value decimal(38,9), cut_rows bigint"
 _LISTS = "report_month string, branch_id string, top_rank int, product_id bigint, cut_value decimal(18,2)"
 
 
 class MonthlyRankings:
     """The lists, and behind them the value of every product: a negative cut can bring any of them back into a list.
 
-    A product that master data makes eligible later on enters a list with its next cut.
+    A product that master data makes eligible later on enters a list with its next cut. One whose last cut is withdrawn
+    leaves it, unlike one whose cuts add up to nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, stock: DataFrame, n: int = TOP_N):
@@ -33,9 +36,10 @@ class MonthlyRankings:
         self.products, self.stock, self.n = products, stock, n
 
     def merge(self, delivery: int, cuts: DataFrame) -> None:
-        """Add a delivery and update the lists that it touches. A replay repeats only the update."""
-        by_month = order_linked(cuts).where(present(*STOCK_KEY)).groupBy(month_of().alias("month_start"), *STOCK_KEY)
-        arrived = checkpoint(with_month_key(by_month.agg(F.sum(line_value()).alias("cut_value"))))
+        """Add plain or signed cuts and update the lists that they touch. A replay repeats only the update."""
+        changes = weighted_cuts(order_linked(cuts).where(present(*STOCK_KEY)))
+        sums = F.sum(line_value()).alias("cut_value"), F.sum(COPIES).alias("cut_rows")
+        arrived = checkpoint(with_month_key(changes.groupBy(month_of().alias("month_start"), *STOCK_KEY).agg(*sums)))
         self.store.add(delivery, totals=arrived)
 
         months = distinct_values(arrived, MONTH)
@@ -65,10 +69,10 @@ class MonthlyRankings:
         return current.join(open_lists, _LIST, "left_anti").unionByName(everyone)
 
     def _candidates(self, months: list[str], narrow: Step) -> DataFrame:
-        totals = self.store.read("totals", lambda month: month in months, narrow)
+        totals = self.store.read("totals", lambda month: month in months, narrow).where("cut_rows > 0")
         rounded = totals.withColumn("cut_value", round_money(or_default("cut_value")))
         return ranking_candidates(rounded, self.products, self.stock).drop("description")
 
 
 def _add_up(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_KEY).agg(F.sum("cut_value").alias("cut_value"))
+    return changes.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in ("cut_value", "cut_rows")))

@@ -17,6 +17,8 @@ from shortfall.sources.schemas import COPIES
 
 # A day's rows are compared in this many cells, so one corrected row brings that share of its day into the shuffle.
 _CELLS_PER_DAY = 256
+# The most copies of a row that one task writes out at a time.
+_COPIES_AT_ONCE = 100_000
 
 
 def signed(rows: DataFrame, copies: int = 1) -> DataFrame:
@@ -24,6 +26,37 @@ def signed(rows: DataFrame, copies: int = 1) -> DataFrame:
     return rows.withColumn(COPIES, F.lit(copies).cast("bigint"))
 
 
+def is_signed(rows: DataFrame) -> bool:
+    return COPIES in rows.columns
+
+
+def as_changes(rows: DataFrame) -> DataFrame:
+    """Signed changes as they are, and plain rows as additions."""
+    return rows if is_signed(rows) else signed(rows)
+
+
+def repeated(rows: DataFrame, copies: str, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each row as often as the SQL `copies` says. A mass of copies is made by many tasks."""
+    lots = f"explode(sequence({copies}, 1, -{_COPIES_AT_ONCE})) AS left"
+    dealt = rows.where(f"{copies} > 0").selectExpr(*columns, lots).hint("rebalance", *columns, "left")
+    return dealt.selectExpr(*columns, f"explode(sequence(1, least(left, {_COPIES_AT_ONCE})))").select(*columns)
+
+
+def added_and_withdrawn(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """What plain or signed rows come to: the rows added, once for each copy, and the negative changes, if any."""
+    if not is_signed(rows) or rows.where(F.col(COPIES) != 1).isEmpty():
+        return rows.drop(COPIES), None
+    changes = skew.compact_checkpoint(add_up_changes(rows))
+    withdrawn = changes.where(F.col(COPIES) < 0)
+    return repeated(changes, COPIES, changes.drop(COPIES).columns), None if withdrawn.isEmpty() else withdrawn
+
+
+def add_up_changes(changes: DataFrame) -> DataFrame:
+    """One change for each distinct row, unless its changes cancel."""
+    same_row = changes.groupBy(*changes.drop(COPIES).columns)
+    return same_row.agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+
+
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash as a decimal, which can be added up without overflow. It tells in which column a null stands."""
     return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns)).cast("decimal(19,0)")
@@ -52,19 +85,26 @@ def net_changes(changes: DataFrame) -> DataFrame:
     )
     differing = skew.compact_checkpoint(balances.where("rows != 0 OR hashes != 0").select("_cell"))
     if differing.count() <= skew.BROADCAST_ROWS:
-        changes = in_cells.join(F.broadcast(differing), "_cell", "left_semi")
-    return changes.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+        changes = in_cells.join(F.broadcast(differing), "_cell", "left_semi").drop("_cell")
+    return add_up_changes(changes)
+
+
+def weighted_cuts(cuts: DataFrame) -> DataFrame:
+    """Plain or signed cuts as changes whose `qty`, and with it their value, is that of all their copies together."""
+    return cuts.withColumn("qty", _times_copies("qty").cast("decimal(23,3)")) if is_signed(cuts) else signed(cuts)
 
 
 def signed_movements(cuts: DataFrame, invoice_lines: DataFrame, *extra: str) -> DataFrame:
     """The `movements` of changes to both facts. Each value counts as often as its row is added or withdrawn."""
-    # With any wider type, Spark would make room for the product by dropping decimal places.
-    copies = F.col(COPIES).cast("decimal(19,0)")
-    cuts = cuts.withColumn("qty", (F.col("qty") * copies).cast("decimal(23,3)"))
-    return movements(cuts, invoice_lines.withColumn("amount", F.col("amount") * copies), COPIES, *extra)
+    return movements(weighted_cuts(cuts), invoice_lines.withColumn("amount", _times_copies("amount")), COPIES, *extra)
 
 
 def signed_totals(moved: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Unrounded `cut_value` and `revenue` of signed movements, and `counted_rows`: 0 once all are withdrawn."""
     sums = [F.sum(name).alias(name) for name in ("cut_value", "revenue")]
     return moved.groupBy(*keys).agg(*sums, F.sum(COPIES).alias("counted_rows"))
+
+
+def _times_copies(name: str) -> Column:
+    # With any wider type, Spark would make room for the product by dropping decimal places.
+    return F.col(name) * F.col(COPIES).cast("decimal(19,0)")

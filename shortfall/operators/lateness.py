@@ -20,8 +20,8 @@ from shortfall.operators.run_calendar import pending_runs
 from shortfall.operators.stock import STOCK_KEY, known_stock
 
 
-def late_rows(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
-    """Every late row of both facts, with how late it was. The facts may be streams."""
+def late_rows(cuts: DataFrame, invoice_lines: DataFrame, *extra: str) -> DataFrame:
+    """Every late row of both facts, with how late it was and any `extra` columns. The facts may be streams."""
 
     def late(name: str, facts: DataFrame, value: Column | str) -> DataFrame:
         return facts.where(is_late()).select(
@@ -29,6 +29,7 @@ def late_rows(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
             *("branch_id", "order_id", "product_id", "ts", "loaded_at"),
             round_money(value).alias("row_value"),
             seconds_between(cut_off(), "loaded_at").alias("late_seconds"),
+            *extra,
         )
 
     return late("cuts", cuts, line_value()).unionByName(late("invoice_lines", invoice_lines, "amount"))

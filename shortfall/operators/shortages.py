@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import present
 from shortfall.functions.dates import day_of, seconds_between
 from shortfall.functions.money import line_value, money_sum, quantity_sum
+from shortfall.operators.changes import as_changes, is_signed
 from shortfall.operators.skew import skew_join
 from shortfall.operators.slices import look_back
 from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY
+from shortfall.sources.schemas import COPIES
 
 BURST_GAP_HOURS = 6
 # An invoice line belongs to a cut of its order line if it is at most this much earlier, or later.
@@ -101,22 +103,32 @@ def merge_bursts(fragments: DataFrame, gap_hours: int = BURST_GAP_HOURS) -> Data
     return bursts.drop("burst")
 
 
+def cuts_of_bursts(cuts: DataFrame, bursts: DataFrame, gap_hours: int = BURST_GAP_HOURS) -> DataFrame:
+    """The cuts that these bursts were made of. They meet by time slot, which spreads a busy product over tasks."""
+    slots = F.explode(F.sequence(_time_slot("first_ts", gap_hours), _time_slot("last_ts", gap_hours)))
+    covered = bursts.select("product_id", slots.alias("slot"))
+    in_slots = cuts.withColumn("slot", _time_slot("ts", gap_hours))
+    return skew_join(in_slots, covered, covered.columns, "left_semi").select(cuts.columns)
+
+
 def partial_deliveries(cuts: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Each pair of a cut and a positive invoice line of the same order line that lie close in time.
 
     The join key includes a time slot as wide as the allowed distance, so a cut meets the invoices of two slots at most.
+    If a side is signed, so are the pairs: by the product of their rows' copies.
     """
     line, width = ["order_id", "branch_id", "product_id"], MATCH_HOURS_BEFORE + MATCH_HOURS_AFTER
     earliest = f"cut_ts - INTERVAL {MATCH_HOURS_BEFORE} HOURS"
     latest = f"cut_ts + INTERVAL {MATCH_HOURS_AFTER} HOURS"
-    cut_side = cuts.selectExpr(*line, "ts AS cut_ts", "qty AS cut_qty").withColumn(
+    cut_side = as_changes(cuts).selectExpr(*line, "ts AS cut_ts", "qty AS cut_qty", f"{COPIES} AS cuts").withColumn(
         "slot", F.explode(F.sequence(_time_slot(earliest, width), _time_slot(latest, width)))
     )
-    invoiced = invoice_lines.where("amount > 0").select(
-        *line, F.col("ts").alias("invoice_ts"), "amount", _time_slot("ts", width).alias("slot")
+    invoiced = as_changes(invoice_lines.where("amount > 0")).select(
+        *line, F.col("ts").alias("invoice_ts"), "amount", COPIES, _time_slot("ts", width).alias("slot")
     )
     pairs = skew_join(invoiced, cut_side, [*line, "slot"]).where(f"invoice_ts BETWEEN {earliest} AND {latest}")
-    return pairs.select(*line, "cut_ts", "invoice_ts", "cut_qty", "amount")
+    sign = [f"cuts * {COPIES} AS {COPIES}"] if is_signed(cuts) or is_signed(invoice_lines) else []
+    return pairs.selectExpr(*line, "cut_ts", "invoice_ts", "cut_qty", "amount", *sign)
 
 
 def _time_slot(moment: str, hours: int) -> Column:

@@ -10,6 +10,7 @@ from shortfall.operators.skew import broadcast_if_small
 from shortfall.session import side_by_side
 from shortfall.sources import storage
 from shortfall.sources.partitioned import PartitionedTable, empty_table
+from shortfall.sources.schemas import SourceError
 
 MONTH = "report_month"
 # This many parts of one level are folded into one part of the next.
@@ -56,6 +57,7 @@ class DeliveryStore:
         if self.is_applied(delivery):
             return
         count = self._count()
+        storage.first_note(self.spark, f"{self.folder}/columns", self._columns())
         [new_part], folded = _parts(count + 1) - _parts(count), _parts(count) - _parts(count + 1)
 
         def write(name: str) -> None:
@@ -76,7 +78,15 @@ class DeliveryStore:
         return self.layouts[name].add_up(narrow(self._read_parts(name, _parts(self._count()), in_month)))
 
     def _count(self) -> int:
-        return sum(name.isdigit() for name in storage.names_in(self.spark, f"{self.folder}/applied"))
+        """The number of recorded deliveries. Parts with other columns would read as nulls, so they are refused."""
+        count = sum(name.isdigit() for name in storage.names_in(self.spark, f"{self.folder}/applied"))
+        note = f"{self.folder}/columns"
+        if count and not (storage.exists(self.spark, note) and storage.read_note(self.spark, note) == self._columns()):
+            raise SourceError(f"{self.folder} was stored with other columns; rebuild it in a new output folder")
+        return count
+
+    def _columns(self) -> str:
+        return "\n".join(f"{name}: {' '.join(layout.schema.split())}" for name, layout in sorted(self.layouts.items()))
 
     def _read_parts(self, name: str, parts: set[str], in_month: Callable[[str], bool] = bool) -> DataFrame:
         path, schema = f"{self.folder}/{name}", self.layouts[name].schema

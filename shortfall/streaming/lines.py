@@ -1,38 +1,66 @@
-"""Streams that append single lines: the order detail, late rows and partial deliveries."""
+"""Streams of single lines: the order detail, late rows and partial deliveries.
 
-from collections.abc import Callable, Sequence
+Each appends to a plain table by month. Over landed tables they follow corrections too: the lines of a row that the
+source changes or removes are taken out of that table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shortfall.functions.dates import month_key
+from shortfall.functions.money import line_value, round_money
+from shortfall.incremental.lines import LINES_PER_ROW, LineTable
 from shortfall.incremental.matches import DeliveryMatches, order_line_events
+from shortfall.operators.changes import added_and_withdrawn, is_signed
 from shortfall.operators.detail import LINE_COLUMNS, detail_lines
 from shortfall.operators.lateness import late_rows
-from shortfall.sources.partitioned import empty_table, overwrite_partitions
-from shortfall.sources.schemas import DETAIL_MASTERS
-from shortfall.sources.storage import exists, output_folder
+from shortfall.operators.skew import skew_join
+from shortfall.operators.stock import STOCK_KEY, stock_row_counts
+from shortfall.operators.summary import order_linked
+from shortfall.sources.schemas import COPIES, DETAIL_MASTERS
+from shortfall.sources.storage import checkpoint, output_folder
 from shortfall.sources.tables import read_tables
 from shortfall.streaming.runner import Pace, Stream
 
+_DETAIL = """
+    ts timestamp_ntz, branch_id string, order_id bigint, order_status string, supervisor string, rep string,
+    product_id bigint, description string, cut_qty decimal(14,3), cut_value decimal(18,2)
+"""
+_LATE_ROWS = """
+    table_name string, branch_id string, order_id bigint, product_id bigint, ts timestamp_ntz, loaded_at timestamp_ntz,
+    row_value decimal(18,2), late_seconds bigint
+"""
+
 
 def stream_order_detail(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Enrich each arriving cut with product, order status and sales team, and append it to a table by month."""
+    """Enrich each arriving cut with product, order status and sales team, and append it to a table by month.
+
+    A line keeps the master data of its arrival. A withdrawn cut takes along all the lines that it gave then.
+    """
     folder = f"{output_folder(spark, output)}/detail_lines"
-    stream = Stream(spark, source, folder, pace)
-    masters = read_tables(spark, source, *DETAIL_MASTERS)
+    stream, table = Stream(spark, source, folder, pace), LineTable(spark, folder, _DETAIL)
+    products, stock, *orders_and_teams = read_tables(spark, source, *DETAIL_MASTERS)
 
-    def enrich(cuts: DataFrame) -> DataFrame:
-        return detail_lines(cuts, *masters).select("ts", *LINE_COLUMNS, month_key("report_day").alias("report_month"))
+    def merge(batch: int, cuts: DataFrame) -> None:
+        (added, withdrawn), extra = added_and_withdrawn(order_linked(cuts)), []
+        if is_signed(cuts):
+            counts = stock_row_counts(stock).withColumnRenamed("stock_rows", LINES_PER_ROW)
+            added, extra = skew_join(added, counts, STOCK_KEY), [LINES_PER_ROW]
+        lines = detail_lines(added, products, stock, *orders_and_teams, extra).select("ts", *LINE_COLUMNS, *extra)
+        table.merge(batch, lines, None if withdrawn is None else _as_listed(withdrawn))
 
-    return _append(spark, stream, stream.read("cuts"), f"{folder}/table", enrich, ["report_month"]).drop("report_month")
+    stream.run_merges(stream.follow("cuts").drop("loaded_at"), merge)
+    return table.read()
 
 
 def stream_late_rows(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the rows that missed their day's 08:00 cut-off in a table of their own, so that none is lost silently."""
     folder = f"{output_folder(spark, output)}/late_rows"
-    stream = Stream(spark, source, folder, pace)
-    return _append(spark, stream, late_rows(*stream.facts()), f"{folder}/table")
+    stream, table = Stream(spark, source, folder, pace), LineTable(spark, folder, _LATE_ROWS)
+
+    def merge(batch: int, changes: DataFrame) -> None:
+        table.merge(batch, *added_and_withdrawn(checkpoint(changes)))
+
+    stream.run_merges(late_rows(*stream.signed_facts(), COPIES), merge)
+    return table.read()
 
 
 def stream_cut_invoice_match(
@@ -42,28 +70,11 @@ def stream_cut_invoice_match(
     folder = f"{output_folder(spark, output)}/partial_deliveries"
     stream = Stream(spark, source, folder, pace)
     matches = DeliveryMatches(spark, folder)
-    stream.run_merges(order_line_events(*stream.facts()), matches.merge)
+    stream.run_merges(order_line_events(*stream.signed_facts()), matches.merge)
     return matches.read()
 
 
-def _append(
-    spark: SparkSession,
-    stream: Stream,
-    rows: DataFrame,
-    path: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """Give every batch partitions of its own, so that a repeated batch replaces itself. Returns the table.
-
-    `prepare` gets each batch as a plain table, whose hot keys can be found and spread.
-    """
-
-    def write(number: int, batch: DataFrame) -> None:
-        overwrite_partitions(prepare(batch).withColumn("delivery", F.lit(number)), path, [*partition_by, "delivery"])
-
-    stream.run_merges(rows, write)
-    schema = prepare(rows).schema
-    if not exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+def _as_listed(changes: DataFrame) -> DataFrame:
+    """Changes to cuts with those columns of their detail lines that no master data can alter."""
+    figures = {"cut_qty": changes["qty"], "cut_value": round_money(line_value())}
+    return changes.withColumns(figures).select("ts", "order_id", *STOCK_KEY, *figures, COPIES)

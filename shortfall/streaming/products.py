@@ -1,7 +1,7 @@
 """Product figures from the stream of cuts.
 
 Their state grows with the business, so it lives in partitioned tables rather than in Spark's state store: a batch reads
-and writes only its own keys, and its joins keep adaptive execution.
+and writes only its own keys, and its joins keep adaptive execution. Over landed tables they follow corrections too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,17 @@ from shortfall.streaming.runner import Pace, Stream
 def stream_product_summary(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Monthly cut totals of each branch's stocked products, with exact distinct orders."""
+    """Monthly cut totals of each branch's stocked products, with exact distinct orders.
+
+    Totals are kept for all products, so a withdrawal meets its cut even if the stock has changed in between.
+    """
     folder = f"{output_folder(spark, output)}/product_summary"
     stream = Stream(spark, source, folder, pace)
     products, stock = read_tables(spark, source, "products", "stock")
     totals = ProductMonthTotals(spark, folder)
-
-    def merge(batch: int, cuts: DataFrame) -> None:
-        totals.merge(batch, only_stocked(cuts, products, stock))
-
-    stream.run_merges(_cuts(stream), merge)
-    return totals.read().drop("last_delivery")
+    stream.run_merges(_cuts(stream), totals.merge)
+    stored = totals.read().drop("last_delivery")
+    return only_stocked(stored, products, stock).select(stored.columns)
 
 
 def stream_top_products(
@@ -56,4 +56,4 @@ def stream_cut_bursts(
 
 def _cuts(stream: Stream) -> DataFrame:
     """Spark cannot prune columns inside a batch, so unused ones are dropped before it."""
-    return stream.read("cuts").drop("loaded_at")
+    return stream.follow("cuts").drop("loaded_at")

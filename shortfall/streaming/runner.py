@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shortfall.operators.changes import signed
+from shortfall.operators.changes import as_changes
 from shortfall.session import private_session
 from shortfall.sources import storage
 from shortfall.sources.claims import claimed
@@ -42,21 +42,23 @@ class Stream:
         self._source, self._folder, self._pace = source, folder, pace
         self._paths: dict[str, str] = {}
 
-    def read(self, name: str) -> DataFrame:
+    def follow(self, name: str) -> DataFrame:
+        """The stream of a fact table: signed changes from the feed of a landed one, and else the rows of new files."""
         if not str(self._source).startswith(CATALOG_PREFIX):
-            self._paths[name] = table_path(self._session, self._source, name)
+            path = table_path(self._session, self._source, name)
+            feed = change_feed(self._session, path)
+            has_feed = not storage.file_version(self._session, path) and feed.deliveries()
+            # A stream that began on the files stays with them, or it would count all rows again when a feed appears.
+            is_new = not storage.exists(self._session, f"{self._folder}/checkpoint")
+            choice = "feed" if has_feed and is_new else "files"
+            if storage.first_note(self._session, f"{self._folder}/reads/{name}", choice) == "feed":
+                return changes_to(feed.stream(self._pace.files_per_batch), name)
+            self._paths[name] = path
         return read_stream(self._session, self._source, name, self._pace.files_per_batch)
 
-    def facts(self) -> list[DataFrame]:
-        """The streams of cuts and of invoice lines."""
-        return [self.read(name) for name in FACTS]
-
     def signed_facts(self) -> list[DataFrame]:
-        """The streams of signed changes to cuts and to invoice lines.
-
-        A landed table has a feed of them, withdrawals included. The rows of any other table are all additions.
-        """
-        return [self._signed(name) for name in FACTS]
+        """The streams of signed changes to cuts and to invoice lines. Without a feed they are all additions."""
+        return [as_changes(self.follow(name)) for name in FACTS]
 
     def changes(self, feed: str) -> list[DataFrame]:
         """The streams of signed changes to cuts and to invoice lines that the feed at this path holds."""
@@ -82,18 +84,6 @@ class Stream:
         self._session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
         self._run(totals, "complete", on_batch)
 
-    def _signed(self, name: str) -> DataFrame:
-        if str(self._source).startswith(CATALOG_PREFIX):
-            return signed(self.read(name))
-        path = table_path(self._session, self._source, name)
-        feed = change_feed(self._session, path)
-        has_feed = not storage.file_version(self._session, path) and feed.deliveries()
-        # A stream that began on the files stays with them, or it would count all rows again when a feed appears.
-        began_on = storage.first_note(self._session, f"{self._folder}/reads/{name}", "feed" if has_feed else "files")
-        if began_on == "files":
-            return signed(self.read(name))
-        return changes_to(feed.stream(self._pace.files_per_batch), name)
-
     def _run(self, rows: DataFrame, mode: str, handle: Callable[[int, DataFrame], object]) -> None:
         def on_batch(batch: DataFrame, number: int) -> None:
             claim.confirm()

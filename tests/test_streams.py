@@ -16,7 +16,7 @@ from shortfall.sources.tables import SourceError
 from shortfall.streaming import indicators, lines, products
 from shortfall.streaming.runner import Pace
 from tests.sample_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, cut, data_files, invoice, rows, stopping_at, write_source
+from tests.support import add_file, assert_matches_sql, cut, data_files, frame, invoice, rows, stopping_at, write_source
 
 STREAMS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
 
@@ -130,12 +130,20 @@ def test_landed_tables_can_be_streamed(spark, small, tmp_path):
     assert_matches_sql(job(spark, tmp_path / "landed", tmp_path), job, small)
 
 
-def test_a_stream_of_lines_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
+def test_a_stream_that_began_on_files_counts_relanded_rows_once_and_stops_at_withdrawn_ones(spark, tmp_path):
+    landed = tmp_path / "landed"
+
+    def late_cuts(orders: list[int]) -> list[tuple]:
+        return [cut(order=order, loaded_at="2024-04-01 00:00:00") for order in orders]
+
     def land_and_stream(name: str, orders: list[int], output: str = "stream") -> int:
-        landed, cuts = tmp_path / "landed", [cut(order=order, loaded_at="2024-04-01 00:00:00") for order in orders]
-        ingest.fact_landing(spark, write_source(tmp_path / name, cuts=cuts, invoice_lines=[invoice()]), landed)
+        source = write_source(tmp_path / name, cuts=late_cuts(orders), invoice_lines=[invoice()])
+        ingest.fact_landing(spark, source, landed)
         return lines.stream_late_rows(spark, landed, tmp_path / output).count()
 
+    for name, records in {"cuts": late_cuts([1]), "invoice_lines": [invoice()]}.items():
+        frame(spark, name, records).write.parquet(str(landed / name / "report_day=2024-03-19"))
+    assert lines.stream_late_rows(spark, landed, tmp_path / "stream").count() == 1
     assert land_and_stream("first", [1]) == land_and_stream("again", [1]) == 1
     assert land_and_stream("late", [1, 1, 5]) == 3
     with pytest.raises(SourceError, match="rows of cuts from 2024-03-19 on were changed or removed"):
