@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT
@@ -43,17 +43,23 @@ def run_product_totals(cuts: DataFrame, run_dates: Sequence[date], restated: boo
     """The day's and the month's product totals of each run: the input of both summaries and both rankings.
 
     For one run the cuts are simply added up by period. Doing so for many would count each cut once per run, so the
-    month's running totals are computed once and every run takes the latest that falls in its period. Restated runs
-    each see a day differently, and cannot share them.
+    month's running totals are computed once and every run takes the latest that falls in its period. If that is
+    of the run date itself, a restated run takes it without that day's late cuts.
     """
     cuts, periods = reported_facts(cuts, run_dates, restated), run_periods(cuts.sparkSession, run_dates)
-    if len(run_dates) == 1 or restated:
+    if len(run_dates) == 1:
         return product_cut_totals(_in_runs(cuts.withColumn("report_day", day_of()), periods, restated), *BLOCK)
 
-    latest = _in_runs(daily_product_totals(cuts), periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
-    of_month = {"cut_qty": "month_qty", "cut_value": "month_value", "order_count": "month_orders"}
-    figures = [f"IF(period_kind = 'day', {name}, {running}) AS {name}" for name, running in of_month.items()]
-    return latest.selectExpr(*BLOCK, *STOCK_KEY, *figures)
+    def figure(name: str, running: str) -> Column:
+        chosen = F.when(F.col("period_kind") == "day", F.col(name))
+        if restated:
+            chosen = chosen.when(F.col("report_day") == F.col("run_date"), F.col(f"early_{running}"))
+        return chosen.otherwise(F.col(f"month_{running}")).alias(name)
+
+    days = daily_product_totals(cuts, F.expr("came_early IS NOT TRUE") if restated else None)
+    latest = _in_runs(days, periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
+    figures = figure("cut_qty", "qty"), figure("cut_value", "value"), figure("order_count", "orders")
+    return latest.select(*BLOCK, *STOCK_KEY, *figures).where("order_count > 0")
 
 
 def run_detail(

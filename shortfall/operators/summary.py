@@ -17,6 +17,9 @@ CUT_FIGURES = ["cut_qty", "cut_value", "order_count"]
 STOCK_FIGURES = ["available_qty", "on_hand_qty", "blocked_qty", "indemnity_qty"]
 SUMMARY_COLUMNS = [*BRANCH_PRODUCT, "description", *CUT_FIGURES, *STOCK_FIGURES]
 
+# One digit short of the widest decimal, so that a difference of two sums keeps all nine places.
+_EXACT_SUM = "decimal(37,9)"
+
 
 def order_linked(cuts: DataFrame) -> DataFrame:
     """The dated cuts that belong to an order. Summary and detail list only these; the indicator counts all."""
@@ -70,16 +73,24 @@ def stock_positions(
     return positions.withColumns({name: or_default(name) for name in CUT_FIGURES}).select(*SUMMARY_COLUMNS)
 
 
-def daily_product_totals(cuts: DataFrame) -> DataFrame:
+def daily_product_totals(cuts: DataFrame, is_late: Column | None = None) -> DataFrame:
     """Each day's figures by branch and product, those of its month so far, and its month's `next_cut_day`.
 
     Distinct orders cannot be added over days, so an order is credited to the month on the first day it was cut.
-    Neither window ever holds more than the days of one month.
+    Neither window ever holds more than the days of one month. With `is_late` there are also `early_qty`, `early_orders`
+    and `early_value`: the month's figures without the late cuts of that one day.
     """
+    late = F.lit(False) if is_late is None else is_late
     order_days = (
         order_linked(cuts)
         .groupBy(month_of().alias("month_start"), day_of().alias("report_day"), *STOCK_KEY, "order_id")
-        .agg(F.sum("qty").alias("qty"), F.sum(line_value()).alias("exact_value"))
+        .agg(
+            F.sum("qty").alias("qty"),
+            F.sum(line_value()).alias("exact_value"),
+            F.sum(F.when(late, F.col("qty"))).alias("late_qty"),
+            F.sum(F.when(late, line_value())).alias("late_value"),
+            F.bool_and(late).alias("only_late"),
+        )
     )
     same_order = Window.partitionBy("order_id", *STOCK_KEY, "month_start")
     days = (
@@ -90,19 +101,29 @@ def daily_product_totals(cuts: DataFrame) -> DataFrame:
             or_default(F.sum("exact_value")).alias("exact_value"),
             F.count("*").alias("order_count"),
             F.expr("count_if(report_day = first_cut_day)").alias("new_orders"),
+            quantity_sum("late_qty").alias("late_qty"),
+            or_default(F.sum("late_value")).cast(_EXACT_SUM).alias("late_value"),
+            F.expr("count_if(report_day = first_cut_day AND only_late)").alias("late_orders"),
         )
     )
     month_so_far = Window.partitionBy(*STOCK_KEY, "month_start").orderBy("report_day")
+    qty, orders, value = (F.sum(name).over(month_so_far) for name in ("cut_qty", "new_orders", "exact_value"))
+    early = [
+        (qty.cast(QUANTITY) - F.col("late_qty")).cast(QUANTITY).alias("early_qty"),
+        (orders - F.col("late_orders")).alias("early_orders"),
+        round_money(value.cast(_EXACT_SUM) - F.col("late_value")).alias("early_value"),
+    ]
     return days.select(
         "report_day",
         *BRANCH_PRODUCT,
         "cut_qty",
         "order_count",
         round_money("exact_value").alias("cut_value"),
-        F.sum("cut_qty").over(month_so_far).cast(QUANTITY).alias("month_qty"),
-        F.sum("new_orders").over(month_so_far).alias("month_orders"),
-        round_money(F.sum("exact_value").over(month_so_far)).alias("month_value"),
+        qty.cast(QUANTITY).alias("month_qty"),
+        orders.alias("month_orders"),
+        round_money(value).alias("month_value"),
         F.lead("report_day").over(month_so_far).alias("next_cut_day"),
+        *([] if is_late is None else early),
     )
 
 
