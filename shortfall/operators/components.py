@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shortfall.operators.skew import compact_checkpoint
 from shortfall.sources.storage import checkpoint
 
+# A task holds about this many links at most, in under 200 MB, however large its partition is.
+LINKS_AT_ONCE = 1 << 20
 # The more links a task sees at first, the fewer passes follow.
 _TASK_MEGABYTES = 16
 
@@ -22,8 +24,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _is_settled(pointers):
         least_parents = checkpoint(pointers.groupBy("node").agg(F.min("parent"))).toDF("parent", "grandparent")
         lifted = pointers.join(least_parents, "parent", "left").select("node", F.coalesce("grandparent", "parent"))
-        # After the first collapse a node has one parent per task at most, so bringing them together is bounded.
-        pointers = checkpoint(_collapse_in_tasks(_collapse_in_tasks(lifted).repartition("node")))
+        # After the first collapse a node has one parent per portion at most, so bringing them together is bounded.
+        by_node = _collapse_in_tasks(lifted).repartition("node").sortWithinPartitions("node")
+        pointers = checkpoint(_collapse_in_tasks(by_node))
     roots = pointers.select("parent").distinct().select("parent", "parent")
     return pointers.union(roots).toDF("node", "component")
 
@@ -36,24 +39,40 @@ def _is_settled(pointers: DataFrame) -> bool:
 
 
 def _collapse_in_tasks(links: DataFrame) -> DataFrame:
-    """Replace each partition's links by pointers from every node to the least node that it reaches in the partition."""
+    """Replace each portion of a partition's links by pointers from every node to the least node that it reaches there.
+
+    The pointer of a portion's last node joins the next portion, so all the parents of a node meet if links are sorted.
+    """
+    at_once = LINKS_AT_ONCE
 
     # Defined here so that it is sent to the executors by value; they need not have this package installed.
     def collapse(batches):
         import numpy as np
         import pyarrow as pa
 
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, indices = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        left, right = indices.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        moved = nodes[root] != nodes
-        yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+        def pointers(ends):
+            nodes, indices = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+            left, right = indices.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root[root] != root).any():
+                    root = root[root]
+            return np.stack([nodes, nodes[root]])[:, nodes[root] != nodes]
+
+        def as_batch(ends):
+            return pa.record_batch({"node": ends[0], "parent": ends[1]})
+
+        portion, size = [], 0
+        for batch in batches:
+            portion.append(np.stack([column.to_numpy() for column in batch.columns]))
+            size += len(batch)
+            if size >= at_once:
+                found = pointers(portion)
+                goes_on = found[0] == portion[-1][0, -1]
+                yield as_batch(found[:, ~goes_on])
+                portion, size = [found[:, goes_on]], 0
+        if portion:
+            yield as_batch(pointers(portion))
 
     return links.mapInArrow(collapse, "node bigint, parent bigint")
