@@ -40,9 +40,10 @@ def report_restatement(
     if handled:
         inputs = [tables[name] for name in ("cuts", "invoice_lines", "products", "stock")]
         changes = checkpoint(report_changes(*inputs, handled))
-        with claimed(spark, folder):
+        with claimed(spark, folder) as claim:
             for run_dates in by_reported_month(listed.differing(changes, handled)):
                 published = publish(spark, Report(tables, run_dates, settings, restated=True), folder, DUE_CLOCK)
+                claim.confirm()
                 listed.replace(deal_out(_as_written(changes, published, run_dates), "run_date"), run_dates)
     return listed.read(_CHANGES, handled)
 

@@ -1,6 +1,7 @@
 """Building source tables, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -65,6 +66,13 @@ def write_source(folder: Path, files: int = 1, **tables: Sequence[tuple]) -> str
     return str(folder)
 
 
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """An address of the folder that only Hadoop can open, as with a cluster's storage."""
+    name = f"shared{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", folder.as_uri())
+    return f"viewfs://{name}/data"
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order delivered, with decimals, dates and times as text."""
     selected = result.select(*columns) if columns else result

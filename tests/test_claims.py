@@ -7,11 +7,11 @@ from datetime import date
 import pytest
 
 from shortfall.cli import main
-from shortfall.plans import history, ingest, runs
+from shortfall.plans import history, ingest, restating, runs
 from shortfall.sources import claims, storage
 from shortfall.sources.claims import FolderInUse, claimed
 from shortfall.streaming import indicators
-from tests.support import data_files, rows
+from tests.support import cut, data_files, invoice, mounted, rows, write_source
 
 DAY = date(2024, 3, 15)
 
@@ -89,3 +89,23 @@ def test_a_monitor_that_was_taken_over_records_nothing(spark, small, tmp_path, m
     with pytest.raises(FolderInUse, match="taken over"):
         runs.monitored_report_run(spark, small, tmp_path, DAY, DAY)
     assert spark.read.parquet(str(tmp_path / "ledger")).isEmpty()
+
+
+def test_a_restatement_that_was_taken_over_lists_no_changes(spark, tmp_path, monkeypatch):
+    late, ledger = cut(loaded_at="2024-03-22 10:00:00"), [("2024-03-20", None, None)]
+    source = write_source(tmp_path / "source", cuts=[late], invoice_lines=[invoice()], run_ledger=ledger)
+    output, publish = tmp_path / "reports", restating.publish
+    monkeypatch.setattr(restating, "publish", lambda *given: ((output / "_claims" / "2").touch(), publish(*given))[1])
+    with pytest.raises(FolderInUse, match="taken over"):
+        restating.report_restatement(spark, source, output)
+    assert not list(output.glob("restatements/run_date=*"))
+
+
+def test_claims_hold_on_a_file_system_other_than_the_local_one(spark, tmp_path):
+    folder = mounted(spark, tmp_path)
+    with claimed(spark, folder) as first:
+        assert not storage.create_new(spark, first.path)
+        with pytest.raises(FolderInUse), claimed(spark, folder):
+            pass
+    with claimed(spark, folder) as second:
+        assert second.number == 2
