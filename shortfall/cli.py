@@ -20,7 +20,7 @@ from shortfall.plans.publishing import REPORT_TABLES, ReportSettings, report_tab
 from shortfall.session import get_session
 from shortfall.sources.claims import FolderInUse
 from shortfall.sources.database import Database
-from shortfall.sources.schemas import FACTS, SCHEMAS
+from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import pinned
 from shortfall.streaming.corrections import follow_corrections
 
@@ -104,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--table", action="append", metavar="NAME[=RELATION]", help="default: all that a report reads")
 
     add_mode("snapshot", _snapshot, "store the source's report tables as the next version of <output>")
+    restore = add_mode("restore", _restore, "make an earlier version of <output> current again", False)
+    restore.add_argument("--version", type=int, required=True, help="the version to go back to")
+    restore.add_argument("--table", action="append", default=[], metavar="NAME", help="default: all that it has")
     add_report_mode("versioned", _versioned, "publish a report from one version, below <output>/source_version=<n>")
     changes = add_mode("changes", _changes, "append the facts' changes from --old to --source to the feed <output>")
     changes.add_argument("--old", required=True, help="the earlier state, as a source")
@@ -157,13 +160,18 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{options.output}@v{number}")
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    number = versioning.restore_version(spark, options.output, options.version, options.table)
+    print(f"{options.output}@v{number}")
+
+
 def _versioned(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = _settings(options)
     return versioning.versioned_report_run(spark, options.source, options.output, options.at, settings=settings)
 
 
 def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    old, new = (report_tables(spark, source, FACTS) for source in (options.old, options.source))
+    old, new = versioning.facts_to_compare(spark, options.old, options.source)
     return versioning.deliver_changes(spark, old, new, options.output, options.delivery)
 
 

@@ -1,6 +1,6 @@
 """Whole versions of the source tables, reports from one version, and the signed changes between two states."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from shortfall import defaults
 from shortfall.operators.changes import row_changes
-from shortfall.plans.publishing import REPORT_TABLES, Report, ReportSettings, publish
+from shortfall.plans.publishing import REPORT_TABLES, Report, ReportSettings, publish, report_tables
 from shortfall.session import side_by_side
 from shortfall.sources.claims import claimed
 from shortfall.sources.feed import ChangeFeed
 from shortfall.sources.refresh import next_version
 from shortfall.sources.schemas import DAY_PARTITION, FACTS, SourceError
 from shortfall.sources.storage import output_folder
-from shortfall.sources.tables import conform
-from shortfall.sources.versions import open_version
+from shortfall.sources.tables import conform, pinned
+from shortfall.sources.versions import open_version, split_source
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,6 +33,20 @@ def store_version(spark: SparkSession, tables: Tables, folder: str) -> int:
     return draft.version.number
 
 
+def restore_version(spark: SparkSession, folder: str, version: int, names: Sequence[str] = ()) -> int:
+    """Take a bad refresh back: make the tables of an earlier version current again, or only those in `names`.
+
+    They become the next version, whose number is returned. It shares their stored copies, so no row is read or written,
+    and the versions in between stay as they are for whoever reported from them. Other tables do not change.
+    """
+    earlier = open_version(spark, folder, version)
+    if missing := [name for name in names if name not in earlier.tables]:
+        raise SourceError(f"{earlier.source} has no complete version of table {missing[0]}")
+    with claimed(spark, earlier.folder) as claim, next_version(claim) as draft:
+        draft.version.tables.update({name: earlier.tables[name] for name in names or earlier.tables})
+    return draft.version.number
+
+
 def versioned_report_run(
     spark: SparkSession,
     folder: str,
@@ -58,6 +72,20 @@ def versioned_report_run(
     return published.read("product_summary_month").select(F.lit(chosen.number).alias("source_version"), "*")
 
 
+def facts_to_compare(spark: SparkSession, old_source: str, new_source: str) -> list[Tables]:
+    """The facts of two sources, as far as they can differ, for `deliver_changes`.
+
+    Of two versions, also from different folders, the days that their manifests show to be equal are never opened. The
+    daily comparison of a long history then costs only the days that changed. Other sources are read whole.
+    """
+    sources = [pinned(spark, source) for source in (old_source, new_source)]
+    versions = [open_version(spark, source) for source in sources if split_source(source)[1]]
+    if len(versions) < 2 or any(name not in version.tables for version in versions for name in FACTS):
+        return [report_tables(spark, source, FACTS) for source in sources]
+    old, new = versions
+    return [{name: side.read(name) for name in FACTS} for side in (old.differing_from(new), new.differing_from(old))]
+
+
 def deliver_changes(spark: SparkSession, old: Tables, new: Tables, feed: str, delivery: int) -> DataFrame:
     """Append to `feed` the signed changes that turn the facts of state `old` into those of `new`, arrival aside.
 

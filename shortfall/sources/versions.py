@@ -7,7 +7,7 @@ which its manifest does. `<folder>@v<number>` is a source that stands for that v
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,15 @@ class Version:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self._table_path(name)).parquet(*folders).drop("copy")
 
+    def differing_from(self, other: "Version") -> "Version":
+        """This version less the parts that have the same rows in `other`. Only the two manifests are consulted."""
+
+        def own_parts(name: str) -> dict[str, Part]:
+            theirs = {day: part.fingerprint for day, part in other.tables.get(name, {}).items()}
+            return {day: part for day, part in self.tables[name].items() if part.fingerprint != theirs.get(day)}
+
+        return replace(self, tables={name: own_parts(name) for name in self.tables})
+
     def record(self) -> None:
         """Make this the current version."""
         manifest = json.dumps(self.tables, sort_keys=True)

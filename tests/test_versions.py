@@ -8,12 +8,13 @@ import pytest
 from shortfall.cli import main
 from shortfall.plans import reports, versioning
 from shortfall.plans.publishing import DATASET_PERIODS
-from shortfall.plans.versioning import store_version, versioned_report_run
+from shortfall.plans.versioning import facts_to_compare, restore_version, store_version, versioned_report_run
 from shortfall.sources.claims import FolderInUse, claimed
+from shortfall.sources.feed import ChangeFeed
 from shortfall.sources.refresh import next_version
 from shortfall.sources.tables import SourceError, pinned, read_table
 from shortfall.sources.versions import Version
-from tests.support import cut, data_files, frame, rows, stopping_at
+from tests.support import cut, data_files, frame, invoice, mounted, rows, stopping_at, write_source
 
 MID_MARCH = datetime(2024, 3, 15, 8)
 
@@ -85,3 +86,47 @@ def test_a_report_keeps_the_stock_of_its_version_while_another_is_stored(spark,
     assert rows(summary, "product_id", "blocked_qty") == [(2, "9.000")]
     assert {*DATASET_PERIODS, "indicator_display", "top_products_display"} < {path.name for path in second.iterdir()}
     assert data_files(output / "source_version=1") == of_first
+
+
+def test_a_bad_refresh_is_taken_back_without_copying_a_row(spark, tmp_path):
+    folder = mounted(spark, tmp_path)
+
+    def names(source=folder) -> list[str]:
+        return [name for table in ("products", "reps") for _, name in rows(read_table(spark, source, table))]
+
+    store(spark, folder, products=[(1, "good")], reps=[(1, "good")])
+    store(spark, folder, products=[(1, "bad")], reps=[(1, "bad")], supervisors=[(1, "added")])
+    stored = data_files(tmp_path)
+    with stopping_at(Version, "record"):
+        restore_version(spark, folder, 1)
+    with pytest.raises(SourceError, match="no complete version of table supervisors"):
+        restore_version(spark, folder, 1, ["reps", "supervisors"])
+    with claimed(spark, folder), pytest.raises(FolderInUse):
+        restore_version(spark, folder, 1)
+    assert names() == ["bad", "bad"]
+
+    main(["restore", "--output", folder, "--version", "1", "--table", "reps"], spark)
+    assert names() == ["bad", "good"]
+    assert restore_version(spark, folder, 1) == 4
+    assert (names(), names(f"{folder}@v2")) == (["good", "good"], ["bad", "bad"])
+    assert rows(read_table(spark, folder, "supervisors")) == [(1, "added")] and data_files(tmp_path) == stored
+
+
+def test_two_versions_are_compared_without_opening_their_equal_days(spark, tmp_path):
+    steady, folder = [cut(ts=f"2024-03-0{day} 10:00:00") for day in (1, 2, 3)], tmp_path / "versions"
+    old = {"cuts": [*steady, cut(qty=1), cut(product=2), cut(ts="2024-03-11 10:00:00")], "invoice_lines": [invoice()]}
+    new = {"cuts": [*steady, cut(qty=5), cut(product=2), cut(ts=None)], "invoice_lines": [invoice()]}
+    for state in (old, new):
+        store(spark, folder, **state)
+    opened = [
+        {path.split("=")[-1].split("/")[0] for facts in state.values() for path in facts.inputFiles()}
+        for state in facts_to_compare(spark, f"{folder}@v1", folder)
+    ]
+    assert opened == [{"2024-03-11", "2024-03-19"}, {"2024-03-19", "__HIVE_DEFAULT_PARTITION__"}]
+
+    feed = ChangeFeed(spark, str(tmp_path / "feed"))
+    for delivery, source in (("1", f"{folder}@v1"), ("2", write_source(tmp_path / "plain", **old))):
+        states = ["--old", source, "--source", str(folder)]
+        main(["changes", *states, "--output", feed.path, "--delivery", delivery], spark)
+    by_manifests, by_all_rows = (Counter(rows(feed.read(number).drop("loaded_at", "delivery"))) for number in (1, 2))
+    assert by_manifests == by_all_rows and len(by_manifests) == 4
