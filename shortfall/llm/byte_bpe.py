@@ -6,7 +6,7 @@ leftmost pair of least rank and closes the gap, and only the two new pairs are l
 a pair to merge leave the matrix.
 
 A row costs the square of its length. The rare pretoken beyond `WIDEST_ROW` bytes therefore makes the same merges in
-the same order from a heap.
+the same order from a heap. A very long text is encoded whole, but stretch by stretch, so working arrays stay small.
 
 Nothing is shuffled, and only the vocabulary and the character classes are broadcast. Every row is encoded by itself,
 also one that repeats another or has no id. A null text is an empty one and has no tokens. Bytes that are not UTF-8
@@ -24,9 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.llm.arrays import HashIndex, binaries, bounds_of, concatenated, flat_bytes
+from shortfall.llm.arrays import BATCH_BYTES, HashIndex, binaries, bounded_slices, bounds_of, concatenated, flat_bytes
 from shortfall.llm.corpus import map_texts, per_worker, texts
-from shortfall.llm.pretokens import USUAL_PATTERN, character_classes, matched_pretokens, usual_pretokens
+from shortfall.llm.pretokens import USUAL_PATTERN, character_classes, matched_pretokens, stretch_ends, usual_pretokens
 from shortfall.llm.tokenizing import read_tokenizer, spell
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -46,11 +46,8 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None, pattern: str =
 
     def encode(batch: pa.RecordBatch) -> list:
         if pattern == USUAL_PATTERN:
-            pretokens, bounds = usual_pretokens(batch["text"], classes.value)
-        else:
-            pretokens, bounds = matched_pretokens(batch["text"], pattern)
-        coded = pretokens.dictionary_encode()
-        return [batch["doc_id"], concatenated(encoder().encode(coded.dictionary).take(coded.indices), bounds)]
+            return [batch["doc_id"], encoder().encode_usual(batch["text"], classes.value)]
+        return [batch["doc_id"], encoder().encode_split(*matched_pretokens(batch["text"], pattern))]
 
     valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     encoded = map_texts(valid, encode, "doc_id bigint, ids binary")
@@ -96,6 +93,19 @@ class BytePairEncoder:
         self._pairs = HashIndex(np.fromiter(self._merges, np.int64))
         self._pair_ranks = np.array([*self._merges.values(), _NONE], np.int32)
 
+    def encode_usual(self, texts: pa.Array, classes: np.ndarray, stretch_bytes: int = BATCH_BYTES) -> pa.Array:
+        """The packed ids of each text, as split by `USUAL_PATTERN`, from about `stretch_bytes` at a time."""
+        data, bounds = flat_bytes(texts)
+        cuts = np.union1d(bounds, stretch_ends(data, classes, stretch_bytes))
+        stretches, parts = binaries(data, cuts), bounded_slices(np.diff(cuts), stretch_bytes)
+        encoded = [self.encode_split(*usual_pretokens(stretches[part], classes)) for part in parts]
+        return concatenated(pa.chunked_array(encoded, pa.binary()), np.searchsorted(cuts, bounds))
+
+    def encode_split(self, pretokens: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The packed ids of each text, given the pretokens of all and the bounds between the texts."""
+        coded = pretokens.dictionary_encode()
+        return concatenated(self.encode(coded.dictionary).take(coded.indices), bounds)
+
     def encode(self, pretokens: pa.Array) -> pa.Array:
         """The packed ids of each pretoken."""
         whole = pc.index_in(pretokens, self._spellings).fill_null(-1).to_numpy()

@@ -15,6 +15,8 @@ USUAL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _BLANK, _LETTER, _NUMBER = 1, 2, 3
+# How far a place to cut is sought. If there is none, the stretch goes on.
+_SEARCHED_BYTES = 1 << 12
 
 
 @cache
@@ -60,6 +62,21 @@ def usual_pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.
     return binaries(data, cuts), np.searchsorted(cuts, byte_bounds)
 
 
+def stretch_ends(data: np.ndarray, classes: np.ndarray, spacing: int) -> np.ndarray:
+    """Places in UTF-8 text, about `spacing` bytes apart, where a cut changes no match of `USUAL_PATTERN`.
+
+    They are ends of runs of letters or numbers. A match always ends there, and none depends on the other side.
+    """
+    ends = []
+    for start in range(spacing, len(data), spacing):
+        offsets = start + np.flatnonzero(data[start : start + _SEARCHED_BYTES] & 0xC0 != 0x80)
+        if len(offsets) > 2:
+            kinds = classes[_code_points(data[offsets[0] : offsets[-1]].tobytes())]
+            ends_run = np.isin(kinds[:-1], (_LETTER, _NUMBER)) & (kinds[1:] != kinds[:-1])
+            ends.extend(offsets[1:-1][ends_run][:1])
+    return np.array(ends, np.int64)
+
+
 def matched_pretokens(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     """The matches of any pattern in all texts, and the bounds between the texts."""
     matches = [[match[0] for match in regex.finditer(pattern, text) if match[0]] for text in texts.to_pylist()]

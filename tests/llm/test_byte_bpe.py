@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shortfall.llm import byte_bpe
-from shortfall.llm.arrays import HashIndex, concatenated
+from shortfall.llm.arrays import HashIndex
 from shortfall.llm.byte_bpe import BytePairEncoder, decode_ids, encode_texts, read_ranks
 from shortfall.llm.pretokens import USUAL_PATTERN, character_classes, usual_pretokens
 from tests.llm.support import bag, documents, prose, tricky_texts, unpacked
@@ -24,9 +24,8 @@ def library(ranks: dict[bytes, int], pattern: str = USUAL_PATTERN):
 def assert_encoded_alike():
     encoder, expected = BytePairEncoder(read_ranks()), library(read_ranks())
 
-    def check(texts: list[str]) -> None:
-        pretokens, bounds = usual_pretokens(pa.array(texts), character_classes())
-        encoded = concatenated(encoder.encode(pretokens), bounds).to_pylist()
+    def check(texts: list[str], **options) -> None:
+        encoded = encoder.encode_usual(pa.array(texts), character_classes(), **options).to_pylist()
         assert list(map(unpacked, encoded)) == list(map(expected, texts))
 
     return check
@@ -38,6 +37,25 @@ def test_ids_equal_those_of_tiktoken(assert_encoded_alike, texts):
     assert_encoded_alike(texts)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(tricky_texts, min_size=1, max_size=5), st.integers(1, 12))
+def test_ids_do_not_depend_on_where_stretches_end(assert_encoded_alike, texts, stretch_bytes):
+    assert_encoded_alike(texts, stretch_bytes=stretch_bytes)
+
+
+@pytest.mark.parametrize("phrase", ["we'll  see\n", "日本語。", "12.5,"])
+def test_a_long_text_is_never_split_all_at_once(assert_encoded_alike, monkeypatch, phrase):
+    sizes = []
+
+    def split(texts: pa.Array, classes: np.ndarray) -> tuple:
+        sizes.append(sum(map(len, texts.to_pylist())))
+        return usual_pretokens(texts, classes)
+
+    monkeypatch.setattr(byte_bpe, "usual_pretokens", split)
+    assert_encoded_alike(["", phrase * 3000, "", phrase], stretch_bytes=1000)
+    assert max(sizes) < 1020 and sum(sizes) == 3001 * len(phrase.encode())
+
+
 def test_every_code_point_is_split_as_tiktoken_splits_it(assert_encoded_alike):
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, sys.maxunicode, 97)]
     assert_encoded_alike([f"{chr(code)}'s\n\n{chr(code)}" for code in codes])
