@@ -1,28 +1,37 @@
 """The datasets of a full report, for any number of run dates at once.
 
-Every result carries `run_date`. Catching up on many dates therefore costs the same scans and joins as one date, and
-only the output grows.
+Every dataset carries `run_date`. Until it is written, a row that several runs list exists only once, with a *span*: it
+belongs to the runs from `first_run` through `last_run`. Catching up on many dates therefore costs the same scans, joins
+and sorts as one date, and only the output grows.
 
 A *restated* run counts the rows of earlier days whenever they arrived, but those of the run date itself only if they
 were there when the run was due. It corrects the report without moving it on in time.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.defaults import TARGET_PCT
-from shortfall.functions.dates import day_of, due_at
+from shortfall.defaults import TARGET_PCT, TOP_N
+from shortfall.functions.dates import day_of, due_at, is_closing
 from shortfall.operators.detail import detail_lines, detail_report
 from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import append_total, exact_totals, movements, rounded_totals, with_texts
 from shortfall.operators.periods import period_filter, period_join, run_periods
+from shortfall.operators.ranking import regroup_products, top_products
+from shortfall.operators.slices import POSITION
 from shortfall.operators.stock import STOCK_KEY
-from shortfall.operators.summary import daily_product_totals, product_cut_totals
-from shortfall.periods import month_period
+from shortfall.operators.summary import CUT_FIGURES, daily_product_totals, product_cut_totals
+from shortfall.periods import Period, month_period
+from shortfall.sources.storage import checkpoint
+
+SPAN = ["first_run", "last_run"]
+SPAN_BLOCK = ["period_kind", *SPAN]
 
 
 def run_indicators(
@@ -39,39 +48,87 @@ def run_indicators(
     return with_texts(append_total(rounded_totals(days, *BLOCK, "branch_id"), BLOCK, required=periods), target)
 
 
-def run_product_totals(cuts: DataFrame, run_dates: Sequence[date], restated: bool = False) -> DataFrame:
+def run_product_totals(
+    cuts: DataFrame, run_dates: Sequence[date], restated: bool = False, as_spans: bool = False
+) -> DataFrame:
     """The day's and the month's product totals of each run: the input of both summaries and both rankings.
 
     For one run the cuts are simply added up by period. Doing so for many would count each cut once per run, so the
     month's running totals are computed once and every run takes the latest that falls in its period. If that is
-    of the run date itself, a restated run takes it without that day's late cuts.
+    of the run date itself, a restated run takes it without that day's late cuts. With `as_spans`, a total that several
+    runs share is one row with their span.
     """
     cuts, periods = reported_facts(cuts, run_dates, restated), run_periods(cuts.sparkSession, run_dates)
     if len(run_dates) == 1:
-        return product_cut_totals(_in_runs(cuts.withColumn("report_day", day_of()), periods, restated), *BLOCK)
+        totals = product_cut_totals(_in_runs(cuts.withColumn("report_day", day_of()), periods, restated), *BLOCK)
+        return totals.withColumns(dict.fromkeys(SPAN, F.col("run_date"))).drop("run_date") if as_spans else totals
+
+    def total(kind: str, first: Column, last: Column, *figures: str) -> Column:
+        values = F.lit(kind), _first_run(first, run_dates), last, *map(F.col, figures)
+        return F.struct(*(value.alias(name) for value, name in zip(values, [*SPAN_BLOCK, *CUT_FIGURES])))
+
+    day, day_after, next_change = F.col("report_day"), F.date_add("report_day", 1), F.col("next_cut_day")
+    if restated:
+        next_change = F.date_add(next_change, F.col("next_all_late").cast("int"))
+    until = F.coalesce(F.date_sub(next_change, 1), F.date_add(F.last_day(day), 1))
+    versions = [
+        total("day", day_after, day_after, *CUT_FIGURES),
+        total("month", _listed_from(F.lit(not restated)), until, "month_qty", "month_value", "month_orders"),
+    ]
+    if restated:
+        early = "early_qty", "early_value", "early_orders"
+        versions.append(total("month", _listed_from(~F.col("all_late")), day, *early))
+    days = daily_product_totals(cuts, F.expr("came_early IS NOT TRUE") if restated else None)
+    spans = days.select(*STOCK_KEY, F.inline(F.array(*versions))).where("first_run <= last_run AND order_count > 0")
+    return spans if as_spans else with_run_date(spans, run_dates).select(*BLOCK, *STOCK_KEY, *CUT_FIGURES)
 
-    def figure(name: str, running: str) -> Column:
-        chosen = F.when(F.col("period_kind") == "day", F.col(name))
-        if restated:
-            chosen = chosen.when(F.col("report_day") == F.col("run_date"), F.col(f"early_{running}"))
-        return chosen.otherwise(F.col(f"month_{running}")).alias(name)
 
-    days = daily_product_totals(cuts, F.expr("came_early IS NOT TRUE") if restated else None)
-    latest = _in_runs(days, periods).where("next_cut_day IS NULL OR next_cut_day > last_day")
-    figures = figure("cut_qty", "qty"), figure("cut_value", "value"), figure("order_count", "orders")
-    return latest.select(*BLOCK, *STOCK_KEY, *figures).where("order_count > 0")
+def run_rankings(summary: DataFrame, run_dates: Sequence[date], n: int = TOP_N) -> DataFrame:
+    """Each run's top products, from a summary with spans and the number of each product's `stock_rows`.
+
+    A product that `n` others of its own span beat is beaten in every run, so only the best of each span are repeated.
+    Adding up does not change a product with one stock row, so those are thinned out even before that shuffle.
+    """
+
+    def leaders(candidates: DataFrame) -> DataFrame:
+        return top_products(candidates, SPAN_BLOCK, n).drop("top_rank")
+
+    listed_once = leaders(summary.where("stock_rows = 1 AND description IS NOT NULL"))
+    candidates = regroup_products(listed_once.unionByName(summary.where("stock_rows > 1")), SPAN_BLOCK)
+    return top_products(with_run_date(leaders(candidates), run_dates), BLOCK, n)
 
 
 def run_detail(
     cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date], restated: bool = False
 ) -> DataFrame:
-    """The month's order detail of each run, in report order.
+    """The month's order detail of each run, in report order. A line is looked up and sorted once for all runs."""
+    lines = detail_lines(reported_facts(cuts, run_dates, restated), *masters, extra=_marks(restated))
+    first = _first_run(_listed_from(F.col("came_early") if restated else F.lit(True)), run_dates)
+    spans = lines.withColumns({"first_run": first, "last_run": F.date_add(F.last_day("report_day"), 1)})
+    return for_each_run(spans.where("first_run <= last_run"), run_dates, detail_report)
+
+
+def for_each_run(spans: DataFrame, run_dates: Sequence[date], layout: Callable[..., DataFrame]) -> DataFrame:
+    """Each run's rows, with the columns and in the order of `layout`, which takes `by` and `extra` columns.
 
-    A line is looked up once, however many runs list it. It is repeated for them before the sort rather than after,
-    because the early days of a month are in far more runs than the late ones and would overload their tasks.
+    The runs of a month list most rows many times over. The rows are therefore sorted and stored once, and every run
+    filters the stored slices. Its copy passes through no shuffle, and a task never holds more than one slice.
     """
-    lines = detail_lines(reported_facts(cuts, run_dates, restated), *masters, extra=_marks(restated))
-    return detail_report(_in_runs(lines, run_periods(cuts.sparkSession, run_dates, ["month"]), restated), ["run_date"])
+    if len(run_dates) == 1:
+        return layout(spans.withColumnRenamed("first_run", "run_date"), ["run_date"])
+    ordered = layout(spans, extra=SPAN)
+    stored = checkpoint(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
+    copies = [
+        stored.where(f"DATE '{run_date}' BETWEEN first_run AND last_run").selectExpr(f"DATE '{run_date}' run_date", "*")
+        for run_date in sorted(set(run_dates))
+    ]
+    return reduce(DataFrame.union, copies).drop(*SPAN).sortWithinPartitions("run_date", POSITION).drop(POSITION)
+
+
+def with_run_date(spans: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Each row once for every `run_date` in its span, in no order."""
+    repeated = spans.withColumn("run_date", F.explode(_date_array(sorted(set(run_dates)))))
+    return repeated.where("run_date BETWEEN first_run AND last_run").drop(*SPAN)
 
 
 def reported_facts(facts: DataFrame, run_dates: Sequence[date], restated: bool = False) -> DataFrame:
@@ -81,6 +138,25 @@ def reported_facts(facts: DataFrame, run_dates: Sequence[date], restated: bool =
     return needed.withColumn("came_early", F.col("loaded_at") < due_at(day_of())) if restated else needed
 
 
+def _listed_from(on_its_own_day: Column) -> Column:
+    """The first date whose month period counts a row of `report_day`. The run of a first reports the month before."""
+    is_listed_at_once = on_its_own_day & ~is_closing("report_day")
+    return F.when(is_listed_at_once, F.col("report_day")).otherwise(F.date_add("report_day", 1))
+
+
+def _first_run(day: Column, run_dates: Sequence[date]) -> Column:
+    """The first run date on or after a day of the reported months; null if there is none."""
+    dates = sorted(run_dates)
+    covered = Period(month_period(dates[0]).first_day, dates[-1])
+    following = _date_array([dates[bisect_left(dates, each)] for each in covered.days()])
+    return F.get(following, F.datediff(day, F.expr(f"DATE '{covered.first_day}'")))
+
+
+def _date_array(days: Sequence[date]) -> Column:
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"array({literals})")
+
+
 def _marks(restated: bool) -> list[str]:
     return ["came_early"] if restated else []
 

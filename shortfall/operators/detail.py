@@ -77,13 +77,13 @@ def detail_lines(
     return lines.withColumns({"report_day": day_of(), "date_text": date_text(day_of()), "cut_qty": F.col("qty")})
 
 
-def detail_report(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's columns of detail lines, latest first.
+def detail_report(lines: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The report's columns of detail lines and any `extra` ones, latest first.
 
     Sorting on by order, product and the line's present partition lets the sort cut through a mass of equal lines.
     """
     ordered = lines.orderBy(*by, *_report_order(), "order_id", "product_id", F.spark_partition_id())
-    return ordered.select(*by, "date_text", *LINE_COLUMNS)
+    return ordered.select(*by, "date_text", *LINE_COLUMNS, *extra)
 
 
 def ranked_detail(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import movements
 from shortfall.operators.periods import period_join, run_periods
 from shortfall.operators.run_calendar import pending_runs
+from shortfall.operators.skew import skew_join
 from shortfall.operators.stock import STOCK_KEY, known_stock
 
 
@@ -71,16 +73,11 @@ def report_changes(
         counted = reported_facts(facts, run_dates).where(present("branch_id"))
         return counted.withColumns({"report_day": day_of(), "seen_from": seen_from})
 
-    cut_sums = (
-        dated(cuts)
-        .groupBy(*arrival, "product_id")
-        .agg(F.count("*").alias("cuts"), F.count("order_id").alias("linked"), F.sum(line_value()).alias("value"))
-        .join(known_stock(products, stock), STOCK_KEY, "left")
-        .groupBy(*arrival)
-        .agg(F.expr("sum(cuts) AS cuts"), F.expr("sum(value) AS value"), F.expr("sum(linked * stock_rows) AS lines"))
-    )
+    cut_sums = dated(cuts).groupBy(*arrival).agg(F.count("*").alias("cuts"), F.sum(line_value()).alias("value"))
+    stocked = skew_join(dated(cuts).where(present("order_id")), known_stock(products, stock), STOCK_KEY)
+    line_sums = stocked.groupBy(*arrival).agg(F.sum("stock_rows").alias("lines"))
     revenue_sums = dated(invoice_lines).groupBy(*arrival).agg(F.sum("amount").alias("amount"))
-    sums = cut_sums.unionByName(revenue_sums, allowMissingColumns=True)
+    sums = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [cut_sums, line_sums, revenue_sums])
 
     def old(name: str) -> Column:
         return F.expr(f"IF(seen_from <= run_date, {name}, NULL)")

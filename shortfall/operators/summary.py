@@ -9,7 +9,7 @@ from shortfall.defaults import STOCK_MODE
 from shortfall.functions.columns import ColumnOrName, or_default, present
 from shortfall.functions.dates import day_of, month_of
 from shortfall.functions.money import QUANTITY, line_value, money_sum, quantity_sum, round_money
-from shortfall.operators.skew import KeySample, skew_join
+from shortfall.operators.skew import KeySample, partitions_for, skew_join
 from shortfall.operators.slices import with_shared_rank
 from shortfall.operators.stock import BRANCH_PRODUCT, STOCK_KEY, available_quantities
 
@@ -50,9 +50,9 @@ def product_summary(
     return for_each_stock_row(available, products, stock)
 
 
-def summary_report(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's columns of a summary, greatest value first across all branches."""
-    return summary.select(*by, *SUMMARY_COLUMNS).orderBy(*by, *_report_order(), *BRANCH_PRODUCT)
+def summary_report(summary: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """The report's columns of a summary and any `extra` ones, greatest value first across all branches."""
+    return summary.select(*by, *SUMMARY_COLUMNS, *extra).orderBy(*by, *_report_order(), *BRANCH_PRODUCT)
 
 
 def ranked_summary(cuts: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
@@ -78,12 +78,23 @@ def daily_product_totals(cuts: DataFrame, is_late: Column | None = None) -> Data
 
     Distinct orders cannot be added over days, so an order is credited to the month on the first day it was cut.
     Neither window ever holds more than the days of one month. With `is_late` there are also `early_qty`, `early_orders`
-    and `early_value`: the month's figures without the late cuts of that one day.
+    and `early_value`: the month's figures without the late cuts of that one day. `all_late` and `next_all_late` then
+    tell whether that day, and the next cut day, have no other cuts.
+
+    One shuffle by branch and product serves every step, and later joins with the stock. If a product is hot, the cuts
+    are spread by order and added up by day before that shuffle.
     """
-    late = F.lit(False) if is_late is None else is_late
+    lateness, late = F.lit(False) if is_late is None else is_late, F.col("is_late")
+    linked = order_linked(cuts).select(
+        *STOCK_KEY, "order_id", "qty", "unit_price", day_of().alias("report_day"), lateness.alias("is_late")
+    )
+    sample = KeySample(linked, STOCK_KEY)
+    is_even = sample.rows is not None and sample.hot_keys(STOCK_KEY, at_most=1) is None
+    if is_even:
+        linked = linked.repartition(partitions_for(linked, sample.row_estimate()), *STOCK_KEY)
     order_days = (
-        order_linked(cuts)
-        .groupBy(month_of().alias("month_start"), day_of().alias("report_day"), *STOCK_KEY, "order_id")
+        linked.withColumn("month_start", month_of("report_day"))
+        .groupBy("month_start", "report_day", *STOCK_KEY, "order_id")
         .agg(
             F.sum("qty").alias("qty"),
             F.sum(line_value()).alias("exact_value"),
@@ -104,14 +115,19 @@ def daily_product_totals(cuts: DataFrame, is_late: Column | None = None) -> Data
             quantity_sum("late_qty").alias("late_qty"),
             or_default(F.sum("late_value")).cast(_EXACT_SUM).alias("late_value"),
             F.expr("count_if(report_day = first_cut_day AND only_late)").alias("late_orders"),
+            F.bool_and("only_late").alias("all_late"),
         )
     )
+    if not is_even:
+        days = days.repartition(*STOCK_KEY)
     month_so_far = Window.partitionBy(*STOCK_KEY, "month_start").orderBy("report_day")
     qty, orders, value = (F.sum(name).over(month_so_far) for name in ("cut_qty", "new_orders", "exact_value"))
     early = [
         (qty.cast(QUANTITY) - F.col("late_qty")).cast(QUANTITY).alias("early_qty"),
         (orders - F.col("late_orders")).alias("early_orders"),
         round_money(value.cast(_EXACT_SUM) - F.col("late_value")).alias("early_value"),
+        "all_late",
+        F.lead("all_late").over(month_so_far).alias("next_all_late"),
     ]
     return days.select(
         "report_day",

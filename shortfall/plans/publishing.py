@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from shortfall.defaults import STOCK_MODE, TARGET_PCT, TITLE_PREFIX, TOP_N
 from shortfall.functions.money import money_sum
-from shortfall.operators.bundle import run_detail, run_indicators, run_product_totals
-from shortfall.operators.display import BLOCK, indicator_display, run_titles, top_products_display
+from shortfall.operators.bundle import for_each_run, run_detail, run_indicators, run_product_totals, run_rankings
+from shortfall.operators.display import indicator_display, run_titles, top_products_display
 from shortfall.operators.indicator import indicator_report
 from shortfall.operators.periods import PERIOD_KINDS, run_periods
-from shortfall.operators.ranking import regroup_products, top_products
+from shortfall.operators.stock import STOCK_KEY, stock_row_counts
 from shortfall.operators.summary import product_summary, summary_report
 from shortfall.periods import day_period, month_period
 from shortfall.session import side_by_side
@@ -64,12 +64,17 @@ class Report:
         return datasets
 
     def summaries(self) -> Datasets:
-        totals, n = run_product_totals(self.tables["cuts"], self.run_dates, self.restated), self.settings.top_n
-        masters = self._pick("products", "stock", "availability")
-        both = checkpoint(product_summary(totals, *masters, self.settings.stock_mode))
-        datasets = _by_period_kind("product_summary", both, summary_report)
+        totals = run_product_totals(self.tables["cuts"], self.run_dates, self.restated, as_spans=True)
+        products, stock, availability = self._pick("products", "stock", "availability")
+        counted, n = totals.join(stock_row_counts(stock), STOCK_KEY), self.settings.top_n
+        both = checkpoint(product_summary(counted, products, stock, availability, self.settings.stock_mode))
+        day, month = (both.where(f"period_kind = '{kind}'") for kind in PERIOD_KINDS)
+        datasets = {
+            "product_summary_day": summary_report(day.withColumnRenamed("first_run", "run_date"), ["run_date"]),
+            "product_summary_month": for_each_run(month, self.run_dates, summary_report),
+        }
         if self.with_display:
-            rankings = top_products(regroup_products(both, BLOCK), BLOCK, n)
+            rankings = run_rankings(both, self.run_dates, n)
             datasets["top_products_display"] = top_products_display(rankings, self.tables["branch_labels"], n)
         return datasets
 

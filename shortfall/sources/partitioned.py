@@ -20,6 +20,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reports are mostly names and descriptions, which this codec packs much tighter than the default one.
+_PARQUET = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class PartitionedTable:
         A covered partition without rows becomes an empty file with the table's columns; dynamic overwrite alone would
         leave its old rows in place.
         """
-        options = {"format": self.file_format, **(_CSV if self.file_format == "csv" else {})}
+        options = {"format": self.file_format, **(_CSV if self.file_format == "csv" else _PARQUET)}
         filled = overwrite_partitions(rows, self.path, [self.column], **options)
         emptied = {str(value) for value in covering} - set(filled)
 

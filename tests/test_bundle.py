@@ -8,7 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from shortfall.operators.bundle import run_product_totals
-from tests.support import cut, frame
+from shortfall.operators.summary import daily_product_totals
+from shortfall.plans.publishing import Report, ReportSettings, publish, report_tables
+from tests.support import cut, frame, read_in_order, write_source
 
 RUN_DATES = [date(2024, 2, 27) + timedelta(days) for days in (0, 1, 2, 3, 4, 6, 7)]
 FIGURES = ["cut_qty", "cut_value", "order_count"]
@@ -62,3 +64,40 @@ def test_a_value_without_its_late_part_is_rounded_only_once(spark):
     just_under_half_a_cent = cut(ts="2024-03-19 01:00:00", qty="0.001", price="4.999999")
     found = totals(spark, [just_under_half_a_cent, cut()], [date(2024, 3, 19), date(2024, 3, 20)])
     assert found[date(2024, 3, 19), "month", "1", 1] == (Decimal("0.001"), Decimal("0.00"), 1)
+
+
+def test_the_copies_of_a_row_in_many_runs_pass_through_no_shuffle(spark, small, capsys):
+    run_dates = [date(2024, 3, day) for day in (15, 16, 18)]
+    report = Report(report_tables(spark, small), run_dates, ReportSettings(), restated=True)
+    for dataset in (report.detail()["order_detail"], report.summaries()["product_summary_month"]):
+        dataset.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert {row.run_date for row in dataset.collect()} == set(run_dates)
+
+
+def test_running_totals_take_one_shuffle_unless_a_product_is_hot(spread_spark, capsys):
+    chance = random.Random(2)
+    even = [(branch, number // 8, *rest) for number in range(400) for branch, _, *rest in [random_cut(chance)]]
+    lopsided = [(branch, 1, *rest) for branch, _, *rest in even]
+    for cuts, shuffles in [(even, 1), (lopsided, 4)]:
+        daily_product_totals(frame(spread_spark, "cuts", cuts)).explain()
+        assert capsys.readouterr().out.count("Exchange") == shuffles
+        assert totals(spread_spark, cuts, RUN_DATES) == plain_totals(cuts, True)
+
+
+def test_restated_runs_published_together_have_the_rows_and_order_of_single_runs(spread_spark, spark, tmp_path):
+    chance, run_dates = random.Random(3), RUN_DATES[2:5]
+    source = write_source(
+        tmp_path / "source",
+        cuts=[random_cut(chance) for _ in range(700)],
+        products=[(n, None if n == 7 else f"product {n}") for n in range(24)],
+        stock=[(branch, n, 1, 0, 0) for branch in "12" for n in [*range(1, 25), 3, 3, 4]],
+        order_headers=[(1, "1", "F", 1, 1), (2, "2", "L", 1, 1), (9, "1", "F", 1, 1)],
+    )
+    together = Report(report_tables(spread_spark, source), run_dates, ReportSettings(), restated=True)
+    publish(spread_spark, together, str(tmp_path), "08:00")
+    for run_date in run_dates:
+        alone = Report(report_tables(spark, source), [run_date], ReportSettings(), restated=True)
+        for name, expected in (alone.summaries() | alone.detail()).items():
+            written = read_in_order(tmp_path / name / f"run_date={run_date}")
+            assert written.to_pylist() == expected.drop("run_date").toArrow().to_pylist(), (name, run_date)
