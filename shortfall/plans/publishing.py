@@ -12,10 +12,19 @@ from pyspark.sql.types import StructType
 
 from shortfall.defaults import STOCK_MODE, TARGET_PCT, TITLE_PREFIX, TOP_N
 from shortfall.functions.money import money_sum
-from shortfall.operators.bundle import for_each_run, run_detail, run_indicators, run_product_totals, run_rankings
+from shortfall.operators.bundle import (
+    for_each_run,
+    reported_facts,
+    run_detail,
+    run_indicators,
+    run_product_totals,
+    run_rankings,
+)
+from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.display import indicator_display, run_titles, top_products_display
 from shortfall.operators.indicator import indicator_report
 from shortfall.operators.periods import PERIOD_KINDS, run_periods
+from shortfall.operators.skew import KeyFilter
 from shortfall.operators.stock import STOCK_KEY, stock_row_counts
 from shortfall.operators.summary import product_summary, summary_report
 from shortfall.periods import day_period, month_period
@@ -65,7 +74,7 @@ class Report:
 
     def summaries(self) -> Datasets:
         totals = run_product_totals(self.tables["cuts"], self.run_dates, self.restated, as_spans=True)
-        products, stock, availability = self._pick("products", "stock", "availability")
+        products, stock, availability = self._needed(STOCK_KEY, "products", "stock", "availability")
         counted, n = totals.join(stock_row_counts(stock), STOCK_KEY), self.settings.top_n
         both = checkpoint(product_summary(counted, products, stock, availability, self.settings.stock_mode))
         day, month = (both.where(f"period_kind = '{kind}'") for kind in PERIOD_KINDS)
@@ -79,8 +88,8 @@ class Report:
         return datasets
 
     def detail(self) -> Datasets:
-        cuts, *masters = self._pick("cuts", *DETAIL_MASTERS)
-        return {"order_detail": run_detail(cuts, masters, self.run_dates, self.restated)}
+        masters = self._needed(ORDER_KEY, *DETAIL_MASTERS)
+        return {"order_detail": run_detail(self.tables["cuts"], masters, self.run_dates, self.restated)}
 
     def titles(self, clock: str) -> DataFrame:
         run_dates = run_periods(self.tables["cuts"].sparkSession, self.run_dates, ["day"])
@@ -89,6 +98,14 @@ class Report:
     def _pick(self, *names: str) -> list[DataFrame]:
         return [self.tables[name] for name in names]
 
+    def _needed(self, keys: Sequence[str], *names: str) -> list[DataFrame]:
+        """Master tables, of which those with these `keys` lose most rows that no reported cut refers to.
+
+        They span the whole history, and would otherwise be shuffled whole for each month of a backlog.
+        """
+        was_cut = KeyFilter(reported_facts(self.tables["cuts"], self.run_dates), keys)
+        return [was_cut.narrow(table) if set(keys) <= set(table.columns) else table for table in self._pick(*names)]
+
 
 class Publication:
     """The partitions of some run dates in an output folder. Other run dates are never touched."""

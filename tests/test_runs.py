@@ -2,12 +2,13 @@
 
 import csv
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from shortfall.operators.summary import STOCK_FIGURES
-from shortfall.plans import reports, restating, runs
+from shortfall.plans import publishing, reports, restating, runs
 from shortfall.plans.publishing import DATASET_PERIODS
 from shortfall.sources.ledger import Ledger
 from shortfall.sources.partitioned import PartitionedTable
@@ -128,6 +129,24 @@ def test_catching_up_gives_the_same_reports_as_single_runs(spark, awkward, tmp_p
         assert_same_table(written, getattr(reports, name)(spark, awkward).toArrow())
 
 
+def test_a_month_joins_little_more_master_data_than_its_cuts_refer_to(spread_spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        cuts=[cut(product=n, order=n, ts=f"2024-0{3 if n < 100 else 1}-19 12:00:00") for n in range(2000)],
+        products=[(n, "x") for n in range(2000)],
+        stock=[("1", n, 0, 0, 0) for n in range(2000)],
+        order_headers=[(n, "1", "F", n, n) for n in range(2000)],
+    )
+    tables = publishing.report_tables(spread_spark, source)
+    report = publishing.Report(tables, [date(2024, 3, 20)], publishing.ReportSettings())
+    with patch.object(publishing, "run_detail", wraps=publishing.run_detail) as detail:
+        assert rows(report.detail()["order_detail"], "order_id", "order_status") == [(n, "F") for n in range(100)]
+    with patch.object(publishing, "product_summary", wraps=publishing.product_summary) as summary:
+        assert rows(report.summaries()["product_summary_month"], "product_id") == [(n,) for n in range(100)]
+    headers, stock = detail.call_args.args[1][2], summary.call_args.args[2]
+    assert headers.count() < 200 and stock.count() < 200
+
+
 def test_a_stop_in_the_second_month_keeps_the_first(spark, small, tmp_path):
     def of_february() -> set[str]:
         return {name for name in data_files(tmp_path) if "run_date=2024-03-01" in name}
