@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.columns import ColumnOrName
+from shortfall.functions.columns import ColumnOrName, or_default
 from shortfall.functions.dates import day_of
 from shortfall.operators import skew
 from shortfall.operators.indicator import movements
 from shortfall.sources.schemas import COPIES
 
-# A day's rows are compared in this many cells, so one corrected row brings that share of its day into the shuffle.
-_CELLS_PER_DAY = 256
+# A day's rows are compared in cells of about this many rows, which one corrected row brings into the shuffle.
+_CELL_ROWS = 256
+_MIN_CELLS_PER_DAY = 256
 # The most copies of a row that one task writes out at a time.
 _COPIES_AT_ONCE = 100_000
 
@@ -76,16 +77,27 @@ def net_changes(changes: DataFrame) -> DataFrame:
     """Add up the changes of equal rows, which have a `ts`, and leave out those that cancel.
 
     Nearly all of them usually do. A first pass therefore adds up only hashes, by day and cell, which each task does for
-    its own rows. Only the rows of cells that do not cancel are shuffled, unless those cells are too many to broadcast.
+    its own rows. Only the rows of cells that do not cancel are shuffled. Cells grow in number with the rows, since
+    larger ones would soon all hold a change.
     """
     columns = [name for name in changes.columns if name != COPIES]
-    in_cells = changes.withColumn("_cell", F.xxhash64(day_of(), F.pmod(F.xxhash64(*columns), F.lit(_CELLS_PER_DAY))))
+    row_count, days = changes.agg(F.count("*"), F.count_distinct(day_of())).first()
+    cells_per_day = max(row_count // (max(days, 1) * _CELL_ROWS), _MIN_CELLS_PER_DAY)
+    in_cells = changes.withColumn("_cell", F.xxhash64(day_of(), F.pmod(F.xxhash64(*columns), F.lit(cells_per_day))))
     balances = in_cells.groupBy("_cell").agg(
-        F.sum(COPIES).alias("rows"), F.sum(row_hash(columns) * F.col(COPIES).cast("decimal(18,0)")).alias("hashes")
+        F.count("*").alias("size"),
+        F.sum(COPIES).alias("rows"),
+        F.sum(row_hash(columns) * F.col(COPIES).cast("decimal(18,0)")).alias("hashes"),
     )
-    differing = skew.compact_checkpoint(balances.where("rows != 0 OR hashes != 0").select("_cell"))
-    if differing.count() <= skew.BROADCAST_ROWS:
+    differing = skew.compact_checkpoint(balances.where("rows != 0 OR hashes != 0").select("_cell", "size"))
+    cells, suspects, largest = differing.agg(F.count("*"), or_default(F.sum("size")), or_default(F.max("size"))).first()
+    if cells <= skew.BROADCAST_ROWS:
         changes = in_cells.join(F.broadcast(differing), "_cell", "left_semi").drop("_cell")
+    else:
+        changes = skew.KeyFilter(differing, ["_cell"]).possible(in_cells).drop("_cell")
+    if largest < skew.HOT_KEY_ROWS <= suspects:
+        # Without a mass of copies, adding up before the shuffle saves nothing and holds a task's whole input in memory.
+        changes = changes.repartition(skew.partitions_for(changes, suspects), *columns)
     return add_up_changes(changes)
 
 

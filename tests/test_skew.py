@@ -61,6 +61,15 @@ def test_salted_join_equals_the_plain_join(spread_spark, lopsided, how):
     assert Counter(rows(salted)) == Counter(rows(lopsided.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [1, 1000])
+def test_sparse_join_equals_the_plain_join_however_full_its_filter_is(spread_spark, lopsided, monkeypatch, how, words):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    keys = ["key", "value"]
+    table = lopsided.where("id < 200").select(keys)
+    assert Counter(rows(skew.sparse_join(lopsided, table, keys, how))) == Counter(rows(lopsided.join(table, keys, how)))
+
+
 def test_salting_spreads_a_hot_key(spread_spark, lopsided):
     table = spread_spark.range(997).toDF("key")
     assert largest_share(lopsided.join(table, "key"), F.spark_partition_id()) > 0.5
