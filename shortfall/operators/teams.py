@@ -11,6 +11,7 @@ from shortfall.functions.rates import rate_pct
 from shortfall.operators.detail import ORDER_KEY, with_order_header, with_team_labels
 from shortfall.operators.indicator import exact_totals, movements, rounded_totals, with_month_key
 from shortfall.operators.ranking import top_n_per_group
+from shortfall.operators.skew import partitions_for
 
 # The dimensions of the drill-down, and what each adds to `level_code` when it is left out.
 _DIMENSIONS = {"month_start": 8, "branch_id": 4, "supervisor_id": 2, "order_status": 1}
@@ -101,8 +102,9 @@ def drilldown_totals(cuts: DataFrame, order_headers: DataFrame) -> DataFrame:
     rolled_up = [F.bit_or("bits").alias("bits"), *sums]
     cells = members.groupBy(*word, *_DIMENSIONS).agg(*rolled_up)
     # A word has at most one row per cell. With those rows together, all levels roll up without a further shuffle.
+    # Spark would size these tasks by the shuffled bytes, unaware that each row becomes 16 in memory.
     levels = (
-        cells.repartition(*word)
+        cells.repartition(partitions_for(cuts, cuts.count()), *word)
         .withColumn("level_code", F.explode(F.sequence(F.lit(0), F.lit(15))))
         .withColumns({name: F.expr(f"IF(level_code & {bit} = 0, {name}, NULL)") for name, bit in _DIMENSIONS.items()})
         .groupBy(*word, "level_code", *_DIMENSIONS)

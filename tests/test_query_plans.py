@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from shortfall.plans import history, reports, steps
-from tests.support import write_source
+from shortfall.operators import skew
+from shortfall.plans import branches, history, reports, steps
+from tests.support import assert_matches_sql, cut, write_source
 
 PERIOD_REPORTS = [
     reports.cut_indicator_day,
@@ -64,3 +65,13 @@ def test_the_span_of_requested_periods_reaches_the_scan(spark, tmp_path, capsys,
 )
 def test_steps_of_the_ranking_do_not_read_availability(plan_of, job):
     assert "stock_mode" not in plan_of(job)
+
+
+def test_the_roll_up_of_the_drill_down_takes_more_tasks_for_more_cuts(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    source = write_source(tmp_path, cuts=[cut(str(n % 3), 7 * n, n // 2) for n in range(10 * tasks - 1)])
+    totals = branches.cut_drilldown_totals(spark, source)
+    totals.explain()
+    assert re.search(rf"\(word#\w+, is_order#\w+, {tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_matches_sql(totals, branches.cut_drilldown_totals, source)
