@@ -9,7 +9,7 @@ from shortfall.functions.dates import day_of
 from shortfall.periods import Period
 from shortfall.plans import history, ingest, reports
 from shortfall.sources import storage
-from shortfall.sources.landed import land_days
+from shortfall.sources.landed import change_feed, land_days
 from tests.sample_data import small_business
 from tests.support import (
     add_file,
@@ -88,6 +88,22 @@ def test_landing_again_changes_no_file_and_keeps_earlier_rejects(spark, tmp_path
     assert sorted(rejects) == [(7, "no_branch"), (100, "no_branch"), (100, "no_branch"), (100, "no_ts")]
 
 
+def test_a_first_landing_fills_its_feed_month_by_month_without_sorting(spark, tmp_path, monkeypatch):
+    times = ["2024-02-29 23:59:59", "2024-03-01 00:00:00", "2024-03-01 00:00:00", "2024-03-19 12:00:00"]
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        sorted_by.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    facts = {"cuts": [cut(ts=ts) for ts in times], "invoice_lines": [invoice(ts=ts) for ts in times]}
+    ingest.fact_landing(spark, write_source(tmp_path / "source", **facts), tmp_path)
+    assert set(sorted_by) == {"report_day"}
+    told = spark.read.parquet(change_feed(spark, str(tmp_path / "cuts")).path)
+    assert sorted(rows(told, "report_month", "ts", "copies_change")) == [(ts[:7], ts, 1) for ts in times]
+
+
 def test_refreshed_days_equal_the_source_and_rows_keep_their_first_stamp(spark, tmp_path):
     def refresh(day: int, orders: list[int], of_days=(19,)) -> list[tuple]:
         fetched = frame(spark, "cuts", [cut(order=order, ts=f"2024-03-{of_days[0]} 12:00:00") for order in orders])
