report_restatement: read each input once where steps can share it

Symptom: Restating five months scanned all cuts 27 times and all invoice lines 6 times.
Evidence: Indicators, summaries, detail and their key filters each went back to the source, month after month, and Parquet cannot skip rows by these timestamps. At sf0.1 on three executors the job read 10,838,428 rows in 102 table scans.
Fix: A report stores its month's cuts and its narrowed stock and order headers once, and its datasets share them, with one row count and one sample. Invoice lines are added up once by branch, day and arrival, for the list of changes and for every month.
Effect: at 1 GB of input CPU 3712 -> 3818 s, shuffle 5.24 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 11.70 -> 2.99 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 15075 -> 15780 s, shuffle 42.41 -> 40.95 GB, spill 0.00 -> 0.00 GB, read 72.54 -> 17.80 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 4104 -> 4621 s, shuffle 4.47 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 11.63 -> 2.96 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 432 -> 432 MB.

@@ -42,6 +42,11 @@ def cut_off(ts: ColumnOrName = "ts") -> Column:
     return due_at(F.date_add(day_of(ts), 1))
 
 
+def seen_from() -> Column:
+    """The first run date that is due after a row has arrived."""
+    return F.date_add(day_of(F.expr(f"loaded_at - INTERVAL {DUE_HOUR} HOURS")), 1)
+
+
 def is_late() -> Column:
     """True if a row arrived too late for the report on its day; null if it has no time."""
     return F.col("loaded_at") >= cut_off()

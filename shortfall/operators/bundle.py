@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.defaults import TARGET_PCT, TOP_N
-from shortfall.functions.dates import day_of, due_at, is_closing
+from shortfall.functions.dates import day_of, due_at, is_closing, seen_from
 from shortfall.operators.detail import detail_lines, detail_report
 from shortfall.operators.display import BLOCK
 from shortfall.operators.indicator import append_total, exact_totals, movements, rounded_totals, with_texts
 from shortfall.operators.periods import period_filter, period_join, run_periods
 from shortfall.operators.ranking import regroup_products, top_products
+from shortfall.operators.skew import KeySample
 from shortfall.operators.slices import POSITION
 from shortfall.operators.stock import STOCK_KEY
 from shortfall.operators.summary import CUT_FIGURES, daily_product_totals, product_cut_totals
@@ -49,7 +50,11 @@ def run_indicators(
 
 
 def run_product_totals(
-    cuts: DataFrame, run_dates: Sequence[date], restated: bool = False, as_spans: bool = False
+    cuts: DataFrame,
+    run_dates: Sequence[date],
+    restated: bool = False,
+    as_spans: bool = False,
+    like: KeySample | None = None,
 ) -> DataFrame:
     """The day's and the month's product totals of each run: the input of both summaries and both rankings.
 
@@ -78,7 +83,7 @@ def run_product_totals(
     if restated:
         early = "early_qty", "early_value", "early_orders"
         versions.append(total("month", _listed_from(~F.col("all_late")), day, *early))
-    days = daily_product_totals(cuts, F.expr("came_early IS NOT TRUE") if restated else None)
+    days = daily_product_totals(cuts, F.expr("came_early IS NOT TRUE") if restated else None, like)
     spans = days.select(*STOCK_KEY, F.inline(F.array(*versions))).where("first_run <= last_run AND order_count > 0")
     return spans if as_spans else with_run_date(spans, run_dates).select(*BLOCK, *STOCK_KEY, *CUT_FIGURES)
 
@@ -99,10 +104,14 @@ def run_rankings(summary: DataFrame, run_dates: Sequence[date], n: int = TOP_N)
 
 
 def run_detail(
-    cuts: DataFrame, masters: Sequence[DataFrame], run_dates: Sequence[date], restated: bool = False
+    cuts: DataFrame,
+    masters: Sequence[DataFrame],
+    run_dates: Sequence[date],
+    restated: bool = False,
+    like: KeySample | None = None,
 ) -> DataFrame:
     """The month's order detail of each run, in report order. A line is looked up and sorted once for all runs."""
-    lines = detail_lines(reported_facts(cuts, run_dates, restated), *masters, extra=_marks(restated))
+    lines = detail_lines(reported_facts(cuts, run_dates, restated), *masters, extra=_marks(restated), like=like)
     first = _first_run(_listed_from(F.col("came_early") if restated else F.lit(True)), run_dates)
     spans = lines.withColumns({"first_run": first, "last_run": F.date_add(F.last_day("report_day"), 1)})
     return for_each_run(spans.where("first_run <= last_run"), run_dates, detail_report)
@@ -138,6 +147,20 @@ def reported_facts(facts: DataFrame, run_dates: Sequence[date], restated: bool =
     return needed.withColumn("came_early", F.col("loaded_at") < due_at(day_of())) if restated else needed
 
 
+def merged_invoices(invoice_lines: DataFrame, run_dates: Sequence[date], restated: bool = False) -> DataFrame:
+    """The invoice lines that any of the runs needs, merged into one with the exact sum of each branch and day.
+
+    Runs only add up whole days, so these few lines give them the same figures. For restated runs, lines are merged only
+    if the same run is the first to see them.
+    """
+    keys, merged = [day_of()], [F.min("ts").alias("ts"), F.sum("amount").alias("amount")]
+    if restated:
+        keys.append(seen_from())
+        merged.append(F.min("loaded_at").alias("loaded_at"))
+    days = reported_facts(invoice_lines, run_dates).groupBy("branch_id", *keys).agg(*merged)
+    return days.select([name for name in days.columns if name in invoice_lines.columns])
+
+
 def _listed_from(on_its_own_day: Column) -> Column:
     """The first date whose month period counts a row of `report_day`. The run of a first reports the month before."""
     is_listed_at_once = on_its_own_day & ~is_closing("report_day")

@@ -65,13 +65,15 @@ def detail_lines(
     supervisors: DataFrame,
     reps: DataFrame,
     extra: Sequence[str] = (),
+    like: KeySample | None = None,
 ) -> DataFrame:
     """The unordered lines of the detail, with any `extra` columns of the cuts; `cuts` may be a stream.
 
-    The two large tables are joined first, so that no text is carried through their shuffles.
+    The two large tables are joined first, so that no text is carried through their shuffles. `like` is a sample of the
+    order-linked cuts.
     """
     linked = order_linked(cuts).select(*STOCK_KEY, "order_id", "ts", "qty", "unit_price", *extra)
-    sample = KeySample(linked, [*STOCK_KEY, "order_id"])
+    sample = like or KeySample(linked, [*STOCK_KEY, "order_id"])
     described = stocked_cuts(with_order_header(linked, order_headers, sample), products, stock, sample)
     lines = with_team_labels(described, supervisors, reps, JoinedSample(sample, order_headers, ORDER_KEY))
     return lines.withColumns({"report_day": day_of(), "date_text": date_text(day_of()), "cut_qty": F.col("qty")})

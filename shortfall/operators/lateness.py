@@ -8,9 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.defaults import DUE_HOUR, TARGET_PCT
+from shortfall.defaults import TARGET_PCT
 from shortfall.functions.columns import or_default, present
-from shortfall.functions.dates import cut_off, day_of, is_closing, is_late, seconds_between
+from shortfall.functions.dates import cut_off, day_of, is_closing, is_late, seconds_between, seen_from
 from shortfall.functions.money import line_value, money_sum, round_money
 from shortfall.functions.rates import target_status
 from shortfall.operators.bundle import reported_facts
@@ -69,9 +69,8 @@ def report_changes(
     arrival = ["report_day", "seen_from", "branch_id"]
 
     def dated(facts: DataFrame) -> DataFrame:
-        seen_from = F.date_add(day_of(F.expr(f"loaded_at - INTERVAL {DUE_HOUR} HOURS")), 1)
         counted = reported_facts(facts, run_dates).where(present("branch_id"))
-        return counted.withColumns({"report_day": day_of(), "seen_from": seen_from})
+        return counted.withColumns({"report_day": day_of(), "seen_from": seen_from()})
 
     cut_sums = dated(cuts).groupBy(*arrival).agg(F.count("*").alias("cuts"), F.sum(line_value()).alias("value"))
     stocked = skew_join(dated(cuts).where(present("order_id")), known_stock(products, stock), STOCK_KEY)

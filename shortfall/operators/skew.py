@@ -111,10 +111,11 @@ class KeyFilter:
 
     It is built once it is first used, and is small enough to broadcast however many keys there are. It never rules out
     a row that matches, but lets a few others through for the join to decide. Keys must have the same types throughout.
+    A known `row_count` spares it a pass over the relation.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._source, self._hash = rows, f"xxhash64({', '.join(keys)})"
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
+        self._source, self._hash, self._row_count = rows, f"xxhash64({', '.join(keys)})", row_count
 
     def possible(self, rows: DataFrame) -> DataFrame:
         return self._join(rows, "left_semi")
@@ -128,7 +129,8 @@ class KeyFilter:
 
     @cached_property
     def _word(self) -> Column:
-        words = min(self._source.count() // _ROWS_PER_WORD + 1, _FILTER_WORDS)
+        row_count = self._source.count() if self._row_count is None else self._row_count
+        words = min(row_count // _ROWS_PER_WORD + 1, _FILTER_WORDS)
         return F.expr(f"pmod(shiftright({self._hash}, 18), {words})")
 
     @cached_property

@@ -73,7 +73,7 @@ def stock_positions(
     return positions.withColumns({name: or_default(name) for name in CUT_FIGURES}).select(*SUMMARY_COLUMNS)
 
 
-def daily_product_totals(cuts: DataFrame, is_late: Column | None = None) -> DataFrame:
+def daily_product_totals(cuts: DataFrame, is_late: Column | None = None, like: KeySample | None = None) -> DataFrame:
     """Each day's figures by branch and product, those of its month so far, and its month's `next_cut_day`.
 
     Distinct orders cannot be added over days, so an order is credited to the month on the first day it was cut.
@@ -82,13 +82,13 @@ def daily_product_totals(cuts: DataFrame, is_late: Column | None = None) -> Data
     tell whether that day, and the next cut day, have no other cuts.
 
     One shuffle by branch and product serves every step, and later joins with the stock. If a product is hot, the cuts
-    are spread by order and added up by day before that shuffle.
+    are spread by order and added up by day before that shuffle. `like` is a sample of the order-linked cuts.
     """
     lateness, late = F.lit(False) if is_late is None else is_late, F.col("is_late")
     linked = order_linked(cuts).select(
         *STOCK_KEY, "order_id", "qty", "unit_price", day_of().alias("report_day"), lateness.alias("is_late")
     )
-    sample = KeySample(linked, STOCK_KEY)
+    sample = like or KeySample(linked, STOCK_KEY)
     is_even = sample.rows is not None and sample.hot_keys(STOCK_KEY, at_most=1) is None
     if is_even:
         linked = linked.repartition(partitions_for(linked, sample.row_estimate()), *STOCK_KEY)

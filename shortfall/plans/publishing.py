@@ -1,10 +1,11 @@
 """Writing full reports: one table for each dataset, with a partition for each run date."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
-from functools import reduce
+from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,14 @@ from shortfall.operators.detail import ORDER_KEY
 from shortfall.operators.display import indicator_display, run_titles, top_products_display
 from shortfall.operators.indicator import indicator_report
 from shortfall.operators.periods import PERIOD_KINDS, run_periods
-from shortfall.operators.skew import KeyFilter
+from shortfall.operators.skew import KeyFilter, KeySample
 from shortfall.operators.stock import STOCK_KEY, stock_row_counts
-from shortfall.operators.summary import product_summary, summary_report
+from shortfall.operators.summary import order_linked, product_summary, summary_report
 from shortfall.periods import day_period, month_period
 from shortfall.session import side_by_side
 from shortfall.sources.partitioned import PartitionedTable
-from shortfall.sources.schemas import DETAIL_MASTERS, FACTS
-from shortfall.sources.storage import checkpoint
+from shortfall.sources.schemas import DAY_PARTITION, DETAIL_MASTERS, FACTS
+from shortfall.sources.storage import checkpoint, counted_checkpoint
 from shortfall.sources.tables import read_tables
 
 Datasets = dict[str, DataFrame]
@@ -55,26 +56,46 @@ class ReportSettings:
     title_prefix: str = TITLE_PREFIX
 
 
+class _SharedInputs:
+    """The cuts of some run dates, read from the source once, and what several of their datasets derive from them.
+
+    Master tables span the whole history, and would otherwise be shuffled whole for each month of a backlog. The two key
+    filters rule out most rows that no reported cut refers to.
+    """
+
+    def __init__(self, cuts: DataFrame, stock: DataFrame):
+        self.cuts, cut_count = counted_checkpoint(cuts)
+        self.cut_products, self.cut_orders = (KeyFilter(self.cuts, keys, cut_count) for keys in (STOCK_KEY, ORDER_KEY))
+        self.stock = _narrowed_once(stock, self.cut_products)
+        self.sample = KeySample(order_linked(self.cuts), [*STOCK_KEY, "order_id"])
+        # Drawn now, or summaries and detail would both draw it at the same time.
+        _ = self.sample.rows
+
+
 @dataclass(frozen=True)
 class Report:
-    """The datasets of the reports of some run dates, in groups that each share one pass over the facts."""
+    """The datasets of the reports of some run dates, in groups that share one reading of the cuts and the stock."""
 
     tables: Mapping[str, DataFrame]
     run_dates: Sequence[date]
     settings: ReportSettings
     with_display: bool = True
     restated: bool = False
+    _reading: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     def indicators(self) -> Datasets:
-        both = checkpoint(run_indicators(*self._pick(*FACTS), self.run_dates, self.settings.target, self.restated))
+        facts = self._shared().cuts, self.tables["invoice_lines"]
+        both = checkpoint(run_indicators(*facts, self.run_dates, self.settings.target, self.restated))
         datasets = _by_period_kind("cut_indicator", both, indicator_report)
         if self.with_display:
             datasets["indicator_display"] = indicator_display(both, self.tables["branch_labels"])
         return datasets
 
     def summaries(self) -> Datasets:
-        totals = run_product_totals(self.tables["cuts"], self.run_dates, self.restated, as_spans=True)
-        products, stock, availability = self._needed(STOCK_KEY, "products", "stock", "availability")
+        shared = self._shared()
+        totals = run_product_totals(shared.cuts, self.run_dates, self.restated, as_spans=True, like=shared.sample)
+        products, stock = self.tables["products"], shared.stock
+        availability = shared.cut_products.narrow(self.tables["availability"])
         counted, n = totals.join(stock_row_counts(stock), STOCK_KEY), self.settings.top_n
         both = checkpoint(product_summary(counted, products, stock, availability, self.settings.stock_mode))
         day, month = (both.where(f"period_kind = '{kind}'") for kind in PERIOD_KINDS)
@@ -88,23 +109,29 @@ class Report:
         return datasets
 
     def detail(self) -> Datasets:
-        masters = self._needed(ORDER_KEY, *DETAIL_MASTERS)
-        return {"order_detail": run_detail(self.tables["cuts"], masters, self.run_dates, self.restated)}
+        shared = self._shared()
+        headers = _narrowed_once(self.tables["order_headers"], shared.cut_orders)
+        needed = {**self.tables, "stock": shared.stock, "order_headers": headers}
+        masters = [needed[name] for name in DETAIL_MASTERS]
+        return {"order_detail": run_detail(shared.cuts, masters, self.run_dates, self.restated, shared.sample)}
 
     def titles(self, clock: str) -> DataFrame:
         run_dates = run_periods(self.tables["cuts"].sparkSession, self.run_dates, ["day"])
         return run_titles(run_dates, self.settings.title_prefix, clock)
 
-    def _pick(self, *names: str) -> list[DataFrame]:
-        return [self.tables[name] for name in names]
+    def _shared(self) -> _SharedInputs:
+        """The groups run side by side. The first to ask reads the inputs, and the others wait for it."""
+        with self._reading:
+            return self._inputs
 
-    def _needed(self, keys: Sequence[str], *names: str) -> list[DataFrame]:
-        """Master tables, of which those with these `keys` lose most rows that no reported cut refers to.
+    @cached_property
+    def _inputs(self) -> _SharedInputs:
+        unused = [DAY_PARTITION] if self.restated else [DAY_PARTITION, "loaded_at"]
+        cuts, stock = self._pick("cuts", "stock")
+        return _SharedInputs(reported_facts(cuts, self.run_dates).drop(*unused), stock)
 
-        They span the whole history, and would otherwise be shuffled whole for each month of a backlog.
-        """
-        was_cut = KeyFilter(reported_facts(self.tables["cuts"], self.run_dates), keys)
-        return [was_cut.narrow(table) if set(keys) <= set(table.columns) else table for table in self._pick(*names)]
+    def _pick(self, *names: str) -> list[DataFrame]:
+        return [self.tables[name] for name in names]
 
 
 class Publication:
@@ -158,5 +185,11 @@ def control_totals(dataset: Callable[[str], DataFrame], run_date: date) -> DataF
     return reduce(DataFrame.union, map(totals, DATASET_PERIODS))
 
 
+def _narrowed_once(table: DataFrame, was_cut: KeyFilter) -> DataFrame:
+    """The rows of a master table that the cuts may need, stored for several steps. A small table stays as it is."""
+    needed = was_cut.narrow(table)
+    return table if needed is table else checkpoint(needed)
+
+
 def _by_period_kind(prefix: str, rows: DataFrame, layout: Callable[[DataFrame, list[str]], DataFrame]) -> Datasets:
     return {f"{prefix}_{kind}": layout(rows.where(f"period_kind = '{kind}'"), ["run_date"]) for kind in PERIOD_KINDS}

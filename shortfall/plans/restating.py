@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import reported_day
 from shortfall.functions.text import date_text
+from shortfall.operators.bundle import merged_invoices
 from shortfall.operators.display import BLOCK, DUE_CLOCK
 from shortfall.operators.lateness import report_changes
 from shortfall.operators.periods import PERIOD_KINDS
@@ -38,6 +39,8 @@ def report_restatement(
     folder = output_folder(spark, output)
     listed = PartitionedTable(spark, f"{folder}/restatements", "run_date")
     if handled:
+        # The list of changes and every month's indicators share this one scan of the largest table.
+        tables |= {"invoice_lines": checkpoint(merged_invoices(tables["invoice_lines"], handled, restated=True))}
         inputs = [tables[name] for name in ("cuts", "invoice_lines", "products", "stock")]
         changes = checkpoint(report_changes(*inputs, handled))
         with claimed(spark, folder) as claim:

@@ -4,7 +4,8 @@ import tempfile
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -113,6 +114,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint and the number of its rows, which are counted while they are stored."""
+    stored = Observation()
+    return checkpoint(rows.observe(stored, F.count("*").alias("rows"))), stored.get["rows"]
+
+
 def checkpoint_bytes(stored: DataFrame) -> int:
     """The size of the files behind a result of `checkpoint`."""
     folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shortfall.jobs import Job, equivalent_sql
@@ -115,6 +116,18 @@ def read_in_order(partition: Path) -> pa.Table:
     return pa.concat_tables(pq.ParquetFile(path).read() for path in sorted(partition.glob("part-*")))
 
 
+def counting_passes(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], Callable[[str], float]]:
+    """The same tables, and a function that tells how many times over one of them has been read since."""
+    tallies = {name: table.sparkSession.sparkContext.accumulator(0) for name, table in tables.items()}
+
+    def counted(name: str) -> DataFrame:
+        tally = tallies[name]
+        is_read = F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()
+        return tables[name].where(is_read())
+
+    return {name: counted(name) for name in tables}, lambda name: tallies[name].value / tables[name].count()
+
+
 @contextmanager
 def stopping_at(owner: object, method: str, when=lambda *arguments: True):
     """Expect the block to fail because `method` stops the job, as a crash at that point would."""
