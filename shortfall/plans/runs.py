monitored_report_run: read the invoice lines once for a whole backlog

Symptom: Catching up on six months scanned all invoice lines 7 times and all cuts 30 times.
Evidence: The revenue gate and each month's indicators scanned the invoice lines separately, though all of them only add up a branch's day. At sf0.1 on three executors those scans were 3,741,843 of the 10,925,648 rows read.
Fix: Invoice lines are added up once by branch and day, unrounded, and the gate and every month use those sums. Months are still published and recorded one at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2520 -> 2414 s, shuffle 3.98 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 2.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 10039 -> 9873 s, shuffle 34.42 -> 32.52 GB, spill 0.00 -> 0.00 GB, read 81.33 -> 16.11 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2851 -> 2374 s, shuffle 3.38 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 10.90 -> 2.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 331 -> 331 MB.

@@ -15,6 +15,7 @@ from shortfall import defaults
 from shortfall.functions.columns import or_default, present
 from shortfall.functions.dates import wall_clock
 from shortfall.operators import display, run_calendar
+from shortfall.operators.bundle import merged_invoices
 from shortfall.operators.outline import report_outline
 from shortfall.operators.periods import period_filter, run_dates_after, run_dates_between
 from shortfall.periods import ONE_DAY, Period, by_reported_month, month_period
@@ -110,6 +111,8 @@ def monitored_report_run(
         ledger = open_run_ledger(spark, folder, source)
         pending = run_calendar.pending_runs(run_dates_between(spark, first_date, last_due), ledger.read())
         if pending_dates := distinct_values(pending, "run_date"):
+            # The revenue gate and every month's indicators share this one scan of the largest table.
+            tables |= {"invoice_lines": checkpoint(merged_invoices(tables["invoice_lines"], pending_dates))}
             invoice_lines = _days_before(tables["invoice_lines"], pending_dates[0], pending_dates[-1])
             # The checkpoint makes sure that the ledger records the very decisions that were acted on.
             decisions = checkpoint(run_calendar.decide(pending, invoice_lines))

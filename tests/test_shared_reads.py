@@ -7,12 +7,23 @@ from unittest.mock import patch
 
 import pytest
 
+from shortfall.jobs import equivalent_sql
 from shortfall.operators.bundle import merged_invoices, run_indicators
 from shortfall.operators.lateness import report_changes
-from shortfall.plans import restating
+from shortfall.plans import restating, runs
 from shortfall.plans.publishing import Report, ReportSettings, publish, report_tables
 from shortfall.sources.schemas import FACTS
-from tests.support import assert_matches_sql, counting_passes, cut, frame, invoice, rows, write_source
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    counting_passes,
+    cut,
+    frame,
+    invoice,
+    rows,
+    sql_result,
+    write_source,
+)
 
 RUN_DATES = [date(2024, 2, 28), date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 4)]
 
@@ -70,3 +81,15 @@ def test_a_restatement_of_two_months_reads_the_invoice_lines_once(spark, tmp_pat
     assert_matches_sql(changes, restating.report_restatement, source)
     assert set(rows(changes, "run_date")) == {(str(day),) for day in RUN_DATES}
     assert passes("invoice_lines") == 1
+
+
+def test_a_backlog_of_two_months_reads_the_invoice_lines_once_and_the_cuts_once_a_month(spark, tmp_path):
+    source = write_source(tmp_path, run_ledger=[("2024-02-27", None, None), (None, None, None)], **odd_tables())
+    tables, passes = counting_passes(report_tables(spark, source))
+    first, last = date(2024, 2, 25), date(2024, 3, 9)
+    with patch.object(runs, "report_tables", return_value=tables):
+        handled = runs.monitored_report_run(spark, source, first_date=first, last_date=last)
+    in_range = f"FROM ({equivalent_sql(runs.monitored_report_run)}) WHERE run_date BETWEEN '{first}' AND '{last}'"
+    assert_same_table(handled.toArrow(), sql_result(source, in_range))
+    assert set(rows(handled, "run_action")) == {("closing",), ("daily",), ("skip",)}
+    assert (passes("invoice_lines"), passes("cuts")) == (1, 2)
