@@ -2,8 +2,10 @@
 
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shortfall.cli import main
 from shortfall.plans import reports, versioning
@@ -13,7 +15,7 @@ from shortfall.sources.claims import FolderInUse, claimed
 from shortfall.sources.feed import ChangeFeed
 from shortfall.sources.refresh import next_version
 from shortfall.sources.tables import SourceError, pinned, read_table
-from shortfall.sources.versions import Version
+from shortfall.sources.versions import Version, open_version
 from tests.support import cut, data_files, frame, invoice, mounted, rows, stopping_at, write_source
 
 MID_MARCH = datetime(2024, 3, 15, 8)
@@ -44,6 +46,18 @@ def test_each_version_keeps_its_rows_and_only_changed_days_are_written(spark, tm
     assert "PartitionFilters: [isnotnull(report_day" in capsys.readouterr().out
 
 
+def test_master_tables_are_stored_without_being_read_back_and_shared_while_they_are_equal(spark, tmp_path):
+    odd = [(None, None, None, None, None), ("", 1, 0, None, 0), *[("1", 1, "0.001", 2, None)] * 2]
+    states = [odd, odd[::-1], odd[:-1], [], odd]
+    with patch.object(DataFrameReader, "parquet", side_effect=AssertionError("a stored table was read back")):
+        versions = [open_version(spark, tmp_path, store(spark, tmp_path, stock=stock, reps=[])) for stock in states]
+    for version, stock in zip(versions, states):
+        assert Counter(rows(version.read("stock"))) == Counter(rows(frame(spark, "stock", stock)))
+        assert version.tables["reps"] == {}
+    first, reordered, less_a_copy, emptied, _ = (version.tables["stock"] for version in versions)
+    assert first == reordered != less_a_copy and emptied == {}
+
+
 def test_nobody_sees_a_refresh_before_it_is_complete(spark, tmp_path):
     def names(source=tmp_path) -> list[str]:
         return [name for table in ("products", "reps") for _, name in rows(read_table(spark, source, table))]
